@@ -41,11 +41,13 @@ def _seed_artists(vectors: DataFrame, k: int) -> list[str]:
     hashed = np.zeros((len(rows), SEED_SLOTS))
     for vector, row in zip(hashed, rows, strict=True):
         vector[list(row.slots)] = list(row.slots.values())
+    hashed /= np.maximum(np.linalg.norm(hashed, axis=1, keepdims=True), 1e-9)
     cosines = hashed @ hashed.T
     seeds, covered = [], np.zeros(len(rows))
     for _ in range(min(k, len(rows))):
         gains = np.maximum(cosines - covered, 0).sum(axis=1).round(9)
-        gains[seeds] = -1
+        if not gains.any():
+            break
         seeds.append(int(gains.argmax()))
         covered = np.maximum(covered, cosines[seeds[-1]])
     return [rows[seed].artist for seed in seeds]

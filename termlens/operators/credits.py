@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.names import artist_key, credited_names
 from termlens.functions.text import has_token, lowercase
-from termlens.operators.groups import with_group_totals
+from termlens.operators.groups import splittable, with_group_totals
 from termlens.sources.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def credit_links(credits: DataFrame, *, ascii_names: bool = True) -> DataFrame:
 
 def with_artist_count(links: DataFrame) -> DataFrame:
     """Add to each link the ``artist_count`` of its lyric."""
-    return with_group_totals(links, ["lyricid"], artist_count=F.count("*"))
+    return materialize(with_group_totals(links, ["lyricid"], artist_count=F.count("*")))
 
 
 def artist_sets(links: DataFrame) -> DataFrame:
@@ -43,13 +43,13 @@ def artist_sets(links: DataFrame) -> DataFrame:
 
 def attribute(lyrics: DataFrame, links: DataFrame) -> DataFrame:
     """Each lyrics row once for every link of its id. Rows without a link drop out."""
-    return lyrics.join(materialize(links), "lyricid")
+    return lyrics.join(links, "lyricid")
 
 
 def links_with_text(lyrics: DataFrame, links: DataFrame) -> DataFrame:
     """The links of the lyrics that have at least one token."""
     worded = lyrics.where(has_token("lyrics")).select("lyricid").distinct()
-    return links.join(materialize(worded), "lyricid", "left_semi")
+    return links.join(splittable(worded), "lyricid", "left_semi")
 
 
 def known_artists(lyrics: DataFrame, links: DataFrame) -> DataFrame:

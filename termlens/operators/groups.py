@@ -19,10 +19,8 @@ def top_rows(
     Every task cuts each group to ``k`` rows before the shuffle. Spark plans that by itself for
     small ``k``; for larger ones the groups are first cut within hashed slices.
     """
-    conf = rows.sparkSession.conf
-    if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        slices = int(conf.get("spark.sql.shuffle.partitions"))
-        part = F.pmod(F.xxhash64(*rows.columns), F.lit(slices))
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64(*rows.columns), shuffle_width(rows))
         rows = _first_rows(rows, [*by, part], order, k).drop("rnk")
     return _first_rows(rows, by, order, k)
 
@@ -34,13 +32,27 @@ def _first_rows(
     return ranked.where(F.col("rnk") <= k).withColumn("rnk", F.col("rnk").cast("bigint"))
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined, on its own key, with rows in which that key may be hot.
+
+    Adaptive execution splits a hot key only where both sides come straight from the join's
+    shuffle. An aggregate is already partitioned by its key, so it would skip that shuffle.
+    """
+    return per_key.hint("rebalance")
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The partition count to fix before a step that makes many rows out of few bytes."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each group to its rows. ``rows`` is read twice; null keys drop out.
 
     A window would gather each group in one task. This join is split where a group is hot.
     """
     aggregates = (total.alias(name) for name, total in totals.items())
-    return rows.join(materialize(rows.groupBy(*by).agg(*aggregates)), list(by))
+    return rows.join(splittable(rows.groupBy(*by).agg(*aggregates)), list(by))
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -80,9 +92,7 @@ def pairs_within(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_R
         .withColumn("tile", F.pmod(F.xxhash64(member), tiles))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), tiles - 1)))
     )
-    cell = [key, "tile_a", "tile_b"]
-    # Few bytes go in and many come out, so the partition count is fixed rather than adaptive.
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell, width = [key, "tile_a", "tile_b"], shuffle_width(rows)
     left = tiled.select(key, "tile", "facing", payload).toDF(*cell, "a").repartition(width, *cell)
     right = tiled.select(key, "facing", "tile", payload).toDF(*cell, "b").repartition(width, *cell)
     ordered = F.col("a")[member] < F.col("b")[member]

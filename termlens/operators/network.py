@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators import pagerank
-from termlens.operators.groups import pairs_within, top_rows, with_group_totals
+from termlens.operators.groups import pairs_within, splittable, top_rows, with_group_totals
 from termlens.sources.scratch import materialize, materialize_and_count
 
 RANK_TOLERANCE = 0.0009
@@ -35,7 +35,7 @@ def cast_members(links: DataFrame) -> DataFrame:
         .agg(F.min("lyricid").alias("lyricid"), F.count("*").alias("lyrics"))
         .drop("signature")
     )
-    return materialize(links.join(materialize(casts), "lyricid").withColumnRenamed("lyricid", "cast"))
+    return materialize(links.join(splittable(casts), "lyricid").withColumnRenamed("lyricid", "cast"))
 
 
 def _lyric_counts(links: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def distances(links: DataFrame) -> DataFrame:
         entered = members.join(frontier, "artist").groupBy("cast")
         entered = entered.agg(F.min("hops").alias("hops"), F.min("artist").alias("via"))
         reached = (
-            members.join(materialize(entered), "cast")
+            members.join(splittable(entered), "cast")
             .groupBy("artist")
             .agg((F.min("hops") + 1).alias("hops"), F.min("via").alias("via"))
             .join(frontier.union(behind), "artist", "left_anti")

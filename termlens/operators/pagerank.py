@@ -35,29 +35,25 @@ def solve(
         tolerance: The relative error allowed.
     """
     value, previous, boost = F.col("centrality"), F.col("previous"), F.col("boost")
-    carried = ["strength", "centrality", "previous", "boost"]
-    start = dict.fromkeys(carried[1:], F.lit(1.0))
+    start = dict.fromkeys(["centrality", "previous", "boost"], F.lit(1.0))
+    share = (value / F.col("strength")).alias("share")
+    gathered = [F.sum(name).alias(name) for name in ("inflow", "strength", *start)]
+    target = 1 - DAMPING + DAMPING * F.col("inflow")
+    # The boost is a column, not a literal, so that all steps share their compiled code.
+    stepped = [
+        (previous + boost * (target - previous)).alias("centrality"),
+        value.alias("previous"),
+        (1 / (1 - DAMPING**2 * boost / 4)).alias("boost"),
+        target.alias("target"),
+    ]
+    residual = F.max(F.abs(F.col("target") - previous))
+
     state = materialize(nodes.select(*key, "strength").withColumns(start))
     for _ in range(MAX_STEPS):
-        inflows = send(state.select(*key, (value / F.col("strength")).alias("share")))
-        gathered = (
-            state.select(*key, *carried)
-            .unionByName(inflows.select(*key, "inflow"), allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.sum("inflow").alias("inflow"), *(F.max(name).alias(name) for name in carried))
-        )
-        target = 1 - DAMPING + DAMPING * F.col("inflow")
-        # The boost is a column, not a literal, so that all steps share their compiled code.
-        stepped = gathered.select(
-            *key,
-            "strength",
-            (previous + boost * (target - previous)).alias("centrality"),
-            value.alias("previous"),
-            (1 / (1 - DAMPING**2 * boost / 4)).alias("boost"),
-            target.alias("target"),
-        )
+        inflows = send(state.select(*key, share)).select(*key, "inflow")
+        together = state.unionByName(inflows, allowMissingColumns=True).groupBy(*key).agg(*gathered)
         state, measured = materialize_and_measure(
-            stepped, residual=F.max(F.abs(F.col("target") - previous))
+            together.select(*key, "strength", *stepped), residual=residual
         )
         if (measured["residual"] or 0) <= tolerance * (1 - DAMPING):
             return state.select(*key, F.col("target").alias("centrality"))

@@ -7,13 +7,13 @@ names with a common key are compared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.groups import top_rows, with_group_totals
+from termlens.operators.groups import shuffle_width, top_rows, with_group_totals
 
 MAX_DISTANCE = 2
 # Known names up to this length are keyed by deletions, whose number grows with its square.
-SHORT_NAME = 23
-# Longer ones are keyed by chunks of this many characters, of which they have at least four.
-CHUNK = 6
+SHORT_NAME = 29
+# Longer ones are cut into this many chunks of equal length.
+CHUNKS = 6
 
 
 def _without(text: str, position: str) -> Column:
@@ -32,15 +32,16 @@ def _deletion_keys(names: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _chunk_keys(names: DataFrame, name: str, max_shift: int) -> DataFrame:
-    """Each name's whole chunks with their numbers, as found at up to ``max_shift`` from home."""
-    start = F.col("number") * CHUNK + F.col("shift") + 1
-    last = F.floor(F.length(name) / CHUNK).cast("int")
+def _chunk_keys(names: DataFrame, name: str, edits: int) -> DataFrame:
+    """The numbered chunks that each name may have kept from a name up to ``edits`` edits away."""
+    sizes = (F.floor((F.length(name) + change) / CHUNKS).cast("int") for change in (-edits, edits))
+    start = F.col("number") * F.col("size") + F.col("shift") + 1
     return (
-        names.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift))))
-        .where(start.between(1, F.length(name) - CHUNK + 1))
-        .select(name, F.xxhash64("number", F.substr(name, start, F.lit(CHUNK))).alias("key"))
+        names.withColumn("size", F.explode(F.sequence(*sizes)))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(CHUNKS - 1))))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-edits), F.lit(edits))))
+        .where(start >= 1)
+        .select(name, F.xxhash64("number", F.substr(name, start, "size")).alias("key"))
     )
 
 
@@ -67,8 +68,8 @@ def suggest(requested: DataFrame, artists: DataFrame) -> DataFrame:
 
     Ties go to the smaller name.
     """
-    wanted = requested.select("requested")
-    known = artists.select(F.col("artist").alias("suggestion"))
+    wanted = requested.select("requested").repartition(shuffle_width(requested))
+    known = artists.select(F.col("artist").alias("suggestion")).repartition(shuffle_width(artists))
     distance = F.levenshtein("requested", "suggestion", MAX_DISTANCE)
     near = (
         _short_candidates(wanted, known)

@@ -21,7 +21,15 @@ def rows_of_ids(table: DataFrame, changes: DataFrame) -> DataFrame:
 
     As long as the changes are few, the large table is scanned but not shuffled.
     """
-    return table.join(materialize(changes.select("lyricid").distinct()), "lyricid", "left_semi")
+    return table.join(_ids(changes), "lyricid", "left_semi")
+
+
+def _rows_of_other_ids(table: DataFrame, changes: DataFrame) -> DataFrame:
+    return table.join(_ids(changes), "lyricid", "left_anti")
+
+
+def _ids(changes: DataFrame) -> DataFrame:
+    return materialize(changes.select("lyricid").distinct())
 
 
 def unseen_links(links: DataFrame, known: DataFrame) -> DataFrame:
@@ -50,7 +58,7 @@ def _standing_texts(revisions: DataFrame) -> DataFrame:
 
 def revised(lyrics: DataFrame, revisions: DataFrame) -> DataFrame:
     """The ``lyricid`` and ``lyrics`` of a catalogue under its revisions."""
-    kept = lyrics.join(revisions, "lyricid", "left_anti").select("lyricid", "lyrics")
+    kept = _rows_of_other_ids(lyrics, revisions).select("lyricid", "lyrics")
     return kept.unionByName(_standing_texts(revisions))
 
 
@@ -59,13 +67,13 @@ def revised_with_origin(lyrics: DataFrame, revisions: DataFrame) -> DataFrame:
     texts = _standing_texts(revisions)
     loaded = rows_of_ids(lyrics, texts).select("lyricid", F.lit("replaced").alias("origin"))
     changed = texts.join(loaded.distinct(), "lyricid", "left").fillna({"origin": "inserted"})
-    kept = lyrics.join(revisions, "lyricid", "left_anti").withColumn("origin", F.lit("kept"))
+    kept = _rows_of_other_ids(lyrics, revisions).withColumn("origin", F.lit("kept"))
     return kept.select(*changed.columns).unionByName(changed)
 
 
 def text_changes(catalogue: DataFrame, revisions: DataFrame) -> DataFrame:
     """The texts that new revisions take out (``sign`` -1) and put in (``sign`` 1)."""
-    removed = catalogue.join(revisions, "lyricid", "left_semi").select("lyricid", "lyrics")
+    removed = rows_of_ids(catalogue, revisions).select("lyricid", "lyrics")
     added = _standing_texts(revisions)
     return removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))
 

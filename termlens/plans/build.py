@@ -13,12 +13,12 @@ from termlens.operators.scoring import with_scores
 from termlens.operators.updates import unseen_links
 from termlens.plans import tables
 from termlens.plans.catalogue import current_lyrics
-from termlens.plans.ingest import ingest
-from termlens.plans.serving import upsert_lists
+from termlens.plans.ingest import DESTINATIONS, ingest, require_clean
+from termlens.plans.serving import replace_lists, upsert_lists
 from termlens.plans.stages import Stages
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.deliveries import Delivery
-from termlens.sources.jsonl import CREDIT_FEED, LYRIC_FEED, Feed
+from termlens.sources.jsonl import CREDIT_FEED, GOOD, LYRIC_FEED, Feed
 from termlens.sources.store import Store
 
 # One figure per stage by which two builds can be compared.
@@ -58,34 +58,33 @@ class Build:
 
     def link_credits(self, credits_path: str) -> DataFrame:
         """First job: add the links in a delivery of credits to the link table, and return it."""
-        delivery = Delivery.at(self.store.spark, credits_path)
-        credits = self.stages.ensure(
-            tables.CREDITS, lambda: self._ingest(delivery, CREDIT_FEED), self._source(delivery)
-        )
-        return self.stages.ensure(tables.LINKS, lambda: self._write_links(credit_links(credits)))
+        self._load(credits_path, CREDIT_FEED, self.stages)
+        return self.stages.ensure(tables.LINKS, self._write_links)
 
     def count_corpus(self, lyrics_path: str) -> DataFrame:
         """Second job: store all terms' totals and the stop lists; return the totals, flagged."""
-        totals = corpus_counts(self._load_lyrics(lyrics_path), self.settings.ns)
+        self._load(lyrics_path, LYRIC_FEED, self.stages)
+        totals = corpus_counts(current_lyrics(self.store), self.settings.ns)
         totals = self.stages.reuse_or_save(tables.CORPUS_COUNTS, totals)
         stop_terms = stop_list(totals, self.settings.stop_k)
         return with_stop_flag(totals, self.stages.reuse_or_save(tables.STOP_TERMS, stop_terms))
 
     def count_artists(self, lyrics_path: str) -> DataFrame:
         """Third job: store each artist's counts and count lists; return all stored count lists."""
-        lyrics = self._load_lyrics(lyrics_path)
-        stop_terms = self._stop_terms()
-        return self._upsert_lists(self._artist_counts(lyrics), stop_terms, COUNT)
+        stop_terms = self.store.read(tables.STOP_TERMS)
+        # The loaded texts are the second job's stage, so refreshing this job does not redo them.
+        self._load(lyrics_path, LYRIC_FEED, Stages(self.store, self.settings))
+        return self._upsert_lists(self._artist_counts(), stop_terms, COUNT)
 
     def score_artists(self) -> DataFrame:
         """Fourth job: store each artist's scores and score lists; return all stored score lists."""
-        return self._upsert_lists(self._artist_scores(), self._stop_terms(), TFIDF)
+        return self._upsert_lists(self._artist_scores(), self.store.read(tables.STOP_TERMS), TFIDF)
 
     def save_stages(self, lyrics_path: str, credits_path: str) -> DataFrame:
         """Bring the stages of all four jobs up to date, and return the last: all artists' scores."""
         self.link_credits(credits_path)
         self.count_corpus(lyrics_path)
-        self._artist_counts(current_lyrics(self.store))
+        self._artist_counts()
         return self._artist_scores()
 
     def run(self, lyrics_path: str, credits_path: str) -> DataFrame:
@@ -95,8 +94,8 @@ class Build:
         readers never see new count lists beside old score lists, nor artists who have gone.
         """
         scores = self.save_stages(lyrics_path, credits_path)
-        lists = top_lists(scores, self._stop_terms(), self.settings.top_k)
-        return self.store.replace(tables.TOP_TERMS, lists)
+        lists = top_lists(scores, self.store.read(tables.STOP_TERMS), self.settings.top_k)
+        return replace_lists(self.store, lists)
 
     def report(self) -> DataFrame:
         """For each stage of this run: whether it was ``reused``, its rows and a control total."""
@@ -112,36 +111,27 @@ class Build:
         )
         return reduce(DataFrame.union, summaries)
 
-    def _source(self, delivery: Delivery) -> str:
-        """What a loaded table depends on. A lenient load does not stand in for a strict one."""
-        return f"{delivery.fingerprint}:{'strict' if self.strict else 'lenient'}"
-
-    def _ingest(self, delivery: Delivery, feed: Feed) -> None:
-        ingest(self.store, delivery.lines(self.store.spark), feed, strict=self.strict)
-
-    def _load_lyrics(self, lyrics_path: str) -> DataFrame:
-        """A delivery of lyrics is the whole catalogue, so a new one ends all earlier revisions."""
-        delivery = Delivery.at(self.store.spark, lyrics_path)
+    def _load(self, path: str, feed: Feed, stages: Stages) -> None:
+        """Parse a delivery into its typed table, unless that already holds the same files."""
+        delivery = Delivery.at(self.store.spark, path)
 
         def write() -> None:
-            self._ingest(delivery, LYRIC_FEED)
-            self.store.forget(tables.REVISIONS)
+            ingest(self.store, delivery.lines(self.store.spark), feed, strict=self.strict)
 
-        self.stages.ensure(tables.LYRICS, write, self._source(delivery))
-        return current_lyrics(self.store)
+        stages.ensure(DESTINATIONS[feed][GOOD], write, delivery.fingerprint)
+        if self.strict:
+            require_clean(self.store, feed)
 
-    def _write_links(self, links: DataFrame) -> None:
+    def _write_links(self) -> None:
+        links = credit_links(self.store.read(tables.CREDITS))
         if self.stages.refresh or not self.store.has(tables.LINKS):
             self.store.replace(tables.LINKS, links)
         else:
             self.store.append(tables.LINKS, unseen_links(links, self.store.read(tables.LINKS)))
 
-    def _stop_terms(self) -> DataFrame:
-        self.stages.require(tables.CORPUS_COUNTS)
-        return self.stages.require(tables.STOP_TERMS)
-
-    def _artist_counts(self, lyrics: DataFrame) -> DataFrame:
-        counts = artist_counts(lyrics, self.store.read(tables.LINKS), self.settings.ns)
+    def _artist_counts(self) -> DataFrame:
+        lyrics, links = current_lyrics(self.store), self.store.read(tables.LINKS)
+        counts = artist_counts(lyrics, links, self.settings.ns)
         return self.stages.reuse_or_save(tables.ARTIST_COUNTS, counts)
 
     def _artist_scores(self) -> DataFrame:

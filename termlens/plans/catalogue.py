@@ -16,6 +16,7 @@ from termlens.operators.credits import credit_links
 from termlens.operators.ranking import stop_list, top_lists
 from termlens.operators.scoring import with_scores
 from termlens.plans import tables
+from termlens.plans.serving import replace_lists
 from termlens.plans.stages import Stages
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
@@ -64,7 +65,7 @@ class Catalogue:
         totals, counts = (self._stages.require(table) for table in COUNT_TABLES)
         scores = with_scores(counts, totals, self.settings)
         lists = top_lists(scores, self._stages.require(tables.STOP_TERMS), self.settings.top_k)
-        return self.store.replace(tables.TOP_TERMS, lists)
+        return replace_lists(self.store, lists)
 
     def update(
         self, lyric_updates: DataFrame | None = None, credit_updates: DataFrame | None = None

@@ -26,7 +26,8 @@ class BadLineError(ValueError):
 def ingest(store: Store, lines: DataFrame, feed: Feed, *, strict: bool = False) -> DataFrame:
     """Replace the feed's typed table and its quarantine in one pass, and return the typed table.
 
-    With ``strict``, any bad line raises ``BadLineError`` and the store stays as it was.
+    A delivery of lyrics is the whole catalogue, so it also ends all earlier revisions. With
+    ``strict``, any bad line raises ``BadLineError`` and the store stays as it was.
     """
     destinations = DESTINATIONS[feed]
     judged = (
@@ -36,11 +37,19 @@ def ingest(store: Store, lines: DataFrame, feed: Feed, *, strict: bool = False)
     )
     with store.atomic():
         store.replace_split(judged, "verdict", destinations)
-        if strict and (bad := store.read(destinations[BAD]).first()):
-            raise BadLineError(f"bad {feed.name} line in {bad.file_name}: {bad.raw_line!r:.200}")
+        if feed is LYRIC_FEED:
+            store.forget(tables.REVISIONS)
+        if strict:
+            require_clean(store, feed)
     return store.read(destinations[GOOD])
 
 
+def require_clean(store: Store, feed: Feed) -> None:
+    """Raise ``BadLineError`` if the feed's quarantine holds any line."""
+    if bad := store.read(DESTINATIONS[feed][BAD]).first():
+        raise BadLineError(f"bad {feed.name} line in {bad.file_name}: {bad.raw_line!r:.200}")
+
+
 def check_delivery(store: Store, lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
     """Store a report on every file and the bad lines behind it, and return the report.
 

@@ -20,9 +20,23 @@ class RoundTripError(RuntimeError):
     """Stored vectors do not unpack to the rows that they were packed from."""
 
 
+def replace_lists(store: Store, lists: DataFrame) -> DataFrame:
+    """Make ``lists`` the whole list table, and return it. Stored profiles change with it."""
+    with store.atomic():
+        return _renew_profiles(store, store.replace(tables.TOP_TERMS, lists))
+
+
 def upsert_lists(store: Store, lists: DataFrame) -> DataFrame:
     """Replace the lists of every artist, ``n`` and metric in ``lists``; return the whole table."""
-    return store.replace_groups(tables.TOP_TERMS, lists, ["artist", "n", "metric"])
+    with store.atomic():
+        stored = store.replace_groups(tables.TOP_TERMS, lists, ["artist", "n", "metric"])
+        return _renew_profiles(store, stored)
+
+
+def _renew_profiles(store: Store, lists: DataFrame) -> DataFrame:
+    if store.has(tables.PROFILES):
+        publish_profiles(store, lists)
+    return lists
 
 
 def relist_newly_credited(

@@ -8,12 +8,23 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Hot join keys are split at run time, even where that takes another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep a vocabulary or all links as state, which belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterations and batches repeat their plans, so building and compiling those should be cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def create_session(name: str = "termlens", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``conf``."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED, **(conf or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**RECOMMENDED, **(conf or {})}).getOrCreate()

@@ -22,6 +22,8 @@ class Settings:
     factor: float = 1_000_000.0
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "ns", tuple(sorted(self.ns)))
+        object.__setattr__(self, "factor", float(self.factor))
         if not self.ns or min(self.ns) < 1 or len(set(self.ns)) < len(self.ns):
             raise ValueError(f"ns must hold distinct positive lengths, not {self.ns}")
         if self.stop_k < 0 or self.min_total < 0:

@@ -66,28 +66,46 @@ CREDIT_FEED = Feed(
 )
 
 
+def _parsed(typed: str) -> Column:
+    """The ``records`` of an array that holds the line between two seals, and any ``unparsed`` text.
+
+    A seal is a record with the line's own hash as its id, which the line cannot imitate. So the
+    seals come out first and third only if the line is exactly one JSON value.
+    """
+    seal = F.concat(F.lit('{"lyricid":'), _seal_id(), F.lit("}"))
+    sealed = F.concat(F.lit('{"records":['), F.concat_ws(",", seal, "raw_line", seal), F.lit("]}"))
+    schema = f"records array<struct<{typed.replace('string', 'variant')}>>, unparsed string"
+    return F.from_json(sealed, schema, STANDARD_JSON)
+
+
+def _seal_id() -> Column:
+    return F.xxhash64("raw_line").cast("string")
+
+
+def _is_seal(place: int) -> Column:
+    return F.get("records", place)["lyricid"].cast("string") == _seal_id()
+
+
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the ``verdict`` on each ``raw_line``, and the feed's typed fields for good lines."""
     typed = f"lyricid string, {feed.fields}"
-    schema = f"records array<struct<{typed.replace('string', 'variant')}, seal bigint>>"
-    # The line is parsed as the first element of an array that its own hash ends. The hash turns
-    # up as the second element only if the line was exactly one JSON value.
-    seal = F.xxhash64("raw_line")
-    sealed = F.concat(F.lit('{"records":['), "raw_line", F.lit(',{"seal":'), seal, F.lit("}]}"))
     # A generator keeps later filters from being pushed down, which would parse each line again.
-    parsed = lines.select(
-        "*", F.inline(F.array(F.from_json(sealed, f"{schema}, unparsed string", STANDARD_JSON)))
-    )
-    record = F.get("records", 0)
+    parsed = lines.select("*", F.inline(F.array(_parsed(typed))))
+    record = F.get("records", 1)
+    # A variant does not tell 1.0 from an integer of over 64 bits, so those are read from the line.
+    plain_id = _is_text(record["lyricid"]) | (F.schema_of_variant(record["lyricid"]) == "BIGINT")
+    written_id = F.get_json_object("raw_line", "$.lyricid")
     good = (
         F.col("unparsed").isNull()
+        & _is_seal(0)
+        & _is_seal(2)
         & record.isNotNull()
-        & (F.get("records", 1)["seal"] == seal)
-        & _is_id(record["lyricid"])
+        & (plain_id | written_id.rlike(INTEGER))
         & feed.well_typed(record)
     )
     verdict = F.when(good, GOOD).when(F.col("raw_line").rlike(BLANK_LINE), BLANK).otherwise(BAD)
-    fields = record.dropFields("seal").cast(f"struct<{typed}>")
+    fields = record.cast(f"struct<{typed}>")
+    fields = F.when(plain_id, fields).otherwise(fields.withField("lyricid", written_id))
     return (
         parsed.withColumn("verdict", verdict)
         .withColumn("fields", F.when(F.col("verdict") == GOOD, fields))
@@ -95,19 +113,6 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _is_id(value: Column) -> Column:
-    """Whether a variant is text or an integer.
-
-    A variant does not tell ``1.0`` from an integer of more than 64 bits, so such numbers are
-    looked up in the line itself.
-    """
-    return (
-        _is_text(value)
-        | (F.schema_of_variant(value) == "BIGINT")
-        | F.get_json_object("raw_line", "$.lyricid").rlike(INTEGER)
-    )
-
-
 def good_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed fields of the good lines."""
     return judge_lines(lines, feed).where(F.col("verdict") == GOOD).drop("verdict", *lines.columns)

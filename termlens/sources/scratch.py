@@ -51,10 +51,8 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and scan that in their session or in ``spark``.
 
-    Besides saving repeated work and cutting lineage, this serves joins twice over. The planner
-    learns the table's real size, so it broadcasts only what is small. And adaptive execution can
-    split a hot key only where both sides come straight from a shuffle, which an aggregate on the
-    join key does not until it has been written out.
+    That saves repeated work and cuts lineage. It also tells the planner the table's real size, so
+    that a join broadcasts it only if it is small, and otherwise can split a hot key.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

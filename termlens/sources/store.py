@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +54,15 @@ class Table:
     file_format: str = "parquet"
     merge: Callable[[DataFrame], DataFrame] | None = None
 
+    @cached_property
+    def struct(self) -> StructType:
+        """The parsed schema."""
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
-        return StructType.fromDDL(self.schema).fieldNames()
+        return self.struct.fieldNames()
 
 
 class Store:
@@ -200,12 +205,15 @@ class Store:
         if not folders:
             return self.empty(table)
         reader = self.spark.read.format(table.file_format).schema(table.schema)
-        scans = [reader.load(self.folder.locate(folder)) for folder in folders]
-        return reduce(DataFrame.unionByName, scans).select(*table.columns)
+        paths = [self.folder.locate(folder) for folder in folders]
+        if not table.partition_by:
+            return reader.load(paths)
+        # Spark finds partition folders under one root at a time, and puts their columns last.
+        return reduce(DataFrame.unionByName, map(reader.load, paths)).to(table.struct)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = self._new_folder(table.name)
-        rows = rows.select(*table.columns).to(StructType.fromDDL(table.schema))
+        rows = rows.to(table.struct)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)

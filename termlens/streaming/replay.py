@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termlens.sources.filesystem import Folder
 from termlens.sources.scratch import scratch_folder
+from termlens.streaming.runner import await_all
 
 
 class Replay:
@@ -30,8 +31,7 @@ class Replay:
         """For each wave: deliver it, start the jobs from their checkpoints and let them finish."""
         for wave in range(self.waves):
             self.deliver(wave)
-            for query in [start() for start in jobs]:
-                query.awaitTermination()
+            await_all(*(start() for start in jobs))
 
     def deliver(self, wave: int) -> None:
         """Let the files of one wave arrive."""

@@ -11,6 +11,8 @@ from termlens.sources.datasets import SCHEMAS
 from termlens.sources.scratch import scratch_scope
 from termlens.sources.store import Store
 
+POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -67,6 +69,17 @@ class Runner:
         return self.writer(name, stream).outputMode("update").foreachBatch(apply_once).start()
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch where it first appears, however late its repeats.
 
