@@ -26,7 +26,7 @@ from termlens.streaming.runner import Runner, await_all
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
-SETTINGS = ("--ns", "--stop-k", "--top-k", "--min-total", "--factor")
+SETTINGS = ("--ns", "--stop-k", "--top-k", "--min-total", "--factor", "--ascii-names")
 BUILD = ("--store", "--refresh", "--strict", *SETTINGS)
 STREAM = ("--store", "--every")
 OPTIONS = {
@@ -46,6 +46,11 @@ OPTIONS = {
     "--top-k": {"type": int, "default": DEFAULTS.top_k, "help": "entries in each list"},
     "--min-total": {"type": int, "default": DEFAULTS.min_total, "help": "least total to score"},
     "--factor": {"type": float, "default": DEFAULTS.factor, "help": "score of a full share"},
+    "--ascii-names": {
+        "action": argparse.BooleanOptionalAction,
+        "default": DEFAULTS.ascii_names,
+        "help": "delete non-ASCII characters from credited names",
+    },
     "--data": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
     "name": {},
@@ -157,10 +162,10 @@ def stream_words(spark: SparkSession, args: argparse.Namespace) -> None:
     await_all(corpus.register_new_words(_runner(spark, args), args.lyrics))
 
 
-@command("--credits", *STREAM)
+@command("--credits", *STREAM, *SETTINGS)
 def stream_links(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append new links from arriving Parquet files of credits."""
-    await_all(artists.link_arriving_credits(_runner(spark, args), args.credits))
+    await_all(artists.link_arriving_credits(_runner(spark, args), args.credits, _settings(args)))
 
 
 @command("--lyrics", "--credits", *STREAM, *SETTINGS)

@@ -9,8 +9,8 @@ from termlens.operators.terms import term_rows
 
 # An id with this many rows, such as a supplier's placeholder, is counted before it is joined.
 HOT_ID_ROWS = 10_000
-# Bounds the broadcast list of hot ids. Any further ones take the ordinary join.
-MAX_HOT_IDS = 10_000
+# Bounds the list of hot ids. Any further ones take the ordinary join, which Spark can split.
+MAX_HOT_IDS = 1_000
 
 
 def count_terms(
@@ -66,19 +66,21 @@ def artist_counts(
     Ordinary rows are joined with their links as text, which is several times smaller than their
     terms. The rows of a hot id are counted where they lie, and only their counts are joined.
     """
-    hot_ids = F.broadcast(
-        lyrics.groupBy("lyricid")
-        .count()
-        .where(F.col("count") >= hot_id_rows)
-        .orderBy(F.desc("count"), "lyricid")
-        .limit(MAX_HOT_IDS)
-        .select("lyricid")
-    )
-    ordinary = lyrics.join(hot_ids, "lyricid", "left_anti").join(links, "lyricid")
-    hot = count_terms(lyrics.join(hot_ids, "lyricid", "left_semi"), ns, ["lyricid"], weight=weight)
-    hot = hot.join(links.join(hot_ids, "lyricid", "left_semi"), "lyricid")
-    occurrences = _occurrences(ordinary, ns, by, "lyrics", weight)
-    return sum_counts(occurrences.unionByName(hot.select(*occurrences.columns)), by)
+    hot_ids = _hot_ids(lyrics, hot_id_rows)
+    if not hot_ids:
+        return count_terms(lyrics.join(links, "lyricid"), ns, by, weight=weight)
+    is_hot = F.col("lyricid").isin(hot_ids)
+    ordinary = _occurrences(lyrics.where(~is_hot).join(links, "lyricid"), ns, by, "lyrics", weight)
+    hot = count_terms(lyrics.where(is_hot), ns, ["lyricid"], weight=weight)
+    hot = hot.join(links.where(is_hot), "lyricid").select(*ordinary.columns)
+    return sum_counts(ordinary.union(hot), by)
+
+
+def _hot_ids(lyrics: DataFrame, min_rows: int) -> list[str]:
+    """The most repeated ids, found from the id column alone."""
+    sizes = lyrics.where(F.col("lyricid").isNotNull()).groupBy("lyricid").count()
+    hottest = sizes.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(MAX_HOT_IDS)
+    return [row.lyricid for row in hottest.collect()]
 
 
 def with_corpus_size(rows: DataFrame, totals: DataFrame) -> DataFrame:

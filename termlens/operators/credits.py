@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from termlens.functions.names import artist_key, credited_names
 from termlens.functions.text import has_token, lowercase
 from termlens.operators.groups import splittable, with_group_totals
+from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
 
 
@@ -15,19 +16,16 @@ def mentions(credits: DataFrame) -> DataFrame:
     return named.where(F.col("spelling").isNotNull())
 
 
-def link_mentions(credits: DataFrame, *, ascii_names: bool = True) -> DataFrame:
-    """The ``lyricid`` and ``artist`` of every mention that has an id, repeats included.
-
-    Names are lowercased. They also lose their non-ASCII characters unless ``ascii_names`` is off.
-    """
-    artist = artist_key("spelling") if ascii_names else lowercase("spelling")
+def link_mentions(credits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``lyricid`` and ``artist`` of every mention that has an id, repeats included."""
+    artist = artist_key("spelling") if settings.ascii_names else lowercase("spelling")
     identified = mentions(credits).where(F.col("lyricid").isNotNull())
     return identified.select("lyricid", artist.alias("artist"))
 
 
-def credit_links(credits: DataFrame, *, ascii_names: bool = True) -> DataFrame:
+def credit_links(credits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ``lyricid`` and ``artist`` once, however often and in whatever case it is credited."""
-    return link_mentions(credits, ascii_names=ascii_names).distinct()
+    return link_mentions(credits, settings).distinct()
 
 
 def with_artist_count(links: DataFrame) -> DataFrame:

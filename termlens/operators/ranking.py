@@ -4,6 +4,7 @@ A stop list has at most ``stop_k`` rows for each ``n``, which is why it can be b
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from termlens.functions.scores import COUNT, TFIDF
 from termlens.operators.groups import top_rows
 from termlens.operators.scoring import TERM_KEY
+from termlens.settings import DEFAULTS, Settings
 
 METRIC_COLUMNS = {COUNT: "cnt", TFIDF: "score"}
 
@@ -20,9 +22,17 @@ def top_terms(rows: DataFrame, by: Sequence[str], value: Column | str, k: int) -
     return top_rows(rows, by, [F.desc(value), "term"], k)
 
 
-def stop_list(totals: DataFrame, stop_k: int) -> DataFrame:
-    """The ``stop_k`` most frequent terms of each length: ``n``, ``rnk``, ``term``, ``total``."""
-    return top_terms(totals, ["n"], "total", stop_k).select("n", "rnk", "term", "total")
+def stop_list(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The most frequent terms of each length: ``n``, ``rnk``, ``term`` and ``total``.
+
+    ``totals`` is read once for each length, through small heaps instead of a sort.
+    """
+    tops = (
+        totals.where(F.col("n") == n).orderBy(F.desc("total"), "term").limit(settings.stop_k)
+        for n in settings.ns
+    )
+    ranked = top_terms(reduce(DataFrame.union, tops), ["n"], "total", settings.stop_k)
+    return ranked.select("n", "rnk", "term", "total")
 
 
 def without_stop_terms(rows: DataFrame, stop_terms: DataFrame) -> DataFrame:

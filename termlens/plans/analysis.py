@@ -1,11 +1,13 @@
 """The term statistics of a collection of texts, for use without a store."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators import counts, profiles, ranking, scoring
+from termlens.operators import profiles, ranking, scoring
+from termlens.operators.counts import artist_counts, corpus_counts, count_terms, sum_counts
 from termlens.operators.credits import credit_links
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
@@ -14,27 +16,32 @@ from termlens.sources.scratch import materialize
 class Analysis:
     """Counts, scores and lists of the groups in a collection, each built when first asked for.
 
-    Attributes:
-        counts: The ``cnt`` of every group, ``n`` and ``term``.
-        group: The name of the group column.
-        settings: How terms are scored and ranked.
+    Make one with ``of_catalogue`` or ``of_groups``.
     """
 
     def __init__(
-        self, group_counts: DataFrame, totals: DataFrame, group: str, settings: Settings
+        self,
+        count_groups: Callable[[], DataFrame],
+        count_corpus: Callable[[], DataFrame],
+        group: str,
+        settings: Settings,
     ) -> None:
-        self.counts = group_counts
         self.group = group
         self.settings = settings
-        self._totals = totals
+        self._count_groups = count_groups
+        self._count_corpus = count_corpus
 
     @classmethod
     def of_catalogue(
         cls, lyrics: DataFrame, credits: DataFrame, settings: Settings = DEFAULTS
     ) -> "Analysis":
         """Analyse lyrics by ``artist``. Each co-artist gets the whole text of a shared lyric."""
-        by_artist = counts.artist_counts(lyrics, credit_links(credits), settings.ns)
-        return cls(by_artist, counts.corpus_counts(lyrics, settings.ns), "artist", settings)
+        return cls(
+            lambda: artist_counts(lyrics, credit_links(credits, settings), settings.ns),
+            lambda: corpus_counts(lyrics, settings.ns),
+            "artist",
+            settings,
+        )
 
     @classmethod
     def of_groups(
@@ -44,19 +51,28 @@ class Analysis:
 
         Every text lies in one group, so the totals follow from the counts without a second pass.
         """
-        by_group = materialize(counts.count_terms(docs, settings.ns, [group], text=text))
-        totals = counts.sum_counts(by_group).withColumnRenamed("cnt", "total")
-        return cls(by_group.where(F.col(group).isNotNull()), totals, group, settings)
+        by_group = materialize(count_terms(docs, settings.ns, [group], text=text))
+        return cls(
+            lambda: by_group.where(F.col(group).isNotNull()),
+            lambda: sum_counts(by_group).withColumnRenamed("cnt", "total"),
+            group,
+            settings,
+        )
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """The ``cnt`` of every group, ``n`` and ``term``."""
+        return self._count_groups()
 
     @cached_property
     def totals(self) -> DataFrame:
         """The corpus ``total`` of every ``n`` and ``term``."""
-        return materialize(self._totals)
+        return materialize(self._count_corpus())
 
     @property
     def stop_terms(self) -> DataFrame:
         """The most frequent terms of each length."""
-        return ranking.stop_list(self.totals, self.settings.stop_k)
+        return ranking.stop_list(self.totals, self.settings)
 
     @property
     def nontrivial_counts(self) -> DataFrame:

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.scores import COUNT, TFIDF
-from termlens.operators.counts import artist_counts, corpus_counts
 from termlens.operators.credits import credit_links
-from termlens.operators.ranking import metric_lists, stop_list, top_lists, with_stop_flag
-from termlens.operators.scoring import with_scores
+from termlens.operators.ranking import metric_lists, top_lists, with_stop_flag
 from termlens.operators.updates import unseen_links
 from termlens.plans import tables
-from termlens.plans.catalogue import current_lyrics
 from termlens.plans.ingest import DESTINATIONS, ingest, require_clean
 from termlens.plans.serving import replace_lists, upsert_lists
 from termlens.plans.stages import Stages
@@ -64,28 +61,26 @@ class Build:
     def count_corpus(self, lyrics_path: str) -> DataFrame:
         """Second job: store all terms' totals and the stop lists; return the totals, flagged."""
         self._load(lyrics_path, LYRIC_FEED, self.stages)
-        totals = corpus_counts(current_lyrics(self.store), self.settings.ns)
-        totals = self.stages.reuse_or_save(tables.CORPUS_COUNTS, totals)
-        stop_terms = stop_list(totals, self.settings.stop_k)
-        return with_stop_flag(totals, self.stages.reuse_or_save(tables.STOP_TERMS, stop_terms))
+        return with_stop_flag(self.stages.corpus_counts(), self.stages.stop_terms())
 
     def count_artists(self, lyrics_path: str) -> DataFrame:
         """Third job: store each artist's counts and count lists; return all stored count lists."""
         stop_terms = self.store.read(tables.STOP_TERMS)
         # The loaded texts are the second job's stage, so refreshing this job does not redo them.
         self._load(lyrics_path, LYRIC_FEED, Stages(self.store, self.settings))
-        return self._upsert_lists(self._artist_counts(), stop_terms, COUNT)
+        return self._upsert_lists(self.stages.artist_counts(), stop_terms, COUNT)
 
     def score_artists(self) -> DataFrame:
         """Fourth job: store each artist's scores and score lists; return all stored score lists."""
-        return self._upsert_lists(self._artist_scores(), self.store.read(tables.STOP_TERMS), TFIDF)
+        scores = self.stages.artist_scores()
+        return self._upsert_lists(scores, self.store.read(tables.STOP_TERMS), TFIDF)
 
     def save_stages(self, lyrics_path: str, credits_path: str) -> DataFrame:
         """Bring the stages of all four jobs up to date, and return the last: all artists' scores."""
         self.link_credits(credits_path)
         self.count_corpus(lyrics_path)
-        self._artist_counts()
-        return self._artist_scores()
+        self.stages.artist_counts()
+        return self.stages.artist_scores()
 
     def run(self, lyrics_path: str, credits_path: str) -> DataFrame:
         """Run all four jobs and return the stored lists.
@@ -123,22 +118,12 @@ class Build:
             require_clean(self.store, feed)
 
     def _write_links(self) -> None:
-        links = credit_links(self.store.read(tables.CREDITS))
+        links = credit_links(self.store.read(tables.CREDITS), self.settings)
         if self.stages.refresh or not self.store.has(tables.LINKS):
             self.store.replace(tables.LINKS, links)
         else:
             self.store.append(tables.LINKS, unseen_links(links, self.store.read(tables.LINKS)))
 
-    def _artist_counts(self) -> DataFrame:
-        lyrics, links = current_lyrics(self.store), self.store.read(tables.LINKS)
-        counts = artist_counts(lyrics, links, self.settings.ns)
-        return self.stages.reuse_or_save(tables.ARTIST_COUNTS, counts)
-
-    def _artist_scores(self) -> DataFrame:
-        totals = self.stages.require(tables.CORPUS_COUNTS)
-        scores = with_scores(self.stages.require(tables.ARTIST_COUNTS), totals, self.settings)
-        return self.stages.reuse_or_save(tables.ARTIST_SCORES, scores)
-
     def _upsert_lists(self, rows: DataFrame, stop_terms: DataFrame, metric: str) -> DataFrame:
         lists = top_lists(rows, stop_terms, self.settings.top_k, metrics=[metric])
         return metric_lists(upsert_lists(self.store, lists), metric)

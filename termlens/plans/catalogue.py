@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators import updates
-from termlens.operators.counts import artist_counts, corpus_counts
 from termlens.operators.credits import credit_links
-from termlens.operators.ranking import stop_list, top_lists
-from termlens.operators.scoring import with_scores
+from termlens.operators.ranking import top_lists
 from termlens.plans import tables
 from termlens.plans.serving import replace_lists
-from termlens.plans.stages import Stages
+from termlens.plans.stages import Stages, current_lyrics
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
 from termlens.sources.store import Store, Table
@@ -25,14 +23,6 @@ from termlens.sources.store import Store, Table
 COUNT_TABLES = (tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
 
 
-def current_lyrics(store: Store) -> DataFrame:
-    """The loaded texts under all revisions so far."""
-    lyrics = store.read(tables.LYRICS)
-    if store.has(tables.REVISIONS):
-        return updates.revised(lyrics, store.read(tables.REVISIONS))
-    return lyrics
-
-
 class Catalogue:
     """The texts and links in a store, and whichever counts and lists were built from them."""
 
@@ -48,24 +38,20 @@ class Catalogue:
                 self.store.replace(tables.LYRICS, lyrics)
                 self.store.forget(tables.REVISIONS)
             if credits is not None:
-                self.store.replace(tables.LINKS, credit_links(credits))
+                self.store.replace(tables.LINKS, credit_links(credits, self.settings))
 
     def count(self, wanted: Collection[Table] = COUNT_TABLES) -> None:
         """Count the whole catalogue into the ``wanted`` count tables, unless they are current."""
-        lyrics, ns = current_lyrics(self.store), self.settings.ns
         if tables.CORPUS_COUNTS in wanted:
-            self._stages.reuse_or_save(tables.CORPUS_COUNTS, corpus_counts(lyrics, ns))
-            self._save_stop_terms()
+            self._stages.corpus_counts()
+            self._stages.stop_terms()
         if tables.ARTIST_COUNTS in wanted:
-            counts = artist_counts(lyrics, self.store.read(tables.LINKS), ns)
-            self._stages.reuse_or_save(tables.ARTIST_COUNTS, counts)
+            self._stages.artist_counts()
 
     def publish_lists(self) -> DataFrame:
         """Rank all artists' lists anew. One changed total or stop term can move any of them."""
-        totals, counts = (self._stages.require(table) for table in COUNT_TABLES)
-        scores = with_scores(counts, totals, self.settings)
-        lists = top_lists(scores, self._stages.require(tables.STOP_TERMS), self.settings.top_k)
-        return replace_lists(self.store, lists)
+        scores, stop_terms = self._stages.scored_counts(), self._stages.stop_terms()
+        return replace_lists(self.store, top_lists(scores, stop_terms, self.settings.top_k))
 
     def update(
         self, lyric_updates: DataFrame | None = None, credit_updates: DataFrame | None = None
@@ -124,10 +110,9 @@ class Catalogue:
     def _add_links(self, credit_updates: DataFrame | None) -> DataFrame | None:
         if credit_updates is None:
             return None
+        links = credit_links(credit_updates, self.settings)
         known = self.store.read_or_empty(tables.LINKS)
-        return self.store.append(
-            tables.LINKS, updates.unseen_links(credit_links(credit_updates), known)
-        )
+        return self.store.append(tables.LINKS, updates.unseen_links(links, known))
 
     def _adjust_counts(
         self,
@@ -140,14 +125,10 @@ class Catalogue:
         if tables.CORPUS_COUNTS in counted:
             self.store.append(tables.CORPUS_COUNTS, updates.corpus_count_changes(changed, ns))
             self._stages.mark_current(tables.CORPUS_COUNTS)
-            self._save_stop_terms()
+            self._stages.stop_terms()
         if tables.ARTIST_COUNTS in counted:
             links = self.store.read(tables.LINKS)
             changes = updates.artist_count_changes(old_texts, changed, links, added_links, ns)
             self.store.append(tables.ARTIST_COUNTS, changes)
             self._stages.mark_current(tables.ARTIST_COUNTS)
         self.store.forget(tables.ARTIST_SCORES)
-
-    def _save_stop_terms(self) -> None:
-        totals = self.store.read(tables.CORPUS_COUNTS)
-        self._stages.reuse_or_save(tables.STOP_TERMS, stop_list(totals, self.settings.stop_k))

@@ -48,7 +48,7 @@ def relist_newly_credited(
     Returns the whole list table.
     """
     with store.atomic():
-        unseen = unseen_links(credit_links(credit_updates), store.read(tables.LINKS))
+        unseen = unseen_links(credit_links(credit_updates, settings), store.read(tables.LINKS))
         gainers = materialize(store.append(tables.LINKS, unseen).select("artist").distinct())
         if not gainers.isEmpty():
             links = store.read(tables.LINKS).join(gainers, "artist", "left_semi")

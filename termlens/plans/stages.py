@@ -5,13 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from termlens.operators import counts
+from termlens.operators.ranking import stop_list
+from termlens.operators.scoring import with_scores
+from termlens.operators.updates import revised
 from termlens.plans import tables
 from termlens.settings import Settings
 from termlens.sources.store import Store, Table
 
 # The stored tables and the settings that each derived table depends on.
 DEPENDENCIES = {
-    tables.LINKS: ((tables.CREDITS,), ()),
+    tables.LINKS: ((tables.CREDITS,), ("ascii_names",)),
     tables.CORPUS_COUNTS: ((tables.LYRICS, tables.REVISIONS), ("ns",)),
     tables.STOP_TERMS: ((tables.CORPUS_COUNTS,), ("stop_k",)),
     tables.ARTIST_COUNTS: ((tables.LYRICS, tables.REVISIONS, tables.LINKS), ("ns",)),
@@ -23,6 +27,12 @@ class StaleStageError(RuntimeError):
     """A stage was built from other inputs or settings than the present ones."""
 
 
+def current_lyrics(store: Store) -> DataFrame:
+    """The loaded texts under all revisions so far."""
+    lyrics = store.read(tables.LYRICS)
+    return revised(lyrics, store.read(tables.REVISIONS)) if store.has(tables.REVISIONS) else lyrics
+
+
 class Stages:
     """The stages in a store, judged against one choice of settings.
 
@@ -63,9 +73,39 @@ class Stages:
         self.reused[table.name] = reusable and self.reused.get(table.name, True)
         return self.store.read(table)
 
-    def reuse_or_save(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Read a stage, first saving ``rows`` as that stage unless the saved one can be reused."""
-        return self.ensure(table, lambda: self.store.replace(table, rows))
+    def reuse_or_save(self, table: Table, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Read a stage, first computing and saving it unless the saved one can be reused."""
+        return self.ensure(table, lambda: self.store.replace(table, compute()))
+
+    def corpus_counts(self) -> DataFrame:
+        """The totals of the store's current texts."""
+        return self.reuse_or_save(
+            tables.CORPUS_COUNTS,
+            lambda: counts.corpus_counts(current_lyrics(self.store), self.settings.ns),
+        )
+
+    def stop_terms(self) -> DataFrame:
+        """The stop lists of the saved totals."""
+        totals = self.require(tables.CORPUS_COUNTS)
+        return self.reuse_or_save(tables.STOP_TERMS, lambda: stop_list(totals, self.settings))
+
+    def artist_counts(self) -> DataFrame:
+        """The artists' counts of the store's current texts and links."""
+        links = self.store.read(tables.LINKS)
+        return self.reuse_or_save(
+            tables.ARTIST_COUNTS,
+            lambda: counts.artist_counts(current_lyrics(self.store), links, self.settings.ns),
+        )
+
+    def scored_counts(self) -> DataFrame:
+        """The scores of the two saved count stages, not themselves saved."""
+        totals = self.require(tables.CORPUS_COUNTS)
+        return with_scores(self.require(tables.ARTIST_COUNTS), totals, self.settings)
+
+    def artist_scores(self) -> DataFrame:
+        """The scores as a stage. Even a saved one is refused if a count stage is out of date."""
+        scores = self.scored_counts()
+        return self.reuse_or_save(tables.ARTIST_SCORES, lambda: scores)
 
     def _fingerprint(self, table: Table, source: str) -> str:
         inputs, parameters = DEPENDENCIES.get(table, ((), ()))

@@ -73,8 +73,8 @@ def corpus_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_or_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals as a later job gets them: from the stage that an earlier job saved."""
     store, totals = Store.temporary(spark), corpus_term_counts(spark, data_dir)
-    Stages(store, DEFAULTS).reuse_or_save(tables.CORPUS_COUNTS, totals)
-    return Stages(store.reopen(), DEFAULTS).reuse_or_save(tables.CORPUS_COUNTS, totals)
+    Stages(store, DEFAULTS).reuse_or_save(tables.CORPUS_COUNTS, lambda: totals)
+    return Stages(store.reopen(), DEFAULTS).reuse_or_save(tables.CORPUS_COUNTS, lambda: totals)
 
 
 TOTALS_SQL = f"{sql.ANALYSIS} SELECT * FROM totals"
@@ -84,7 +84,7 @@ def write_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the totals and the stop lists, and read them back as one table."""
     store = Store.temporary(spark)
     totals = store.replace(tables.CORPUS_COUNTS, corpus_term_counts(spark, data_dir))
-    stop = store.replace(tables.STOP_TERMS, stop_list(totals, DEFAULTS.stop_k))
+    stop = store.replace(tables.STOP_TERMS, stop_list(totals))
     return with_stop_flag(totals, stop)
 
 
@@ -93,7 +93,7 @@ FLAGGED_TOTALS_SQL = sql.ANALYSIS + sql.FLAGGED_TOTALS
 
 def corpus_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words and two-word phrases, ranked."""
-    return stop_list(corpus_term_counts(spark, data_dir), DEFAULTS.stop_k)
+    return stop_list(materialize(corpus_term_counts(spark, data_dir)))
 
 
 def stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def stop_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = updates.text_changes(data.texts("lyrics"), revisions)
     changes = updates.corpus_count_changes(changed, DEFAULTS.ns)
     new_totals = updates.net(old.totals.unionByName(changes), "total")
-    return updates.stop_list_moves(old.stop_terms, stop_list(new_totals, DEFAULTS.stop_k))
+    return updates.stop_list_moves(old.stop_terms, stop_list(new_totals))
 
 
 STOP_LIST_MOVES_SQL = f"""{_was_and_now("stop")}

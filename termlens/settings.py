@@ -13,6 +13,7 @@ class Settings:
         top_k: The length of every top list.
         min_total: The corpus count below which a term is too rare to be scored.
         factor: The score that a full share of a term's occurrences would be worth.
+        ascii_names: Whether credited names lose their non-ASCII characters.
     """
 
     ns: tuple[int, ...] = (1, 2)
@@ -20,6 +21,7 @@ class Settings:
     top_k: int = 10
     min_total: int = 10
     factor: float = 1_000_000.0
+    ascii_names: bool = True
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "ns", tuple(sorted(self.ns)))

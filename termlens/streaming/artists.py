@@ -12,9 +12,11 @@ from termlens.settings import DEFAULTS, Settings
 from termlens.streaming.runner import Runner, first_sightings
 
 
-def link_arriving_credits(runner: Runner, credits_path: str) -> StreamingQuery:
+def link_arriving_credits(
+    runner: Runner, credits_path: str, settings: Settings = DEFAULTS
+) -> StreamingQuery:
     """Append every link to the link table when the stream first sees it."""
-    links = first_sightings(link_mentions(runner.read("credits", credits_path)))
+    links = first_sightings(link_mentions(runner.read("credits", credits_path), settings))
     return runner.start("links", links, lambda batch: runner.store.append(LINKS, batch))
 
 
@@ -30,7 +32,7 @@ def count_arriving_lyrics(
 
     def apply(batch: DataFrame) -> None:
         old_texts = store.read_or_empty(LYRICS)
-        arrived = credit_links(batch.where(~F.col("is_text")))
+        arrived = credit_links(batch.where(~F.col("is_text")), settings)
         new_links = store.append(LINKS, unseen_links(arrived, store.read_or_empty(LINKS)))
         new_texts = store.append(LYRICS, runner.spread(batch.where("is_text")))
         added = new_texts.withColumn("sign", F.lit(1))

@@ -44,7 +44,7 @@ def count_arriving_lines(runner: Runner, path: str, settings: Settings = DEFAULT
     def apply(changed: DataFrame) -> None:
         changed = store.append(RUNNING_TOTALS, changed)
         contenders = changed.unionByName(store.read_or_empty(STOP_TERMS).drop("rnk"))
-        store.replace(STOP_TERMS, stop_list(_latest_totals(contenders), settings.stop_k))
+        store.replace(STOP_TERMS, stop_list(_latest_totals(contenders), settings))
 
     lyrics = good_records(runner.spread(read_lines(runner.reader(), path)), LYRIC_FEED)
     return runner.start("corpus_counts", corpus_counts(lyrics, settings.ns), apply)

@@ -8,8 +8,8 @@ import pytest
 from termlens.operators.profiles import profiles
 from termlens.plans import serving, tables
 from termlens.plans.analysis import Analysis
-from termlens.plans.catalogue import Catalogue, current_lyrics
-from termlens.plans.stages import StaleStageError
+from termlens.plans.catalogue import Catalogue
+from termlens.plans.stages import StaleStageError, current_lyrics
 from termlens.sources.store import Store
 from tests import samples
 from tests.samples import SMALL_LISTS

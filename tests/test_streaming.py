@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from termlens.plans import tables
 from termlens.plans.analysis import Analysis
-from termlens.plans.catalogue import Catalogue, current_lyrics
+from termlens.plans.catalogue import Catalogue
+from termlens.plans.stages import current_lyrics
 from termlens.settings import Settings
 from termlens.sources.store import Store
 from termlens.streaming import artists, corpus, searches
