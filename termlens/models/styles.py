@@ -79,8 +79,8 @@ def _distances(vectors: DataFrame, centres: DataFrame, squares: Sequence[float])
 
 def cluster_artists(store: Store, vectors: DataFrame, k: int = STYLES) -> DataFrame:
     """Every artist's ``cluster`` and squared ``distance`` to its mean. The means are saved."""
-    seeds = _seed_artists(vectors, k)
-    members = store.spark.createDataFrame(list(enumerate(seeds)), "cluster int, artist string")
+    seeds = F.lit(_seed_artists(vectors, k)).cast("array<string>")
+    members = store.spark.range(1).select(F.posexplode(seeds).alias("cluster", "artist"))
     sizes = [1] * k
     own, least = F.get("distances", F.col("cluster")), F.array_min("distances")
     nearest = F.when(own == least, F.col("cluster")).otherwise(F.array_position("distances", least) - 1)

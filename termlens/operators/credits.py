@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from termlens.functions.names import artist_key, credited_names
 from termlens.functions.text import has_token, lowercase
-from termlens.operators.groups import splittable, with_group_totals
+from termlens.operators.groups import with_group_totals
+from termlens.operators.joins import splittable
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.operators.joins import lookup_table, shuffle_width, splittable
 from termlens.sources.scratch import materialize
 
 # The most rows of one group that meet as many others under one join key.
@@ -32,20 +33,6 @@ def _first_rows(
     return ranked.where(F.col("rnk") <= k).withColumn("rnk", F.col("rnk").cast("bigint"))
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate to be joined, on its own key, with rows in which that key may be hot.
-
-    Adaptive execution splits a hot key only where both sides come straight from the join's
-    shuffle. An aggregate is already partitioned by its key, so it would skip that shuffle.
-    """
-    return per_key.hint("rebalance")
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The partition count to fix before a step that makes many rows out of few bytes."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each group to its rows. ``rows`` is read twice; null keys drop out.
 
@@ -72,7 +59,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
         .agg(F.min("position").alias("start"), F.count("*").alias("size"))
         .select(*by, "range", (earlier + 1 - F.col("start")).alias("offset"))
     )
-    return ranged.join(offsets, [*by, "range"]).select(
+    return ranged.join(lookup_table(offsets), [*by, "range"]).select(
         *rows.columns, (F.col("position") + F.col("offset")).alias("place")
     )
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators import pagerank
-from termlens.operators.groups import pairs_within, splittable, top_rows, with_group_totals
+from termlens.operators.groups import pairs_within, top_rows, with_group_totals
+from termlens.operators.joins import splittable
 from termlens.sources.scratch import materialize, materialize_and_count
 
 RANK_TOLERANCE = 0.0009

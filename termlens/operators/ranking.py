@@ -5,12 +5,14 @@ A stop list has at most ``stop_k`` rows for each ``n``, which is why it can be b
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.scores import COUNT, TFIDF
 from termlens.operators.groups import top_rows
+from termlens.operators.joins import lookup_table
 from termlens.operators.scoring import TERM_KEY
 from termlens.settings import DEFAULTS, Settings
 
@@ -47,8 +49,23 @@ def with_stop_flag(rows: DataFrame, stop_terms: DataFrame) -> DataFrame:
     return flagged.select(*rows.columns, F.col("listed").isNotNull().alias("is_stop"))
 
 
+def _bars(nontrivial: DataFrame, by: Sequence[str], columns: Sequence[str], k: int) -> DataFrame:
+    """For each group and column, a ``bar_`` value that at least ``k`` rows reach, or null.
+
+    Terms are hashed into ``2 k`` heats, and the bar is the ``k``-th best of the heats' winners.
+    Ties aside, only about ``1.4 k`` rows reach it, and finding it takes no sort of the rows.
+    """
+    winners = nontrivial.groupBy(*by, F.pmod(F.hash("term"), 2 * k))
+    winners = winners.agg(*(F.max(name).alias(name) for name in columns))
+    bars = (
+        F.get(F.sort_array(F.collect_list(name), asc=False), k - 1).alias(f"bar_{name}")
+        for name in columns
+    )
+    return winners.groupBy(*by).agg(*bars)
+
+
 def top_lists(
-    rows: DataFrame,
+    stored: DataFrame,
     stop_terms: DataFrame,
     k: int,
     *,
@@ -57,20 +74,24 @@ def top_lists(
 ) -> DataFrame:
     """Two lists per group, ``n`` and ``metric``: over all terms, and ``nontrivial`` without stops.
 
-    ``rows`` holds ``cnt``, ``score`` or both. It is ranked only once, stop terms and other terms
-    apart: the best ``k`` of all terms are among the best ``k`` of those two kinds.
+    ``stored`` holds ``cnt``, ``score`` or both, and is read twice: to set a bar that ``k`` non-stop
+    terms reach, and to pick the rows that reach it. No other row can be on either list, so only
+    those few are sorted.
     """
-    values = (
+    columns = [METRIC_COLUMNS[metric] for metric in metrics]
+    bars = lookup_table(_bars(without_stop_terms(stored, stop_terms), [group, "n"], columns, k))
+    contends = {name: F.col(name) >= F.coalesce(f"bar_{name}", name) for name in columns}
+    entries = (
         F.struct(
             F.lit(metric).alias("metric"),
-            F.col(METRIC_COLUMNS[metric]).cast("double").alias("value"),
+            F.col(name).cast("double").alias("value"),
+            contends[name].alias("contends"),
         )
-        for metric in metrics
-    )
-    entries = with_stop_flag(rows, stop_terms).select(
-        group, "n", "term", "is_stop", F.inline(F.array(*values))
+        for metric, name in zip(metrics, columns, strict=True)
     )
-    leaders = top_terms(entries, [group, "n", "metric", "is_stop"], "value", k).drop("rnk")
+    leaders = stored.join(bars, [group, "n"], "left").where(reduce(or_, contends.values()))
+    leaders = leaders.select(group, "n", "term", F.inline(F.array(*entries))).where("contends")
+    leaders = with_stop_flag(leaders, stop_terms)
     lists = F.when(F.col("is_stop"), F.lit([False])).otherwise(F.lit([False, True]))
     key = [group, "n", "metric", "nontrivial"]
     ranked = top_terms(leaders.withColumn("nontrivial", F.explode(lists)), key, "value", k)

@@ -8,7 +8,8 @@ a tail of small length, and only heads are matched (prefix filtering: Bayardo et
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.operators.groups import pairs_within, top_rows, with_group_totals
+from termlens.operators.groups import pairs_within, top_rows
+from termlens.operators.joins import lookup_side, lookup_table
 from termlens.sources.scratch import materialize
 
 # Cosines are compared with a threshold at this many decimals.
@@ -31,7 +32,8 @@ def unit_vectors(rows: DataFrame, value: str) -> DataFrame:
     """The positive values of each ``artist`` and ``term`` as a ``weight``, scaled to length 1."""
     positive = rows.where(F.col(value) > 0)
     entries = materialize(positive.select("artist", "term", F.col(value).cast("double")))
-    scaled = with_group_totals(entries, ["artist"], length=F.sqrt(F.sum(F.pow(value, 2))))
+    lengths = entries.groupBy("artist").agg(F.sqrt(F.sum(F.pow(value, 2))).alias("length"))
+    scaled = entries.join(lookup_table(lengths), "artist")
     weight = F.col(value) / F.col("length")
     return materialize(scaled.select("artist", "term", weight.alias("weight")))
 
@@ -39,7 +41,7 @@ def unit_vectors(rows: DataFrame, value: str) -> DataFrame:
 def _heads(vectors: DataFrame, max_tail: float) -> DataFrame:
     """The head entries of each vector, with the vector's ``size`` and its ``tail`` length."""
     tier = F.floor(F.log2(F.count("*")) * TIERS_PER_DOUBLING)
-    tiered = with_group_totals(vectors, ["term"], tier=tier)
+    tiered = vectors.join(lookup_table(vectors.groupBy("term").agg(tier.alias("tier"))), "term")
     from_common = Window.partitionBy("artist").orderBy(F.desc("tier"))
     in_tail = F.col("rest") < max_tail
     cuts = (
@@ -53,7 +55,7 @@ def _heads(vectors: DataFrame, max_tail: float) -> DataFrame:
             F.sum("size").alias("size"),
         )
     )
-    heads = tiered.join(materialize(cuts), "artist").where(F.col("tier") <= F.col("last_tier"))
+    heads = tiered.join(lookup_table(cuts), "artist").where(F.col("tier") <= F.col("last_tier"))
     return materialize(heads.select("term", "artist", "weight", "tail", "size"))
 
 
@@ -81,7 +83,7 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return (
         materialize(oriented)
         .join(vectors, "artist")
-        .join(others, ["other", "term"])
+        .join(lookup_side(others), ["other", "term"])
         .groupBy(
             F.least("artist", "other").alias("artist_a"),
             F.greatest("artist", "other").alias("artist_b"),
@@ -131,9 +133,9 @@ def _fallback_pairs(vectors: DataFrame, well_matched: DataFrame, k: int) -> Data
 def nearest_neighbours(vectors: DataFrame, k: int = 5) -> DataFrame:
     """Approximately the ``k`` nearest other artists of each artist, with their true cosines."""
     heads = _heads(vectors, APPROXIMATE_TAIL)
-    buckets = F.ceil(F.count("*") / BUCKET_ARTISTS)
+    buckets = heads.groupBy("term").agg(F.ceil(F.count("*") / BUCKET_ARTISTS).alias("buckets"))
     bucket = F.xxhash64("term", F.pmod(F.xxhash64("term", "artist"), "buckets"))
-    bucketed = with_group_totals(heads, ["term"], buckets=buckets).withColumn("bucket", bucket)
+    bucketed = heads.join(lookup_table(buckets), "term").withColumn("bucket", bucket)
     matches = _both_ways(materialize(_head_matches(bucketed.drop("term", "buckets"), "bucket")))
 
     best = top_rows(matches, ["artist"], [F.desc("matched"), "neighbour"], k)

@@ -7,7 +7,8 @@ names with a common key are compared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.groups import shuffle_width, top_rows, with_group_totals
+from termlens.operators.groups import top_rows, with_group_totals
+from termlens.operators.joins import shuffle_width
 
 MAX_DISTANCE = 2
 # Known names up to this length are keyed by deletions, whose number grows with its square.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termlens.operators.counts import count_terms, sum_counts
 from termlens.operators.groups import number_rows
+from termlens.operators.joins import lookup_table
 from termlens.operators.ranking import top_terms, with_stop_flag
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
@@ -30,7 +31,7 @@ def coverage_curve(totals: DataFrame) -> DataFrame:
     covered = F.col("covered_before") + place * total
     return (
         number_rows(totals, ["n", "total"], ["term"])
-        .join(materialize(classes), ["n", "total"])
+        .join(lookup_table(classes), ["n", "total"])
         .select(
             "n",
             "term",
@@ -98,6 +99,6 @@ def top_words_by_language(
     counts = materialize(count_terms(labelled, [1], [language, group], text=text))
     stop_words = top_terms(sum_counts(counts, [language]), [language], "cnt", settings.stop_k)
     grouped = counts.where(F.col(group).isNotNull())
-    candidates = grouped.join(materialize(stop_words), [language, "term"], "left_anti")
+    candidates = grouped.join(lookup_table(stop_words), [language, "term"], "left_anti")
     best = top_terms(candidates, [language, group], "cnt", settings.top_k)
     return best.select(language, group, "rnk", F.col("term").alias("word"), "cnt")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from termlens.operators.counts import artist_counts, lyric_counts, with_corpus_size
 from termlens.operators.credits import with_artist_count
-from termlens.operators.groups import top_rows, with_group_totals
+from termlens.operators.groups import top_rows
+from termlens.operators.joins import lookup_table
 from termlens.operators.ranking import top_terms, without_stop_terms
 from termlens.operators.scoring import TERM_KEY, frequent_terms, with_totals
 from termlens.operators.terms import term_rows
@@ -31,8 +32,9 @@ def _top_weights(rows: DataFrame, by: Sequence[str], k: int) -> DataFrame:
 def classic_tfidf(counts: DataFrame, k: int) -> DataFrame:
     """Each artist's best terms by textbook TF-IDF, an artist's lyrics being one document."""
     one_row_per_n = counts.groupBy("n").agg(F.count_distinct("artist").alias("artists"))
+    users = lookup_table(counts.groupBy(*TERM_KEY).agg(F.count("*").alias("artist_count")))
     weighted = (
-        with_group_totals(counts, TERM_KEY, artist_count=F.count("*"))
+        counts.join(users, TERM_KEY)
         .join(F.broadcast(one_row_per_n), "n")
         .withColumn("weight", F.col("cnt") * F.log(F.col("artists") / F.col("artist_count")))
     )
@@ -55,7 +57,7 @@ def key_terms(
     ``keyness`` is the log-likelihood ratio of Rayson and Garside (2000).
     """
     cnt, total, expected = F.col("cnt"), F.col("total"), F.col("expected")
-    sizes = materialize(counts.groupBy("artist", "n").agg(F.sum("cnt").alias("artist_size")))
+    sizes = lookup_table(counts.groupBy("artist", "n").agg(F.sum("cnt").alias("artist_size")))
     keyness = 2 * (_likelihood_term(cnt, expected) + _likelihood_term(total - cnt, total - expected))
     return (
         with_corpus_size(with_totals(counts, frequent_terms(totals, settings)), totals)
@@ -88,7 +90,7 @@ def exclusive_terms(
     owned = materialize(frequent.where(F.col("cnt") == F.col("total")))
     spread = (
         term_rows(lyrics, settings.ns, ["lyricid"])
-        .join(materialize(owned.select(*TERM_KEY).distinct()), TERM_KEY, "left_semi")
+        .join(lookup_table(owned.select(*TERM_KEY).distinct()), TERM_KEY, "left_semi")
         .groupBy(*TERM_KEY)
         .agg(F.count_distinct("lyricid").alias("lyric_count"))
     )
@@ -97,10 +99,10 @@ def exclusive_terms(
 
 def top_users(counts: DataFrame, totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For every frequent term, the artists who use it most and the number who use it at all."""
-    uses = materialize(counts.join(frequent_terms(totals, settings), TERM_KEY, "left_semi"))
+    uses = materialize(with_totals(counts, frequent_terms(totals, settings)).drop("total"))
     users = uses.groupBy(*TERM_KEY).agg(F.count("*").alias("artist_count"))
     best = top_rows(uses, TERM_KEY, [F.desc("cnt"), "artist"], settings.top_k)
-    return best.join(users, TERM_KEY).select(*TERM_KEY, "rnk", "artist", "cnt", "artist_count")
+    return best.join(users, TERM_KEY).select("n", "term", "rnk", "artist", "cnt", "artist_count")
 
 
 def word_evidence(lyrics: DataFrame, links: DataFrame, favourites: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def word_evidence(lyrics: DataFrame, links: DataFrame, favourites: DataFrame) ->
     most_first = F.struct((-F.col("cnt")).alias("fewer"), "lyricid")
     return (
         lyric_counts(lyrics, [1])
-        .join(wanted, ["lyricid", "term"])
+        .join(lookup_table(wanted), ["lyricid", "term"])
         .groupBy("artist", "rnk", F.col("term").alias("word"))
         .agg(
             F.sum("cnt").alias("cnt"),

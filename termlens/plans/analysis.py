@@ -69,25 +69,26 @@ class Analysis:
         """The corpus ``total`` of every ``n`` and ``term``."""
         return materialize(self._count_corpus())
 
-    @property
+    @cached_property
     def stop_terms(self) -> DataFrame:
         """The most frequent terms of each length."""
-        return ranking.stop_list(self.totals, self.settings)
+        return materialize(ranking.stop_list(self.totals, self.settings))
 
     @property
     def nontrivial_counts(self) -> DataFrame:
         """The counts of the terms outside the stop lists."""
         return ranking.without_stop_terms(self.counts, self.stop_terms)
 
-    @property
+    @cached_property
     def scores(self) -> DataFrame:
         """The counts with the ``score`` of each."""
         return scoring.with_scores(self.counts, self.totals, self.settings)
 
-    @property
+    @cached_property
     def lists(self) -> DataFrame:
         """All top lists of every group: by count and by score, with and without stop terms."""
-        return ranking.top_lists(self.scores, self.stop_terms, self.settings.top_k, group=self.group)
+        scores = materialize(self.scores)
+        return ranking.top_lists(scores, self.stop_terms, self.settings.top_k, group=self.group)
 
     @property
     def served_entries(self) -> DataFrame:

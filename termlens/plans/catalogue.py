@@ -50,7 +50,7 @@ class Catalogue:
 
     def publish_lists(self) -> DataFrame:
         """Rank all artists' lists anew. One changed total or stop term can move any of them."""
-        scores, stop_terms = self._stages.scored_counts(), self._stages.stop_terms()
+        scores, stop_terms = materialize(self._stages.scored_counts()), self._stages.stop_terms()
         return replace_lists(self.store, top_lists(scores, stop_terms, self.settings.top_k))
 
     def update(

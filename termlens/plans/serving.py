@@ -52,7 +52,7 @@ def relist_newly_credited(
         gainers = materialize(store.append(tables.LINKS, unseen).select("artist").distinct())
         if not gainers.isEmpty():
             links = store.read(tables.LINKS).join(gainers, "artist", "left_semi")
-            counts = artist_counts(lyrics, links, settings.ns)
+            counts = materialize(artist_counts(lyrics, links, settings.ns))
             stop_terms = store.read(tables.STOP_TERMS)
             upsert_lists(store, top_lists(counts, stop_terms, settings.top_k, metrics=[COUNT]))
     return store.read(tables.TOP_TERMS)
