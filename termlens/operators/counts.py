@@ -1,16 +1,23 @@
 """Occurrences of terms in the corpus, in groups of texts and in each artist's lyrics."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlens.operators.groups import with_group_totals
+from termlens.operators.joins import lookup_table, shuffle_width, splittable
 from termlens.operators.terms import term_rows
+from termlens.sources.scratch import materialize_and_measure
+from termlens.sources.sizes import is_small
 
-# An id with this many rows, such as a supplier's placeholder, is counted before it is joined.
-HOT_ID_ROWS = 10_000
-# Bounds the list of hot ids. Any further ones take the ordinary join, which Spark can split.
-MAX_HOT_IDS = 1_000
+# An artist with more rows of lyrics than this is counted by many tasks instead of one.
+PROLIFIC_ROWS = 1_000
+# An id with more rows than this, such as a supplier's placeholder, is counted before it is joined.
+HOT_ID_ROWS = 10 * PROLIFIC_ROWS
+# Gathered text grows as it is split, so it gets this many times the usual number of partitions.
+GATHER_WIDENING = 4
 
 
 def count_terms(
@@ -59,28 +66,47 @@ def artist_counts(
     by: Sequence[str] = ("artist",),
     *,
     weight: str | None = None,
-    hot_id_rows: int = HOT_ID_ROWS,
 ) -> DataFrame:
-    """The ``cnt`` of every term per artist, or per group of any other ``by`` columns of the links.
+    """The ``cnt`` of every term per artist, or per group of other ``by`` columns of the links."""
+    if is_small(lyrics):
+        return count_terms(lyrics.join(links, "lyricid"), ns, by, weight=weight)
+    return _counts_by_size_of_work(lyrics, links, ns, by, weight)
+
 
-    Ordinary rows are joined with their links as text, which is several times smaller than their
-    terms. The rows of a hot id are counted where they lie, and only their counts are joined.
+def _counts_by_size_of_work(
+    lyrics: DataFrame, links: DataFrame, ns: Sequence[int], by: Sequence[str], weight: str | None
+) -> DataFrame:
+    """Count each artist in the way that shuffles least, after a look at the id columns.
+
+    Text is several times smaller than its rows of terms. So the texts of an ordinary artist are
+    gathered in one task and counted there, and their terms are never shuffled. Only the terms of
+    prolific artists are, which spreads those over all tasks. The rows of a hot id are counted
+    where they lie, once for all its artists.
     """
-    hot_ids = _hot_ids(lyrics, hot_id_rows)
-    if not hot_ids:
-        return count_terms(lyrics.join(links, "lyricid"), ns, by, weight=weight)
-    is_hot = F.col("lyricid").isin(hot_ids)
-    ordinary = _occurrences(lyrics.where(~is_hot).join(links, "lyricid"), ns, by, "lyrics", weight)
-    hot = count_terms(lyrics.where(is_hot), ns, ["lyricid"], weight=weight)
-    hot = hot.join(links.where(is_hot), "lyricid").select(*ordinary.columns)
-    return sum_counts(ordinary.union(hot), by)
-
-
-def _hot_ids(lyrics: DataFrame, min_rows: int) -> list[str]:
-    """The most repeated ids, found from the id column alone."""
-    sizes = lyrics.where(F.col("lyricid").isNotNull()).groupBy("lyricid").count()
-    hottest = sizes.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(MAX_HOT_IDS)
-    return [row.lyricid for row in hottest.collect()]
+    id_rows = splittable(lyrics.groupBy("lyricid").agg(F.count("*").alias("id_rows")))
+    sized = with_group_totals(links.join(id_rows, "lyricid"), by, work=F.sum("id_rows"))
+    prolific, hot = F.col("work") > PROLIFIC_ROWS, F.col("id_rows") > HOT_ID_ROWS
+    sized, found = materialize_and_measure(sized, prolific=F.count_if(prolific), hot=F.count_if(hot))
+
+    def links_that_are(wanted: Column) -> DataFrame:
+        return sized.where(wanted).select("lyricid", *by)
+
+    scattered = []
+    if found["hot"]:
+        hot_ids = lookup_table(sized.where(hot).select("lyricid").distinct())
+        hot_rows = lyrics.join(hot_ids, "lyricid", "left_semi")
+        by_id = count_terms(hot_rows, ns, ["lyricid"], weight=weight)
+        scattered.append(by_id.join(links_that_are(hot), "lyricid").drop("lyricid"))
+        lyrics = lyrics.join(hot_ids, "lyricid", "left_anti")
+    if found["prolific"]:
+        texts = lyrics.join(links_that_are(prolific & ~hot), "lyricid")
+        scattered.append(_occurrences(texts, ns, by, "lyrics", weight))
+    texts = lyrics.join(links_that_are(~prolific), "lyricid")
+    gathered = texts.repartition(GATHER_WIDENING * shuffle_width(texts), *by)
+    counts = count_terms(gathered.sortWithinPartitions(*by), ns, by, weight=weight)
+    if scattered:
+        counts = counts.union(sum_counts(reduce(DataFrame.unionByName, scattered), by))
+    return counts
 
 
 def with_corpus_size(rows: DataFrame, totals: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ Left to itself, Spark plans such a join from estimates, and then shuffles and so
 by text keys. That sort costs more than all the counting before it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.sources.scratch import materialize_and_measure
+from termlens.sources.sizes import is_small
 
 # The largest hash table that is broadcast, and the largest that one task builds for itself.
 BROADCAST_BYTES = 64 * 1024**2
@@ -24,9 +27,11 @@ def shuffle_width(rows: DataFrame) -> int:
 def lookup_side(stored: DataFrame) -> DataFrame:
     """Measure a stored table of flat rows, and mark it for the cheapest join that its size allows.
 
-    A small table is broadcast. A larger one is hashed partition by partition, as long as those
-    fit. Beyond that, Spark sorts and merges, which spills and so works at any size.
+    It is broadcast if it fits, else hashed partition by partition if those fit. Beyond that, Spark
+    sorts and merges, which spills and so works at any size. A small table is left to Spark.
     """
+    if is_small(stored):
+        return stored
     return _marked(stored, stored.agg(_hashed_bytes(stored)).first()[0])
 
 
@@ -57,3 +62,15 @@ def splittable(per_key: DataFrame) -> DataFrame:
     shuffle. An aggregate is already partitioned by its key, so it would skip that shuffle.
     """
     return per_key.hint("rebalance")
+
+
+def join_before_grouping(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys that may be hot, ahead of a step that groups by those keys.
+
+    That step would rely on the join's partitioning, and Spark then leaves a hot key in one task.
+    Joining on the keys' hash as well gives the same rows, but no partitioning to rely on.
+    """
+    left, right = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, per_key))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from termlens.functions.scores import COUNT, TFIDF
 from termlens.operators.groups import top_rows
-from termlens.operators.joins import lookup_table
+from termlens.operators.joins import join_before_grouping, lookup_table
 from termlens.operators.scoring import TERM_KEY
 from termlens.settings import DEFAULTS, Settings
+from termlens.sources.scratch import materialize
+from termlens.sources.sizes import is_small
 
 METRIC_COLUMNS = {COUNT: "cnt", TFIDF: "score"}
 
@@ -64,34 +66,46 @@ def _bars(nontrivial: DataFrame, by: Sequence[str], columns: Sequence[str], k: i
     return winners.groupBy(*by).agg(*bars)
 
 
+def _metric_rows(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Each row once per ``metric``, with that metric's ``value``."""
+    values = (F.col(METRIC_COLUMNS[metric]).cast("double").alias("value") for metric in metrics)
+    entries = map(F.struct, (F.lit(metric).alias("metric") for metric in metrics), values)
+    return rows.select("*", F.inline(F.array(*entries)))
+
+
+def _contenders(
+    stored: DataFrame, stop_terms: DataFrame, by: Sequence[str], metrics: Sequence[str], k: int
+) -> DataFrame:
+    """The metric rows that reach a bar which ``k`` non-stop terms reach. No other can be listed."""
+    columns = {metric: METRIC_COLUMNS[metric] for metric in metrics}
+    bars = _bars(without_stop_terms(stored, stop_terms), by, list(columns.values()), k)
+    reaches = {m: F.col(name) >= F.coalesce(f"bar_{name}", name) for m, name in columns.items()}
+    judged = join_before_grouping(stored, lookup_table(bars), by, "left")
+    by_any = judged.where(reduce(or_, reaches.values()))
+    by_own = ((F.col("metric") == metric) & reached for metric, reached in reaches.items())
+    return _metric_rows(by_any, metrics).where(reduce(or_, by_own))
+
+
 def top_lists(
-    stored: DataFrame,
+    rows: DataFrame,
     stop_terms: DataFrame,
     k: int,
     *,
     metrics: Sequence[str] = (COUNT, TFIDF),
     group: str = "artist",
+    stored: bool = False,
 ) -> DataFrame:
     """Two lists per group, ``n`` and ``metric``: over all terms, and ``nontrivial`` without stops.
 
-    ``stored`` holds ``cnt``, ``score`` or both, and is read twice: to set a bar that ``k`` non-stop
-    terms reach, and to pick the rows that reach it. No other row can be on either list, so only
-    those few are sorted.
+    ``rows`` holds ``cnt``, ``score`` or both. A large table is not sorted, but read twice to pick
+    the few rows that are worth sorting. It is materialized for that unless it is ``stored``.
     """
-    columns = [METRIC_COLUMNS[metric] for metric in metrics]
-    bars = lookup_table(_bars(without_stop_terms(stored, stop_terms), [group, "n"], columns, k))
-    contends = {name: F.col(name) >= F.coalesce(f"bar_{name}", name) for name in columns}
-    entries = (
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.col(name).cast("double").alias("value"),
-            contends[name].alias("contends"),
-        )
-        for metric, name in zip(metrics, columns, strict=True)
-    )
-    leaders = stored.join(bars, [group, "n"], "left").where(reduce(or_, contends.values()))
-    leaders = leaders.select(group, "n", "term", F.inline(F.array(*entries))).where("contends")
-    leaders = with_stop_flag(leaders, stop_terms)
+    if is_small(rows):
+        flagged = _metric_rows(with_stop_flag(rows, stop_terms), metrics)
+        leaders = top_terms(flagged, [group, "n", "metric", "is_stop"], "value", k)
+    else:
+        rows = rows if stored else materialize(rows)
+        leaders = with_stop_flag(_contenders(rows, stop_terms, [group, "n"], metrics, k), stop_terms)
     lists = F.when(F.col("is_stop"), F.lit([False])).otherwise(F.lit([False, True]))
     key = [group, "n", "metric", "nontrivial"]
     ranked = top_terms(leaders.withColumn("nontrivial", F.explode(lists)), key, "value", k)

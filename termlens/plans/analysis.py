@@ -72,7 +72,7 @@ class Analysis:
     @cached_property
     def stop_terms(self) -> DataFrame:
         """The most frequent terms of each length."""
-        return materialize(ranking.stop_list(self.totals, self.settings))
+        return ranking.stop_list(self.totals, self.settings)
 
     @property
     def nontrivial_counts(self) -> DataFrame:
@@ -87,8 +87,8 @@ class Analysis:
     @cached_property
     def lists(self) -> DataFrame:
         """All top lists of every group: by count and by score, with and without stop terms."""
-        scores = materialize(self.scores)
-        return ranking.top_lists(scores, self.stop_terms, self.settings.top_k, group=self.group)
+        k = self.settings.top_k
+        return ranking.top_lists(self.scores, self.stop_terms, k, group=self.group)
 
     @property
     def served_entries(self) -> DataFrame:

@@ -89,7 +89,7 @@ class Build:
         readers never see new count lists beside old score lists, nor artists who have gone.
         """
         scores = self.save_stages(lyrics_path, credits_path)
-        lists = top_lists(scores, self.store.read(tables.STOP_TERMS), self.settings.top_k)
+        lists = top_lists(scores, self.stages.stop_terms(), self.settings.top_k, stored=True)
         return replace_lists(self.store, lists)
 
     def report(self) -> DataFrame:
@@ -125,5 +125,5 @@ class Build:
             self.store.append(tables.LINKS, unseen_links(links, self.store.read(tables.LINKS)))
 
     def _upsert_lists(self, rows: DataFrame, stop_terms: DataFrame, metric: str) -> DataFrame:
-        lists = top_lists(rows, stop_terms, self.settings.top_k, metrics=[metric])
+        lists = top_lists(rows, stop_terms, self.settings.top_k, metrics=[metric], stored=True)
         return metric_lists(upsert_lists(self.store, lists), metric)

@@ -28,8 +28,9 @@ def upsert_artist_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list table after the count lists and then the score lists were upserted into it."""
     store, analysis = Store.temporary(spark), analyse(spark, data_dir)
     scores = store.replace(tables.ARTIST_SCORES, analysis.scores)
+    stop_terms = store.replace(tables.STOP_TERMS, analysis.stop_terms)
     for metric in (COUNT, TFIDF):
-        lists = top_lists(scores, analysis.stop_terms, DEFAULTS.top_k, metrics=[metric])
+        lists = top_lists(scores, stop_terms, DEFAULTS.top_k, metrics=[metric], stored=True)
         serving.upsert_lists(store, lists)
     return store.read(tables.TOP_TERMS)
 
@@ -56,7 +57,8 @@ def artist_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per artist and phrase length: the number of terms and all four top lists."""
     analysis = analyse(spark, data_dir)
     scores = materialize(analysis.scores)
-    return profiles.records(top_lists(scores, analysis.stop_terms, DEFAULTS.top_k), scores)
+    lists = top_lists(scores, analysis.stop_terms, DEFAULTS.top_k, stored=True)
+    return profiles.records(lists, scores)
 
 
 RECORDS_SQL = f"""{sql.ANALYSIS}

@@ -4,10 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.sources.filesystem import Folder
-
-# What one task reads: the usual size of both a file split and a Parquet row group.
-TASK_BYTES = 128 * 1024**2
+from termlens.sources.sizes import TASK_BYTES, input_bytes
 
 CREDIT_COLUMNS = "artists array<struct<artistname:string>>, artist struct<artistname:string>"
 LINE_SCHEMA = "line_id bigint, file_name string, raw_line string"
@@ -47,6 +44,5 @@ class Dataset:
         That costs far more than reading it, so a table too small to give every core a row group
         is first dealt out to all of them. Larger tables are left as they lie.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        small = Folder(self.spark, self.path).size(f"{name}.parquet") < cores * TASK_BYTES
-        return self.table(name).repartition(cores) if small else self.table(name)
+        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return table.repartition(cores) if input_bytes(table) < cores * TASK_BYTES else table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from termlens.sources.datasets import TASK_BYTES
+from termlens.sources.sizes import TASK_BYTES
 
 # About how much larger text is than its gzip file.
 GZIP_RATIO = 4

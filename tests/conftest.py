@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from termlens.operators import counts
 from termlens.session import create_session
+from termlens.sources import sizes
 from termlens.sources.store import Store
 from tests import samples
-from tests.support import open_tables
+from tests.support import configured, open_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,22 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make a few kilobytes take the plans of a large catalogue, with nothing broadcast by size."""
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(counts, "PROLIFIC_ROWS", 4)
+    monkeypatch.setattr(counts, "HOT_ID_ROWS", 5)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with configured(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

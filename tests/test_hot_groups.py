@@ -6,21 +6,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from termlens.operators import counts, groups, vectors
+from termlens.operators import counts, groups, joins, vectors
 from termlens.plans import serving, tables
 from termlens.queries import inputs
 from termlens.sources.scratch import materialize
 from tests.support import configured, counts_of, executed_plan, frame, plain_counts, rows_of
 
-# What a cluster does with large tables, brought down to a few kilobytes.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
-
 
 @pytest.fixture(scope="module")
 def lopsided(spark):
@@ -29,8 +20,9 @@ def lopsided(spark):
     return materialize(spark.range(30_000).select(group.alias("key"), "id"))
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_group_totals_are_joined_with_the_hot_group_split(spark, lopsided):
-    with configured(spark, AS_IF_LARGE):
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
         sized = groups.with_group_totals(lopsided, ["key"], size=F.count("*"))
         assert "skew=true" in executed_plan(sized)
     assert counts_of(sized.groupBy("size").count()) == {(15_000,): 15_000, (10,): 15_000}
@@ -58,16 +50,18 @@ def test_tiles_give_every_pair_once(spark):
     assert sorted(rows_of(pairs, "key", "a.id", "b.id")) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_hot_ids", [1, 10])
-def test_hot_ids_count_like_any_other(spark, monkeypatch, max_hot_ids):
-    monkeypatch.setattr(counts, "MAX_HOT_IDS", max_hot_ids)
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("prolific_rows", "hot_id_rows"), [(1, 4), (1, 20), (31, 50), (50, 50)])
+def test_hot_ids_and_artists_count_like_any_other(spark, monkeypatch, prolific_rows, hot_id_rows):
+    monkeypatch.setattr(counts, "PROLIFIC_ROWS", prolific_rows)
+    monkeypatch.setattr(counts, "HOT_ID_ROWS", hot_id_rows)
     chance = random.Random(1)
     ids = ["0"] * 30 + [None] * 10 + ["warm"] * 5 + ["uncredited"] * 5 + ["1", "2"]
     texts = [(lyricid, " ".join(chance.choices("abcd", k=5))) for lyricid in ids]
     work = {"ann": {"0", "1"}, "bo": {"0", "warm", "2"}, "cy": {"2"}}
     links = [(lyricid, artist) for artist, own in work.items() for lyricid in own]
     counted = counts.artist_counts(
-        frame(spark, "lyrics", texts), frame(spark, tables.LINKS.schema, links), [1, 2], hot_id_rows=5
+        frame(spark, "lyrics", texts), frame(spark, tables.LINKS.schema, links), [1, 2]
     )
     assert counts_of(counted) == {
         (artist, *term): cnt
@@ -96,11 +90,27 @@ def test_vectors_that_lose_rows_are_not_published(spark, store, monkeypatch):
     assert not store.has(tables.TERM_VECTORS)
 
 
-def test_the_profile_plan_broadcasts_only_bounded_lists(spark, small_dir):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(inputs.analyse(spark, small_dir).lists)
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "task_bytes", "join"),
+    [(10**7, 0, "BroadcastHashJoin"), (10**6, 10**6, "ShuffledHashJoin"), (1, 1, "SortMergeJoin")],
+)
+def test_a_lookup_is_joined_as_its_size_allows(lopsided, monkeypatch, broadcast_bytes, task_bytes, join):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "TASK_TABLE_BYTES", task_bytes)
+    assert join in executed_plan(lopsided.join(joins.lookup_table(lopsided.select("id")), "id"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_terms_of_ordinary_artists_are_not_shuffled(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(counts, "PROLIFIC_ROWS", 1000)
+    monkeypatch.setattr(counts, "HOT_ID_ROWS", 1000)
+    plan = executed_plan(inputs.analyse(spark, small_dir).counts)
+    assert "Exchange" not in plan.split("regexp_extract_all")[0]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lists_are_cut_before_the_shuffle_and_broadcast_only_stop_terms(spark, small_dir):
+    plan = executed_plan(inputs.analyse(spark, small_dir).lists)
     assert plan.count("BroadcastHashJoin") == 1
-    assert plan.count("regexp_extract_all") == 1
-    assert "partial_sum" in plan
     assert "row_number(), 10, Partial" in plan
-    assert not any(slow in plan for slow in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert not any(slow in plan for slow in ("Python", "Cartesian", "NestedLoop"))

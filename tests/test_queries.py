@@ -115,3 +115,19 @@ CASES = [
 @pytest.mark.parametrize(("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_its_sql(spark, small_dir, small_db, query, statement):
     assert_matches_sql(query(spark, small_dir), small_db, statement)
+
+
+LARGE_PLAN_QUERIES = [
+    profiles.upsert_artist_terms,
+    rankings.source_top_terms,
+    scores.artist_term_scores,
+    scores.shared_credit_top_words,
+    streams.stream_profile_refresh,
+    updates.incremental_artist_counts,
+]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", LARGE_PLAN_QUERIES)
+def test_plans_for_large_inputs_give_the_same_rows(spark, small_dir, small_db, query):
+    assert_matches_sql(query(spark, small_dir), small_db, dict(CASES)[query])
