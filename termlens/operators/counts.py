@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.groups import with_group_totals
-from termlens.operators.joins import lookup_table, shuffle_width, splittable
+from termlens.operators.joins import hot_key_join, lookup_table, shuffle_width, splittable
 from termlens.operators.terms import term_rows
 from termlens.sources.scratch import materialize_and_measure
 from termlens.sources.sizes import is_small
@@ -94,10 +94,10 @@ def _counts_by_size_of_work(
     scattered = []
     if found["hot"]:
         hot_ids = lookup_table(sized.where(hot).select("lyricid").distinct())
-        hot_rows = lyrics.join(hot_ids, "lyricid", "left_semi")
+        hot_rows = hot_key_join(lyrics, hot_ids, ["lyricid"], "left_semi")
         by_id = count_terms(hot_rows, ns, ["lyricid"], weight=weight)
         scattered.append(by_id.join(links_that_are(hot), "lyricid").drop("lyricid"))
-        lyrics = lyrics.join(hot_ids, "lyricid", "left_anti")
+        lyrics = hot_key_join(lyrics, hot_ids, ["lyricid"], "left_anti")
     if found["prolific"]:
         texts = lyrics.join(links_that_are(prolific & ~hot), "lyricid")
         scattered.append(_occurrences(texts, ns, by, "lyrics", weight))

@@ -64,12 +64,12 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
-def join_before_grouping(
+def hot_key_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on keys that may be hot, ahead of a step that groups by those keys.
+    """Join on keys that may be hot, ahead of a step that groups or joins by the same keys.
 
-    That step would rely on the join's partitioning, and Spark then leaves a hot key in one task.
+    That step would rely on this join's partitioning, and Spark then leaves a hot key in one task.
     Joining on the keys' hash as well gives the same rows, but no partitioning to rely on.
     """
     left, right = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, per_key))

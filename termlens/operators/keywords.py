@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.text import first_words, last_words
 from termlens.operators import pagerank
+from termlens.operators.joins import hot_key_join, lookup_table
 from termlens.sources.scratch import materialize
 
 TOLERANCE = 0.005
@@ -34,8 +35,8 @@ def central_words(ties: DataFrame, max_task_phrases: int = MAX_TASK_PHRASES) ->
     """
     ties = materialize(ties)
     sizes = ties.groupBy("artist").count()
-    large = materialize(sizes.where(F.col("count") > max_task_phrases).select("artist"))
-    solved = _solve_in_tasks(ties.join(large, "artist", "left_anti"))
+    large = lookup_table(sizes.where(F.col("count") > max_task_phrases).select("artist"))
+    solved = _solve_in_tasks(hot_key_join(ties, large, ["artist"], "left_anti"))
     if large.isEmpty():
         return solved
     return solved.unionByName(_solve_by_joins(ties.join(large, "artist", "left_semi")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.scores import COUNT, TFIDF
 from termlens.operators.groups import top_rows
-from termlens.operators.joins import join_before_grouping, lookup_table
+from termlens.operators.joins import hot_key_join, lookup_table
 from termlens.operators.scoring import TERM_KEY
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
@@ -80,7 +80,7 @@ def _contenders(
     columns = {metric: METRIC_COLUMNS[metric] for metric in metrics}
     bars = _bars(without_stop_terms(stored, stop_terms), by, list(columns.values()), k)
     reaches = {m: F.col(name) >= F.coalesce(f"bar_{name}", name) for m, name in columns.items()}
-    judged = join_before_grouping(stored, lookup_table(bars), by, "left")
+    judged = hot_key_join(stored, lookup_table(bars), by, "left")
     by_any = judged.where(reduce(or_, reaches.values()))
     by_own = ((F.col("metric") == metric) & reached for metric, reached in reaches.items())
     return _metric_rows(by_any, metrics).where(reduce(or_, by_own))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.operators.groups import pairs_within, top_rows
-from termlens.operators.joins import lookup_side, lookup_table
+from termlens.operators.joins import hot_key_join, lookup_side, lookup_table
 from termlens.sources.scratch import materialize
 
 # Cosines are compared with a threshold at this many decimals.
@@ -120,7 +120,7 @@ def _fallback_pairs(vectors: DataFrame, well_matched: DataFrame, k: int) -> Data
     That finds ``k`` neighbours for everyone who has as many.
     """
     lonely = materialize(vectors.join(well_matched, "artist", "left_anti").select("artist", "term"))
-    shared = vectors.join(lonely, "term", "left_semi")
+    shared = hot_key_join(vectors, lonely.select("term").distinct(), ["term"], "left_semi")
     leaders = top_rows(shared, ["term"], [F.desc("weight"), "artist"], k + 1)
     met = lonely.join(materialize(leaders.select("term", F.col("artist").alias("other"))), "term")
     return met.where(F.col("artist") != F.col("other")).select(

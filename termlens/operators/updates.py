@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termlens.operators.counts import artist_counts, corpus_counts
 from termlens.operators.groups import top_rows
-from termlens.sources.scratch import materialize
+from termlens.operators.joins import hot_key_join, lookup_table
 
 LINK_KEY = ["lyricid", "artist"]
 
@@ -21,15 +21,15 @@ def rows_of_ids(table: DataFrame, changes: DataFrame) -> DataFrame:
 
     As long as the changes are few, the large table is scanned but not shuffled.
     """
-    return table.join(_ids(changes), "lyricid", "left_semi")
+    return hot_key_join(table, _ids(changes), ["lyricid"], "left_semi")
 
 
 def _rows_of_other_ids(table: DataFrame, changes: DataFrame) -> DataFrame:
-    return table.join(_ids(changes), "lyricid", "left_anti")
+    return hot_key_join(table, _ids(changes), ["lyricid"], "left_anti")
 
 
 def _ids(changes: DataFrame) -> DataFrame:
-    return materialize(changes.select("lyricid").distinct())
+    return lookup_table(changes.select("lyricid").distinct())
 
 
 def unseen_links(links: DataFrame, known: DataFrame) -> DataFrame:

@@ -88,12 +88,9 @@ def exclusive_terms(
     """The frequent terms that occur only in one artist's lyrics, and in how many of them."""
     frequent = with_totals(counts, frequent_terms(totals, settings))
     owned = materialize(frequent.where(F.col("cnt") == F.col("total")))
-    spread = (
-        term_rows(lyrics, settings.ns, ["lyricid"])
-        .join(lookup_table(owned.select(*TERM_KEY).distinct()), TERM_KEY, "left_semi")
-        .groupBy(*TERM_KEY)
-        .agg(F.count_distinct("lyricid").alias("lyric_count"))
-    )
+    terms = lookup_table(owned.select(*TERM_KEY).distinct())
+    uses = hot_key_join(term_rows(lyrics, settings.ns, ["lyricid"]), terms, TERM_KEY, "left_semi")
+    spread = uses.groupBy(*TERM_KEY).agg(F.count_distinct("lyricid").alias("lyric_count"))
     return owned.join(spread, TERM_KEY).select("artist", "n", "term", "total", "lyric_count")
 
 
