@@ -77,23 +77,31 @@ def _distances(vectors: DataFrame, centres: DataFrame, squares: Sequence[float])
     return vectors.join(centres, "term", "left").groupBy("artist").agg(distances.alias("distances"))
 
 
+def _placed(distances: DataFrame, members: DataFrame) -> DataFrame:
+    """Every artist's ``cluster`` and ``distance``, and the ``nearest`` cluster. Ties stay put."""
+    own, least = F.get("distances", F.col("cluster")), F.array_min("distances")
+    first_nearest = (F.array_position("distances", least) - 1).cast("int")
+    nearest = F.when(own == least, F.col("cluster")).otherwise(first_nearest)
+    compared = distances.join(members, "artist", "left")
+    return compared.select("artist", "cluster", own.alias("distance"), nearest.alias("nearest"))
+
+
 def cluster_artists(store: Store, vectors: DataFrame, k: int = STYLES) -> DataFrame:
     """Every artist's ``cluster`` and squared ``distance`` to its mean. The means are saved."""
     seeds = F.lit(_seed_artists(vectors, k)).cast("array<string>")
     members = store.spark.range(1).select(F.posexplode(seeds).alias("cluster", "artist"))
     sizes = [1] * k
-    own, least = F.get("distances", F.col("cluster")), F.array_min("distances")
-    nearest = F.when(own == least, F.col("cluster")).otherwise(F.array_position("distances", least) - 1)
-    for step in range(MAX_STEPS):
+    measures = {
+        "sizes": F.array(*(F.count_if(F.col("nearest") == c) for c in range(k))),
+        "unplaced": F.count_if(F.col("cluster").isNull()),
+        "moving": F.count_if(F.col("nearest") != F.col("cluster")),
+    }
+    for _ in range(MAX_STEPS):
         centres, squares = _centres(vectors, members, sizes)
-        compared = _distances(vectors, centres, squares).join(members, "artist", "left")
-        placed, measured = materialize_and_measure(
-            compared.select("artist", "cluster", own.alias("distance"), nearest.cast("int").alias("nearest")),
-            sizes=F.array(*(F.count_if(F.col("nearest") == c) for c in range(k))),
-            moving=F.count_if(F.col("nearest") != F.col("cluster")),
-        )
+        placed = _placed(_distances(vectors, centres, squares), members)
+        placed, measured = materialize_and_measure(placed, **measures)
         sizes = measured["sizes"]
-        if step > 0 and measured["moving"] <= SETTLED_SHARE * sum(sizes):
+        if not measured["unplaced"] and measured["moving"] <= SETTLED_SHARE * sum(sizes):
             break
         members = placed.select("artist", F.col("nearest").alias("cluster"))
     weights = centres.select("term", F.posexplode("means").alias("cluster", "weight"))

@@ -86,7 +86,7 @@ def _counts_by_size_of_work(
     id_rows = splittable(lyrics.groupBy("lyricid").agg(F.count("*").alias("id_rows")))
     sized = with_group_totals(links.join(id_rows, "lyricid"), by, work=F.sum("id_rows"))
     prolific, hot = F.col("work") > PROLIFIC_ROWS, F.col("id_rows") > HOT_ID_ROWS
-    sized, found = materialize_and_measure(sized, prolific=F.count_if(prolific), hot=F.count_if(hot))
+    sized, found = materialize_and_measure(sized, prolific=F.bool_or(prolific), hot=F.bool_or(hot))
 
     def links_that_are(wanted: Column) -> DataFrame:
         return sized.where(wanted).select("lyricid", *by)

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.sources.scratch import materialize_and_measure
-from termlens.sources.sizes import is_small
+from termlens.sources.sizes import input_bytes
 
 # The largest hash table that is broadcast, and the largest that one task builds for itself.
 BROADCAST_BYTES = 64 * 1024**2
 TASK_TABLE_BYTES = 64 * 1024**2
+# Spark chooses well by itself for a table that comes from less input than this.
+TINY_INPUT_BYTES = 10 * 1024**2
 # What a hash table spends on a row beyond its fields, and on each field beyond its text.
 ROW_BYTES, FIELD_BYTES = 32, 8
 
@@ -24,21 +26,31 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup_side(stored: DataFrame) -> DataFrame:
-    """Measure a stored table of flat rows, and mark it for the cheapest join that its size allows.
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize and measure flat rows, and mark them for the cheapest join their size allows.
 
-    It is broadcast if it fits, else hashed partition by partition if those fit. Beyond that, Spark
-    sorts and merges, which spills and so works at any size. A small table is left to Spark.
+    They are broadcast if they fit, else hashed partition by partition if those fit. Beyond that,
+    Spark sorts and merges, which spills and so works at any size.
     """
-    if is_small(stored):
+    if _needs_no_help(rows):
+        return rows
+    stored, measured = materialize_and_measure(rows, size=_hashed_bytes(rows))
+    return _marked(stored, measured["size"])
+
+
+def stored_lookup_table(stored: DataFrame) -> DataFrame:
+    """Like ``lookup_table``, for a table that is already written and only needs measuring."""
+    if _needs_no_help(stored):
         return stored
     return _marked(stored, stored.agg(_hashed_bytes(stored)).first()[0])
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Like ``lookup_side`` for rows yet to be computed: they are measured as they are written."""
-    stored, measured = materialize_and_measure(rows, size=_hashed_bytes(rows))
-    return _marked(stored, measured["size"])
+def _may_broadcast(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+
+
+def _needs_no_help(rows: DataFrame) -> bool:
+    return _may_broadcast(rows) and input_bytes(rows) < TINY_INPUT_BYTES
 
 
 def _hashed_bytes(rows: DataFrame) -> Column:
@@ -47,8 +59,7 @@ def _hashed_bytes(rows: DataFrame) -> Column:
 
 
 def _marked(stored: DataFrame, size: int) -> DataFrame:
-    allowed = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    if allowed and size <= BROADCAST_BYTES:
+    if _may_broadcast(stored) and size <= BROADCAST_BYTES:
         return F.broadcast(stored)
     if size <= TASK_TABLE_BYTES * shuffle_width(stored):
         return stored.hint("shuffle_hash")

@@ -1,4 +1,4 @@
-"""Key words by their place in the web of an artist's phrases (TextRank: Mihalcea and Tarau, 2004)."""
+"""Key words by their place in the web of an artist's phrases (Mihalcea and Tarau, 2004)."""
 
 import math
 
@@ -18,7 +18,7 @@ MAX_TASK_PHRASES = 500_000
 
 
 def word_ties(pair_counts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Each artist's two-word terms of two different non-stop words: ``word``, ``other``, ``cnt``."""
+    """Each artist's pairs of two different non-stop words, as ``word``, ``other`` and ``cnt``."""
     ties = pair_counts.select(
         "artist", first_words("term").alias("word"), last_words("term").alias("other"), "cnt"
     ).where(F.col("word") != F.col("other"))
@@ -58,7 +58,8 @@ def _solve_in_tasks(ties: DataFrame) -> DataFrame:
         artist = pa.repeat(web["artist"][0], len(values))
         return pa.table({"artist": artist, "word": ends.dictionary, "centrality": values})
 
-    return ties.groupBy("artist").applyInArrow(solve, "artist string, word string, centrality double")
+    schema = "artist string, word string, centrality double"
+    return ties.groupBy("artist").applyInArrow(solve, schema)
 
 
 def _solve_by_joins(ties: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ values travel from artists to casts and back, and pairs are listed only where th
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +35,8 @@ def cast_members(links: DataFrame) -> DataFrame:
         .agg(F.min("lyricid").alias("lyricid"), F.count("*").alias("lyrics"))
         .drop("signature")
     )
-    return materialize(links.join(splittable(casts), "lyricid").withColumnRenamed("lyricid", "cast"))
+    members = links.join(splittable(casts), "lyricid")
+    return materialize(members.withColumnRenamed("lyricid", "cast"))
 
 
 def _lyric_counts(links: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def centrality(links: DataFrame) -> DataFrame:
         return pooled.withColumn("inflow", F.col("lyrics") * (F.col("pool") - F.col("share")))
 
     strength = F.sum(F.col("lyrics") * (F.col("size") - 1)).alias("strength")
-    solved = pagerank.solve(members.groupBy("artist").agg(strength), ["artist"], send, RANK_TOLERANCE)
+    nodes = members.groupBy("artist").agg(strength)
+    solved = pagerank.solve(nodes, ["artist"], send, RANK_TOLERANCE)
     # Lone artists pass their value to everyone alike, which only scales the whole solution.
     ranked = materialize(
         _artists(links)
@@ -108,9 +109,23 @@ def centrality(links: DataFrame) -> DataFrame:
     return ranked.withColumn("centrality", F.col("centrality") / F.lit(total))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return edges.select(F.inline(ends))
+def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``artist``'s ``root``: whoever has the least hash among them and their neighbours."""
+    hashed = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("artist"), F.least(*hashed).alias("to"))
+    return materialize(ends.groupBy("artist").agg(F.min("to")["name"].alias("root")))
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between the roots of their ends."""
+    rooted = edges.join(merge.toDF("a", "root_a"), "a").join(merge.toDF("b", "root_b"), "b")
+    return rooted.select(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).toDF("a", "b")
+
+
+def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Where an earlier merge leads once the later ones are applied to it."""
+    joined = earlier.join(later.toDF("root", "final"), "root", "left")
+    return joined.select("artist", F.coalesce("final", "root").alias("root"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -120,28 +135,15 @@ def components(links: DataFrame) -> DataFrame:
     constant factor in expectation, however long its chains (Bögeholz et al., 2020).
     """
     spokes = with_group_totals(links, ["lyricid"], hub=F.min("artist"))
-    edges = spokes.select(F.col("hub").alias("a"), F.col("artist").alias("b"))
-    merges = []
-    for step in count():
+    edges, merges = spokes.select("hub", "artist").toDF("a", "b"), []
+    while True:
         edges, remaining = materialize_and_count(edges.where(F.col("a") != F.col("b")).distinct())
         if not remaining:
             break
-        own, other = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name")) for end in "ab")
-        into = F.min(F.least(own, other))["name"]
-        merge = materialize(_both_ways(edges).groupBy("a").agg(into).toDF("artist", "root"))
-        merges.append(merge)
-        edges = (
-            edges.join(merge.toDF("a", "root_a"), "a")
-            .join(merge.toDF("b", "root_b"), "b")
-            .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
-        )
-
-    def followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("root", "final"), "root", "left")
-        return joined.select("artist", F.coalesce("final", "root").alias("root"))
-
+        merges.append(_merge_step(edges, seed=len(merges)))
+        edges = _contracted(edges, merges[-1])
     unmerged = _artists(links).withColumn("root", F.col("artist"))
-    roots = materialize(reduce(followed, reversed([unmerged, *merges])))
+    roots = materialize(reduce(_followed, reversed([unmerged, *merges])))
     named = with_group_totals(roots, ["root"], component=F.min("artist"), members=F.count("*"))
     return named.select("artist", "component", "members")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termlens.functions.text import first_words, last_words
 from termlens.operators.counts import with_corpus_size
 from termlens.operators.groups import top_rows
-from termlens.operators.joins import lookup_side, lookup_table
+from termlens.operators.joins import lookup_table, stored_lookup_table
 from termlens.operators.scoring import frequent_terms
 from termlens.operators.terms import term_rows, token_windows, window_columns
 from termlens.settings import DEFAULTS, Settings
@@ -75,7 +75,7 @@ def common_phrases(
         .where(F.col(words[shortest]).isNotNull())
         .select("lyricid", F.concat_ws(" ", *words).alias("run"), length.alias("length"))
         .withColumn("phrase", first_words("run", shortest))
-        .join(lookup_side(openings.select("phrase")), "phrase", "left_semi")
+        .join(stored_lookup_table(openings.select("phrase")), "phrase", "left_semi")
         .withColumn("n", F.explode(F.sequence(F.lit(shortest + 1), "length")))
         .withColumn("phrase", first_words("run", F.col("n")))
     )

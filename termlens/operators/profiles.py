@@ -70,7 +70,8 @@ def served_entries(lists: DataFrame) -> DataFrame:
 
 def entries_of(lists: DataFrame, served: ServedList) -> DataFrame:
     """The entries of one served list. On the stored list table, this reads one partition."""
-    return served_entries(lists.where((F.col("n") == served.n) & (F.col("metric") == served.metric)))
+    partition = (F.col("n") == served.n) & (F.col("metric") == served.metric)
+    return served_entries(lists.where(partition))
 
 
 def in_rank_order(entry: Column, wanted: Column | None = None) -> Column:

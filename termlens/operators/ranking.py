@@ -105,7 +105,8 @@ def top_lists(
         leaders = top_terms(flagged, [group, "n", "metric", "is_stop"], "value", k)
     else:
         rows = rows if stored else materialize(rows)
-        leaders = with_stop_flag(_contenders(rows, stop_terms, [group, "n"], metrics, k), stop_terms)
+        contenders = _contenders(rows, stop_terms, [group, "n"], metrics, k)
+        leaders = with_stop_flag(contenders, stop_terms)
     lists = F.when(F.col("is_stop"), F.lit([False])).otherwise(F.lit([False, True]))
     key = [group, "n", "metric", "nontrivial"]
     ranked = top_terms(leaders.withColumn("nontrivial", F.explode(lists)), key, "value", k)

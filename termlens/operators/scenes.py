@@ -9,9 +9,10 @@ from termlens.sources.scratch import materialize, materialize_and_measure
 
 # A larger cast is a compilation rather than a band. Its members are tied through one of them.
 MAX_BAND = 12
-SWEEPS_PER_LEVEL = 2
 # Merging ends with the first level that raises modularity by less than this.
 MIN_LEVEL_GAIN = 0.02
+# No split of any network scores lower.
+LEAST_MODULARITY = -0.5
 # Gains are compared at this many decimals, so that the order of summation cannot break a tie.
 GAIN_DECIMALS = 9
 
@@ -33,10 +34,10 @@ def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
 
-def _sweep(edges: DataFrame, placed: DataFrame, total: float) -> DataFrame:
+def _sweep(edges: DataFrame, placed: DataFrame, total: float, *, upwards: bool) -> DataFrame:
     """Move every node, all at once, to the neighbouring scene that raises modularity most.
 
-    Nodes move only to scenes larger than their own, so two never just swap places.
+    In one sweep nodes move only to larger scenes, or only to smaller, so none just swap places.
     """
     volume = F.round(F.sum("degree"), GAIN_DECIMALS)
     sized = with_group_totals(placed, ["scene"], volume=volume)
@@ -53,19 +54,23 @@ def _sweep(edges: DataFrame, placed: DataFrame, total: float) -> DataFrame:
     degree, own = F.col("degree"), F.col("offer") == F.col("scene")
     others = F.col("offer_volume") - F.when(own, degree).otherwise(0.0)
     gain = F.round(F.col("pull") - degree * others / total, GAIN_DECIMALS)
+    offered, held = F.struct("offer_volume", "offer"), F.struct("volume", "scene")
     return (
-        pulls.where(F.struct("offer_volume", "offer") >= F.struct("volume", "scene"))
+        pulls.where(offered >= held if upwards else offered <= held)
         .groupBy("node", "degree")
         .agg(F.max(F.struct(gain, own, "offer"))["offer"].alias("scene"))
     )
 
 
 def _level(edges: DataFrame, total: float) -> DataFrame:
-    """The ``scene`` of every node after a few sweeps, starting from one scene per node."""
+    """The ``scene`` of every node after two sweeps, starting from one scene per node.
+
+    The first gathers nodes. The second lets those go again whom a hub drew out of their circle.
+    """
     degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
     placed = materialize(degrees.withColumn("scene", F.col("node")))
-    for _ in range(SWEEPS_PER_LEVEL):
-        placed = materialize(_sweep(edges, placed, total))
+    for upwards in (True, False):
+        placed = materialize(_sweep(edges, placed, total, upwards=upwards))
     return placed.select("node", "scene")
 
 
@@ -90,13 +95,14 @@ def find_scenes(links: DataFrame) -> DataFrame:
     edges, measured = materialize_and_measure(ties(links), total=F.sum("weight"))
     total = measured["total"]
     labels = edges.select(F.col("node").alias("artist"), F.col("node").alias("label")).distinct()
-    modularity, gain = 0.0, MIN_LEVEL_GAIN
+    modularity, gain = LEAST_MODULARITY, MIN_LEVEL_GAIN
     while total and gain >= MIN_LEVEL_GAIN:
         placed = _level(edges, total)
-        labels = _relabelled(labels, "label", placed)
-        edges = materialize(_summed(_relabelled(_relabelled(edges, "node", placed), "other", placed)))
+        merged = _relabelled(_relabelled(edges, "node", placed), "other", placed)
+        edges = materialize(_summed(merged))
         gain = _modularity(edges, total) - modularity
-        modularity += gain
+        if gain >= 0:
+            labels, modularity = _relabelled(labels, "label", placed), modularity + gain
     everyone = links.select("artist").distinct().join(labels, "artist", "left")
     labelled = materialize(everyone.withColumn("label", F.coalesce("label", "artist")))
     named = with_group_totals(labelled, ["label"], scene=F.min("artist"), members=F.count("*"))

@@ -1,13 +1,10 @@
-"""Counts joined with corpus totals, and the share scores that follow.
-
-``totals`` is measured before it is joined, so pass a stored or materialized table.
-"""
+"""Counts joined with corpus totals, and the share scores that follow."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.scores import share_score
-from termlens.operators.joins import lookup_side
+from termlens.operators.joins import lookup_table, stored_lookup_table
 from termlens.settings import DEFAULTS, Settings
 
 # The term comes first because a sort compares only the first column quickly.
@@ -20,8 +17,8 @@ def frequent_terms(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def with_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add each term's corpus ``total``. Terms without one drop out."""
-    return counts.join(lookup_side(totals), TERM_KEY).select(*counts.columns, "total")
+    """Add each term's corpus ``total`` from a stored table. Terms without one drop out."""
+    return counts.join(stored_lookup_table(totals), TERM_KEY).select(*counts.columns, "total")
 
 
 def with_totals_and_scores(
@@ -35,5 +32,5 @@ def with_totals_and_scores(
 def with_scores(counts: DataFrame, totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``score`` alone. Rare terms score 0 anyway, so their totals are not joined."""
     score = share_score(F.col("cnt"), F.col("total"), settings)
-    joined = counts.join(lookup_side(frequent_terms(totals, settings)), TERM_KEY, "left")
+    joined = counts.join(lookup_table(frequent_terms(totals, settings)), TERM_KEY, "left")
     return joined.select(*counts.columns, score.alias("score"))

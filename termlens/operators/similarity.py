@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.operators.groups import pairs_within, top_rows
-from termlens.operators.joins import hot_key_join, lookup_side, lookup_table
+from termlens.operators.joins import hot_key_join, lookup_table, stored_lookup_table
 from termlens.sources.scratch import materialize
 
 # Cosines are compared with a threshold at this many decimals.
@@ -83,7 +83,7 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return (
         materialize(oriented)
         .join(vectors, "artist")
-        .join(lookup_side(others), ["other", "term"])
+        .join(stored_lookup_table(others), ["other", "term"])
         .groupBy(
             F.least("artist", "other").alias("artist_a"),
             F.greatest("artist", "other").alias("artist_b"),
@@ -139,8 +139,9 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5) -> DataFrame:
     matches = _both_ways(materialize(_head_matches(bucketed.drop("term", "buckets"), "bucket")))
 
     best = top_rows(matches, ["artist"], [F.desc("matched"), "neighbour"], k)
-    bars = materialize(best.where(F.col("rnk") == k).select("artist", F.col("matched").alias("bar")))
-    shortlist = matches.join(bars, "artist").where(F.col("matched") >= SHORTLIST_RATIO * F.col("bar"))
+    bar = (SHORTLIST_RATIO * F.col("matched")).alias("bar")
+    bars = materialize(best.where(F.col("rnk") == k).select("artist", bar))
+    shortlist = matches.join(bars, "artist").where(F.col("matched") >= F.col("bar"))
     fallback = _fallback_pairs(vectors, bars, k)
     pairs = (
         shortlist.select(*fallback.columns)

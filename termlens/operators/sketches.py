@@ -30,7 +30,7 @@ def _lane() -> Column:
 
 
 def heavy_terms(docs: DataFrame, ns: Sequence[int], k: int) -> DataFrame:
-    """About the ``k`` most frequent terms of each length, each with an ``estimate`` of its total."""
+    """About the ``k`` most frequent terms of each length, with an ``estimate`` of each total."""
     tracked = F.lit(FREQUENT_ITEMS_TRACKED)
     best = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))
     return (
@@ -80,10 +80,9 @@ def vocabulary_growth(summaries: DataFrame) -> DataFrame:
 
 def _cells() -> list[Column]:
     """The counter of a term in each row of the count-min sketch."""
-    return [
-        (row * COUNT_MIN_WIDTH + F.pmod(F.xxhash64(F.lit(row), "term"), COUNT_MIN_WIDTH)).cast("int")
-        for row in range(COUNT_MIN_DEPTH)
-    ]
+    hashes = (F.xxhash64(F.lit(row), "term") for row in range(COUNT_MIN_DEPTH))
+    slots = (F.pmod(each, COUNT_MIN_WIDTH) for each in hashes)
+    return [(row * COUNT_MIN_WIDTH + slot).cast("int") for row, slot in enumerate(slots)]
 
 
 def count_min_sketch(docs: DataFrame, ns: Sequence[int]) -> DataFrame:

@@ -19,7 +19,7 @@ def token_rows(docs: DataFrame, keep: Sequence[str] = (), text: str = "lyrics")
 
 
 def token_spellings(docs: DataFrame, text: str = "lyrics") -> DataFrame:
-    """Every different ``piece`` that gives a token, with that ``token`` and the piece's ``total``."""
+    """Every different ``piece`` that gives a ``token``, with the piece's ``total``."""
     spelled = docs.select(F.explode(lettered_pieces(text)).alias("piece"))
     counted = spelled.groupBy("piece").agg(F.count("*").alias("total"))
     return counted.select("piece", normalize("piece").alias("token"), "total")

@@ -113,4 +113,5 @@ def stop_list_moves(old: DataFrame, new: DataFrame) -> DataFrame:
     before = old.select("n", "term", F.col("rnk").alias("old_rnk"))
     after = new.select("n", "term", F.col("rnk").alias("new_rnk"))
     status = F.when(F.col("old_rnk").isNull(), "entered").when(F.col("new_rnk").isNull(), "left")
-    return before.join(after, ["n", "term"], "full").withColumn("status", status.otherwise("stayed"))
+    both = before.join(after, ["n", "term"], "full")
+    return both.withColumn("status", status.otherwise("stayed"))

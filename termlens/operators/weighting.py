@@ -58,7 +58,8 @@ def key_terms(
     """
     cnt, total, expected = F.col("cnt"), F.col("total"), F.col("expected")
     sizes = lookup_table(counts.groupBy("artist", "n").agg(F.sum("cnt").alias("artist_size")))
-    keyness = 2 * (_likelihood_term(cnt, expected) + _likelihood_term(total - cnt, total - expected))
+    own, rest = _likelihood_term(cnt, expected), _likelihood_term(total - cnt, total - expected)
+    keyness = 2 * (own + rest)
     return (
         with_corpus_size(with_totals(counts, frequent_terms(totals, settings)), totals)
         .join(sizes, ["artist", "n"])

@@ -76,7 +76,7 @@ class Build:
         return self._upsert_lists(scores, self.store.read(tables.STOP_TERMS), TFIDF)
 
     def save_stages(self, lyrics_path: str, credits_path: str) -> DataFrame:
-        """Bring the stages of all four jobs up to date, and return the last: all artists' scores."""
+        """Bring the stages of all four jobs up to date, and return the last, the scores."""
         self.link_credits(credits_path)
         self.count_corpus(lyrics_path)
         self.stages.artist_counts()

@@ -71,7 +71,8 @@ def export_profiles(store: Store, lists: DataFrame) -> DataFrame:
 def look_up(store: Store, name: str) -> str:
     """The JSON response to one search. The name reaches the scan, which skips other artists."""
     lists = store.read(tables.TOP_TERMS).where(F.col("artist") == lowercase(F.lit(name)))
-    request = store.spark.range(1).select(F.col("id").alias("request_id"), F.lit(name).alias("artist"))
+    fields = {"request_id": F.col("id"), "artist": F.lit(name)}
+    request = store.spark.range(1).withColumns(fields)
     return lookups.respond(request, profiles.profiles(lists)).first().response
 
 

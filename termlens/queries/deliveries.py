@@ -109,7 +109,8 @@ def artist_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERED_COUNT_LISTS_SQL = f"""{sql.DELIVERY_ANALYSIS}
-    SELECT artist, n, nontrivial, rnk, term, value::BIGINT AS cnt FROM lists WHERE metric = 'count'"""
+    SELECT artist, n, nontrivial, rnk, term, value::BIGINT AS cnt
+    FROM lists WHERE metric = 'count'"""
 
 
 def artist_score_job(spark: SparkSession, data_dir: str) -> DataFrame:

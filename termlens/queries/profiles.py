@@ -105,9 +105,11 @@ def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FONT_SIZES_SQL = f"""{sql.ANALYSIS},
-    scales AS (SELECT unnest({list(sql.LIST_NAMES)}) AS list_name, unnest([80, 70, 60, 40]) AS scale)
+    scales AS (
+        SELECT unnest({list(sql.LIST_NAMES)}) AS list_name, unnest([80, 70, 60, 40]) AS scale)
     SELECT artist, list_name, rnk, text, value,
-           value * (scale / nullif(max(value) OVER (PARTITION BY artist, list_name), 0)) AS font_size
+           value * (scale / nullif(max(value) OVER (PARTITION BY artist, list_name), 0))
+               AS font_size
     FROM served JOIN scales USING (list_name)"""
 
 
@@ -122,7 +124,8 @@ def export_profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFILE_DOCUMENTS_SQL = f"""{sql.ANALYSIS}
-    SELECT artist, {sql.PROFILE_JSON} AS profile_json, {sql.PROFILE_SIZE} AS entries FROM profiles"""
+    SELECT artist, {sql.PROFILE_JSON} AS profile_json, {sql.PROFILE_SIZE} AS entries
+    FROM profiles"""
 
 
 def lookup_artist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def mentions_in(table: str) -> str:
     """A query for the non-null names on a table's credit records."""
     return f"""
         SELECT * FROM (
-            SELECT lyricid, unnest(CASE WHEN artists IS NULL THEN [artist.artistname]
-                                        ELSE [entry.artistname FOR entry IN artists] END) AS spelling
+            SELECT lyricid,
+                   unnest(CASE WHEN artists IS NULL THEN [artist.artistname]
+                               ELSE [entry.artistname FOR entry IN artists] END) AS spelling
             FROM {table})
         WHERE spelling IS NOT NULL"""
 
@@ -93,7 +94,8 @@ def analysis(lyrics: str = "lyrics", credits: str = "credits", ns: str = "1, 2")
                rnk, term AS text, floor(if(metric = 'tfidf', value / 1000, value))::BIGINT AS value
         FROM lists WHERE nontrivial),
     known AS (SELECT DISTINCT artist FROM counts),
-    profiles AS (SELECT artist, {profile} FROM known LEFT JOIN served USING (artist) GROUP BY artist)
+    profiles AS (
+        SELECT artist, {profile} FROM known LEFT JOIN served USING (artist) GROUP BY artist)
     """
 
 
@@ -104,7 +106,8 @@ FLAGGED_TOTALS = """
 
 WINNING_UPDATES = """(
     SELECT * FROM lyric_updates WHERE lyricid IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY lyricid ORDER BY changed_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY lyricid ORDER BY changed_at DESC, update_id DESC) = 1
+)"""
 UPDATED_LYRICS = f"""(
     SELECT lyricid, lyrics, 'kept' AS origin FROM lyrics ANTI JOIN lyric_updates USING (lyricid)
     UNION ALL

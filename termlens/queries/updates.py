@@ -44,7 +44,8 @@ def upsert_links(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERTED_LINKS_SQL = f"""{sql.ANALYSIS}
     SELECT *, false AS is_new FROM links
     UNION ALL
-    SELECT *, true FROM ({sql.links_in("credit_updates")}) ANTI JOIN links USING (lyricid, artist)"""
+    SELECT *, true FROM ({sql.links_in("credit_updates")})
+    ANTI JOIN links USING (lyricid, artist)"""
 
 
 def incremental_corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows``, and take aggregates over all of them in the same pass."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())

@@ -41,12 +41,13 @@ def count_arriving_lyrics(
 
     texts = runner.read("lyrics", lyrics_path).withColumn("is_text", F.lit(True))
     credits = runner.read("credits", credits_path).withColumn("is_text", F.lit(False))
-    return runner.start("artist_counts", texts.unionByName(credits, allowMissingColumns=True), apply)
+    both = texts.unionByName(credits, allowMissingColumns=True)
+    return runner.start("artist_counts", both, apply)
 
 
 def follow_lyric_updates(
     runner: Runner, updates_path: str, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Apply arriving corrections and withdrawals to the store's catalogue, counts and lists."""
-    catalogue = Catalogue(runner.store, settings)
-    return runner.start("lyric_updates", runner.read("lyric_updates", updates_path), catalogue.update)
+    updates = runner.read("lyric_updates", updates_path)
+    return runner.start("lyric_updates", updates, Catalogue(runner.store, settings).update)

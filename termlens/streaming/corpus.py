@@ -33,7 +33,9 @@ FIRST_USES = Table(
 )
 
 
-def count_arriving_lines(runner: Runner, path: str, settings: Settings = DEFAULTS) -> StreamingQuery:
+def count_arriving_lines(
+    runner: Runner, path: str, settings: Settings = DEFAULTS
+) -> StreamingQuery:
     """Keep totals and stop lists current while JSON-lines lyric files arrive.
 
     The totals are the stream's state, and a batch brings those that it changed. Only these and

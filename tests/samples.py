@@ -87,7 +87,11 @@ ODD_ROWS = {
         (-2, "odd.jsonl", '{"lyricid": "17", "artist": "bare"}'),
         (-3, "odd.jsonl", '{"artists": [], "artist": {"artistname": "unused"}}'),
     ],
-    "documents": [(-1, None, "en", "src0"), (-2, "no source", "en", None), (-3, "no lang", None, "")],
+    "documents": [
+        (-1, None, "en", "src0"),
+        (-2, "no source", "en", None),
+        (-3, "no lang", None, ""),
+    ],
 }
 
 

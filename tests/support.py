@@ -17,7 +17,7 @@ from termlens.sources.store import Store
 
 
 def frame(spark, schema, rows):
-    """A DataFrame of tuples, with a DDL schema or that of an input table. Short rows end in nulls."""
+    """Tuples under a DDL schema or that of an input table. Short rows end in nulls."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [dict(zip(struct.fieldNames(), row, strict=False)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

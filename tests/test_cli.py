@@ -30,17 +30,20 @@ def test_build_update_export_and_answer(spark, termlens, tmp_path):
     lyrics, credits = samples.lyric_files(tmp_path / "l"), samples.credit_files(tmp_path / "c")
     inputs = ["--lyrics", lyrics, "--credits", credits]
     assert "artist_scores: computed" in termlens("build", "--store", store, *inputs, *SMALL_LISTS)
-    assert "artist_scores: reused" in termlens("score-artists", "--store", store, *SMALL_LISTS, "--ns", 2, 1)
+    again = termlens("score-artists", "--store", store, *SMALL_LISTS, "--ns", 2, 1)
+    assert "artist_scores: reused" in again
 
     updates, requests = str(tmp_path / "updates"), str(tmp_path / "requests")
-    frame(spark, "lyric_updates", [(1, "L9", "hum hum", None, datetime(2025, 1, 1))]).write.parquet(updates)
+    change = (1, "L9", "hum hum", None, datetime(2025, 1, 1))
+    frame(spark, "lyric_updates", [change]).write.parquet(updates)
     termlens("update", "--store", store, "--lyric-updates", updates, *SMALL_LISTS)
     profile = json.loads(termlens("lookup", "--store", store, "DEE"))
     assert profile["top_single_word"] == [{"text": "hum", "value": 2}]
 
     exported = termlens("export", "--store", store)
     assert rows_of(spark.read.json(exported), "artist") == [("ann",), ("bb",), ("dee",)]
-    assert json.loads(termlens("locations", "--store", store))["tables"]["profile_export"] == [exported]
+    locations = json.loads(termlens("locations", "--store", store))
+    assert locations["tables"]["profile_export"] == [exported]
 
     frame(spark, "lookup_requests", [(1, "Dee")]).write.parquet(requests)
     termlens("stream-answers", "--store", answers, "--served", store, "--requests", requests)

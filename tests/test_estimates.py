@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def test_heavy_terms_of_a_vocabulary_that_overflows_the_sketch(spark):
     digits = F.concat_ws(" x", "id", F.col("id") % 4)
     docs = spark.range(size).select(F.translate(digits, "0123456789", "abcdefghij").alias("lyrics"))
     expected = {(1, f"x{letter}"): size / 4 for letter in "abcd"}
-    assert counts_of(sketches.heavy_terms(docs, [1], 4)) == pytest.approx(expected, abs=2 * size / 50_000)
+    found = counts_of(sketches.heavy_terms(docs, [1], 4))
+    assert found == pytest.approx(expected, abs=2 * size / 50_000)
 
 
 def test_term_totals(spark, data):
@@ -58,7 +60,8 @@ def test_term_totals(spark, data):
 
 def test_artist_vocabulary(spark, data):
     folder, exact = data
-    sizes = {row[:2]: row[2] for row in exact("SELECT artist, n, count(*) FROM counts GROUP BY ALL")}
+    rows = exact("SELECT artist, n, count(*) FROM counts GROUP BY ALL")
+    sizes = {(artist, n): size for artist, n, size in rows}
     found = counts_of(estimates.approx_artist_vocabulary(spark, folder))
     assert found == pytest.approx(sizes, rel=0.05, abs=2)
 
@@ -79,9 +82,10 @@ def test_vocabulary_growth(spark, data):
 
 def test_score_quantiles(spark, data):
     folder, exact = data
-    scores = dict(exact("SELECT n, list(score ORDER BY score) FROM scores WHERE score > 0 GROUP BY n"))
+    positive = "SELECT n, list(score ORDER BY score) FROM scores WHERE score > 0 GROUP BY n"
+    scores = dict(exact(positive))
     found = estimates.approx_score_quantiles(spark, folder).collect()
-    assert sorted(row[:2] for row in found) == [(n, p) for n in (1, 2) for p in sketches.PERCENTILES]
+    assert sorted(row[:2] for row in found) == list(product((1, 2), sketches.PERCENTILES))
     for n, pct, score_count, score in found:
         first, last = bisect_left(scores[n], score) + 1, bisect_right(scores[n], score)
         slack = 0.001 * score_count + 1

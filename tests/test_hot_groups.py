@@ -71,7 +71,8 @@ def test_hot_ids_and_artists_count_like_any_other(spark, monkeypatch, prolific_r
 
 
 def test_vectors_are_cut_into_blocks_that_unpack_whole(spark):
-    rows = [(artist, 1, term, 1, 0.5) for artist, terms in [("", "édcba"), ("b", "a")] for term in terms]
+    terms = {"": "édcba", "b": "a"}
+    rows = [(artist, 1, term, 1, 0.5) for artist in terms for term in terms[artist]]
     scores = frame(spark, tables.ARTIST_SCORES.schema, rows)
     packed = vectors.pack(scores, block_terms=2)
     assert rows_of(packed, "artist", "block", "terms") == [
@@ -85,8 +86,9 @@ def test_vectors_are_cut_into_blocks_that_unpack_whole(spark):
 
 def test_vectors_that_lose_rows_are_not_published(spark, store, monkeypatch):
     monkeypatch.setattr(vectors, "pack", lambda _: store.empty(tables.TERM_VECTORS))
+    scores = frame(spark, tables.ARTIST_SCORES.schema, [("a", 1, "b", 1, 0.0)])
     with pytest.raises(serving.RoundTripError):
-        serving.publish_vectors(store, frame(spark, tables.ARTIST_SCORES.schema, [("a", 1, "b", 1, 0.0)]))
+        serving.publish_vectors(store, scores)
     assert not store.has(tables.TERM_VECTORS)
 
 
@@ -94,7 +96,10 @@ def test_vectors_that_lose_rows_are_not_published(spark, store, monkeypatch):
     ("broadcast_bytes", "task_bytes", "join"),
     [(10**7, 0, "BroadcastHashJoin"), (10**6, 10**6, "ShuffledHashJoin"), (1, 1, "SortMergeJoin")],
 )
-def test_a_lookup_is_joined_as_its_size_allows(lopsided, monkeypatch, broadcast_bytes, task_bytes, join):
+def test_a_lookup_is_joined_as_its_size_allows(
+    lopsided, monkeypatch, broadcast_bytes, task_bytes, join
+):
+    monkeypatch.setattr(joins, "TINY_INPUT_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "TASK_TABLE_BYTES", task_bytes)
     assert join in executed_plan(lopsided.join(joins.lookup_table(lopsided.select("id")), "id"))

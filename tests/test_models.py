@@ -27,7 +27,7 @@ def planted(spark):
         (str(n), " ".join(chance.choices(WORDS[subject], k=30)), SPRING if n < 60 else DECEMBER)
         for n, subject in enumerate(subjects)
     ]
-    odd = [(None, "seaa seab", SPRING), ("mute", "!!!", SPRING), ("stray", "unheard words"), ("0", None)]
+    odd = [(None, "seaa seab"), ("mute", "!!!"), ("stray", "unheard words"), ("0", None)]
     return frame(spark, "lyrics", rows + odd), [[subject] for subject in subjects]
 
 

@@ -48,17 +48,20 @@ def _pagerank(weights):
     names = list(weights)
     moves = np.array([[weights[b][a] if weights[b] else 1.0 for b in names] for a in names])
     system = np.eye(len(names)) - 0.85 * moves / moves.sum(axis=0)
-    return dict(zip(names, np.linalg.solve(system, np.full(len(names), 0.15 / len(names))), strict=True))
+    values = np.linalg.solve(system, np.full(len(names), 0.15 / len(names)))
+    return dict(zip(names, values, strict=True))
 
 
 def _casts_in(db):
-    return [cast for (cast,) in db.sql(f"{sql.ANALYSIS} SELECT list(artist) FROM links GROUP BY lyricid").fetchall()]
+    casts = db.sql(f"{sql.ANALYSIS} SELECT list(artist) FROM links GROUP BY lyricid")
+    return [cast for (cast,) in casts.fetchall()]
 
 
 def _assert_ranked(ranked, casts):
     weights, rows = _weights(casts), ranked.collect()
     assert {row.artist: row.neighbours for row in rows} == {a: len(n) for a, n in weights.items()}
-    assert {row.artist: row.centrality for row in rows} == pytest.approx(_pagerank(weights), rel=1e-3)
+    exact = pytest.approx(_pagerank(weights), rel=1e-3)
+    assert {row.artist: row.centrality for row in rows} == exact
 
 
 def test_centrality(spark):
@@ -91,7 +94,8 @@ def test_a_huge_cast_is_counted_without_listing_its_pairs(spark):
     crowd = [f"singer {n}" for n in range(60_000)]
     links = materialize(links_frame(spark, [crowd, crowd, ["singer 0", "singer 1", "outsider"]]))
     neighbours = network.neighbour_counts(network.cast_members(links))
-    assert dict(neighbours.groupBy("neighbours").count().collect()) == {2: 1, 59_999: 59_998, 60_000: 2}
+    artists_by_count = dict(neighbours.groupBy("neighbours").count().collect())
+    assert artists_by_count == {2: 1, 59_999: 59_998, 60_000: 2}
 
 
 def test_artists_who_all_work_alone(spark):
@@ -109,7 +113,8 @@ def test_scenes_recover_circles_despite_guests_and_a_compilation(spark):
     casts += [[one[0], other[1]] for one, other in zip(circles, circles[1:], strict=False)]
     casts += [sum(circles, []), ["alone"]]
     expected = [(artist, circle[0], 8) for circle in circles for artist in circle]
-    assert rows_of(scenes.find_scenes(links_frame(spark, casts))) == sorted([*expected, ("alone", "alone", 1)])
+    found = scenes.find_scenes(links_frame(spark, casts))
+    assert rows_of(found) == sorted([*expected, ("alone", "alone", 1)])
 
 
 def test_scenes_in_the_catalogue_are_close_knit(spark, medium_dir, medium_db):

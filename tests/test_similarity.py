@@ -17,7 +17,8 @@ def _score_vectors():
     vectors = {}
     for number in range(80):
         ranks = {int(60 ** chance.random()) + number % 4 * 30 for _ in range(chance.randint(1, 25))}
-        vectors[f"artist {number}"] = {f"w{rank}": rank * chance.random() for rank in ranks} | {"all": 1.0}
+        weights = {f"w{rank}": rank * chance.random() for rank in ranks}
+        vectors[f"artist {number}"] = weights | {"all": 1.0}
     return vectors | {"": vectors["artist 0"], "plain": {"all": 5.0}, "loner": {"own": 2.0}}
 
 
@@ -90,7 +91,8 @@ def test_suggestions_for_short_and_long_names(spark):
     def mistyped(name):
         for _ in range(chance.randint(1, 3)):
             at = chance.randint(0, len(name))
-            name = name[:at] + chance.choice(["", "a", "é", "😀"]) + name[at + chance.randint(0, 1) :]
+            typed = chance.choice(["", "a", "é", "😀"])
+            name = name[:at] + typed + name[at + chance.randint(0, 1) :]
         return name
 
     lengths = [0, 1, 2, 3, 5, 8, *range(spelling.SHORT_NAME - 2, spelling.SHORT_NAME + 9), 90]

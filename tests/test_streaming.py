@@ -81,7 +81,7 @@ def test_texts_and_credits_meet_in_either_order(spark, store, inbox):
     lyrics.receive(*samples.LYRICS[1:])
     credits.receive(*samples.CREDITS[:3])
     counts = run(store, *job).read(tables.ARTIST_COUNTS)
-    at_once = Analysis.of_catalogue(spark.read.parquet(lyrics.path), spark.read.parquet(credits.path))
+    at_once = Analysis.of_catalogue(*map(spark.read.parquet, (lyrics.path, credits.path)))
     assert rows_of(counts) == rows_of(at_once.counts)
 
 
@@ -91,13 +91,15 @@ def test_stop_lists_follow_the_totals_and_bad_lines_are_set_aside(store, tmp_pat
     stop_words = []
     for number, text in enumerate(["a a a b b c", "c c c", "d"]):
         # The broken line is made up for the test.
-        (folder / f"{number}.jsonl").write_text(f"{json.dumps({'lyrics': text})}\nbroken {number}\n")
+        lines = [json.dumps({"lyrics": text}), f"broken {number}"]
+        (folder / f"{number}.jsonl").write_text("\n".join(lines))
         store = run(store, corpus.count_arriving_lines, str(folder), Settings(ns=(1,), stop_k=2))
         stop_words.append(rows_of(store.read(tables.STOP_TERMS), "term", "total"))
     assert stop_words == [[("a", 3), ("b", 2)], [("a", 3), ("c", 4)], [("a", 3), ("c", 4)]]
     assert dict(rows_of(corpus.running_totals(store), "term", "total")) == dict(a=3, b=2, c=4, d=1)
     run(store, corpus.quarantine_arriving_lines, str(folder))
-    assert rows_of(corpus.quarantined_lines(store)) == [(f"{n}.jsonl", f"broken {n}") for n in range(3)]
+    set_aside = rows_of(corpus.quarantined_lines(store))
+    assert set_aside == [(f"{number}.jsonl", f"broken {number}") for number in range(3)]
 
 
 def test_an_older_record_takes_a_word_over(store, inbox):
@@ -127,7 +129,8 @@ def test_each_request_is_answered_once_from_the_profiles_of_its_time(spark, stor
     profile = ("ann", [{"text": "la", "value": 1}], [], [], [])
     served.reopen().replace(tables.PROFILES, frame(spark, tables.PROFILES.schema, [profile]))
     requests.receive((1, "Ann", None, JULY), (2, None, None, JULY), (3, "ANN", None, JULY))
-    answers = run(store, searches.answer_arriving_requests, requests.path, served).read(searches.ANSWERS)
+    store = run(store, searches.answer_arriving_requests, requests.path, served)
+    answers = store.read(searches.ANSWERS)
     assert rows_of(answers, "request_id", "status", "entries") == [
         (1, "unknown", 0),
         (2, "empty", 0),
