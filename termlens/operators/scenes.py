@@ -62,20 +62,22 @@ def _sweep(edges: DataFrame, placed: DataFrame, total: float, *, upwards: bool)
     )
 
 
-def _level(edges: DataFrame, total: float) -> DataFrame:
-    """The ``scene`` of every node after two sweeps, starting from one scene per node.
-
-    The first gathers nodes. The second lets those go again whom a hub drew out of their circle.
-    """
+def _alone(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with its ``degree``, in a ``scene`` of its own."""
     degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    placed = materialize(degrees.withColumn("scene", F.col("node")))
+    return degrees.withColumn("scene", F.col("node"))
+
+
+def _improved(edges: DataFrame, placed: DataFrame, total: float) -> DataFrame:
+    """Sweep twice: to gather nodes, and to release those whom a hub drew out of their circle."""
+    placed = materialize(placed)
     for upwards in (True, False):
         placed = materialize(_sweep(edges, placed, total, upwards=upwards))
-    return placed.select("node", "scene")
+    return placed
 
 
 def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
-    joined = rows.join(placed.toDF(column, "new_label"), column)
+    joined = rows.join(placed.select("node", "scene").toDF(column, "new_label"), column)
     return joined.withColumn(column, F.col("new_label")).select(*rows.columns)
 
 
@@ -89,21 +91,26 @@ def _modularity(edges: DataFrame, total: float) -> float:
 def find_scenes(links: DataFrame) -> DataFrame:
     """Every artist's ``scene``, named by its smallest artist, and its number of ``members``.
 
-    Scenes become the nodes of a smaller network, level by level, for as long as that pays. An
-    artist who shares no lyric is a scene alone.
+    Scenes become the nodes of a smaller network, level by level, for as long as that pays. Then
+    single artists may move once more. An artist who shares no lyric is a scene alone.
     """
-    edges, measured = materialize_and_measure(ties(links), total=F.sum("weight"))
-    total = measured["total"]
-    labels = edges.select(F.col("node").alias("artist"), F.col("node").alias("label")).distinct()
+    artist_ties, measured = materialize_and_measure(ties(links), total=F.sum("weight"))
+    edges, artists, total = artist_ties, _alone(artist_ties), measured["total"]
     modularity, gain = LEAST_MODULARITY, MIN_LEVEL_GAIN
     while total and gain >= MIN_LEVEL_GAIN:
-        placed = _level(edges, total)
+        placed = _improved(edges, _alone(edges), total)
         merged = _relabelled(_relabelled(edges, "node", placed), "other", placed)
         edges = materialize(_summed(merged))
         gain = _modularity(edges, total) - modularity
         if gain >= 0:
-            labels, modularity = _relabelled(labels, "label", placed), modularity + gain
-    everyone = links.select("artist").distinct().join(labels, "artist", "left")
-    labelled = materialize(everyone.withColumn("label", F.coalesce("label", "artist")))
-    named = with_group_totals(labelled, ["label"], scene=F.min("artist"), members=F.count("*"))
-    return named.select("artist", "scene", "members")
+            artists, modularity = _relabelled(artists, "scene", placed), modularity + gain
+    if total:
+        artists = _improved(artist_ties, artists, total)
+    labels = artists.select("node", "scene").toDF("artist", "label")
+    named = with_group_totals(labels, ["label"], scene=F.min("artist"), members=F.count("*"))
+    everyone = links.select("artist").distinct().join(named, "artist", "left")
+    return everyone.select(
+        "artist",
+        F.coalesce("scene", "artist").alias("scene"),
+        F.coalesce("members", F.lit(1)).alias("members"),
+    )

@@ -38,5 +38,5 @@ def approx_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of the positive scores, to judge what counts as a high one."""
+    """The spread of the positive scores, to tell what counts as a high one."""
     return sketches.score_percentiles(analyse(spark, data_dir).scores)
