@@ -26,6 +26,7 @@ from termlens.streaming.runner import Runner, await_all
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
+USER_FAULTS = (BadLineError, ConcurrentWriteError, MissingTableError, StaleStageError)
 SETTINGS = ("--ns", "--stop-k", "--top-k", "--min-total", "--factor", "--ascii-names")
 BUILD = ("--store", "--refresh", "--strict", *SETTINGS)
 STREAM = ("--store", "--every")
@@ -238,5 +239,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.handler(create_session(f"termlens {args.handler.__name__}"), args)
-    except (BadLineError, ConcurrentWriteError, MissingTableError, StaleStageError) as fault:
+    except USER_FAULTS as fault:
         sys.exit(f"termlens: {fault}")

@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.operators.counts import count_terms
 from termlens.operators.credits import attribute
+from termlens.operators.ranking import top_terms
 from termlens.operators.terms import term_rows
+from termlens.sources.scratch import materialize_and_count
 
 # HyperLogLog with 2**14 registers: a standard error of 0.8%, and none to speak of for small sets.
 DISTINCT_PRECISION = 14
@@ -30,10 +33,14 @@ def _lane() -> Column:
 
 
 def heavy_terms(docs: DataFrame, ns: Sequence[int], k: int) -> DataFrame:
-    """About the ``k`` most frequent terms of each length, with an ``estimate`` of each total."""
+    """About the ``k`` most frequent terms of each length, with an ``estimate`` of each total.
+
+    A sketch names only terms that stand out from its error. If fewer than ``k`` do, as in a tiny
+    or a perfectly flat vocabulary, the terms are counted exactly instead.
+    """
     tracked = F.lit(FREQUENT_ITEMS_TRACKED)
     best = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))
-    return (
+    sketched, found = materialize_and_count(
         term_rows(docs, ns)
         .withColumn("lane", _lane())
         .groupBy("n", "lane")
@@ -42,6 +49,9 @@ def heavy_terms(docs: DataFrame, ns: Sequence[int], k: int) -> DataFrame:
         .agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
         .select("n", F.inline(best).alias("term", "estimate"))
     )
+    if found == k * len(ns):
+        return sketched
+    return top_terms(count_terms(docs, ns), ["n"], "cnt", k).drop("rnk").toDF(*sketched.columns)
 
 
 def vocabulary_sizes(lyrics: DataFrame, links: DataFrame, ns: Sequence[int]) -> DataFrame:

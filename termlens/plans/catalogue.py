@@ -1,8 +1,8 @@
 """A stored catalogue, kept current under later changes to texts and credits.
 
-An update costs what it changes. Loaded texts are never rewritten: revisions are stored beside
-them and applied on reading. Counts take signed differences, which the store adds up on reading
-and compacts now and then; a row whose count comes to zero is gone.
+An update counts only the texts that it changes. Loaded texts are never rewritten: revisions are
+stored beside them and applied on reading. Counts take signed differences, which the store adds up
+on reading and compacts now and then; a row whose count comes to zero is gone.
 """
 
 from collections.abc import Collection
@@ -17,7 +17,7 @@ from termlens.plans import tables
 from termlens.plans.serving import replace_lists
 from termlens.plans.stages import Stages, current_lyrics
 from termlens.settings import DEFAULTS, Settings
-from termlens.sources.scratch import materialize
+from termlens.sources.scratch import materialize, scratch_scope
 from termlens.sources.store import Store, Table
 
 COUNT_TABLES = (tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
@@ -63,9 +63,9 @@ class Catalogue:
         counted = [table for table in COUNT_TABLES if self.store.has(table)]
         for table in counted:
             self._stages.require(table)
-        old_texts = current_lyrics(self.store) if counted else None
         before = self._input_versions()
-        with self.store.atomic():
+        with scratch_scope(), self.store.atomic():
+            old_texts = current_lyrics(self.store) if counted else None
             revisions = self._add_revisions(lyric_updates)
             links = self._add_links(credit_updates)
             if counted and self._input_versions() != before:

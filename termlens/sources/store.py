@@ -213,7 +213,7 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = self._new_folder(table.name)
-        rows = rows.to(table.struct)
+        rows = rows.select(*table.columns).to(table.struct)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)

@@ -44,6 +44,8 @@ def test_heavy_terms_of_a_vocabulary_that_overflows_the_sketch(spark):
     expected = {(1, f"x{letter}"): size / 4 for letter in "abcd"}
     found = counts_of(sketches.heavy_terms(docs, [1], 4))
     assert found == pytest.approx(expected, abs=2 * size / 50_000)
+    among_equals = counts_of(sketches.heavy_terms(docs, [1], 6))
+    assert sorted(among_equals.values()) == [1, 1, *expected.values()]
 
 
 def test_term_totals(spark, data):
