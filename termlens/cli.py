@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termlens import queries
@@ -26,7 +27,13 @@ from termlens.streaming.runner import Runner, await_all
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
-USER_FAULTS = (BadLineError, ConcurrentWriteError, MissingTableError, StaleStageError)
+USER_FAULTS = (
+    AnalysisException,
+    BadLineError,
+    ConcurrentWriteError,
+    MissingTableError,
+    StaleStageError,
+)
 SETTINGS = ("--ns", "--stop-k", "--top-k", "--min-total", "--factor", "--ascii-names")
 BUILD = ("--store", "--refresh", "--strict", *SETTINGS)
 STREAM = ("--store", "--every")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.scores import COUNT, TFIDF
-from termlens.operators.credits import credit_links
 from termlens.operators.ranking import metric_lists, top_lists, with_stop_flag
-from termlens.operators.updates import unseen_links
 from termlens.plans import tables
 from termlens.plans.ingest import DESTINATIONS, ingest, require_clean
+from termlens.plans.links import add_links, replace_links
 from termlens.plans.serving import replace_lists, upsert_lists
 from termlens.plans.stages import Stages
 from termlens.settings import DEFAULTS, Settings
@@ -118,11 +117,8 @@ class Build:
             require_clean(self.store, feed)
 
     def _write_links(self) -> None:
-        links = credit_links(self.store.read(tables.CREDITS), self.settings)
-        if self.stages.refresh or not self.store.has(tables.LINKS):
-            self.store.replace(tables.LINKS, links)
-        else:
-            self.store.append(tables.LINKS, unseen_links(links, self.store.read(tables.LINKS)))
+        write = replace_links if self.stages.refresh else add_links
+        write(self.store, self.store.read(tables.CREDITS), self.settings)
 
     def _upsert_lists(self, rows: DataFrame, stop_terms: DataFrame, metric: str) -> DataFrame:
         lists = top_lists(rows, stop_terms, self.settings.top_k, metrics=[metric], stored=True)

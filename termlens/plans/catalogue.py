@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators import updates
-from termlens.operators.credits import credit_links
 from termlens.operators.ranking import top_lists
 from termlens.plans import tables
+from termlens.plans.links import add_links, replace_links
 from termlens.plans.serving import replace_lists
 from termlens.plans.stages import Stages, current_lyrics
 from termlens.settings import DEFAULTS, Settings
@@ -38,7 +38,7 @@ class Catalogue:
                 self.store.replace(tables.LYRICS, lyrics)
                 self.store.forget(tables.REVISIONS)
             if credits is not None:
-                self.store.replace(tables.LINKS, credit_links(credits, self.settings))
+                replace_links(self.store, credits, self.settings)
 
     def count(self, wanted: Collection[Table] = COUNT_TABLES) -> None:
         """Count the whole catalogue into the ``wanted`` count tables, unless they are current."""
@@ -110,9 +110,7 @@ class Catalogue:
     def _add_links(self, credit_updates: DataFrame | None) -> DataFrame | None:
         if credit_updates is None:
             return None
-        links = credit_links(credit_updates, self.settings)
-        known = self.store.read_or_empty(tables.LINKS)
-        return self.store.append(tables.LINKS, updates.unseen_links(links, known))
+        return add_links(self.store, credit_updates, self.settings)
 
     def _adjust_counts(
         self,

@@ -7,10 +7,9 @@ from termlens.functions.scores import COUNT
 from termlens.functions.text import lowercase
 from termlens.operators import lookups, profiles, vectors
 from termlens.operators.counts import artist_counts
-from termlens.operators.credits import credit_links
 from termlens.operators.ranking import top_lists
-from termlens.operators.updates import unseen_links
 from termlens.plans import tables
+from termlens.plans.links import add_links
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
 from termlens.sources.store import Store
@@ -48,8 +47,8 @@ def relist_newly_credited(
     Returns the whole list table.
     """
     with store.atomic():
-        unseen = unseen_links(credit_links(credit_updates, settings), store.read(tables.LINKS))
-        gainers = materialize(store.append(tables.LINKS, unseen).select("artist").distinct())
+        added = add_links(store, credit_updates, settings)
+        gainers = materialize(added.select("artist").distinct())
         if not gainers.isEmpty():
             links = store.read(tables.LINKS).join(gainers, "artist", "left_semi")
             counts = artist_counts(lyrics, links, settings.ns)

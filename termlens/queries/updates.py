@@ -8,8 +8,9 @@ from termlens.operators.ranking import stop_list
 from termlens.plans import serving, tables
 from termlens.plans.analysis import Analysis
 from termlens.plans.catalogue import Catalogue
+from termlens.plans.links import replace_links
 from termlens.queries import sql
-from termlens.queries.inputs import analyse, read_links
+from termlens.queries.inputs import analyse
 from termlens.settings import DEFAULTS
 from termlens.sources.datasets import Dataset
 from termlens.sources.scratch import materialize
@@ -79,7 +80,7 @@ UPDATED_COUNTS_SQL = f"""{_was_and_now("counts")}
 def upsert_artist_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list table after the count lists of newly credited artists were rewritten."""
     data, store, first = Dataset(spark, data_dir), Store.temporary(spark), analyse(spark, data_dir)
-    store.replace(tables.LINKS, read_links(spark, data_dir))
+    replace_links(store, data.table("credits"))
     store.replace(tables.STOP_TERMS, first.stop_terms)
     serving.upsert_lists(store, first.lists)
     return serving.relist_newly_credited(store, data.texts("lyrics"), data.table("credit_updates"))

@@ -164,7 +164,7 @@ class Store:
 
     def replace_split(self, rows: DataFrame, column: str, tables: Mapping[str, Table]) -> None:
         """Replace several Parquet tables in one pass; ``column`` picks the table of each row."""
-        folder = self._new_folder("+".join(table.name for table in tables.values()))
+        folder = self._new_folder("-".join(table.name for table in tables.values()))
         rows.write.partitionBy(column).parquet(self.folder.locate(folder))
         with self.atomic():
             for value, table in tables.items():

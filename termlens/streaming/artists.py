@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termlens.operators.credits import credit_links, link_mentions
-from termlens.operators.updates import artist_count_changes, unseen_links
+from termlens.operators.credits import link_mentions
+from termlens.operators.updates import artist_count_changes
 from termlens.plans.catalogue import Catalogue
+from termlens.plans.links import add_links
 from termlens.plans.tables import ARTIST_COUNTS, LINKS, LYRICS
 from termlens.settings import DEFAULTS, Settings
+from termlens.sources.scratch import materialize
 from termlens.streaming.runner import Runner, first_sightings
 
 
@@ -32,8 +34,8 @@ def count_arriving_lyrics(
 
     def apply(batch: DataFrame) -> None:
         old_texts = store.read_or_empty(LYRICS)
-        arrived = credit_links(batch.where(~F.col("is_text")), settings)
-        new_links = store.append(LINKS, unseen_links(arrived, store.read_or_empty(LINKS)))
+        credits = materialize(batch.where(~F.col("is_text")), store.spark)
+        new_links = add_links(store, credits, settings)
         new_texts = store.append(LYRICS, runner.spread(batch.where("is_text")))
         added = new_texts.withColumn("sign", F.lit(1))
         changes = artist_count_changes(old_texts, added, store.read(LINKS), new_links, settings.ns)
