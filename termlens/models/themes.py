@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.text import has_token, tokens
-from termlens.operators.joins import shuffle_width
 from termlens.operators.ranking import without_stop_terms
 from termlens.sources.scratch import materialize, materialize_and_count
+from termlens.sources.sizes import costly_step_width
 from termlens.sources.store import Store, Table
 
 THEMES = 20
@@ -77,7 +77,7 @@ def learn_themes(
             counter.transform(split).select("lyricid", "features", F.size("tokens").alias("length"))
         )
         different = bags.select("features").distinct()
-        texts, size = materialize_and_count(different.repartition(shuffle_width(bags)))
+        texts, size = materialize_and_count(different.repartition(costly_step_width(bags)))
         rate = min(1.0, max(TEXTS_PER_STEP / size, 1 / STEPS))
         learner = LDA(k=k, maxIter=STEPS, subsamplingRate=rate, learningOffset=1.0, seed=SEED)
         model = learner.fit(texts)

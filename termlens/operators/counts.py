@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.groups import with_group_totals
-from termlens.operators.joins import hot_key_join, lookup_table, shuffle_width, splittable
+from termlens.operators.joins import hot_key_join, lookup_table, splittable
 from termlens.operators.terms import term_rows
 from termlens.sources.scratch import materialize_and_measure
-from termlens.sources.sizes import is_small
+from termlens.sources.sizes import is_small, shuffle_width
 
 # An artist with more rows of lyrics than this is counted by many tasks instead of one.
 PROLIFIC_ROWS = 1_000

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.operators.joins import lookup_table, shuffle_width, splittable
+from termlens.operators.joins import lookup_table, splittable
 from termlens.sources.scratch import materialize
+from termlens.sources.sizes import costly_step_width, shuffle_width
 
 # The most rows of one group that meet as many others under one join key.
 TILE_ROWS = 512
@@ -79,7 +80,7 @@ def pairs_within(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_R
         .withColumn("tile", F.pmod(F.xxhash64(member), tiles))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), tiles - 1)))
     )
-    cell, width = [key, "tile_a", "tile_b"], shuffle_width(rows)
+    cell, width = [key, "tile_a", "tile_b"], costly_step_width(rows)
     left = tiled.select(key, "tile", "facing", payload).toDF(*cell, "a").repartition(width, *cell)
     right = tiled.select(key, "facing", "tile", payload).toDF(*cell, "b").repartition(width, *cell)
     ordered = F.col("a")[member] < F.col("b")[member]

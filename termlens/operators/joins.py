@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.sources.scratch import materialize_and_measure
-from termlens.sources.sizes import input_bytes
+from termlens.sources.sizes import input_bytes, shuffle_width
 
 # The largest hash table that is broadcast, and the largest that one task builds for itself.
 BROADCAST_BYTES = 64 * 1024**2
@@ -21,11 +21,6 @@ TINY_INPUT_BYTES = 10 * 1024**2
 ROW_BYTES, FIELD_BYTES = 32, 8
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions of a shuffle, before adaptive execution merges small ones."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize and measure flat rows, and mark them for the cheapest join their size allows.
 

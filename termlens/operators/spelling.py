@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.groups import top_rows, with_group_totals
-from termlens.operators.joins import shuffle_width
+from termlens.sources.sizes import costly_step_width
 
 MAX_DISTANCE = 2
 # Known names up to this length are keyed by deletions, whose number grows with its square.
@@ -69,8 +69,8 @@ def suggest(requested: DataFrame, artists: DataFrame) -> DataFrame:
 
     Ties go to the smaller name.
     """
-    wanted = requested.select("requested").repartition(shuffle_width(requested))
-    known = artists.select(F.col("artist").alias("suggestion")).repartition(shuffle_width(artists))
+    wanted = requested.select("requested").repartition(costly_step_width(requested))
+    known = artists.select("artist").toDF("suggestion").repartition(costly_step_width(artists))
     distance = F.levenshtein("requested", "suggestion", MAX_DISTANCE)
     near = (
         _short_candidates(wanted, known)

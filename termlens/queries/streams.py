@@ -15,13 +15,16 @@ from termlens.streaming.replay import Replay
 from termlens.streaming.runner import Runner
 
 
-def _set_up(spark: SparkSession, data_dir: str) -> tuple[Dataset, Replay, Runner]:
-    return Dataset(spark, data_dir), Replay(spark), Runner(Store.temporary(spark))
+def _set_up(spark: SparkSession, data_dir: str, streamed: str) -> tuple[Dataset, Replay, Runner]:
+    """The tables, a replay and a runner whose state is sized for the ``streamed`` table."""
+    data = Dataset(spark, data_dir)
+    width = costly_step_width(data.table(streamed))
+    return data, Replay(spark), Runner(Store.temporary(spark), state_partitions=width)
 
 
 def stream_raw_corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and stop lists, kept current while JSON-lines lyric files arrive."""
-    data, replay, runner = _set_up(spark, data_dir)
+    data, replay, runner = _set_up(spark, data_dir, "raw_lyrics")
     inbox = replay.inbox(data.table("raw_lyrics").select("raw_line"), "text")
     replay.run(
         lambda: corpus.count_arriving_lines(runner, inbox),
@@ -35,7 +38,7 @@ RUNNING_TOTALS_SQL = sql.DELIVERY_ANALYSIS + sql.FLAGGED_TOTALS
 
 def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each word first entered the catalogue, corrected by late records."""
-    data, replay, runner = _set_up(spark, data_dir)
+    data, replay, runner = _set_up(spark, data_dir, "lyrics")
     inbox = replay.inbox(data.table("lyrics"))
     replay.run(lambda: corpus.register_new_words(runner, inbox))
     return corpus.word_register(runner.store)
@@ -49,7 +52,7 @@ WORD_REGISTER_SQL = f"""{sql.ANALYSIS}
 
 def stream_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """An append-only table of links from a stream of credits, each link once."""
-    data, replay, runner = _set_up(spark, data_dir)
+    data, replay, runner = _set_up(spark, data_dir, "credits")
     inbox = replay.inbox(data.table("credits").unionByName(data.table("credit_updates")))
     replay.run(lambda: artists.link_arriving_credits(runner, inbox))
     return runner.store.read_or_empty(tables.LINKS)
@@ -60,7 +63,7 @@ ALL_LINKS_SQL = sql.links_in(sql.ALL_CREDITS)
 
 def stream_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist counts from two streams, where a credit may come long before or after its text."""
-    data, replay, runner = _set_up(spark, data_dir)
+    data, replay, runner = _set_up(spark, data_dir, "lyrics")
     lyrics, credits = replay.inbox(data.table("lyrics")), replay.inbox(data.table("credits"))
     replay.run(lambda: artists.count_arriving_lyrics(runner, lyrics, credits))
     return runner.store.read_or_empty(tables.ARTIST_COUNTS)
@@ -71,7 +74,7 @@ RUNNING_COUNTS_SQL = f"{sql.ANALYSIS} SELECT * FROM counts"
 
 def stream_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served lists, published again after every batch of corrections and withdrawals."""
-    data, replay, runner = _set_up(spark, data_dir)
+    data, replay, runner = _set_up(spark, data_dir, "lyric_updates")
     catalogue = Catalogue(runner.store)
     catalogue.load(data.texts("lyrics"), data.table("credits"))
     catalogue.count()
@@ -86,7 +89,7 @@ REFRESHED_ENTRIES_SQL = f"{sql.analysis(sql.UPDATED_LYRICS)} SELECT * FROM serve
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer from the stored profiles for every request in a stream."""
-    data, replay, runner = _set_up(spark, data_dir)
+    data, replay, runner = _set_up(spark, data_dir, "lookup_requests")
     served = Store.temporary(spark)
     publish_profiles(served, analyse(spark, data_dir).lists)
     inbox = replay.inbox(data.table("lookup_requests"))
@@ -108,7 +111,7 @@ RESPONSES_SQL = f"""{sql.ANALYSIS},
 
 def stream_lookup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most searched names of each day, from a stream of requests."""
-    data, replay, runner = _set_up(spark, data_dir)
+    data, replay, runner = _set_up(spark, data_dir, "lookup_requests")
     inbox = replay.inbox(data.table("lookup_requests"))
     replay.run(lambda: searches.count_arriving_requests(runner, inbox))
     return searches.most_requested(runner.store)

@@ -1,4 +1,4 @@
-"""How much a query reads, as far as that is known without running it."""
+"""How much a query reads and how many tasks that merits, known without running it."""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 TASK_BYTES = 128 * 1024**2
 # Below this, looking at the data first to choose a better plan costs more than it saves.
 SMALL_INPUT_BYTES = 32 * 1024**2
+# The input for one task of a step that does much work on each byte.
+COSTLY_TASK_BYTES = 1024**2
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -17,3 +20,14 @@ def input_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` come from so little input that the plainest plan is the fastest."""
     return input_bytes(rows) < SMALL_INPUT_BYTES
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions of a shuffle, before adaptive execution merges small ones."""
+    return int(rows.sparkSession.conf.get(SHUFFLE_SETTING))
+
+
+def costly_step_width(rows: DataFrame) -> int:
+    """The number of partitions to fix for a step whose work its few input bytes do not show."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_width(rows), max(cores, input_bytes(rows) // COSTLY_TASK_BYTES))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from termlens.sources.datasets import SCHEMAS
 from termlens.sources.scratch import scratch_scope
+from termlens.sources.sizes import SHUFFLE_SETTING, shuffle_width
 from termlens.sources.store import Store
 
 POLL_SECONDS = 5
@@ -23,11 +24,14 @@ class Runner:
         interval: How often to look for files, such as ``"1 minute"``. Without one, a stream works
             through the files that are there and stops; started again, it goes on from there.
         batch_bytes: About the most input that one batch takes from a source.
+        state_partitions: The partitions of a stream's state, which its first start fixes for good.
+            By default, those of any shuffle in the session.
     """
 
     store: Store
     interval: str | None = None
     batch_bytes: int = 256 * 1024**3
+    state_partitions: int | None = None
 
     def reader(self) -> DataStreamReader:
         """A reader of arriving files."""
@@ -66,7 +70,13 @@ class Runner:
                 apply(batch)
                 self.store.set_note(applied, number)
 
-        return self.writer(name, stream).outputMode("update").foreachBatch(apply_once).start()
+        writer = self.writer(name, stream).outputMode("update").foreachBatch(apply_once)
+        conf, usual = self.store.spark.conf, shuffle_width(stream)
+        conf.set(SHUFFLE_SETTING, self.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            conf.set(SHUFFLE_SETTING, usual)
 
 
 def await_all(*queries: StreamingQuery) -> None:
