@@ -1,13 +1,16 @@
 """The command line, end to end."""
 
 import json
+import shutil
 from datetime import datetime
 
 import pytest
 
 from termlens.cli import main, ready_made_queries
+from termlens.plans import tables
 from termlens.sources.store import Store
-from termlens.streaming.searches import ANSWERS
+from termlens.streaming.corpus import FIRST_USES, quarantined_lines
+from termlens.streaming.searches import ANSWERS, DAILY_DEMAND
 from tests import samples
 from tests.support import frame, rows_of
 
@@ -50,6 +53,34 @@ def test_build_update_export_and_answer(spark, termlens, tmp_path):
     assert json.loads(Store(spark, str(answers)).read(ANSWERS).first().response) == profile
 
 
+@pytest.mark.parametrize(
+    ("name", "inputs", "table"),
+    [
+        ("stream-words", {"--lyrics": "lyrics"}, FIRST_USES),
+        ("stream-links", {"--credits": "credits"}, tables.LINKS),
+        ("stream-counts", {"--lyrics": "lyrics", "--credits": "credits"}, tables.ARTIST_COUNTS),
+        ("stream-updates", {"--updates": "lyric_updates"}, tables.REVISIONS),
+        ("stream-demand", {"--requests": "lookup_requests"}, DAILY_DEMAND),
+    ],
+)
+def test_a_stream_fills_its_table(termlens, store, small_dir, tmp_path, name, inputs, table):
+    options = []
+    for option, source in inputs.items():
+        (tmp_path / source).mkdir()
+        shutil.copy(f"{small_dir}/{source}.parquet", tmp_path / source)
+        options += [option, tmp_path / source]
+    termlens(name, "--store", store.folder.path, *options)
+    assert not store.reopen().read(table).isEmpty()
+
+
+def test_the_totals_stream_counts_and_quarantines_together(termlens, store, tmp_path):
+    # The broken line is made up for the test.
+    lyrics = samples.lyric_files(tmp_path / "lyrics", extra_lines=["broken"])
+    termlens("stream-totals", "--store", store.folder.path, "--lyrics", lyrics, *SMALL_LISTS)
+    assert rows_of(store.reopen().read(tables.STOP_TERMS), "n", "total") == [(1, 7), (2, 3)]
+    assert rows_of(quarantined_lines(store), "raw_line") == [("broken",)]
+
+
 def test_a_missing_stage_ends_with_a_plain_message(termlens, tmp_path):
     with pytest.raises(SystemExit, match="corpus_counts is missing or incomplete"):
         termlens("score-artists", "--store", tmp_path)
