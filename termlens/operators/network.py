@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators import pagerank
+from termlens.operators.graphs import connected_components
 from termlens.operators.groups import pairs_within, top_rows, with_group_totals
 from termlens.operators.joins import splittable
 from termlens.sources.scratch import materialize, materialize_and_count
@@ -109,43 +110,14 @@ def centrality(links: DataFrame) -> DataFrame:
     return ranked.withColumn("centrality", F.col("centrality") / F.lit(total))
 
 
-def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``artist``'s ``root``: whoever has the least hash among them and their neighbours."""
-    hashed = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("artist"), F.least(*hashed).alias("to"))
-    return materialize(ends.groupBy("artist").agg(F.min("to")["name"].alias("root")))
-
-
-def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The edges between the roots of their ends."""
-    rooted = edges.join(merge.toDF("a", "root_a"), "a").join(merge.toDF("b", "root_b"), "b")
-    return rooted.select(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).toDF("a", "b")
-
-
-def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Where an earlier merge leads once the later ones are applied to it."""
-    joined = earlier.join(later.toDF("root", "final"), "root", "left")
-    return joined.select("artist", F.coalesce("final", "root").alias("root"))
-
-
 def components(links: DataFrame) -> DataFrame:
-    """Every artist's ``component``, named by its smallest artist, and its number of ``members``.
-
-    Each step merges every node into the neighbour with the least hash. The graph shrinks by a
-    constant factor in expectation, however long its chains (Bögeholz et al., 2020).
-    """
-    spokes = with_group_totals(links, ["lyricid"], hub=F.min("artist"))
-    edges, merges = spokes.select("hub", "artist").toDF("a", "b"), []
-    while True:
-        edges, remaining = materialize_and_count(edges.where(F.col("a") != F.col("b")).distinct())
-        if not remaining:
-            break
-        merges.append(_merge_step(edges, seed=len(merges)))
-        edges = _contracted(edges, merges[-1])
-    unmerged = _artists(links).withColumn("root", F.col("artist"))
-    roots = materialize(reduce(_followed, reversed([unmerged, *merges])))
-    named = with_group_totals(roots, ["root"], component=F.min("artist"), members=F.count("*"))
-    return named.select("artist", "component", "members")
+    """Every artist's ``component``, named by its smallest artist, and its number of ``members``."""
+    spokes = with_group_totals(links, ["lyricid"], hub=F.min("artist")).select("hub", "artist")
+    linked = connected_components(spokes).toDF("artist", "component")
+    everyone = _artists(links).join(linked, "artist", "left")
+    named = materialize(everyone.withColumn("component", F.coalesce("component", "artist")))
+    sized = with_group_totals(named, ["component"], members=F.count("*"))
+    return sized.select("artist", "component", "members")
 
 
 def distances(links: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 They outlive any executor. Each lies in a folder of its own, which is removed when the
-application that made it ends, or earlier at the end of a ``scratch_scope``.
+application that made it ends, or earlier by ``release`` or at the end of a ``scratch_scope``.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from termlens.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,13 +33,17 @@ def shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder and return its path."""
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
     root, name = Folder(spark, shared_root(spark)), f"termlens-{uuid.uuid4().hex}"
     remove = root.create_temporary(name)
     if scope := _scope.get():
         scope.callback(remove)
-    return root.locate(name)
+    return root.locate(name), remove
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder and return its path."""
+    return _new_folder(spark)[0]
 
 
 @contextmanager
@@ -55,9 +61,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     that a join broadcasts it only if it is small, and otherwise can split a hot key.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, remove = _new_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    scan = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _removers[scan] = remove
+    return scan
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing reads them. Others are ignored."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 def materialize_and_measure(
