@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.sources.filesystem import Folder
+from termlens.sources.sizes import without_tiny_files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,7 +63,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder, remove = _new_folder(spark)
-    rows.write.parquet(f"{folder}/rows")
+    without_tiny_files(rows).write.parquet(f"{folder}/rows")
     scan = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _removers[scan] = remove
     return scan

@@ -9,6 +9,7 @@ SMALL_INPUT_BYTES = 32 * 1024**2
 # The input for one task of a step that does much work on each byte.
 COSTLY_TASK_BYTES = 1024**2
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+MERGE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -31,3 +32,13 @@ def costly_step_width(rows: DataFrame) -> int:
     """The number of partitions to fix for a step whose work its few input bytes do not show."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return min(shuffle_width(rows), max(cores, input_bytes(rows) // COSTLY_TASK_BYTES))
+
+
+def without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Deal a small table out as one file per core, where Spark would write one per partition."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    merges_by_itself = all(spark.conf.get(setting) == "true" for setting in MERGE_SETTINGS)
+    if merges_by_itself or shuffle_width(rows) <= cores or not is_small(rows):
+        return rows
+    return rows.repartition(cores)
