@@ -56,7 +56,8 @@ ERRORS = (np.rint((1 - CHANCES) / ERROR_UNIT) * ERROR_UNIT).astype(np.float32)
 
 # The first weight of the longest well-known context and of longer ones, and the largest of all.
 LONGEST_WEIGHT, UNTRUSTED_WEIGHT, MAX_WEIGHT = 0.6, 0.1, 4
-LEARNING_RATE = 1.0
+# No step is longer than the rate. Steps shrink as the squares of the slopes add up, from this.
+LEARNING_RATE, FIRST_SQUARES = 0.2, 0.02
 # A set of weights moves as if it had seen this many more bits, all without an error.
 WEIGHT_INERTIA = 256
 # The map trusts the mixer as much as this many bits of the text itself.
@@ -64,7 +65,7 @@ MAP_INERTIA = 256
 # The mixer and the map learn after every block of a text. Blocks double between these sizes.
 FIRST_BLOCK, LARGEST_BLOCK = 32, 1024
 # Bytes are scored this many at a time, which keeps the arrays in the processor's cache.
-STEP_BYTES = 2**13
+STEP_BYTES = 2**14
 
 
 @dataclass(frozen=True)
@@ -211,7 +212,7 @@ def first_weights(predictors: int) -> np.ndarray:
 def _mix(
     entries: np.ndarray, gate: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The mixed log odds of the eight bits of every byte, as levels, and the improved weights.
+    """The mixed log odds of the eight bits of every byte, as levels, and the weights' slopes.
 
     ``gate`` picks each byte's set of weights.
     """
@@ -226,8 +227,7 @@ def _mix(
     pulls = np.einsum("pbn,bn->pn", inputs, ERRORS.take(level))
     bits = 8 * np.bincount(gate, minlength=weights.shape[1])
     gradient = np.array([np.bincount(gate, pull, len(bits)) for pull in pulls]) / ODDS_SCALE
-    step = LEARNING_RATE * gradient / (bits + WEIGHT_INERTIA)
-    return level, (weights + step).clip(-MAX_WEIGHT, MAX_WEIGHT)
+    return level, gradient / (bits + WEIGHT_INERTIA)
 
 
 def _blocks(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
@@ -246,14 +246,17 @@ def _code_lengths(texts: pa.Array, table: Broadcast, contexts: Contexts) -> pa.A
     predictors, gates, levels = len(contexts), len(contexts) + 1, len(CHANCES)
     weights = np.repeat(first_weights(predictors)[:, None], len(texts), axis=1)
     outcomes, bits = np.zeros((len(texts), levels)), np.zeros(len(texts))
-    starts = arrays.offsets(lengths)
+    starts, squares = arrays.offsets(lengths), np.full_like(weights, FIRST_SQUARES)
 
     for reading, done, sizes in _blocks(lengths):
         block, reader = grams[arrays.ranges(starts[reading] + done, sizes)], arrays.owners(sizes)
         entries = table.value.take(_entries(block, contexts))
         gate = reader * gates + (entries[:, 0] < 0).sum(axis=0, dtype=np.uint8)
-        level, learned = _mix(entries, gate, weights[:, reading].reshape(predictors, -1))
-        weights[:, reading] = learned.reshape(predictors, -1, gates)
+        level, slopes = _mix(entries, gate, weights[:, reading].reshape(predictors, -1))
+        slopes = slopes.reshape(predictors, -1, gates)
+        squares[:, reading] += slopes**2
+        moved = weights[:, reading] + LEARNING_RATE * slopes / np.sqrt(squares[:, reading])
+        weights[:, reading] = moved.clip(-MAX_WEIGHT, MAX_WEIGHT)
 
         # The map corrects each level of confidence by how often it was right in this text so far.
         level += reader * levels
