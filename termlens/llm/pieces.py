@@ -80,7 +80,9 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
         endings={"": ()},
         joinable=np.zeros((256, 256), bool),
     )
-    steps = {text: (-len(text), round(costs[at] * COST_SCALE), (at,)) for text, at in pieces.items()}
+    steps = {
+        text: (-len(text), round(costs[at] * COST_SCALE), (at,)) for text, at in pieces.items()
+    }
     for begun in {text[:length] for text in pieces for length in range(1, len(text) + 1)}:
         last = steps.get(begun[-1]) or _in_bytes(vocabulary, begun[-1])
         longer = (steps.get(begun[-length:]) for length in range(2, len(begun) + 1))
@@ -154,8 +156,11 @@ class _Codec:
         return lru_cache(REMEMBERED_STRETCHES)(self._packed_ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Paths always meet where no piece spans two characters, so equal stretches between such
-        places are searched once."""
+        """The ids of every text.
+
+        All paths meet where no piece spans two characters, so equal stretches between such places
+        are searched only once.
+        """
         vocabulary, texts = self._vocabulary.value, texts.fill_null("").cast(pa.string())
         prefixed = pc.binary_join_element_wise(vocabulary.prefix, texts, "")
         data, bounds = arrays.utf8(pc.if_else(pc.equal(texts, ""), texts, prefixed))

@@ -92,7 +92,8 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language_model.score_documents(docs, model).select("doc_id", "held_out", *figures)
 
 
-# The columns of ``document_likelihoods`` that come from the word model, in DuckDB's SQL.
+# The columns of ``document_likelihoods`` that come from the word model, in DuckDB's SQL. That
+# lacks ``crc32``, so the connection must supply it.
 WORD_BASELINE_SQL = r"""
 WITH tokens AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append(
@@ -148,6 +149,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, learned from two thirds of them."""
     docs, held_out = _documents(spark, sf_dir), _in_fold(3, 1)
-    identified = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    model = language_id.fit_languages(docs.where(~held_out))
+    identified = language_id.identify_languages(docs, model)
     figures = ["lang_pred", "score", "bits_per_byte", "coverage"]
     return identified.select("doc_id", held_out.alias("held_out"), *figures)

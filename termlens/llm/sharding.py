@@ -8,7 +8,7 @@ Only one figure per shard ever leaves the cluster.
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.llm.frames import with_sum_before
@@ -37,9 +37,9 @@ def _poured(rows: DataFrame, loads: list[int], amount: int) -> DataFrame:
     """Give rows of ``amount`` bytes in all a ``shard``, so that the lowest loads become level."""
     lowest = enumerate(accumulate(sorted(loads)), start=1)
     level = min((amount + held) / shards for shards, held in lowest)
-    brims = list(accumulate(max(level - load, 0.0) for load in loads))
+    brims = F.lit(list(accumulate(max(level - load, 0.0) for load in loads)))
     middle = F.col("before") + F.col("size") / 2
-    shard = F.least(F.size(F.filter(F.lit(brims), lambda brim: brim <= middle)), F.lit(len(loads) - 1))
+    shard = F.least(F.size(F.filter(brims, lambda brim: brim <= middle)), F.lit(len(loads) - 1))
     return with_sum_before(rows, F.col("size")).withColumn("shard", shard).drop("before")
 
 
@@ -163,7 +163,7 @@ def assign_shards(
     if shards < 1 or slack < 0:
         raise ValueError("shards must be positive, and slack must not be negative")
     weight = F.greatest(F.col(size).cast("bigint"), F.lit(0))
-    draw: Column = F.xxhash64(F.lit(seed), "node", "size")
+    draw = F.xxhash64(F.lit(seed), "node", "size")
     rows = docs.select(F.struct("*"), key, weight).toDF("row", "node", "size")
     total, mean_size = rows.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
 
