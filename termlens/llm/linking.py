@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.graphs import connected_components
-from termlens.operators.groups import with_group_totals
 from termlens.operators.joins import splittable
 from termlens.sources.scratch import (
     materialize,
@@ -125,28 +124,31 @@ def _stray_meetings(marked: DataFrame) -> DataFrame:
     return met.select(cell, "id", "label", "is_stray").distinct()
 
 
-def linked_components(
-    members: DataFrame, payloads: DataFrame, make: TestMaker, known: DataFrame | None = None
-) -> DataFrame:
+def _renamed(components: DataFrame, merges: DataFrame) -> DataFrame:
+    """The components once some of them, or nodes outside them, have merged under a new name."""
+    renamed = components.join(merges.toDF("component", "merged"), "component", "left")
+    moved = renamed.select("node", F.coalesce("merged", "component").alias("component"))
+    return moved.union(merges.join(components, "node", "left_anti"))
+
+
+def linked_components(members: DataFrame, payloads: DataFrame, make: TestMaker) -> DataFrame:
     """Every ``node`` that is linked with another, and its ``component``'s smallest node.
 
     Args:
-        members: The ``group``, ``id`` and payload ``size`` of every member. Groups may overlap.
+        members: The ``group``, ``id`` and payload ``size`` of every member, and the ``tile_count``
+            of its group as ``tiles``. Groups may overlap.
         payloads: The ``payload`` of every ``id``, an array of whole numbers.
         make: Builds the test for the payloads of one cell.
-        known: Two columns of ids that are linked in any case.
     """
-    tiled, measured = materialize_and_measure(
-        with_group_totals(members, ["group"], tiles=tile_count("size")),
-        crowded=F.count_if(F.col("tiles") > 1),
-    )
-    links = _links(_overlapping_tiles(tiled), payloads, make)
-    components = materialize(connected_components(links if known is None else links.union(known)))
+    is_crowded = F.col("tiles") > 1
+    members, measured = materialize_and_measure(members, crowded=F.count_if(is_crowded))
+    links = _links(_overlapping_tiles(members), payloads, make)
+    components = materialize(connected_components(links))
     if measured["crowded"]:
-        crowded = tiled.where(F.col("tiles") > 1)
-        marked, waiting = materialize_and_count(_with_strays(crowded, components))
+        marked, waiting = materialize_and_count(_with_strays(members.where(is_crowded), components))
         if waiting:
-            further = _links(_stray_meetings(marked), payloads, make)
-            components = materialize(connected_components(further.union(components)))
-    release(tiled)
+            further = connected_components(_links(_stray_meetings(marked), payloads, make))
+            components = materialize(_renamed(components, further))
+        release(marked)
+    release(members)
     return components

@@ -17,6 +17,7 @@ from termlens.llm import odd_sketches
 from termlens.llm.frames import text_function, with_text_results
 from termlens.llm.linking import linked_components, tile_count
 from termlens.llm.odd_sketches import Likeness
+from termlens.operators.graphs import connected_components
 from termlens.operators.groups import top_rows
 from termlens.operators.joins import splittable, stored_lookup_table
 from termlens.sources.scratch import (
@@ -31,22 +32,22 @@ DEFAULT_LIKENESS = Likeness()
 
 def _families(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """The components of the sets that share a band and pass the sketch test."""
-    banded = distinct.select("id", F.explode("bands").alias("group"))
+    banded = distinct.select("id", F.explode("bands").alias("group"), F.lit(0).alias("size"))
+    membership = F.bit_xor(F.xxhash64("id")).alias("membership")
     # Of the buckets that have the very same members, one is enough.
     buckets = materialize(
         banded.groupBy("group")
-        .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("membership"))
+        .agg(F.count("*").alias("members"), membership, tile_count("size").alias("tiles"))
         .where(F.col("members") > 1)
-        .groupBy("members", "membership")
+        .groupBy("members", "membership", "tiles")
         .agg(F.min("group").alias("group"))
-        .select("group")
+        .select("group", "tiles")
     )
-    members = banded.join(stored_lookup_table(buckets), "group").withColumn("size", F.lit(0))
-    members = materialize(members)
+    members = banded.join(stored_lookup_table(buckets), "group")
     sketches = distinct.select("id", F.col("sketch").alias("payload"))
     test = partial(odd_sketches.sketch_test, likeness=likeness)
     families = linked_components(members, sketches, test)
-    release(buckets, members)
+    release(buckets)
     return families
 
 
@@ -58,52 +59,54 @@ def _full_sets(texts: DataFrame, families: DataFrame, likeness: Likeness) -> Dat
     return sets.withColumns({"size": F.size("payload"), "number": F.monotonically_increasing_id()})
 
 
-def _linkable(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Leave out the members of crowded families that have too many shingles of their own to link.
+def _unlinkable(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``number`` of every set that has too many shingles of its own to link with any.
 
-    Two sets can only share shingles that occur twice in the family, and no partner is smaller than
-    its smallest set. That exact bound spares the variants of a template from meeting each other.
+    Two sets can only share shingles that occur twice in their family, and no partner is smaller
+    than its ``smallest`` set. That exact bound spares the variants of a template from meeting.
     """
-    crowded, families = materialize_and_count(
-        sets.groupBy("group")
-        .agg(tile_count("size").alias("tiles"), F.min("size").alias("smallest"))
-        .where(F.col("tiles") > 1)
-    )
-    if not families:
-        return sets
     shared, ratio = F.col("size") - F.col("count"), likeness.ratio
     least_union = F.col("size") + F.greatest("smallest", shared) - shared
     holder = ["number", "size", "smallest"]
-    hopeless = (
-        sets.join(crowded, "group")
-        .select("group", *holder, F.explode("payload").alias("shingle"))
+    return (
+        sets.select("group", *holder, F.explode("payload").alias("shingle"))
         .groupBy("group", "shingle")
         .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in holder))
         .where(F.col("holders") == 1)
         .groupBy(*holder)
         .count()
         .where(shared * ratio.denominator < least_union * ratio.numerator)
+        .select("number")
     )
-    return sets.join(materialize(hopeless.select("number")), "number", "left_anti")
 
 
-def _components(texts: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
-    named = signed.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
-    distinct = materialize(
-        named.groupBy("digest", "bands", "sketch").agg(
-            F.min("id").alias("id"), F.max("id").alias("last_id")
-        )
+def _confirmed(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The components of the family members whose full sets reach the threshold."""
+    is_crowded = F.col("tiles") > 1
+    families, measured = materialize_and_measure(
+        sets.groupBy("group").agg(
+            tile_count("size").alias("tiles"), F.min("size").alias("smallest")
+        ),
+        crowded=F.count_if(is_crowded),
     )
-    copied = distinct.where(F.col("id") < F.col("last_id")).select("digest", F.col("id").alias("a"))
-    copies = named.join(copied, "digest").select("a", "id")
-
-    families = _families(distinct, likeness)
-    stored = materialize(_full_sets(texts, families, likeness))
-    sets, test = _linkable(stored, likeness), partial(odd_sketches.exact_test, likeness=likeness)
-    members, payloads = sets.select("group", "id", "size"), sets.select("id", "payload")
-    components = linked_components(members, payloads, test, known=copies)
-    release(distinct, families, stored)
-    return components
+    members = sets.join(stored_lookup_table(families), "group")
+    if measured["crowded"]:
+        unlinkable = _unlinkable(members.where(is_crowded), likeness)
+        members = members.join(unlinkable, "number", "left_anti")
+    test = partial(odd_sketches.exact_test, likeness=likeness)
+    members = members.select("group", "id", "size", "tiles")
+    return linked_components(members, sets.select("id", "payload"), test)
+
+
+def _joined_through_keys(placed: DataFrame) -> DataFrame:
+    """Merge the components that the different texts of one key fell into."""
+    keys = placed.groupBy("id").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    split, repeated = materialize_and_count(keys.where(F.col("a") < F.col("b")))
+    if not repeated:
+        return placed
+    merges = connected_components(placed.join(split, "id").select("a", "component"))
+    renamed = placed.join(merges.toDF("component", "merged"), "component", "left")
+    return renamed.withColumn("component", F.coalesce("merged", "component"))
 
 
 def group_near_duplicates(
@@ -125,14 +128,28 @@ def group_near_duplicates(
     """
     texts = docs.select(F.col(key).cast("bigint"), text).toDF("id", "text")
     sign = partial(odd_sketches.signatures, likeness=likeness)
-    signed = materialize(with_text_results(texts, "text", sign, odd_sketches.SIGNATURE).drop("text"))
-    components = _components(texts, signed, likeness).toDF("id", "component")
-    component = F.coalesce("component", "id")
-    return signed.join(components, "id", "left").select(
+    signed = with_text_results(texts, "text", sign, odd_sketches.SIGNATURE).drop("text")
+    takes_part = (F.col("n_shingles") > 0) & F.col("id").isNotNull()
+    signed = materialize(signed.withColumn("digest", F.when(takes_part, F.col("digest"))))
+    distinct = signed.where(takes_part).groupBy("digest", "bands", "sketch")
+    distinct = materialize(distinct.agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
+
+    families = _families(distinct, likeness)
+    sets = materialize(_full_sets(texts, families, likeness))
+    components = _confirmed(sets, likeness)
+    copied = distinct.where(F.col("id") < F.col("last_id")).select("digest", "id")
+    placed = materialize(
+        signed.join(copied.toDF("digest", "node"), "digest", "left")
+        .withColumn("node", F.coalesce("node", "id"))
+        .join(components, "node", "left")
+        .select("id", "n_shingles", F.coalesce("component", "node").alias("component"))
+    )
+    release(signed, distinct, families, sets, components)
+    return _joined_through_keys(placed).select(
         F.col("id").alias(key),
         "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+        F.col("component").alias("component_id"),
+        F.col("component").eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
