@@ -1,59 +1,55 @@
 """Word vectors from the company that words keep, and each word's nearest words.
 
-The vectors factorize the matrix of positive pointwise mutual information (Levy and Goldberg,
+The vectors factorize the matrix of smoothed pointwise mutual information (Levy and Goldberg,
 2014) by randomized subspace iteration (Halko et al., 2011). Unlike skip-gram training, that
 takes only joins and sums, and no process ever holds the vocabulary.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.groups import top_rows, with_group_totals
+from termlens.operators.groups import number_rows, top_rows
 from termlens.operators.terms import token_windows, window_columns
-from termlens.sources.scratch import materialize, materialize_and_measure
+from termlens.sources.scratch import materialize, materialize_and_measure, release
+from termlens.sources.sizes import costly_step_width
 from termlens.sources.store import Table
 
 # At most 64: a word's random start vector is read from the bits of one hash.
 DIMENSIONS = 32
 # Words at most this many places apart are in each other's company.
 REACH = 3
-# A pair seen once has a high mutual information by mere chance.
-MIN_MEETINGS = 2
+# Rare pairs have a high mutual information by mere chance. One seen this often counts by half.
+HALF_TRUST_MEETINGS = 3
 POWER_STEPS = 2
-# The neighbour search hashes words into buckets of about this size, this many times over.
+# The neighbour search sorts the words by their sides of random planes, several times over, and
+# compares each with about this many words on either side.
 BUCKET_WORDS = 1024
-HASH_TABLES = 8
+HASH_TABLES, PLANES = 8, 62
 SEED = 1
 
 WORD_VECTORS = Table("word_vectors", "word string, vector array<double>")
 
 
-def associations(lyrics: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The positive ``pmi`` of every ``word`` and ``other`` word of a vocabulary, both ways."""
+def associations(lyrics: DataFrame) -> DataFrame:
+    """The positive ``pmi`` of every ``word`` and every ``other`` word in its company, both ways."""
     first, *following = window_columns(REACH + 1)
-    known = materialize(vocabulary.select("term"))
-    meetings = (
+    counted = (
         token_windows(lyrics, REACH + 1)
-        .join(known, F.col(first) == F.col("term"), "left_semi")
         .select(first, F.explode(F.array(*following)).alias("term"))
-        .join(known, "term", "left_semi")
+        .where(F.col(first) != F.col("term"))
         .groupBy(F.least(first, "term").alias("word"), F.greatest(first, "term").alias("other"))
         .agg(F.count("*").alias("meetings"))
-        .where((F.col("word") != F.col("other")) & (F.col("meetings") >= MIN_MEETINGS))
     )
-    pairs, measured = materialize_and_measure(meetings, whole=2 * F.sum("meetings"))
-    pairs = pairs.union(pairs.select("other", "word", "meetings"))
+    pairs, measured = materialize_and_measure(counted, whole=2 * F.sum("meetings"))
+    pairs, meetings = pairs.union(pairs.select("other", "word", "meetings")), F.col("meetings")
     margins = materialize(pairs.groupBy("word").agg(F.sum("meetings").cast("double").alias("own")))
-    pmi = F.log(F.col("meetings") / (F.col("own") * F.col("others")) * F.lit(measured["whole"]))
+    pmi = F.log1p(meetings / (F.col("own") * F.col("others")) * F.lit(measured["whole"]))
     return (
         pairs.join(margins, "word")
         .join(margins.toDF("other", "others"), "other")
-        .select("word", "other", pmi.alias("pmi"))
-        .where(F.col("pmi") > 0)
+        .select("word", "other", (pmi * meetings / (meetings + HALF_TRUST_MEETINGS)).alias("pmi"))
     )
 
 
@@ -83,7 +79,10 @@ def word_vectors(pmi: DataFrame) -> DataFrame:
     signs = (F.getbit(F.xxhash64("other"), F.lit(axis)) - 0.5 for axis in range(DIMENSIONS))
     vectors = step(pmi.withColumn("vector", F.array(*signs)))
     for _ in range(POWER_STEPS):
-        vectors = step(pmi.join(vectors.withColumnRenamed("word", "other"), "other"))
+        spent = vectors
+        vectors = step(pmi.join(spent.withColumnRenamed("word", "other"), "other"))
+        release(spent)
+    release(pmi)
 
     # Every step has scaled each axis by its eigenvalue. Only the square root of one is kept.
     entries = vectors.select("vector", F.posexplode("vector").alias("axis", "value"))
@@ -98,21 +97,24 @@ def word_vectors(pmi: DataFrame) -> DataFrame:
 
 
 def _buckets(vectors: DataFrame) -> DataFrame:
-    """Every word once per hash table, in the ``bucket`` of its side of some random planes.
+    """Every word once per hash table, in a ``bucket`` of words on the same sides of random planes.
 
-    A bucket that still is too full is cut into parts.
+    Buckets are runs of the sorted codes, so the more crowded a region, the more planes divide it.
     """
-    bits = math.ceil(math.log2(max(vectors.count() / BUCKET_WORDS, 2)))
-    planes = np.random.default_rng(SEED).normal(size=(DIMENSIONS, HASH_TABLES * bits))
-    sides = F.transform("heights", lambda height: height > 0)
-    keys = (F.xxhash64(F.lit(t), F.slice(sides, t * bits + 1, bits)) for t in range(HASH_TABLES))
-    hashed = vectors.withColumn("heights", _times(planes))
-    hashed = materialize(hashed.select("word", "vector", F.array(*keys).alias("keys")))
-    hashed = hashed.select("word", "vector", F.explode("keys").alias("key"))
-    parts = F.ceil(F.count("*") / (2 * BUCKET_WORDS))
-    bucket = F.xxhash64("key", F.pmod(F.xxhash64("key", "word"), "parts"))
-    sized = with_group_totals(hashed, ["key"], parts=parts)
-    return sized.select("word", "vector", bucket.alias("bucket"))
+    planes = np.random.default_rng(SEED).normal(size=(DIMENSIONS, HASH_TABLES * PLANES))
+
+    @F.arrow_udf("array<bigint>")
+    def codes(points: pa.Array) -> pa.Array:
+        sides = points.flatten().to_numpy().reshape(-1, DIMENSIONS) @ planes > 0
+        packed = sides.reshape(-1, PLANES) @ (1 << np.arange(PLANES))
+        starts = np.arange(0, packed.size + 1, HASH_TABLES, dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, packed)
+
+    coded = vectors.select("word", F.posexplode(codes("vector")).alias("table", "code"))
+    run = F.floor((F.col("place") - 1) / (2 * BUCKET_WORDS))
+    placed = number_rows(materialize(coded), ["table"], ["code", "word"]).join(vectors, "word")
+    bucketed = placed.select("word", "vector", F.xxhash64("table", run).alias("bucket"))
+    return bucketed.repartition(costly_step_width(bucketed), "bucket")
 
 
 def nearest_words(vectors: DataFrame, k: int = 5) -> DataFrame:

@@ -6,11 +6,12 @@ step is two joins. Nothing is random: a rerun gives the same grouping.
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.sources.scratch import materialize_and_measure
+from termlens.operators.groups import top_rows, with_group_totals
+from termlens.operators.pagerank import ConvergenceError
+from termlens.sources.scratch import materialize, materialize_and_measure, release
 from termlens.sources.store import Store, Table
 
 STYLES = 12
@@ -18,39 +19,22 @@ MAX_STEPS = 100
 # The grouping is final once no more than this share of artists is nearer to another centre.
 SETTLED_SHARE = 0.02
 DISTANCE_DECIMALS = 12
-# The first centres are chosen among this many artists, their vectors hashed to this many slots.
-SEED_CANDIDATES = 256
-SEED_SLOTS = 2048
 
 STYLE_CENTRES = Table("style_centres", "cluster int, term string, weight double")
 
 
-def _seed_artists(vectors: DataFrame, k: int) -> list[str]:
-    """Up to ``k`` artists, each the one that most improves how well the seeds cover the rest."""
-    artists = vectors.select("artist").distinct()
-    candidates = artists.orderBy(F.xxhash64("artist"), "artist").limit(SEED_CANDIDATES)
-    rows = (
-        vectors.join(F.broadcast(candidates), "artist")
-        .groupBy("artist", F.pmod(F.xxhash64("term"), SEED_SLOTS).alias("slot"))
-        .agg(F.sum(F.col("weight") * F.signum(F.hash("term") + 0.5)).alias("weight"))
-        .groupBy("artist")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("slots"))
-        .collect()
-    )
-    rows.sort(key=lambda row: row.artist)
-    hashed = np.zeros((len(rows), SEED_SLOTS))
-    for vector, row in zip(hashed, rows, strict=True):
-        vector[list(row.slots)] = list(row.slots.values())
-    hashed /= np.maximum(np.linalg.norm(hashed, axis=1, keepdims=True), 1e-9)
-    cosines = hashed @ hashed.T
-    seeds, covered = [], np.zeros(len(rows))
-    for _ in range(min(k, len(rows))):
-        gains = np.maximum(cosines - covered, 0).sum(axis=1).round(9)
-        if not gains.any():
-            break
-        seeds.append(int(gains.argmax()))
-        covered = np.maximum(covered, cosines[seeds[-1]])
-    return [rows[seed].artist for seed in seeds]
+def _first_members(vectors: DataFrame, k: int) -> DataFrame:
+    """Every artist names a word that they stress and others share. The top ``k`` found clusters."""
+    shared = with_group_totals(vectors, ["term"], mass=F.sum("weight"))
+    appeal = F.round(F.pow("weight", 2) * F.sqrt("mass"), DISTANCE_DECIMALS)
+    named = materialize(top_rows(shared, ["artist"], [F.desc(appeal), "term"], 1))
+    chosen = named.groupBy("term").count().orderBy(F.desc("count"), "term").limit(k)
+    numbered = F.posexplode(F.sort_array(F.collect_list("term"))).alias("cluster", "term")
+    return named.join(F.broadcast(chosen.select(numbered)), "term").select("artist", "cluster")
+
+
+def _sizes(column: str, k: int) -> Column:
+    return F.array(*(F.count_if(F.col(column) == cluster) for cluster in range(k)))
 
 
 def _centres(
@@ -88,11 +72,12 @@ def _placed(distances: DataFrame, members: DataFrame) -> DataFrame:
 
 def cluster_artists(store: Store, vectors: DataFrame, k: int = STYLES) -> DataFrame:
     """Every artist's ``cluster`` and squared ``distance`` to its mean. The means are saved."""
-    seeds = F.lit(_seed_artists(vectors, k)).cast("array<string>")
-    members = store.spark.range(1).select(F.posexplode(seeds).alias("cluster", "artist"))
-    sizes = [1] * k
+    members, measured = materialize_and_measure(
+        _first_members(vectors, k), sizes=_sizes("cluster", k)
+    )
+    sizes, spent = measured["sizes"], members
     measures = {
-        "sizes": F.array(*(F.count_if(F.col("nearest") == c) for c in range(k))),
+        "sizes": _sizes("nearest", k),
         "unplaced": F.count_if(F.col("cluster").isNull()),
         "moving": F.count_if(F.col("nearest") != F.col("cluster")),
     }
@@ -103,7 +88,10 @@ def cluster_artists(store: Store, vectors: DataFrame, k: int = STYLES) -> DataFr
         sizes = measured["sizes"]
         if not measured["unplaced"] and measured["moving"] <= SETTLED_SHARE * sum(sizes):
             break
-        members = placed.select("artist", F.col("nearest").alias("cluster"))
+        release(spent, centres)
+        members, spent = placed.select("artist", F.col("nearest").alias("cluster")), placed
+    else:
+        raise ConvergenceError(f"the styles did not settle in {MAX_STEPS} steps")
     weights = centres.select("term", F.posexplode("means").alias("cluster", "weight"))
     store.replace(STYLE_CENTRES, weights.where(F.col("weight") > 0))
     return placed.drop("nearest")

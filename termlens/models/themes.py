@@ -1,87 +1,119 @@
-"""Themes in the lyrics, by online latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Themes in the lyrics, by probabilistic latent semantic analysis (Hofmann, 1999).
 
+The model is a table with one row per word, so no process holds the vocabulary. Each step joins it
+to the words of all texts, fits every text's mix of themes, and adds up what each word gave to each
+theme.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.functions.text import has_token, tokens
+from termlens.operators.counts import count_terms
+from termlens.operators.groups import top_rows
 from termlens.operators.ranking import without_stop_terms
-from termlens.sources.scratch import materialize, materialize_and_count
+from termlens.sources.scratch import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    release,
+)
 from termlens.sources.sizes import costly_step_width
 from termlens.sources.store import Store, Table
 
 THEMES = 20
 WORDS_PER_THEME = 10
-# Bounds the model, a matrix of themes by words that every task holds.
-MODEL_WORDS = 10_000
-STEPS = 20
-# Each step learns from about this many texts, and from at least its share of one pass over all.
-TEXTS_PER_STEP = 1_000
-SEED = 1
+# The passes over all texts, and how often a text's mix is refined in each.
+STEPS, MIX_STEPS = 12, 16
+# Texts are fitted in blocks of about this many different words in all.
+BLOCK_ROWS = 50_000
+# Every word counts this much towards every theme, so that none is ever ruled out.
+SMOOTHING = 1e-6
 
 THEME_WORDS = Table("theme_words", "topic int, rnk bigint, word string, weight double")
 THEME_MIXES = Table("theme_mixes", "artist string, topic int, share double", sort_by=("artist",))
 
 
-def model_vocabulary(word_totals: DataFrame, stop_terms: DataFrame) -> list[str]:
-    """The most frequent words outside the stop list."""
-    ranked = without_stop_terms(word_totals, stop_terms).orderBy(F.desc("total"), "term")
-    return [row.term for row in ranked.limit(MODEL_WORDS).collect()]
-
-
-def _theme_words(model: LDAModel, vocabulary: Sequence[str]) -> DataFrame:
-    described = model.describeTopics(WORDS_PER_THEME)
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    return described.select("*", F.posexplode("termIndices").alias("place", "index")).select(
-        "topic",
-        (F.col("place") + 1).alias("rnk"),
-        F.get(words, F.col("index")).alias("word"),
-        F.get("termWeights", F.col("place")).alias("weight"),
-    )
-
-
-def _artist_mixes(model: LDAModel, bags: DataFrame, links: DataFrame) -> DataFrame:
-    """The mean of the mixes of each artist's texts, weighted by their length."""
-    themes = range(model.getK())
-    mixes = model.transform(bags).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    by_lyric = mixes.groupBy("lyricid").agg(
-        F.array(*(F.sum(F.get("mix", t) * F.col("length")) for t in themes)).alias("mass")
-    )
-    by_artist = (
-        links.join(materialize(by_lyric), "lyricid")
-        .groupBy("artist")
-        .agg(F.array(*(F.sum(F.get("mass", t)) for t in themes)).alias("mass"))
-        .withColumn("whole", F.aggregate("mass", F.lit(0.0), lambda left, right: left + right))
-        .where(F.col("whole") > 0)
-    )
-    parts = by_artist.select("artist", "whole", F.posexplode("mass").alias("topic", "part"))
+def _summed(k: int) -> Column:
+    return F.array(*(F.sum(F.get("mass", theme)) for theme in range(k))).alias("mass")
+
+
+def _explained(bags: DataFrame, model: DataFrame, sizes: Sequence[float], by: str) -> DataFrame:
+    """The ``mass`` of occurrences that each theme explains, per block and ``text`` or ``term``."""
+
+    def explain(block: pa.Table) -> pa.Table:
+        def grouped(column: str) -> tuple[pa.Array, np.ndarray]:
+            coded = block[column].combine_chunks().dictionary_encode()
+            return coded.dictionary, coded.indices.to_numpy().astype(np.intp)
+
+        def sums(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.array([np.bincount(group, of_theme) for of_theme in values])
+
+        masses = block["mass"].combine_chunks().flatten().to_numpy().reshape(-1, len(sizes))
+        chances = np.ascontiguousarray(((masses + SMOOTHING) / np.add(sizes, 1)).T)
+        (_, text), counts, parts = grouped("text"), block["cnt"].to_numpy(), chances.copy()
+        for _ in range(MIX_STEPS):
+            parts = chances * sums(text, parts * (counts / parts.sum(axis=0))).take(text, axis=1)
+        keys, group = grouped(by)
+        explained = sums(group, parts * (counts / parts.sum(axis=0))).T.ravel()
+        starts = np.arange(0, explained.size + 1, len(sizes), dtype=np.int32)
+        return pa.table({by: keys, "mass": pa.ListArray.from_arrays(starts, explained)})
+
+    kind = bags.schema[by].dataType.simpleString()
+    blocks = bags.join(model, "term").repartition(costly_step_width(bags), "block")
+    return blocks.groupBy("block").applyInArrow(explain, f"{by} {kind}, mass array<double>")
+
+
+def _fit(bags: DataFrame, k: int) -> tuple[DataFrame, list[float]]:
+    """Every ``term``'s ``mass`` in each theme, and the whole mass of each theme."""
+    luck = (F.pmod(F.xxhash64(F.lit(theme), "term"), 1000) / 1000 + 0.1 for theme in range(k))
+    totals = bags.groupBy("term").agg(F.sum("cnt").alias("total"))
+    start = totals.select("term", F.array(*(F.col("total") * each for each in luck)).alias("mass"))
+    model, measured = materialize_and_measure(start, sizes=_summed(k))
+    for _ in range(STEPS):
+        learned = _explained(bags, model, measured["sizes"], "term").groupBy("term").agg(_summed(k))
+        spent = model
+        model, measured = materialize_and_measure(learned, sizes=_summed(k))
+        release(spent)
+    return model, measured["sizes"]
+
+
+def _theme_words(model: DataFrame, sizes: Sequence[float]) -> DataFrame:
+    weights = F.zip_with("mass", F.lit(list(sizes)), F.try_divide)
+    entries = model.select(F.col("term").alias("word"), F.posexplode(weights).alias("topic", "weight"))
+    return top_rows(entries, ["topic"], [F.desc("weight"), "word"], WORDS_PER_THEME)
+
+
+def _artist_mixes(by_text: DataFrame, lyrics: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """The share of each artist's non-stop words that each theme explains."""
+    by_lyric = lyrics.join(materialize(by_text), "text").groupBy("lyricid").agg(_summed(k))
+    by_artist = links.join(materialize(by_lyric), "lyricid").groupBy("artist").agg(_summed(k))
+    whole = F.aggregate("mass", F.lit(0.0), lambda left, right: left + right).alias("whole")
+    parts = by_artist.select("artist", whole, F.posexplode("mass").alias("topic", "part"))
     return parts.withColumn("share", F.col("part") / F.col("whole"))
 
 
 def learn_themes(
-    store: Store, lyrics: DataFrame, links: DataFrame, vocabulary: Sequence[str], k: int = THEMES
+    store: Store, lyrics: DataFrame, links: DataFrame, stop_terms: DataFrame, k: int = THEMES
 ) -> None:
-    """Store each theme's words, and the mix of themes of every artist who uses a model word.
+    """Store each theme's words, and the mix of themes of every artist who uses a non-stop word.
 
-    A text is learned from once however often it was delivered, so that notices make no theme.
+    All such words and all texts take part. A text is learned from once however often it was
+    delivered, so that notices make no theme.
     """
+    lyrics = lyrics.withColumn("text", F.unhex(F.md5("lyrics")))
+    counts = count_terms(lyrics.select("text", "lyrics").distinct(), [1], ["text"])
+    bags, size = materialize_and_count(without_stop_terms(counts, stop_terms).drop("n"))
     words, mixes = store.empty(THEME_WORDS), store.empty(THEME_MIXES)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "tokens", "features")
-        split = lyrics.where(has_token("lyrics")).withColumn("tokens", tokens("lyrics"))
-        bags = materialize(
-            counter.transform(split).select("lyricid", "features", F.size("tokens").alias("length"))
-        )
-        different = bags.select("features").distinct()
-        texts, size = materialize_and_count(different.repartition(costly_step_width(bags)))
-        rate = min(1.0, max(TEXTS_PER_STEP / size, 1 / STEPS))
-        learner = LDA(k=k, maxIter=STEPS, subsamplingRate=rate, learningOffset=1.0, seed=SEED)
-        model = learner.fit(texts)
-        words, mixes = _theme_words(model, vocabulary), _artist_mixes(model, bags, links)
+    if size:
+        bags = bags.withColumn("block", F.pmod(F.xxhash64("text"), math.ceil(size / BLOCK_ROWS)))
+        model, sizes = _fit(bags, k)
+        words = _theme_words(model, sizes)
+        mixes = _artist_mixes(_explained(bags, model, sizes, "text"), lyrics, links, k)
     with store.atomic():
         store.replace(THEME_WORDS, words)
         store.replace(THEME_MIXES, mixes)

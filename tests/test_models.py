@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 
 from termlens.models import authorship, embeddings, styles, themes
+from termlens.operators.pagerank import ConvergenceError
 from termlens.operators.similarity import unit_vectors
+from termlens.plans.tables import STOP_TERMS
 from termlens.queries import models, sql
+from termlens.sources.scratch import materialize
 from tests.support import frame, links_frame, rows_of
 
 SUBJECTS = ("sea", "road", "night")
@@ -18,6 +21,11 @@ VOCABULARY = [word for words in WORDS.values() for word in words]
 SPRING, DECEMBER, CUT = datetime(2024, 4, 1), datetime(2024, 12, 1), date(2024, 11, 1)
 
 
+def spelled(number):
+    """A word of letters for every number."""
+    return str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Ninety lyrics on three subjects, each by the artist of that name, and some odd rows."""
@@ -46,6 +54,18 @@ def test_there_is_no_guess_without_a_training_example(spark, store):
     assert rows_of(guesses) == [("0", "ann", None)]
 
 
+def test_many_artists_who_share_a_vocabulary_are_told_apart(spark, store):
+    chance, rows, casts = random.Random(4), [], []
+    for artist in range(200):
+        own = [spelled(word) for word in chance.sample(range(400), 60)]
+        for added_at in [SPRING] * 20 + [DECEMBER]:
+            rows.append((str(len(rows)), " ".join(["the", *chance.choices(own, k=30)]), added_at))
+            casts.append([str(artist)])
+    authorship.train_and_guess(store, frame(spark, "lyrics", rows), links_frame(spark, casts), CUT)
+    assert store.read(authorship.GUESS_ACCURACY).first().accuracy > 0.9
+    assert store.read(authorship.WORD_VOTES).where("word = 'the'").isEmpty()
+
+
 def test_most_held_out_lyrics_of_the_catalogue_are_guessed(spark, medium_dir):
     held_out = models.guess_artist(spark, medium_dir).where("actual IS NOT NULL").collect()
     assert len(held_out) >= 50
@@ -84,9 +104,29 @@ def test_fewer_artists_than_styles(spark, store):
     assert dict(centres) == pytest.approx({"x": 0.6, "y": 0.8, "z": 1.0})
 
 
+def test_styles_that_do_not_settle_are_an_error(spark, store, monkeypatch):
+    monkeypatch.setattr(styles, "MAX_STEPS", 1)
+    rows = [("a", "x", 1.0), ("b", "y", 1.0)]
+    with pytest.raises(ConvergenceError):
+        styles.cluster_artists(store, frame(spark, "artist string, term string, weight double", rows), 1)
+
+
+def test_a_theme_of_the_rarest_words_is_found(spark, store):
+    chance, common = random.Random(6), [spelled(word) for word in range(10_500)]
+    texts = [" ".join(chance.sample(common, len(common))) for _ in range(6)]
+    texts += [" ".join(chance.sample(WORDS["sea"], 12)) for _ in range(5)]
+    lyrics = frame(spark, "lyrics", [(str(n), text) for n, text in enumerate(texts)])
+    links = links_frame(spark, [["crowd"]] * 6 + [["sailor"]] * 5)
+    themes.learn_themes(store, lyrics, links, store.empty(STOP_TERMS), k=3)
+    mix = themes.described_mixes(store).where("artist = 'sailor'").collect()
+    main = max(mix, key=lambda row: row.share)
+    assert main.share > 0.9
+    assert set(main.words) <= set(WORDS["sea"])
+
+
 def test_themes_recover_planted_subjects(spark, store, planted):
     lyrics, casts = planted
-    themes.learn_themes(store, lyrics, links_frame(spark, casts), VOCABULARY, k=6)
+    themes.learn_themes(store, lyrics, links_frame(spark, casts), store.empty(STOP_TERMS), k=6)
     shares = defaultdict(Counter)
     for row in themes.described_mixes(store).collect():
         shares[row.artist][set(row.words) <= set(WORDS[row.artist])] += row.share
@@ -102,8 +142,8 @@ def test_themes_of_the_catalogue_hold_no_stop_words(spark, small_dir, small_db):
 
 
 def test_nearest_words_share_their_subject(spark, planted):
-    pmi = embeddings.associations(planted[0], frame(spark, "term string", zip(VOCABULARY)))
-    nearest = embeddings.nearest_words(embeddings.word_vectors(pmi), k=3).collect()
+    vectors = embeddings.word_vectors(embeddings.associations(planted[0]))
+    nearest = embeddings.nearest_words(vectors.where(vectors.word.isin(VOCABULARY)), k=3).collect()
     assert Counter(row.word for row in nearest) == dict.fromkeys(VOCABULARY, 3)
     assert all(row.word[:-1] == row.neighbour[:-1] and row.word != row.neighbour for row in nearest)
 
@@ -123,8 +163,13 @@ def test_hashed_buckets_find_most_true_nearest_words(spark, monkeypatch):
     assert sum(row.cosine >= fifth[int(row.word)] - 1e-9 for row in found) > 0.9 * 5 * len(points)
 
 
-def test_words_of_the_catalogue_are_near_words_of_their_own_script(spark, medium_dir):
-    nearest = models.word_embeddings(spark, medium_dir)
+def test_words_of_the_catalogue_are_near_words_of_their_own_script(spark, medium_dir, medium_db):
+    nearest = materialize(models.word_embeddings(spark, medium_dir))
+    favourites = medium_db.sql(f"""{sql.ANALYSIS}
+        SELECT text FROM served INTERSECT
+        SELECT unnest(words) FROM (SELECT string_split(term, ' ') AS words FROM totals WHERE n = 2)
+        WHERE words[1] <> words[2]""")
+    assert set(favourites.fetchall()) <= set(rows_of(nearest.where("rnk = 5"), "word"))
     cyrillic = nearest.where(r"word RLIKE '^\\p{IsCyrillic}'").collect()
     assert len(cyrillic) > 100
     assert np.mean(["а" <= row.neighbour[0] <= "ё" for row in cyrillic]) > 0.9
