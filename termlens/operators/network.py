@@ -7,7 +7,7 @@ values travel from artists to casts and back, and pairs are listed only where th
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators import pagerank
@@ -19,6 +19,13 @@ from termlens.sources.scratch import materialize, materialize_and_count
 RANK_TOLERANCE = 0.0009
 # A search folds the levels that it has found into one table whenever it has this many.
 MAX_OPEN_LEVELS = 32
+# Neighbours in a larger cast than this are counted rather than listed. The result is the same.
+LISTED_CAST = 16
+
+
+def _signature(column: str) -> Column:
+    """A 128-bit aggregate that tells sets of distinct values apart."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), column)) for half in range(2)))
 
 
 def cast_members(links: DataFrame) -> DataFrame:
@@ -27,10 +34,9 @@ def cast_members(links: DataFrame) -> DataFrame:
     ``size`` is the cast's number of artists and ``lyrics`` the number of ids that have exactly
     this cast. Casts are told apart by a 128-bit signature of their names.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "artist")) for half in range(2)]
     casts = (
         links.groupBy("lyricid")
-        .agg(F.count("*").alias("size"), F.struct(*halves).alias("signature"))
+        .agg(F.count("*").alias("size"), _signature("artist").alias("signature"))
         .where(F.col("size") > 1)
         .groupBy("signature", "size")
         .agg(F.min("lyricid").alias("lyricid"), F.count("*").alias("lyrics"))
@@ -67,21 +73,31 @@ def collaborations(links: DataFrame) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """The exact number of ``neighbours`` of every artist in a cast.
 
-    An artist's largest cast counts by its size. Only the others are listed, to find those of their
-    members who are not in the largest.
+    Artists with the same large casts form a circle, and circles that share a cast count each other
+    by their sizes. Only small casts are listed, for the partners that no large cast has brought.
     """
-    members = members.select("cast", "artist", "size")
-    largest = materialize(top_rows(members, ["artist"], [F.desc("size"), "cast"], 1))
-    partners = members.select("cast", F.col("artist").alias("partner"))
+    is_large = F.col("size") > LISTED_CAST
+    large, small = (members.where(kind).select("cast", "artist") for kind in (is_large, ~is_large))
+    circles = materialize(large.groupBy("artist").agg(_signature("cast").alias("circle")))
+    seats = materialize(large.join(circles, "artist").groupBy("cast", "circle").count())
+    pairs = pairs_within(seats, "cast", "circle")
+    meetings = materialize(
+        seats.select("circle", F.col("circle").alias("other"), "count")
+        .union(pairs.select("a.circle", "b.circle", "b.count"))
+        .union(pairs.select("b.circle", "a.circle", "a.count"))
+        .distinct()
+    )
+    reach = meetings.groupBy("circle").agg((F.sum("count") - 1).alias("found"))
     further = (
-        members.join(largest.select("artist", F.col("cast").alias("largest")), "artist")
-        .where(F.col("cast") != F.col("largest"))
-        .join(partners, "cast")
-        .select("artist", "partner", F.col("largest").alias("cast"))
+        small.join(small.toDF("cast", "partner"), "cast")
+        .where(F.col("artist") != F.col("partner"))
+        .select("artist", "partner")
         .distinct()
-        .join(partners, ["cast", "partner"], "left_anti")
+        .join(circles, "artist", "left")
+        .join(circles.toDF("partner", "other"), "partner", "left")
+        .join(meetings, ["circle", "other"], "left_anti")
     )
-    found = largest.select("artist", (F.col("size") - 1).alias("found"))
+    found = circles.join(splittable(reach), "circle").select("artist", "found")
     found = found.union(further.select("artist", F.lit(1)))
     return found.groupBy("artist").agg(F.sum("found").alias("neighbours"))
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.sources.scratch import materialize, materialize_and_measure
+from termlens.sources.scratch import materialize, materialize_and_measure, release
 
 DAMPING = 0.85
 MAX_STEPS = 200
@@ -52,9 +52,11 @@ def solve(
     for _ in range(MAX_STEPS):
         inflows = send(state.select(*key, share)).select(*key, "inflow")
         together = state.unionByName(inflows, allowMissingColumns=True).groupBy(*key).agg(*gathered)
+        spent = state
         state, measured = materialize_and_measure(
             together.select(*key, "strength", *stepped), residual=residual
         )
+        release(spent)
         if (measured["residual"] or 0) <= tolerance * (1 - DAMPING):
             return state.select(*key, F.col("target").alias("centrality"))
     raise ConvergenceError(f"PageRank did not settle in {MAX_STEPS} steps")

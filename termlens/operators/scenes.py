@@ -1,91 +1,93 @@
-"""Close-knit scenes in the network of shared credits (Louvain method: Blondel et al., 2008)."""
+"""Close-knit scenes in the network of shared credits (Louvain method: Blondel et al., 2008).
+
+A lyric ties each of its artists to the others with a weight of 1 in all, so small casts tie more
+closely. The ties are never listed. They follow from how many ``heads`` of each cast a node or a
+scene holds, for casts of any size alike.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.groups import pairs_within, with_group_totals
+from termlens.operators.groups import with_group_totals
+from termlens.operators.joins import splittable
 from termlens.operators.network import cast_members
-from termlens.sources.scratch import materialize, materialize_and_measure
-
-# A larger cast is a compilation rather than a band. Its members are tied through one of them.
-MAX_BAND = 12
-# Merging ends with the first level that raises modularity by less than this.
-MIN_LEVEL_GAIN = 0.02
-# No split of any network scores lower.
-LEAST_MODULARITY = -0.5
+from termlens.sources.scratch import materialize, materialize_and_measure, release
+
+# Sweeping, and merging level by level, end once they raise modularity by less than this.
+MIN_GAIN = 0.01
 # Gains are compared at this many decimals, so that the order of summation cannot break a tie.
 GAIN_DECIMALS = 9
 
 
-def ties(links: DataFrame) -> DataFrame:
-    """The weighted ties from ``node`` to ``other``, both ways. Small casts tie more closely."""
-    members = cast_members(links).withColumn("weight", F.col("lyrics") / (F.col("size") - 1))
-    is_band = F.col("size") <= MAX_BAND
-    bands = pairs_within(members.where(is_band), "cast", "artist")
-    spokes = with_group_totals(members.where(~is_band), ["cast"], hub=F.min("artist"))
-    pairs = spokes.where(F.col("artist") != F.col("hub")).select("artist", "hub", "weight")
-    pairs = pairs.union(bands.select("a.artist", "b.artist", "a.weight"))
-    ways = F.explode(F.array(F.array("artist", "hub"), F.array("hub", "artist")))
-    directed = pairs.withColumn("way", ways).select(F.get("way", 0), F.get("way", 1), "weight")
-    return _summed(directed.toDF("node", "other", "weight"))
+class _Split:
+    """Nodes ``placed`` in scenes, each scene's ``heads`` in each cast, and the modularity."""
 
+    def __init__(self, members: DataFrame, placed: DataFrame, total: int) -> None:
+        self.placed = materialize(with_group_totals(placed, ["scene"], volume=F.sum("degree")))
+        shares = members.join(self.placed, "node").groupBy("cast", "lyrics", "tie", "scene", "volume")
+        heads = F.col("heads")
+        inside = F.col("tie") * heads * (heads - 1)
+        expected = F.col("volume") / total * F.col("lyrics") * heads
+        self.shares, measured = materialize_and_measure(
+            shares.agg(F.sum("heads").alias("heads")), surplus=F.sum(inside - expected)
+        )
+        self.modularity = round(measured["surplus"] / total, GAIN_DECIMALS)
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+    def release(self) -> None:
+        """Remove the split's scratch tables."""
+        release(self.placed, self.shares)
 
 
-def _sweep(edges: DataFrame, placed: DataFrame, total: float, *, upwards: bool) -> DataFrame:
-    """Move every node, all at once, to the neighbouring scene that raises modularity most.
+def _sweep(members: DataFrame, split: _Split, total: int, turn: int) -> DataFrame:
+    """Move every node, all at once, to the offered scene that raises modularity most.
 
-    In one sweep nodes move only to larger scenes, or only to smaller, so none just swap places.
+    Each cast offers its strongest scene and one drawn anew in every turn. Nodes move only to larger
+    scenes in even turns and only to smaller ones in odd turns, so none just swap places.
     """
-    volume = F.round(F.sum("degree"), GAIN_DECIMALS)
-    sized = with_group_totals(placed, ["scene"], volume=volume)
-    offers = sized.select("node", "scene", "volume").toDF("other", "offer", "offer_volume")
-    staying = placed.select("node", F.col("node").alias("other"), F.lit(0.0).alias("weight"))
-    pulls = (
-        edges.where(F.col("node") != F.col("other"))
-        .union(staying)
-        .join(offers, "other")
-        .groupBy("node", "offer", "offer_volume")
-        .agg(F.sum("weight").alias("pull"))
-        .join(sized, "node")
+    sign = F.lit(-1 if turn % 2 else 1).cast("bigint")
+    height = F.array(sign * F.col("volume"), sign * F.hash("scene")).alias("height")
+    offer = F.struct("heads", height, "scene", "volume")
+    offers = split.shares.groupBy("cast").agg(
+        F.max(offer).alias("strongest"),
+        F.min_by(offer, F.xxhash64(F.lit(turn), "cast", "scene")).alias("drawn"),
     )
-    degree, own = F.col("degree"), F.col("offer") == F.col("scene")
-    others = F.col("offer_volume") - F.when(own, degree).otherwise(0.0)
-    gain = F.round(F.col("pull") - degree * others / total, GAIN_DECIMALS)
-    offered, held = F.struct("offer_volume", "offer"), F.struct("volume", "scene")
+    is_own = F.col("offer.scene") == F.col("scene")
+    partners = F.col("offer.heads") - F.when(is_own, F.col("heads")).otherwise(0)
+    others = F.col("offer.volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    gain = F.sum(F.col("tie") * F.col("heads") * partners) - F.col("degree") / total * F.max(others)
     return (
-        pulls.where(offered >= held if upwards else offered <= held)
+        members.join(split.placed, "node")
+        .join(split.shares.select("cast", "scene", offer.alias("own")), ["cast", "scene"])
+        .join(splittable(offers), "cast")
+        .withColumn("offer", F.explode(F.array_distinct(F.array("own", "strongest", "drawn"))))
+        .where(F.col("offer.height") >= F.col("own.height"))
+        .groupBy("node", "degree", is_own.alias("stays"), F.col("offer.scene").alias("target"))
+        .agg(F.round(gain, GAIN_DECIMALS).alias("gain"))
         .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, own, "offer"))["offer"].alias("scene"))
+        .agg(F.max(F.struct("gain", "stays", "target"))["target"].alias("scene"))
     )
 
 
-def _alone(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with its ``degree``, in a ``scene`` of its own."""
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("scene", F.col("node"))
-
-
-def _improved(edges: DataFrame, placed: DataFrame, total: float) -> DataFrame:
-    """Sweep twice: to gather nodes, and to release those whom a hub drew out of their circle."""
-    placed = materialize(placed)
-    for upwards in (True, False):
-        placed = materialize(_sweep(edges, placed, total, upwards=upwards))
-    return placed
-
-
-def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
-    joined = rows.join(placed.select("node", "scene").toDF(column, "new_label"), column)
-    return joined.withColumn(column, F.col("new_label")).select(*rows.columns)
+def _improved(members: DataFrame, placed: DataFrame, total: int) -> _Split:
+    """Sweep, keeping what helps, until a sweep each way has gained next to nothing."""
+    best, gains = _Split(members, placed, total), []
+    for turn in count():
+        moved = materialize(_sweep(members, best, total, turn))
+        tried = _Split(members, moved, total)
+        release(moved)
+        gains.append(max(tried.modularity - best.modularity, 0))
+        best, worse = (tried, best) if gains[-1] else (best, tried)
+        worse.release()
+        if turn and sum(gains[-2:]) < MIN_GAIN:
+            return best
 
 
-def _modularity(edges: DataFrame, total: float) -> float:
-    """The modularity of the split in which every node of ``edges`` is one scene."""
-    inside = F.sum(F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0.0))
-    part = inside / total - F.pow(F.sum("weight") / total, 2)
-    return edges.groupBy("node").agg(part.alias("part")).agg(F.sum("part")).first()[0]
+def _alone(members: DataFrame) -> DataFrame:
+    """Every ``node`` with its ``degree``, in a ``scene`` of its own."""
+    degree = F.sum(F.col("lyrics") * F.col("heads")).alias("degree")
+    return members.groupBy("node").agg(degree).withColumn("scene", F.col("node"))
 
 
 def find_scenes(links: DataFrame) -> DataFrame:
@@ -94,18 +96,20 @@ def find_scenes(links: DataFrame) -> DataFrame:
     Scenes become the nodes of a smaller network, level by level, for as long as that pays. Then
     single artists may move once more. An artist who shares no lyric is a scene alone.
     """
-    artist_ties, measured = materialize_and_measure(ties(links), total=F.sum("weight"))
-    edges, artists, total = artist_ties, _alone(artist_ties), measured["total"]
-    modularity, gain = LEAST_MODULARITY, MIN_LEVEL_GAIN
-    while total and gain >= MIN_LEVEL_GAIN:
-        placed = _improved(edges, _alone(edges), total)
-        merged = _relabelled(_relabelled(edges, "node", placed), "other", placed)
-        edges = materialize(_summed(merged))
-        gain = _modularity(edges, total) - modularity
-        if gain >= 0:
-            artists, modularity = _relabelled(artists, "scene", placed), modularity + gain
+    tie = (F.col("lyrics") / (F.col("size") - 1)).alias("tie")
+    casts = cast_members(links).select(
+        "cast", "lyrics", tie, F.col("artist").alias("node"), F.lit(1).cast("bigint").alias("heads")
+    )
+    members, artists, total = casts, _alone(casts), casts.agg(F.sum("lyrics")).first()[0]
+    modularity, gain = -1.0, MIN_GAIN
+    while total and gain >= MIN_GAIN:
+        level = _improved(members, _alone(members), total)
+        merged = artists.join(level.placed.select("node", "scene").toDF("scene", "into"), "scene")
+        artists = merged.select("node", "degree", F.col("into").alias("scene"))
+        members = level.shares.drop("volume").withColumnRenamed("scene", "node")
+        modularity, gain = level.modularity, level.modularity - modularity
     if total:
-        artists = _improved(artist_ties, artists, total)
+        artists = _improved(casts, artists, total).placed
     labels = artists.select("node", "scene").toDF("artist", "label")
     named = with_group_totals(labels, ["label"], scene=F.min("artist"), members=F.count("*"))
     everyone = links.select("artist").distinct().join(named, "artist", "left")

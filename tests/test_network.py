@@ -98,6 +98,21 @@ def test_a_huge_cast_is_counted_without_listing_its_pairs(spark):
     assert artists_by_count == {2: 1, 59_999: 59_998, 60_000: 2}
 
 
+def test_huge_casts_that_overlap_are_counted_without_listing_their_pairs(spark):
+    crowd = [f"singer {n}" for n in range(90_000)]
+    casts = [crowd[:60_000], crowd[30_000:], [crowd[0], crowd[1], crowd[-1]]]
+    neighbours = network.neighbour_counts(network.cast_members(links_frame(spark, casts)))
+    artists_by_count = dict(neighbours.groupBy("neighbours").count().collect())
+    assert artists_by_count == {59_999: 59_997, 60_000: 2, 60_001: 1, 89_999: 30_000}
+
+
+def test_casts_of_any_size_hold_their_members_alike(spark):
+    casts = [[f"{size} {n:02}" for n in range(size)] for size in (12, 13, 40)]
+    crossings = [[small, large] for small, large in zip(casts[0], casts[1][1:], strict=True)]
+    found = scenes.find_scenes(links_frame(spark, casts * 15 + crossings))
+    assert rows_of(found) == [(artist, cast[0], len(cast)) for cast in casts for artist in cast]
+
+
 def test_artists_who_all_work_alone(spark):
     links = links_frame(spark, [["b"], ["a"]])
     assert rows_of(network.centrality(links)) == [("a", 0, 0.5), ("b", 0, 0.5)]
