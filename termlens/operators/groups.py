@@ -85,3 +85,33 @@ def pairs_within(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_R
     right = tiled.select(key, "facing", "tile", payload).toDF(*cell, "b").repartition(width, *cell)
     ordered = F.col("a")[member] < F.col("b")[member]
     return left.join(right, cell).where(ordered).select(key, "a", "b")
+
+
+def pairs_reaching(
+    rows: DataFrame, key: str, member: str, strength: str, floor: float, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Like ``pairs_within``, but only the pairs whose positive ``strength`` multiplies to ``floor``.
+
+    A group is tiled from strong to weak, and two tiles meet only if their strongest rows would.
+    """
+    ranked = number_rows(rows.withColumn("weakness", -F.col(strength)), [key], ["weakness", member])
+    tiled = ranked.withColumn("tile", F.floor((F.col("place") - 1) / tile_rows))
+    tops = tiled.where((F.col("place") - 1) % tile_rows == 0).select(key, "tile", strength)
+    tops = materialize(tops)
+    cell, width = [key, "tile_a", "tile_b"], costly_step_width(rows)
+    cells = (
+        tops.toDF(key, "tile_a", "top_a")
+        .join(tops.toDF(key, "tile_b", "top_b"), key)
+        .where(F.col("top_a") * F.col("top_b") >= floor)
+        .select(*cell)
+    )
+    payload = F.struct(*(name for name in rows.columns if name != key))
+    left, right = (
+        tiled.select(key, F.col("tile").alias(f"tile_{side}"), payload.alias(side))
+        .join(cells, [key, f"tile_{side}"])
+        .repartition(width, *cell)
+        for side in "ab"
+    )
+    a, b = F.col("a"), F.col("b")
+    is_wanted = (a[member] < b[member]) & (a[strength] * b[strength] >= floor)
+    return left.join(right, cell).where(is_wanted).select(key, "a", "b")

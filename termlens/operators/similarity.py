@@ -8,24 +8,28 @@ a tail of small length, and only heads are matched (prefix filtering: Bayardo et
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.operators.groups import pairs_within, top_rows
+from termlens.operators.groups import number_rows, pairs_reaching, pairs_within, top_rows
 from termlens.operators.joins import hot_key_join, lookup_table, stored_lookup_table
-from termlens.sources.scratch import materialize
+from termlens.sources.scratch import materialize, materialize_and_measure, release
 
 # Cosines are compared with a threshold at this many decimals.
 COSINE_DECIMALS = 9
 # Words are ordered in tiers by their number of users, this many tiers for every doubling.
 TIERS_PER_DOUBLING = 4
-# The exact search gives the tail this part of the threshold. The rest is what a pair's heads
-# must reach on their own, which rules out nearly all pairs that merely share a word.
-TAIL_PART = 0.75
+# The exact search leaves this part of the threshold to words that it does not match. The matched
+# ones must make up the rest, which rules out nearly all pairs that merely share a word.
+TAIL_PART = 0.85
 # The approximate search ignores a tail of this length, 9% of a vector's squared length.
 APPROXIMATE_TAIL = 0.3
-# It also splits the artists of a word into buckets of about this size, keeping its work linear.
+# It also splits the artists of a word into buckets of at most this size, keeping its work linear.
 BUCKET_ARTISTS = 256
+# Artists are dealt to buckets by this many of their heaviest words.
+LEADING_WORDS = 8
 # And it computes the true cosine of pairs whose heads match this well, relative to the last
 # pair that would make the artist's list.
 SHORTLIST_RATIO = 0.7
+# Neighbours of neighbours are tried until they replace no more than this share of all entries.
+SETTLED_SHARE = 0.02
 
 
 def unit_vectors(rows: DataFrame, value: str) -> DataFrame:
@@ -39,36 +43,30 @@ def unit_vectors(rows: DataFrame, value: str) -> DataFrame:
 
 
 def _heads(vectors: DataFrame, max_tail: float) -> DataFrame:
-    """The head entries of each vector, with the vector's ``size`` and its ``tail`` length."""
+    """The head entries of each vector, with the vector's ``size``.
+
+    ``rest`` is the length of the vector from the entry's tier on.
+    """
     tier = F.floor(F.log2(F.count("*")) * TIERS_PER_DOUBLING)
     tiered = vectors.join(lookup_table(vectors.groupBy("term").agg(tier.alias("tier"))), "term")
     from_common = Window.partitionBy("artist").orderBy(F.desc("tier"))
-    in_tail = F.col("rest") < max_tail
-    cuts = (
+    rests = (
         tiered.groupBy("artist", "tier")
         .agg(F.sum(F.pow("weight", 2)).alias("mass"), F.count("*").alias("size"))
         .withColumn("rest", F.sqrt(F.sum("mass").over(from_common)))
-        .groupBy("artist")
-        .agg(
-            F.max(F.when(~in_tail, F.col("tier"))).alias("last_tier"),
-            F.max(F.when(in_tail, F.col("rest")).otherwise(0.0)).alias("tail"),
-            F.sum("size").alias("size"),
-        )
+        .withColumn("size", F.sum("size").over(Window.partitionBy("artist")))
+        .where(F.col("rest") >= max_tail)
     )
-    heads = tiered.join(lookup_table(cuts), "artist").where(F.col("tier") <= F.col("last_tier"))
-    return materialize(heads.select("term", "artist", "weight", "tail", "size"))
+    heads = tiered.join(lookup_table(rests), ["artist", "tier"])
+    return materialize(heads.select("term", "artist", "weight", "rest", "size"))
 
 
-def _head_matches(heads: DataFrame, key: str) -> DataFrame:
-    """For artists whose heads meet under a key: that part of their cosine, and the longer tail."""
-    return (
-        pairs_within(heads, key, "artist")
-        .groupBy(F.col("a.artist").alias("artist_a"), F.col("b.artist").alias("artist_b"))
-        .agg(
-            F.sum(F.col("a.weight") * F.col("b.weight")).alias("matched"),
-            F.max(F.greatest("a.tail", "b.tail")).alias("tail"),
-            F.bool_or(F.col("a.size") <= F.col("b.size")).alias("a_is_shorter"),
-        )
+def _matches(meetings: DataFrame) -> DataFrame:
+    """For artists who meet on some words: the part of their cosine that those words make."""
+    pair = F.col("a.artist").alias("artist_a"), F.col("b.artist").alias("artist_b")
+    return meetings.groupBy(*pair).agg(
+        F.sum(F.col("a.weight") * F.col("b.weight")).alias("matched"),
+        F.bool_or(F.col("a.size") <= F.col("b.size")).alias("a_is_shorter"),
     )
 
 
@@ -95,15 +93,23 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
+def word_meetings(vectors: DataFrame, floor: float) -> DataFrame:
+    """Two artists for each shared word from which on their vectors could still add ``floor``.
+
+    They can add no more than the product of their remaining lengths (Anastasiu and Karypis, 2014).
+    """
+    return pairs_reaching(_heads(vectors, floor), "term", "artist", "rest", floor)
+
+
 def similar_pairs(vectors: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Exactly the pairs of unit vectors whose cosine reaches a positive threshold.
 
-    Whatever two vectors share outside both heads lies in the tail that starts first, and adds no
-    more than that tail's length. Pairs that fall short even so are never completed.
+    The words on which two artists do not meet add less than the floor in all. Pairs that fall short
+    even with that are never completed.
     """
-    matches = _head_matches(_heads(vectors, TAIL_PART * threshold), "term")
-    slack = 10.0**-COSINE_DECIMALS
-    possible = matches.where(F.col("matched") + F.col("tail") >= threshold - slack)
+    floor, slack = TAIL_PART * threshold, 10.0**-COSINE_DECIMALS
+    matches = _matches(word_meetings(vectors, floor))
+    possible = matches.where(F.col("matched") + floor >= threshold - slack)
     return _cosines(possible, vectors).where(F.round("cosine", COSINE_DECIMALS) >= threshold)
 
 
@@ -130,13 +136,54 @@ def _fallback_pairs(vectors: DataFrame, well_matched: DataFrame, k: int) -> Data
     )
 
 
+def _bucketed(heads: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Cut the artists of each word into buckets of those who are likely to be near each other.
+
+    They go by where the word stands among their heaviest words, and then by those words.
+    """
+    heaviest = top_rows(vectors, ["artist"], [F.desc("weight"), "term"], LEADING_WORDS)
+    leading = F.sort_array(F.collect_list(F.struct("rnk", "term")))["term"].alias("leading")
+    described = heads.join(heaviest.groupBy("artist").agg(leading), "artist")
+    standing = F.array_position(F.array_append("leading", F.col("term")), F.col("term"))
+    described = described.withColumn("standing", standing)
+    placed = number_rows(described, ["term"], ["standing", "leading", "artist"])
+    bucket = F.xxhash64("term", F.floor((F.col("place") - 1) / BUCKET_ARTISTS))
+    return placed.select(bucket.alias("bucket"), "artist", "weight", "size")
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    return top_rows(candidates, ["artist"], [F.desc("cosine"), "neighbour"], k)
+
+
+def _refined(nearest: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Try the neighbours of neighbours until the lists settle (Dong et al., 2011)."""
+    columns = ["artist", "neighbour", "cosine"]
+    while True:
+        steps = nearest.select("artist", "neighbour")
+        adjacent = steps.union(steps.select("neighbour", "artist")).toDF("artist", "via")
+        pairs = (
+            adjacent.join(steps.toDF("via", "other"), "via")
+            .where(F.col("artist") != F.col("other"))
+            .select(F.least("artist", "other"), F.greatest("artist", "other"), F.lit(True))
+            .toDF("artist_a", "artist_b", "a_is_shorter")
+        )
+        tried = _both_ways(_cosines(pairs.distinct(), vectors)).select(*columns, F.lit(True))
+        known = nearest.select(*columns, F.lit(False).alias("is_new"))
+        merged = known.union(tried).groupBy("artist", "neighbour")
+        merged = merged.agg(F.max("cosine").alias("cosine"), F.bool_and("is_new").alias("is_new"))
+        spent = nearest
+        nearest, measured = materialize_and_measure(
+            _best(merged, k), replaced=F.count_if("is_new"), entries=F.count("*")
+        )
+        release(spent)
+        if measured["replaced"] <= SETTLED_SHARE * measured["entries"]:
+            return nearest
+
+
 def nearest_neighbours(vectors: DataFrame, k: int = 5) -> DataFrame:
     """Approximately the ``k`` nearest other artists of each artist, with their true cosines."""
-    heads = _heads(vectors, APPROXIMATE_TAIL)
-    buckets = heads.groupBy("term").agg(F.ceil(F.count("*") / BUCKET_ARTISTS).alias("buckets"))
-    bucket = F.xxhash64("term", F.pmod(F.xxhash64("term", "artist"), "buckets"))
-    bucketed = heads.join(lookup_table(buckets), "term").withColumn("bucket", bucket)
-    matches = _both_ways(materialize(_head_matches(bucketed.drop("term", "buckets"), "bucket")))
+    bucketed = _bucketed(_heads(vectors, APPROXIMATE_TAIL), vectors)
+    matches = _both_ways(materialize(_matches(pairs_within(bucketed, "bucket", "artist"))))
 
     best = top_rows(matches, ["artist"], [F.desc("matched"), "neighbour"], k)
     bar = (SHORTLIST_RATIO * F.col("matched")).alias("bar")
@@ -149,6 +196,5 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("artist_a", "artist_b")
         .agg(F.bool_or("a_is_shorter").alias("a_is_shorter"))
     )
-    cosines = _both_ways(_cosines(pairs, vectors))
-    nearest = top_rows(cosines, ["artist"], [F.desc("cosine"), "neighbour"], k)
-    return nearest.select("artist", "rnk", "neighbour", "cosine")
+    nearest = materialize(_best(_both_ways(_cosines(pairs, vectors)), k))
+    return _refined(nearest, vectors, k).select("artist", "rnk", "neighbour", "cosine")

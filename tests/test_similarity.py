@@ -4,10 +4,12 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from termlens.operators import phrases, similarity, spelling
 from termlens.queries import network as queries
+from termlens.sources.scratch import materialize
 from tests.support import frame, plain_counts, rows_of
 
 
@@ -48,6 +50,26 @@ def test_no_similar_pair_is_missed(vectors, threshold):
     assert found == pytest.approx(expected)
 
 
+def test_dissimilar_artists_who_share_a_head_word_do_not_meet(spark):
+    rows = [(str(n), "shared", 0.5) for n in range(3000)] + [("devotee", "shared", 1.0)]
+    rows += [(str(n), f"own {n}", 0.75**0.5) for n in range(3000)]
+    table = frame(spark, "artist string, term string, weight double", rows)
+    assert similarity.word_meetings(table, similarity.TAIL_PART * 0.3).count() == 3000
+
+
+@pytest.mark.parametrize(("artists", "used", "words"), [(2000, 8, 30), (4000, 12, 60)])
+def test_nearest_neighbours_when_every_word_is_crowded(spark, artists, used, words):
+    chance = np.random.default_rng(5)
+    points = chance.lognormal(size=(artists, words))
+    points *= chance.random(points.shape).argsort(axis=1) < used
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(str(artist), str(word), points[artist, word]) for artist, word in np.argwhere(points)]
+    table = materialize(frame(spark, "artist string, term string, weight double", rows))
+    fifth = np.partition(points @ points.T, -6, axis=1)[:, -6]
+    found = similarity.nearest_neighbours(table).collect()
+    assert sum(row.cosine >= fifth[int(row.artist)] - 1e-6 for row in found) >= 0.8 * 5 * artists
+
+
 def _recall(nearest, cosines):
     """Check that the lists are full, ordered and true, and return the share of true neighbours."""
     true, listed = defaultdict(dict), defaultdict(list)
