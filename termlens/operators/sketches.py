@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.operators.counts import count_terms
 from termlens.operators.credits import attribute
 from termlens.operators.ranking import top_terms
 from termlens.operators.terms import term_rows
@@ -32,11 +31,20 @@ def _lane() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES))
 
 
+def _some_terms(occurrences: DataFrame, slots: int) -> DataFrame:
+    """For each length, one term that occurs from each of so many hash slots, and its total."""
+    hashed = occurrences.withColumn("hash", F.xxhash64("term"))
+    picked = hashed.groupBy("n", F.pmod("hash", slots)).agg(F.min("hash").alias("hash"))
+    found = hashed.join(F.broadcast(picked), ["n", "hash"], "left_semi")
+    return found.groupBy("n", "term").agg(F.count("*").alias("estimate"))
+
+
 def heavy_terms(docs: DataFrame, ns: Sequence[int], k: int) -> DataFrame:
     """About the ``k`` most frequent terms of each length, with an ``estimate`` of each total.
 
     A sketch names only terms that stand out from its error. If fewer than ``k`` do, as in a tiny
-    or a perfectly flat vocabulary, the terms are counted exactly instead.
+    or a perfectly flat vocabulary, all others are equally good. The free places then go to
+    arbitrary terms, and only those are counted.
     """
     tracked = F.lit(FREQUENT_ITEMS_TRACKED)
     best = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))
@@ -51,7 +59,8 @@ def heavy_terms(docs: DataFrame, ns: Sequence[int], k: int) -> DataFrame:
     )
     if found == k * len(ns):
         return sketched
-    return top_terms(count_terms(docs, ns), ["n"], "cnt", k).drop("rnk").toDF(*sketched.columns)
+    fillers = _some_terms(term_rows(docs, ns), k).join(sketched, ["n", "term"], "left_anti")
+    return top_terms(sketched.union(fillers), ["n"], "estimate", k).drop("rnk")
 
 
 def vocabulary_sizes(lyrics: DataFrame, links: DataFrame, ns: Sequence[int]) -> DataFrame:
