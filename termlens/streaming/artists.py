@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termlens.operators.credits import link_mentions
 from termlens.operators.updates import artist_count_changes
 from termlens.plans.catalogue import Catalogue
 from termlens.plans.links import add_links
 from termlens.plans.tables import ARTIST_COUNTS, LINKS, LYRICS
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
-from termlens.streaming.runner import Runner, first_sightings
+from termlens.streaming.runner import Runner
 
 
 def link_arriving_credits(
     runner: Runner, credits_path: str, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Append every link to the link table when the stream first sees it."""
-    links = first_sightings(link_mentions(runner.read("credits", credits_path), settings))
-    return runner.start("links", links, lambda batch: runner.store.append(LINKS, batch))
+    """Append every link that the link table lacks, whether a stream or a build has filled it."""
+
+    def apply(batch: DataFrame) -> None:
+        add_links(runner.store, materialize(batch, runner.store.spark), settings)
+
+    return runner.start("links", runner.read("credits", credits_path), apply)
 
 
 def count_arriving_lyrics(
@@ -28,7 +30,8 @@ def count_arriving_lyrics(
     """Keep artist counts current from a stream of texts and a stream of credits.
 
     Any text may gain an artist at any time, so a stream-stream join would hold the catalogue as
-    state, a hot id in one partition. Here both sides wait in stored tables instead.
+    state, a hot id in one partition. Here both sides wait in stored tables instead. Those are
+    sorted by id, so a small batch reads only the pages that hold its ids.
     """
     store = runner.store
 

@@ -2,17 +2,20 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from termlens.sources.datasets import SCHEMAS
 from termlens.sources.scratch import scratch_scope
-from termlens.sources.sizes import SHUFFLE_SETTING, shuffle_width
+from termlens.sources.sizes import SHUFFLE_SETTING
 from termlens.sources.store import Store
 
 POLL_SECONDS = 5
+# The copies of a row are thinned out in this many places before they meet.
+THINNING_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,21 @@ class Runner:
     batch_bytes: int = 256 * 1024**3
     state_partitions: int | None = None
 
+    @cached_property
+    def _session(self) -> SparkSession:
+        """A copy of the store's session, so that sizing the state touches no other job."""
+        shared, own = self.store.spark.conf, self.store.spark.newSession()
+        for setting, value in shared.getAll.items():
+            if shared.isModifiable(setting):
+                own.conf.set(setting, value)
+        if self.state_partitions:
+            own.conf.set(SHUFFLE_SETTING, self.state_partitions)
+        return own
+
     def reader(self) -> DataStreamReader:
         """A reader of arriving files."""
         options = {"maxBytesPerTrigger": self.batch_bytes, "recursiveFileLookup": True}
-        return self.store.spark.readStream.options(**options)
+        return self._session.readStream.options(**options)
 
     def read(self, table: str, path: str) -> DataFrame:
         """The Parquet files arriving at a path, with the declared schema of an input table."""
@@ -70,13 +84,7 @@ class Runner:
                 apply(batch)
                 self.store.set_note(applied, number)
 
-        writer = self.writer(name, stream).outputMode("update").foreachBatch(apply_once)
-        conf, usual = self.store.spark.conf, shuffle_width(stream)
-        conf.set(SHUFFLE_SETTING, self.state_partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            conf.set(SHUFFLE_SETTING, usual)
+        return self.writer(name, stream).outputMode("update").foreachBatch(apply_once).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -93,14 +101,7 @@ def await_all(*queries: StreamingQuery) -> None:
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch where it first appears, however late its repeats.
 
-    Unlike ``dropDuplicates``, an aggregate merges the copies of a row before the shuffle. The
-    current time is fixed per batch, also on a replay, so a row is new while its first and last
-    sighting are the same.
+    The first step spreads the copies of a hot row over many tasks, and lets only a few through.
     """
-    return (
-        stream.withColumn("seen", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    laned = stream.withColumn("lane", F.spark_partition_id() % THINNING_LANES)
+    return laned.dropDuplicates().drop("lane").dropDuplicates()

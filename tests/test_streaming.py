@@ -72,6 +72,14 @@ def test_links_appear_once_wherever_the_stream_stops(spark, store, inbox):
     assert rows_of(links) == [("1", "ann"), ("1", "bo"), ("2", "ann")]
 
 
+def test_links_that_a_build_has_stored_are_not_doubled(spark, store, inbox):
+    credits = inbox("credits")
+    Catalogue(store).load(credits=frame(spark, "credits", [credit("1", "Ann")]))
+    credits.receive(credit("1", "ANN", "Bo"))
+    links = run(store, artists.link_arriving_credits, credits.path).read(tables.LINKS)
+    assert rows_of(links) == [("1", "ann"), ("1", "bo")]
+
+
 def test_texts_and_credits_meet_in_either_order(spark, store, inbox):
     lyrics, credits = inbox("lyrics"), inbox("credits")
     job = artists.count_arriving_lyrics, lyrics.path, credits.path
