@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termlens import queries
-from termlens.plans import serving, tables
+from termlens.plans import reads, serving, tables
 from termlens.plans.build import Build
 from termlens.plans.catalogue import Catalogue
 from termlens.plans.ingest import BadLineError
@@ -34,6 +34,10 @@ USER_FAULTS = (
     MissingTableError,
     StaleStageError,
 )
+FOLDERS_NOTE = (
+    "Only a table in one folder can be read as it lies. Further folders hold changes,"
+    " such as signed differences or replaced groups: read those tables through termlens."
+)
 SETTINGS = ("--ns", "--stop-k", "--top-k", "--min-total", "--factor", "--ascii-names")
 BUILD = ("--store", "--refresh", "--strict", *SETTINGS)
 STREAM = ("--store", "--every")
@@ -46,6 +50,7 @@ OPTIONS = {
     "--updates": {"required": True, "help": "location of the files of changed texts"},
     "--lyric-updates": {"help": "Parquet table of added, corrected and withdrawn texts"},
     "--credit-updates": {"help": "Parquet table of later credits"},
+    "--delivery": {"type": int, "help": "number to record for the artists that credits touch"},
     "--refresh": {"action": "store_true", "help": "recompute stages that could be reused"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
@@ -62,6 +67,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
     "name": {},
+    "keys": {"nargs": "+"},
 }
 COMMANDS: list[tuple[Handler, tuple[str, ...]]] = []
 
@@ -121,7 +127,7 @@ def score_artists(spark: SparkSession, args: argparse.Namespace) -> None:
     _run_build(spark, args, Build.score_artists)
 
 
-@command("--store", "--lyric-updates", "--credit-updates", *SETTINGS)
+@command("--store", "--lyric-updates", "--credit-updates", "--delivery", *SETTINGS)
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply later changes to the stored texts, links, counts and lists."""
     changes = {
@@ -129,7 +135,7 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
         for name in ("lyric_updates", "credit_updates")
         if (path := getattr(args, name))
     }
-    Catalogue(Store(spark, args.store), _settings(args)).update(**changes)
+    Catalogue(Store(spark, args.store), _settings(args)).update(**changes, delivery=args.delivery)
 
 
 @command("--store", "name")
@@ -138,6 +144,23 @@ def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     print(serving.look_up(Store(spark, args.store), args.name))
 
 
+def _print_rows(rows: DataFrame) -> None:
+    for row in rows.toLocalIterator():
+        print(json.dumps(row.asDict(), ensure_ascii=False))
+
+
+@command("--store", "keys")
+def artist_terms(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the count and score of every term of some artists, as JSON lines."""
+    _print_rows(reads.artist_terms(Store(spark, args.store), args.keys))
+
+
+@command("--store", "keys")
+def term_totals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the corpus totals of some terms, as JSON lines."""
+    _print_rows(reads.term_totals(Store(spark, args.store), args.keys))
+
+
 @command("--store")
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store all profiles as a table and as JSON lines, and print the folder of those."""
@@ -151,7 +174,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 def locations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders of every stored table, and those that are no longer used."""
     store = Store(spark, args.store)
-    print(json.dumps({"tables": store.locations(), "unused": store.unused_locations()}, indent=2))
+    found = {"tables": store.locations(), "unused": store.unused_locations(), "note": FOLDERS_NOTE}
+    print(json.dumps(found, indent=2))
 
 
 @command("--lyrics", *STREAM, *SETTINGS)

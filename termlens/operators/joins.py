@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.sources.scratch import materialize_and_measure
-from termlens.sources.sizes import input_bytes, shuffle_width
+from termlens.sources.sizes import input_bytes, is_small, shuffle_width
 
 # The largest hash table that is broadcast, and the largest that one task builds for itself.
 BROADCAST_BYTES = 64 * 1024**2
@@ -19,6 +19,8 @@ TASK_TABLE_BYTES = 64 * 1024**2
 TINY_INPUT_BYTES = 10 * 1024**2
 # What a hash table spends on a row beyond its fields, and on each field beyond its text.
 ROW_BYTES, FIELD_BYTES = 32, 8
+# Up to this many keys are handed to a scan as a filter. More are joined.
+MAX_PUSHED_KEYS = 4096
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -80,3 +82,15 @@ def hot_key_join(
     """
     left, right = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, per_key))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in ``wanted``.
+
+    A few keys become a filter, with which a table sorted by them reads only the pages touched.
+    More are joined, and while they fit a broadcast the table is scanned but not shuffled.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    if not is_small(table) and len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+        return table.where(F.col(key).isin([value for (value,) in few]))
+    return hot_key_join(table, lookup_table(keys), [key], "left_semi").select(*table.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.scores import share_score
-from termlens.operators.joins import lookup_table, stored_lookup_table
+from termlens.operators.joins import stored_lookup_table
 from termlens.settings import DEFAULTS, Settings
 
 # The term comes first because a sort compares only the first column quickly.
@@ -32,5 +32,5 @@ def with_totals_and_scores(
 def with_scores(counts: DataFrame, totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``score`` alone. Rare terms score 0 anyway, so their totals are not joined."""
     score = share_score(F.col("cnt"), F.col("total"), settings)
-    joined = counts.join(lookup_table(frequent_terms(totals, settings)), TERM_KEY, "left")
+    joined = counts.join(stored_lookup_table(frequent_terms(totals, settings)), TERM_KEY, "left")
     return joined.select(*counts.columns, score.alias("score"))

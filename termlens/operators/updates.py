@@ -11,25 +11,19 @@ from pyspark.sql import functions as F
 
 from termlens.operators.counts import artist_counts, corpus_counts
 from termlens.operators.groups import top_rows
-from termlens.operators.joins import hot_key_join, lookup_table
+from termlens.operators.joins import hot_key_join, lookup_table, rows_with_keys
 
 LINK_KEY = ["lyricid", "artist"]
 
 
 def rows_of_ids(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of a large table whose ``lyricid`` occurs in ``changes``.
-
-    As long as the changes are few, the large table is scanned but not shuffled.
-    """
-    return hot_key_join(table, _ids(changes), ["lyricid"], "left_semi")
+    """The rows of a large table whose ``lyricid`` occurs in ``changes``."""
+    return rows_with_keys(table, changes, "lyricid")
 
 
 def _rows_of_other_ids(table: DataFrame, changes: DataFrame) -> DataFrame:
-    return hot_key_join(table, _ids(changes), ["lyricid"], "left_anti")
-
-
-def _ids(changes: DataFrame) -> DataFrame:
-    return lookup_table(changes.select("lyricid").distinct())
+    ids = lookup_table(changes.select("lyricid").distinct())
+    return hot_key_join(table, ids, ["lyricid"], "left_anti")
 
 
 def unseen_links(links: DataFrame, known: DataFrame) -> DataFrame:

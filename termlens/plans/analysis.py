@@ -25,11 +25,14 @@ class Analysis:
         count_corpus: Callable[[], DataFrame],
         group: str,
         settings: Settings,
+        *,
+        counts_are_stored: bool = False,
     ) -> None:
         self.group = group
         self.settings = settings
         self._count_groups = count_groups
         self._count_corpus = count_corpus
+        self._counts_are_stored = counts_are_stored
 
     @classmethod
     def of_catalogue(
@@ -57,6 +60,7 @@ class Analysis:
             lambda: sum_counts(by_group).withColumnRenamed("cnt", "total"),
             group,
             settings,
+            counts_are_stored=True,
         )
 
     @cached_property
@@ -87,8 +91,8 @@ class Analysis:
     @cached_property
     def lists(self) -> DataFrame:
         """All top lists of every group: by count and by score, with and without stop terms."""
-        k = self.settings.top_k
-        return ranking.top_lists(self.scores, self.stop_terms, k, group=self.group)
+        k, stored = self.settings.top_k, self._counts_are_stored
+        return ranking.top_lists(self.scores, self.stop_terms, k, group=self.group, stored=stored)
 
     @property
     def served_entries(self) -> DataFrame:

@@ -122,4 +122,4 @@ class Build:
 
     def _upsert_lists(self, rows: DataFrame, stop_terms: DataFrame, metric: str) -> DataFrame:
         lists = top_lists(rows, stop_terms, self.settings.top_k, metrics=[metric], stored=True)
-        return metric_lists(upsert_lists(self.store, lists), metric)
+        return metric_lists(upsert_lists(self.store, lists, by=["artist", "metric"]), metric)

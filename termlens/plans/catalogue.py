@@ -2,7 +2,8 @@
 
 An update counts only the texts that it changes. Loaded texts are never rewritten: revisions are
 stored beside them and applied on reading. Counts take signed differences, which the store adds up
-on reading and compacts now and then; a row whose count comes to zero is gone.
+on reading and compacts now and then; a row whose count comes to zero is gone. Credits alone change
+neither totals nor stop terms, so they renew only the artists who gain a lyric.
 """
 
 from collections.abc import Collection
@@ -10,11 +11,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlens.functions.scores import COUNT, TFIDF
 from termlens.operators import updates
+from termlens.operators.counts import artist_counts
+from termlens.operators.joins import rows_with_keys, stored_lookup_table
 from termlens.operators.ranking import top_lists
+from termlens.operators.scoring import with_scores
 from termlens.plans import tables
 from termlens.plans.links import add_links, replace_links
-from termlens.plans.serving import replace_lists
+from termlens.plans.serving import replace_lists, upsert_lists
 from termlens.plans.stages import Stages, current_lyrics
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize, scratch_scope
@@ -48,30 +53,53 @@ class Catalogue:
         if tables.ARTIST_COUNTS in wanted:
             self._stages.artist_counts()
 
+    def score(self) -> DataFrame:
+        """Store the score of every counted row, unless that is current, and return the scores."""
+        return self._stages.artist_scores()
+
     def publish_lists(self) -> DataFrame:
         """Rank all artists' lists anew. One changed total or stop term can move any of them."""
-        scores, stop_terms = self._stages.scored_counts(), self._stages.stop_terms()
-        return replace_lists(self.store, top_lists(scores, stop_terms, self.settings.top_k))
+        return replace_lists(self.store, self._lists(self._stages.scored_counts()))
 
     def update(
-        self, lyric_updates: DataFrame | None = None, credit_updates: DataFrame | None = None
+        self,
+        lyric_updates: DataFrame | None = None,
+        credit_updates: DataFrame | None = None,
+        delivery: int | None = None,
     ) -> None:
         """Apply changes to texts and links, and to the counts and lists that the store has.
 
-        All tables change together or not at all, and changes applied before have no effect.
+        Stored scores follow new credits, but changed texts retire them until ``score`` is called.
+        A ``delivery`` number is recorded as the revision of the artists who gain a lyric. All
+        tables change together or not at all, and changes applied before have no effect.
         """
-        counted = [table for table in COUNT_TABLES if self.store.has(table)]
+        store = self.store
+        counted = [table for table in COUNT_TABLES if store.has(table)]
         for table in counted:
             self._stages.require(table)
-        before = self._input_versions()
-        with scratch_scope(), self.store.atomic():
-            old_texts = current_lyrics(self.store) if counted else None
+        texts_before, links_before = map(store.version, (tables.REVISIONS, tables.LINKS))
+        with scratch_scope(), store.atomic():
+            old_texts = current_lyrics(store) if counted else None
             revisions = self._add_revisions(lyric_updates)
-            links = self._add_links(credit_updates)
-            if counted and self._input_versions() != before:
+            links = self._add_links(credit_updates, delivery)
+            if counted and store.version(tables.REVISIONS) != texts_before:
                 self._adjust_counts(counted, old_texts, revisions, links)
-                if self.store.has(tables.TOP_TERMS):
+                if store.has(tables.TOP_TERMS):
                     self.publish_lists()
+            elif tables.ARTIST_COUNTS in counted and store.version(tables.LINKS) != links_before:
+                self._renew_artists(old_texts, links)
+
+    def ranked_scores(self) -> DataFrame:
+        """The stored scores, their places in the served lists, and each artist's ``revision``."""
+        key = ["artist", "n", "term"]
+        places = (
+            F.max(F.when(F.col("metric") == metric, F.col("rnk"))).alias(name)
+            for metric, name in ((COUNT, "count_rnk"), (TFIDF, "score_rnk"))
+        )
+        listed = self.store.read(tables.TOP_TERMS).where("nontrivial").groupBy(*key).agg(*places)
+        ranked = self.store.read(tables.ARTIST_SCORES).join(stored_lookup_table(listed), key, "left")
+        revisions = stored_lookup_table(self.store.read_or_empty(tables.ARTIST_REVISIONS))
+        return ranked.join(revisions, "artist", "left").fillna({"revision": 0})
 
     def lyrics_with_origin(self) -> DataFrame:
         """The current texts, each marked as kept, replaced or inserted since the load."""
@@ -85,16 +113,9 @@ class Catalogue:
     def counts_with_delta(self, table: Table) -> DataFrame:
         """A count table, with the ``delta`` that the last update to change it made to each row."""
         *key, value = table.columns
-        delta = F.when(F.col("latest"), F.col(value)).otherwise(0)
-        return (
-            self.store.read_appended(table)
-            .groupBy(*key)
-            .agg(F.sum(value).alias(value), F.sum(delta).alias("delta"))
-            .where(F.col(value) != 0)
-        )
-
-    def _input_versions(self) -> list[str]:
-        return [self.store.version(table) for table in (tables.REVISIONS, tables.LINKS)]
+        latest = self.store.read_appended(table).where("latest")
+        deltas = stored_lookup_table(latest.select(*key, F.col(value).alias("delta")))
+        return self.store.read(table).join(deltas, key, "left").fillna({"delta": 0})
 
     def _add_revisions(self, lyric_updates: DataFrame | None) -> DataFrame:
         if lyric_updates is None:
@@ -107,10 +128,35 @@ class Catalogue:
         in_force = self.store.read_or_empty(tables.REVISIONS)
         return self.store.append(tables.REVISIONS, updates.newer_revisions(lyric_updates, in_force))
 
-    def _add_links(self, credit_updates: DataFrame | None) -> DataFrame | None:
-        if credit_updates is None:
+    def _add_links(self, credits: DataFrame | None, delivery: int | None) -> DataFrame | None:
+        if credits is None:
             return None
-        return add_links(self.store, credit_updates, self.settings)
+        added = add_links(self.store, credits, self.settings)
+        if delivery is not None:
+            touched = added.select("artist", F.lit(delivery).alias("revision")).distinct()
+            self.store.append(tables.ARTIST_REVISIONS, touched, replacing=["artist"])
+        return added
+
+    def _lists(self, scores: DataFrame) -> DataFrame:
+        return top_lists(scores, self._stages.stop_terms(), self.settings.top_k, stored=True)
+
+    def _renew_artists(self, texts: DataFrame, added_links: DataFrame) -> None:
+        """Count the texts that artists have gained, and score and rank only those artists."""
+        store, was_scored = self.store, self._stages.is_current(tables.ARTIST_SCORES)
+        gained = updates.rows_of_ids(texts, added_links)
+        store.append(tables.ARTIST_COUNTS, artist_counts(gained, added_links, self.settings.ns))
+        self._stages.mark_current(tables.ARTIST_COUNTS)
+        if not was_scored:
+            store.forget(tables.ARTIST_SCORES)
+            if not store.has(tables.TOP_TERMS):
+                return
+        counts = rows_with_keys(store.read(tables.ARTIST_COUNTS), added_links, "artist")
+        scores = materialize(with_scores(counts, store.read(tables.CORPUS_COUNTS), self.settings))
+        if was_scored:
+            store.append(tables.ARTIST_SCORES, scores, replacing=["artist"])
+            self._stages.mark_current(tables.ARTIST_SCORES)
+        if store.has(tables.TOP_TERMS):
+            upsert_lists(store, self._lists(scores), by=["artist", "metric"])
 
     def _adjust_counts(
         self,

@@ -1,5 +1,7 @@
 """Jobs that write and read the tables behind the search page."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from termlens.functions.scores import COUNT
 from termlens.functions.text import lowercase
 from termlens.operators import lookups, profiles, vectors
 from termlens.operators.counts import artist_counts
+from termlens.operators.joins import rows_with_keys
 from termlens.operators.ranking import top_lists
 from termlens.plans import tables
 from termlens.plans.links import add_links
@@ -22,20 +25,26 @@ class RoundTripError(RuntimeError):
 def replace_lists(store: Store, lists: DataFrame) -> DataFrame:
     """Make ``lists`` the whole list table, and return it. Stored profiles change with it."""
     with store.atomic():
-        return _renew_profiles(store, store.replace(tables.TOP_TERMS, lists))
-
+        stored = store.replace(tables.TOP_TERMS, lists)
+        if store.has(tables.PROFILES):
+            publish_profiles(store, stored)
+    return stored
 
-def upsert_lists(store: Store, lists: DataFrame) -> DataFrame:
-    """Replace the lists of every artist, ``n`` and metric in ``lists``; return the whole table."""
-    with store.atomic():
-        stored = store.replace_groups(tables.TOP_TERMS, lists, ["artist", "n", "metric"])
-        return _renew_profiles(store, stored)
 
+def upsert_lists(
+    store: Store, lists: DataFrame, by: Sequence[str] = ("artist", "n", "metric")
+) -> DataFrame:
+    """Replace every group of the ``by`` columns that ``lists`` has, and return the whole table.
 
-def _renew_profiles(store: Store, lists: DataFrame) -> DataFrame:
-    if store.has(tables.PROFILES):
-        publish_profiles(store, lists)
-    return lists
+    Only these lists are written, and the stored profiles of their artists.
+    """
+    with store.atomic():
+        written = store.append(tables.TOP_TERMS, lists, replacing=by)
+        stored = store.read(tables.TOP_TERMS)
+        if store.has(tables.PROFILES):
+            renewed = profiles.profiles(rows_with_keys(stored, written, "artist"))
+            store.append(tables.PROFILES, renewed, replacing=["artist"])
+    return stored
 
 
 def relist_newly_credited(

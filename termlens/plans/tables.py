@@ -11,7 +11,7 @@ _LINE = "file_name string, raw_line string"
 _PROFILE = ", ".join(["artist string", *(f"{name} {LIST_TYPE}" for name in LIST_NAMES)])
 
 # Inputs, as loaded and as revised since.
-LYRICS = Table("lyrics", "lyricid string, lyrics string")
+LYRICS = Table("lyrics", "lyricid string, lyrics string", sort_by=("lyricid",))
 CREDITS = Table("credits", f"lyricid string, {CREDIT_COLUMNS}")
 REVISIONS = Table("revisions", SCHEMAS["lyric_updates"], merge=winning_updates)
 LINKS = Table("links", "lyricid string, artist string", sort_by=("lyricid",))
@@ -26,20 +26,27 @@ CORPUS_COUNTS = Table(
     "corpus_counts",
     "n int, term string, total bigint",
     partition_by=("n",),
+    sort_by=("term",),
     merge=partial(net, value="total"),
+    key=("term", "n"),
 )
 STOP_TERMS = Table("stop_terms", "n int, rnk bigint, term string, total bigint")
 ARTIST_COUNTS = Table(
     "artist_counts",
     "artist string, n int, term string, cnt bigint",
     partition_by=("n",),
+    sort_by=("artist",),
     merge=partial(net, value="cnt"),
+    key=("artist", "term", "n"),
 )
 ARTIST_SCORES = Table(
     "artist_scores",
     "artist string, n int, term string, cnt bigint, score double",
     partition_by=("n",),
+    sort_by=("artist",),
 )
+# The last numbered delivery of credits that gave each artist a lyric.
+ARTIST_REVISIONS = Table("artist_revisions", "artist string, revision int")
 TERM_VECTORS = Table(
     "term_vectors",
     "artist string, n int, block int,"
@@ -69,6 +76,12 @@ PROFILE_CHANGES = Table(
     " old_rnk bigint, new_rnk bigint, old_value bigint, new_value bigint",
     sort_by=("artist",),
 )
+CONCORDANCE = Table(
+    "concordance",
+    "artist string, n int, term string, lyricid string, pos int,"
+    " left_context string, spelling string, right_context string",
+    sort_by=("artist", "term"),
+)
 TERM_INDEX = Table(
     "term_index",
     "n int, term string, rnk bigint, artist string, cnt bigint, artist_count bigint",

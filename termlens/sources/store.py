@@ -3,6 +3,9 @@
 Plain Parquet folders cannot be replaced safely while they are read. So every write goes to a new
 folder, and a small numbered manifest then says which folders make up each table. A job that stops
 midway leaves files that no manifest names, and nothing stored is ever overwritten or deleted.
+
+A table's first folder is its base. A change writes only its own rows, as a further folder that
+reads lay over the base.
 """
 
 import copy
@@ -17,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termlens.operators.joins import lookup_table
 from termlens.sources.filesystem import Folder
-from termlens.sources.scratch import materialize, scratch_folder
+from termlens.sources.scratch import scratch_folder
+from termlens.sources.sizes import is_small
 
 MANIFESTS = "_manifests"
 DATA = "data"
-# An append first compacts a table that has grown to this many folders.
+# A change first compacts the newer folders of a table that has grown to this many.
 MAX_FOLDERS = 16
 
 
@@ -45,6 +50,7 @@ class Table:
         sort_by: Columns that files are sorted by, so that filters on them skip row groups.
         file_format: The Spark data source that it is written with.
         merge: Combines appended rows with earlier rows of the same key when the table is read.
+        key: The non-null columns of that key. Given them, a read merges only the keys changed.
     """
 
     name: str
@@ -53,6 +59,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     merge: Callable[[DataFrame], DataFrame] | None = None
+    key: tuple[str, ...] = ()
 
     @cached_property
     def struct(self) -> StructType:
@@ -75,9 +82,9 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._in_transaction = False
-        self._state = {"version": 0, "tables": {}, "notes": {}}
+        self._state = {"version": 0, "tables": {}, "replacing": {}, "notes": {}}
         if newest := self.folder.last(f"{MANIFESTS}/*.json"):
-            self._state = json.loads(self.folder.read_text(newest))
+            self._state |= json.loads(self.folder.read_text(newest))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -97,7 +104,11 @@ class Store:
         return ",".join(self._state["tables"].get(table.name, []))
 
     def locations(self) -> dict[str, list[str]]:
-        """The folders of every table by its name, for readers outside this library."""
+        """The folders of every table by its name.
+
+        Only a table in one folder can be read as it lies. Further folders hold changes, such as
+        signed differences or replaced groups, which ``read`` applies.
+        """
         return {
             name: [self.folder.locate(folder) for folder in folders]
             for name, folders in self._state["tables"].items()
@@ -118,9 +129,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table."""
-        folders = self._folders(table)
-        rows = self._scan(table, folders)
-        return table.merge(rows) if table.merge and len(folders) > 1 else rows
+        return self._combined(table, self._folders(table))
 
     def empty(self, table: Table) -> DataFrame:
         """No rows, with the table's columns."""
@@ -173,22 +182,23 @@ class Store:
 
     def replace_groups(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace every group of ``keys`` that ``rows`` has, keep the others, and read all back."""
-        if self.has(table):
-            rows = materialize(rows)
-            rows = rows.unionByName(self.read(table).join(rows, list(keys), "left_anti"))
-        return self.replace(table, rows)
+        self.append(table, rows, replacing=keys)
+        return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, created if absent, and return the added rows as read back."""
+    def append(self, table: Table, rows: DataFrame, replacing: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, created if absent, and return the added rows as read back.
+
+        Earlier rows that agree with an added one in the ``replacing`` columns, if any, are gone.
+        """
         if not self.has(table):
             return self.replace(table, rows)
         folder = self._write(table, rows)
         added = self._scan(table, [folder])
         if not added.isEmpty():
-            earlier = self._folders(table)
-            if len(earlier) >= MAX_FOLDERS:
-                earlier = [self._write(table, self.read(table))]
-            self._point(table, [*earlier, folder])
+            with self.atomic():
+                if len(self._folders(table)) >= MAX_FOLDERS:
+                    self._compact(table)
+                self._point(table, [*self._folders(table), folder], replacing)
         return added
 
     def forget(self, table: Table) -> None:
@@ -201,6 +211,45 @@ class Store:
             raise MissingTableError(f"{table.name} is missing or incomplete in {self.folder.path}")
         return self._state["tables"][table.name]
 
+    def _replacing(self, folder: str) -> tuple[str, ...]:
+        return tuple(self._state["replacing"].get(folder, ()))
+
+    def _combined(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows of the first folder under the changes in the others."""
+        if any(map(self._replacing, folders[1:])):
+            return self._without_replaced(table, folders)
+        if len(folders) < 2 or not table.merge:
+            return self._scan(table, folders)
+        base, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        if not table.key or not is_small(changes):
+            return table.merge(base.union(changes))
+        changed = lookup_table(changes.select(*table.key).distinct())
+        touched, kept = (base.join(changed, list(table.key), how) for how in ("semi", "anti"))
+        return table.merge(changes.unionByName(touched)).unionByName(kept)
+
+    def _without_replaced(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        layers = {
+            folder: self._scan(table, [folder]).withColumn("layer", F.lit(number))
+            for number, folder in enumerate(folders)
+        }
+        rows = reduce(DataFrame.union, layers.values())
+        for keys in sorted(set(map(self._replacing, folders[1:])) - {()}):
+            later = (layers[folder] for folder in folders[1:] if self._replacing(folder) == keys)
+            newest = reduce(DataFrame.union, later).groupBy(*keys).agg(F.max("layer").alias("last"))
+            rows = rows.join(lookup_table(newest), list(keys), "left")
+            rows = rows.where(F.col("layer") >= F.zeroifnull("last")).drop("last")
+        return rows.select(*table.columns)
+
+    def _compact(self, table: Table) -> None:
+        """Merge the newest folders. An older one joins them only once they outweigh it."""
+        folders = self._folders(table)
+        sizes, last_two = list(map(self.folder.size, folders)), len(folders) - 2
+        first = next((at for at in range(last_two) if sizes[at] <= sum(sizes[at + 1 :])), last_two)
+        if len(set(map(self._replacing, folders[first:]))) > 1:
+            first = 0
+        merged = self._write(table, self._combined(table, folders[first:]))
+        self._point(table, [*folders[:first], merged], self._replacing(folders[first]))
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.empty(table)
@@ -224,9 +273,13 @@ class Store:
     def _new_folder(name: str) -> str:
         return f"{DATA}/{name}/{uuid.uuid4().hex}"
 
-    def _point(self, table: Table, folders: list[str]) -> None:
+    def _point(self, table: Table, folders: list[str], replacing: Sequence[str] = ()) -> None:
         with self.atomic():
+            for dropped in set(self._state["tables"].get(table.name, ())) - set(folders):
+                self._state["replacing"].pop(dropped, None)
             self._state["tables"][table.name] = folders
+            if replacing:
+                self._state["replacing"][folders[-1]] = list(replacing)
 
     def _publish(self) -> None:
         self._state["version"] += 1

@@ -73,6 +73,24 @@ def test_successive_updates_equal_a_rebuild(spark, catalogue, changes):
     assert rows_of(store.read(tables.PROFILES)) == rows_of(profiles(rebuilt.lists))
 
 
+def test_a_delivery_of_credits_writes_only_its_artists_and_only_once(spark, catalogue, changes):
+    store, scores = catalogue.store, tables.ARTIST_SCORES
+    catalogue.score()
+    before = store.locations()
+    with pytest.raises(Stopped), stopping_after_write(store, scores):
+        catalogue.update(credit_updates=changes[1], delivery=1)
+    assert store.reopen().locations() == before
+
+    catalogue.update(credit_updates=changes[1], delivery=1)
+    after = store.locations()
+    for table in (tables.ARTIST_COUNTS, scores, tables.TOP_TERMS, tables.PROFILES):
+        *kept, written = after[table.name]
+        assert kept == before[table.name]
+        assert set(rows_of(spark.read.parquet(written), "artist")) == {("cy",), ("eve",)}
+    catalogue.update(credit_updates=changes[1], delivery=2)
+    assert store.reopen().locations() == after
+
+
 def test_an_update_that_stops_midway_changes_no_table(catalogue, changes):
     store, before = catalogue.store, catalogue.store.locations()
     with pytest.raises(Stopped), stopping_after_write(store, tables.CORPUS_COUNTS):

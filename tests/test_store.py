@@ -12,7 +12,7 @@ from termlens.operators.updates import net
 from termlens.sources import scratch
 from termlens.sources import store as store_module
 from termlens.sources.store import ConcurrentWriteError, MissingTableError, Store, Table
-from tests.support import Stopped, frame, rows_of
+from tests.support import Stopped, executed_plan, frame, rows_of
 
 SCHEMA = "key string, amount bigint"
 PLAIN = Table("plain", SCHEMA)
@@ -60,6 +60,38 @@ def test_appended_rows_merge_and_are_compacted(store, amounts, monkeypatch):
     assert rows_of(store.read_appended(SUMMED)) == [("a", 3, False), ("c", 5, True)]
 
 
+def test_small_changes_neither_rewrite_nor_shuffle_the_base(spark, store, amounts):
+    keyed = Table("keyed", SCHEMA, merge=partial(net, value="amount"), key=("key",))
+    store.replace(keyed, spark.range(50_000).selectExpr("string(id) AS key", "id AS amount"))
+    base = store.locations()["keyed"]
+    for _ in range(20):
+        store.append(keyed, amounts(**{"new": 1, "20": -1}))
+    assert store.locations()["keyed"][:1] == base
+    assert rows_of(store.read(keyed).where("key IN ('new', '20', '21')")) == [("21", 21), ("new", 20)]
+    plan = executed_plan(store.read(keyed))
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan
+
+
+def test_replaced_groups_stay_replaced_through_compaction(store, amounts, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    expected = {str(number): number for number in range(2_000)}
+    store.replace(PLAIN, amounts(**expected))
+    base = store.locations()["plain"]
+    for change in ({"1": -1}, {"1": -2, "2": -2}, {"3": -3}, {"2": -4}):
+        store.append(PLAIN, amounts(**change), replacing=["key"])
+        expected |= change
+    assert store.locations()["plain"][:1] == base
+    assert sorted(rows_of(store.reopen().read(PLAIN))) == sorted(expected.items())
+
+
+def test_only_a_scratch_table_can_be_released(store, amounts):
+    stored, temporary = store.replace(PLAIN, amounts(a=1)), scratch.materialize(amounts(a=1))
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (stored, temporary)]
+    scratch.release(stored, temporary)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_groups_are_replaced_whole(store, amounts):
     store.replace_groups(PLAIN, amounts(a=1, b=1).union(amounts(a=2)), ["key"])
     replaced = store.replace_groups(PLAIN, amounts(a=9, c=9), ["key"])
