@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.counts import artist_counts, lyric_counts, with_corpus_size
+from termlens.operators.concordance import with_artists_terms
+from termlens.operators.counts import artist_counts, with_corpus_size
 from termlens.operators.credits import with_artist_count
 from termlens.operators.groups import top_rows
-from termlens.operators.joins import hot_key_join, lookup_table
+from termlens.operators.joins import hot_key_join, lookup_table, stored_lookup_table
 from termlens.operators.ranking import top_terms, without_stop_terms
 from termlens.operators.scoring import TERM_KEY, frequent_terms, with_totals
 from termlens.operators.terms import term_rows
@@ -105,11 +106,15 @@ def top_users(counts: DataFrame, totals: DataFrame, settings: Settings = DEFAULT
 
 def word_evidence(lyrics: DataFrame, links: DataFrame, favourites: DataFrame) -> DataFrame:
     """For each ranked word of an artist, how many of their lyrics hold it, and which one most."""
-    wanted = links.join(materialize(favourites.select("artist", "rnk", "term")), "artist")
+    favourites = materialize(favourites.select("artist", "rnk", "term"))
+    texts = with_artists_terms(lyrics, links, favourites)
     most_first = F.struct((-F.col("cnt")).alias("fewer"), "lyricid")
     return (
-        lyric_counts(lyrics, [1])
-        .join(lookup_table(wanted), ["lyricid", "term"])
+        term_rows(texts, [1], ["artist", "lyricid", "terms"])
+        .where(F.array_contains("terms", F.col("term")))
+        .groupBy("artist", "term", "lyricid")
+        .agg(F.count("*").alias("cnt"))
+        .join(stored_lookup_table(favourites), ["artist", "term"])
         .groupBy("artist", "rnk", F.col("term").alias("word"))
         .agg(
             F.sum("cnt").alias("cnt"),

@@ -1,6 +1,9 @@
 """Later changes to texts and credits, applied to what was stored before."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termlens.operators import updates
 from termlens.operators.profiles import changed_entries
@@ -16,6 +19,9 @@ from termlens.sources.datasets import Dataset
 from termlens.sources.scratch import materialize
 from termlens.sources.store import Store
 
+# The days on which the second and the third delivery of later credits begin.
+DELIVERY_STARTS = (date(2025, 1, 2), date(2025, 1, 9))
+
 
 def _was_and_now(step: str) -> str:
     """A WITH clause for one step of the analysis before and after all updates."""
@@ -96,6 +102,40 @@ UPSERTED_LISTS_SQL = f"""
     WHERE metric = 'count' AND artist IN (FROM gainers)"""
 
 
+def apply_credit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole stored build after three deliveries of credits, each renewing only its artists."""
+    data, catalogue = Dataset(spark, data_dir), Catalogue(Store.temporary(spark))
+    catalogue.load(data.texts("lyrics"), data.table("credits"))
+    catalogue.count()
+    catalogue.score()
+    catalogue.publish_lists()
+    begun = (F.when(F.to_date("added_at") < start, 0).otherwise(1) for start in DELIVERY_STARTS)
+    credits = data.table("credit_updates").withColumn("delivery", sum(begun, F.lit(1)))
+    for number in range(1, len(DELIVERY_STARTS) + 2):
+        catalogue.update(credit_updates=credits.where(F.col("delivery") == number), delivery=number)
+    return catalogue.ranked_scores()
+
+
+REVISED_SCORES_SQL = f"""{sql.analysis(credits=sql.ALL_CREDITS)},
+    deliveries AS (
+        SELECT *, 1 AS number
+        FROM ({sql.links_in("(FROM credit_updates WHERE added_at < '2025-01-02')")})
+        UNION ALL
+        SELECT *, 2 FROM ({sql.links_in("(FROM credit_updates WHERE added_at < '2025-01-09')")})
+        UNION ALL
+        SELECT *, 3 FROM ({sql.links_in("credit_updates")})),
+    gains AS (
+        SELECT lyricid, artist, min(number) AS number
+        FROM deliveries ANTI JOIN ({sql.links_in("credits")}) USING (lyricid, artist) GROUP BY ALL),
+    places AS (
+        SELECT artist, n, term, max(rnk) FILTER (metric = 'count') AS count_rnk,
+               max(rnk) FILTER (metric = 'tfidf') AS score_rnk
+        FROM lists WHERE nontrivial GROUP BY ALL)
+    SELECT artist, n, term, cnt, score, count_rnk, score_rnk, coalesce(number, 0) AS revision
+    FROM scores LEFT JOIN places USING (artist, n, term)
+    LEFT JOIN (SELECT artist, max(number) AS number FROM gains GROUP BY artist) USING (artist)"""
+
+
 def stop_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that enter, leave or move in the stop lists through the lyric updates."""
     data, old = Dataset(spark, data_dir), analyse(spark, data_dir)

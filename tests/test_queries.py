@@ -10,6 +10,7 @@ from termlens.queries import (
     profiles,
     rankings,
     scores,
+    stored,
     streams,
     updates,
 )
@@ -96,6 +97,9 @@ CASES = [
     (updates.incremental_corpus_counts, updates.UPDATED_TOTALS_SQL),
     (updates.incremental_artist_counts, updates.UPDATED_COUNTS_SQL),
     (updates.upsert_artist_top_terms, updates.UPSERTED_LISTS_SQL),
+    (updates.apply_credit_deliveries, updates.REVISED_SCORES_SQL),
+    (stored.read_stored_terms, stored.SEARCHED_VOCABULARIES_SQL),
+    (stored.profile_concordance, stored.CONCORDANCE_SQL),
     (updates.stop_list_changes, updates.STOP_LIST_MOVES_SQL),
     (updates.profile_changes, updates.CHANGED_ENTRIES_SQL),
     (streams.stream_raw_corpus_counts, streams.RUNNING_TOTALS_SQL),
