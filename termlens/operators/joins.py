@@ -15,8 +15,6 @@ from termlens.sources.sizes import input_bytes, is_small, shuffle_width
 # The largest hash table that is broadcast, and the largest that one task builds for itself.
 BROADCAST_BYTES = 64 * 1024**2
 TASK_TABLE_BYTES = 64 * 1024**2
-# Spark chooses well by itself for a table that comes from less input than this.
-TINY_INPUT_BYTES = 10 * 1024**2
 # What a hash table spends on a row beyond its fields, and on each field beyond its text.
 ROW_BYTES, FIELD_BYTES = 32, 8
 # Up to this many keys are handed to a scan as a filter. More are joined.
@@ -47,7 +45,8 @@ def _may_broadcast(rows: DataFrame) -> bool:
 
 
 def _needs_no_help(rows: DataFrame) -> bool:
-    return _may_broadcast(rows) and input_bytes(rows) < TINY_INPUT_BYTES
+    """Whether the rows come from so little input that Spark broadcasts them by itself."""
+    return input_bytes(rows) < rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hashed_bytes(rows: DataFrame) -> Column:
