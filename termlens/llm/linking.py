@@ -147,7 +147,9 @@ def linked_components(members: DataFrame, payloads: DataFrame, make: TestMaker)
     if measured["crowded"]:
         marked, waiting = materialize_and_count(_with_strays(members.where(is_crowded), components))
         if waiting:
-            further = connected_components(_links(_stray_meetings(marked), payloads, make))
+            # The planner does not see how far meetings multiply, and might broadcast them.
+            meetings = _stray_meetings(marked).hint("merge")
+            further = connected_components(_links(meetings, payloads, make))
             components = materialize(_renamed(components, further))
         release(marked)
     release(members)
