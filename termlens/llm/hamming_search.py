@@ -113,8 +113,9 @@ def _verified(probes: DataFrame, index: DataFrame, segments: list[_Segment]) ->
         F.bit_count(segment.of("query").bitwiseXOR(segment.of("code"))) * len(segments) + number
         for number, segment in enumerate(segments)
     )
+    # The planner does not see how far probes multiply, and would broadcast them if left to choose.
     return (
-        probes.join(index, "slot")
+        probes.join(index.hint("merge"), "slot")
         .withColumn("distance", reduce(add, differences))
         .where(F.col("distance") <= F.col("bound"))
         .where(F.array_min(F.array(*turns)) == F.col("turn"))
