@@ -44,7 +44,7 @@ def _poured(rows: DataFrame, loads: list[int], amount: int) -> DataFrame:
 
 
 def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
-    """Add each node's ``target``: the shard with most of its neighbours. Its own wins ties."""
+    """Add each node's ``degree`` and ``target``: the shard with most neighbours, own if tied."""
     pulls = (
         edges.join(placed.select("node", "shard").toDF("other", "target"), "other")
         .groupBy("node", "target")
@@ -52,15 +52,17 @@ def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
     )
     is_own, luck = F.col("target") == F.col("shard"), F.xxhash64("draw", "target")
     best = F.max(F.struct("pull", is_own, luck, "target"))["target"]
-    return pulls.join(placed, "node").groupBy(*placed.columns).agg(best.alias("target"))
+    by_node = pulls.join(placed, "node").groupBy(*placed.columns)
+    return by_node.agg(F.sum("pull").alias("degree"), best.alias("target"))
 
 
 def _movers(edges: DataFrame, wishes: DataFrame) -> DataFrame:
     """The nodes that still gain once neighbours with smaller keys have moved, so none just swap.
 
-    ``priority`` is lower the more links a move joins.
+    ``priority`` is lower the more links a move joins. Then ``crowd`` decides, so that a group too
+    large for any shard does not take the room in which small ones could become whole.
     """
-    others = wishes.select(F.col("node").alias("other"), F.struct("shard", "target").alias("plan"))
+    others = wishes.select("node", F.struct("shard", "target", "degree")).toDF("other", "plan")
     goes_first = F.col("other") < F.col("node")
     expected = F.when(goes_first, F.col("plan.target")).otherwise(F.col("plan.shard"))
     gain = F.count_if(expected == F.col("target")) - F.count_if(expected == F.col("shard"))
@@ -68,7 +70,7 @@ def _movers(edges: DataFrame, wishes: DataFrame) -> DataFrame:
         edges.join(wishes.where(F.col("target") != F.col("shard")), "node")
         .join(others, "other")
         .groupBy(*wishes.columns)
-        .agg(gain.alias("gain"))
+        .agg(gain.alias("gain"), F.floor(F.log2(F.max("plan.degree"))).alias("crowd"))
         .where(F.col("gain") > 0)
         .withColumn("priority", -F.floor(F.log2("gain") * 2))
     )
@@ -83,7 +85,7 @@ def _admitted(movers: DataFrame, room: list[float]) -> DataFrame:
     share = F.zeroifnull(F.try_divide(surplus, F.sum(surplus).over(Window.partitionBy("target"))))
     quota = exchanged + share * F.get(F.lit(room), F.col("target"))
     both_ways = lanes.join(lanes.toDF("target", "shard", "returned"), lane, "left")
-    queued = with_sum_before(movers, F.col("size"), by=lane, order=["priority"])
+    queued = with_sum_before(movers, F.col("size"), by=lane, order=["priority", "crowd"])
     limited = queued.join(both_ways.select(*lane, quota.alias("quota")), lane)
     return limited.where(F.col("before") + F.col("size") <= F.col("quota"))
 
@@ -100,7 +102,7 @@ def _propagated(
             break
         room = [max(capacity - load, 0.0) for load in _loads(placed, shards)]
         moves = _admitted(movers, room).select("node", F.col("target").alias("moved_to"))
-        moved = wishes.drop("target").join(moves, "node", "left")
+        moved = wishes.drop("degree", "target").join(moves, "node", "left")
         release(placed)
         placed, measured = materialize_and_measure(
             moved.withColumn("shard", F.coalesce("moved_to", "shard")), moves=F.count("moved_to")

@@ -138,7 +138,8 @@ class _Counter:
             starts += cuts[:-1]
             ends += cuts[1:]
             counts.append(len(cuts) - 1)
-        return self._attribute(texts, *(np.array(part, np.int64) for part in (starts, ends, counts)))
+        sections = (np.array(part, np.int64) for part in (starts, ends, counts))
+        return self._attribute(texts, *sections)
 
 
 def _counter(docs: DataFrame, tokenizer: Tokenizer, rule: str) -> _Counter:

@@ -24,7 +24,8 @@ def plain_chunks(text, sizes=fingerprints.DEFAULT_CHUNKING):
 def test_cuts_are_those_of_a_rolling_hash(spark, sizes):
     texts = [*ODD_TEXTS, *(prose(n, 9 * n) for n in range(30))]
     found = [[] for _ in texts]
-    for row in sorted(fingerprints.list_chunks(documents(spark, enumerate(texts)), sizes).collect()):
+    chunks = fingerprints.list_chunks(documents(spark, enumerate(texts)), sizes)
+    for row in sorted(chunks.collect()):
         found[row.doc_id].append(row.length)
     assert found == [list(map(len, plain_chunks(text, sizes))) for text in texts]
 

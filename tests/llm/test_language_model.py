@@ -75,7 +75,8 @@ def test_odd_rows(spark, model):
 def test_a_model_of_nothing_spends_eight_bits_on_a_byte(spark):
     model = language_model.fit_language_model(documents(spark, []), SMALL_TABLES)
     scored = language_model.score_documents(documents(spark, [(1, "a b")]), model)
-    assert rows_of(scored, "n_known", "train_tokens", "base_score", "bits_per_byte") == [(0, 0, 0, 8)]
+    figures = rows_of(scored, "n_known", "train_tokens", "base_score", "bits_per_byte")
+    assert figures == [(0, 0, 0, 8)]
 
 
 def test_document_likelihoods(spark, small_dir):

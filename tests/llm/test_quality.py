@@ -33,7 +33,8 @@ def model(labelled):
 
 def test_unseen_junk_is_told_from_prose(spark, model):
     unseen = documents(spark, [(n, example(n)) for n in range(1000, 1090)])
-    assert all(row.predicted == (row.doc_id % 3 > 0) for row in score_quality(unseen, model).collect())
+    rows = score_quality(unseen, model).collect()
+    assert all(row.predicted == (row.doc_id % 3 > 0) for row in rows)
 
 
 def test_training_does_not_depend_on_partitioning(labelled, model):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from termlens.llm import queries, sharding
 from tests.llm.corpus import assert_passed_through, documents, with_clashing_columns
-from tests.support import configured, frame, rows_of
+from tests.support import configured, frame
 
 SIZES, LINKS = "doc_id bigint, size bigint", "a bigint, b bigint"
 
@@ -36,7 +36,8 @@ def test_planted_circles_are_gathered_without_free_documents(spark):
 
 
 def test_a_group_of_a_third_of_all_rows_is_split_alike_on_any_partitioning(spark):
-    rows = frame(spark, f"{SIZES}, kind int", [(n, 10, n if n % 3 else 0) for n in range(1500)])
+    kinds = [0] * 500 + [1 + n // 4 for n in range(160)] + list(range(100, 940))
+    rows = frame(spark, f"{SIZES}, kind int", [(n, 10, kind) for n, kind in enumerate(kinds)])
 
     def assign(table):
         return sharding.assign_shards(table, sharding.links_between_equals(table, "kind"), 8)
@@ -44,7 +45,9 @@ def test_a_group_of_a_third_of_all_rows_is_split_alike_on_any_partitioning(spark
     first = assign(rows).collect()
     loads = loads_of(first)
     assert 0.97 * 1875 <= min(loads.values()) <= max(loads.values()) <= 1.01 * 1875 + 10
-    assert max(Counter(row.shard for row in first if row.kind == 0).values()) >= 180
+    crowded = Counter(row.shard for row in first if row.kind == 0).most_common(1)[0][0]
+    assert sum(row.shard == crowded and row.kind < 100 for row in first) >= 180
+    assert len({(row.kind, row.shard) for row in first if row.kind}) == len(set(kinds)) - 1
     with configured(spark, {"spark.sql.shuffle.partitions": "7"}):
         assert sorted(assign(rows.repartition(3)).collect()) == sorted(first)
 
@@ -66,10 +69,11 @@ def test_an_empty_table(spark):
 
 def test_shards_are_written_in_the_order_of_their_slots(spark, tmp_path):
     docs = documents(spark, enumerate("abc"))
-    places = frame(spark, "doc_id bigint, shard int, slot bigint", [(0, 1, 1), (1, 0, 0), (2, 1, 0)])
+    places = frame(spark, "doc_id bigint, shard int, slot int", [(0, 1, 1), (1, 0, 0), (2, 1, 0)])
     sharding.write_shards(docs, places, str(tmp_path / "out"))
     files = sorted((tmp_path / "out" / "shard=1").glob("part-*"))
-    assert [text for file in files for text in pq.read_table(file)["text"].to_pylist()] == ["c", "a"]
+    texts = [text for file in files for text in pq.read_table(file)["text"].to_pylist()]
+    assert texts == ["c", "a"]
 
 
 def test_document_shards(spark, medium_dir, medium_db):

@@ -57,7 +57,8 @@ def test_spans_that_overlap_leave_gaps_and_overshoot(spark, tokenizer, offsets,
 
 
 def test_a_token_across_two_fields(spark, tokenizer):
-    rows = frame(spark, "doc_id bigint, head string, body string", [(1, "a hel", "lo"), (2, None, "")])
+    fields = [(1, "a hel", "lo"), (2, None, "")]
+    rows = frame(spark, "doc_id bigint, head string, body string", fields)
     counted = token_counts.count_by_field(rows, ["head", "body"], tokenizer, separator="")
     assert rows_of(counted, "doc_id", "field", "tokens", "crossing_tokens") == [
         (1, "body", 0, 1),
