@@ -6,11 +6,14 @@ ones included, whatever their names. Texts are always processed whole, and an em
 through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termlens.llm import language_id, mixing, near_duplicates, pieces, quality
 from termlens.llm.frames import spread, vocabulary_file
 from termlens.llm.queries import PIECE_MODEL, QUALITY_THRESHOLD, SOURCE_MIX, read_table
+from termlens.session import create_session
 from termlens.sources.scratch import materialize, release
 
 
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         spent, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(spent)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--data", required=True, help="folder of documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the result")
+    args = parser.parse_args()
+    run(create_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
