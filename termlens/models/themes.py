@@ -84,7 +84,7 @@ def _fit(bags: DataFrame, k: int) -> tuple[DataFrame, list[float]]:
 
 def _theme_words(model: DataFrame, sizes: Sequence[float]) -> DataFrame:
     weights = F.zip_with("mass", F.lit(list(sizes)), F.try_divide)
-    entries = model.select(F.col("term").alias("word"), F.posexplode(weights).alias("topic", "weight"))
+    entries = model.select("term", F.posexplode(weights)).toDF("word", "topic", "weight")
     return top_rows(entries, ["topic"], [F.desc("weight"), "word"], WORDS_PER_THEME)
 
 

@@ -44,7 +44,8 @@ def concordance(
     return (
         split.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("skipped", "words"))
         .select("*", F.inline(F.array(*terms)))
-        .where((F.col("skipped") + n <= F.size("pieces")) & F.array_contains("terms", F.col("term")))
+        .where(F.col("skipped") + n <= F.size("pieces"))
+        .where(F.array_contains("terms", F.col("term")))
         .select(
             "artist",
             "n",

@@ -90,7 +90,7 @@ def pairs_within(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_R
 def pairs_reaching(
     rows: DataFrame, key: str, member: str, strength: str, floor: float, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Like ``pairs_within``, but only the pairs whose positive ``strength`` multiplies to ``floor``.
+    """Like ``pairs_within``, for pairs whose product of ``strength`` reaches ``floor``.
 
     A group is tiled from strong to weak, and two tiles meet only if their strongest rows would.
     """

@@ -26,7 +26,8 @@ class _Split:
 
     def __init__(self, members: DataFrame, placed: DataFrame, total: int) -> None:
         self.placed = materialize(with_group_totals(placed, ["scene"], volume=F.sum("degree")))
-        shares = members.join(self.placed, "node").groupBy("cast", "lyrics", "tie", "scene", "volume")
+        seated = members.join(self.placed, "node")
+        shares = seated.groupBy("cast", "lyrics", "tie", "scene", "volume")
         heads = F.col("heads")
         inside = F.col("tie") * heads * (heads - 1)
         expected = F.col("volume") / total * F.col("lyrics") * heads

@@ -97,7 +97,8 @@ class Catalogue:
             for metric, name in ((COUNT, "count_rnk"), (TFIDF, "score_rnk"))
         )
         listed = self.store.read(tables.TOP_TERMS).where("nontrivial").groupBy(*key).agg(*places)
-        ranked = self.store.read(tables.ARTIST_SCORES).join(stored_lookup_table(listed), key, "left")
+        scores = self.store.read(tables.ARTIST_SCORES)
+        ranked = scores.join(stored_lookup_table(listed), key, "left")
         revisions = stored_lookup_table(self.store.read_or_empty(tables.ARTIST_REVISIONS))
         return ranked.join(revisions, "artist", "left").fillna({"revision": 0})
 

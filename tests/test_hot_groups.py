@@ -99,7 +99,7 @@ def test_vectors_that_lose_rows_are_not_published(spark, store, monkeypatch):
 def test_a_lookup_is_joined_as_its_size_allows(
     lopsided, monkeypatch, broadcast_bytes, task_bytes, join
 ):
-    monkeypatch.setattr(joins, "TINY_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "_needs_no_help", lambda rows: False)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "TASK_TABLE_BYTES", task_bytes)
     assert join in executed_plan(lopsided.join(joins.lookup_table(lopsided.select("id")), "id"))

@@ -107,8 +107,9 @@ def test_fewer_artists_than_styles(spark, store):
 def test_styles_that_do_not_settle_are_an_error(spark, store, monkeypatch):
     monkeypatch.setattr(styles, "MAX_STEPS", 1)
     rows = [("a", "x", 1.0), ("b", "y", 1.0)]
+    vectors = frame(spark, "artist string, term string, weight double", rows)
     with pytest.raises(ConvergenceError):
-        styles.cluster_artists(store, frame(spark, "artist string, term string, weight double", rows), 1)
+        styles.cluster_artists(store, vectors, 1)
 
 
 def test_a_theme_of_the_rarest_words_is_found(spark, store):

@@ -127,6 +127,7 @@ LARGE_PLAN_QUERIES = [
     scores.artist_term_scores,
     scores.shared_credit_top_words,
     streams.stream_profile_refresh,
+    updates.apply_credit_deliveries,
     updates.incremental_artist_counts,
 ]
 

@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from termlens.operators.groups import number_rows
 from termlens.operators.updates import net
-from termlens.sources import scratch
+from termlens.sources import scratch, sizes
 from termlens.sources import store as store_module
 from termlens.sources.store import ConcurrentWriteError, MissingTableError, Store, Table
-from tests.support import Stopped, executed_plan, frame, rows_of
+from tests.support import Stopped, configured, executed_plan, frame, rows_of
 
 SCHEMA = "key string, amount bigint"
 PLAIN = Table("plain", SCHEMA)
@@ -67,7 +68,8 @@ def test_small_changes_neither_rewrite_nor_shuffle_the_base(spark, store, amount
     for _ in range(20):
         store.append(keyed, amounts(**{"new": 1, "20": -1}))
     assert store.locations()["keyed"][:1] == base
-    assert rows_of(store.read(keyed).where("key IN ('new', '20', '21')")) == [("21", 21), ("new", 20)]
+    some = store.read(keyed).where("key IN ('new', '20', '21')")
+    assert rows_of(some) == [("21", 21), ("new", 20)]
     plan = executed_plan(store.read(keyed))
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
@@ -85,6 +87,14 @@ def test_replaced_groups_stay_replaced_through_compaction(store, amounts, monkey
     assert sorted(rows_of(store.reopen().read(PLAIN))) == sorted(expected.items())
 
 
+def test_a_small_table_is_not_written_as_one_file_per_partition(spark):
+    wide = {"spark.sql.shuffle.partitions": "12", sizes.MERGE_SETTINGS[-1]: "false"}
+    with configured(spark, wide):
+        numbered = scratch.materialize(number_rows(spark.range(99, -1, -1), [], ["id"]))
+    assert len(numbered.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert sorted(rows_of(numbered)) == [(n, n + 1) for n in range(100)]
+
+
 def test_only_a_scratch_table_can_be_released(store, amounts):
     stored, temporary = store.replace(PLAIN, amounts(a=1)), scratch.materialize(amounts(a=1))
     files = [Path(urlparse(table.inputFiles()[0]).path) for table in (stored, temporary)]
