@@ -25,7 +25,9 @@ from termlens.sources.scratch import (
 from termlens.sources.sizes import costly_step_width
 
 WORD_BITS = 64
-# Segments are about log2(codes) bits wide, so that a probe finds about one code, within these.
+# A probe is shuffled, but a code that it finds only costs a bit count. So segments are as wide as
+# lets a probe find about this many codes, within these limits.
+CODES_PER_SLOT = 8
 NARROWEST_SEGMENT, WIDEST_SEGMENT = 4, 32
 
 
@@ -64,7 +66,8 @@ def sign_code(vector: str, bits: int) -> Column:
 
 
 def _segments(bits: int, codes: int) -> list[_Segment]:
-    wanted = min(max(math.log2(max(codes, 1)), NARROWEST_SEGMENT), WIDEST_SEGMENT)
+    slots = max(codes / CODES_PER_SLOT, 2**NARROWEST_SEGMENT)
+    wanted = min(math.log2(slots), WIDEST_SEGMENT)
     segments = []
     for word, first in enumerate(range(0, bits, WORD_BITS)):
         size = min(WORD_BITS, bits - first)
