@@ -17,12 +17,20 @@ Kernel = Callable[..., pa.Array]
 
 # A running sum cuts every group into about this many lots for each shuffle partition.
 LOTS_PER_PARTITION = 4
+# Both sides of a Python task hold several copies of a batch, so batches of text are kept small.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores. A larger one has enough splits, and is not moved."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(cores) if is_small(docs) else docs
+    """Prepare documents for work on their texts.
+
+    A small table is dealt out to all cores. A larger one has enough splits, and is not moved. The
+    session gets a limit on the size of Arrow batches, unless it has been given one.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_small(docs) else docs
 
 
 def text_function(kernel: Kernel, result_type: str) -> Callable[..., Column]:
@@ -31,7 +39,9 @@ def text_function(kernel: Kernel, result_type: str) -> Callable[..., Column]:
     @F.arrow_udf(result_type)
     def over_slices(*columns: pa.Array) -> pa.Array:
         parts = arrays.slices(columns[0])
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+        results = [kernel(*(column[part] for column in columns)) for part in parts]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return over_slices
 

@@ -9,8 +9,8 @@ so decoding gives back exactly the text.
 import math
 from array import array
 from collections import deque
-from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -32,7 +32,7 @@ COST_SCALE = 2**20
 # A character spelled in bytes costs this many nats more than the dearest piece.
 FALLBACK_PENALTY = 10
 # A task remembers the ids of this many stretches of text, each of at most this many characters.
-REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 2**18, 48
+REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 2**17, 48
 
 # One piece on a path: minus its length, its cost and its ids.
 Step = tuple[int, int, tuple[int, ...]]
@@ -142,18 +142,19 @@ def stream_ids(characters: Iterable[str], vocabulary: SimpleNamespace) -> Iterat
     yield from _ids_up_to(trail, len(trail))
 
 
+def _packed_ids(vocabulary: SimpleNamespace, stretch: str) -> bytes:
+    return array("i", stream_ids(stretch, vocabulary)).tobytes()
+
+
 class _Codec:
     """One task's encoder and decoder."""
 
     def __init__(self, vocabulary: Broadcast) -> None:
         self._vocabulary = vocabulary
 
-    def _packed_ids(self, stretch: str) -> bytes:
-        return array("i", stream_ids(stretch, self._vocabulary.value)).tobytes()
-
     @cached_property
-    def _remembered_ids(self):
-        return lru_cache(REMEMBERED_STRETCHES)(self._packed_ids)
+    def _remembered_ids(self) -> Callable[[str], bytes]:
+        return lru_cache(REMEMBERED_STRETCHES)(partial(_packed_ids, self._vocabulary.value))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of every text.
@@ -171,8 +172,9 @@ class _Codec:
         stretches = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
+        remembered = self._remembered_ids
         packed = [
-            self._remembered_ids(text) if len(text) <= REMEMBERED_LENGTH else self._packed_ids(text)
+            remembered(text) if len(text) <= REMEMBERED_LENGTH else _packed_ids(vocabulary, text)
             for text in stretches.dictionary.to_numpy(zero_copy_only=False)
         ]
         ids, ends = arrays.utf8(pa.array(packed, pa.large_binary()).take(stretches.indices))
