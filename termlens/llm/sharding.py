@@ -59,8 +59,7 @@ def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
 def _movers(edges: DataFrame, wishes: DataFrame) -> DataFrame:
     """The nodes that still gain once neighbours with smaller keys have moved, so none just swap.
 
-    ``priority`` is lower the more links a move joins. Then ``crowd`` decides, so that a group too
-    large for any shard does not take the room in which small ones could become whole.
+    ``priority`` is lower the more links a move joins. ``crowd`` is the most links of a neighbour.
     """
     others = wishes.select("node", F.struct("shard", "target", "degree")).toDF("other", "plan")
     goes_first = F.col("other") < F.col("node")
@@ -70,7 +69,7 @@ def _movers(edges: DataFrame, wishes: DataFrame) -> DataFrame:
         edges.join(wishes.where(F.col("target") != F.col("shard")), "node")
         .join(others, "other")
         .groupBy(*wishes.columns)
-        .agg(gain.alias("gain"), F.floor(F.log2(F.max("plan.degree"))).alias("crowd"))
+        .agg(gain.alias("gain"), F.max("plan.degree").alias("crowd"))
         .where(F.col("gain") > 0)
         .withColumn("priority", -F.floor(F.log2("gain") * 2))
     )
@@ -85,7 +84,7 @@ def _admitted(movers: DataFrame, room: list[float]) -> DataFrame:
     share = F.zeroifnull(F.try_divide(surplus, F.sum(surplus).over(Window.partitionBy("target"))))
     quota = exchanged + share * F.get(F.lit(room), F.col("target"))
     both_ways = lanes.join(lanes.toDF("target", "shard", "returned"), lane, "left")
-    queued = with_sum_before(movers, F.col("size"), by=lane, order=["priority", "crowd"])
+    queued = with_sum_before(movers, F.col("size"), by=lane, order=["priority"])
     limited = queued.join(both_ways.select(*lane, quota.alias("quota")), lane)
     return limited.where(F.col("before") + F.col("size") <= F.col("quota"))
 
@@ -93,15 +92,24 @@ def _admitted(movers: DataFrame, room: list[float]) -> DataFrame:
 def _propagated(
     edges: DataFrame, placed: DataFrame, shards: int, capacity: float, sweeps: int
 ) -> DataFrame:
-    """Sweep until no node can move with a gain, or ``sweeps`` times."""
+    """Sweep until no node can move with a gain, or ``sweeps`` times.
+
+    A group that could fill half a shard waits for the others, or it would take the room in which
+    they could become whole.
+    """
+    is_bulky, others_may_move = F.col("crowd") * F.col("size") > capacity / 2, True
     for _ in range(sweeps):
         wishes = materialize(_wishes(edges, placed.drop("moved_to")))
-        movers, waiting = materialize_and_count(_movers(edges, wishes))
-        if not waiting:
+        movers, waiting = materialize_and_measure(
+            _movers(edges, wishes), bulky=F.count_if(is_bulky), others=F.count_if(~is_bulky)
+        )
+        if not any(waiting.values()):
             release(wishes, movers)
             break
+        holds_back = others_may_move and all(waiting.values())
         room = [max(capacity - load, 0.0) for load in _loads(placed, shards)]
-        moves = _admitted(movers, room).select("node", F.col("target").alias("moved_to"))
+        admitted = _admitted(movers.where(~is_bulky) if holds_back else movers, room)
+        moves = admitted.select("node", F.col("target").alias("moved_to"))
         moved = wishes.drop("degree", "target").join(moves, "node", "left")
         release(placed)
         placed, measured = materialize_and_measure(
@@ -109,7 +117,9 @@ def _propagated(
         )
         release(wishes, movers)
         if not measured["moves"]:
-            break
+            if not holds_back:
+                break
+            others_may_move = False
     return placed.drop("moved_to")
 
 
