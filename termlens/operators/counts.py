@@ -12,7 +12,7 @@ from termlens.operators.terms import term_rows
 from termlens.sources.scratch import materialize_and_measure
 from termlens.sources.sizes import is_small, shuffle_width
 
-# An artist with more rows of lyrics than this is counted by many tasks instead of one.
+# An artist with more rows of lyrics than this is counted in lots of about this many.
 PROLIFIC_ROWS = 1_000
 # An id with more rows than this, such as a supplier's placeholder, is counted before it is joined.
 HOT_ID_ROWS = 10 * PROLIFIC_ROWS
@@ -78,37 +78,49 @@ def _counts_by_size_of_work(
 ) -> DataFrame:
     """Count each artist in the way that shuffles least, after a look at the id columns.
 
-    Text is several times smaller than its rows of terms. So the texts of an ordinary artist are
-    gathered in one task and counted there, and their terms are never shuffled. Only the terms of
-    prolific artists are, which spreads those over all tasks. The rows of a hot id are counted
-    where they lie, once for all its artists.
+    Text is several times smaller than its rows of terms. So the texts meet their links once, and
+    are gathered and counted by artist. An ordinary artist's terms are never shuffled. A prolific
+    one is gathered in several lots, whose counts are added up. Only if an id is hot are the texts
+    read again, to count its rows where they lie, once for all its artists.
     """
     id_rows = splittable(lyrics.groupBy("lyricid").agg(F.count("*").alias("id_rows")))
     sized = with_group_totals(links.join(id_rows, "lyricid"), by, work=F.sum("id_rows"))
     prolific, hot = F.col("work") > PROLIFIC_ROWS, F.col("id_rows") > HOT_ID_ROWS
     sized, found = materialize_and_measure(sized, prolific=F.bool_or(prolific), hot=F.bool_or(hot))
 
-    def links_that_are(wanted: Column) -> DataFrame:
-        return sized.where(wanted).select("lyricid", *by)
-
-    scattered = []
+    partial_counts = []
     if found["hot"]:
-        hot_ids = lookup_table(sized.where(hot).select("lyricid").distinct())
+        hot_links = sized.where(hot).select("lyricid", *by)
+        hot_ids = lookup_table(hot_links.select("lyricid").distinct())
         hot_rows = hot_key_join(lyrics, hot_ids, ["lyricid"], "left_semi")
         by_id = count_terms(hot_rows, ns, ["lyricid"], weight=weight)
-        scattered.append(by_id.join(links_that_are(hot), "lyricid").drop("lyricid"))
+        partial_counts.append(by_id.join(hot_links, "lyricid").drop("lyricid"))
         lyrics = hot_key_join(lyrics, hot_ids, ["lyricid"], "left_anti")
+
+    lot = F.when(prolific, F.pmod(F.xxhash64("lyricid"), F.ceil(F.col("work") / PROLIFIC_ROWS)))
+    texts = lyrics.join(sized.where(~hot).select("lyricid", *by, lot.alias("lot")), "lyricid")
+    gathered = texts.repartition(GATHER_WIDENING * shuffle_width(texts), *by, "lot")
+
+    def count_lots(wanted: Column) -> DataFrame:
+        lots = _after_shuffle(gathered, wanted).sortWithinPartitions(*by, "lot")
+        return count_terms(lots, ns, [*by, "lot"], weight=weight).drop("lot")
+
+    counts = count_lots(F.col("lot").isNull())
     if found["prolific"]:
-        texts = lyrics.join(links_that_are(prolific & ~hot), "lyricid")
-        scattered.append(_occurrences(texts, ns, by, "lyrics", weight))
-    texts = lyrics.join(links_that_are(~prolific), "lyricid")
-    gathered = texts.repartition(GATHER_WIDENING * shuffle_width(texts), *by)
-    counts = count_terms(gathered.sortWithinPartitions(*by), ns, by, weight=weight)
-    if scattered:
-        counts = counts.union(sum_counts(reduce(DataFrame.unionByName, scattered), by))
+        partial_counts.append(count_lots(F.col("lot").isNotNull()))
+    if partial_counts:
+        counts = counts.union(sum_counts(reduce(DataFrame.unionByName, partial_counts), by))
     return counts
 
 
+def _after_shuffle(shuffled: DataFrame, wanted: Column) -> DataFrame:
+    """Filter the output of a shuffle, so that several filters share it and all that precedes it.
+
+    The planner moves a condition towards the scan unless it depends on the partition.
+    """
+    return shuffled.where(wanted | (F.spark_partition_id() < 0))
+
+
 def with_corpus_size(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``corpus_size``: the occurrences of all terms of the row's ``n``."""
     one_row_per_n = totals.groupBy("n").agg(F.sum("total").alias("corpus_size"))
