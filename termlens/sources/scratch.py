@@ -61,9 +61,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     That saves repeated work and cuts lineage. It also tells the planner the table's real size, so
     that a join broadcasts it only if it is small, and otherwise can split a hot key.
     """
-    spark = spark or rows.sparkSession
+    return _written(without_tiny_files(rows), spark or rows.sparkSession)
+
+
+def _written(rows: DataFrame, spark: SparkSession) -> DataFrame:
     folder, remove = _new_folder(spark)
-    without_tiny_files(rows).write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows")
     scan = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _removers[scan] = remove
     return scan
@@ -79,10 +82,15 @@ def release(*tables: DataFrame) -> None:
 def materialize_and_measure(
     rows: DataFrame, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows``, and take aggregates over all of them in the same pass."""
+    """Materialize ``rows``, and take aggregates over all of them in the same pass.
+
+    The tasks that write take them. Those count once each, whereas a task before a shuffle would
+    count again when it is rerun for a lost executor.
+    """
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    observed = without_tiny_files(rows).observe(observation, *named)
+    return _written(observed, rows.sparkSession), observation.get
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

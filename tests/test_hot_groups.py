@@ -1,6 +1,7 @@
 """Hot keys and large groups: the results stay whole, and the work stays spread."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from termlens.operators import counts, groups, joins, vectors
 from termlens.plans import serving, tables
 from termlens.queries import inputs
-from termlens.sources.scratch import materialize
+from termlens.sources.scratch import materialize, materialize_and_measure
 from tests.support import configured, counts_of, executed_plan, frame, plain_counts, rows_of
 
 
@@ -70,6 +71,30 @@ def test_hot_ids_and_artists_count_like_any_other(spark, monkeypatch, prolific_r
     }
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("copies", [1, 50])
+def test_all_kinds_of_artists_and_ids_share_one_scan_of_the_texts(spark, copies):
+    texts = [(str(number), "la la") for number in range(1, 40)] + [("0", "la")] * copies
+    links = [(str(number), "prolific") for number in range(40)] + [("1", "ordinary")]
+    lyrics = materialize(frame(spark, "lyricid string, lyrics string", texts))
+    counted = counts.artist_counts(lyrics, frame(spark, tables.LINKS.schema, links), [1])
+    plan = executed_plan(counted)
+    assert len(re.findall(r"FileScan parquet \[lyricid#\d+,lyrics#", plan)) == 1
+    assert counts_of(counted) == {("prolific", 1, "la"): 78 + copies, ("ordinary", 1, "la"): 2}
+
+
+def test_measures_are_taken_by_the_tasks_that_write(spark):
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with configured(spark, unmerged):
+        stored, measured = materialize_and_measure(
+            spark.range(0, 640, 1, 32), size=F.count("*"), tasks=F.max(F.spark_partition_id() + 1)
+        )
+    assert measured == {"size": 640, "tasks": len(stored.inputFiles())}
+
+
 def test_vectors_are_cut_into_blocks_that_unpack_whole(spark):
     terms = {"": "édcba", "b": "a"}
     rows = [(artist, 1, term, 1, 0.5) for artist in terms for term in terms[artist]]
