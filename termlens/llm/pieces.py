@@ -2,8 +2,8 @@
 
 A text is split into the pieces of least total cost. The search keeps path costs for no more
 positions than the longest piece has characters, and commits ids whenever all surviving paths run
-through one boundary. Nothing is normalised, and characters without a piece are spelled in bytes,
-so decoding gives back exactly the text.
+through one boundary. By default nothing is normalised, so with a model that can spell characters
+in bytes, decoding gives back exactly the text.
 """
 
 import math
@@ -29,7 +29,7 @@ from termlens.llm.frames import with_text_results
 SPACE_MARK, REPLACEMENT = "▁", "�"
 # Costs are whole numbers, this many to a nat, so that ties are exact.
 COST_SCALE = 2**20
-# A character spelled in bytes costs this many nats more than the dearest piece.
+# A character without a piece costs this many nats more than the dearest piece.
 FALLBACK_PENALTY = 10
 # A task remembers the ids of this many stretches of text, each of at most this many characters.
 REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 2**17, 48
@@ -52,15 +52,18 @@ def piece_costs(model: SentencePieceProcessor) -> dict[int, float]:
     return {at: -model.get_score(at) for at in ids}
 
 
-def _in_bytes(vocabulary: SimpleNamespace, character: str) -> Step:
+def _fallback(vocabulary: SimpleNamespace, character: str) -> Step:
+    if not vocabulary.byte_ids:
+        return -1, vocabulary.fallback_cost, (vocabulary.unknown_id,)
     ids = tuple(vocabulary.byte_ids[byte] for byte in character.encode())
     return -1, vocabulary.fallback_cost, ids
 
 
 def load_vocabulary(model_file: str) -> SimpleNamespace:
-    """The tables that encoding and decoding need, from a model with byte fallback.
+    """The tables that encoding and decoding need, from a unigram or BPE model.
 
     Attributes of the result:
+        byte_ids: The id of every byte, or none if the model has no byte fallback.
         endings: For every beginning of a piece, the steps that it ends with, shortest first.
         joinable: Whether a byte follows another within any piece.
         spellings: The bytes of every id.
@@ -68,12 +71,12 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
     """
     model = SentencePieceProcessor(model_file=model_file)
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    if not all(map(model.is_byte, byte_ids)):
-        raise ValueError(f"{model_file} has no byte fallback, so it cannot encode every text")
     costs = piece_costs(model)
     pieces = {model.id_to_piece(at).replace(SPACE_MARK, " "): at for at in costs}
     vocabulary = SimpleNamespace(
-        byte_ids=byte_ids,
+        model=model.serialized_model_proto(),
+        byte_ids=byte_ids if all(map(model.is_byte, byte_ids)) else [],
+        unknown_id=model.unk_id(),
         fallback_cost=round((max(costs.values()) + FALLBACK_PENALTY) * COST_SCALE),
         longest=max(map(len, pieces)),
         prefix=" " if model.normalize("a").startswith(SPACE_MARK) else "",
@@ -84,14 +87,14 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
         text: (-len(text), round(costs[at] * COST_SCALE), (at,)) for text, at in pieces.items()
     }
     for begun in {text[:length] for text in pieces for length in range(1, len(text) + 1)}:
-        last = steps.get(begun[-1]) or _in_bytes(vocabulary, begun[-1])
+        last = steps.get(begun[-1]) or _fallback(vocabulary, begun[-1])
         longer = (steps.get(begun[-length:]) for length in range(2, len(begun) + 1))
         vocabulary.endings[begun] = (last, *filter(None, longer))
     for neighbours in {pair for text in pieces for pair in pairwise(text.encode())}:
         vocabulary.joinable[neighbours] = True
 
     spelled = {at: text.encode() for text, at in pieces.items()}
-    spelled |= {at: bytes([byte]) for byte, at in enumerate(byte_ids)}
+    spelled |= {at: bytes([byte]) for byte, at in enumerate(vocabulary.byte_ids)}
     spelled[model.unk_id()] = REPLACEMENT.encode()
     vocabulary.spellings = pa.array([spelled.get(at, b"") for at in range(model.vocab_size())])
     return vocabulary
@@ -128,7 +131,7 @@ def stream_ids(characters: Iterable[str], vocabulary: SimpleNamespace) -> Iterat
         while begun not in endings:
             begun = begun[1:]
         least = None
-        for step in endings[begun] or [_in_bytes(vocabulary, character)]:
+        for step in endings[begun] or [_fallback(vocabulary, character)]:
             cost = costs[step[0]] + step[1]
             if least is None or cost < least:
                 least, best = cost, step
@@ -146,6 +149,16 @@ def _packed_ids(vocabulary: SimpleNamespace, stretch: str) -> bytes:
     return array("i", stream_ids(stretch, vocabulary)).tobytes()
 
 
+def _merge_unknowns(
+    ids: np.ndarray, counts: np.ndarray, unknown_id: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of several texts and their numbers, with one id for a run of unknown characters."""
+    owner, is_unknown = arrays.owners(counts), ids == unknown_id
+    stays = np.ones(len(ids), bool)
+    stays[1:] = ~(is_unknown[1:] & is_unknown[:-1] & (owner[1:] == owner[:-1]))
+    return ids[stays], np.bincount(owner[stays], minlength=len(counts))
+
+
 class _Codec:
     """One task's encoder and decoder."""
 
@@ -156,15 +169,25 @@ class _Codec:
     def _remembered_ids(self) -> Callable[[str], bytes]:
         return lru_cache(REMEMBERED_STRETCHES)(partial(_packed_ids, self._vocabulary.value))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    @cached_property
+    def _normalize(self) -> Callable[[str], str]:
+        return SentencePieceProcessor(model_proto=self._vocabulary.value.model).normalize
+
+    def _as_read(self, texts: pa.Array, normalize: bool) -> pa.Array:
+        if normalize:
+            marked = pa.array(map(self._normalize, texts.to_pylist()), pa.string())
+            return pc.replace_substring(marked, SPACE_MARK, " ")
+        prefixed = pc.binary_join_element_wise(self._vocabulary.value.prefix, texts, "")
+        return pc.if_else(pc.equal(texts, ""), texts, prefixed)
+
+    def encode(self, texts: pa.Array, normalize: bool) -> pa.Array:
         """The ids of every text.
 
         All paths meet where no piece spans two characters, so equal stretches between such places
         are searched only once.
         """
         vocabulary, texts = self._vocabulary.value, texts.fill_null("").cast(pa.string())
-        prefixed = pc.binary_join_element_wise(vocabulary.prefix, texts, "")
-        data, bounds = arrays.utf8(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+        data, bounds = arrays.utf8(self._as_read(texts, normalize))
         is_cut = np.append(arrays.starts_character(data), True)
         is_cut[1:-1] &= ~vocabulary.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
@@ -178,8 +201,11 @@ class _Codec:
             for text in stretches.dictionary.to_numpy(zero_copy_only=False)
         ]
         ids, ends = arrays.utf8(pa.array(packed, pa.large_binary()).take(stretches.indices))
-        counts = np.diff(ends[np.searchsorted(cuts, bounds)]) // np.int32().itemsize
-        ids = arrays.lists(ids.view(np.int32), counts)
+        ids = ids.view(np.int32)
+        counts = np.diff(ends[np.searchsorted(cuts, bounds)]) // ids.itemsize
+        if not vocabulary.byte_ids:
+            ids, counts = _merge_unknowns(ids, counts, vocabulary.unknown_id)
+        ids = arrays.lists(ids, counts)
         return arrays.records(ids=ids, n_pieces=counts, lossless=pc.equal(self.decode(ids), texts))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -196,18 +222,23 @@ def _codec(rows: DataFrame, model_file: str) -> _Codec:
     return _Codec(rows.sparkSession.sparkContext.broadcast(load_vocabulary(model_file)))
 
 
-def encode_documents(docs: DataFrame, model_file: str, *, text: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model_file: str, *, normalize: bool = False, text: str = "text"
+) -> DataFrame:
     """Add each text's piece ``ids``, their number ``n_pieces``, and ``lossless``.
 
     ``lossless`` says that the ids were decoded and gave the text again. A null or empty text has
     no ids. Texts of any length are encoded whole, and repeated rows alike. Ties go to the split
     with the shorter last piece. An empty table gives no rows.
 
-    With a BPE model the ids are valid and decode the same, but are the most probable split, which
-    need not be the one that replaying its merges gives.
+    ``normalize`` first applies the model's own rules for characters and white space. A unigram
+    model then gives the ids of SentencePiece's own encoder, up to ties. With a BPE model the ids
+    are the most probable split, which need not be the one that replaying its merges gives. A model
+    without byte fallback gives one unknown id for each run of characters that it lacks.
     """
+    encode = partial(_codec(docs, model_file).encode, normalize=normalize)
     schema = "ids array<int>, n_pieces bigint, lossless boolean"
-    return with_text_results(docs, text, _codec(docs, model_file).encode, schema)
+    return with_text_results(docs, text, encode, schema)
 
 
 def decode_documents(

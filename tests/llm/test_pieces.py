@@ -1,4 +1,4 @@
-"""Streaming Viterbi against a full lattice, and round trips through the library's decoder."""
+"""Streaming Viterbi against a full lattice, and against the library's encoder and decoder."""
 
 from itertools import cycle, islice
 
@@ -9,7 +9,8 @@ from sentencepiece import SentencePieceProcessor
 
 from termlens.llm import pieces, queries
 from termlens.llm.frames import vocabulary_file
-from tests.llm.corpus import assert_passed_through, documents, odd_documents
+from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, odd_documents, prose
+from tests.llm.unigram import as_unigram_model
 from tests.support import frame, rows_of
 
 
@@ -74,6 +75,19 @@ def test_odd_rows(spark, model_file, library):
     assert rows_of(pieces.encode_documents(documents(spark, []), model_file)) == []
 
 
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_a_unigram_model_gives_the_ids_of_the_library(spark, library, tmp_path, byte_fallback):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(as_unigram_model(library, byte_fallback=byte_fallback))
+    unigram = SentencePieceProcessor(model_file=str(path))
+    texts = [prose(n, 20, language) for n in range(30) for language in ("north", "south", "east")]
+    texts += [*ODD_TEXTS[:6], "𐀀𐀁", "𐀂 and 𐀃𐀄", " spaced   out "]
+    encoded = pieces.encode_documents(documents(spark, enumerate(texts)), str(path), normalize=True)
+    for text, ids, lossless in encoded.fillna("").select("text", "ids", "lossless").collect():
+        assert ids == unigram.encode(text)
+        assert lossless == (unigram.decode(ids) == text)
+
+
 def test_ids_that_spell_no_text(spark, model_file, library):
     half_a_letter, word = library.piece_to_id("<0xC3>"), library.encode("hello")
     lists = [None, [], [1, *word, 2], [-1, None, 10**6, 0], [half_a_letter]]
