@@ -4,6 +4,7 @@ A task takes a tile of a group at a time, tests only members that are not yet co
 one link for each member that it connects. A group that outgrows a tile is cut into overlapping
 ones. If its members are alike, that already joins nearly all into one core. Only the strays
 outside the core then meet the other tiles, so no link is lost and a hot group costs linear work.
+Where the strays are too many for that, the caller may sort the members into finer groups.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,22 +19,21 @@ from pyspark.sql import functions as F
 
 from termlens.operators.graphs import connected_components
 from termlens.operators.joins import splittable
-from termlens.sources.scratch import (
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-    release,
-)
+from termlens.sources.scratch import materialize, materialize_and_measure, release
 from termlens.sources.sizes import shuffle_width
 
 # Says which of several members are linked with one. Members are positions in a list of payloads.
 Test = Callable[[int, np.ndarray], np.ndarray]
 TestMaker = Callable[[list[np.ndarray]], Test]
+# Makes members of new groups from a column of ids, so that any two linked ones share a group.
+Regrouping = Callable[[DataFrame], DataFrame]
 
 # A tile holds about this many members, or fewer if their payloads hold this many numbers.
 TILE_MEMBERS, TILE_NUMBERS = 1024, 2**20
 # One member in this many also lies in a second tile.
 OVERLAP_PERIOD = 8
+# Every member is copied once for each tile of strays. Beyond this many, regrouping costs less.
+MEETING_STRAY_TILES = 8
 LINKS_PER_BATCH = 2**16
 
 
@@ -131,7 +131,19 @@ def _renamed(components: DataFrame, merges: DataFrame) -> DataFrame:
     return moved.union(merges.join(components, "node", "left_anti"))
 
 
-def linked_components(members: DataFrame, payloads: DataFrame, make: TestMaker) -> DataFrame:
+def _links_after_regrouping(
+    marked: DataFrame, payloads: DataFrame, make: TestMaker, regroup: Regrouping
+) -> DataFrame:
+    """The links between the labels of members, found within finer groups."""
+    labels = materialize(marked.select("id", "label").distinct())
+    finer = linked_components(regroup(labels.select("id")), payloads, make)
+    from_label = finer.join(labels.toDF("node", "a"), "node")
+    return from_label.join(labels.toDF("component", "b"), "component").select("a", "b")
+
+
+def linked_components(
+    members: DataFrame, payloads: DataFrame, make: TestMaker, regroup: Regrouping | None = None
+) -> DataFrame:
     """Every ``node`` that is linked with another, and its ``component``'s smallest node.
 
     Args:
@@ -139,18 +151,26 @@ def linked_components(members: DataFrame, payloads: DataFrame, make: TestMaker)
             of its group as ``tiles``. Groups may overlap.
         payloads: The ``payload`` of every ``id``, an array of whole numbers.
         make: Builds the test for the payloads of one cell.
+        regroup: Sorts the members of groups with very many strays into finer groups.
     """
     is_crowded = F.col("tiles") > 1
     members, measured = materialize_and_measure(members, crowded=F.count_if(is_crowded))
     links = _links(_overlapping_tiles(members), payloads, make)
     components = materialize(connected_components(links))
     if measured["crowded"]:
-        marked, waiting = materialize_and_count(_with_strays(members.where(is_crowded), components))
-        if waiting:
+        is_mixed = (F.col("stray_tiles") > MEETING_STRAY_TILES) & F.lit(regroup is not None)
+        marked, waiting = materialize_and_measure(
+            _with_strays(members.where(is_crowded), components),
+            members=F.count("*"),
+            mixed=F.count_if(is_mixed),
+        )
+        if waiting["members"]:
             # The planner does not see how far meetings multiply, and might broadcast them.
-            meetings = _stray_meetings(marked).hint("merge")
-            further = connected_components(_links(meetings, payloads, make))
-            components = materialize(_renamed(components, further))
+            links = _links(_stray_meetings(marked.where(~is_mixed)).hint("merge"), payloads, make)
+            if waiting["mixed"]:
+                mixed = marked.where(is_mixed)
+                links = links.union(_links_after_regrouping(mixed, payloads, make, regroup))
+            components = materialize(_renamed(components, connected_components(links)))
         release(marked)
     release(members)
     return components

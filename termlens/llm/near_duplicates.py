@@ -5,7 +5,8 @@
    which no link is plausible.
 3. Only the members of families are read again, and linked by their full sets.
 
-Neither step lists pairs: see ``linking``.
+Neither step lists pairs: see ``linking``. A bucket or family that is crowded by a common passage
+rather than by copies is sorted again by its members' rarest shingles, which loses no link.
 """
 
 from functools import partial
@@ -17,8 +18,9 @@ from termlens.llm import odd_sketches
 from termlens.llm.frames import text_function, with_text_results
 from termlens.llm.linking import linked_components, tile_count
 from termlens.llm.odd_sketches import Likeness
+from termlens.llm.rare_shingles import first_shared_shingles
 from termlens.operators.graphs import connected_components
-from termlens.operators.groups import top_rows
+from termlens.operators.groups import top_rows, with_group_totals
 from termlens.operators.joins import splittable, stored_lookup_table
 from termlens.sources.scratch import (
     materialize,
@@ -30,32 +32,44 @@ from termlens.sources.scratch import (
 DEFAULT_LIKENESS = Likeness()
 
 
-def _families(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """The components of the sets that share a band and pass the sketch test."""
-    banded = distinct.select("id", F.explode("bands").alias("group"), F.lit(0).alias("size"))
-    membership = F.bit_xor(F.xxhash64("id")).alias("membership")
-    # Of the buckets that have the very same members, one is enough.
-    buckets = materialize(
-        banded.groupBy("group")
+def _buckets(entries: DataFrame) -> DataFrame:
+    """The ``tiles`` of every ``group`` of several sets. One stands for all with the same sets."""
+    membership = F.bit_xor(F.xxhash64("number")).alias("membership")
+    return materialize(
+        entries.groupBy("group")
         .agg(F.count("*").alias("members"), membership, tile_count("size").alias("tiles"))
         .where(F.col("members") > 1)
         .groupBy("members", "membership", "tiles")
         .agg(F.min("group").alias("group"))
         .select("group", "tiles")
     )
-    members = banded.join(stored_lookup_table(buckets), "group")
+
+
+def _families(texts: DataFrame, distinct: DataFrame, likeness: Likeness) -> DataFrame:
+    """The components of the sets that share a band and pass the sketch test."""
+
+    def by_rare_shingles(ids: DataFrame) -> DataFrame:
+        sets = materialize(_full_sets(texts, ids, likeness))
+        entries = first_shared_shingles(sets, likeness).withColumn("size", F.lit(0))
+        release(sets)
+        return entries.drop("number").join(stored_lookup_table(_buckets(entries)), "group")
+
+    number, size = F.xxhash64("digest").alias("number"), F.lit(0).alias("size")
+    banded = distinct.select("id", number, F.explode("bands").alias("group"), size)
+    buckets = _buckets(banded)
+    members = banded.drop("number").join(stored_lookup_table(buckets), "group")
     sketches = distinct.select("id", F.col("sketch").alias("payload"))
     test = partial(odd_sketches.sketch_test, likeness=likeness)
-    families = linked_components(members, sketches, test)
+    families = linked_components(members, sketches, test, by_rare_shingles)
     release(buckets)
     return families
 
 
-def _full_sets(texts: DataFrame, families: DataFrame, likeness: Likeness) -> DataFrame:
-    """The shingles of every family member as ``payload``, and their number as ``size``."""
+def _full_sets(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add each wanted ``id``'s shingles as ``payload``, their ``size`` and a unique ``number``."""
     shingles = text_function(partial(odd_sketches.shingle_sets, likeness=likeness), "array<bigint>")
-    members = texts.join(stored_lookup_table(families.toDF("id", "group")), "id").distinct()
-    sets = members.select("group", "id", shingles("text").alias("payload"))
+    members = texts.join(stored_lookup_table(wanted), "id").distinct()
+    sets = members.select(*wanted.columns, shingles("text").alias("payload"))
     return sets.withColumns({"size": F.size("payload"), "number": F.monotonically_increasing_id()})
 
 
@@ -80,6 +94,16 @@ def _unlinkable(sets: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _branches(sets: DataFrame, likeness: Likeness, ids: DataFrame) -> DataFrame:
+    """Some family members, in the smaller groups that their rarest shingles hold together."""
+    entries = first_shared_shingles(sets.join(ids, "id", "left_semi"), likeness)
+    stars = with_group_totals(entries, ["group"], hub=F.min("id")).select("hub", "id")
+    branches = connected_components(stars).toDF("id", "group")
+    members = materialize(sets.select("id", "size").join(branches, "id"))
+    release(entries)
+    return with_group_totals(members, ["group"], tiles=tile_count("size"))
+
+
 def _confirmed(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """The components of the family members whose full sets reach the threshold."""
     is_crowded = F.col("tiles") > 1
@@ -95,7 +119,8 @@ def _confirmed(sets: DataFrame, likeness: Likeness) -> DataFrame:
         members = members.join(unlinkable, "number", "left_anti")
     test = partial(odd_sketches.exact_test, likeness=likeness)
     members = members.select("group", "id", "size", "tiles")
-    return linked_components(members, sets.select("id", "payload"), test)
+    regroup = partial(_branches, sets, likeness)
+    return linked_components(members, sets.select("id", "payload"), test, regroup)
 
 
 def _joined_through_keys(placed: DataFrame) -> DataFrame:
@@ -134,8 +159,8 @@ def group_near_duplicates(
     distinct = signed.where(takes_part).groupBy("digest", "bands", "sketch")
     distinct = materialize(distinct.agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
 
-    families = _families(distinct, likeness)
-    sets = materialize(_full_sets(texts, families, likeness))
+    families = _families(texts, distinct, likeness)
+    sets = materialize(_full_sets(texts, families.toDF("id", "group"), likeness))
     components = _confirmed(sets, likeness)
     copied = distinct.where(F.col("id") < F.col("last_id")).select("digest", "id")
     placed = materialize(

@@ -48,8 +48,10 @@ def test_sketches_estimate_high_similarities():
     assert np.abs(errors).mean() < 0.025
 
 
-def test_crowded_groups_chains_and_borderline_pairs_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("stray_tiles", [0, 1000])
+def test_crowded_groups_chains_and_borderline_pairs_lose_no_link(spark, monkeypatch, stray_tiles):
     monkeypatch.setattr(linking, "TILE_MEMBERS", 16)
+    monkeypatch.setattr(linking, "MEETING_STRAY_TILES", stray_tiles)
     chance, template, chain = random.Random(2), prose("template", 120), [prose("chain", 120)]
     for _ in range(40):
         chain.append(edited(chain[-1], 1, chance))
@@ -62,6 +64,33 @@ def test_crowded_groups_chains_and_borderline_pairs_lose_no_link(spark, monkeypa
     assert rows_of(found) == brute_force(enumerate(texts), 85)
 
 
+def test_texts_that_only_share_a_passage_do_not_all_meet(spark, monkeypatch):
+    stray_meetings, met = linking._stray_meetings, []
+
+    def counted_meetings(marked):
+        met.append((meetings := stray_meetings(marked)).count())
+        return meetings
+
+    monkeypatch.setattr(linking, "_stray_meetings", counted_meetings)
+    monkeypatch.setattr(linking, "TILE_MEMBERS", 16)
+    monkeypatch.setattr(linking, "MEETING_STRAY_TILES", 0)
+    passage = prose("passage", 100)
+    own = (" ".join(f"{n}:{at}" for at in range(20 if n % 2 else 70)) for n in range(200))
+    texts = [f"{passage} {words}{ending}" for words in own for ending in ("", " more")]
+    found = group_near_duplicates(documents(spark, enumerate(texts)))
+    assert rows_of(found) == brute_force(enumerate(texts), 80)
+    assert found.where("kept").count() == 200
+    assert met == [0, 0]
+
+
+def test_buckets_of_repeated_keys_are_told_apart(spark):
+    rows = [
+        (key, f"{prose(key // 2, 20_000)} {key}{ending}") for key in range(8) for ending in "ab"
+    ]
+    found = group_near_duplicates(documents(spark, rows))
+    assert set(rows_of(found, "doc_id", "component_id")) == {(k, k - k % 2) for k in range(8)}
+
+
 def test_odd_texts(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, f"{LONG_TEXT} more", "X\n", "É", "é", "a b c", "a b c d"]
     found = group_near_duplicates(with_clashing_columns(documents(spark, enumerate(texts))))
