@@ -33,12 +33,14 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(spark.sparkContext.defaultParallelism) if is_small(docs) else docs
 
 
-def text_function(kernel: Kernel, result_type: str) -> Callable[..., Column]:
+def text_function(
+    kernel: Kernel, result_type: str, slice_bytes: int = arrays.SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that hands ``kernel`` slices of a text column and of any further ones."""
 
     @F.arrow_udf(result_type)
     def over_slices(*columns: pa.Array) -> pa.Array:
-        parts = arrays.slices(columns[0])
+        parts = arrays.slices(columns[0], slice_bytes)
         results = [kernel(*(column[part] for column in columns)) for part in parts]
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
@@ -46,9 +48,11 @@ def text_function(kernel: Kernel, result_type: str) -> Callable[..., Column]:
     return over_slices
 
 
-def with_text_results(docs: DataFrame, text: str, kernel: Kernel, schema: str) -> DataFrame:
+def with_text_results(
+    docs: DataFrame, text: str, kernel: Kernel, schema: str, slice_bytes: int = arrays.SLICE_BYTES
+) -> DataFrame:
     """Add the fields that ``kernel`` computes from each text, without a shuffle."""
-    result = text_function(kernel, schema)(text)
+    result = text_function(kernel, schema, slice_bytes)(text)
     return docs.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
 
 

@@ -26,6 +26,8 @@ from termlens.sources.scratch import materialize, materialize_and_measure
 MAX_COMMON_WORDS, MAX_COMMON_BYTES = 2**21, 24
 # Words are counted in this much text at a time before Spark sees them.
 COUNTING_BYTES = 4 * arrays.SLICE_BYTES
+# Every lookup hashes all common words anew, so it takes this much text at a time.
+LOOKUP_BYTES = 8 * arrays.SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, text: str = "text"
     rows = docs.drop("n_tokens").select(carried, text).toDF("row", "text")
     rows = context_mixing.with_code_lengths(rows, model.predictors)
     schema = "n_tokens bigint, n_common bigint, common_logs double, rare array<string>"
-    rows = with_text_results(rows, "text", partial(_look_up, common=_common_words(model)), schema)
+    look_up = partial(_look_up, common=_common_words(model))
+    rows = with_text_results(rows, "text", look_up, schema, LOOKUP_BYTES)
     rows = materialize(rows.drop("text").withColumn("number", F.monotonically_increasing_id()))
     rare = (
         rows.select("number", F.explode("rare").alias("token"))
