@@ -1,14 +1,12 @@
 """SentencePiece ids by streaming Viterbi, and back to text.
 
-A text is split into the pieces of least total cost. The search keeps path costs for no more
-positions than the longest piece has characters, and commits ids whenever all surviving paths run
-through one boundary. By default nothing is normalised, so with a model that can spell characters
-in bytes, decoding gives back exactly the text.
+A text is split as the model's own encoder splits it: into the most probable pieces of a unigram
+model, or those that the merges of a BPE model leave. See ``viterbi`` for the search. By default
+nothing is normalised, so with a model that can spell characters in bytes, decoding gives back
+exactly the text.
 """
 
-import math
 from array import array
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache, partial
 from itertools import pairwise
@@ -22,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from termlens.llm import arrays
+from termlens.llm import arrays, viterbi
 from termlens.llm.frames import with_text_results
 
 # How a model file writes a space, and what stands for an id that spells nothing.
@@ -34,29 +32,21 @@ FALLBACK_PENALTY = 10
 # A task remembers the ids of this many stretches of text, each of at most this many characters.
 REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 2**17, 48
 
-# One piece on a path: minus its length, its cost and its ids.
-Step = tuple[int, int, tuple[int, ...]]
+Search = Callable[[Iterable[str]], Iterator[int]]
 
 
 def piece_costs(model: SentencePieceProcessor) -> dict[int, float]:
-    """Minus the log probability of every ordinary piece, by id.
-
-    A unigram model stores those. A BPE model stores merge ranks instead, so its pieces are taken
-    to follow Zipf's law in the order of their ids.
-    """
+    """By id, every ordinary piece's merge rank in a BPE model, or minus its log probability."""
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    ids = [at for at in range(model.vocab_size()) if not any(test(at) for test in special)]
-    if all(model.get_score(at).is_integer() for at in ids):
-        harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
-        return {at: math.log(rank * harmonic) for rank, at in enumerate(ids, start=1)}
+    ids = (at for at in range(model.vocab_size()) if not any(test(at) for test in special))
     return {at: -model.get_score(at) for at in ids}
 
 
-def _fallback(vocabulary: SimpleNamespace, character: str) -> Step:
+def _fallback(vocabulary: SimpleNamespace, character: str) -> viterbi.Step:
     if not vocabulary.byte_ids:
-        return -1, vocabulary.fallback_cost, (vocabulary.unknown_id,)
+        return -1, vocabulary.fallback_cost, (vocabulary.unknown_id,), character
     ids = tuple(vocabulary.byte_ids[byte] for byte in character.encode())
-    return -1, vocabulary.fallback_cost, ids
+    return -1, vocabulary.fallback_cost, ids, character
 
 
 def load_vocabulary(model_file: str) -> SimpleNamespace:
@@ -64,7 +54,8 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
 
     Attributes of the result:
         byte_ids: The id of every byte, or none if the model has no byte fallback.
-        endings: For every beginning of a piece, the steps that it ends with, shortest first.
+        endings: For every beginning of a piece, the steps that it ends with, longest first.
+        ranks: The merge rank of every piece of a BPE model, which has whole numbers as scores.
         joinable: Whether a byte follows another within any piece.
         spellings: The bytes of every id.
         prefix: What the model puts before every text.
@@ -73,6 +64,7 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     costs = piece_costs(model)
     pieces = {model.id_to_piece(at).replace(SPACE_MARK, " "): at for at in costs}
+    merges = all(cost.is_integer() for cost in costs.values())
     vocabulary = SimpleNamespace(
         model=model.serialized_model_proto(),
         byte_ids=byte_ids if all(map(model.is_byte, byte_ids)) else [],
@@ -81,15 +73,17 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
         longest=max(map(len, pieces)),
         prefix=" " if model.normalize("a").startswith(SPACE_MARK) else "",
         endings={"": ()},
+        ranks={text: costs[at] for text, at in pieces.items()} if merges else {},
         joinable=np.zeros((256, 256), bool),
     )
     steps = {
-        text: (-len(text), round(costs[at] * COST_SCALE), (at,)) for text, at in pieces.items()
+        text: (-len(text), round(costs[at] * COST_SCALE), (at,), text)
+        for text, at in pieces.items()
     }
     for begun in {text[:length] for text in pieces for length in range(1, len(text) + 1)}:
         last = steps.get(begun[-1]) or _fallback(vocabulary, begun[-1])
-        longer = (steps.get(begun[-length:]) for length in range(2, len(begun) + 1))
-        vocabulary.endings[begun] = (last, *filter(None, longer))
+        longer = (steps.get(begun[start:]) for start in range(len(begun) - 1))
+        vocabulary.endings[begun] = (*filter(None, longer), last)
     for neighbours in {pair for text in pieces for pair in pairwise(text.encode())}:
         vocabulary.joinable[neighbours] = True
 
@@ -100,53 +94,15 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
     return vocabulary
 
 
-def _meeting_point(trail: list[Step], open_length: int) -> int:
-    """The last boundary on the best paths to all boundaries that a piece may still start from."""
-    heads = set(range(len(trail) - open_length, len(trail) + 1))
-    while len(heads) > 1:
-        last = max(heads)
-        heads.remove(last)
-        heads.add(last + trail[last - 1][0])
-    return heads.pop()
-
+def piece_search(vocabulary: SimpleNamespace) -> Search:
+    """A function from a stream of characters to their ids, each as soon as it is certain."""
+    rule = viterbi.merge_order(vocabulary.ranks) if vocabulary.ranks else viterbi.LEAST_COST
+    fallback = partial(_fallback, vocabulary)
+    return partial(viterbi.stream_ids, vocabulary.endings, fallback, vocabulary.longest, rule)
 
-def _ids_up_to(trail: list[Step], boundary: int) -> Iterator[int]:
-    backwards = []
-    while boundary:
-        back, _, ids = trail[boundary - 1]
-        backwards += ids[::-1]
-        boundary += back
-    return reversed(backwards)
 
-
-def stream_ids(characters: Iterable[str], vocabulary: SimpleNamespace) -> Iterator[int]:
-    """The ids of the cheapest split of a stream of characters, as soon as they are certain.
-
-    Between equal costs, the shorter last piece wins.
-    """
-    endings, window = vocabulary.endings, vocabulary.longest
-    costs, trail, begun, due = deque([0], maxlen=window), [], "", window
-    for character in characters:
-        begun += character
-        while begun not in endings:
-            begun = begun[1:]
-        least = None
-        for step in endings[begun] or [_fallback(vocabulary, character)]:
-            cost = costs[step[0]] + step[1]
-            if least is None or cost < least:
-                least, best = cost, step
-        costs.append(least)
-        trail.append(best)
-        if len(trail) >= due:
-            boundary = _meeting_point(trail, len(begun))
-            yield from _ids_up_to(trail, boundary)
-            del trail[:boundary]
-            due = 2 * len(trail) + window
-    yield from _ids_up_to(trail, len(trail))
-
-
-def _packed_ids(vocabulary: SimpleNamespace, stretch: str) -> bytes:
-    return array("i", stream_ids(stretch, vocabulary)).tobytes()
+def _packed_ids(search: Search, stretch: str) -> bytes:
+    return array("i", search(stretch)).tobytes()
 
 
 def _merge_unknowns(
@@ -165,9 +121,13 @@ class _Codec:
     def __init__(self, vocabulary: Broadcast) -> None:
         self._vocabulary = vocabulary
 
+    @cached_property
+    def _searched_ids(self) -> Callable[[str], bytes]:
+        return partial(_packed_ids, piece_search(self._vocabulary.value))
+
     @cached_property
     def _remembered_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(REMEMBERED_STRETCHES)(partial(_packed_ids, self._vocabulary.value))
+        return lru_cache(REMEMBERED_STRETCHES)(self._searched_ids)
 
     @cached_property
     def _normalize(self) -> Callable[[str], str]:
@@ -195,9 +155,9 @@ class _Codec:
         stretches = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        remembered = self._remembered_ids
+        remembered, searched = self._remembered_ids, self._searched_ids
         packed = [
-            remembered(text) if len(text) <= REMEMBERED_LENGTH else _packed_ids(vocabulary, text)
+            remembered(text) if len(text) <= REMEMBERED_LENGTH else searched(text)
             for text in stretches.dictionary.to_numpy(zero_copy_only=False)
         ]
         ids, ends = arrays.utf8(pa.array(packed, pa.large_binary()).take(stretches.indices))
@@ -228,13 +188,14 @@ def encode_documents(
     """Add each text's piece ``ids``, their number ``n_pieces``, and ``lossless``.
 
     ``lossless`` says that the ids were decoded and gave the text again. A null or empty text has
-    no ids. Texts of any length are encoded whole, and repeated rows alike. Ties go to the split
-    with the shorter last piece. An empty table gives no rows.
-
-    ``normalize`` first applies the model's own rules for characters and white space. A unigram
-    model then gives the ids of SentencePiece's own encoder, up to ties. With a BPE model the ids
-    are the most probable split, which need not be the one that replaying its merges gives. A model
-    without byte fallback gives one unknown id for each run of characters that it lacks.
+    no ids. Texts of any length are encoded whole, and repeated rows alike. Ties go to the shorter
+    last piece in a unigram model, and to the leftmost merge in a BPE model. An empty table gives
+    no rows, and columns with the names of the results are replaced.
+
+    ``normalize`` first applies the model's own rules for characters and white space. The ids are
+    then those of SentencePiece's own encoder, up to the ties of a unigram model and user-defined
+    symbols, which count as ordinary pieces. A model without byte fallback gives one unknown id for
+    each run of characters that it lacks.
     """
     encode = partial(_codec(docs, model_file).encode, normalize=normalize)
     schema = "ids array<int>, n_pieces bigint, lossless boolean"

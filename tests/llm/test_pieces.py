@@ -1,13 +1,13 @@
 """Streaming Viterbi against a full lattice, and against the library's encoder and decoder."""
 
-from itertools import cycle, islice
+from itertools import cycle, islice, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from termlens.llm import pieces, queries
+from termlens.llm import pieces, queries, viterbi
 from termlens.llm.frames import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, odd_documents, prose
 from tests.llm.unigram import as_unigram_model
@@ -25,12 +25,22 @@ def library(model_file):
 
 
 @pytest.fixture(scope="module")
-def vocabulary(model_file):
-    return pieces.load_vocabulary(model_file)
+def unigram_file(library, tmp_path_factory):
+    path = tmp_path_factory.mktemp("models") / "unigram.model"
+    path.write_bytes(as_unigram_model(library, byte_fallback=True))
+    return str(path)
 
 
 @pytest.fixture(scope="module")
-def full_viterbi(library, vocabulary):
+def searches(model_file, unigram_file):
+    files = {"bpe": model_file, "unigram": unigram_file}
+    return {kind: pieces.piece_search(pieces.load_vocabulary(file)) for kind, file in files.items()}
+
+
+@pytest.fixture(scope="module")
+def full_viterbi(unigram_file):
+    library = SentencePieceProcessor(model_file=unigram_file)
+    vocabulary = pieces.load_vocabulary(unigram_file)
     known = {
         library.id_to_piece(at).replace("▁", " "): (round(cost * pieces.COST_SCALE), [at])
         for at, cost in pieces.piece_costs(library).items()
@@ -53,14 +63,41 @@ def full_viterbi(library, vocabulary):
 
 @settings(max_examples=150, deadline=None)
 @given(st.text(max_size=40) | st.text("aeinrst =-▁é", max_size=200))
-def test_streaming_finds_the_cheapest_split(vocabulary, full_viterbi, text):
-    assert list(pieces.stream_ids(text, vocabulary)) == full_viterbi(text)
+def test_streaming_finds_the_cheapest_split(searches, full_viterbi, text):
+    assert list(searches["unigram"](text)) == full_viterbi(text)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(min_size=1, max_size=40) | st.text("aeinrst =-é\n𐀀", min_size=1, max_size=200))
+def test_streaming_finds_the_split_of_the_merges(searches, library, text):
+    assert list(searches["bpe"](f" {text}".replace("▁", " "))) == library.encode(text)
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 4), max_size=30),
+    st.text("ab", max_size=60),
+)
+def test_tied_unordered_and_unreachable_merges(ranks, text):
+    parts = list(text)
+    while merges := ranks.keys() & (pairs := list(map("".join, pairwise(parts)))):
+        _, at = min((ranks[pair], pairs.index(pair)) for pair in merges)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    steps = {piece: (-len(piece), 0, (piece,), piece) for piece in [*ranks, "a", "b"]}
+    beginnings = {piece[:length] for piece in steps for length in range(len(piece) + 1)}
+    endings = {
+        begun: sorted(step for piece, step in steps.items() if begun.endswith(piece))
+        for begun in beginnings
+    }
+    assert list(viterbi.stream_ids(endings, None, 5, viterbi.merge_order(ranks), text)) == parts
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
 @pytest.mark.parametrize("period", ["a", " ", "=", "theinternational"])
-def test_ids_are_committed_before_an_unbroken_text_ends(vocabulary, period):
+def test_ids_are_committed_before_an_unbroken_text_ends(searches, kind, period):
     characters = iter(list(islice(cycle(period), 50_000)))
-    assert len(list(islice(pieces.stream_ids(characters, vocabulary), 20))) == 20
+    assert len(list(islice(searches[kind](characters), 20))) == 20
     assert len(list(characters)) > 49_000
 
 
@@ -88,6 +125,14 @@ def test_a_unigram_model_gives_the_ids_of_the_library(spark, library, tmp_path,
         assert lossless == (unigram.decode(ids) == text)
 
 
+def test_a_bpe_model_gives_the_ids_of_the_library(spark, model_file, library):
+    texts = [*ODD_TEXTS, *(f"a{' ' * spaces}b" for spaces in range(40))]
+    docs = documents(spark, enumerate(texts))
+    encoded = pieces.encode_documents(docs, model_file, normalize=True)
+    for text, ids in encoded.fillna("").select("text", "ids").collect():
+        assert ids == library.encode(text)
+
+
 def test_ids_that_spell_no_text(spark, model_file, library):
     half_a_letter, word = library.piece_to_id("<0xC3>"), library.encode("hello")
     lists = [None, [], [1, *word, 2], [-1, None, 10**6, 0], [half_a_letter]]
@@ -95,9 +140,8 @@ def test_ids_that_spell_no_text(spark, model_file, library):
     assert [row.text for row in decoded.collect()] == [None, "", "hello", "����", "�"]
 
 
-def test_document_pieces(spark, small_dir, small_db, library, full_viterbi):
+def test_document_pieces(spark, small_dir, small_db, library):
     texts = dict(small_db.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
     ids = dict(rows_of(queries.document_pieces(spark, small_dir), "doc_id", "ids"))
     assert {key: library.decode(found) for key, found in ids.items()} == texts
-    short = [key for key, text in texts.items() if 0 < len(text) < 1000]
-    assert [ids[key] for key in short] == [full_viterbi(f" {texts[key]}") for key in short]
+    assert ids == {key: library.encode(text) for key, text in texts.items()}

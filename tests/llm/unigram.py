@@ -1,5 +1,6 @@
 """Unigram model files, made up for the tests from the pieces of another model."""
 
+import math
 import struct
 
 from termlens.llm.pieces import piece_costs
@@ -30,11 +31,13 @@ def _piece(text, kind, score=0.0):
 
 
 def as_unigram_model(model, *, byte_fallback):
-    """The content of a model file that also squeezes white space, as most models do."""
+    """A model file whose pieces follow Zipf's law. It squeezes white space, as most models do."""
     fields = [_piece("<unk>", UNKNOWN)]
     if byte_fallback:
         fields += [_piece(f"<0x{byte:02X}>", BYTE) for byte in range(256)]
-    for at, cost in piece_costs(model).items():
-        fields.append(_piece(model.id_to_piece(at), NORMAL, -cost))
+    ids = list(piece_costs(model))
+    harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
+    for rank, at in enumerate(ids, start=1):
+        fields.append(_piece(model.id_to_piece(at), NORMAL, -math.log(rank * harmonic)))
     trainer = _field(MODEL_TYPE, UNIGRAM) + _field(BYTE_FALLBACK, byte_fallback)
     return b"".join([*fields, _field(TRAINER, trainer)])
