@@ -6,9 +6,8 @@ nothing is normalised, so with a model that can spell characters in bytes, decod
 exactly the text.
 """
 
-from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -22,6 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from termlens.llm import arrays, viterbi
 from termlens.llm.frames import with_text_results
+from termlens.llm.lattice import Lattice
 
 # How a model file writes a space, and what stands for an id that spells nothing.
 SPACE_MARK, REPLACEMENT = "▁", "�"
@@ -29,8 +29,6 @@ SPACE_MARK, REPLACEMENT = "▁", "�"
 COST_SCALE = 2**20
 # A character without a piece costs this many nats more than the dearest piece.
 FALLBACK_PENALTY = 10
-# A task remembers the ids of this many stretches of text, each of at most this many characters.
-REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 2**17, 48
 
 Search = Callable[[Iterable[str]], Iterator[int]]
 
@@ -56,6 +54,7 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
         byte_ids: The id of every byte, or none if the model has no byte fallback.
         endings: For every beginning of a piece, the steps that it ends with, longest first.
         ranks: The merge rank of every piece of a BPE model, which has whole numbers as scores.
+        lattice: The same steps as arrays.
         joinable: Whether a byte follows another within any piece.
         spellings: The bytes of every id.
         prefix: What the model puts before every text.
@@ -84,6 +83,8 @@ def load_vocabulary(model_file: str) -> SimpleNamespace:
         last = steps.get(begun[-1]) or _fallback(vocabulary, begun[-1])
         longer = (steps.get(begun[start:]) for start in range(len(begun) - 1))
         vocabulary.endings[begun] = (*filter(None, longer), last)
+    fallback_ids = vocabulary.byte_ids or [vocabulary.unknown_id]
+    vocabulary.lattice = Lattice(steps, vocabulary.ranks, vocabulary.fallback_cost, fallback_ids)
     for neighbours in {pair for text in pieces for pair in pairwise(text.encode())}:
         vocabulary.joinable[neighbours] = True
 
@@ -101,10 +102,6 @@ def piece_search(vocabulary: SimpleNamespace) -> Search:
     return partial(viterbi.stream_ids, vocabulary.endings, fallback, vocabulary.longest, rule)
 
 
-def _packed_ids(search: Search, stretch: str) -> bytes:
-    return array("i", search(stretch)).tobytes()
-
-
 def _merge_unknowns(
     ids: np.ndarray, counts: np.ndarray, unknown_id: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -122,12 +119,8 @@ class _Codec:
         self._vocabulary = vocabulary
 
     @cached_property
-    def _searched_ids(self) -> Callable[[str], bytes]:
-        return partial(_packed_ids, piece_search(self._vocabulary.value))
-
-    @cached_property
-    def _remembered_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(REMEMBERED_STRETCHES)(self._searched_ids)
+    def _search(self) -> Search:
+        return piece_search(self._vocabulary.value)
 
     @cached_property
     def _normalize(self) -> Callable[[str], str]:
@@ -140,6 +133,16 @@ class _Codec:
         prefixed = pc.binary_join_element_wise(self._vocabulary.value.prefix, texts, "")
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
+    def _stretch_ids(self, stretches: pa.DictionaryArray) -> pa.ListArray:
+        """Search the stretches that fit the window side by side, and stream the longer ones."""
+        vocabulary, distinct = self._vocabulary.value, stretches.dictionary
+        is_long = pc.utf8_length(distinct).to_numpy() > vocabulary.longest
+        short = vocabulary.lattice.ids(distinct.filter(~is_long))
+        long = [np.fromiter(self._search(s), np.int32) for s in distinct.filter(is_long).tolist()]
+        place = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        searched = pa.concat_arrays([short, pa.array(long, short.type)])
+        return searched.take(place[stretches.indices.to_numpy()])
+
     def encode(self, texts: pa.Array, normalize: bool) -> pa.Array:
         """The ids of every text.
 
@@ -155,14 +158,9 @@ class _Codec:
         stretches = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        remembered, searched = self._remembered_ids, self._searched_ids
-        packed = [
-            remembered(text) if len(text) <= REMEMBERED_LENGTH else searched(text)
-            for text in stretches.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, ends = arrays.utf8(pa.array(packed, pa.large_binary()).take(stretches.indices))
-        ids = ids.view(np.int32)
-        counts = np.diff(ends[np.searchsorted(cuts, bounds)]) // ids.itemsize
+        found = self._stretch_ids(stretches)
+        ids = found.values.to_numpy()
+        counts = np.diff(found.offsets.to_numpy()[np.searchsorted(cuts, bounds)]).astype(np.int64)
         if not vocabulary.byte_ids:
             ids, counts = _merge_unknowns(ids, counts, vocabulary.unknown_id)
         ids = arrays.lists(ids, counts)

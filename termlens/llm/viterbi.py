@@ -45,7 +45,8 @@ def _cheapest(steps: Sequence[Step], costs: deque) -> tuple[Step, int]:
 LEAST_COST = Rule(0, _cheapest)
 
 
-def _history(ranks: Mapping[str, float], piece: str) -> History:
+def merge_history(ranks: Mapping[str, float], piece: str) -> History:
+    """How the characters of a piece merge when nothing stands beside them."""
     parts, stages = list(piece), []
     while True:
         merges = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
@@ -59,7 +60,7 @@ def _history(ranks: Mapping[str, float], piece: str) -> History:
 
 def merge_order(ranks: Mapping[str, float]) -> Rule:
     """The rule of a model that merges the neighbours of lowest rank first, leftmost on a tie."""
-    history = lru_cache(REMEMBERED_PIECES)(partial(_history, ranks))
+    history = lru_cache(REMEMBERED_PIECES)(partial(merge_history, ranks))
 
     @lru_cache(REMEMBERED_TRANSITIONS)
     def may_follow(left: str, right: str) -> bool:

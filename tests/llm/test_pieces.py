@@ -2,6 +2,7 @@
 
 from itertools import cycle, islice, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from termlens.llm import pieces, queries, viterbi
 from termlens.llm.frames import vocabulary_file
+from termlens.llm.lattice import Lattice
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, odd_documents, prose
 from tests.llm.unigram import as_unigram_model
 from tests.support import frame, rows_of
@@ -32,15 +34,20 @@ def unigram_file(library, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def searches(model_file, unigram_file):
+def vocabularies(model_file, unigram_file):
     files = {"bpe": model_file, "unigram": unigram_file}
-    return {kind: pieces.piece_search(pieces.load_vocabulary(file)) for kind, file in files.items()}
+    return {kind: pieces.load_vocabulary(file) for kind, file in files.items()}
 
 
 @pytest.fixture(scope="module")
-def full_viterbi(unigram_file):
+def searches(vocabularies):
+    return {kind: pieces.piece_search(vocabulary) for kind, vocabulary in vocabularies.items()}
+
+
+@pytest.fixture(scope="module")
+def full_viterbi(unigram_file, vocabularies):
     library = SentencePieceProcessor(model_file=unigram_file)
-    vocabulary = pieces.load_vocabulary(unigram_file)
+    vocabulary = vocabularies["unigram"]
     known = {
         library.id_to_piece(at).replace("▁", " "): (round(cost * pieces.COST_SCALE), [at])
         for at, cost in pieces.piece_costs(library).items()
@@ -76,7 +83,7 @@ def test_streaming_finds_the_split_of_the_merges(searches, library, text):
 @settings(max_examples=500, deadline=None)
 @given(
     st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 4), max_size=30),
-    st.text("ab", max_size=60),
+    st.text("ab", min_size=1, max_size=60),
 )
 def test_tied_unordered_and_unreachable_merges(ranks, text):
     parts = list(text)
@@ -84,13 +91,23 @@ def test_tied_unordered_and_unreachable_merges(ranks, text):
         _, at = min((ranks[pair], pairs.index(pair)) for pair in merges)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    steps = {piece: (-len(piece), 0, (piece,), piece) for piece in [*ranks, "a", "b"]}
+    steps = {piece: (-len(piece), 0, (n,), piece) for n, piece in enumerate([*ranks, "a", "b"])}
+    ids = [steps[part][2][0] for part in parts]
     beginnings = {piece[:length] for piece in steps for length in range(len(piece) + 1)}
     endings = {
         begun: sorted(step for piece, step in steps.items() if begun.endswith(piece))
         for begun in beginnings
     }
-    assert list(viterbi.stream_ids(endings, None, 5, viterbi.merge_order(ranks), text)) == parts
+    assert list(viterbi.stream_ids(endings, None, 5, viterbi.merge_order(ranks), text)) == ids
+    assert Lattice(steps, ranks, 0, [0]).ids(pa.array([text])).to_pylist() == [ids]
+
+
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text(min_size=1, max_size=16) | st.text("aeinst =-é𐀀", min_size=1, max_size=16)))
+def test_stretches_side_by_side_are_split_as_when_streamed(vocabularies, searches, kind, texts):
+    found = vocabularies[kind].lattice.ids(pa.array(texts, pa.string()))
+    assert found.to_pylist() == [list(searches[kind](text)) for text in texts]
 
 
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
