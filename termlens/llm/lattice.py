@@ -18,6 +18,8 @@ from termlens.llm.viterbi import Step, merge_history
 # The node of the empty text, which also stands for any character that no piece holds.
 ROOT = 0
 MISSING = -1
+# At most this many stretches are searched at a time, however long their text is.
+PARALLEL_STRETCHES = 2**15
 
 
 def _key(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
@@ -127,6 +129,10 @@ class Lattice:
 
     def ids(self, stretches: pa.Array) -> pa.ListArray:
         """The ids of the best split of each stretch. None of them may be empty."""
+        firsts = range(0, max(len(stretches), 1), PARALLEL_STRETCHES)
+        return pa.concat_arrays(self._split(stretches.slice(n, PARALLEL_STRETCHES)) for n in firsts)
+
+    def _split(self, stretches: pa.Array) -> pa.ListArray:
         data, lengths = arrays.utf8(stretches)[0], pc.utf8_length(stretches).to_numpy()
         characters = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4").astype(np.int64)
         is_first = arrays.starts_character(data)
