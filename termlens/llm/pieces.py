@@ -14,7 +14,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -115,27 +115,31 @@ def _merge_unknowns(
 class _Codec:
     """One task's encoder and decoder."""
 
-    def __init__(self, vocabulary: Broadcast) -> None:
-        self._vocabulary = vocabulary
+    def __init__(self, pickled: Broadcast) -> None:
+        self._pickled = pickled
+
+    @cached_property
+    def _vocabulary(self) -> SimpleNamespace:
+        return cloudpickle.loads(self._pickled.value)
 
     @cached_property
     def _search(self) -> Search:
-        return piece_search(self._vocabulary.value)
+        return piece_search(self._vocabulary)
 
     @cached_property
     def _normalize(self) -> Callable[[str], str]:
-        return SentencePieceProcessor(model_proto=self._vocabulary.value.model).normalize
+        return SentencePieceProcessor(model_proto=self._vocabulary.model).normalize
 
     def _as_read(self, texts: pa.Array, normalize: bool) -> pa.Array:
         if normalize:
             marked = pa.array(map(self._normalize, texts.to_pylist()), pa.string())
             return pc.replace_substring(marked, SPACE_MARK, " ")
-        prefixed = pc.binary_join_element_wise(self._vocabulary.value.prefix, texts, "")
+        prefixed = pc.binary_join_element_wise(self._vocabulary.prefix, texts, "")
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
     def _stretch_ids(self, stretches: pa.DictionaryArray) -> pa.ListArray:
         """Search the stretches that fit the window side by side, and stream the longer ones."""
-        vocabulary, distinct = self._vocabulary.value, stretches.dictionary
+        vocabulary, distinct = self._vocabulary, stretches.dictionary
         is_long = pc.utf8_length(distinct).to_numpy() > vocabulary.longest
         short = vocabulary.lattice.ids(distinct.filter(~is_long))
         long = [np.fromiter(self._search(s), np.int32) for s in distinct.filter(is_long).tolist()]
@@ -149,7 +153,7 @@ class _Codec:
         All paths meet where no piece spans two characters, so equal stretches between such places
         are searched only once.
         """
-        vocabulary, texts = self._vocabulary.value, texts.fill_null("").cast(pa.string())
+        vocabulary, texts = self._vocabulary, texts.fill_null("").cast(pa.string())
         data, bounds = arrays.utf8(self._as_read(texts, normalize))
         is_cut = np.append(arrays.starts_character(data), True)
         is_cut[1:-1] &= ~vocabulary.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
@@ -167,7 +171,7 @@ class _Codec:
         return arrays.records(ids=ids, n_pieces=counts, lossless=pc.equal(self.decode(ids), texts))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
-        vocabulary, ids = self._vocabulary.value, id_lists.flatten()
+        vocabulary, ids = self._vocabulary, id_lists.flatten()
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary.spellings)))
         spelled = vocabulary.spellings.take(pc.if_else(is_known, ids, None))
         data, ends = arrays.utf8(spelled.fill_null(REPLACEMENT.encode()))
@@ -177,7 +181,9 @@ class _Codec:
 
 
 def _codec(rows: DataFrame, model_file: str) -> _Codec:
-    return _Codec(rows.sparkSession.sparkContext.broadcast(load_vocabulary(model_file)))
+    # A plain broadcast would only name the lattice's class, which executors may not have.
+    pickled = cloudpickle.dumps(load_vocabulary(model_file))
+    return _Codec(rows.sparkSession.sparkContext.broadcast(pickled))
 
 
 def encode_documents(

@@ -1,6 +1,11 @@
 """Streaming Viterbi against a full lattice, and against the library's encoder and decoder."""
 
+import os
+import subprocess
+import sys
+import tracemalloc
 from itertools import cycle, islice, pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -118,6 +123,30 @@ def test_ids_are_committed_before_an_unbroken_text_ends(searches, kind, period):
     assert len(list(characters)) > 49_000
 
 
+def test_the_lattice_of_very_many_stretches_stays_small(vocabularies, library):
+    stretches = pa.array([" considerations"] * 300_000)
+    tracemalloc.start()
+    found = vocabularies["bpe"].lattice.ids(stretches)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.to_pylist() == [library.encode("considerations")] * len(stretches)
+    assert peak < 128 * 1024**2
+
+
+def test_executors_need_not_have_the_library(model_file, library, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(pieces.__file__).parents[2])!r})
+from termlens.llm.pieces import encode_documents
+from termlens.session import create_session
+docs = create_session(conf={{"spark.master": "local[1]"}}).sql("SELECT 'hello there' AS text")
+print(encode_documents(docs, {model_file!r}).first().ids)
+"""
+    alone = {"cwd": tmp_path, "env": {**os.environ, "PYTHONPATH": ""}, "timeout": 300}
+    run = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, **alone)
+    assert str(library.encode("hello there")) in run.stdout, run.stderr[-2000:]
+
+
 def test_odd_rows(spark, model_file, library):
     docs = odd_documents(spark)
     encoded = pieces.encode_documents(docs, model_file)
