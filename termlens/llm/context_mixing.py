@@ -1,18 +1,23 @@
 """The code length of texts under online logistic context mixing (Mahoney, 2005).
 
-A text is predicted bit by bit. Each predictor looks the bit up under a hash of the last few bytes,
-in counts taken from the whole training corpus. A mixer adds their log odds, with a set of weights
-gated by how many predictors know their context well, and an adaptive map refines its output. The
-mixer and the map start afresh in every text and keep learning while they read it.
+A text is predicted bit by bit. Each predictor looks the bit up under the last few bytes, in counts
+taken from the whole training corpus. A mixer adds their log odds, with a set of weights gated by
+how many predictors know their context well, and an adaptive map refines its output. The mixer and
+the map start afresh in every text and keep learning while they read it.
+
+Every context has counts of its own, in a table that grows with the corpus. Tasks hold the most
+common contexts in a hash table, and the others are joined to the texts that use them.
 
 A text is read as its words, with A to Z in lower case, joined by spaces and ended by a line feed.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -20,25 +25,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm import arrays
-from termlens.llm.frames import with_text_results
+from termlens.llm.frames import text_function
+from termlens.sources.scratch import materialize
 
-# Each predictor's order in bytes, from short to long, and the log2 of its number of slots.
+# Each predictor's order in bytes, from short to long, and the log2 of how many of its contexts are
+# broadcast. That number decides how much is joined, and has no effect on any score.
 Contexts = tuple[tuple[int, int], ...]
 CONTEXTS: Contexts = ((1, 13), (3, 17), (5, 18))
 
 END = "\n"
 # The longest context. With the byte that follows it, it makes a gram of 64 bits.
 HISTORY = 7
-# The golden ratio in 64 bits, for multiplicative hashing.
-GOLDEN = 0x9E3779B97F4A7C15
 # A slot serves half a byte: it counts so many values, and with that predicts so many bits.
 NIBBLES, NIBBLE_BITS = 16, 4
 
-# Counts are added up in pages of this many slots, first within batches of this many tasks.
-PAGE_SLOTS, TASKS_PER_BATCH = 2**12, 256
-PAGE = "page int, batch int, counts binary"
-# A task hands its counts on after this many bytes, before 32 bits could overflow.
-FLUSH_BYTES = 2**29
+# A context is a number that holds its bytes and, from this bit on, its order.
+ORDER_SHIFT = 8 * HISTORY
+# Counts become log odds for this many contexts at a time.
+PAGE_CONTEXTS = 2**11
+# A task hands its counts on after this many bytes, which bounds its memory.
+FLUSH_BYTES = 2**25
+# Equal grams are counted or looked up once in this much text.
+LOOKUP_BYTES = 4 * arrays.SLICE_BYTES
+# Contexts are ranked for the broadcast in bands, whose uses differ by this factor.
+BAND_RATIO = 1.1
 # Every bit counts as seen this often beforehand.
 PRIOR_COUNT = 0.25
 # A predictor knows a context well once it has seen it this often.
@@ -70,18 +80,27 @@ STEP_BYTES = 2**14
 
 @dataclass(frozen=True)
 class Predictors:
-    """Trained bit predictors, on the executors. They take 64 bytes a slot, whatever the corpus.
+    """Trained bit predictors.
 
-    For every slot and half byte, ``table`` packs the log odds that each of its bits is as it is,
-    given those before it. The entries of a well-known slot are negative.
+    ``counts`` has a row for every ``context`` of the corpus. Each of its ``followers`` is a byte,
+    plus 256 times how often that came next. ``common`` holds the ``Slots`` of the most used ones.
     """
 
-    contexts: Contexts
-    table: Broadcast
+    orders: tuple[int, ...]
+    counts: DataFrame
+    common: Broadcast
+
 
+@dataclass(frozen=True)
+class Slots:
+    """The predictions of some contexts: a row of ``entries`` for each key, and one of even odds.
 
-def _table_size(contexts: Contexts) -> int:
-    return NIBBLES * sum(1 << bits for _, bits in contexts)
+    For every half byte, a row packs the log odds that each of its bits is as it is, given those
+    before it. The entries of a well-known slot are negative.
+    """
+
+    keys: pd.Index
+    entries: np.ndarray
 
 
 def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,107 +114,156 @@ def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[is_inside[:-HISTORY]], np.diff(bounds) - HISTORY
 
 
-def _entries(grams: np.ndarray, contexts: Contexts) -> np.ndarray:
-    """Where the table holds each gram, by predictor and half byte.
+def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
+    """The grams without the bytes that lie before a context of this order."""
+    return grams & 2**64 - 2 ** (8 * (HISTORY - order))
+
+
+def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
+    return (grams << 8 >> 64 - 8 * order).view(np.int64) | order << ORDER_SHIFT
+
+
+def _last_bytes(grams: np.ndarray) -> np.ndarray:
+    return (grams >> 8 * HISTORY).view(np.int64)
+
+
+def _first_keys(contexts: np.ndarray) -> np.ndarray:
+    return contexts << NIBBLE_BITS + 1
+
+
+def _halves(contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the slots and the values, for the high and the low halves of some bytes.
 
     The context of a byte's low half includes its high half.
     """
-    high, low = grams >> 64 - NIBBLE_BITS, grams >> 8 * HISTORY & NIBBLES - 1
-    entries, first = np.empty((len(contexts), 2, len(grams)), np.uint64), 0
-    for halves, (order, bits) in zip(entries, contexts, strict=True):
-        np.multiply((grams << 8 >> 64 - 8 * order) + 1, GOLDEN, out=halves[0])
-        np.multiply(halves[0] ^ high, GOLDEN, out=halves[1])
-        halves >>= 64 - bits
-        halves <<= NIBBLE_BITS
-        halves[0] += high + first
-        halves[1] += low + first
-        first += NIBBLES << bits
-    return entries.view(np.int64)
+    first, high = _first_keys(contexts), following >> NIBBLE_BITS
+    return np.stack([first, first | NIBBLES | high]), np.stack([high, following & NIBBLES - 1])
 
 
-def _page(page: int, batch: int, counts: np.ndarray) -> pa.RecordBatch:
-    """A page of counts, in the narrowest type that holds them."""
-    packed = counts.astype(np.min_scalar_type(counts.max())).tobytes()
-    keys = {"page": pa.array([page], pa.int32()), "batch": pa.array([batch], pa.int32())}
-    return pa.record_batch({**keys, "counts": [packed]})
+def _summed(grams: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places, distinct = pd.factorize(grams)
+    return distinct, np.bincount(places, uses).astype(np.int64)
 
 
-def _count(rows: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    counts, pending, batch = np.zeros(_table_size(contexts), np.uint32), 0, 0
+def _count(rows: Iterator[pa.RecordBatch], orders: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    found, pending = [], 0
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for number, page in enumerate(counts.reshape(-1, PAGE_SLOTS * NIBBLES)):
-            if page.any():
-                yield _page(number, batch, page)
-                page.fill(0)
+        grams, uses = map(np.concatenate, zip(*found, strict=True))
+        found.clear()
+        for order in sorted(set(orders), reverse=True):
+            grams, uses = _summed(_shortened(grams, order), uses)
+            columns = [_contexts(grams, order), _last_bytes(grams), uses]
+            yield pa.record_batch(columns, names=["context", "byte", "uses"])
 
     for some in rows:
-        texts, batch = some["text"], some["batch"][0].as_py()
-        for part in arrays.slices(texts):
-            grams = _read(texts[part])[0]
-            unused = 8 * (HISTORY - max(contexts)[0])
-            distinct, uses = np.unique(grams >> unused << unused, return_counts=True)
-            for entries in _entries(distinct, contexts).reshape(-1, len(distinct)):
-                np.add.at(counts, entries, uses.astype(np.uint32))
+        texts = some.column(0)
+        for part in arrays.slices(texts, LOOKUP_BYTES):
+            grams = _shortened(_read(texts[part])[0], max(orders))
+            found.append(np.unique(grams, return_counts=True))
             pending += len(grams)
-        if pending >= FLUSH_BYTES:
-            yield from flush()
-            pending = 0
+            if pending >= FLUSH_BYTES:
+                yield from flush()
+                pending = 0
     if pending:
         yield from flush()
 
 
-def _total(pages: Iterator[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(PAGE_SLOTS * NIBBLES, np.uint64)
-    for some in pages:
-        for packed in some["counts"]:
-            counts = packed.as_buffer()
-            total += np.frombuffer(counts, f"u{len(counts) // len(total)}")
-    return total
-
-
-def _add_pages(
-    key: tuple[pa.Scalar, ...], pages: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    yield _page(key[0].as_py(), key[1].as_py(), _total(pages))
-
-
-def _finish_page(
-    key: tuple[pa.Scalar, ...], pages: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counts = _total(pages).reshape(PAGE_SLOTS, NIBBLES)
-    entries = (counts.sum(axis=1, keepdims=True) >= TRUSTED_COUNT).astype(np.int32) << 31
-    for bit, shift in enumerate(ODDS_SHIFTS):
-        siblings = counts.reshape(PAGE_SLOTS, 2**bit, 2, -1).sum(axis=3)
-        logs = ODDS_SCALE * np.log(siblings + PRIOR_COUNT)
-        odds = np.rint(logs - logs[:, :, ::-1]).clip(-ODDS_LIMIT, ODDS_LIMIT).astype(np.int32)
-        field = (odds & 2**ODDS_BITS - 1).reshape(PAGE_SLOTS, -1) << shift
-        entries = entries | field.repeat(NIBBLES >> bit + 1, axis=1)
-    yield pa.record_batch({"page": pa.array(key), "entries": [entries.tobytes()]})
+def _packed_odds(counts: np.ndarray) -> np.ndarray:
+    """The rows of entries for counts that lie by value and slot."""
+    entries = np.zeros(counts.shape, np.int32)
+    for shift in ODDS_SHIFTS[::-1]:
+        logs = ODDS_SCALE * np.log(counts + PRIOR_COUNT)
+        odds = np.rint(logs[::2] - logs[1::2]).clip(-ODDS_LIMIT, ODDS_LIMIT).astype(np.int32)
+        siblings = entries.reshape(len(odds), 2, -1, counts.shape[1])
+        siblings |= (np.stack([odds, -odds], axis=1)[:, :, None] & 2**ODDS_BITS - 1) << shift
+        counts = counts[::2] + counts[1::2]
+    return (entries | (counts >= TRUSTED_COUNT).astype(np.int32) << 31).T.copy()
+
+
+def _slots(contexts: np.ndarray, followers: pa.ListArray) -> Slots:
+    """The slots of distinct contexts."""
+    keys, entries = [np.empty(0, np.int64)], []
+    for first in range(0, len(contexts), PAGE_CONTEXTS):
+        page = slice(first, first + PAGE_CONTEXTS)
+        packed, sizes = followers[page].flatten().to_numpy(), followers[page].value_lengths()
+        halves, values = _halves(contexts[page].repeat(sizes.to_numpy()), packed & 255)
+        places, distinct = pd.factorize(halves.ravel())
+        cells = values.ravel() * len(distinct) + places
+        counts = np.bincount(cells, np.tile(packed >> 8, 2), NIBBLES * len(distinct))
+        keys.append(distinct)
+        entries.append(_packed_odds(counts.reshape(NIBBLES, -1)))
+    entries.append(np.zeros((1, NIBBLES), np.int32))
+    return Slots(pd.Index(np.concatenate(keys)), np.concatenate(entries))
+
+
+def _common_slots(counts: DataFrame, contexts: Contexts) -> Slots:
+    """The slots of each order's most used contexts, as many bands of them as there is room for."""
+    order, band = F.shiftright("context", ORDER_SHIFT), F.floor(F.log(BAND_RATIO, "uses"))
+    bands = counts.groupBy(order, band).count().collect()
+    room, lowest = {length: 2**bits for length, bits in contexts}, {}
+    for length, level, size in sorted(bands, reverse=True):
+        room[length] -= size
+        if room[length] >= 0:
+            lowest[length] = level
+    is_common = F.lit(False)
+    for length, level in lowest.items():
+        is_common |= (order == length) & (band >= level)
+    common = counts.where(is_common).select("context", "followers").toArrow()
+    return _slots(common["context"].to_numpy(), common["followers"].combine_chunks())
 
 
 def fit_predictors(
     docs: DataFrame, contexts: Contexts = CONTEXTS, *, text: str = "text"
 ) -> Predictors:
-    """Count every bit of every text under each of ``contexts``.
-
-    Tasks count into tables of their own, and a tree of two shuffles adds those up page by page.
-    """
-    if not all(0 <= order <= HISTORY and 1 << bits >= PAGE_SLOTS for order, bits in contexts):
-        raise ValueError(f"a context has at most {HISTORY} bytes and at least {PAGE_SLOTS} slots")
-    batch = (F.spark_partition_id() / TASKS_PER_BATCH).cast("int")
-    pages = (
-        docs.select(F.col(text).alias("text"), batch.alias("batch"))
-        .mapInArrow(partial(_count, contexts=contexts), PAGE)
-        .groupBy("page", "batch")
-        .applyInArrow(_add_pages, PAGE)
-        .groupBy("page")
-        .applyInArrow(_finish_page, "page int, entries binary")
+    """Count every byte of every text under each of ``contexts``."""
+    orders = tuple(order for order, _ in contexts)
+    if not all(0 <= order <= HISTORY for order in orders):
+        raise ValueError(f"a context has at most {HISTORY} bytes")
+    counts = materialize(
+        docs.select(text)
+        .mapInArrow(partial(_count, orders=orders), "context bigint, byte bigint, uses bigint")
+        # Tasks have added up their own counts, so one shuffle serves both aggregates.
+        .repartition("context")
+        .groupBy("context", "byte")
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy("context")
+        .agg(
+            F.collect_list(256 * F.col("uses") + F.col("byte")).alias("followers"),
+            F.sum("uses").alias("uses"),
+        )
     )
-    table = np.zeros(_table_size(contexts), np.int32)
-    for row in pages.collect():
-        table.reshape(-1, PAGE_SLOTS * NIBBLES)[row.page] = np.frombuffer(row.entries, np.int32)
-    return Predictors(contexts, docs.sparkSession.sparkContext.broadcast(table))
+    common = docs.sparkSession.sparkContext.broadcast(_common_slots(counts, contexts))
+    return Predictors(orders, counts, common)
+
+
+def _rare_contexts(texts: pa.Array, common: Broadcast, orders: tuple[int, ...]) -> pa.Array:
+    """The distinct contexts of each text that are not among the common ones."""
+    grams, lengths = _read(texts)
+    places, distinct = pd.factorize(_shortened(grams, max(orders)))
+    contexts = np.stack([_contexts(distinct, order) for order in orders], axis=1)
+    found = common.value.keys.get_indexer(_first_keys(contexts).ravel())
+    is_rare = found.reshape(contexts.shape) < 0
+    at = np.flatnonzero(is_rare.any(axis=1)[places])
+    row, predictor = np.nonzero(is_rare[places[at]])
+    sizes = np.diff(np.searchsorted(at[row], arrays.offsets(lengths)))
+    return arrays.lists(*arrays.sorted_sets(contexts[places[at[row]], predictor], sizes))
+
+
+def _entries(
+    grams: np.ndarray, orders: tuple[int, ...], common: Slots, joined: pa.StructArray
+) -> np.ndarray:
+    """The entries of the grams by predictor and half byte, from common or from joined contexts."""
+    contexts, firsts = np.unique(joined.field("context").to_numpy(), return_index=True)
+    rare = _slots(contexts, joined.field("followers").take(firsts))
+    entries = np.empty((len(grams), len(orders), 2), np.int32)
+    for predictor, order in enumerate(orders):
+        keys, values = map(np.ravel, _halves(_contexts(grams, order), _last_bytes(grams)))
+        rows = common.keys.get_indexer(keys)
+        found, rest = common.entries.take(rows * NIBBLES + values), np.flatnonzero(rows < 0)
+        found[rest] = rare.entries[rare.keys.get_indexer(keys[rest]), values[rest]]
+        entries[:, predictor] = found.reshape(2, -1).T
+    return entries
 
 
 def first_weights(predictors: int) -> np.ndarray:
@@ -240,17 +308,21 @@ def _blocks(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]
         done += size
 
 
-def _code_lengths(texts: pa.Array, table: Broadcast, contexts: Contexts) -> pa.Array:
+def _code_lengths(
+    texts: pa.Array, joined: pa.Array, common: Broadcast, orders: tuple[int, ...]
+) -> pa.Array:
     """Read all texts side by side, a block at a time: predict the block, then learn from it."""
     grams, lengths = _read(texts)
-    predictors, gates, levels = len(contexts), len(contexts) + 1, len(CHANCES)
+    places, distinct = pd.factorize(_shortened(grams, max(orders)))
+    table = _entries(distinct, orders, common.value, joined.flatten())
+    predictors, gates, levels = len(orders), len(orders) + 1, len(CHANCES)
     weights = np.repeat(first_weights(predictors)[:, None], len(texts), axis=1)
     outcomes, bits = np.zeros((len(texts), levels)), np.zeros(len(texts))
     starts, squares = arrays.offsets(lengths), np.full_like(weights, FIRST_SQUARES)
 
     for reading, done, sizes in _blocks(lengths):
-        block, reader = grams[arrays.ranges(starts[reading] + done, sizes)], arrays.owners(sizes)
-        entries = table.value.take(_entries(block, contexts))
+        block, reader = places[arrays.ranges(starts[reading] + done, sizes)], arrays.owners(sizes)
+        entries = table.take(block, axis=0).transpose(1, 2, 0).copy()
         gate = reader * gates + (entries[:, 0] < 0).sum(axis=0, dtype=np.uint8)
         level, slopes = _mix(entries, gate, weights[:, reading].reshape(predictors, -1))
         slopes = slopes.reshape(predictors, -1, gates)
@@ -269,6 +341,24 @@ def _code_lengths(texts: pa.Array, table: Broadcast, contexts: Contexts) -> pa.A
 
 
 def with_code_lengths(docs: DataFrame, predictors: Predictors, *, text: str = "text") -> DataFrame:
-    """Add ``n_bytes``, the length of each text as it is read, and the ``bits`` that code it."""
-    kernel = partial(_code_lengths, table=predictors.table, contexts=predictors.contexts)
-    return with_text_results(docs, text, kernel, "n_bytes bigint, bits double")
+    """Add ``n_bytes``, the length of each text as it is read, and the ``bits`` that code it.
+
+    ``docs`` is read twice and shuffled once. Rare contexts reach a text under its hash. Texts that
+    share a hash get each other's contexts too, which changes no result.
+    """
+    model = {"common": predictors.common, "orders": predictors.orders}
+    digest, joined = f"digest_{uuid.uuid4().hex}", f"joined_{uuid.uuid4().hex}"
+    wanted = text_function(partial(_rare_contexts, **model), "array<bigint>", LOOKUP_BYTES)
+    # For a plain explode Spark would add a filter, and run the function a second time for it.
+    rare = materialize(
+        docs.select(F.xxhash64(text).alias(digest), wanted(text).alias("contexts"))
+        .select(digest, F.explode_outer("contexts").alias("context"))
+        .join(predictors.counts, "context")
+        .groupBy(digest)
+        .agg(F.collect_set(F.struct("context", "followers")).alias(joined))
+    )
+    schema = "n_bytes bigint, bits double"
+    coded = text_function(partial(_code_lengths, **model), schema, LOOKUP_BYTES)(text, joined)
+    # The sets are far larger in memory than in their files, so they must not be broadcast.
+    rows = docs.join(rare.hint("merge"), F.xxhash64(text) == F.col(digest), "left")
+    return rows.withColumns({"n_bytes": coded.n_bytes, "bits": coded.bits}).drop(digest, joined)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 import zlib
 
 import pytest
@@ -53,13 +54,49 @@ def test_the_mixer_and_the_map_each_learn_while_they_read(spark, model, monkeypa
 def test_scores_do_not_depend_on_how_the_work_is_split(spark, model, monkeypatch):
     texts = [prose(f"split {n}", 40 * n) for n in range(20)]
     expected = bits_of(spark, model.predictors, texts)
-    for name, value in {"TASKS_PER_BATCH": 2, "FLUSH_BYTES": 1, "STEP_BYTES": 1024}.items():
+    for name, value in {"PAGE_CONTEXTS": 2, "FLUSH_BYTES": 1, "STEP_BYTES": 1024}.items():
         monkeypatch.setattr(context_mixing, name, value)
     scattered = documents(spark, TRAINING).repartition(5)
     predictors = context_mixing.fit_predictors(scattered, SMALL_TABLES)
     assert bits_of(spark, predictors, texts, partitions=3) == expected
 
 
+def noise(seed, alphabet, length):
+    """Random characters, made up for the tests, in which nearly every long context is new."""
+    return "".join(random.Random(seed).choices(alphabet, k=length))
+
+
+def test_unrelated_contexts_do_not_share_counts(spark):
+    texts = [prose("unseen", 200)]
+    bits = []
+    for length in (0, 100_000):
+        # Digits have no context in common with the prose, once their text has begun.
+        rows = [*TRAINING, (-1, "0" + noise(1, string.digits, length))]
+        predictors = context_mixing.fit_predictors(documents(spark, rows), SMALL_TABLES)
+        bits.append(bits_of(spark, predictors, texts))
+    assert bits[0] == bits[1]
+
+
+def test_every_context_is_kept_and_used_however_few_are_broadcast(spark):
+    learned = [prose(1, 300), noise(2, string.ascii_lowercase, 5_000)]
+    texts = [*learned, *learned, prose(2, 50), noise(3, string.ascii_lowercase, 500), "", None]
+    padded = ["\n" * 7 + text for text in learned]
+    seen = {
+        data[end - order : end]
+        for data in map(str.encode, padded)
+        for end in range(7, len(data) + 1)
+        for order in (0, 3, 7)
+    }
+    results = []
+    for bits in (0, 8, 20):
+        contexts = ((0, bits), (3, bits), (7, bits))
+        predictors = context_mixing.fit_predictors(documents(spark, enumerate(learned)), contexts)
+        assert predictors.counts.count() == len(seen)
+        assert len(predictors.common.value.keys) <= 3 * 2**bits * (1 + context_mixing.NIBBLES)
+        results.append(bits_of(spark, predictors, texts))
+    assert results[0] == results[1] == results[2]
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     rows = language_model.score_documents(docs, model).collect()
