@@ -5,6 +5,9 @@ The vectors factorize the matrix of smoothed pointwise mutual information (Levy
 takes only joins and sums, and no process ever holds the vocabulary.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,8 +30,13 @@ POWER_STEPS = 2
 # compares each with about this many words on either side.
 BUCKET_WORDS = 1024
 HASH_TABLES, PLANES = 8, 62
+# Tables are added until the search finds this share of the true neighbours of so many probe words.
+TARGET_RECALL, PROBE_WORDS = 0.95, 2000
+# Cosines this close together are a tie.
+TIE = 1e-9
 SEED = 1
 
+PAIRS = "word string, neighbour string, cosine double"
 WORD_VECTORS = Table("word_vectors", "word string, vector array<double>")
 
 
@@ -96,12 +104,12 @@ def word_vectors(pmi: DataFrame) -> DataFrame:
     return vectors.withColumn("vector", _times(axes * scales))
 
 
-def _buckets(vectors: DataFrame) -> DataFrame:
+def _buckets(vectors: DataFrame, seed: int) -> DataFrame:
     """Every word once per hash table, in a ``bucket`` of words on the same sides of random planes.
 
     Buckets are runs of the sorted codes, so the more crowded a region, the more planes divide it.
     """
-    planes = np.random.default_rng(SEED).normal(size=(DIMENSIONS, HASH_TABLES * PLANES))
+    planes = np.random.default_rng(seed).normal(size=(DIMENSIONS, HASH_TABLES * PLANES))
 
     @F.arrow_udf("array<bigint>")
     def codes(points: pa.Array) -> pa.Array:
@@ -117,27 +125,85 @@ def _buckets(vectors: DataFrame) -> DataFrame:
     return bucketed.repartition(costly_step_width(bucketed), "bucket")
 
 
-def nearest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """Approximately each word's ``k`` nearest words, with their true ``cosine``."""
+def _tile_pairs(vectors: DataFrame, words: int) -> DataFrame:
+    """A ``bucket`` for every two tiles of the vocabulary, so that all words meet."""
+    tiles = max(math.ceil(words / BUCKET_WORDS), 1)
+    tile = F.pmod(F.xxhash64("word"), F.lit(tiles))
+    facing = vectors.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    bucket = F.least(tile, "facing") * tiles + F.greatest(tile, "facing")
+    bucketed = facing.select("word", "vector", bucket.alias("bucket"))
+    return bucketed.repartition(costly_step_width(bucketed), "bucket")
+
+
+def _directions(rows: pa.Table) -> np.ndarray:
+    points = rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
+
+
+def _closest(words: pa.Table, others: pa.Table, cosines: np.ndarray, k: int) -> pa.Table:
+    """The pairs with the ``k`` largest cosines of every row."""
+    rows = np.repeat(np.arange(len(cosines)), k)
+    best = np.argpartition(cosines, -k, axis=1)[:, others.num_rows - k :].ravel()
+    columns = [words["word"].take(rows), others["word"].take(best), cosines[rows, best]]
+    return pa.table(columns, names=["word", "neighbour", "cosine"])
+
+
+def _search(bucketed: DataFrame, k: int) -> DataFrame:
+    """Each word's ``k`` nearest words in each of its buckets."""
 
     def search(bucket: pa.Table) -> pa.Table:
-        size = bucket.num_rows
-        points = bucket["vector"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-        points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
-        cosines = points @ points.T
+        points = _directions(bucket)
+        cosines = points @ points.T.copy()
         np.fill_diagonal(cosines, -np.inf)
-        taken = min(k, size - 1)
-        words = np.repeat(np.arange(size), taken)
-        others = np.argpartition(-cosines, taken, axis=1)[:, :taken].ravel()
-        columns = [bucket["word"].take(words), bucket["word"].take(others), cosines[words, others]]
-        return pa.table(columns, names=["word", "neighbour", "cosine"])
-
-    found = (
-        _buckets(vectors)
-        .groupBy("bucket")
-        .applyInArrow(search, "word string, neighbour string, cosine double")
-        .groupBy("word", "neighbour")
-        .agg(F.max("cosine").alias("cosine"))
-    )
-    nearest = top_rows(found, ["word"], [F.desc("cosine"), "neighbour"], k)
+        return _closest(bucket, bucket, cosines, min(k, bucket.num_rows - 1))
+
+    return bucketed.groupBy("bucket").applyInArrow(search, PAIRS)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.groupBy("word", "neighbour").agg(F.max("cosine").alias("cosine"))
+    nearest = top_rows(distinct, ["word"], [F.desc("cosine"), "neighbour"], k)
     return nearest.select("word", "rnk", "neighbour", "cosine")
+
+
+def _probe_bars(vectors: DataFrame, k: int) -> DataFrame:
+    """For the words with the smallest hashes, the ``bar`` that their ``due`` neighbours reach.
+
+    They are compared with every word, a block at a time.
+    """
+    probes = vectors.orderBy(F.xxhash64("word", F.lit(SEED)), "word").limit(PROBE_WORDS).toArrow()
+    names, points = probes.select(["word"]), _directions(probes)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 2 * BUCKET_WORDS):
+                block = pa.table(batch.slice(first, 2 * BUCKET_WORDS))
+                cosines = points @ _directions(block).T
+                yield from _closest(names, block, cosines, min(k + 1, block.num_rows)).to_batches()
+
+    true = _ranked(vectors.mapInArrow(compare, PAIRS).where("word != neighbour"), k)
+    return true.groupBy("word").agg((F.min("cosine") - TIE).alias("bar"), F.count("*").alias("due"))
+
+
+def nearest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
+    """Approximately each word's ``k`` nearest words, with their true ``cosine``.
+
+    Hash tables are added until the recall, measured on probe words against brute force, reaches
+    ``TARGET_RECALL``. If that would take as many comparisons as a word has others, all words are
+    compared instead, and the result is exact.
+    """
+    words = vectors.count()
+    passes = words // (HASH_TABLES * 2 * BUCKET_WORDS)
+    if passes:
+        bars, measured = materialize_and_measure(_probe_bars(vectors, k), due=F.sum("due"))
+        nearest = vectors.sparkSession.createDataFrame([], PAIRS).limit(0)
+        for seed in range(SEED, SEED + passes):
+            found = _search(_buckets(vectors, seed), k).union(nearest.drop("rnk"))
+            spent, nearest = nearest, materialize(_ranked(found, k))
+            release(spent)
+            hits = nearest.join(F.broadcast(bars), "word").where("cosine >= bar").count()
+            if hits >= TARGET_RECALL * measured["due"]:
+                release(bars)
+                return nearest
+        release(bars, nearest)
+    return _ranked(_search(_tile_pairs(vectors, words), k), k)

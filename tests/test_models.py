@@ -164,6 +164,19 @@ def test_hashed_buckets_find_most_true_nearest_words(spark, monkeypatch):
     assert sum(row.cosine >= fifth[int(row.word)] - 1e-9 for row in found) > 0.9 * 5 * len(points)
 
 
+@pytest.mark.parametrize(("words", "axes"), [(3000, 9), (700, 32)])
+def test_recall_holds_for_many_buckets_of_unclustered_words(spark, monkeypatch, words, axes):
+    monkeypatch.setattr(embeddings, "BUCKET_WORDS", 20)
+    points = np.zeros((words, embeddings.DIMENSIONS))
+    points[:, :axes] = np.random.default_rng(4).normal(size=(words, axes))
+    rows = [(str(n), point.tolist()) for n, point in enumerate(points)]
+    found = embeddings.nearest_words(frame(spark, embeddings.WORD_VECTORS.schema, rows)).collect()
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    true = np.argsort(points @ points.T, axis=1)[:, -6:-1]
+    assert len({(row.word, row.neighbour) for row in found}) == len(found) == 5 * words
+    assert np.mean([int(row.neighbour) in true[int(row.word)] for row in found]) > 0.93
+
+
 def test_words_of_the_catalogue_are_near_words_of_their_own_script(spark, medium_dir, medium_db):
     nearest = materialize(models.word_embeddings(spark, medium_dir))
     favourites = medium_db.sql(f"""{sql.ANALYSIS}
