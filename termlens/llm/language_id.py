@@ -34,16 +34,32 @@ PADDING = 0
 # The first columns of a transition table, before those of the sample's own bytes.
 PADDING_COLUMN, UNKNOWN_COLUMN, FIRST_KNOWN_COLUMN = range(3)
 
-AUTOMATON = "lang string, size bigint, source array<int>, byte array<int>, target array<int>"
+# One in this many passages is parsed against the others, to see how well a language fits itself.
+HELD_OUT_STEP, MIN_HELD_OUT = 4, 8
+# A passage with fewer phrases a byte is mostly a copy, and says nothing about new texts.
+COPY_RATE = 1 / 16
+# A language allows this many times the phrases a byte that this share of its passages stay within.
+TOLERANCE, USUAL_SHARE = 1.25, 0.9
+# Short texts vary more, so a text may exceed its allowance by this many square roots of it.
+CHANCE_ROOTS = 1.5
+
+AUTOMATON = (
+    "lang string, size bigint, max_rate double,"
+    " source array<int>, byte array<int>, target array<int>"
+)
 RESULT = "lang_pred string, score double, bits_per_byte double, coverage double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages`` in ascending order, and their automata on the executors."""
+    """The learned ``languages`` in ascending order, and their automata on the executors.
+
+    ``max_rates`` has the most phrases a byte that a long text in each language is allowed.
+    """
 
     languages: tuple[str, ...]
     automata: Broadcast
+    max_rates: tuple[float, ...]
 
 
 def simplified(texts: pa.Array) -> pa.Array:
@@ -80,15 +96,31 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
     return moves
 
 
-def _learn_language(passages: pa.Table) -> pa.Table:
-    sample, _ = arrays.utf8(simplified(passages.sort_by("rnk")["passage"].combine_chunks()))
+def _automaton(passages: pa.Array) -> tuple[int, np.ndarray]:
+    """The size of a sample, and the sources, bytes and targets of its transitions."""
+    sample, _ = arrays.utf8(simplified(passages))
     moves = suffix_automaton(sample.tobytes())
     edges = [(state, *move) for state, leaving in enumerate(moves) for move in leaving.items()]
-    source, byte, target = ([column] for column in np.array(edges, np.int32).T)
-    language = passages["lang"][:1]
-    return pa.table(
-        {"lang": language, "size": [len(sample)], "source": source, "byte": byte, "target": target}
-    )
+    return len(sample), np.array(edges, np.int32).T
+
+
+def _max_rate(passages: pa.Array) -> float:
+    """The phrases a byte that a language allows. With too few passages to tell, it allows all."""
+    is_held_out = np.arange(1, len(passages) + 1) % HELD_OUT_STEP == 0
+    if is_held_out.sum() < MIN_HELD_OUT:
+        return 1.0
+    blocks, first_blocks, lengths = _blocks(passages.filter(is_held_out))
+    phrases = _count_phrases(blocks, _automaton(passages.filter(~is_held_out))[1])
+    rates = np.add.reduceat(phrases, first_blocks) / lengths
+    rates = rates[rates >= COPY_RATE]
+    return TOLERANCE * np.quantile(rates, USUAL_SHARE) if len(rates) >= MIN_HELD_OUT else 1.0
+
+
+def _learn_language(rows: pa.Table) -> pa.Table:
+    passages = rows.sort_by("rnk")["passage"].combine_chunks()
+    size, (source, byte, target) = _automaton(passages)
+    language = {"lang": rows["lang"][:1], "size": [size], "max_rate": [_max_rate(passages)]}
+    return pa.table({**language, "source": [source], "byte": [byte], "target": [target]})
 
 
 def _sample(
@@ -132,16 +164,18 @@ def fit_languages(
         raise ValueError(f"{measured['languages']} languages exceed max_languages={max_languages}")
     sample = _sample(labelled, chosen, passages, passage_chars)
     learned = sample.groupBy("lang").applyInArrow(_learn_language, AUTOMATON).toArrow()
+    learned = learned.sort_by("lang")
     release(chosen)
     automata = {
         language["lang"].as_py(): (
             language["size"].as_py(),
             np.array([language[name].values for name in ("source", "byte", "target")]),
         )
-        for batch in learned.sort_by("lang").to_batches()
+        for batch in learned.to_batches()
         for language in batch.to_struct_array()
     }
-    return LanguageModel(tuple(automata), docs.sparkSession.sparkContext.broadcast(automata))
+    shared = docs.sparkSession.sparkContext.broadcast(automata)
+    return LanguageModel(tuple(automata), shared, tuple(learned["max_rate"].to_pylist()))
 
 
 def _count_phrases(blocks: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -172,12 +206,17 @@ def _count_phrases(blocks: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return phrases
 
 
-def _identify(texts: pa.Array, automata: Broadcast) -> pa.Array:
+def _blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The simplified texts in blocks, and the first block and the length of each text."""
     plain = simplified(texts).cast(pa.binary()).to_pylist()
     lengths = np.array(list(map(len, plain)))
     padded = b"".join(text + bytes([PADDING]) * (-len(text) % BLOCK_BYTES) for text in plain)
     blocks = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES)
-    first_blocks = arrays.offsets(-(-lengths // BLOCK_BYTES))[:-1]
+    return blocks, arrays.offsets(-(-lengths // BLOCK_BYTES))[:-1], lengths
+
+
+def _identify(texts: pa.Array, automata: Broadcast) -> pa.Array:
+    blocks, first_blocks, lengths = _blocks(texts)
 
     # The last candidate stands for no language, and wins only where there is no other.
     phrases = np.tile(lengths, (len(automata.value) + 1, 1))
@@ -212,12 +251,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     return with_text_results(docs, text, partial(_identify, automata=model.automata), RESULT)
 
 
+def _recognise(
+    texts: pa.Array, automata: Broadcast, max_rates: tuple[float, ...], min_coverage: float
+) -> pa.Array:
+    blocks, first_blocks, lengths = _blocks(texts)
+    counts = np.array([_count_phrases(blocks, edges) for _, edges in automata.value.values()])
+    allowances = np.take(max_rates, counts.argmin(axis=0)) * (blocks != PADDING).sum(axis=1)
+    phrases = np.add.reduceat(counts.min(axis=0), first_blocks, dtype=np.int64)
+    allowed = np.add.reduceat(allowances, first_blocks)
+    is_usual = phrases <= allowed + CHANCE_ROOTS * np.sqrt(allowed)
+    has_letter = pc.match_substring_regex(texts.fill_null(""), LETTER)
+    return pc.and_(has_letter, pa.array(is_usual & (1 - phrases / lengths >= min_coverage)))
+
+
 def is_recognised(model: LanguageModel, min_coverage: float = 0.4, *, text: str = "text") -> Column:
     """Whether a text is in some learned language, even if it is too short to say in which.
 
+    It must fit nearly as well as that language's held-out passages do. Each block counts under the
+    language that fits it best, so a text may change between learned ones. No text passes below
+    ``min_coverage``, which is the only bar for a language with too few passages to hold some out.
+
     A model that has learned nothing can only turn down the texts without a letter.
     """
     if not model.languages:
         return F.coalesce(F.col(text).rlike(LETTER), F.lit(False))
-    found = text_function(partial(_identify, automata=model.automata), RESULT)(text)
-    return (found["score"] > 0) & (found["coverage"] >= min_coverage)
+    bars = {"max_rates": model.max_rates, "min_coverage": min_coverage}
+    return text_function(partial(_recognise, automata=model.automata, **bars), "boolean")(text)

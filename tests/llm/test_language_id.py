@@ -57,6 +57,23 @@ def test_an_unknown_script_is_not_recognised(spark, model):
     assert rows_of(docs.where(language_id.is_recognised(model)), "doc_id") == [(0,)]
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_an_unlearned_language_in_a_known_script_is_not_recognised(spark, medium_dir, unlearned):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    known = docs.where(docs.lang != unlearned)
+    is_recognised = language_id.is_recognised(fit_languages(known.where("doc_id % 2 = 0")))
+    own = known.where("doc_id % 2 = 1").where(known.text.rlike(language_id.LETTER))
+    foreign = docs.where(docs.lang == unlearned).where("length(text) >= 300")
+    assert own.where(is_recognised).count() >= 0.99 * own.count()
+    assert foreign.where(is_recognised).count() < 0.05 * foreign.count()
+
+
+def test_short_texts_and_texts_in_two_learned_languages_are_recognised(spark, model):
+    texts = [prose(-n, n, lang) for n in range(1, 9) for lang in SYLLABLES]
+    texts.append(f"{prose('first', 200)} {prose('second', 200, 'south')}")
+    assert documents(spark, enumerate(texts)).where(~language_id.is_recognised(model)).isEmpty()
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     result = identify_languages(docs, model)
