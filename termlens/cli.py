@@ -21,7 +21,7 @@ from termlens.plans.stages import StaleStageError
 from termlens.session import create_session
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.datasets import SCHEMAS
-from termlens.sources.store import ConcurrentWriteError, MissingTableError, Store
+from termlens.sources.store import ConcurrentWriteError, LayoutError, MissingTableError, Store
 from termlens.streaming import artists, corpus, searches
 from termlens.streaming.runner import Runner, await_all
 
@@ -31,13 +31,10 @@ USER_FAULTS = (
     AnalysisException,
     BadLineError,
     ConcurrentWriteError,
+    LayoutError,
     MissingTableError,
     StaleStageError,
 )
-FOLDERS_NOTE = (
-    "Only a table in one folder can be read as it lies. Further folders hold changes,"
-    " such as signed differences or replaced groups: read those tables through termlens."
-)
 SETTINGS = ("--ns", "--stop-k", "--top-k", "--min-total", "--factor", "--ascii-names")
 BUILD = ("--store", "--refresh", "--strict", *SETTINGS)
 STREAM = ("--store", "--every")
@@ -138,6 +135,12 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
     Catalogue(Store(spark, args.store), _settings(args)).update(**changes, delivery=args.delivery)
 
 
+@command("--store", *SETTINGS)
+def fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the tables that updates have changed anew, without their change tables."""
+    Catalogue(Store(spark, args.store), _settings(args)).fold()
+
+
 @command("--store", "name")
 def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one artist's profile as JSON."""
@@ -165,8 +168,9 @@ def term_totals(spark: SparkSession, args: argparse.Namespace) -> None:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store all profiles as a table and as JSON lines, and print the folder of those."""
     store = Store(spark, args.store)
-    serving.publish_profiles(store, store.read(tables.TOP_TERMS))
-    serving.export_profiles(store, store.read(tables.TOP_TERMS))
+    lists = serving.current_lists(store)
+    serving.publish_profiles(store, lists)
+    serving.export_profiles(store, lists)
     print(*store.locations()[tables.PROFILE_EXPORT.name])
 
 
@@ -174,8 +178,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 def locations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders of every stored table, and those that are no longer used."""
     store = Store(spark, args.store)
-    found = {"tables": store.locations(), "unused": store.unused_locations(), "note": FOLDERS_NOTE}
-    print(json.dumps(found, indent=2))
+    print(json.dumps({"tables": store.locations(), "unused": store.unused_locations()}, indent=2))
 
 
 @command("--lyrics", *STREAM, *SETTINGS)

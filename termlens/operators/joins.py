@@ -5,11 +5,12 @@ by text keys. That sort costs more than all the counting before it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.sources.scratch import materialize_and_measure
+from termlens.sources.scratch import materialize, materialize_and_measure
 from termlens.sources.sizes import input_bytes, is_small, shuffle_width
 
 # The largest hash table that is broadcast, and the largest that one task builds for itself.
@@ -17,8 +18,13 @@ BROADCAST_BYTES = 64 * 1024**2
 TASK_TABLE_BYTES = 64 * 1024**2
 # What a hash table spends on a row beyond its fields, and on each field beyond its text.
 ROW_BYTES, FIELD_BYTES = 32, 8
-# Up to this many keys are handed to a scan as a filter. More are joined.
-MAX_PUSHED_KEYS = 4096
+# Up to this many keys are handed to scans as filters, this many to each. More are joined.
+MAX_PUSHED_KEYS, SCAN_KEYS = 4096, 512
+# Of a list longer than this, Parquet skips pages only by the least and the greatest key.
+LISTED_KEYS = 10
+
+# One value of a key, several, or a table that has them in a column of the key's name.
+Keys = str | Sequence[str] | DataFrame
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -83,13 +89,33 @@ def hot_key_join(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose ``key`` occurs in ``wanted``.
+def _in_short_lists(key: str, values: Sequence[str]) -> Column:
+    if len(values) <= LISTED_KEYS:
+        return F.col(key).isin(values)
+    half = len(values) // 2
+    return _in_short_lists(key, values[:half]) | _in_short_lists(key, values[half:])
+
+
+def _rows_with_values(table: DataFrame, values: Sequence[str], key: str) -> DataFrame:
+    """Filter by sorted values, in one scan for each range of as many as generated code can hold."""
+    if len(values) <= SCAN_KEYS:
+        # The whole list is one lookup in a set, which turns most rows away before the short ones.
+        return table.where(F.col(key).isin(values) & _in_short_lists(key, values))
+    ranges = (values[first : first + SCAN_KEYS] for first in range(0, len(values), SCAN_KEYS))
+    scans = (_rows_with_values(table, some, key) for some in ranges)
+    return materialize(reduce(DataFrame.union, scans))
+
+
+def rows_with_keys(table: DataFrame, wanted: Keys, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` is among the ``wanted`` ones.
 
     A few keys become a filter, with which a table sorted by them reads only the pages touched.
     More are joined, and while they fit a broadcast the table is scanned but not shuffled.
     """
+    if not isinstance(wanted, DataFrame):
+        values = [wanted] if isinstance(wanted, str) else sorted(set(wanted) - {None})
+        return _rows_with_values(table, values, key)
     keys = wanted.select(key).dropna().distinct()
     if not is_small(table) and len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
-        return table.where(F.col(key).isin([value for (value,) in few]))
+        return _rows_with_values(table, sorted(value for (value,) in few), key)
     return hot_key_join(table, lookup_table(keys), [key], "left_semi").select(*table.columns)

@@ -10,7 +10,7 @@ from termlens.operators.ranking import metric_lists, top_lists, with_stop_flag
 from termlens.plans import tables
 from termlens.plans.ingest import DESTINATIONS, ingest, require_clean
 from termlens.plans.links import add_links, replace_links
-from termlens.plans.serving import replace_lists, upsert_lists
+from termlens.plans.serving import replace_lists, rewrite_lists
 from termlens.plans.stages import Stages
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.deliveries import Delivery
@@ -67,12 +67,12 @@ class Build:
         stop_terms = self.store.read(tables.STOP_TERMS)
         # The loaded texts are the second job's stage, so refreshing this job does not redo them.
         self._load(lyrics_path, LYRIC_FEED, Stages(self.store, self.settings))
-        return self._upsert_lists(self.stages.artist_counts(), stop_terms, COUNT)
+        return self._renew_lists(self.stages.artist_counts(), stop_terms, COUNT)
 
     def score_artists(self) -> DataFrame:
         """Fourth job: store each artist's scores and score lists; return all stored score lists."""
         scores = self.stages.artist_scores()
-        return self._upsert_lists(scores, self.store.read(tables.STOP_TERMS), TFIDF)
+        return self._renew_lists(scores, self.store.read(tables.STOP_TERMS), TFIDF)
 
     def save_stages(self, lyrics_path: str, credits_path: str) -> DataFrame:
         """Bring the stages of all four jobs up to date, and return the last, the scores."""
@@ -94,7 +94,7 @@ class Build:
     def report(self) -> DataFrame:
         """For each stage of this run: whether it was ``reused``, its rows and a control total."""
         summaries = (
-            self.store.read(table).select(
+            self.stages.read(table).select(
                 F.lit(table.name).alias("stage"),
                 F.lit(self.stages.reused[table.name]).alias("reused"),
                 F.count("*").alias("row_count"),
@@ -120,6 +120,6 @@ class Build:
         write = replace_links if self.stages.refresh else add_links
         write(self.store, self.store.read(tables.CREDITS), self.settings)
 
-    def _upsert_lists(self, rows: DataFrame, stop_terms: DataFrame, metric: str) -> DataFrame:
+    def _renew_lists(self, rows: DataFrame, stop_terms: DataFrame, metric: str) -> DataFrame:
         lists = top_lists(rows, stop_terms, self.settings.top_k, metrics=[metric], stored=True)
-        return metric_lists(upsert_lists(self.store, lists, by=["artist", "metric"]), metric)
+        return metric_lists(rewrite_lists(self.store, lists, by=["artist", "metric"]), metric)

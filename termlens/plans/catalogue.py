@@ -1,9 +1,9 @@
 """A stored catalogue, kept current under later changes to texts and credits.
 
-An update counts only the texts that it changes. Loaded texts are never rewritten: revisions are
-stored beside them and applied on reading. Counts take signed differences, which the store adds up
-on reading and compacts now and then; a row whose count comes to zero is gone. Credits alone change
-neither totals nor stop terms, so they renew only the artists who gain a lyric.
+An update counts only the texts that it changes, and writes only the rows that change, to change
+tables. Loaded texts are never rewritten: their revisions are a change table too. Credits alone
+change neither totals nor stop terms, so they renew only the artists who gain a lyric, and all that
+they need is read by key.
 """
 
 from collections.abc import Collection
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from termlens.functions.scores import COUNT, TFIDF
 from termlens.operators import updates
 from termlens.operators.counts import artist_counts
-from termlens.operators.joins import rows_with_keys, stored_lookup_table
+from termlens.operators.joins import stored_lookup_table
 from termlens.operators.ranking import top_lists
 from termlens.operators.scoring import with_scores
-from termlens.plans import tables
+from termlens.plans import stored_counts, tables
+from termlens.plans.changes import record
 from termlens.plans.links import add_links, replace_links
-from termlens.plans.serving import replace_lists, upsert_lists
-from termlens.plans.stages import Stages, current_lyrics
+from termlens.plans.serving import current_lists, fold_lists, replace_lists, upsert_lists
+from termlens.plans.stages import DEPENDENCIES, Stages, current_lyrics, revisions_in_force
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize, scratch_scope
 from termlens.sources.store import Store, Table
@@ -28,6 +29,10 @@ from termlens.sources.store import Store, Table
 COUNT_TABLES = (tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
 
 
+def _last_deliveries(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy("artist").agg(F.max("revision").alias("revision"))
+
+
 class Catalogue:
     """The texts and links in a store, and whichever counts and lists were built from them."""
 
@@ -70,16 +75,16 @@ class Catalogue:
         """Apply changes to texts and links, and to the counts and lists that the store has.
 
         Stored scores follow new credits, but changed texts retire them until ``score`` is called.
-        A ``delivery`` number is recorded as the revision of the artists who gain a lyric. All
-        tables change together or not at all, and changes applied before have no effect.
+        A ``delivery`` number, which should count up, is recorded as the revision of the artists who
+        gain a lyric. All tables change together or not at all, and changes applied before have no
+        effect.
         """
         store = self.store
         counted = [table for table in COUNT_TABLES if store.has(table)]
-        for table in counted:
-            self._stages.require(table)
+        self._stages.require(*counted)
         texts_before, links_before = map(store.version, (tables.REVISIONS, tables.LINKS))
         with scratch_scope(), store.atomic():
-            old_texts = current_lyrics(store) if counted else None
+            old_texts = current_lyrics(store) if counted and lyric_updates is not None else None
             revisions = self._add_revisions(lyric_updates)
             links = self._add_links(credit_updates, delivery)
             if counted and store.version(tables.REVISIONS) != texts_before:
@@ -87,7 +92,30 @@ class Catalogue:
                 if store.has(tables.TOP_TERMS):
                     self.publish_lists()
             elif tables.ARTIST_COUNTS in counted and store.version(tables.LINKS) != links_before:
-                self._renew_artists(old_texts, links)
+                self._renew_artists(links)
+
+    def fold(self) -> None:
+        """Write every table that updates have changed anew, as one folder without a change table.
+
+        No row changes, and every stage that is current stays so. This costs as much as the tables
+        are large, so run it once many updates have made reads slow, not after each.
+        """
+        store = self.store
+        self._stages.require(*filter(store.has, COUNT_TABLES))
+        current = list(filter(self._stages.is_current, DEPENDENCIES))
+        appended = {
+            tables.LINKS: lambda links: links,
+            tables.REVISIONS: updates.winning_updates,
+            tables.ARTIST_REVISIONS: _last_deliveries,
+        }
+        with scratch_scope(), store.atomic():
+            for table, resolve in appended.items():
+                if len(store.locations().get(table.name, ())) > 1:
+                    store.replace(table, resolve(store.read(table)))
+            stored_counts.fold(store)
+            fold_lists(store)
+            for table in current:
+                self._stages.mark_current(table)
 
     def ranked_scores(self) -> DataFrame:
         """The stored scores, their places in the served lists, and each artist's ``revision``."""
@@ -96,27 +124,16 @@ class Catalogue:
             F.max(F.when(F.col("metric") == metric, F.col("rnk"))).alias(name)
             for metric, name in ((COUNT, "count_rnk"), (TFIDF, "score_rnk"))
         )
-        listed = self.store.read(tables.TOP_TERMS).where("nontrivial").groupBy(*key).agg(*places)
-        scores = self.store.read(tables.ARTIST_SCORES)
+        listed = current_lists(self.store).where("nontrivial").groupBy(*key).agg(*places)
+        scores = stored_counts.current(self.store, tables.ARTIST_SCORES)
         ranked = scores.join(stored_lookup_table(listed), key, "left")
-        revisions = stored_lookup_table(self.store.read_or_empty(tables.ARTIST_REVISIONS))
-        return ranked.join(revisions, "artist", "left").fillna({"revision": 0})
+        revisions = _last_deliveries(self.store.read_or_empty(tables.ARTIST_REVISIONS))
+        return ranked.join(stored_lookup_table(revisions), "artist", "left").fillna({"revision": 0})
 
     def lyrics_with_origin(self) -> DataFrame:
         """The current texts, each marked as kept, replaced or inserted since the load."""
-        revisions = self.store.read_or_empty(tables.REVISIONS)
-        return updates.revised_with_origin(self.store.read(tables.LYRICS), revisions)
-
-    def links_with_novelty(self) -> DataFrame:
-        """The links, with ``is_new`` on those of the last update that added any."""
-        return self.store.read_appended(tables.LINKS).withColumnRenamed("latest", "is_new")
-
-    def counts_with_delta(self, table: Table) -> DataFrame:
-        """A count table, with the ``delta`` that the last update to change it made to each row."""
-        *key, value = table.columns
-        latest = self.store.read_appended(table).where("latest")
-        deltas = stored_lookup_table(latest.select(*key, F.col(value).alias("delta")))
-        return self.store.read(table).join(deltas, key, "left").fillna({"delta": 0})
+        loaded = self.store.read(tables.LYRICS)
+        return updates.revised_with_origin(loaded, revisions_in_force(self.store))
 
     def _add_revisions(self, lyric_updates: DataFrame | None) -> DataFrame:
         if lyric_updates is None:
@@ -126,7 +143,7 @@ class Catalogue:
         self.store.append(
             tables.UNIDENTIFIED_UPDATES, unidentified.join(set_aside, "update_id", "left_anti")
         )
-        in_force = self.store.read_or_empty(tables.REVISIONS)
+        in_force = revisions_in_force(self.store, lyric_updates)
         return self.store.append(tables.REVISIONS, updates.newer_revisions(lyric_updates, in_force))
 
     def _add_links(self, credits: DataFrame | None, delivery: int | None) -> DataFrame | None:
@@ -135,29 +152,36 @@ class Catalogue:
         added = add_links(self.store, credits, self.settings)
         if delivery is not None:
             touched = added.select("artist", F.lit(delivery).alias("revision")).distinct()
-            self.store.append(tables.ARTIST_REVISIONS, touched, replacing=["artist"])
+            self.store.append(tables.ARTIST_REVISIONS, touched)
         return added
 
     def _lists(self, scores: DataFrame) -> DataFrame:
         return top_lists(scores, self._stages.stop_terms(), self.settings.top_k, stored=True)
 
-    def _renew_artists(self, texts: DataFrame, added_links: DataFrame) -> None:
-        """Count the texts that artists have gained, and score and rank only those artists."""
+    def _scored(self, counts: DataFrame) -> DataFrame:
+        """The scores of a few stored counts, from the totals of just their terms."""
+        totals = materialize(stored_counts.current(self.store, tables.CORPUS_COUNTS, counts))
+        return with_scores(counts, totals, self.settings)
+
+    def _retire_scores(self) -> None:
+        self.store.forget(tables.ARTIST_SCORES, tables.ARTIST_SCORE_CHANGES)
+
+    def _renew_artists(self, added_links: DataFrame) -> None:
+        """Count the texts that artists have gained, score those terms, and rank those artists."""
         store, was_scored = self.store, self._stages.is_current(tables.ARTIST_SCORES)
-        gained = updates.rows_of_ids(texts, added_links)
-        store.append(tables.ARTIST_COUNTS, artist_counts(gained, added_links, self.settings.ns))
+        texts = materialize(current_lyrics(store, added_links))
+        gained = artist_counts(texts, added_links, self.settings.ns)
+        changed = stored_counts.add_differences(store, tables.ARTIST_COUNTS, gained)
         self._stages.mark_current(tables.ARTIST_COUNTS)
-        if not was_scored:
-            store.forget(tables.ARTIST_SCORES)
-            if not store.has(tables.TOP_TERMS):
-                return
-        counts = rows_with_keys(store.read(tables.ARTIST_COUNTS), added_links, "artist")
-        scores = materialize(with_scores(counts, store.read(tables.CORPUS_COUNTS), self.settings))
         if was_scored:
-            store.append(tables.ARTIST_SCORES, scores, replacing=["artist"])
+            record(store, tables.ARTIST_SCORE_CHANGES, self._scored(changed))
             self._stages.mark_current(tables.ARTIST_SCORES)
+        else:
+            self._retire_scores()
         if store.has(tables.TOP_TERMS):
-            upsert_lists(store, self._lists(scores), by=["artist", "metric"])
+            source = tables.ARTIST_SCORES if was_scored else tables.ARTIST_COUNTS
+            rows = materialize(stored_counts.current(store, source, changed))
+            upsert_lists(store, self._lists(rows if was_scored else self._scored(rows)))
 
     def _adjust_counts(
         self,
@@ -168,12 +192,13 @@ class Catalogue:
     ) -> None:
         changed, ns = materialize(updates.text_changes(old_texts, revisions)), self.settings.ns
         if tables.CORPUS_COUNTS in counted:
-            self.store.append(tables.CORPUS_COUNTS, updates.corpus_count_changes(changed, ns))
+            changes = updates.corpus_count_changes(changed, ns)
+            stored_counts.add_differences(self.store, tables.CORPUS_COUNTS, changes)
             self._stages.mark_current(tables.CORPUS_COUNTS)
             self._stages.stop_terms()
         if tables.ARTIST_COUNTS in counted:
             links = self.store.read(tables.LINKS)
             changes = updates.artist_count_changes(old_texts, changed, links, added_links, ns)
-            self.store.append(tables.ARTIST_COUNTS, changes)
+            stored_counts.add_differences(self.store, tables.ARTIST_COUNTS, changes)
             self._stages.mark_current(tables.ARTIST_COUNTS)
-        self.store.forget(tables.ARTIST_SCORES)
+        self._retire_scores()

@@ -1,9 +1,11 @@
 """The stored links between lyrics and artists."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termlens.operators.credits import credit_links
-from termlens.operators.updates import unseen_links
+from termlens.operators.joins import stored_lookup_table
+from termlens.operators.updates import LINK_KEY, unseen_links
 from termlens.plans.stages import StaleStageError
 from termlens.plans.tables import LINKS
 from termlens.settings import DEFAULTS, Settings
@@ -29,3 +31,9 @@ def add_links(store: Store, credits: DataFrame, settings: Settings = DEFAULTS) -
     if store.note(NAMING_NOTE) not in (None, settings.ascii_names):
         raise StaleStageError("links were built with another ascii_names setting; refresh them")
     return store.append(LINKS, unseen_links(credit_links(credits, settings), store.read(LINKS)))
+
+
+def links_with_novelty(store: Store, added: DataFrame) -> DataFrame:
+    """All stored links, with ``is_new`` on those that ``add_links`` has returned."""
+    marked = stored_lookup_table(added.withColumn("is_new", F.lit(True)))
+    return store.read(LINKS).join(marked, LINK_KEY, "left").fillna({"is_new": False})

@@ -1,34 +1,24 @@
 """Reads by key from a stored build.
 
-The tables are sorted by these keys, so a few keys reach the scan and skip nearly all its pages.
+The files of these tables hold sorted ranges of their keys, so a key costs about one page of rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termlens.operators.joins import rows_with_keys
+from termlens.operators.joins import Keys
+from termlens.plans import stored_counts
 from termlens.plans.tables import ARTIST_SCORES, CORPUS_COUNTS
 from termlens.sources.store import Store
 
-Keys = str | Sequence[str] | DataFrame
-
-
-def _matching(rows: DataFrame, column: str, keys: Keys) -> DataFrame:
-    if isinstance(keys, DataFrame):
-        return rows_with_keys(rows, keys, column)
-    return rows.where(F.col(column).isin([keys] if isinstance(keys, str) else list(keys)))
-
 
 def artist_terms(store: Store, artists: Keys) -> DataFrame:
     """The ``cnt`` and ``score`` of all terms of one artist, of several, or of a table's ``artist``.
 
     Names must be exactly as stored. An unknown one gives no rows.
     """
-    return _matching(store.read(ARTIST_SCORES), "artist", artists)
+    return stored_counts.current(store, ARTIST_SCORES, artists)
 
 
 def term_totals(store: Store, terms: Keys) -> DataFrame:
     """The corpus ``total`` of one term, of several, or of a table's ``term``, where they occur."""
-    return _matching(store.read(CORPUS_COUNTS), "term", terms)
+    return stored_counts.current(store, CORPUS_COUNTS, terms)

@@ -1,4 +1,8 @@
-"""Jobs that write and read the tables behind the search page."""
+"""Jobs that write and read the tables behind the search page.
+
+A job that renews a few artists writes only their lists and profiles, to change tables. Readers take
+each artist's latest ones from there, and all others from the main tables.
+"""
 
 from collections.abc import Sequence
 
@@ -8,43 +12,83 @@ from pyspark.sql import functions as F
 from termlens.functions.scores import COUNT
 from termlens.functions.text import lowercase
 from termlens.operators import lookups, profiles, vectors
+from termlens.operators.changes import latest_groups, latest_rows, upserted
 from termlens.operators.counts import artist_counts
-from termlens.operators.joins import rows_with_keys
+from termlens.operators.joins import Keys
 from termlens.operators.ranking import top_lists
 from termlens.plans import tables
+from termlens.plans.changes import read_by_key, record
 from termlens.plans.links import add_links
 from termlens.settings import DEFAULTS, Settings
-from termlens.sources.scratch import materialize
+from termlens.sources.scratch import materialize, scratch_scope
 from termlens.sources.store import Store
 
+# An upsert replaces the two lists of such a group together.
+LIST_GROUP = ("artist", "n", "metric")
+
 
 class RoundTripError(RuntimeError):
     """Stored vectors do not unpack to the rows that they were packed from."""
 
 
+def current_lists(store: Store, artists: Keys | None = None) -> DataFrame:
+    """The lists as they stand now, of all artists or of these."""
+    lists = read_by_key(store, tables.TOP_TERMS, artists)
+    if not store.has(tables.RENEWED_LISTS):
+        return lists
+    renewed = read_by_key(store, tables.RENEWED_LISTS, artists)
+    return upserted(lists, latest_groups(renewed, LIST_GROUP), LIST_GROUP)
+
+
+def current_profiles(store: Store) -> DataFrame:
+    """Every artist's profile as it stands now."""
+    published = store.read(tables.PROFILES)
+    if not store.has(tables.RENEWED_PROFILES):
+        return published
+    renewed = latest_rows(store.read(tables.RENEWED_PROFILES), ["artist"])
+    return upserted(published, renewed, ["artist"])
+
+
 def replace_lists(store: Store, lists: DataFrame) -> DataFrame:
     """Make ``lists`` the whole list table, and return it. Stored profiles change with it."""
     with store.atomic():
         stored = store.replace(tables.TOP_TERMS, lists)
+        store.forget(tables.RENEWED_LISTS)
         if store.has(tables.PROFILES):
             publish_profiles(store, stored)
     return stored
 
 
-def upsert_lists(
-    store: Store, lists: DataFrame, by: Sequence[str] = ("artist", "n", "metric")
-) -> DataFrame:
-    """Replace every group of the ``by`` columns that ``lists`` has, and return the whole table.
+def upsert_lists(store: Store, lists: DataFrame) -> None:
+    """Replace every group of artist, ``n`` and metric that ``lists`` has, and keep the others.
 
-    Only these lists are written, and the stored profiles of their artists.
+    Only these lists are written, and the stored profiles of their artists. The first upsert creates
+    the list table.
     """
-    with store.atomic():
-        written = store.append(tables.TOP_TERMS, lists, replacing=by)
-        stored = store.read(tables.TOP_TERMS)
+    if not store.has(tables.TOP_TERMS):
+        replace_lists(store, lists)
+        return
+    with scratch_scope(), store.atomic():
+        written = record(store, tables.RENEWED_LISTS, lists)
         if store.has(tables.PROFILES):
-            renewed = profiles.profiles(rows_with_keys(stored, written, "artist"))
-            store.append(tables.PROFILES, renewed, replacing=["artist"])
-    return stored
+            record(store, tables.RENEWED_PROFILES, profiles.profiles(current_lists(store, written)))
+
+
+def rewrite_lists(store: Store, lists: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace every group of the ``by`` columns that ``lists`` has, and return the whole table.
+
+    All of it is written anew, which suits a job that renews most artists.
+    """
+    with scratch_scope():
+        if store.has(tables.TOP_TERMS):
+            lists = upserted(current_lists(store), materialize(lists), by)
+        return replace_lists(store, lists)
+
+
+def fold_lists(store: Store) -> None:
+    """Write the lists and profiles anew with all upserts, so that reading them takes no join."""
+    if store.has(tables.RENEWED_LISTS):
+        replace_lists(store, current_lists(store))
 
 
 def relist_newly_credited(
@@ -63,12 +107,14 @@ def relist_newly_credited(
             counts = artist_counts(lyrics, links, settings.ns)
             stop_terms = store.read(tables.STOP_TERMS)
             upsert_lists(store, top_lists(counts, stop_terms, settings.top_k, metrics=[COUNT]))
-    return store.read(tables.TOP_TERMS)
+    return current_lists(store)
 
 
 def publish_profiles(store: Store, lists: DataFrame) -> DataFrame:
     """Store one profile per artist, and return them as read back."""
-    return store.replace(tables.PROFILES, profiles.profiles(lists))
+    with store.atomic():
+        store.forget(tables.RENEWED_PROFILES)
+        return store.replace(tables.PROFILES, profiles.profiles(lists))
 
 
 def export_profiles(store: Store, lists: DataFrame) -> DataFrame:
@@ -78,9 +124,8 @@ def export_profiles(store: Store, lists: DataFrame) -> DataFrame:
 
 def look_up(store: Store, name: str) -> str:
     """The JSON response to one search. The name reaches the scan, which skips other artists."""
-    lists = store.read(tables.TOP_TERMS).where(F.col("artist") == lowercase(F.lit(name)))
-    fields = {"request_id": F.col("id"), "artist": F.lit(name)}
-    request = store.spark.range(1).withColumns(fields)
+    request = store.spark.range(1).withColumns({"request_id": F.col("id"), "artist": F.lit(name)})
+    lists = current_lists(store, request.select(lowercase("artist")).first())
     return lookups.respond(request, profiles.profiles(lists)).first().response
 
 

@@ -6,12 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from termlens.operators import counts
+from termlens.operators.joins import Keys
 from termlens.operators.ranking import stop_list
 from termlens.operators.scoring import with_scores
-from termlens.operators.updates import revised
-from termlens.plans import tables
+from termlens.operators.updates import revised, winning_updates
+from termlens.plans import stored_counts, tables
+from termlens.plans.changes import read_by_key
 from termlens.settings import Settings
-from termlens.sources.scratch import scratch_scope
+from termlens.sources.scratch import materialize, scratch_scope
+from termlens.sources.sizes import is_small
 from termlens.sources.store import Store, Table
 
 # The stored tables and the settings that each derived table depends on.
@@ -28,10 +31,19 @@ class StaleStageError(RuntimeError):
     """A stage was built from other inputs or settings than the present ones."""
 
 
-def current_lyrics(store: Store) -> DataFrame:
-    """The loaded texts under all revisions so far."""
-    lyrics = store.read(tables.LYRICS)
-    return revised(lyrics, store.read(tables.REVISIONS)) if store.has(tables.REVISIONS) else lyrics
+def revisions_in_force(store: Store, ids: Keys | None = None) -> DataFrame:
+    """The update that decides each revised lyric, of all lyrics or of those with these ids."""
+    if not store.has(tables.REVISIONS):
+        return store.empty(tables.REVISIONS)
+    return winning_updates(read_by_key(store, tables.REVISIONS, ids))
+
+
+def current_lyrics(store: Store, ids: Keys | None = None) -> DataFrame:
+    """The loaded texts under all revisions so far: all of them, or those with these ids."""
+    lyrics = read_by_key(store, tables.LYRICS, ids)
+    if not store.has(tables.REVISIONS):
+        return lyrics
+    return revised(lyrics, revisions_in_force(store, ids))
 
 
 class Stages:
@@ -56,12 +68,18 @@ class Stages:
         """Record that a stage fits its inputs as they are now."""
         self.store.set_note(f"stage:{table.name}", self._fingerprint(table, source))
 
-    def require(self, table: Table) -> DataFrame:
-        """Read a stage that an earlier job must have finished from the present inputs."""
-        rows = self.store.read(table)
-        if not self.is_current(table):
-            raise StaleStageError(f"{table.name} was built from other inputs or settings")
-        return rows
+    def read(self, table: Table) -> DataFrame:
+        """The rows of a stage, with whatever updates have changed in it."""
+        if table in stored_counts.CHANGES:
+            return stored_counts.current(self.store, table)
+        return self.store.read(table)
+
+    def require(self, *needed: Table) -> None:
+        """Fail unless earlier jobs have finished these stages from the present inputs."""
+        for table in needed:
+            self.store.require(table)
+            if not self.is_current(table):
+                raise StaleStageError(f"{table.name} was built from other inputs or settings")
 
     def ensure(self, table: Table, write: Callable[[], object], source: str = "") -> DataFrame:
         """Read a stage, first calling ``write`` unless the saved one can be reused."""
@@ -72,10 +90,12 @@ class Stages:
                 write()
                 self.mark_current(table, source)
         self.reused[table.name] = reusable and self.reused.get(table.name, True)
-        return self.store.read(table)
+        return self.read(table)
 
     def reuse_or_save(self, table: Table, compute: Callable[[], DataFrame]) -> DataFrame:
         """Read a stage, first computing and saving it unless the saved one can be reused."""
+        if table in stored_counts.CHANGES:
+            return self.ensure(table, lambda: stored_counts.replace(self.store, table, compute()))
         return self.ensure(table, lambda: self.store.replace(table, compute()))
 
     def corpus_counts(self) -> DataFrame:
@@ -87,29 +107,37 @@ class Stages:
 
     def stop_terms(self) -> DataFrame:
         """The stop lists of the saved totals."""
-        totals = self.require(tables.CORPUS_COUNTS)
-        return self.reuse_or_save(tables.STOP_TERMS, lambda: stop_list(totals, self.settings))
+        self.require(tables.CORPUS_COUNTS)
+        return self.reuse_or_save(
+            tables.STOP_TERMS, lambda: stop_list(self.read(tables.CORPUS_COUNTS), self.settings)
+        )
 
     def artist_counts(self) -> DataFrame:
         """The artists' counts of the store's current texts and links."""
         links = self.store.read(tables.LINKS)
-        return self.reuse_or_save(
-            tables.ARTIST_COUNTS,
-            lambda: counts.artist_counts(current_lyrics(self.store), links, self.settings.ns),
-        )
+
+        def count() -> DataFrame:
+            rows = counts.artist_counts(current_lyrics(self.store), links, self.settings.ns)
+            # Finding the ranges of a large table samples it, which must not split the texts again.
+            return rows if is_small(rows) else materialize(rows)
+
+        return self.reuse_or_save(tables.ARTIST_COUNTS, count)
 
     def scored_counts(self) -> DataFrame:
         """The scores of the two saved count stages, not themselves saved."""
-        totals = self.require(tables.CORPUS_COUNTS)
-        return with_scores(self.require(tables.ARTIST_COUNTS), totals, self.settings)
+        self.require(tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
+        rows, totals = self.read(tables.ARTIST_COUNTS), self.read(tables.CORPUS_COUNTS)
+        return with_scores(rows, totals, self.settings)
 
     def artist_scores(self) -> DataFrame:
         """The scores as a stage. Even a saved one is refused if a count stage is out of date."""
-        scores = self.scored_counts()
-        return self.reuse_or_save(tables.ARTIST_SCORES, lambda: scores)
+        self.require(tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
+        return self.reuse_or_save(tables.ARTIST_SCORES, self.scored_counts)
 
     def _fingerprint(self, table: Table, source: str) -> str:
         inputs, parameters = DEPENDENCIES.get(table, ((), ()))
-        versions = [self.store.version(each) for each in (table, *inputs)]
+        involved = [table, *inputs]
+        involved += [changes for of, changes in stored_counts.CHANGES.items() if of in involved]
+        versions = list(map(self.store.version, involved))
         values = [getattr(self.settings, name) for name in parameters]
         return hashlib.sha256(repr((versions, values, source)).encode()).hexdigest()

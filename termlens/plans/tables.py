@@ -1,19 +1,22 @@
 """The tables that the batch jobs keep in a store."""
 
-from functools import partial
-
 from termlens.operators.profiles import LIST_NAMES, LIST_TYPE
-from termlens.operators.updates import net, winning_updates
 from termlens.sources.datasets import CREDIT_COLUMNS, SCHEMAS
 from termlens.sources.store import Table
 
 _LINE = "file_name string, raw_line string"
 _PROFILE = ", ".join(["artist string", *(f"{name} {LIST_TYPE}" for name in LIST_NAMES)])
 
+
+def _change_table(name: str, changed: Table, *more_columns: str) -> Table:
+    schema = ", ".join([changed.schema, *more_columns, "revision int"])
+    return Table(name, schema, sort_by=changed.sort_by)
+
+
 # Inputs, as loaded and as revised since.
 LYRICS = Table("lyrics", "lyricid string, lyrics string", sort_by=("lyricid",))
 CREDITS = Table("credits", f"lyricid string, {CREDIT_COLUMNS}")
-REVISIONS = Table("revisions", SCHEMAS["lyric_updates"], merge=winning_updates)
+REVISIONS = Table("revisions", SCHEMAS["lyric_updates"], sort_by=("lyricid",))
 LINKS = Table("links", "lyricid string, artist string", sort_by=("lyricid",))
 
 # Input that was set aside.
@@ -21,14 +24,9 @@ BAD_LYRIC_LINES = Table("bad_lyric_lines", _LINE)
 BAD_CREDIT_LINES = Table("bad_credit_lines", _LINE)
 UNIDENTIFIED_UPDATES = Table("unidentified_updates", SCHEMAS["lyric_updates"])
 
-# Counts and scores. Updates append signed differences to the counts.
+# Counts and scores.
 CORPUS_COUNTS = Table(
-    "corpus_counts",
-    "n int, term string, total bigint",
-    partition_by=("n",),
-    sort_by=("term",),
-    merge=partial(net, value="total"),
-    key=("term", "n"),
+    "corpus_counts", "n int, term string, total bigint", partition_by=("n",), sort_by=("term",)
 )
 STOP_TERMS = Table("stop_terms", "n int, rnk bigint, term string, total bigint")
 ARTIST_COUNTS = Table(
@@ -36,8 +34,6 @@ ARTIST_COUNTS = Table(
     "artist string, n int, term string, cnt bigint",
     partition_by=("n",),
     sort_by=("artist",),
-    merge=partial(net, value="cnt"),
-    key=("artist", "term", "n"),
 )
 ARTIST_SCORES = Table(
     "artist_scores",
@@ -45,7 +41,11 @@ ARTIST_SCORES = Table(
     partition_by=("n",),
     sort_by=("artist",),
 )
-# The last numbered delivery of credits that gave each artist a lyric.
+# The rows that updates have changed since those were written, with their new values.
+CORPUS_COUNT_CHANGES = _change_table("corpus_count_changes", CORPUS_COUNTS, "delta bigint")
+ARTIST_COUNT_CHANGES = _change_table("artist_count_changes", ARTIST_COUNTS, "delta bigint")
+ARTIST_SCORE_CHANGES = _change_table("artist_score_changes", ARTIST_SCORES)
+# The numbered deliveries of credits that gave each artist a lyric.
 ARTIST_REVISIONS = Table("artist_revisions", "artist string, revision int")
 TERM_VECTORS = Table(
     "term_vectors",
@@ -69,6 +69,8 @@ TOP_TERMS = Table(
     sort_by=("artist",),
 )
 PROFILES = Table("profiles", _PROFILE, sort_by=("artist",))
+RENEWED_LISTS = _change_table("renewed_lists", TOP_TERMS)
+RENEWED_PROFILES = _change_table("renewed_profiles", PROFILES)
 PROFILE_EXPORT = Table("profile_export", _PROFILE, file_format="json")
 PROFILE_CHANGES = Table(
     "profile_changes",

@@ -32,7 +32,7 @@ def upsert_artist_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     for metric in (COUNT, TFIDF):
         lists = top_lists(scores, stop_terms, DEFAULTS.top_k, metrics=[metric], stored=True)
         serving.upsert_lists(store, lists)
-    return store.read(tables.TOP_TERMS)
+    return serving.current_lists(store)
 
 
 LISTS_SQL = f"{sql.ANALYSIS} SELECT * FROM lists"
@@ -92,7 +92,7 @@ ORDERED_LISTS_SQL = f"""{sql.ANALYSIS}
 
 def select_profile_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list that the page shows first, for all artists, from one partition of the list table."""
-    stored = serving.upsert_lists(Store.temporary(spark), analyse(spark, data_dir).lists)
+    stored = serving.replace_lists(Store.temporary(spark), analyse(spark, data_dir).lists)
     return profiles.entries_of(stored, profiles.DEFAULT_LIST)
 
 

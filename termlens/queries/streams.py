@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens.operators.profiles import served_entries
 from termlens.plans import tables
 from termlens.plans.catalogue import Catalogue
-from termlens.plans.serving import publish_profiles
+from termlens.plans.serving import current_lists, publish_profiles
 from termlens.queries import sql
 from termlens.queries.inputs import analyse
 from termlens.sources.datasets import Dataset
@@ -67,7 +67,7 @@ def stream_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, replay, runner = _set_up(spark, data_dir, "lyrics")
     lyrics, credits = replay.inbox(data.table("lyrics")), replay.inbox(data.table("credits"))
     replay.run(lambda: artists.count_arriving_lyrics(runner, lyrics, credits))
-    return runner.store.read_or_empty(tables.ARTIST_COUNTS)
+    return artists.running_counts(runner.store)
 
 
 RUNNING_COUNTS_SQL = f"{sql.ANALYSIS} SELECT * FROM counts"
@@ -82,7 +82,7 @@ def stream_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue.publish_lists()
     inbox = replay.inbox(data.table("lyric_updates"))
     replay.run(lambda: artists.follow_lyric_updates(runner, inbox))
-    return served_entries(runner.store.read(tables.TOP_TERMS))
+    return served_entries(current_lists(runner.store))
 
 
 REFRESHED_ENTRIES_SQL = f"{sql.analysis(sql.UPDATED_LYRICS)} SELECT * FROM served"

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from termlens.operators import updates
 from termlens.operators.profiles import changed_entries
 from termlens.operators.ranking import stop_list
-from termlens.plans import serving, tables
+from termlens.plans import serving, stored_counts, tables
 from termlens.plans.analysis import Analysis
 from termlens.plans.catalogue import Catalogue
-from termlens.plans.links import replace_links
+from termlens.plans.links import add_links, links_with_novelty, replace_links
 from termlens.queries import sql
 from termlens.queries.inputs import analyse
 from termlens.settings import DEFAULTS
@@ -42,10 +42,9 @@ MERGED_CATALOGUE_SQL = f"SELECT * FROM {sql.UPDATED_LYRICS}"
 
 def upsert_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored links after later credits were added, the new ones marked."""
-    data, catalogue = Dataset(spark, data_dir), Catalogue(Store.temporary(spark))
-    catalogue.load(credits=data.table("credits"))
-    catalogue.update(credit_updates=data.table("credit_updates"))
-    return catalogue.links_with_novelty()
+    data, store = Dataset(spark, data_dir), Store.temporary(spark)
+    replace_links(store, data.table("credits"))
+    return links_with_novelty(store, add_links(store, data.table("credit_updates")))
 
 
 UPSERTED_LINKS_SQL = f"""{sql.ANALYSIS}
@@ -61,7 +60,7 @@ def incremental_corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue.load(lyrics=data.texts("lyrics"))
     catalogue.count([tables.CORPUS_COUNTS])
     catalogue.update(lyric_updates=data.table("lyric_updates"))
-    return catalogue.counts_with_delta(tables.CORPUS_COUNTS)
+    return stored_counts.with_last_delta(catalogue.store, tables.CORPUS_COUNTS)
 
 
 UPDATED_TOTALS_SQL = f"""{_was_and_now("totals")}
@@ -75,7 +74,7 @@ def incremental_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue.load(data.texts("lyrics"), data.table("credits"))
     catalogue.count([tables.ARTIST_COUNTS])
     catalogue.update(data.table("lyric_updates"), data.table("credit_updates"))
-    return catalogue.counts_with_delta(tables.ARTIST_COUNTS)
+    return stored_counts.with_last_delta(catalogue.store, tables.ARTIST_COUNTS)
 
 
 UPDATED_COUNTS_SQL = f"""{_was_and_now("counts")}

@@ -22,10 +22,6 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._entry(name))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._fs.getContentSummary(self._entry(name)).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern, in ascending order."""
         return [self._name_of(status) for status in self._matches(pattern)]

@@ -4,31 +4,31 @@ Plain Parquet folders cannot be replaced safely while they are read. So every wr
 folder, and a small numbered manifest then says which folders make up each table. A job that stops
 midway leaves files that no manifest names, and nothing stored is ever overwritten or deleted.
 
-A table's first folder is its base. A change writes only its own rows, as a further folder that
-reads lay over the base.
+A table is simply all rows of its folders, which any Parquet reader can open.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termlens.operators.joins import lookup_table
 from termlens.sources.filesystem import Folder
 from termlens.sources.scratch import scratch_folder
 from termlens.sources.sizes import is_small
 
 MANIFESTS = "_manifests"
 DATA = "data"
-# A change first compacts the newer folders of a table that has grown to this many.
-MAX_FOLDERS = 16
+# Counts up whenever stored tables change their meaning.
+LAYOUT = 2
+# A read by key takes whole pages of a sorted Parquet file, so those are kept to this many rows.
+PAGE_ROWS = 1024
 
 
 class MissingTableError(LookupError):
@@ -39,6 +39,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the store after it was opened."""
 
 
+class LayoutError(RuntimeError):
+    """The store was written by a release that kept its tables differently."""
+
+
 @dataclass(frozen=True)
 class Table:
     """The definition of a stored table.
@@ -47,10 +51,9 @@ class Table:
         name: Its name in the store.
         schema: Its columns, as DDL.
         partition_by: Columns that become folders, so that filters on them skip files.
-        sort_by: Columns that files are sorted by, so that filters on them skip row groups.
+        sort_by: Columns whose values are dealt to the files in sorted ranges, so that a filter on
+            the first skips nearly all files and pages.
         file_format: The Spark data source that it is written with.
-        merge: Combines appended rows with earlier rows of the same key when the table is read.
-        key: The non-null columns of that key. Given them, a read merges only the keys changed.
     """
 
     name: str
@@ -58,8 +61,6 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    key: tuple[str, ...] = ()
 
     @cached_property
     def struct(self) -> StructType:
@@ -72,6 +73,21 @@ class Table:
         return self.struct.fieldNames()
 
 
+def _in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each partition a range of keys. A hot key stays spread over as many as it came from.
+
+    A small table is left as it lies: a page from each of its few files costs less than a shuffle.
+    """
+    if is_small(rows):
+        return rows
+    tagged = rows.withColumn("came_from", F.spark_partition_id())
+    return tagged.repartitionByRange(*keys, "came_from").drop("came_from")
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+
+
 class Store:
     """The tables under ``path`` as they were when opened, plus this object's own writes.
 
@@ -82,9 +98,11 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._in_transaction = False
-        self._state = {"version": 0, "tables": {}, "replacing": {}, "notes": {}}
+        self._state = {"layout": LAYOUT, "version": 0, "tables": {}, "notes": {}}
         if newest := self.folder.last(f"{MANIFESTS}/*.json"):
-            self._state |= json.loads(self.folder.read_text(newest))
+            self._state = json.loads(self.folder.read_text(newest))
+        if self._state.get("layout") != LAYOUT:
+            raise LayoutError(f"another release wrote {self.folder.path}; build into a new folder")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -99,16 +117,17 @@ class Store:
         """Whether the table has been written completely."""
         return table.name in self._state["tables"]
 
+    def require(self, table: Table) -> None:
+        """Fail unless the table has been written completely."""
+        if not self.has(table):
+            raise MissingTableError(f"{table.name} is missing or incomplete in {self.folder.path}")
+
     def version(self, table: Table) -> str:
         """A text that changes whenever the table does."""
         return ",".join(self._state["tables"].get(table.name, []))
 
     def locations(self) -> dict[str, list[str]]:
-        """The folders of every table by its name.
-
-        Only a table in one folder can be read as it lies. Further folders hold changes, such as
-        signed differences or replaced groups, which ``read`` applies.
-        """
+        """The folders of every table by its name."""
         return {
             name: [self.folder.locate(folder) for folder in folders]
             for name, folders in self._state["tables"].items()
@@ -129,7 +148,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table."""
-        return self._combined(table, self._folders(table))
+        return self._scan(table, self._folders(table))
 
     def empty(self, table: Table) -> DataFrame:
         """No rows, with the table's columns."""
@@ -139,13 +158,6 @@ class Store:
         """The rows of a table, or none if it is absent."""
         return self.read(table) if self.has(table) else self.empty(table)
 
-    def read_appended(self, table: Table) -> DataFrame:
-        """The rows as written, unmerged; ``latest`` marks those last added to earlier ones."""
-        folders = self._folders(table)
-        split = max(len(folders) - 1, 1)
-        earlier = self._scan(table, folders[:split]).withColumn("latest", F.lit(False))
-        return earlier.union(self._scan(table, folders[split:]).withColumn("latest", F.lit(True)))
-
     @contextmanager
     def atomic(self) -> Iterator[None]:
         """Publish all writes in the block together at its end, or none if it raises."""
@@ -172,84 +184,39 @@ class Store:
         return self.read(table)
 
     def replace_split(self, rows: DataFrame, column: str, tables: Mapping[str, Table]) -> None:
-        """Replace several Parquet tables in one pass; ``column`` picks the table of each row."""
+        """Replace several Parquet tables in one pass; ``column`` picks the table of each row.
+
+        Nothing is shuffled, so each file is sorted, but spans all keys.
+        """
         folder = self._new_folder("-".join(table.name for table in tables.values()))
-        rows.write.partitionBy(column).parquet(self.folder.locate(folder))
+        order = (name for table in tables.values() for name in table.sort_by)
+        writer = _writer(rows.sortWithinPartitions(column, *order))
+        writer.partitionBy(column).parquet(self.folder.locate(folder))
         with self.atomic():
             for value, table in tables.items():
                 part = f"{folder}/{column}={value}"
                 self._point(table, [part] if self.folder.exists(part) else [])
 
-    def replace_groups(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace every group of ``keys`` that ``rows`` has, keep the others, and read all back."""
-        self.append(table, rows, replacing=keys)
-        return self.read(table)
-
-    def append(self, table: Table, rows: DataFrame, replacing: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, created if absent, and return the added rows as read back.
-
-        Earlier rows that agree with an added one in the ``replacing`` columns, if any, are gone.
-        """
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, created if absent, and return the added rows as read back."""
         if not self.has(table):
             return self.replace(table, rows)
         folder = self._write(table, rows)
         added = self._scan(table, [folder])
         if not added.isEmpty():
-            with self.atomic():
-                if len(self._folders(table)) >= MAX_FOLDERS:
-                    self._compact(table)
-                self._point(table, [*self._folders(table), folder], replacing)
+            self._point(table, [*self._folders(table), folder])
         return added
 
-    def forget(self, table: Table) -> None:
-        """Take a table out of the store. Its files stay."""
+    def forget(self, *tables: Table) -> None:
+        """Take tables out of the store. Their files stay."""
         with self.atomic():
-            self._state["tables"].pop(table.name, None)
+            for table in tables:
+                self._state["tables"].pop(table.name, None)
 
     def _folders(self, table: Table) -> list[str]:
-        if not self.has(table):
-            raise MissingTableError(f"{table.name} is missing or incomplete in {self.folder.path}")
+        self.require(table)
         return self._state["tables"][table.name]
 
-    def _replacing(self, folder: str) -> tuple[str, ...]:
-        return tuple(self._state["replacing"].get(folder, ()))
-
-    def _combined(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows of the first folder under the changes in the others."""
-        if any(map(self._replacing, folders[1:])):
-            return self._without_replaced(table, folders)
-        if len(folders) < 2 or not table.merge:
-            return self._scan(table, folders)
-        base, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-        if not table.key or not is_small(changes):
-            return table.merge(base.union(changes))
-        changed = lookup_table(changes.select(*table.key).distinct())
-        touched, kept = (base.join(changed, list(table.key), how) for how in ("semi", "anti"))
-        return table.merge(changes.unionByName(touched)).unionByName(kept)
-
-    def _without_replaced(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        layers = {
-            folder: self._scan(table, [folder]).withColumn("layer", F.lit(number))
-            for number, folder in enumerate(folders)
-        }
-        rows = reduce(DataFrame.union, layers.values())
-        for keys in sorted(set(map(self._replacing, folders[1:])) - {()}):
-            later = (layers[folder] for folder in folders[1:] if self._replacing(folder) == keys)
-            newest = reduce(DataFrame.union, later).groupBy(*keys).agg(F.max("layer").alias("last"))
-            rows = rows.join(lookup_table(newest), list(keys), "left")
-            rows = rows.where(F.col("layer") >= F.zeroifnull("last")).drop("last")
-        return rows.select(*table.columns)
-
-    def _compact(self, table: Table) -> None:
-        """Merge the newest folders. An older one joins them only once they outweigh it."""
-        folders = self._folders(table)
-        sizes, last_two = list(map(self.folder.size, folders)), len(folders) - 2
-        first = next((at for at in range(last_two) if sizes[at] <= sum(sizes[at + 1 :])), last_two)
-        if len(set(map(self._replacing, folders[first:]))) > 1:
-            first = 0
-        merged = self._write(table, self._combined(table, folders[first:]))
-        self._point(table, [*folders[:first], merged], self._replacing(folders[first]))
-
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.empty(table)
@@ -264,8 +231,9 @@ class Store:
         folder = self._new_folder(table.name)
         rows = rows.select(*table.columns).to(table.struct)
         if table.sort_by:
+            rows = _in_ranges(rows, table.sort_by)
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)
+        writer = _writer(rows).format(table.file_format).partitionBy(*table.partition_by)
         writer.save(self.folder.locate(folder))
         return folder
 
@@ -273,13 +241,9 @@ class Store:
     def _new_folder(name: str) -> str:
         return f"{DATA}/{name}/{uuid.uuid4().hex}"
 
-    def _point(self, table: Table, folders: list[str], replacing: Sequence[str] = ()) -> None:
+    def _point(self, table: Table, folders: list[str]) -> None:
         with self.atomic():
-            for dropped in set(self._state["tables"].get(table.name, ())) - set(folders):
-                self._state["replacing"].pop(dropped, None)
             self._state["tables"][table.name] = folders
-            if replacing:
-                self._state["replacing"][folders[-1]] = list(replacing)
 
     def _publish(self) -> None:
         self._state["version"] += 1

@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termlens.operators.counts import sum_counts
 from termlens.operators.updates import artist_count_changes
 from termlens.plans.catalogue import Catalogue
+from termlens.plans.changes import record
 from termlens.plans.links import add_links
-from termlens.plans.tables import ARTIST_COUNTS, LINKS, LYRICS
+from termlens.plans.tables import LINKS, LYRICS
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
+from termlens.sources.store import Store, Table
 from termlens.streaming.runner import Runner
 
+# What each batch has added to the artists' counts.
+COUNT_GAINS = Table("count_gains", "artist string, n int, term string, cnt bigint, revision int")
+
 
 def link_arriving_credits(
     runner: Runner, credits_path: str, settings: Settings = DEFAULTS
@@ -21,7 +27,10 @@ def link_arriving_credits(
     def apply(batch: DataFrame) -> None:
         add_links(runner.store, materialize(batch, runner.store.spark), settings)
 
-    return runner.start("links", runner.read("credits", credits_path), apply)
+    def fold() -> None:
+        runner.store.replace(LINKS, runner.store.read(LINKS))
+
+    return runner.start("links", runner.read("credits", credits_path), apply, fold)
 
 
 def count_arriving_lyrics(
@@ -31,7 +40,8 @@ def count_arriving_lyrics(
 
     Any text may gain an artist at any time, so a stream-stream join would hold the catalogue as
     state, a hot id in one partition. Here both sides wait in stored tables instead. Those are
-    sorted by id, so a small batch reads only the pages that hold its ids.
+    sorted by id, so a small batch reads only the pages that hold its ids. It reads no counts at
+    all, but appends its gains for ``running_counts`` to add up.
     """
     store = runner.store
 
@@ -42,17 +52,30 @@ def count_arriving_lyrics(
         new_texts = store.append(LYRICS, runner.spread(batch.where("is_text")))
         added = new_texts.withColumn("sign", F.lit(1))
         changes = artist_count_changes(old_texts, added, store.read(LINKS), new_links, settings.ns)
-        store.append(ARTIST_COUNTS, changes)
+        record(store, COUNT_GAINS, changes)
+
+    def fold() -> None:
+        for table in (LYRICS, LINKS):
+            store.replace(table, store.read(table))
+        counts = running_counts(store)
+        store.forget(COUNT_GAINS)
+        record(store, COUNT_GAINS, counts)
 
     texts = runner.read("lyrics", lyrics_path).withColumn("is_text", F.lit(True))
     credits = runner.read("credits", credits_path).withColumn("is_text", F.lit(False))
     both = texts.unionByName(credits, allowMissingColumns=True)
-    return runner.start("artist_counts", both, apply)
+    return runner.start("artist_counts", both, apply, fold)
+
+
+def running_counts(store: Store) -> DataFrame:
+    """The ``cnt`` of every artist's terms in all that has arrived so far."""
+    return sum_counts(store.read_or_empty(COUNT_GAINS), ["artist"])
 
 
 def follow_lyric_updates(
     runner: Runner, updates_path: str, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Apply arriving corrections and withdrawals to the store's catalogue, counts and lists."""
+    catalogue = Catalogue(runner.store, settings)
     updates = runner.read("lyric_updates", updates_path)
-    return runner.start("lyric_updates", updates, Catalogue(runner.store, settings).update)
+    return runner.start("lyric_updates", updates, catalogue.update, catalogue.fold)

@@ -16,6 +16,9 @@ from termlens.sources.store import Store, Table
 from termlens.streaming.runner import Runner
 
 QUARANTINE = "quarantine"
+# Every batch appends the totals that it changed, and the earliest use in it of each of its words.
+RUNNING_TOTALS = Table("running_totals", "n int, term string, total bigint")
+FIRST_USES = Table("first_uses", "word string, added_at timestamp_ntz, lyricid string")
 
 
 def _latest_totals(totals: DataFrame) -> DataFrame:
@@ -27,12 +30,6 @@ def _earliest_uses(uses: DataFrame) -> DataFrame:
     return top_rows(uses, ["word"], ["added_at", "lyricid"], 1).drop("rnk")
 
 
-RUNNING_TOTALS = Table("running_totals", "n int, term string, total bigint", merge=_latest_totals)
-FIRST_USES = Table(
-    "first_uses", "word string, added_at timestamp_ntz, lyricid string", merge=_earliest_uses
-)
-
-
 def count_arriving_lines(
     runner: Runner, path: str, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
@@ -48,8 +45,11 @@ def count_arriving_lines(
         contenders = changed.unionByName(store.read_or_empty(STOP_TERMS).drop("rnk"))
         store.replace(STOP_TERMS, stop_list(_latest_totals(contenders), settings))
 
+    def fold() -> None:
+        store.replace(RUNNING_TOTALS, _latest_totals(store.read(RUNNING_TOTALS)))
+
     lyrics = good_records(runner.spread(read_lines(runner.reader(), path)), LYRIC_FEED)
-    return runner.start("corpus_counts", corpus_counts(lyrics, settings.ns), apply)
+    return runner.start("corpus_counts", corpus_counts(lyrics, settings.ns), apply, fold)
 
 
 def quarantine_arriving_lines(runner: Runner, path: str) -> StreamingQuery:
@@ -65,7 +65,8 @@ def quarantined_lines(store: Store) -> DataFrame:
 
 def running_totals(store: Store) -> DataFrame:
     """Every term's ``total`` so far, and whether it ``is_stop``."""
-    return with_stop_flag(store.read_or_empty(RUNNING_TOTALS), store.read_or_empty(STOP_TERMS))
+    totals = _latest_totals(store.read_or_empty(RUNNING_TOTALS))
+    return with_stop_flag(totals, store.read_or_empty(STOP_TERMS))
 
 
 def register_new_words(runner: Runner, lyrics_path: str) -> StreamingQuery:
@@ -74,12 +75,15 @@ def register_new_words(runner: Runner, lyrics_path: str) -> StreamingQuery:
     words = F.explode(F.array_distinct(tokens("lyrics")))
     uses = dated.select(words.alias("word"), "added_at", "lyricid")
     return runner.start(
-        "new_words", uses, lambda batch: runner.store.append(FIRST_USES, _earliest_uses(batch))
+        "new_words",
+        uses,
+        lambda batch: runner.store.append(FIRST_USES, _earliest_uses(batch)),
+        lambda: runner.store.replace(FIRST_USES, _earliest_uses(runner.store.read(FIRST_USES))),
     )
 
 
 def word_register(store: Store) -> DataFrame:
     """Every word with the day and the lyric in which it entered the catalogue."""
-    return store.read_or_empty(FIRST_USES).select(
+    return _earliest_uses(store.read_or_empty(FIRST_USES)).select(
         "word", F.to_date("added_at").alias("first_day"), F.col("lyricid").alias("first_lyricid")
     )

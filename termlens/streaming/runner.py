@@ -29,12 +29,15 @@ class Runner:
         batch_bytes: About the most input that one batch takes from a source.
         state_partitions: The partitions of a stream's state, which its first start fixes for good.
             By default, those of any shuffle in the session.
+        first_fold: A job folds its appended rows after this many batches, and then whenever their
+            number has doubled, so that all folds together write about twice what has arrived.
     """
 
     store: Store
     interval: str | None = None
     batch_bytes: int = 256 * 1024**3
     state_partitions: int | None = None
+    first_fold: int = 16
 
     @cached_property
     def _session(self) -> SparkSession:
@@ -67,11 +70,15 @@ class Runner:
         return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
     def start(
-        self, name: str, stream: DataFrame, apply: Callable[[DataFrame], object]
+        self,
+        name: str,
+        stream: DataFrame,
+        apply: Callable[[DataFrame], object],
+        fold: Callable[[], object] | None = None,
     ) -> StreamingQuery:
-        """Call ``apply`` on the new and changed rows of every batch.
+        """Call ``apply`` on the new and changed rows of every batch, and now and then ``fold``.
 
-        Its writes are published together with the batch's number. So a batch that Spark offers
+        The writes are published together with the batch's number. So a batch that Spark offers
         again after a stop is recognized, and is only read, which restores the stream's state.
         """
         applied = f"stream:{name}"
@@ -80,8 +87,11 @@ class Runner:
             if number == self.store.note(applied):
                 batch.write.format("noop").mode("append").save()
                 return
+            periods, beyond = divmod(number + 1, self.first_fold)
             with scratch_scope(), self.store.atomic():
                 apply(batch)
+                if fold and not beyond and periods.bit_count() == 1:
+                    fold()
                 self.store.set_note(applied, number)
 
         return self.writer(name, stream).outputMode("update").foreachBatch(apply_once).start()

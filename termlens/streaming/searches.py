@@ -8,22 +8,20 @@ from termlens.functions.text import lowercase
 from termlens.operators.groups import top_rows
 from termlens.operators.lookups import has_name, respond
 from termlens.operators.updates import net
-from termlens.plans.tables import PROFILES
+from termlens.plans.serving import current_profiles
 from termlens.sources.scratch import materialize
 from termlens.sources.store import Store, Table
 from termlens.streaming.runner import Runner, first_sightings
 
-
-def _summed_demand(rows: DataFrame) -> DataFrame:
-    return net(rows, "requests")
-
-
 ANSWERS = Table(
     "answers", "request_id bigint, artist string, status string, entries bigint, response string"
 )
-DAILY_DEMAND = Table(
-    "daily_demand", "request_day date, artist string, requests bigint", merge=_summed_demand
-)
+# Every batch appends the requests that it adds to each day and name.
+DAILY_DEMAND = Table("daily_demand", "request_day date, artist string, requests bigint")
+
+
+def _demand(store: Store) -> DataFrame:
+    return net(store.read_or_empty(DAILY_DEMAND), "requests")
 
 
 def answer_arriving_requests(runner: Runner, requests_path: str, served: Store) -> StreamingQuery:
@@ -32,7 +30,7 @@ def answer_arriving_requests(runner: Runner, requests_path: str, served: Store)
     def apply(batch: DataFrame) -> None:
         # A stateful stream's own session runs without adaptive execution, which hot names need.
         requests = materialize(batch, runner.store.spark)
-        runner.store.append(ANSWERS, respond(requests, served.reopen().read(PROFILES)))
+        runner.store.append(ANSWERS, respond(requests, current_profiles(served.reopen())))
 
     requests = runner.read("lookup_requests", requests_path).select("request_id", "artist")
     return runner.start("answers", first_sightings(requests), apply)
@@ -43,16 +41,18 @@ def count_arriving_requests(runner: Runner, requests_path: str) -> StreamingQuer
 
     def apply(batch: DataFrame) -> None:
         ones = batch.select("request_day", "artist", F.lit(1).alias("requests"))
-        runner.store.append(DAILY_DEMAND, _summed_demand(ones))
+        runner.store.append(DAILY_DEMAND, net(ones, "requests"))
+
+    def fold() -> None:
+        runner.store.replace(DAILY_DEMAND, _demand(runner.store))
 
     named = runner.read("lookup_requests", requests_path).where(has_name())
     day = F.to_date("requested_at").alias("request_day")
     requests = named.select("request_id", day, lowercase("artist").alias("artist"))
-    return runner.start("demand", first_sightings(requests), apply)
+    return runner.start("demand", first_sightings(requests), apply, fold)
 
 
 def most_requested(store: Store, k: int = 10) -> DataFrame:
     """The ``k`` most requested names of each day so far."""
-    demand = store.read_or_empty(DAILY_DEMAND)
-    ranked = top_rows(demand, ["request_day"], [F.desc("requests"), "artist"], k)
+    ranked = top_rows(_demand(store), ["request_day"], [F.desc("requests"), "artist"], k)
     return ranked.select("request_day", "rnk", "artist", "requests")

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import io
+import json
 import math
 import shutil
 from collections import Counter
@@ -109,6 +110,32 @@ def executed_plan(df):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def rows_read(spark, folder, action):
+    """The rows that all scans of an action read, by an event log of it in a new folder."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

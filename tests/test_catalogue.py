@@ -6,10 +6,10 @@ from datetime import datetime
 import pytest
 
 from termlens.operators.profiles import profiles
-from termlens.plans import serving, tables
+from termlens.plans import serving, stored_counts, tables
 from termlens.plans.analysis import Analysis
 from termlens.plans.catalogue import Catalogue
-from termlens.plans.stages import StaleStageError, current_lyrics
+from termlens.plans.stages import Stages, StaleStageError, current_lyrics
 from termlens.sources.store import Store
 from tests import samples
 from tests.samples import SMALL_LISTS
@@ -46,6 +46,19 @@ def changes(spark):
     return frame(spark, "lyric_updates", LYRIC_UPDATES), frame(spark, "credits", CREDIT_UPDATES)
 
 
+def assert_equals_a_rebuild(store, lyrics, credits):
+    inputs = frame(store.spark, "lyrics", lyrics), frame(store.spark, "credits", credits)
+    rebuilt = Analysis.of_catalogue(*inputs, SMALL_LISTS)
+    assert rows_of(stored_counts.current(store, tables.CORPUS_COUNTS)) == rows_of(rebuilt.totals)
+    assert rows_of(store.read(tables.STOP_TERMS)) == rows_of(rebuilt.stop_terms)
+    assert rows_of(stored_counts.current(store, tables.ARTIST_COUNTS)) == rows_of(rebuilt.counts)
+    assert rows_of(serving.current_lists(store)) == rows_of(rebuilt.lists)
+    assert rows_of(serving.current_profiles(store)) == rows_of(profiles(rebuilt.lists))
+    if store.has(tables.ARTIST_SCORES):
+        scores = stored_counts.current(store, tables.ARTIST_SCORES)
+        assert rows_of(scores) == rows_of(rebuilt.scores)
+
+
 def test_successive_updates_equal_a_rebuild(spark, catalogue, changes):
     store = catalogue.store
     catalogue.update(*changes)
@@ -64,36 +77,66 @@ def test_successive_updates_equal_a_rebuild(spark, catalogue, changes):
     texts = dict(samples.LYRICS) | {"L2": "the rain again"}
     del texts["L3"]
     assert rows_of(current_lyrics(store)) == sorted(texts.items())
-
-    credits = frame(spark, "credits", samples.CREDITS + CREDIT_UPDATES)
-    rebuilt = Analysis.of_catalogue(frame(spark, "lyrics", texts.items()), credits, SMALL_LISTS)
-    assert rows_of(store.read(tables.CORPUS_COUNTS)) == rows_of(rebuilt.totals)
-    assert rows_of(store.read(tables.STOP_TERMS)) == rows_of(rebuilt.stop_terms)
-    assert rows_of(store.read(tables.ARTIST_COUNTS)) == rows_of(rebuilt.counts)
-    assert rows_of(store.read(tables.PROFILES)) == rows_of(profiles(rebuilt.lists))
+    assert_equals_a_rebuild(store, texts.items(), samples.CREDITS + CREDIT_UPDATES)
 
 
-def test_a_delivery_of_credits_writes_only_its_artists_and_only_once(spark, catalogue, changes):
-    store, scores = catalogue.store, tables.ARTIST_SCORES
+def test_a_delivery_of_credits_writes_only_its_artists_and_only_once(catalogue, changes):
+    store = catalogue.store
     catalogue.score()
     before = store.locations()
-    with pytest.raises(Stopped), stopping_after_write(store, scores):
+    with pytest.raises(Stopped), stopping_after_write(store, tables.ARTIST_SCORE_CHANGES):
         catalogue.update(credit_updates=changes[1], delivery=1)
     assert store.reopen().locations() == before
 
     catalogue.update(credit_updates=changes[1], delivery=1)
     after = store.locations()
-    for table in (tables.ARTIST_COUNTS, scores, tables.TOP_TERMS, tables.PROFILES):
-        *kept, written = after[table.name]
-        assert kept == before[table.name]
-        assert set(rows_of(spark.read.parquet(written), "artist")) == {("cy",), ("eve",)}
+    written = {
+        tables.ARTIST_COUNTS: tables.ARTIST_COUNT_CHANGES,
+        tables.ARTIST_SCORES: tables.ARTIST_SCORE_CHANGES,
+        tables.TOP_TERMS: tables.RENEWED_LISTS,
+        tables.PROFILES: tables.RENEWED_PROFILES,
+    }
+    for table, change_table in written.items():
+        assert after[table.name] == before[table.name]
+        assert set(rows_of(store.read(change_table), "artist")) == {("cy",), ("eve",)}
     catalogue.update(credit_updates=changes[1], delivery=2)
     assert store.reopen().locations() == after
 
 
+@pytest.mark.parametrize("is_scored", [True, False])
+def test_deliveries_equal_a_rebuild_before_and_after_folding(spark, catalogue, is_scored):
+    store, deliveries = catalogue.store, [CREDIT_UPDATES, [credit("L1", "Eve", "Bób")]]
+    if is_scored:
+        catalogue.score()
+    for number, credits in enumerate(deliveries, start=1):
+        catalogue.update(credit_updates=frame(spark, "credits", credits), delivery=number)
+    assert store.has(tables.ARTIST_SCORES) == is_scored
+    assert_equals_a_rebuild(store, samples.LYRICS, sum(deliveries, samples.CREDITS))
+
+    before = store.locations()
+    with pytest.raises(Stopped), stopping_after_write(store, tables.TOP_TERMS):
+        catalogue.fold()
+    assert store.reopen().locations() == before
+    catalogue.fold()
+    pending = (*stored_counts.CHANGES.values(), tables.RENEWED_LISTS, tables.RENEWED_PROFILES)
+    assert not any(map(store.has, pending))
+    assert all(len(folders) == 1 for folders in store.locations().values())
+    assert Stages(store, SMALL_LISTS).is_current(tables.ARTIST_COUNTS)
+    assert Stages(store, SMALL_LISTS).is_current(tables.ARTIST_SCORES) == is_scored
+    assert_equals_a_rebuild(store, samples.LYRICS, sum(deliveries, samples.CREDITS))
+
+
+def test_a_recount_ends_the_changes_of_earlier_updates(spark, catalogue, changes):
+    catalogue.update(*changes)
+    catalogue.load(frame(spark, "lyrics", samples.LYRICS), frame(spark, "credits", samples.CREDITS))
+    catalogue.count()
+    catalogue.publish_lists()
+    assert_equals_a_rebuild(catalogue.store, samples.LYRICS, samples.CREDITS)
+
+
 def test_an_update_that_stops_midway_changes_no_table(catalogue, changes):
     store, before = catalogue.store, catalogue.store.locations()
-    with pytest.raises(Stopped), stopping_after_write(store, tables.CORPUS_COUNTS):
+    with pytest.raises(Stopped), stopping_after_write(store, tables.CORPUS_COUNT_CHANGES):
         catalogue.update(*changes)
     assert store.locations() == store.reopen().locations() == before
     assert rows_of(current_lyrics(store)) == samples.LYRICS
@@ -110,7 +153,7 @@ def test_relisting_is_all_or_nothing_and_happens_once(catalogue, changes):
     def relist():
         return serving.relist_newly_credited(store, current_lyrics(store), changes[1], SMALL_LISTS)
 
-    with pytest.raises(Stopped), stopping_after_write(store, tables.TOP_TERMS):
+    with pytest.raises(Stopped), stopping_after_write(store, tables.RENEWED_LISTS):
         relist()
     assert store.reopen().locations() == before
     newcomers = relist().where("artist IN ('cy', 'eve')").select("artist", "metric").distinct()

@@ -9,6 +9,7 @@ import pytest
 from termlens.cli import main, ready_made_queries
 from termlens.plans import tables
 from termlens.sources.store import Store
+from termlens.streaming.artists import COUNT_GAINS
 from termlens.streaming.corpus import FIRST_USES, quarantined_lines
 from termlens.streaming.searches import ANSWERS, DAILY_DEMAND
 from tests import samples
@@ -43,6 +44,10 @@ def test_build_update_export_and_answer(spark, termlens, tmp_path):
     profile = json.loads(termlens("lookup", "--store", store, "DEE"))
     assert profile["top_single_word"] == [{"text": "hum", "value": 2}]
 
+    termlens("fold", "--store", store, *SMALL_LISTS)
+    assert not Store(spark, str(store)).has(tables.CORPUS_COUNT_CHANGES)
+    assert json.loads(termlens("term-totals", "--store", store, "hum"))["total"] == 2
+
     exported = termlens("export", "--store", store)
     assert rows_of(spark.read.json(exported), "artist") == [("ann",), ("bb",), ("dee",)]
     locations = json.loads(termlens("locations", "--store", store))
@@ -58,7 +63,7 @@ def test_build_update_export_and_answer(spark, termlens, tmp_path):
     [
         ("stream-words", {"--lyrics": "lyrics"}, FIRST_USES),
         ("stream-links", {"--credits": "credits"}, tables.LINKS),
-        ("stream-counts", {"--lyrics": "lyrics", "--credits": "credits"}, tables.ARTIST_COUNTS),
+        ("stream-counts", {"--lyrics": "lyrics", "--credits": "credits"}, COUNT_GAINS),
         ("stream-updates", {"--updates": "lyric_updates"}, tables.REVISIONS),
         ("stream-demand", {"--requests": "lookup_requests"}, DAILY_DEMAND),
     ],

@@ -1,23 +1,30 @@
 """Stored tables and scratch folders."""
 
-from functools import partial
+import json
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from termlens.operators.groups import number_rows
-from termlens.operators.updates import net
 from termlens.sources import scratch, sizes
-from termlens.sources import store as store_module
-from termlens.sources.store import ConcurrentWriteError, MissingTableError, Store, Table
-from tests.support import Stopped, configured, executed_plan, frame, rows_of
+from termlens.sources.store import (
+    ConcurrentWriteError,
+    LayoutError,
+    MissingTableError,
+    Store,
+    Table,
+)
+from tests.support import Stopped, configured, frame, rows_of
 
 SCHEMA = "key string, amount bigint"
 PLAIN = Table("plain", SCHEMA)
-SUMMED = Table("summed", SCHEMA, partition_by=("key",), merge=partial(net, value="amount"))
+PARTED = Table("parted", SCHEMA, partition_by=("key",))
+SORTED = Table("sorted", SCHEMA, sort_by=("key",))
 
 
 @pytest.fixture
@@ -35,7 +42,7 @@ def test_a_replaced_table_stays_readable_for_earlier_readers(store, amounts):
 
 
 def test_an_empty_table_differs_from_a_missing_one(store, amounts):
-    assert rows_of(store.replace(SUMMED, amounts())) == []
+    assert rows_of(store.replace(PARTED, amounts())) == []
     assert rows_of(store.read_or_empty(PLAIN)) == []
     with pytest.raises(MissingTableError, match="plain"):
         store.read(PLAIN)
@@ -45,46 +52,43 @@ def test_writes_in_a_block_are_published_together_or_not_at_all(store, amounts):
     store.replace(PLAIN, amounts(a=1))
     with pytest.raises(Stopped), store.atomic():
         store.replace(PLAIN, amounts(a=2))
-        store.replace(SUMMED, amounts(a=2))
-        assert not store.reopen().has(SUMMED)
+        store.replace(PARTED, amounts(a=2))
+        assert not store.reopen().has(PARTED)
         raise Stopped
     for view in (store, store.reopen()):
         assert rows_of(view.read(PLAIN)) == [("a", 1)]
-        assert not view.has(SUMMED)
-
-
-def test_appended_rows_merge_and_are_compacted(store, amounts, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    for change in (amounts(a=2, b=1), amounts(a=1, b=-1), amounts(c=5), amounts()):
-        store.append(SUMMED, change)
-    assert rows_of(store.read(SUMMED)) == [("a", 3), ("c", 5)]
-    assert rows_of(store.read_appended(SUMMED)) == [("a", 3, False), ("c", 5, True)]
-
-
-def test_small_changes_neither_rewrite_nor_shuffle_the_base(spark, store, amounts):
-    keyed = Table("keyed", SCHEMA, merge=partial(net, value="amount"), key=("key",))
-    store.replace(keyed, spark.range(50_000).selectExpr("string(id) AS key", "id AS amount"))
-    base = store.locations()["keyed"]
-    for _ in range(20):
-        store.append(keyed, amounts(**{"new": 1, "20": -1}))
-    assert store.locations()["keyed"][:1] == base
-    some = store.read(keyed).where("key IN ('new', '20', '21')")
-    assert rows_of(some) == [("21", 21), ("new", 20)]
-    plan = executed_plan(store.read(keyed))
-    assert plan.count("BroadcastHashJoin") == 2
-    assert "SortMergeJoin" not in plan
-
-
-def test_replaced_groups_stay_replaced_through_compaction(store, amounts, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    expected = {str(number): number for number in range(2_000)}
-    store.replace(PLAIN, amounts(**expected))
-    base = store.locations()["plain"]
-    for change in ({"1": -1}, {"1": -2, "2": -2}, {"3": -3}, {"2": -4}):
-        store.append(PLAIN, amounts(**change), replacing=["key"])
-        expected |= change
-    assert store.locations()["plain"][:1] == base
-    assert sorted(rows_of(store.reopen().read(PLAIN))) == sorted(expected.items())
+        assert not view.has(PARTED)
+
+
+def test_a_table_is_just_the_rows_of_its_folders(spark, store, amounts):
+    for more in (amounts(a=2, b=1), amounts(a=1), amounts()):
+        store.append(PLAIN, more)
+        store.append(PARTED, more)
+    folders, expected = store.locations()["plain"], [("a", 1), ("a", 2), ("b", 1)]
+    assert len(folders) == 2
+    assert rows_of(store.read(PLAIN)) == rows_of(spark.read.parquet(*folders)) == expected
+    assert rows_of(store.read(PARTED)) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_files_hold_ranges_of_keys_and_share_a_hot_one(spark, store):
+    key = "if(id % 3 = 0, '5', string(id)) AS key"
+    rows = spark.range(0, 30_000, 1, 12).selectExpr(key, "id AS amount")
+    with configured(spark, {sizes.MERGE_SETTINGS[-1]: "false"}):
+        stored = store.replace(SORTED, rows)
+    files = sorted(pq.read_table(file)["key"].to_pylist() for file in stored.inputFiles())
+    assert len(files) == 4
+    assert all(earlier <= later for earlier, later in pairwise(sum(files, [])))
+    assert sum("5" in keys for keys in files) > 1
+
+
+def test_a_store_of_another_layout_is_refused(spark, tmp_path):
+    (tmp_path / "_manifests").mkdir()
+    # The manifest is made up for the test.
+    manifest = {"version": 1, "tables": {}, "notes": {}}
+    (tmp_path / "_manifests" / "0000000001.json").write_text(json.dumps(manifest))
+    with pytest.raises(LayoutError):
+        Store(spark, str(tmp_path))
 
 
 def test_a_small_table_is_not_written_as_one_file_per_partition(spark):
@@ -102,12 +106,6 @@ def test_only_a_scratch_table_can_be_released(store, amounts):
     assert [file.exists() for file in files] == [True, False]
 
 
-def test_groups_are_replaced_whole(store, amounts):
-    store.replace_groups(PLAIN, amounts(a=1, b=1).union(amounts(a=2)), ["key"])
-    replaced = store.replace_groups(PLAIN, amounts(a=9, c=9), ["key"])
-    assert rows_of(replaced) == [("a", 9), ("b", 1), ("c", 9)]
-
-
 def test_a_second_writer_is_refused(store, amounts):
     rival = store.reopen()
     store.replace(PLAIN, amounts(a=1))

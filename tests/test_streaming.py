@@ -48,8 +48,11 @@ def inbox(spark, tmp_path):
 
 
 def run(store, job, *args):
-    """Run a job over what has arrived, as a new application would, and return the store."""
-    await_all(job(Runner(store.reopen()), *args))
+    """Run a job over what has arrived, as a new application would, and return the store.
+
+    Its second batch is folded, and its first and third are not.
+    """
+    await_all(job(Runner(store.reopen(), first_fold=2), *args))
     return store.reopen()
 
 
@@ -88,11 +91,21 @@ def test_texts_and_credits_meet_in_either_order(spark, store, inbox):
     run_and_stop(StopsAfterPublishing(spark, store.folder.path), *job)
     lyrics.receive(*samples.LYRICS[1:])
     credits.receive(*samples.CREDITS[:3])
-    counts = run(store, *job).read(tables.ARTIST_COUNTS)
+    counts = artists.running_counts(run(store, *job))
     at_once = Analysis.of_catalogue(*map(spark.read.parquet, (lyrics.path, credits.path)))
     assert rows_of(counts) == rows_of(at_once.counts)
 
 
+def test_a_stream_folds_whenever_its_batches_have_doubled(store, inbox):
+    credits, folders = inbox("credits"), []
+    for number in range(6):
+        credits.receive(credit(str(number), "Ann"))
+        store = run(store, artists.link_arriving_credits, credits.path)
+        folders.append(len(store.locations()[tables.LINKS.name]))
+    assert folders == [1, 1, 2, 1, 2, 3]
+    assert store.read(tables.LINKS).count() == 6
+
+
 def test_stop_lists_follow_the_totals_and_bad_lines_are_set_aside(store, tmp_path):
     folder = tmp_path / "lines"
     folder.mkdir()
@@ -147,8 +160,8 @@ def test_each_request_is_answered_once_from_the_profiles_of_its_time(spark, stor
 
 
 def test_a_running_stream_counts_late_requests_on_their_own_day(store, inbox):
-    requests = inbox("lookup_requests")
-    query = searches.count_arriving_requests(Runner(store, "0 seconds"), requests.path)
+    requests, runner = inbox("lookup_requests"), Runner(store, "0 seconds", first_fold=1)
+    query = searches.count_arriving_requests(runner, requests.path)
     try:
         requests.receive((1, "Ann", None, NEW_YEAR), (2, "ann", None, JULY), (3, "", None, JULY))
         query.processAllAvailable()
