@@ -21,6 +21,24 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def rebatched(
+    batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose column ``text`` exceeds ``limit`` by less than one text."""
+    held, room = [], limit
+    for batch in batches:
+        while batch.num_rows:
+            ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy() + ROW_BYTES)
+            taken = min(int(np.searchsorted(ends, room)) + 1, batch.num_rows)
+            held.append(batch[:taken])
+            batch, room = batch[taken:], room - ends[taken - 1]
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], limit
+    if held:
+        yield pa.concat_batches(held)
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

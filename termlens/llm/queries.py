@@ -1,7 +1,8 @@
 """Ready-made corpus queries: functions of a session and a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
-``embeddings`` (vec_id, embedding). Tokenizer files come from the folder in TOKENIZER_DIR.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text). Tokenizer files come from the
+folder in TOKENIZER_DIR.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,12 @@ from termlens.llm import (
     hamming_search,
     language_id,
     language_model,
+    lexical_index,
     mixing,
     near_duplicates,
     pieces,
     quality,
+    ranked_search,
     sharding,
     token_counts,
 )
@@ -25,6 +28,7 @@ from termlens.sources.scratch import materialize
 NEIGHBOURS = 10
 QUERY_ID_STEP = 100
 SHARDS = 16
+HITS = 20
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 CLOSE_COPIES = Likeness(threshold=0.85)
@@ -153,3 +157,39 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     identified = language_id.identify_languages(docs, model)
     figures = ["lang_pred", "score", "bits_per_byte", "coverage"]
     return identified.select("doc_id", held_out.alias("held_out"), *figures)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item, which may have leaked into them."""
+    index = lexical_index.build_index(_documents(spark, sf_dir))
+    return ranked_search.search(index, read_table(spark, sf_dir, "benchmark"), HITS)
+
+
+BEST_MATCHES_SQL = r"""
+WITH uses AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+              UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark))
+    GROUP BY ALL
+),
+lengths AS (SELECT id, sum(tf) AS n FROM uses WHERE NOT is_item GROUP BY id),
+corpus AS (SELECT count(*) AS documents, sum(n) AS terms FROM lengths),
+gains AS (
+    SELECT id AS doc_id, term,
+        floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * documents // terms))) AS gain
+    FROM uses JOIN lengths USING (id), corpus WHERE NOT is_item
+),
+scores AS (
+    SELECT id AS item_id, doc_id, sum(tf * gain)::BIGINT AS score
+    FROM uses JOIN gains USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
