@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Master, memory and shuffle width belong to the deployment, so they are left to spark-submit.
 RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -14,6 +15,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Term counts have far more keys than the small first hash map of an aggregate can hold.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Both sides of a Python task hold several copies of a batch, so batches of text are kept small.
+    ARROW_BATCH_SETTING: "4m",
     # Streams keep a vocabulary or all links as state, which belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
