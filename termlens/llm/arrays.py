@@ -95,6 +95,12 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order, by a sort, which is faster than hashing them."""
+    values = np.sort(values)
+    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+
+
 def sorted_sets(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of each of consecutive runs, in ascending order, and their numbers."""
     values, bounds = values.copy(), offsets(lengths)

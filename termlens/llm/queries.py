@@ -23,6 +23,7 @@ from termlens.llm import (
 )
 from termlens.llm.frames import spread, vocabulary_file
 from termlens.llm.odd_sketches import Likeness
+from termlens.session import ARROW_BATCH_SETTING, RECOMMENDED
 from termlens.sources.scratch import materialize
 
 NEIGHBOURS = 10
@@ -41,7 +42,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session the recommended size of Arrow batches for good, unless it has been given one.
+
+    One from ``create_session`` has. Only ready-made jobs call this: operators change no setting.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, RECOMMENDED[ARROW_BATCH_SETTING])
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    limit_batches(spark)
     return spread(read_table(spark, folder, "documents"))
 
 
