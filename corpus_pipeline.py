@@ -12,18 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlens.llm import language_id, mixing, near_duplicates, pieces, quality
 from termlens.llm.frames import spread, vocabulary_file
-from termlens.llm.queries import PIECE_MODEL, QUALITY_THRESHOLD, SOURCE_MIX, read_table
+from termlens.llm.queries import (
+    PIECE_MODEL,
+    QUALITY_THRESHOLD,
+    SOURCE_MIX,
+    limit_batches,
+    read_table,
+)
 from termlens.session import create_session
 from termlens.sources.scratch import materialize, release
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    limit_batches(docs.sparkSession)
+    return spread(docs)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit none of the documents' languages.
 
     A text that ties between languages stays, and so do repeated rows and rows with a null ``lang``.
     If no row has a ``lang``, nothing can be learned, and only texts without a letter go.
     """
-    docs = spread(docs)
+    docs = _prepared(docs)
     return docs.where(language_id.is_recognised(language_id.fit_languages(docs)))
 
 
@@ -33,7 +44,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A text right at the threshold stays. Null texts score as empty ones, and repeated rows alike.
     If no document has a label, all stay.
     """
-    docs = spread(docs)
+    docs = _prepared(docs)
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= QUALITY_THRESHOLD)
 
@@ -43,15 +54,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Rows without words or without an id are in no group, and stay.
     """
-    return near_duplicates.drop_near_duplicates(spread(docs))
+    return near_duplicates.drop_near_duplicates(_prepared(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document zero to three times, so that the sources' words meet their weights.
 
     Null is the last source, and a null text has no words. Rows with one id are drawn together.
+    Among documents that tie in all else, a seeded hash of the id picks those that are drawn.
     """
-    return mixing.mix_documents(spread(docs), SOURCE_MIX, mixing.word_count("text"))
+    return mixing.mix_documents(_prepared(docs), SOURCE_MIX, mixing.word_count("text"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +71,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Columns of those names are replaced. A null or empty text has no ids, and repeats are kept.
     """
-    return pieces.encode_documents(spread(docs), vocabulary_file(PIECE_MODEL)).drop("text")
+    return pieces.encode_documents(_prepared(docs), vocabulary_file(PIECE_MODEL)).drop("text")
 
 
 STAGES = [
