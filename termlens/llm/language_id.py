@@ -1,13 +1,14 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a sample of a language, by walking
-the sample's suffix automaton. Each phrase costs the bits of an address in that sample, which
-estimates the cross-entropy and makes samples of unequal size comparable. The cheapest language
-wins.
+A text is cut greedily into the longest phrases that occur in a sample of a language. Each phrase
+costs the bits of an address in that sample, which estimates the cross-entropy and makes samples of
+unequal size comparable. The cheapest language wins.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,36 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm import arrays
+from termlens.llm.cross_parsing import Blocks, count_phrases, edges_of
 from termlens.llm.frames import text_function, with_text_results
-from termlens.operators.groups import top_rows
-from termlens.sources.scratch import materialize_and_measure, release
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 # Every run of characters other than letters and marks, unless it is one space already.
 NON_LETTERS = r"[^\p{L}\p{M}]{2,}|[^\p{L}\p{M} ]"
-# Texts are parsed in blocks of this many bytes, side by side. A phrase ends with its block.
-BLOCK_BYTES = 256
-# At most this many blocks are parsed at a time.
-PARALLEL_BLOCKS = 8192
-# Fills a text's last block. No simplified text holds this byte.
-PADDING = 0
-# The first columns of a transition table, before those of the sample's own bytes.
-PADDING_COLUMN, UNKNOWN_COLUMN, FIRST_KNOWN_COLUMN = range(3)
-
-# One in this many passages is parsed against the others, to see how well a language fits itself.
-HELD_OUT_STEP, MIN_HELD_OUT = 4, 8
-# A passage with fewer phrases a byte is mostly a copy, and says nothing about new texts.
+# Every slice of text has the languages' tables laid out for it, so slices are this large.
+PARSED_BYTES = 2 * arrays.SLICE_BYTES
+# A text that would fill more than this share of a sample is taken only if shorter ones leave room.
+LONG_SHARE = 1 / 32
+
+# Each of so many stretches of a sample is parsed against the rest, to see how well it fits itself.
+FOLDS = 4
+# A block with fewer phrases a byte is mostly a copy, and says nothing about new texts.
 COPY_RATE = 1 / 16
-# A language allows this many times the phrases a byte that this share of its passages stay within.
+# A language allows this many times the phrases a byte that this share of its blocks stay within.
 TOLERANCE, USUAL_SHARE = 1.25, 0.9
 # Short texts vary more, so a text may exceed its allowance by this many square roots of it.
 CHANCE_ROOTS = 1.5
 
-AUTOMATON = (
-    "lang string, size bigint, max_rate double,"
-    " source array<int>, byte array<int>, target array<int>"
-)
+AUTOMATON = "lang string, size bigint, max_rate double, edges array<int>"
 RESULT = "lang_pred string, score double, bits_per_byte double, coverage double"
 
 
@@ -62,167 +55,93 @@ class LanguageModel:
     max_rates: tuple[float, ...]
 
 
-def simplified(texts: pa.Array) -> pa.Array:
+def simplified(texts: pa.Array) -> list[bytes]:
     """Lower-case letters, with one space for whatever lies between them and at both ends."""
     padded = pc.binary_join_element_wise("", texts.fill_null("").cast(pa.string()), "", " ")
-    return pc.replace_substring_regex(pc.utf8_lower(padded), NON_LETTERS, " ")
-
-
-def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
-    """Transitions that lead from state 0 along exactly the substrings (Blumer et al., 1985)."""
-    moves, links, lengths, last = [{}], [-1], [0], 0
-    for byte in sample:
-        state, last = last, len(moves)
-        moves.append({})
-        links.append(0)
-        lengths.append(lengths[state] + 1)
-        while state >= 0 and byte not in moves[state]:
-            moves[state][byte] = last
-            state = links[state]
-        if state < 0:
-            continue
-        known = moves[state][byte]
-        if lengths[known] == lengths[state] + 1:
-            links[last] = known
-            continue
-        clone = len(moves)
-        moves.append(dict(moves[known]))
-        links.append(links[known])
-        lengths.append(lengths[state] + 1)
-        links[known] = links[last] = clone
-        while state >= 0 and moves[state].get(byte) == known:
-            moves[state][byte] = clone
-            state = links[state]
-    return moves
-
-
-def _automaton(passages: pa.Array) -> tuple[int, np.ndarray]:
-    """The size of a sample, and the sources, bytes and targets of its transitions."""
-    sample, _ = arrays.utf8(simplified(passages))
-    moves = suffix_automaton(sample.tobytes())
-    edges = [(state, *move) for state, leaving in enumerate(moves) for move in leaving.items()]
-    return len(sample), np.array(edges, np.int32).T
-
-
-def _max_rate(passages: pa.Array) -> float:
-    """The phrases a byte that a language allows. With too few passages to tell, it allows all."""
-    is_held_out = np.arange(1, len(passages) + 1) % HELD_OUT_STEP == 0
-    if is_held_out.sum() < MIN_HELD_OUT:
-        return 1.0
-    blocks, first_blocks, lengths = _blocks(passages.filter(is_held_out))
-    phrases = _count_phrases(blocks, _automaton(passages.filter(~is_held_out))[1])
-    rates = np.add.reduceat(phrases, first_blocks) / lengths
-    rates = rates[rates >= COPY_RATE]
-    return TOLERANCE * np.quantile(rates, USUAL_SHARE) if len(rates) >= MIN_HELD_OUT else 1.0
+    plain = pc.replace_substring_regex(pc.utf8_lower(padded), NON_LETTERS, " ")
+    return plain.cast(pa.binary()).to_pylist()
+
+
+def _max_rate(sample: bytes) -> float:
+    """The phrases a byte that a language allows, by cross-validation on its sample.
+
+    One block in which nothing matches is counted in, so the smaller a sample, the more it allows.
+    """
+    rates = [1.0]
+    cuts = sorted({len(sample) * fold // FOLDS for fold in range(FOLDS + 1)})
+    for start, stop in pairwise(cuts):
+        held_out = Blocks.of_texts([sample[start:stop]])
+        found = count_phrases(held_out, edges_of(sample[:start] + sample[stop:])) / held_out.sizes
+        rates += found[found >= COPY_RATE].tolist()
+    return TOLERANCE * np.quantile(rates, USUAL_SHARE)
 
 
 def _learn_language(rows: pa.Table) -> pa.Table:
-    passages = rows.sort_by("rnk")["passage"].combine_chunks()
-    size, (source, byte, target) = _automaton(passages)
-    language = {"lang": rows["lang"][:1], "size": [size], "max_rate": [_max_rate(passages)]}
-    return pa.table({**language, "source": [source], "byte": [byte], "target": [target]})
-
-
-def _sample(
-    labelled: DataFrame, chosen: DataFrame, passages: int, passage_chars: int
-) -> DataFrame:
-    """Passages of the chosen texts. Each gives one, from a seeded place, before any gives two."""
-    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{passage_chars}}}"), 0)
-    cut = (
-        labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-        .distinct()
-        .select("lang", "draw", parts.alias("parts"))
-        .select("lang", "draw", F.size("parts").alias("parts_of_text"), "parts")
-        .select("lang", "draw", "parts_of_text", F.posexplode_outer("parts").alias("at", "passage"))
-    )
-    turn = F.pmod(F.col("at") + F.pmod("draw", "parts_of_text"), "parts_of_text")
-    return top_rows(cut, ["lang"], [turn, "draw"], passages).select("lang", "rnk", "passage")
+    # Two spaces part the texts of a sample. No text has those, so no phrase spans two texts.
+    sample = b"".join(simplified(rows.sort_by("draw")["text"].combine_chunks()))
+    language = {"lang": rows["lang"][:1], "size": [len(sample)], "max_rate": [_max_rate(sample)]}
+    return pa.table({**language, "edges": [edges_of(sample).ravel()]})
+
+
+def _chosen(labelled: DataFrame, max_rows: int, max_bytes: int, max_languages: int) -> DataFrame:
+    """The ``lang`` and ``draw`` of the texts to learn from.
+
+    A language's texts are hashed into ``max_rows`` lots, and each lot puts one of them forward. So
+    no task gets more of a language than of any other, and only those few are collected.
+    """
+    size = F.octet_length("text")
+    candidate = F.min(F.struct(size > LONG_SHARE * max_bytes, "draw", size))
+    lots = labelled.where(size <= max_bytes).groupBy("lang", F.pmod("draw", max_rows).alias("lot"))
+    candidates = lots.agg(candidate).drop("lot").limit(max_languages * max_rows + 1).collect()
+    if len({lang for lang, _ in candidates}) > max_languages:
+        raise ValueError(f"there are more languages than max_languages={max_languages}")
+    used, chosen = Counter(), []
+    for lang, (_, draw, length) in sorted(candidates):
+        if used[lang] + length <= max_bytes:
+            used[lang] += length
+            chosen.append({"lang": lang, "draw": draw})
+    schema = pa.schema({"lang": pa.string(), "draw": pa.int64()})
+    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
 
 
 def fit_languages(
     docs: DataFrame,
     *,
-    passages: int = 256,
-    passage_chars: int = 128,
+    max_rows: int = 1024,
+    max_bytes: int = 64 * 1024,
     max_languages: int = 256,
     lang: str = "lang",
     text: str = "text",
 ) -> LanguageModel:
-    """Learn every language from at most ``passages`` passages of ``passage_chars`` characters.
+    """Learn every language from at most ``max_rows`` whole texts of ``max_bytes`` in all.
 
-    They come from as many different texts as possible, picked by a hash of the text, so copies and
-    repeated rows count once. Rows without a language or a letter teach nothing. More than
-    ``max_languages`` labels are refused, which bounds the model at about 1 MB for each.
+    Texts are picked by their hash, so copies and repeated rows count once. Rows without a language
+    or a letter teach nothing, nor does a text that alone exceeds ``max_bytes``. More than
+    ``max_languages`` labels are refused, and each takes at most 36 bytes for a byte of its sample.
     """
     labelled = docs.select(F.col(lang).cast("string"), text, F.xxhash64(text))
     labelled = labelled.toDF("lang", "text", "draw").dropna().where(F.col("text").rlike(LETTER))
-    chosen, measured = materialize_and_measure(
-        top_rows(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], passages),
-        languages=F.count_if(F.col("rnk") == 1),
-    )
-    if measured["languages"] > max_languages:
-        raise ValueError(f"{measured['languages']} languages exceed max_languages={max_languages}")
-    sample = _sample(labelled, chosen, passages, passage_chars)
+    chosen = F.broadcast(_chosen(labelled, max_rows, max_bytes, max_languages))
+    sample = labelled.join(chosen, ["lang", "draw"], "left_semi").distinct()
     learned = sample.groupBy("lang").applyInArrow(_learn_language, AUTOMATON).toArrow()
-    learned = learned.sort_by("lang")
-    release(chosen)
+    names, sizes, max_rates, edges = learned.sort_by("lang").columns
     automata = {
-        language["lang"].as_py(): (
-            language["size"].as_py(),
-            np.array([language[name].values for name in ("source", "byte", "target")]),
-        )
-        for batch in learned.to_batches()
-        for language in batch.to_struct_array()
+        name.as_py(): (size.as_py(), flat.values.to_numpy().reshape(3, -1))
+        for name, size, flat in zip(names, sizes, edges, strict=True)
     }
     shared = docs.sparkSession.sparkContext.broadcast(automata)
-    return LanguageModel(tuple(automata), shared, tuple(learned["max_rate"].to_pylist()))
-
-
-def _count_phrases(blocks: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The number of phrases in every row of ``blocks``.
-
-    A cell of the table holds twice the offset of the next state's row, plus 1 if the byte starts a
-    new phrase. A byte that cannot prolong a match does what it would do in the start state.
-    """
-    source, byte, target = edges
-    alphabet = np.flatnonzero(np.bincount(byte))
-    columns = np.full(256, UNKNOWN_COLUMN, np.uint8)
-    columns[PADDING] = PADDING_COLUMN
-    columns[alphabet] = FIRST_KNOWN_COLUMN + np.arange(len(alphabet))
-    width = FIRST_KNOWN_COLUMN + len(alphabet)
-    restart = np.ones(width, np.int32)
-    restart[PADDING_COLUMN] = 0
-    restart[columns[byte[source == 0]]] += 2 * width * target[source == 0]
-    table = np.tile(restart, target.max() + 1)
-    table[source * width + columns[byte]] = 2 * width * target + (source == 0)
-
-    phrases = np.zeros(len(blocks), np.int32)
-    for first in range(0, len(blocks), PARALLEL_BLOCKS):
-        part = slice(first, first + PARALLEL_BLOCKS)
-        cells = np.zeros_like(phrases[part])
-        for column in columns.take(blocks[part].T):
-            cells = table.take((cells >> 1) + column)
-            phrases[part] += cells & 1
-    return phrases
-
-
-def _blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The simplified texts in blocks, and the first block and the length of each text."""
-    plain = simplified(texts).cast(pa.binary()).to_pylist()
-    lengths = np.array(list(map(len, plain)))
-    padded = b"".join(text + bytes([PADDING]) * (-len(text) % BLOCK_BYTES) for text in plain)
-    blocks = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES)
-    return blocks, arrays.offsets(-(-lengths // BLOCK_BYTES))[:-1], lengths
+    return LanguageModel(tuple(automata), shared, tuple(max_rates.to_pylist()))
 
 
 def _identify(texts: pa.Array, automata: Broadcast) -> pa.Array:
-    blocks, first_blocks, lengths = _blocks(texts)
+    blocks = Blocks.of_texts(simplified(texts))
+    lengths = blocks.per_text(blocks.sizes)
 
     # The last candidate stands for no language, and wins only where there is no other.
     phrases = np.tile(lengths, (len(automata.value) + 1, 1))
     bits = np.full(phrases.shape, np.finfo(float).max)
     for at, (size, edges) in enumerate(automata.value.values()):
-        phrases[at] = np.add.reduceat(_count_phrases(blocks, edges), first_blocks, dtype=np.int64)
+        phrases[at] = blocks.per_text(count_phrases(blocks, edges))
         # A phrase is an address in the sample, or one of 256 literal bytes.
         bits[at] = phrases[at] * np.log2(size + 256)
 
@@ -248,32 +167,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     is every text if nothing was learned. Ties go to the smaller language, repeated rows get equal
     results, and an empty table gives no rows.
     """
-    return with_text_results(docs, text, partial(_identify, automata=model.automata), RESULT)
+    identify = partial(_identify, automata=model.automata)
+    return with_text_results(docs, text, identify, RESULT, PARSED_BYTES)
 
 
 def _recognise(
     texts: pa.Array, automata: Broadcast, max_rates: tuple[float, ...], min_coverage: float
 ) -> pa.Array:
-    blocks, first_blocks, lengths = _blocks(texts)
-    counts = np.array([_count_phrases(blocks, edges) for _, edges in automata.value.values()])
-    allowances = np.take(max_rates, counts.argmin(axis=0)) * (blocks != PADDING).sum(axis=1)
-    phrases = np.add.reduceat(counts.min(axis=0), first_blocks, dtype=np.int64)
-    allowed = np.add.reduceat(allowances, first_blocks)
+    blocks = Blocks.of_texts(simplified(texts))
+    counts = np.array([count_phrases(blocks, edges) for _, edges in automata.value.values()])
+    phrases, sizes = blocks.per_text(counts.min(axis=0)), blocks.sizes
+    allowed = blocks.per_text(np.take(max_rates, counts.argmin(axis=0)) * sizes)
     is_usual = phrases <= allowed + CHANCE_ROOTS * np.sqrt(allowed)
+    is_covered = 1 - phrases / blocks.per_text(sizes) >= min_coverage
     has_letter = pc.match_substring_regex(texts.fill_null(""), LETTER)
-    return pc.and_(has_letter, pa.array(is_usual & (1 - phrases / lengths >= min_coverage)))
+    return pc.and_(has_letter, pa.array(is_usual & is_covered))
 
 
 def is_recognised(model: LanguageModel, min_coverage: float = 0.4, *, text: str = "text") -> Column:
     """Whether a text is in some learned language, even if it is too short to say in which.
 
-    It must fit nearly as well as that language's held-out passages do. Each block counts under the
-    language that fits it best, so a text may change between learned ones. No text passes below
-    ``min_coverage``, which is the only bar for a language with too few passages to hold some out.
-
-    A model that has learned nothing can only turn down the texts without a letter.
+    It must fit nearly as well as that language's sample fits itself, and reach ``min_coverage``.
+    Each block counts under the language that fits it best, so a text may change between learned
+    ones. A model that has learned nothing can only turn down the texts without a letter.
     """
     if not model.languages:
         return F.coalesce(F.col(text).rlike(LETTER), F.lit(False))
     bars = {"max_rates": model.max_rates, "min_coverage": min_coverage}
-    return text_function(partial(_recognise, automata=model.automata, **bars), "boolean")(text)
+    recognise = partial(_recognise, automata=model.automata, **bars)
+    return text_function(recognise, "boolean", PARSED_BYTES)(text)

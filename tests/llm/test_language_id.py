@@ -1,12 +1,13 @@
 """Cross-parsing against substring search, and on held-out documents."""
 
 import math
+import operator
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termlens.llm import language_id, queries
+from termlens.llm import cross_parsing, language_id, queries
 from termlens.llm.language_id import fit_languages, identify_languages
 from tests.llm.corpus import SYLLABLES, assert_passed_through, documents, odd_documents, prose
 from tests.support import rows_of
@@ -22,27 +23,72 @@ def model(spark):
 
 @given(st.text("abc", max_size=30), st.text("abc", max_size=5))
 def test_the_automaton_accepts_exactly_the_substrings(sample, probe):
-    moves, state = language_id.suffix_automaton(sample.encode()), 0
+    moves, state = cross_parsing.suffix_automaton(sample.encode()), 0
     for byte in probe.encode():
         state = None if state is None else moves[state].get(byte)
     assert (state is not None) == (probe in sample)
     assert len(moves) <= 2 * len(sample) + 1
 
 
-def test_phrases_are_the_longest_matches(spark):
-    sample = prose("sample", 150)
-    texts = [prose(n, 30 * n + 1, lang) for n in range(5) for lang in SYLLABLES]
-    model = fit_languages(documents(spark, [(0, sample, "north")]), passage_chars=10_000)
-    known, expected = f" {sample} ".encode(), []
+def plain_phrases(data, sample):
+    """The lengths of the phrases of an unbroken greedy parse, by substring search."""
+    start = 0
+    while start < len(data):
+        stop = start + 1
+        while stop < len(data) and data[start : stop + 1] in sample:
+            stop += 1
+        yield stop - start
+        start = stop
+
+
+PERIODIC = st.builds(operator.mul, st.text("abc", max_size=5), st.integers(1, 300))
+STRETCHES = st.lists(PERIODIC, min_size=1, max_size=3).map("".join).map(str.encode)
+
+
+@settings(deadline=None)
+@given(STRETCHES, st.lists(STRETCHES.filter(len), min_size=1, max_size=3))
+def test_blocks_cut_no_phrase_even_where_no_state_can_be_guessed(sample, texts):
+    blocks = cross_parsing.Blocks.of_texts(texts)
+    found = blocks.per_text(cross_parsing.count_phrases(blocks, cross_parsing.edges_of(sample)))
+    assert found.tolist() == [len(list(plain_phrases(text, sample))) for text in texts]
+
+
+def test_phrases_and_winners_are_those_of_a_substring_search(spark):
+    lengths = {"north": (400, 300), "south": (150,), "east": (90, 5, 20)}
+    learned = {lang: [prose(n, n, lang) for n in lengths[lang]] for lang in lengths}
+    rows = [(0, text, lang) for lang, own in learned.items() for text in own]
+    samples = {lang: f" {'  '.join(own)} ".encode() for lang, own in learned.items()}
+    texts = [prose(-n, 30 * n + 1, lang) for n in range(5) for lang in SYLLABLES]
+    texts += [f"{learned['north'][0][500:1800]} {prose(n, 70 * n, 'south')}" for n in range(1, 8)]
+    expected, longest = [], 0
     for text in texts:
-        data, phrases, phrase = f" {text} ".encode(), 0, b""
-        for at in range(len(data)):
-            phrase += data[at : at + 1]
-            if at % language_id.BLOCK_BYTES == 0 or phrase not in known:
-                phrases, phrase = phrases + 1, phrase[-1:]
-        expected.append(phrases * math.log2(len(known) + 256) / len(data))
+        data = f" {' '.join(text.split())} ".encode()
+        parses = {lang: list(plain_phrases(data, sample)) for lang, sample in samples.items()}
+        costs = {lang: len(parses[lang]) * math.log2(len(samples[lang]) + 256) for lang in parses}
+        expected.append((min(costs, key=costs.get), pytest.approx(min(costs.values()) / len(data))))
+        longest = max(longest, *parses["north"])
+    model = fit_languages(documents(spark, rows))
     found = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
-    assert [row.bits_per_byte for row in found] == pytest.approx(expected)
+    assert [(row.lang_pred, row.bits_per_byte) for row in found] == expected
+    assert longest > 4 * cross_parsing.BLOCK_BYTES
+    assert {row.lang_pred for row in found[-7:]} == {"north", "south"}
+
+
+def test_a_sample_is_whole_texts_within_both_bounds(spark):
+    rows = [(n, prose(n, 300).replace(" ", "").replace("ö", "o")[:1000], "a") for n in range(40)]
+    docs = documents(spark, [*rows, (0, "x" * 9000, "too long")])
+    for bounds, texts in [({"max_bytes": 5500}, 5), ({"max_bytes": 8000, "max_rows": 3}, 3)]:
+        automata = fit_languages(docs, **bounds).automata.value
+        assert {lang: size for lang, (size, _) in automata.items()} == {"a": texts * 1002}
+
+
+@pytest.mark.parametrize("texts", [1, 3, 10, 100])
+def test_a_sample_of_any_size_sets_a_bar_of_its_own(spark, texts):
+    model = fit_languages(documents(spark, [(n, prose(n, 150), "north") for n in range(texts)]))
+    own = [prose(-n, 150) for n in range(1, 11)]
+    docs = documents(spark, enumerate([*own, *(text[::-1] for text in own)]))
+    kept = docs.where(language_id.is_recognised(model, min_coverage=0))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(10)]
 
 
 def test_samples_of_unequal_size_compete_fairly(spark, model):
