@@ -1,206 +1,74 @@
 """The code length of texts under online logistic context mixing (Mahoney, 2005).
 
-A text is predicted bit by bit. Each predictor looks the bit up under the last few bytes, in counts
-taken from the whole training corpus. A mixer adds their log odds, with a set of weights gated by
-how many predictors know their context well, and an adaptive map refines its output. The mixer and
-the map start afresh in every text and keep learning while they read it.
+A text is predicted bit by bit. Some predictors look the bit up under the last few bytes, in counts
+from the whole training corpus. One expects the text to repeat itself, and one expects it to repeat
+a passage of the corpus. A mixer adds their log odds, with a set of weights gated by how many
+contexts are well known and how sure the repeats are, and an adaptive map refines its output.
 
-Every context has counts of its own, in a table that grows with the corpus. Tasks hold the most
-common contexts in a hash table, and the others are joined to the texts that use them.
-
-A text is read as its words, with A to Z in lower case, joined by spaces and ended by a line feed.
+All that is learned from the corpus lies in tables that grow with it. Tasks hold the most common
+contexts. Texts are dealt into batches, and each batch fetches its other contexts once, by a join.
 """
 
-import uuid
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.llm import arrays
-from termlens.llm.frames import text_function
+from termlens.llm import arrays, byte_contexts, match_models, mixer
+from termlens.llm.byte_contexts import HISTORY, ORDER_SHIFT, Slots
+from termlens.llm.mixer import DEFAULT_LEARNING, Learning
 from termlens.sources.scratch import materialize
 
-# Each predictor's order in bytes, from short to long, and the log2 of how many of its contexts are
-# broadcast. That number decides how much is joined, and has no effect on any score.
+# Each counting predictor's order in bytes, from short to long, and the log2 of how many followers
+# of its contexts are broadcast, at up to 146 bytes each. That number decides how much is joined,
+# and has no effect on any score.
 Contexts = tuple[tuple[int, int], ...]
 CONTEXTS: Contexts = ((1, 13), (3, 17), (5, 18))
-
-END = "\n"
-# The longest context. With the byte that follows it, it makes a gram of 64 bits.
-HISTORY = 7
-# A slot serves half a byte: it counts so many values, and with that predicts so many bits.
-NIBBLES, NIBBLE_BITS = 16, 4
-
-# A context is a number that holds its bytes and, from this bit on, its order.
-ORDER_SHIFT = 8 * HISTORY
-# Counts become log odds for this many contexts at a time.
-PAGE_CONTEXTS = 2**11
-# A task hands its counts on after this many bytes, which bounds its memory.
-FLUSH_BYTES = 2**25
-# Equal grams are counted or looked up once in this much text.
-LOOKUP_BYTES = 4 * arrays.SLICE_BYTES
 # Contexts are ranked for the broadcast in bands, whose uses differ by this factor.
 BAND_RATIO = 1.1
-# Every bit counts as seen this often beforehand.
-PRIOR_COUNT = 0.25
-# A predictor knows a context well once it has seen it this often.
-TRUSTED_COUNT = 128
-
-# Log odds are whole numbers of this many bits, this many to a nat, and within this limit.
-ODDS_BITS, ODDS_SCALE, ODDS_LIMIT = 7, 6, 63
-# Where the log odds of each bit lie in a packed entry of the table.
-ODDS_SHIFTS = ODDS_BITS * np.arange(NIBBLE_BITS, dtype=np.int32)
-# Weights and errors are multiples of these, so that sums are exact in whatever order they run.
-WEIGHT_UNIT, ERROR_UNIT = 2.0**-10, 2.0**-12
-# The probability at every level of log odds, and how far that is from certainty.
-CHANCES = 1 / (1 + np.exp(-np.arange(-ODDS_LIMIT, ODDS_LIMIT + 1) / ODDS_SCALE))
-ERRORS = (np.rint((1 - CHANCES) / ERROR_UNIT) * ERROR_UNIT).astype(np.float32)
-
-# The first weight of the longest well-known context and of longer ones, and the largest of all.
-LONGEST_WEIGHT, UNTRUSTED_WEIGHT, MAX_WEIGHT = 0.6, 0.1, 4
-# No step is longer than the rate. Steps shrink as the squares of the slopes add up, from this.
-LEARNING_RATE, FIRST_SQUARES = 0.2, 0.02
-# A set of weights moves as if it had seen this many more bits, all without an error.
-WEIGHT_INERTIA = 256
-# The map trusts the mixer as much as this many bits of the text itself.
-MAP_INERTIA = 256
-# The mixer and the map learn after every block of a text. Blocks double between these sizes.
-FIRST_BLOCK, LARGEST_BLOCK = 32, 1024
-# Bytes are scored this many at a time, which keeps the arrays in the processor's cache.
-STEP_BYTES = 2**14
+# A batch has about this much text, and a task about this many batches.
+BATCH_BYTES, TASK_BATCHES = 8 * 1024**2, 2
+# A text of more bytes than this is long.
+LONG_BYTES = 2**14
+# Repeats are looked for in this much text at a time, which fits the processor's cache.
+MATCH_BYTES = 2**17
+
+# The first weight of the longest well-known context, and of longer ones.
+LONGEST_WEIGHT, UNTRUSTED_WEIGHT = 0.6, 0.1
+# By the confidence of the surer repeat: what is left of those weights, and the repeats' own weight.
+COUNTED_SHARES, REPEAT_WEIGHTS = (1.0, 1.0, 0.7, 0.4), (0.1, 0.6, 1.0, 1.0)
 
 
 @dataclass(frozen=True)
 class Predictors:
     """Trained bit predictors.
 
-    ``counts`` has a row for every ``context`` of the corpus. Each of its ``followers`` is a byte,
-    plus 256 times how often that came next. ``common`` holds the ``Slots`` of the most used ones.
+    ``counts`` has a row for every short ``context`` of the corpus. Each of its ``followers`` is a
+    byte, plus 256 times how often that came next. ``common`` holds the ``Slots`` of the most used
+    ones. ``passages`` has the ``passage`` that was repeated most after each long ``context``.
     """
 
     orders: tuple[int, ...]
     counts: DataFrame
     common: Broadcast
+    passages: DataFrame
 
 
-@dataclass(frozen=True)
-class Slots:
-    """The predictions of some contexts: a row of ``entries`` for each key, and one of even odds.
-
-    For every half byte, a row packs the log odds that each of its bits is as it is, given those
-    before it. The entries of a well-known slot are negative.
-    """
-
-    keys: pd.Index
-    entries: np.ndarray
-
-
-def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A gram for every byte of the texts, with that byte on top, and the length of each text."""
-    words, counts = arrays.lowered_words(texts)
-    joined = pc.binary_join(arrays.lists(words.cast(pa.string()), counts), " ")
-    data, bounds = arrays.utf8(pc.binary_join_element_wise(END * HISTORY, joined, END, ""))
-    is_inside = np.ones(len(data), bool)
-    is_inside[bounds[1:, None] - 1 - np.arange(HISTORY)] = False
-    grams = np.ndarray(len(data) - HISTORY, "<u8", data, strides=1)
-    return grams[is_inside[:-HISTORY]], np.diff(bounds) - HISTORY
-
-
-def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
-    """The grams without the bytes that lie before a context of this order."""
-    return grams & 2**64 - 2 ** (8 * (HISTORY - order))
-
-
-def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
-    return (grams << 8 >> 64 - 8 * order).view(np.int64) | order << ORDER_SHIFT
-
-
-def _last_bytes(grams: np.ndarray) -> np.ndarray:
-    return (grams >> 8 * HISTORY).view(np.int64)
-
-
-def _first_keys(contexts: np.ndarray) -> np.ndarray:
-    return contexts << NIBBLE_BITS + 1
-
-
-def _halves(contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the slots and the values, for the high and the low halves of some bytes.
-
-    The context of a byte's low half includes its high half.
-    """
-    first, high = _first_keys(contexts), following >> NIBBLE_BITS
-    return np.stack([first, first | NIBBLES | high]), np.stack([high, following & NIBBLES - 1])
-
-
-def _summed(grams: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places, distinct = pd.factorize(grams)
-    return distinct, np.bincount(places, uses).astype(np.int64)
-
-
-def _count(rows: Iterator[pa.RecordBatch], orders: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    found, pending = [], 0
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        grams, uses = map(np.concatenate, zip(*found, strict=True))
-        found.clear()
-        for order in sorted(set(orders), reverse=True):
-            grams, uses = _summed(_shortened(grams, order), uses)
-            columns = [_contexts(grams, order), _last_bytes(grams), uses]
-            yield pa.record_batch(columns, names=["context", "byte", "uses"])
-
-    for some in rows:
-        texts = some.column(0)
-        for part in arrays.slices(texts, LOOKUP_BYTES):
-            grams = _shortened(_read(texts[part])[0], max(orders))
-            found.append(np.unique(grams, return_counts=True))
-            pending += len(grams)
-            if pending >= FLUSH_BYTES:
-                yield from flush()
-                pending = 0
-    if pending:
-        yield from flush()
-
-
-def _packed_odds(counts: np.ndarray) -> np.ndarray:
-    """The rows of entries for counts that lie by value and slot."""
-    entries = np.zeros(counts.shape, np.int32)
-    for shift in ODDS_SHIFTS[::-1]:
-        logs = ODDS_SCALE * np.log(counts + PRIOR_COUNT)
-        odds = np.rint(logs[::2] - logs[1::2]).clip(-ODDS_LIMIT, ODDS_LIMIT).astype(np.int32)
-        siblings = entries.reshape(len(odds), 2, -1, counts.shape[1])
-        siblings |= (np.stack([odds, -odds], axis=1)[:, :, None] & 2**ODDS_BITS - 1) << shift
-        counts = counts[::2] + counts[1::2]
-    return (entries | (counts >= TRUSTED_COUNT).astype(np.int32) << 31).T.copy()
-
-
-def _slots(contexts: np.ndarray, followers: pa.ListArray) -> Slots:
-    """The slots of distinct contexts."""
-    keys, entries = [np.empty(0, np.int64)], []
-    for first in range(0, len(contexts), PAGE_CONTEXTS):
-        page = slice(first, first + PAGE_CONTEXTS)
-        packed, sizes = followers[page].flatten().to_numpy(), followers[page].value_lengths()
-        halves, values = _halves(contexts[page].repeat(sizes.to_numpy()), packed & 255)
-        places, distinct = pd.factorize(halves.ravel())
-        cells = values.ravel() * len(distinct) + places
-        counts = np.bincount(cells, np.tile(packed >> 8, 2), NIBBLES * len(distinct))
-        keys.append(distinct)
-        entries.append(_packed_odds(counts.reshape(NIBBLES, -1)))
-    entries.append(np.zeros((1, NIBBLES), np.int32))
-    return Slots(pd.Index(np.concatenate(keys)), np.concatenate(entries))
+def _slots(counts: pa.Table) -> Slots:
+    contexts, followers = counts["context"].to_numpy(), counts["followers"].combine_chunks()
+    return byte_contexts.slots_of(contexts, followers)
 
 
 def _common_slots(counts: DataFrame, contexts: Contexts) -> Slots:
     """The slots of each order's most used contexts, as many bands of them as there is room for."""
     order, band = F.shiftright("context", ORDER_SHIFT), F.floor(F.log(BAND_RATIO, "uses"))
-    bands = counts.groupBy(order, band).count().collect()
+    bands = counts.groupBy(order, band).agg(F.sum(F.size("followers"))).collect()
     room, lowest = {length: 2**bits for length, bits in contexts}, {}
     for length, level, size in sorted(bands, reverse=True):
         room[length] -= size
@@ -209,156 +77,159 @@ def _common_slots(counts: DataFrame, contexts: Contexts) -> Slots:
     is_common = F.lit(False)
     for length, level in lowest.items():
         is_common |= (order == length) & (band >= level)
-    common = counts.where(is_common).select("context", "followers").toArrow()
-    return _slots(common["context"].to_numpy(), common["followers"].combine_chunks())
+    return _slots(counts.where(is_common).select("context", "followers").toArrow())
 
 
 def fit_predictors(
     docs: DataFrame, contexts: Contexts = CONTEXTS, *, text: str = "text"
 ) -> Predictors:
-    """Count every byte of every text under each of ``contexts``."""
-    orders = tuple(order for order, _ in contexts)
+    """Count every byte of every text under each of ``contexts``, and every passage."""
+    orders, texts = tuple(order for order, _ in contexts), docs.select(text).toDF("text")
     if not all(0 <= order <= HISTORY for order in orders):
         raise ValueError(f"a context has at most {HISTORY} bytes")
+    count = partial(byte_contexts.count_followers, orders=orders)
     counts = materialize(
-        docs.select(text)
-        .mapInArrow(partial(_count, orders=orders), "context bigint, byte bigint, uses bigint")
+        texts.mapInArrow(count, "context bigint, followers array<bigint>")
         # Tasks have added up their own counts, so one shuffle serves both aggregates.
         .repartition("context")
-        .groupBy("context", "byte")
-        .agg(F.sum("uses").alias("uses"))
+        .select("context", F.explode("followers").alias("follower"))
+        .groupBy("context", (F.col("follower") % 256).alias("byte"))
+        .agg(F.sum(F.shiftright("follower", 8)).alias("uses"))
         .groupBy("context")
         .agg(
             F.collect_list(256 * F.col("uses") + F.col("byte")).alias("followers"),
             F.sum("uses").alias("uses"),
         )
     )
+    passages = materialize(
+        texts.mapInArrow(match_models.list_passages, "context bigint, passage binary")
+        .groupBy("context", "passage")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("context")
+        .agg(F.max(F.struct("count", "passage"))["passage"].alias("passage"))
+    )
     common = docs.sparkSession.sparkContext.broadcast(_common_slots(counts, contexts))
-    return Predictors(orders, counts, common)
-
-
-def _rare_contexts(texts: pa.Array, common: Broadcast, orders: tuple[int, ...]) -> pa.Array:
-    """The distinct contexts of each text that are not among the common ones."""
-    grams, lengths = _read(texts)
-    places, distinct = pd.factorize(_shortened(grams, max(orders)))
-    contexts = np.stack([_contexts(distinct, order) for order in orders], axis=1)
-    found = common.value.keys.get_indexer(_first_keys(contexts).ravel())
-    is_rare = found.reshape(contexts.shape) < 0
-    at = np.flatnonzero(is_rare.any(axis=1)[places])
-    row, predictor = np.nonzero(is_rare[places[at]])
-    sizes = np.diff(np.searchsorted(at[row], arrays.offsets(lengths)))
-    return arrays.lists(*arrays.sorted_sets(contexts[places[at[row]], predictor], sizes))
-
-
-def _entries(
-    grams: np.ndarray, orders: tuple[int, ...], common: Slots, joined: pa.StructArray
-) -> np.ndarray:
-    """The entries of the grams by predictor and half byte, from common or from joined contexts."""
-    contexts, firsts = np.unique(joined.field("context").to_numpy(), return_index=True)
-    rare = _slots(contexts, joined.field("followers").take(firsts))
-    entries = np.empty((len(grams), len(orders), 2), np.int32)
-    for predictor, order in enumerate(orders):
-        keys, values = map(np.ravel, _halves(_contexts(grams, order), _last_bytes(grams)))
-        rows = common.keys.get_indexer(keys)
-        found, rest = common.entries.take(rows * NIBBLES + values), np.flatnonzero(rows < 0)
-        found[rest] = rare.entries[rare.keys.get_indexer(keys[rest]), values[rest]]
-        entries[:, predictor] = found.reshape(2, -1).T
-    return entries
-
-
-def first_weights(predictors: int) -> np.ndarray:
-    """By predictor and gate: lean on the longest well-known context and on the one before it."""
-    weights = np.zeros((predictors, predictors + 1))
-    for gate in range(predictors + 1):
-        longest = max(gate - 1, 0)
-        weights[longest + 1 :, gate] = UNTRUSTED_WEIGHT
-        weights[longest, gate] = LONGEST_WEIGHT
-        weights[max(longest - 1, 0), gate] += 1 - LONGEST_WEIGHT
-    return weights
-
-
-def _mix(
-    entries: np.ndarray, gate: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mixed log odds of the eight bits of every byte, as levels, and the weights' slopes.
-
-    ``gate`` picks each byte's set of weights.
+    return Predictors(orders, counts, common, passages)
+
+
+def first_weights(counting: int) -> np.ndarray:
+    """By predictor and gate: lean on the longest well-known context, the one before, and repeats.
+
+    The gates go by the number of well-known contexts, and within that by the surer repeat.
+    """
+    weights = np.zeros((counting, counting + 1))
+    for trusted in range(counting + 1):
+        longest = max(trusted - 1, 0)
+        weights[longest + 1 :, trusted] = UNTRUSTED_WEIGHT
+        weights[longest, trusted] = LONGEST_WEIGHT
+        weights[max(longest - 1, 0), trusted] += 1 - LONGEST_WEIGHT
+    return np.vstack([np.kron(weights, COUNTED_SHARES), np.tile(REPEAT_WEIGHTS, (2, counting + 1))])
+
+
+def _wanted(batch: pa.Table, orders: tuple[int, ...], common: Slots) -> pa.Table:
+    """The distinct contexts that a batch has to fetch."""
+    texts, short, long = batch["text"].combine_chunks(), [], []
+    for part in arrays.slices(texts):
+        grams, lengths = byte_contexts.read(texts[part])
+        long.append(match_models.passages(grams, lengths)[0])
+        short.append(arrays.distinct(byte_contexts.shortened(grams << 8 >> 8, max(orders))))
+    rare = byte_contexts.missing_contexts(arrays.distinct(np.concatenate(short)), orders, common)
+    contexts = arrays.distinct(np.concatenate([rare, *long]))
+    return pa.table({"batch": pa.repeat(batch["batch"][0], len(contexts)), "context": contexts})
+
+
+class _Evidence:
+    """What all predictors say about each byte of some texts, whose ``lengths`` it also knows."""
+
+    def __init__(
+        self, texts: pa.Array, fetched: pa.Table, orders: tuple[int, ...], common: Slots
+    ) -> None:
+        counts, passages = (fetched.filter(fetched[n].is_valid()) for n in ("followers", "passage"))
+        self._match(texts, passages)
+        self._look_up(texts, orders, common, _slots(counts))
+
+    def _match(self, texts: pa.Array, passages: pa.Table) -> None:
+        contexts, cells, lengths = passages["context"].to_numpy(), [], []
+        known = match_models.KnownPassages(contexts, passages["passage"].combine_chunks())
+        for part in arrays.slices(texts, MATCH_BYTES):
+            read = byte_contexts.read(texts[part])
+            cells.append(np.stack([match_models.repeat_cells(*read), known.cells(*read)]))
+            lengths.append(read[1])
+        self.lengths = np.concatenate(lengths)
+        self._cells = np.hstack([*cells, np.zeros((2, 1), np.int16)])
+        self._gates = (self._cells.max(axis=0, initial=256) // 256 - 1).astype(np.uint8)
+
+    def _look_up(self, texts: pa.Array, orders: tuple[int, ...], *slots: Slots) -> None:
+        self._rows, bounds = np.zeros(len(self._gates), np.int32), arrays.offsets(self.lengths)
+        tables = [np.zeros((1, 2 * len(orders)), np.int32)]
+        for part in arrays.slices(texts, byte_contexts.LOOKUP_BYTES):
+            grams = byte_contexts.shortened(byte_contexts.read(texts[part])[0], max(orders))
+            places, grams = pd.factorize(grams, size_hint=len(grams) // 8)
+            entries, trusted = byte_contexts.predictions(grams, orders, *slots)
+            own = slice(bounds[part.start], bounds[part.stop])
+            self._rows[own] = places + sum(map(len, tables))
+            self._gates[own] += (trusted * len(REPEAT_WEIGHTS)).take(places)
+            tables.append(entries)
+        self._entries = np.concatenate(tables)
+
+    def __call__(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counted = self._entries.take(self._rows.take(at), axis=0).T
+        repeats = (match_models.ENTRIES.take(cells.take(at), axis=1) for cells in self._cells)
+        entries = np.empty((len(counted) + 2 * len(self._cells), len(at)), np.int32)
+        return np.concatenate([counted, *repeats], out=entries), self._gates.take(at)
+
+
+def _in_batches(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
+    """Each ``text``, the rest of its ``row`` and its ``batch``, and the partitions these merit.
+
+    A batch takes as many steps as its longest text, so long texts get batches of their own.
     """
-    fields = entries[:, :, None] << (32 - ODDS_BITS - ODDS_SHIFTS)[:, None]
-    fields >>= 32 - ODDS_BITS
-    inputs = fields.astype(np.float32).reshape(len(entries), -1, len(gate))
-    current = (np.rint(weights / WEIGHT_UNIT) * WEIGHT_UNIT).astype(np.float32)
-    mixed = np.einsum("pbn,pn->bn", inputs, current.take(gate, axis=1))
-    level = np.rint(mixed, out=mixed).astype(np.int32).clip(-ODDS_LIMIT, ODDS_LIMIT)
-    level = (level + ODDS_LIMIT).astype(np.intp)
-
-    pulls = np.einsum("pbn,bn->pn", inputs, ERRORS.take(level))
-    bits = 8 * np.bincount(gate, minlength=weights.shape[1])
-    gradient = np.array([np.bincount(gate, pull, len(bits)) for pull in pulls]) / ODDS_SCALE
-    return level, gradient / (bits + WEIGHT_INERTIA)
-
-
-def _blocks(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-    """Some texts that go on, how far they were read, and the sizes of their next blocks."""
-    done = 0
-    while done < lengths.max():
-        size, unread = min(max(done, FIRST_BLOCK), LARGEST_BLOCK), np.flatnonzero(lengths > done)
-        for reading in np.array_split(unread, -(-len(unread) * size // STEP_BYTES)):
-            yield reading, done, np.minimum(lengths[reading] - done, size)
-        done += size
-
-
-def _code_lengths(
-    texts: pa.Array, joined: pa.Array, common: Broadcast, orders: tuple[int, ...]
-) -> pa.Array:
-    """Read all texts side by side, a block at a time: predict the block, then learn from it."""
-    grams, lengths = _read(texts)
-    places, distinct = pd.factorize(_shortened(grams, max(orders)))
-    table = _entries(distinct, orders, common.value, joined.flatten())
-    predictors, gates, levels = len(orders), len(orders) + 1, len(CHANCES)
-    weights = np.repeat(first_weights(predictors)[:, None], len(texts), axis=1)
-    outcomes, bits = np.zeros((len(texts), levels)), np.zeros(len(texts))
-    starts, squares = arrays.offsets(lengths), np.full_like(weights, FIRST_SQUARES)
-
-    for reading, done, sizes in _blocks(lengths):
-        block, reader = places[arrays.ranges(starts[reading] + done, sizes)], arrays.owners(sizes)
-        entries = table.take(block, axis=0).transpose(1, 2, 0).copy()
-        gate = reader * gates + (entries[:, 0] < 0).sum(axis=0, dtype=np.uint8)
-        level, slopes = _mix(entries, gate, weights[:, reading].reshape(predictors, -1))
-        slopes = slopes.reshape(predictors, -1, gates)
-        squares[:, reading] += slopes**2
-        moved = weights[:, reading] + LEARNING_RATE * slopes / np.sqrt(squares[:, reading])
-        weights[:, reading] = moved.clip(-MAX_WEIGHT, MAX_WEIGHT)
-
-        # The map corrects each level of confidence by how often it was right in this text so far.
-        level += reader * levels
-        seen = np.bincount(level.ravel(), minlength=len(reading) * levels).reshape(-1, levels)
-        right = outcomes[reading]
-        refined = (MAP_INERTIA * CHANCES + right) / (MAP_INERTIA + right + right[:, ::-1])
-        bits[reading] -= (seen * np.log2(refined)).sum(axis=1)
-        outcomes[reading] = right + seen
-    return arrays.records(n_bytes=lengths, bits=bits)
-
-
-def with_code_lengths(docs: DataFrame, predictors: Predictors, *, text: str = "text") -> DataFrame:
+    size = F.zeroifnull(F.octet_length(text)) + arrays.ROW_BYTES
+    is_long, cores = size > LONG_BYTES, docs.sparkSession.sparkContext.defaultParallelism
+    totals = (F.zeroifnull(F.sum(F.when(kind, size))) for kind in (is_long, ~is_long))
+    totals = docs.agg(*totals).first()
+    batch_bytes = min(BATCH_BYTES, max(sum(totals) / cores, arrays.SLICE_BYTES))
+    long, short = (max(math.ceil(total / batch_bytes), 1) for total in totals)
+    luck = F.xxhash64(key, text)
+    batch = F.when(is_long, F.pmod(luck, long)).otherwise(long + F.pmod(luck, short)).cast("int")
+    rows = docs.select(text, F.struct("*").withField(text, F.lit(0)), batch)
+    width = max(min(cores, long + short), math.ceil((long + short) / TASK_BATCHES))
+    return rows.toDF("text", "row", "batch"), width
+
+
+def with_code_lengths(
+    docs: DataFrame,
+    predictors: Predictors,
+    learning: Learning = DEFAULT_LEARNING,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
     """Add ``n_bytes``, the length of each text as it is read, and the ``bits`` that code it.
 
-    ``docs`` is read twice and shuffled once. Rare contexts reach a text under its hash. Texts that
-    share a hash get each other's contexts too, which changes no result.
+    ``docs`` is read twice and shuffled once. The ``key`` only deals equal texts to different
+    batches: a result depends on nothing but the text and the model.
     """
-    model = {"common": predictors.common, "orders": predictors.orders}
-    digest, joined = f"digest_{uuid.uuid4().hex}", f"joined_{uuid.uuid4().hex}"
-    wanted = text_function(partial(_rare_contexts, **model), "array<bigint>", LOOKUP_BYTES)
-    # For a plain explode Spark would add a filter, and run the function a second time for it.
-    rare = materialize(
-        docs.select(F.xxhash64(text).alias(digest), wanted(text).alias("contexts"))
-        .select(digest, F.explode_outer("contexts").alias("context"))
-        .join(predictors.counts, "context")
-        .groupBy(digest)
-        .agg(F.collect_set(F.struct("context", "followers")).alias(joined))
+    orders, common = predictors.orders, predictors.common
+
+    def code(batch: pa.Table, fetched: pa.Table) -> pa.Table:
+        evidence = _Evidence(batch["text"].combine_chunks(), fetched, orders, common.value)
+        bits = mixer.code_lengths(evidence, evidence.lengths, first_weights(len(orders)), learning)
+        pa.default_memory_pool().release_unused()
+        return batch.append_column("n_bytes", [evidence.lengths]).append_column("bits", [bits])
+
+    rows, width = _in_batches(docs, key, text)
+    batches = rows.repartitionById(width, "batch").groupBy("batch")
+    wanted = batches.applyInArrow(
+        lambda batch: _wanted(batch, orders, common.value), "batch int, context bigint"
     )
-    schema = "n_bytes bigint, bits double"
-    coded = text_function(partial(_code_lengths, **model), schema, LOOKUP_BYTES)(text, joined)
-    # The sets are far larger in memory than in their files, so they must not be broadcast.
-    rows = docs.join(rare.hint("merge"), F.xxhash64(text) == F.col(digest), "left")
-    return rows.withColumns({"n_bytes": coded.n_bytes, "bits": coded.bits}).drop(digest, joined)
+    counts = predictors.counts.drop("uses")
+    known = counts.unionByName(predictors.passages, allowMissingColumns=True)
+    # The followers are far larger in memory than in their files, so they must not be broadcast.
+    fetched = wanted.join(known.hint("merge"), "context").repartitionById(width, "batch")
+    schema = rows.withColumns({"n_bytes": F.lit(0).cast("bigint"), "bits": F.lit(0.0)}).schema
+    coded = batches.cogroup(fetched.groupBy("batch")).applyInArrow(code, schema)
+    row = F.col("row").withField(text, F.col("text"))
+    row = row.withField("n_bytes", F.col("n_bytes")).withField("bits", F.col("bits"))
+    return coded.select(row.alias("row")).select("row.*")

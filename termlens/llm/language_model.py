@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm import arrays, context_mixing
-from termlens.llm.context_mixing import END, Predictors
+from termlens.llm.byte_contexts import END
+from termlens.llm.context_mixing import Predictors
 from termlens.llm.frames import with_text_results
 from termlens.sources.scratch import materialize, materialize_and_measure
 
@@ -95,7 +96,9 @@ def _common_words(model: LanguageModel) -> Broadcast:
     return model.counts.sparkSession.sparkContext.broadcast(tables)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, *, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Every row, with its scores in place of its text.
 
     ``score`` is the log10 probability of the whole text under context mixing, and
@@ -106,11 +109,11 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, text: str = "text"
     texts tie, and each repeated row keeps a result of its own. An empty table gives no rows.
     """
     carried = F.struct(F.lit(0).alias("n_tokens"), "*").dropFields(text)
-    rows = docs.drop("n_tokens").select(carried, text).toDF("row", "text")
-    rows = context_mixing.with_code_lengths(rows, model.predictors)
+    rows = docs.drop("n_tokens").select(carried, key, text).toDF("row", "doc_id", "text")
     schema = "n_tokens bigint, n_common bigint, common_logs double, rare array<string>"
     look_up = partial(_look_up, common=_common_words(model))
     rows = with_text_results(rows, "text", look_up, schema, LOOKUP_BYTES)
+    rows = context_mixing.with_code_lengths(rows, model.predictors)
     rows = materialize(rows.drop("text").withColumn("number", F.monotonically_increasing_id()))
     rare = (
         rows.select("number", F.explode("rare").alias("token"))

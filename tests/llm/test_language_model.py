@@ -7,10 +7,12 @@ import zlib
 
 import pytest
 
-from termlens.llm import context_mixing, language_model, queries
+from termlens.llm import byte_contexts, context_mixing, language_model, mixer, queries
 from termlens.llm.context_mixing import with_code_lengths
+from termlens.llm.mixer import DEFAULT_LEARNING, Learning
+from tests.llm.bitwise import BitwiseModel
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, words_of
-from tests.support import assert_matches_sql, open_tables, rows_of
+from tests.support import assert_matches_sql, executed_plan, open_tables, rows_of
 
 SMALL_TABLES = ((1, 12), (3, 13), (5, 14))
 TRAINING = [(n, prose(n, 300)) for n in range(60)]
@@ -21,12 +23,41 @@ def model(spark):
     return language_model.fit_language_model(documents(spark, TRAINING), SMALL_TABLES)
 
 
-def bits_of(spark, predictors, texts, partitions=1):
+def bits_of(spark, predictors, texts, partitions=1, learning=DEFAULT_LEARNING):
     docs = documents(spark, enumerate(texts)).repartition(partitions)
-    coded = with_code_lengths(docs, predictors).select("doc_id", "bits").collect()
+    coded = with_code_lengths(docs, predictors, learning).select("doc_id", "bits").collect()
     return [bits for _, bits in sorted(coded)]
 
 
+@pytest.mark.parametrize("learning", [DEFAULT_LEARNING, Learning(step_bytes=1, rate=0.02)])
+def test_scores_are_those_of_coding_bit_by_bit(spark, learning):
+    twice, run = prose("twice", 150), "la " * 500
+    learned = [*(prose(n, 200) for n in range(8)), twice, f"So {twice}", run, run, None, ""]
+    texts = [*ODD_TEXTS[:-1], prose("new", 100), prose(1, 30, "east") * 4, twice, run + run]
+    texts += [f"{twice[:400]}?{twice[400:]}", twice[:300], twice[700:].upper()]
+    docs, plain = documents(spark, enumerate(learned)), BitwiseModel(learned, (1, 4))
+    predictors = context_mixing.fit_predictors(docs, ((1, 6), (4, 8)))
+    expected = [plain.bits(text, learning) for text in texts]
+    assert bits_of(spark, predictors, texts, learning=learning) == pytest.approx(expected, rel=1e-9)
+
+
+def test_an_unseen_phrase_is_cheap_once_the_text_repeats_it(spark, model):
+    phrase = "quick zebra jumps: 314159"
+    once, often = bits_of(spark, model.predictors, [phrase, phrase * 400])
+    assert once > 6 * len(phrase)
+    assert often < 0.2 * 400 * len(phrase)
+
+
+def test_documents_that_occur_twice_score_apart_from_all_others(spark):
+    rows = [*TRAINING, *((-1 - n, text) for n, text in TRAINING[:10])]
+    docs = documents(spark, rows)
+    scored = language_model.score_documents(docs, language_model.fit_language_model(docs)).collect()
+    assert all((row.bits_per_byte < 0.5) == (row.doc_id < 10) for row in scored)
+    plain = BitwiseModel([text for _, text in rows], (1, 3, 5))
+    for row in sorted(scored)[18:22]:
+        assert row.score == pytest.approx(-plain.bits(dict(rows)[row.doc_id]) * math.log10(2))
+
+
 def test_the_probabilities_of_different_texts_add_up_to_just_below_one(spark):
     chance = random.Random(1)
     texts = [" ".join(chance.choices("ab", k=chance.randint(0, 2))) for _ in range(4000)]
@@ -42,20 +73,22 @@ def test_unseen_texts_of_the_learned_language_are_cheapest(spark, model):
     assert rates[0] < 2 < 4 < min(rates[1:])
 
 
-def test_the_mixer_and_the_map_each_learn_while_they_read(spark, model, monkeypatch):
-    texts = [prose(1, 500, "south")]
-    both = bits_of(spark, model.predictors, texts)
-    monkeypatch.setattr(context_mixing, "MAP_INERTIA", 1e12)
-    mixer_only = bits_of(spark, model.predictors, texts)
-    monkeypatch.setattr(context_mixing, "LEARNING_RATE", 0)
-    assert both < mixer_only < bits_of(spark, model.predictors, texts)
+def test_the_mixer_and_the_map_each_learn_while_they_read(spark, model):
+    both, mixer_only, neither = (
+        bits_of(spark, model.predictors, [prose(1, 500, "south")], learning=learning)
+        for learning in (Learning(), Learning(map_inertia=1e12), Learning(rate=0, map_inertia=1e12))
+    )
+    assert both < mixer_only < neither
 
 
 def test_scores_do_not_depend_on_how_the_work_is_split(spark, model, monkeypatch):
     texts = [prose(f"split {n}", 40 * n) for n in range(20)]
     expected = bits_of(spark, model.predictors, texts)
-    for name, value in {"PAGE_CONTEXTS": 2, "FLUSH_BYTES": 1, "STEP_BYTES": 1024}.items():
+    for name, value in {"PAGE_CONTEXTS": 2, "FLUSH_BYTES": 1, "LOOKUP_BYTES": 5000}.items():
+        monkeypatch.setattr(byte_contexts, name, value)
+    for name, value in {"BATCH_BYTES": 15_000, "MATCH_BYTES": 3000}.items():
         monkeypatch.setattr(context_mixing, name, value)
+    monkeypatch.setattr(mixer, "GROUP_BYTES", 48)
     scattered = documents(spark, TRAINING).repartition(5)
     predictors = context_mixing.fit_predictors(scattered, SMALL_TABLES)
     assert bits_of(spark, predictors, texts, partitions=3) == expected
@@ -92,11 +125,16 @@ def test_every_context_is_kept_and_used_however_few_are_broadcast(spark):
         contexts = ((0, bits), (3, bits), (7, bits))
         predictors = context_mixing.fit_predictors(documents(spark, enumerate(learned)), contexts)
         assert predictors.counts.count() == len(seen)
-        assert len(predictors.common.value.keys) <= 3 * 2**bits * (1 + context_mixing.NIBBLES)
+        assert len(predictors.common.value.keys) <= 3 * 2**bits * 2
         results.append(bits_of(spark, predictors, texts))
     assert results[0] == results[1] == results[2]
 
 
+def test_texts_are_shuffled_once(spark, model):
+    plan = executed_plan(with_code_lengths(documents(spark, TRAINING), model.predictors))
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     rows = language_model.score_documents(docs, model).collect()
