@@ -27,10 +27,11 @@ from termlens.llm import arrays
 from termlens.llm.frames import Kernel, text_function
 
 RULES = ("first", "largest", "proportional")
-# The usual split pattern of byte-level BPE, except that white space is matched 100,000 characters
-# at a time: a far longer run would overflow the stack of the pattern matcher.
+# The usual split pattern of byte-level BPE. Its "\s+(?!\S)" is spelled in strides, which matches
+# the same, but does not overflow the pattern matcher's stack on a very long run of white space.
 SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{4096})*\s{1,4096}(?!\S)|\s+"
 )
 LINE_END = r"\n"
 SENTENCE_END = r"[.!?]\s+|\n\s*"

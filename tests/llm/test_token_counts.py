@@ -1,7 +1,9 @@
 """Token attribution against comparing every token with every span."""
 
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from tokenizers import Tokenizer as OffsetTokenizer
@@ -66,6 +68,7 @@ def test_a_token_across_two_fields(spark, tokenizer):
         (2, "body", 0, 0),
         (2, "head", 0, 0),
     ]
+    assert rows_of(token_counts.count_by_field(rows.limit(0), ["head", "body"], tokenizer)) == []
 
 
 def test_missing_spans(spark, tokenizer):
@@ -87,6 +90,26 @@ def test_odd_rows(spark, tokenizer, offsets):
     assert totals(documents(spark, [])) == {}
 
 
+def test_long_runs_of_white_space_count_as_in_the_tokenizer_itself(spark, tokenizer, offsets):
+    runs = [4094, 4095, 4096, 4097, 8192, 150_001]
+    texts = [" " + "\n" * run + end for run in runs for end in ("", "x")]
+    docs = documents(spark, enumerate(texts))
+    counted = token_counts.count_by_field(docs, ["text"], tokenizer).orderBy("doc_id").collect()
+    assert [row.tokens for row in counted] == [len(offsets(text)) for text in texts]
+    assert counted[-1].tokens == 75_003
+
+
+def test_every_sentence_gets_its_tokens(spark, small_dir, small_db, offsets):
+    expected = []
+    for key, text in small_db.sql("SELECT doc_id, text FROM documents WHERE text <> ''").fetchall():
+        ends = (found.end() for found in re.finditer(r"[.!?]\s+|\n\s*", text))
+        spans = list(pairwise(sorted({0, *ends, len(text)})))
+        counts = brute_force(offsets(text), spans, "largest")
+        expected += [(key, *span, count) for span, count in zip(spans, counts, strict=True)]
+    found = queries.sentence_tokens(spark, small_dir).dropna()
+    assert sorted(rows_of(found, "doc_id", "start", "end", "tokens")) == sorted(expected)
+
+
 def test_sentence_tokens_add_up_to_their_documents(spark, small_dir, small_db, offsets):
     sums = queries.sentence_tokens(spark, small_dir).groupBy("doc_id", "doc_tokens").sum("tokens")
     texts = small_db.sql("SELECT doc_id, text FROM documents").fetchall()
