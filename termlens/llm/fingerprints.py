@@ -5,6 +5,7 @@ are normalised: harder to find before the usual chunk size, easier after it (Xia
 fingerprint is the set of a text's chunk digests, each weighing as much as its chunk is long.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -12,17 +13,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.llm import arrays
 from termlens.llm.frames import text_function
+from termlens.operators.groups import number_rows
+from termlens.operators.joins import stored_lookup_table
+from termlens.sources.scratch import materialize, materialize_and_count
 
 # The width of the gear hash, which is also the number of bytes that it depends on.
 GEAR_BITS = 16
 GEAR = arrays.scrambled(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 # An entry of a chunk set is a digest whose low bits are replaced by the chunk's length.
 LENGTH_MASK = 0xFFFF
+# Neighbours are found within blocks of this many consecutive keys.
+BLOCK_KEYS = 64
 
 
 @dataclass(frozen=True)
@@ -86,7 +92,8 @@ def list_chunks(
 ) -> DataFrame:
     """One row per chunk: ``key``, its ``start`` and ``length`` in bytes, and its ``digest``.
 
-    A null or empty text has no chunks. A repeated row lists its chunks again.
+    A null or empty text has no chunks. A repeated row lists its chunks again, and an empty table
+    gives no rows.
     """
     result_type = "array<struct<start: bigint, length: bigint, digest: bigint>>"
     chunks = text_function(partial(_chunk_lists, sizes=sizes), result_type)
@@ -98,22 +105,27 @@ def chunk_set(text: Column | str, sizes: Chunking = DEFAULT_CHUNKING) -> Column:
     return text_function(partial(_chunk_sets, sizes=sizes), "array<bigint>")(text)
 
 
-def set_digest(chunks: Column | str) -> Column:
-    """The SHA-256 of a chunk set, in hexadecimal."""
-    entries = F.transform(chunks, F.hex)
-    return F.sha2(F.array_join(entries, " "), 256)
+def encoded(chunks: Column | str) -> Column:
+    """A chunk set as a fingerprint: its entries in hexadecimal, joined by spaces."""
+    return F.array_join(F.transform(chunks, F.hex), " ")
+
+
+def decoded(fingerprint: Column | str) -> Column:
+    """The chunk set that a fingerprint holds, so that stored ones compare without their texts."""
+    entries = F.array_remove(F.split(fingerprint, " "), "")
+    return F.transform(entries, lambda entry: F.conv(entry, 16, -10).cast("bigint"))
 
 
 def fingerprint_documents(
     docs: DataFrame, sizes: Chunking = DEFAULT_CHUNKING, *, text: str = "text"
 ) -> DataFrame:
-    """Add each text's ``chunk_set``, and the digest of that as ``fingerprint``.
+    """Add each text's ``chunk_set``, and that written as one text in ``fingerprint``.
 
     Both depend on the text alone, however long it is, so equal texts and repeated rows get equal
     ones. A null text counts as empty, and has the empty set. An empty table gives no rows.
     """
     chunks = chunk_set(text, sizes)
-    return docs.withColumns({"chunk_set": chunks, "fingerprint": set_digest(chunks)})
+    return docs.withColumns({"chunk_set": chunks, "fingerprint": encoded(chunks)})
 
 
 def _weight(chunks: Column | str) -> Column:
@@ -128,3 +140,52 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     """
     share = F.try_divide(_weight(F.array_intersect(part, whole)), _weight(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+
+
+def compare_texts(
+    rows: DataFrame,
+    others: Sequence[str],
+    sizes: Chunking = DEFAULT_CHUNKING,
+    *,
+    text: str = "text",
+) -> DataFrame:
+    """Add the ``fingerprint`` of each row's text, and compare it with the texts in other columns.
+
+    For a column ``NAME`` that adds ``NAME_fingerprint``, and in ``near_NAME`` the ``containment``
+    of the text in it. Null texts count as empty, and all texts are read whole. Repeated rows get
+    equal results, and an empty table gives no rows.
+    """
+    own = chunk_set(text, sizes)
+    results = {"fingerprint": encoded(own)}
+    for name in others:
+        other = chunk_set(name, sizes)
+        results |= {f"{name}_fingerprint": encoded(other), f"near_{name}": containment(own, other)}
+    return rows.withColumns(results)
+
+
+def beside_next(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each ``doc_id`` and ``text``, with the ``next`` text by key. The last gets the first's.
+
+    A corpus in crawl order has its revisions side by side, so this is what to compare first. Keys
+    are whole numbers. Rows without one are left out, and those of one key go by their text. Null
+    texts count as empty, other columns are ignored, and an empty table gives no rows.
+
+    The texts are shuffled once. A window finds the next one within a block of keys, and the first
+    key of every block also goes to the block before it, as a guest that sorts last.
+    """
+    docs = docs.select(key, F.coalesce(text, F.lit(""))).toDF("doc_id", "text").dropna()
+    docs = docs.withColumn("block", F.col("doc_id") - F.pmod("doc_id", F.lit(BLOCK_KEYS)))
+    firsts = docs.groupBy("block").agg(F.min("doc_id").alias("doc_id"))
+    firsts, blocks = materialize_and_count(number_rows(firsts, [], ["block"]))
+    following = (F.col("place") % max(blocks, 1) + 1).alias("place")
+    hosts = firsts.join(firsts.select(following, F.col("block").alias("host")), "place")
+    hosts = materialize(hosts.select("doc_id", "host"))
+    stays = F.posexplode(F.array_compact(F.array("block", "host"))).alias("is_guest", "block")
+    in_block = Window.partitionBy("block").orderBy("is_guest", "doc_id", "text")
+    return (
+        docs.join(stored_lookup_table(hosts), "doc_id", "left")
+        .select("doc_id", "text", stays)
+        .withColumn("next", F.lead("text").over(in_block))
+        .where(F.col("is_guest") == 0)
+        .select("doc_id", "text", "next")
+    )

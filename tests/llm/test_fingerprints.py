@@ -20,6 +20,18 @@ def plain_chunks(text, sizes=fingerprints.DEFAULT_CHUNKING):
     return chunks
 
 
+def plain_containment(part, whole):
+    own, other = set(plain_chunks(part)), set(plain_chunks(whole))
+    return len(b"".join(own & other)) / len(b"".join(own)) if own else float(not other)
+
+
+def printed_containment(part, whole):
+    """From two fingerprints alone. The last four digits of an entry are its chunk's length."""
+    own, other = set(part.split()), set(whole.split())
+    weights = [sum(int(entry[-4:], 16) for entry in entries) for entries in (own & other, own)]
+    return weights[0] / weights[1] if own else float(not other)
+
+
 @pytest.mark.parametrize("sizes", [Chunking(), Chunking(32, 256, 300)])
 def test_cuts_are_those_of_a_rolling_hash(spark, sizes):
     texts = [*ODD_TEXTS, *(prose(n, 9 * n) for n in range(30))]
@@ -41,6 +53,30 @@ def test_containment_weighs_chunks_by_length_and_survives_shifts(spark):
     assert found == pytest.approx([1, 1, 0.5, 0, 1, 0], abs=0.06)
 
 
+def test_likeness_to_the_next_document_follows_from_the_fingerprints(spark):
+    revisions = [" ".join(prose(n + part, 60) for part in range(3)) for n in range(150)]
+    texts = [text or "" for text in ODD_TEXTS[:-1] + revisions]
+    docs = documents(spark, [(7 * n - 99, text or None) for n, text in enumerate(texts)])
+    compared = fingerprints.compare_texts(fingerprints.beside_next(docs), ["next"])
+    sets = map(fingerprints.decoded, ("fingerprint", "next_fingerprint"))
+    rows = sorted(compared.withColumn("again", containment(*sets)).collect())
+    assert [row.next for row in rows] == texts[1:] + texts[:1]
+    for row in rows:
+        by_prints = printed_containment(row.fingerprint, row.next_fingerprint)
+        assert row.near_next == row.again == by_prints == plain_containment(row.text, row.next)
+    assert sum(0.3 < row.near_next < 0.7 for row in rows) > 130
+
+
+def test_neighbours_and_comparisons_of_odd_rows(spark):
+    docs, empty = odd_documents(spark), documents(spark, [])
+    added = "fingerprint", "lang_fingerprint", "near_lang"
+    assert_passed_through(fingerprints.compare_texts(docs, ["lang"]), docs, *added)
+    repeated = fingerprints.beside_next(docs).where("text = 'x'")
+    assert rows_of(repeated) == [(3, "x", "42 !?"), (3, "x", "x")]
+    assert rows_of(fingerprints.compare_texts(fingerprints.beside_next(empty), ["next"])) == []
+    assert rows_of(fingerprints.list_chunks(empty)) == []
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     result = fingerprints.fingerprint_documents(docs)
