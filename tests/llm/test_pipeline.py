@@ -2,10 +2,20 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from termlens.llm.queries import read_table
 from termlens.sources.scratch import materialize
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_passed_through,
+    documents,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
+from tests.support import frame, rows_of
 
 
 def run_stages(spark, docs, folder):
@@ -47,6 +57,74 @@ def test_every_stage_takes_effect(spark, medium_dir):
     assert results["pieces"].where("NOT lossless").isEmpty()
 
 
+def kept_ids(stage, docs, folder=""):
+    """How often a stage gives each id, after checking that it changes no row."""
+    result = stage(docs.sparkSession, docs, folder)
+    kept = rows_of(result)
+    assert result.dtypes == docs.dtypes
+    assert set(kept) <= set(rows_of(docs))
+    return Counter(row[0] for row in kept)
+
+
+def with_odd_rows(spark, rows):
+    """The odd documents, which are 0 to 7, 3 again and one without an id, and then these."""
+    return odd_documents(spark).union(with_clashing_columns(documents(spark, rows)))
+
+
+@pytest.fixture
+def labelled(spark, tmp_path):
+    def folder_of(labels):
+        table = frame(spark, "doc_id bigint, quality int", labels)
+        table.write.parquet(f"{tmp_path}/labels.parquet")
+        return str(tmp_path)
+
+    return folder_of
+
+
+def test_the_language_stage_keeps_a_text_that_ties_between_languages(spark):
+    twins = [(10, prose(1, 900), "north"), (11, prose(1, 900), "twin"), *[(12, prose(2))] * 2]
+    stage = corpus_pipeline.keep_known_languages
+    assert kept_ids(stage, with_odd_rows(spark, twins)) == {7: 1, 10: 1, 11: 1, 12: 2}
+    assert kept_ids(stage, odd_documents(spark)) == {3: 2, None: 1, 5: 1, 6: 1, 7: 1}
+
+
+def test_the_quality_stage_judges_null_and_empty_texts_alike(spark, labelled):
+    good = [(n, prose(n)) for n in range(10, 40)]
+    folder = labelled([*((n, 1) for n, _ in good), *((n, 0) for n in range(1, 7))])
+    docs = with_odd_rows(spark, good + good[:1])
+    kept = kept_ids(corpus_pipeline.keep_good_quality, docs, folder)
+    assert kept == Counter([7, 10, *range(10, 40)])
+
+
+def test_the_quality_stage_keeps_what_ties_with_its_threshold(spark, labelled, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "QUALITY_THRESHOLD", 0.5)
+    kept = kept_ids(corpus_pipeline.keep_good_quality, odd_documents(spark), labelled([]))
+    assert kept == Counter([*range(8), 3, None])
+
+
+def test_the_deduplicating_stage_keeps_the_smallest_of_equal_texts(spark):
+    docs = with_odd_rows(spark, [(11, prose(1)), (10, prose(1)), (12, ODD_TEXTS[7]), (13, None)])
+    kept = kept_ids(corpus_pipeline.keep_one_of_each_group, docs)
+    assert kept == Counter([*range(8), None, 10, 13])
+
+
+def test_the_mixing_stage_breaks_ties_alike_on_any_partitioning(spark):
+    docs = with_odd_rows(spark, [(n, "word " * 25_000, None, "web") for n in range(10, 18)])
+    kept = kept_ids(corpus_pipeline.mix_sources, docs)
+    assert sorted(kept[n] for n in range(10, 18)) == [1] * 5 + [2] * 3
+    assert kept[3] in (0, 2)
+    assert kept_ids(corpus_pipeline.mix_sources, docs.repartition(3)) == kept
+
+
+def test_the_encoding_stage_gives_every_row_its_ids(spark):
+    docs = odd_documents(spark)
+    result = materialize(corpus_pipeline.encode_pieces(spark, docs, ""))
+    assert_passed_through(result, docs.drop("text"), "ids", "n_pieces", "lossless")
+    assert rows_of(result.where("n_pieces = 0"), "doc_id", "ids") == [(0, []), (1, [])]
+    assert result.where("doc_id = 3 OR doc_id IS NULL").select("ids").distinct().count() == 1
+    assert result.where("NOT lossless").isEmpty()
+
+
 def test_an_empty_table_passes_through_all_stages(spark, medium_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, medium_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
