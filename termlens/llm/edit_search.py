@@ -8,7 +8,7 @@ which one row, or a whole stretch of rows, leads from state to state.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, product
+from itertools import product
 from typing import NamedTuple
 
 STATES = START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = range(4)
@@ -52,6 +52,11 @@ def due_turn(state: int) -> tuple[str, int]:
     return ("assistant", AFTER_ASSISTANT) if state == AFTER_USER else ("user", AFTER_USER)
 
 
+def _leads_to(state: int, goal: int) -> bool:
+    """No repair returns to a state before its first user's turn."""
+    return state <= goal or goal >= AFTER_USER
+
+
 def _insertions(costs: Costs) -> Iterator[Move]:
     """No, one and two inserted turns. A third only leads where the first did."""
     for source in STATES:
@@ -86,34 +91,45 @@ def closing_step(costs: Costs) -> Step:
     return _best_moves([move._replace(target=DONE) for move in ending])
 
 
+def _suffix_bounds(steps: Sequence[Step]) -> list[list[float]]:
+    """By depth and state: the least that the remaining steps cost, if they might end anywhere."""
+    bounds = [[0] * (DONE + 1)]
+    for step in reversed(steps):
+        least = [math.inf] * (DONE + 1)
+        for move in step:
+            least[move.source] = min(least[move.source], move.cost + bounds[-1][move.target])
+        bounds.append(least)
+    return bounds[::-1]
+
+
 def cheapest_path(steps: Sequence[Step], source: int, goal: int) -> tuple[Move, ...] | None:
     """One move of every step, with the least cost and then the least audit, if any lead to a goal.
 
-    A prefix is given up if the cheapest moves of the steps after it could not beat the incumbent,
-    or if a better prefix has reached the same state at the same depth. No audit of a step starts
-    another one from the same state, so the better prefix stays better whatever follows.
+    A prefix is given up if even its lower bound, which leaves out the last step and the goal,
+    cannot beat the incumbent, or if a better prefix has reached the same state at the same depth.
+    No audit of a step starts another from the same state, so that one will stay better.
     """
-    cheapest = (min(move.cost for move in step) for step in reversed(steps))
-    bounds = list(accumulate(cheapest, initial=0))[::-1]
+    bounds = [*_suffix_bounds(steps[:-1]), [0] * (DONE + 1)]
     dominant: list[dict[int, tuple[int, str]]] = [{} for _ in bounds]
     incumbent, best_path = (math.inf, ""), None
-    stack = [(0, "", source, ())]
+    stack = [(bounds[0][source], "", 0, source, ())]
     while stack:
-        cost, audit, state, path = stack.pop()
+        bound, audit, cost, state, path = stack.pop()
         depth = len(path)
-        if (cost + bounds[depth], audit) >= incumbent:
-            continue
-        if state in dominant[depth] and dominant[depth][state] <= (cost, audit):
+        if (bound, audit) >= incumbent or (cost, audit) >= dominant[depth].get(state, incumbent):
             continue
         dominant[depth][state] = cost, audit
-        if depth < len(steps):
-            stack += (
-                (cost + move.cost, audit + move.audit, move.target, (*path, move))
-                for move in reversed(steps[depth])
-                if move.source == state
-            )
-        elif state == goal:
-            incumbent, best_path = (cost, audit), path
+        if depth == len(steps):
+            if state == goal:
+                incumbent, best_path = (cost, audit), path
+            continue
+        branches = []
+        for move in steps[depth]:
+            if move.source == state and _leads_to(move.target, goal):
+                paid, to = cost + move.cost, move.target
+                least = paid + bounds[depth + 1][to]
+                branches.append((least, audit + move.audit, paid, to, (*path, move)))
+        stack += sorted(branches, reverse=True)
     return best_path
 
 
@@ -123,8 +139,8 @@ def summary(steps: Sequence[Step]) -> Step:
     Only the order of audits matters to a search, so each is shortened to a letter for its rank.
     """
     goals = sorted({move.target for move in steps[-1]})
-    paths = filter(None, (cheapest_path(steps, *ends) for ends in product(STATES, goals)))
-    moves = []
+    ends = (pair for pair in product(STATES, goals) if _leads_to(*pair))
+    paths, moves = filter(None, (cheapest_path(steps, *pair) for pair in ends)), []
     for rank, path in enumerate(sorted(paths, key=lambda path: [move.audit for move in path])):
         cost, turns = sum(move.cost for move in path), sum(move.turns for move in path)
         moves.append(Move(path[0].source, cost, chr(ord("a") + rank), path[-1].target, turns))
