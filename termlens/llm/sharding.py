@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from termlens.llm.frames import with_sum_before
 from termlens.operators.groups import with_group_totals
 from termlens.operators.joins import hot_key_join
-from termlens.sources.scratch import (
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-    release,
-)
+from termlens.sources.scratch import materialize, materialize_and_measure, release
 
 
 def links_between_equals(rows: DataFrame, column: str, *, key: str = "doc_id") -> DataFrame:
@@ -199,7 +194,17 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str, *, key: str = "doc_id") -> None:
-    """Write documents with unique keys to a new folder per shard, in files that go by ``slot``."""
+    """Write documents to a new folder per shard, in files that go by ``slot``.
+
+    The key is all that ties a document to its place. So unless every key is non-null and occurs
+    once in both tables, nothing is written and a ``ValueError`` names one that does not.
+    """
+    keys = docs.select(key, F.lit(True)).union(assigned.select(key, F.lit(False)))
+    counted = keys.toDF("id", "is_doc").groupBy("id").agg(F.count_if("is_doc"), F.count("*"))
+    faults = counted.toDF("id", "docs", "rows").where("id IS NULL OR docs != 1 OR rows != 2")
+    if fault := faults.first():
+        places = fault.rows - fault.docs
+        raise ValueError(f"the key {fault.id!r} has {fault.docs} documents and {places} places")
     placed = docs.drop("shard", "slot").join(assigned.select(key, "shard", "slot"), key)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

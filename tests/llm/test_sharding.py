@@ -1,14 +1,16 @@
 """Balance, cut links and slots of the shards."""
 
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from termlens.llm import queries, sharding
 from tests.llm.corpus import assert_passed_through, documents, with_clashing_columns
-from tests.support import configured, frame
+from tests.support import configured, counts_of, frame, rows_of
 
 SIZES, LINKS = "doc_id bigint, size bigint", "a bigint, b bigint"
 
@@ -23,6 +25,47 @@ def loads_of(rows):
     return loads
 
 
+def plain_sweep(links, placed, luck, capacity):
+    """Every node's shard after one sweep, node by node."""
+    sizes, draws, shards = ({row[0]: row[at] for row in placed} for at in (1, 2, 3))
+    linked, targets, lanes = defaultdict(set), {}, defaultdict(list)
+    for a, b in links:
+        linked[a].add(b)
+    for node, others in linked.items():
+        pulls = Counter(shards[other] for other in others)
+        targets[node] = max(pulls, key=lambda to: (pulls[to], to == shards[node], luck[node, to]))
+    for node, others in linked.items():
+        expected = Counter((targets if other < node else shards)[other] for other in others)
+        if (gain := expected[targets[node]] - expected[shards[node]]) > 0:
+            rank = -math.floor(2 * math.log2(gain)), draws[node]
+            lanes[shards[node], targets[node]].append((rank, node))
+    wanted = Counter({lane: sum(sizes[node] for _, node in lanes[lane]) for lane in lanes})
+    surplus, moved = {lane: max(wanted[lane] - wanted[lane[::-1]], 0) for lane in lanes}, {}
+    for lane, queue in lanes.items():
+        room = max(capacity - sum(sizes[node] for node in shards if shards[node] == lane[1]), 0)
+        rivals = sum(surplus[other] for other in lanes if other[1] == lane[1])
+        quota = wanted[lane] - surplus[lane] + (surplus[lane] and surplus[lane] / rivals * room)
+        for _, node in sorted(queue):
+            if (quota := quota - sizes[node]) >= 0:
+                moved[node] = lane[1]
+    assert 0 < len(moved) < sum(map(len, lanes.values()))
+    return shards | moved
+
+
+def test_a_sweep_makes_the_moves_that_gains_and_quotas_allow(spark):
+    chance = random.Random(4)
+    rows = [(n, chance.randint(1, 9), chance.getrandbits(63), n % 4) for n in range(400)]
+    links = {(n, (n + chance.randint(1, 12)) % 400) for n in range(400) for _ in range(3)}
+    links |= {link[::-1] for link in links}
+    placed = frame(spark, "node bigint, size bigint, draw bigint, shard int", rows)
+    options = placed.selectExpr("node", "draw", "explode(sequence(0, 3)) AS to")
+    luck = counts_of(options.selectExpr("node", "to", "xxhash64(draw, to)"))
+    capacity = 1.01 * sum(row[1] for row in rows) / 4
+    edges = frame(spark, "node bigint, other bigint", links)
+    swept = sharding._propagated(edges, placed, 4, capacity, sweeps=1)
+    assert dict(rows_of(swept, "node", "shard")) == plain_sweep(links, rows, luck, capacity)
+
+
 def test_planted_circles_are_gathered_without_free_documents(spark):
     chance = random.Random(2)
     sizes = [(n, chance.randint(5, 15)) for n in range(1200)]
@@ -76,6 +119,16 @@ def test_shards_are_written_in_the_order_of_their_slots(spark, tmp_path):
     assert texts == ["c", "a"]
 
 
+@pytest.mark.parametrize(
+    ("keys", "placed"), [([1, None], [1, None]), ([1, 2, 2], [1, 2, 2]), ([1, 2], [1]), ([], [1])]
+)
+def test_no_row_is_lost_or_multiplied_in_writing(spark, tmp_path, keys, placed):
+    places = frame(spark, "slot int, doc_id bigint", enumerate(placed)).selectExpr("*", "0 shard")
+    with pytest.raises(ValueError, match="the key"):
+        sharding.write_shards(documents(spark, zip(keys)), places, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_document_shards(spark, medium_dir, medium_db):
     texts = dict(medium_db.sql("SELECT doc_id, text FROM documents").fetchall())
     rows = queries.document_shards(spark, medium_dir).collect()
