@@ -134,7 +134,8 @@ def count_copies(
 
     Null is a source like any other, and a null or negative ``size`` is 0. A source of size 0 gives
     no copies. Rows of a source that repeat a key, or have none, are drawn together as one
-    document. An empty table gives no rows.
+    document. Documents that tie in size are told apart by the seeded hash of their keys, and
+    sources that tie at their caps are clamped together. An empty table gives no rows.
     """
     sizes = materialize(docs.select(key, source, size).toDF("id", "source", "size"))
     plan = plan_mix(sizes, recipe)

@@ -212,7 +212,7 @@ def decode_documents(
     """Add the ``text`` that each row's ``ids`` spell.
 
     Null gives null. Control ids spell nothing. Null or unknown ids, and bytes that are no UTF-8,
-    become U+FFFD.
+    become U+FFFD. Repeated rows are each decoded, and an empty table gives no rows.
     """
     codec = _codec(rows, model_file)
 

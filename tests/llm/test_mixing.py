@@ -1,6 +1,7 @@
 """Water-filling against hand-worked targets."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -28,6 +29,28 @@ def targets_of(rows):
     return targets
 
 
+def plain_targets(rows):
+    """Weigh the sources 5, 2, 1 in turn, and reshare all beyond three epochs until none is."""
+    sizes = Counter()
+    for row in rows:
+        sizes[row.source] += row.size
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
+    targets, excess = dict.fromkeys(sizes, 0), sizes.total()
+    while excess:
+        for name, weight in weights.items():
+            targets[name] += excess * weight / sum(weights.values())
+        excess = sum(max(targets[name] - 3 * sizes[name], 0) for name in weights)
+        weights = {name: weights[name] for name in weights if targets[name] < 3 * sizes[name]}
+        targets = {name: min(targets[name], 3 * sizes[name]) for name in sizes}
+    return targets
+
+
+def test_targets_are_those_of_resharing_step_by_step(spark):
+    table = frame(spark, SIZES, [(n, f"s{n % 30}", int(1.3 ** (n % 30))) for n in range(90)])
+    rows = mixing.count_copies(table, queries.SOURCE_MIX, "size").collect()
+    assert targets_of(rows) == pytest.approx(plain_targets(rows))
+
+
 def test_the_excess_of_one_source_can_push_another_to_its_cap(spark):
     table, recipe = sized(spark, a=10, b=100, c=445, d=445), Recipe(dict(a=4, b=2, c=1, d=3))
     rows = mixing.count_copies(table, recipe, "size").collect()
@@ -67,5 +90,6 @@ def test_source_mix(spark, small_dir, small_db):
     texts = small_db.sql("SELECT doc_id, text FROM documents").fetchall()
     assert sorted(row[:2] for row in rows) == sorted((n, len(words_of(t))) for n, t in texts)
     assert sum(targets_of(rows).values()) == pytest.approx(sum(row.size for row in rows))
+    assert targets_of(rows) == pytest.approx(plain_targets(rows))
     assert all(row.taken == row.copies * row.size and row.copies <= 3 for row in rows)
     assert "Python" not in executed_plan(result)

@@ -184,6 +184,7 @@ def test_ids_that_spell_no_text(spark, model_file, library):
     lists = [None, [], [1, *word, 2], [-1, None, 10**6, 0], [half_a_letter]]
     decoded = pieces.decode_documents(frame(spark, "ids array<int>", zip(lists)), model_file)
     assert [row.text for row in decoded.collect()] == [None, "", "hello", "����", "�"]
+    assert rows_of(pieces.decode_documents(frame(spark, "ids array<int>", []), model_file)) == []
 
 
 def test_document_pieces(spark, small_dir, small_db, library):

@@ -1,10 +1,14 @@
 """The quality classifier on held-out documents."""
 
+import math
+import re
+
 import pytest
+import xxhash
 
 from termlens.llm import queries
 from termlens.llm.quality import Training, fit_quality, score_quality
-from tests.llm.corpus import assert_passed_through, documents, odd_documents, prose
+from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, odd_documents, prose
 from tests.support import frame, rows_of
 
 LABELS = "doc_id bigint, quality int"
@@ -37,6 +41,36 @@ def test_unseen_junk_is_told_from_prose(spark, model):
     assert all(row.predicted == (row.doc_id % 3 > 0) for row in rows)
 
 
+def gram_hash(gram):
+    value = 0
+    for character in gram:
+        value = (value + ord(character)) % 2**64
+        # The shifts and multipliers of the SplitMix64 finalizer.
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * multiplier % 2**64
+    return value
+
+
+def plain_score(text, logits):
+    """The softmax of the mean over every word and n-gram, one by one."""
+    words, hashes = re.findall(r"[^\x20\x09-\x0D]+", text or ""), []
+    tokens = ["\t" if words[at - 1 : at] == [word] else word for at, word in enumerate(words)]
+    for token in [*tokens, "\n"]:
+        hashes.append(xxhash.xxh3_64_intdigest(token.encode()))
+        for length in QUICK.gram_lengths:
+            grams = (f" {token} "[at : at + length] for at in range(len(token) + 3 - length))
+            hashes += map(gram_hash, grams)
+    bad, good = (sum(row[each % QUICK.buckets] for each in hashes) / len(hashes) for row in logits)
+    return math.exp(good) / (math.exp(good) + math.exp(bad))
+
+
+def test_scores_are_those_of_a_plain_forward_pass(spark, model):
+    texts = [*ODD_TEXTS[:-1], *(example(n) + example(n + 1)[:150] for n in range(2000, 2012))]
+    scored = sorted(score_quality(documents(spark, enumerate(texts)), model).collect())
+    expected = [plain_score(text, model.logits.value.tolist()) for text in texts]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-9)
+
+
 def test_training_does_not_depend_on_partitioning(labelled, model):
     again = fit_quality(*(table.repartition(3) for table in labelled), QUICK)
     assert (again.logits.value == model.logits.value).all()
