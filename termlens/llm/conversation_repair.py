@@ -38,7 +38,7 @@ from termlens.llm.edit_search import (
     Step,
 )
 from termlens.operators.groups import with_group_totals
-from termlens.sources.scratch import materialize, materialize_and_measure
+from termlens.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 from termlens.sources.sizes import costly_step_width
 
 # One search covers at most this many rows, or this many summaries.
@@ -191,9 +191,9 @@ def _described(edit: Column) -> Column:
 def _edited_parts(turns: DataFrame, costs: Costs, key: str) -> DataFrame:
     parts = in_parts(turns, SEARCH_STEPS, key)
     bounded = _from_start_to_end(_diagnosed(parts.where("is_whole"), F.array().cast("array<int>")))
-    split = parts.where(~F.col("is_whole"))
-    if not split.isEmpty():
-        split = _diagnosed(_with_repeats(materialize(split)), F.col("repeats")).drop("repeats")
+    split, split_parts = materialize_and_count(parts.where(~F.col("is_whole")))
+    if split_parts:
+        split = _diagnosed(_with_repeats(split), F.col("repeats")).drop("repeats")
         split = materialize(split.repartition(costly_step_width(split)))
         step = _solver(partial(_part_summary, costs=costs), STEP)("rows", "is_last")
         crossings = _crossings(split.withColumn("step", step))
