@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators import audits
+from termlens.operators.counts import lyric_counts
+from termlens.operators.credit_fit import credit_fits
 from termlens.operators.credits import artist_sets, attribute, mentions, with_artist_count
+from termlens.operators.ranking import without_stop_terms
 from termlens.plans import tables
 from termlens.queries import sql
-from termlens.queries.inputs import read_links
+from termlens.queries.inputs import analyse, read_links, read_lyrics
+from termlens.settings import WORDS_ONLY
 from termlens.sources.datasets import Dataset
 from termlens.sources.store import Store
 
@@ -99,3 +103,32 @@ CREDIT_COVERAGE_SQL = f"""
     FULL JOIN (SELECT lyricid, count(*) AS records FROM credits GROUP BY ALL) USING (lyricid)
     LEFT JOIN ({ARTIST_SETS_SQL}) AS sets USING (lyricid)
     WHERE lyricid IS NOT NULL"""
+
+
+def credit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How like its artist's other lyrics each credited lyric is, by its non-stop words.
+
+    A low fit points to a wrong credit that distorts a profile, and a high one to a typical lyric.
+    """
+    counts = lyric_counts(read_lyrics(spark, data_dir), WORDS_ONLY.ns)
+    words = without_stop_terms(counts, analyse(spark, data_dir, WORDS_ONLY).stop_terms)
+    return credit_fits(words, read_links(spark, data_dir))
+
+
+CREDIT_FITS_SQL = f"""{sql.ANALYSIS},
+    vectors AS (
+        SELECT artist, lyricid, term, count(*) AS cnt
+        FROM terms ANTI JOIN stop USING (n, term) JOIN links USING (lyricid)
+        WHERE n = 1 GROUP BY ALL),
+    lengths AS (SELECT artist, lyricid, sqrt(sum(cnt * cnt)) AS length FROM vectors GROUP BY ALL),
+    others AS (
+        SELECT artist, own.lyricid, term, sum(cnt) AS elsewhere
+        FROM lengths AS own JOIN vectors USING (artist)
+        WHERE own.lyricid <> vectors.lyricid GROUP BY ALL),
+    projections AS (
+        SELECT artist, lyricid,
+               coalesce(sum(cnt * elsewhere), 0) / sqrt(sum(elsewhere * elsewhere)) AS projection
+        FROM others LEFT JOIN vectors USING (artist, lyricid, term) GROUP BY ALL)
+    SELECT artist, lyricid, count(*) OVER (PARTITION BY artist) - 1 AS other_lyrics,
+           projection / length AS fit
+    FROM lengths LEFT JOIN projections USING (artist, lyricid)"""

@@ -5,6 +5,8 @@ from math import log
 from pytest import approx
 
 from termlens.operators import lookups, phrases, vocabulary, weighting
+from termlens.operators.concordance import concordance
+from termlens.operators.credit_fit import credit_fits
 from tests.support import frame, links_frame, rows_of
 
 COUNTS = "artist string, n int, term string, cnt bigint"
@@ -89,3 +91,33 @@ def test_causes_of_missed_lookups(spark):
         ("bób", 2, "non_ascii", "bb"),
         ("zed", 1, "unknown", None),
     ]
+
+
+def test_concordance_with_overlaps_row_ends_and_repeated_rows(spark):
+    texts = [("0", "La, la\n42 LA! one two 'Three"), ("0", "la la"), ("0", "la la"), ("1", "la la")]
+    listed = frame(spark, "artist string, term string", [("ann", "la la"), ("ann", "three")] * 2)
+    links = links_frame(spark, [["ann"], ["bo"]])
+    quotes = concordance(frame(spark, "lyrics", texts), links, listed, (1, 2), context=2)
+    assert rows_of(quotes) == [
+        ("ann", 1, "three", "0", 6, "one two", "'Three", ""),
+        ("ann", 2, "la la", "0", 1, "", "La, la", "LA! one"),
+        ("ann", 2, "la la", "0", 1, "", "la la", ""),
+        ("ann", 2, "la la", "0", 1, "", "la la", ""),
+        ("ann", 2, "la la", "0", 2, "La,", "la LA!", "one two"),
+    ]
+
+
+def test_a_lyric_never_vouches_for_its_own_credit(spark):
+    """Lyric 3 is so large that doubles could not take it out of Cy's work again."""
+    words = [{"a": 3, "b": 4}, {"a": 1}, {"c": 2}, {"a": 10**12, "c": 10**12}, {}]
+    rows = [(str(n), *entry) for n, counts in enumerate(words) for entry in counts.items()]
+    links = links_frame(spark, [["ann", "bo"], ["ann", "cy"], ["ann"], ["cy"], ["bo"]])
+    counts = frame(spark, "lyricid string, term string, cnt bigint", rows)
+    assert rows_of(credit_fits(counts, links)) == [
+        ("ann", "0", 2, approx(3 / 5 / 5**0.5)),
+        ("ann", "1", 2, approx(3 / 29**0.5)),
+        ("ann", "2", 2, 0),
+        ("bo", "0", 0, None),
+        ("cy", "1", 1, approx(0.5**0.5)),
+        ("cy", "3", 1, approx(0.5**0.5)),
+    ]

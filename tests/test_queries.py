@@ -52,6 +52,7 @@ CASES = [
     (credits.attribute_lyrics, credits.ATTRIBUTED_RECORDS_SQL),
     (credits.attributed_lyrics, credits.ATTRIBUTED_TEXTS_SQL),
     (credits.credit_coverage, credits.CREDIT_COVERAGE_SQL),
+    (credits.credit_fit, credits.CREDIT_FITS_SQL),
     (scores.artist_term_counts, scores.COUNTS_SQL),
     (scores.drop_trivial_terms, scores.NONTRIVIAL_COUNTS_SQL),
     (scores.join_corpus_totals, scores.COUNTS_AND_TOTALS_SQL),
@@ -122,6 +123,7 @@ def test_query_matches_its_sql(spark, small_dir, small_db, query, statement):
 
 
 LARGE_PLAN_QUERIES = [
+    credits.credit_fit,
     profiles.upsert_artist_terms,
     rankings.source_top_terms,
     scores.artist_term_scores,
