@@ -27,8 +27,10 @@ from termlens.sources.store import Store, Table
 
 THEMES = 20
 WORDS_PER_THEME = 10
-# The passes over all texts, and how often a text's mix is refined in each.
-STEPS, MIX_STEPS = 12, 16
+# Passes over all texts go on until one adds at most this share to the likelihood gained so far.
+SETTLED_SHARE = 0.02
+# How often a text's mix is refined in each pass.
+MIX_STEPS = 16
 # Texts are fitted in blocks of about this many different words in all.
 BLOCK_ROWS = 50_000
 # Every word counts this much towards every theme, so that none is ever ruled out.
@@ -43,7 +45,10 @@ def _summed(k: int) -> Column:
 
 
 def _explained(bags: DataFrame, model: DataFrame, sizes: Sequence[float], by: str) -> DataFrame:
-    """The ``mass`` of occurrences that each theme explains, per block and ``text`` or ``term``."""
+    """The ``mass`` of occurrences that each theme explains, per block and ``text`` or ``term``.
+
+    Their ``fit`` is their log likelihood, up to a constant.
+    """
 
     def explain(block: pa.Table) -> pa.Table:
         def grouped(column: str) -> tuple[pa.Array, np.ndarray]:
@@ -61,11 +66,12 @@ def _explained(bags: DataFrame, model: DataFrame, sizes: Sequence[float], by: st
         keys, group = grouped(by)
         explained = sums(group, parts * (counts / parts.sum(axis=0))).T.ravel()
         starts = np.arange(0, explained.size + 1, len(sizes), dtype=np.int32)
-        return pa.table({by: keys, "mass": pa.ListArray.from_arrays(starts, explained)})
+        fit = np.bincount(group, counts * np.log(parts.sum(axis=0)))
+        return pa.table({by: keys, "mass": pa.ListArray.from_arrays(starts, explained), "fit": fit})
 
-    kind = bags.schema[by].dataType.simpleString()
+    schema = f"{by} {bags.schema[by].dataType.simpleString()}, mass array<double>, fit double"
     blocks = bags.join(model, "term").repartition(costly_step_width(bags), "block")
-    return blocks.groupBy("block").applyInArrow(explain, f"{by} {kind}, mass array<double>")
+    return blocks.groupBy("block").applyInArrow(explain, schema)
 
 
 def _fit(bags: DataFrame, k: int) -> tuple[DataFrame, list[float]]:
@@ -74,10 +80,12 @@ def _fit(bags: DataFrame, k: int) -> tuple[DataFrame, list[float]]:
     totals = bags.groupBy("term").agg(F.sum("cnt").alias("total"))
     start = totals.select("term", F.array(*(F.col("total") * each for each in luck)).alias("mass"))
     model, measured = materialize_and_measure(start, sizes=_summed(k))
-    for _ in range(STEPS):
-        learned = _explained(bags, model, measured["sizes"], "term").groupBy("term").agg(_summed(k))
-        spent = model
-        model, measured = materialize_and_measure(learned, sizes=_summed(k))
+    fits = []
+    while len(fits) < 2 or fits[-1] - fits[-2] > SETTLED_SHARE * (fits[-1] - fits[0]):
+        explained = _explained(bags, model, measured["sizes"], "term").groupBy("term")
+        spent, learned = model, explained.agg(_summed(k), F.sum("fit").alias("fit"))
+        model, measured = materialize_and_measure(learned, sizes=_summed(k), fit=F.sum("fit"))
+        fits.append(measured["fit"])
         release(spent)
     return model, measured["sizes"]
 
