@@ -5,18 +5,22 @@ The vectors factorize the matrix of smoothed pointwise mutual information (Levy
 takes only joins and sums, and no process ever holds the vocabulary.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.groups import number_rows, top_rows
+from termlens.operators import neighbours
 from termlens.operators.terms import token_windows, window_columns
-from termlens.sources.scratch import materialize, materialize_and_measure, release
-from termlens.sources.sizes import costly_step_width
+from termlens.sources.scratch import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    release,
+)
 from termlens.sources.store import Table
 
 # At most 64: a word's random start vector is read from the bits of one hash.
@@ -30,10 +34,8 @@ POWER_STEPS = 2
 # compares each with about this many words on either side.
 BUCKET_WORDS = 1024
 HASH_TABLES, PLANES = 8, 62
-# Tables are added until the search finds this share of the true neighbours of so many probe words.
-TARGET_RECALL, PROBE_WORDS = 0.95, 2000
-# Cosines this close together are a tie.
-TIE = 1e-9
+# Its recall is measured on this many words.
+PROBE_WORDS = 2000
 SEED = 1
 
 PAIRS = "word string, neighbour string, cosine double"
@@ -104,106 +106,97 @@ def word_vectors(pmi: DataFrame) -> DataFrame:
     return vectors.withColumn("vector", _times(axes * scales))
 
 
-def _buckets(vectors: DataFrame, seed: int) -> DataFrame:
-    """Every word once per hash table, in a ``bucket`` of words on the same sides of random planes.
+def _points(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, DIMENSIONS)
 
-    Buckets are runs of the sorted codes, so the more crowded a region, the more planes divide it.
-    """
-    planes = np.random.default_rng(seed).normal(size=(DIMENSIONS, HASH_TABLES * PLANES))
-
-    @F.arrow_udf("array<bigint>")
-    def codes(points: pa.Array) -> pa.Array:
-        sides = points.flatten().to_numpy().reshape(-1, DIMENSIONS) @ planes > 0
-        packed = sides.reshape(-1, PLANES) @ (1 << np.arange(PLANES))
-        starts = np.arange(0, packed.size + 1, HASH_TABLES, dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, packed)
 
-    coded = vectors.select("word", F.posexplode(codes("vector")).alias("table", "code"))
-    run = F.floor((F.col("place") - 1) / (2 * BUCKET_WORDS))
-    placed = number_rows(materialize(coded), ["table"], ["code", "word"]).join(vectors, "word")
-    bucketed = placed.select("word", "vector", F.xxhash64("table", run).alias("bucket"))
-    return bucketed.repartition(costly_step_width(bucketed), "bucket")
+def _dot(left: str, right: str) -> Column:
+    return sum(F.get(left, axis) * F.get(right, axis) for axis in range(DIMENSIONS))
 
 
-def _tile_pairs(vectors: DataFrame, words: int) -> DataFrame:
-    """A ``bucket`` for every two tiles of the vocabulary, so that all words meet."""
-    tiles = max(math.ceil(words / BUCKET_WORDS), 1)
-    tile = F.pmod(F.xxhash64("word"), F.lit(tiles))
-    facing = vectors.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    bucket = F.least(tile, "facing") * tiles + F.greatest(tile, "facing")
-    bucketed = facing.select("word", "vector", bucket.alias("bucket"))
-    return bucketed.repartition(costly_step_width(bucketed), "bucket")
-
-
-def _directions(rows: pa.Table) -> np.ndarray:
-    points = rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
-
-
-def _closest(words: pa.Table, others: pa.Table, cosines: np.ndarray, k: int) -> pa.Table:
-    """The pairs with the ``k`` largest cosines of every row."""
-    rows = np.repeat(np.arange(len(cosines)), k)
-    best = np.argpartition(cosines, -k, axis=1)[:, others.num_rows - k :].ravel()
-    columns = [words["word"].take(rows), others["word"].take(best), cosines[rows, best]]
-    return pa.table(columns, names=["word", "neighbour", "cosine"])
+def _directions(vectors: DataFrame) -> DataFrame:
+    """The vectors at length 1. One of length 0 stays so."""
+    length = F.greatest(F.sqrt(_dot("vector", "vector")), F.lit(1e-300))
+    scaled = F.transform("vector", lambda value: value / F.col("length"))
+    return vectors.withColumn("length", length).select("word", scaled.alias("vector"))
 
 
 def _search(bucketed: DataFrame, k: int) -> DataFrame:
     """Each word's ``k`` nearest words in each of its buckets."""
 
     def search(bucket: pa.Table) -> pa.Table:
-        points = _directions(bucket)
-        cosines = points @ points.T.copy()
-        np.fill_diagonal(cosines, -np.inf)
-        return _closest(bucket, bucket, cosines, min(k, bucket.num_rows - 1))
+        points = _points(bucket["vector"])
+        return neighbours.closest_within(bucket.select(["word"]), points @ points.T.copy(), k)
 
     return bucketed.groupBy("bucket").applyInArrow(search, PAIRS)
 
 
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    distinct = pairs.groupBy("word", "neighbour").agg(F.max("cosine").alias("cosine"))
-    nearest = top_rows(distinct, ["word"], [F.desc("cosine"), "neighbour"], k)
-    return nearest.select("word", "rnk", "neighbour", "cosine")
-
+def _hashed_search(directions: DataFrame, words: int, k: int, seed: int) -> DataFrame:
+    """Search buckets of words on the same sides of random planes, once for every hash table."""
+    planes = np.random.default_rng(seed).normal(size=(DIMENSIONS, HASH_TABLES * PLANES))
 
-def _probe_bars(vectors: DataFrame, k: int) -> DataFrame:
-    """For the words with the smallest hashes, the ``bar`` that their ``due`` neighbours reach.
+    @F.arrow_udf("array<bigint>")
+    def codes(vectors: pa.Array) -> pa.Array:
+        packed = (_points(vectors) @ planes > 0).reshape(-1, PLANES) @ (1 << np.arange(PLANES))
+        starts = np.arange(0, packed.size + 1, HASH_TABLES, dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, packed)
 
-    They are compared with every word, a block at a time.
-    """
-    probes = vectors.orderBy(F.xxhash64("word", F.lit(SEED)), "word").limit(PROBE_WORDS).toArrow()
-    names, points = probes.select(["word"]), _directions(probes)
+    coded = directions.select("word", F.posexplode(codes("vector")).alias("table", "code"))
+    return _search(neighbours.in_runs(directions, coded, "word", words, 2 * BUCKET_WORDS), k)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 2 * BUCKET_WORDS):
-                block = pa.table(batch.slice(first, 2 * BUCKET_WORDS))
-                cosines = points @ _directions(block).T
-                yield from _closest(names, block, cosines, min(k + 1, block.num_rows)).to_batches()
 
-    true = _ranked(vectors.mapInArrow(compare, PAIRS).where("word != neighbour"), k)
-    return true.groupBy("word").agg((F.min("cosine") - TIE).alias("bar"), F.count("*").alias("due"))
+def _second_neighbours(nearest: DataFrame, directions: DataFrame) -> DataFrame:
+    """Pair each word with the neighbours of the words that it lists or that list it."""
+    steps = nearest.select("word", "neighbour")
+    adjacent = steps.union(steps.select("neighbour", "word")).toDF("word", "via")
+    onward = steps.toDF("via", "neighbour").join(directions.toDF("neighbour", "other"), "neighbour")
+    met = adjacent.join(directions, "word").join(onward, "via").where("word != neighbour")
+    return met.select("word", "neighbour", _dot("vector", "other").alias("cosine"))
 
 
-def nearest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """Approximately each word's ``k`` nearest words, with their true ``cosine``.
+def _probes(directions: DataFrame, k: int) -> neighbours.Probes:
+    """The words with the smallest hashes, compared with every word, a block at a time."""
+    chosen = directions.orderBy(F.xxhash64("word", F.lit(SEED)), "word").limit(PROBE_WORDS)
+    chosen = chosen.toArrow()
+    names, points = chosen.select(["word"]), _points(chosen["vector"])
 
-    Hash tables are added until the recall, measured on probe words against brute force, reaches
-    ``TARGET_RECALL``. If that would take as many comparisons as a word has others, all words are
-    compared instead, and the result is exact.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 2 * BUCKET_WORDS):
+                block = batch.slice(first, 2 * BUCKET_WORDS)
+                cosines, most = points @ _points(block["vector"]).T, min(k + 1, block.num_rows)
+                yield from neighbours.closest(names, block["word"], cosines, most).to_batches()
+
+    pairs = directions.mapInArrow(compare, PAIRS).where("word != neighbour")
+    return neighbours.Probes(neighbours.best(pairs, "word", k), "word")
+
+
+def nearest_words(
+    vectors: DataFrame,
+    k: int = 5,
+    *,
+    exact: bool = False,
+    recall: float = neighbours.TARGET_RECALL,
+) -> DataFrame:
+    """Each word's ``k`` nearest words, with their true ``cosine``.
+
+    At every size, hash tables and the neighbours of neighbours are tried in turn until a share of
+    ``recall`` of the probes' true neighbours is found. Only ``exact`` compares all words, by work
+    that is quadratic but spread over bounded tasks.
     """
-    words = vectors.count()
-    passes = words // (HASH_TABLES * 2 * BUCKET_WORDS)
-    if passes:
-        bars, measured = materialize_and_measure(_probe_bars(vectors, k), due=F.sum("due"))
-        nearest = vectors.sparkSession.createDataFrame([], PAIRS).limit(0)
-        for seed in range(SEED, SEED + passes):
-            found = _search(_buckets(vectors, seed), k).union(nearest.drop("rnk"))
-            spent, nearest = nearest, materialize(_ranked(found, k))
-            release(spent)
-            hits = nearest.join(F.broadcast(bars), "word").where("cosine >= bar").count()
-            if hits >= TARGET_RECALL * measured["due"]:
-                release(bars)
-                return nearest
-        release(bars, nearest)
-    return _ranked(_search(_tile_pairs(vectors, words), k), k)
+    if not 0 <= recall <= 1:
+        raise ValueError("recall must lie between 0 and 1")
+    directions, words = materialize_and_count(_directions(vectors))
+    if exact:
+        tiled = neighbours.in_tile_pairs(directions, "word", words, 2 * BUCKET_WORDS)
+        return neighbours.best(_search(tiled, k), "word", k)
+    probes, tries = _probes(directions, k), 0
+    nearest = materialize(neighbours.best(_hashed_search(directions, words, k, SEED), "word", k))
+    while probes.recall(nearest) < recall:
+        tries += 1
+        if tries % 2:
+            found = _hashed_search(directions, words, k, SEED + tries)
+        else:
+            found = _second_neighbours(nearest, directions)
+        nearest = neighbours.improved(nearest, found, "word", k)
+    return nearest

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from termlens.models import authorship, embeddings, styles, themes
+from termlens.operators import neighbours
 from termlens.operators.pagerank import ConvergenceError
 from termlens.operators.similarity import unit_vectors
 from termlens.plans.tables import STOP_TERMS
@@ -164,17 +165,31 @@ def test_hashed_buckets_find_most_true_nearest_words(spark, monkeypatch):
     assert sum(row.cosine >= fifth[int(row.word)] - 1e-9 for row in found) > 0.9 * 5 * len(points)
 
 
-@pytest.mark.parametrize(("words", "axes"), [(3000, 9), (700, 32)])
-def test_recall_holds_for_many_buckets_of_unclustered_words(spark, monkeypatch, words, axes):
+@pytest.mark.parametrize(
+    ("words", "axes", "exact"), [(3000, 9, False), (700, 32, False), (300, 32, True)]
+)
+def test_recall_holds_for_many_buckets_of_unclustered_words(spark, monkeypatch, words, axes, exact):
     monkeypatch.setattr(embeddings, "BUCKET_WORDS", 20)
+    monkeypatch.delattr(neighbours, "in_runs" if exact else "in_tile_pairs")
     points = np.zeros((words, embeddings.DIMENSIONS))
     points[:, :axes] = np.random.default_rng(4).normal(size=(words, axes))
     rows = [(str(n), point.tolist()) for n, point in enumerate(points)]
-    found = embeddings.nearest_words(frame(spark, embeddings.WORD_VECTORS.schema, rows)).collect()
+    vectors = frame(spark, embeddings.WORD_VECTORS.schema, rows)
+    found = embeddings.nearest_words(vectors, exact=exact).collect()
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     true = np.argsort(points @ points.T, axis=1)[:, -6:-1]
     assert len({(row.word, row.neighbour) for row in found}) == len(found) == 5 * words
-    assert np.mean([int(row.neighbour) in true[int(row.word)] for row in found]) > 0.93
+    recall = np.mean([int(row.neighbour) in true[int(row.word)] for row in found])
+    assert recall == 1 if exact else recall > 0.93
+
+
+@pytest.mark.parametrize("words", [0, 1, 3])
+def test_fewer_words_than_neighbours_and_a_vector_of_zeros(spark, words):
+    rows = [(str(n), [float(n)] * embeddings.DIMENSIONS) for n in range(words)]
+    found = embeddings.nearest_words(frame(spark, embeddings.WORD_VECTORS.schema, rows))
+    cosines = {(int(row.word), int(row.neighbour)): row.cosine for row in found.collect()}
+    expected = {(a, b): float(a * b > 0) for a in range(words) for b in range(words) if a != b}
+    assert cosines == pytest.approx(expected)
 
 
 def test_words_of_the_catalogue_are_near_words_of_their_own_script(spark, medium_dir, medium_db):
