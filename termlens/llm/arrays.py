@@ -12,6 +12,8 @@ import xxhash
 SLICE_BYTES = 1024**2
 # What a row counts towards a slice beyond its text.
 ROW_BYTES = 256
+# An odd number near 2 ** 64 divided by the golden ratio, for multiplicative hashing.
+MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -101,6 +103,21 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.append(values[:1], values[1:][values[1:] != values[:-1]])
 
 
+def factorized(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every unsigned 64-bit value among the different ones, and those.
+
+    Nearly all places come from one sparse hash table, and only those that collide are searched.
+    """
+    different = distinct(values)
+    shift = 64 - (8 * len(different)).bit_length()
+    table = np.empty(2 ** (64 - shift), np.int32)
+    table[(different * MULTIPLIER >> shift).view(np.intp)] = np.arange(len(different))
+    places = table.take((values * MULTIPLIER >> shift).view(np.intp))
+    collided = np.flatnonzero(different.take(places) != values)
+    places[collided] = np.searchsorted(different, values[collided])
+    return places, different
+
+
 def sorted_sets(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of each of consecutive runs, in ascending order, and their numbers."""
     values, bounds = values.copy(), offsets(lengths)

@@ -135,7 +135,7 @@ def _entries(counts: np.ndarray) -> np.ndarray:
 
 
 def slots_of(contexts: np.ndarray, followers: pa.ListArray) -> Slots:
-    """The slots of distinct contexts: at most two for each follower."""
+    """The slots of distinct contexts: one each, and one for every high half of a follower."""
     keys, entries, uses = [np.empty(0, np.int64)], [], []
     for first in range(0, len(contexts), PAGE_CONTEXTS):
         page = slice(first, first + PAGE_CONTEXTS)
@@ -158,12 +158,9 @@ def missing_contexts(grams: np.ndarray, orders: Sequence[int], slots: Slots) ->
     return contexts[slots.keys.get_indexer(_first_keys(contexts)) < 0]
 
 
-def predictions(
-    grams: np.ndarray, orders: Sequence[int], common: Slots, rare: Slots
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each gram's two entries from every predictor, and how many know its context well."""
-    entries = np.empty((len(grams), len(orders), 2), np.int32)
-    trusted = np.zeros(len(grams), np.uint8)
+def predictions(grams: np.ndarray, orders: Sequence[int], common: Slots, rare: Slots) -> np.ndarray:
+    """A row for each gram: every predictor's two entries, 0, and how many know its context well."""
+    table = np.zeros((2 * len(orders) + 2, len(grams)), np.int32)
     for predictor, order in enumerate(orders):
         keys, values = map(np.ravel, _halves(_contexts(grams, order), last_bytes(grams)))
         rows = common.keys.get_indexer(keys)
@@ -171,6 +168,6 @@ def predictions(
         rest = np.flatnonzero(rows < 0)
         rows = rare.keys.get_indexer(keys[rest])
         found[rest], is_trusted[rest] = rare.entries[rows, values[rest]], rare.is_trusted[rows]
-        entries[:, predictor] = found.reshape(2, -1).T
-        trusted += is_trusted[: len(grams)]
-    return entries.reshape(len(grams), -1), trusted
+        table[2 * predictor : 2 * predictor + 2] = found.reshape(2, -1)
+        table[-1] += is_trusted[: len(grams)]
+    return table.T

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -23,13 +22,13 @@ from pyspark.sql import functions as F
 from termlens.llm import arrays, byte_contexts, match_models, mixer
 from termlens.llm.byte_contexts import HISTORY, ORDER_SHIFT, Slots
 from termlens.llm.mixer import DEFAULT_LEARNING, Learning
-from termlens.sources.scratch import materialize
+from termlens.operators.joins import lookup_table
+from termlens.sources.scratch import materialize, release
 
-# Each counting predictor's order in bytes, from short to long, and the log2 of how many followers
-# of its contexts are broadcast, at up to 146 bytes each. That number decides how much is joined,
-# and has no effect on any score.
+# Each counting predictor's order in bytes, from short to long, and the log2 of how many of its
+# slots are broadcast, at 73 bytes each. That decides how much is joined, and changes no score.
 Contexts = tuple[tuple[int, int], ...]
-CONTEXTS: Contexts = ((1, 13), (3, 17), (5, 18))
+CONTEXTS: Contexts = ((1, 13), (3, 17), (5, 19))
 # Contexts are ranked for the broadcast in bands, whose uses differ by this factor.
 BAND_RATIO = 1.1
 # A batch has about this much text, and a task about this many batches.
@@ -68,7 +67,8 @@ def _slots(counts: pa.Table) -> Slots:
 def _common_slots(counts: DataFrame, contexts: Contexts) -> Slots:
     """The slots of each order's most used contexts, as many bands of them as there is room for."""
     order, band = F.shiftright("context", ORDER_SHIFT), F.floor(F.log(BAND_RATIO, "uses"))
-    bands = counts.groupBy(order, band).agg(F.sum(F.size("followers"))).collect()
+    highs = F.array_distinct(F.transform("followers", lambda follower: follower.bitwiseAND(0xF0)))
+    bands = counts.groupBy(order, band).agg(F.sum(1 + F.size(highs))).collect()
     room, lowest = {length: 2**bits for length, bits in contexts}, {}
     for length, level, size in sorted(bands, reverse=True):
         room[length] -= size
@@ -80,6 +80,28 @@ def _common_slots(counts: DataFrame, contexts: Contexts) -> Slots:
     return _slots(counts.where(is_common).select("context", "followers").toArrow())
 
 
+def _repeated_passages(texts: DataFrame) -> DataFrame:
+    """Count passages by their digests, then spell the repeated ones out from one holder each."""
+    texts, key = texts.withColumn("holder", F.xxhash64("text")), ["context", "digest"]
+    schema = "context bigint, digest bigint, holder bigint, passage binary"
+    repeated = materialize(
+        texts.mapInArrow(match_models.list_passages, schema)
+        .groupBy(*key)
+        .agg(F.count("*").alias("uses"), F.min("holder").alias("holder"))
+        .where(F.col("uses") > 1)
+    )
+    holders = lookup_table(repeated.select("holder").distinct())
+    spelled = texts.join(holders, "holder", "left_semi").distinct()
+    passages = materialize(
+        spelled.mapInArrow(match_models.list_passages, schema)
+        .join(repeated.hint("merge"), [*key, "holder"])
+        .groupBy("context")
+        .agg(F.max(F.struct("uses", "passage"))["passage"].alias("passage"))
+    )
+    release(repeated)
+    return passages
+
+
 def fit_predictors(
     docs: DataFrame, contexts: Contexts = CONTEXTS, *, text: str = "text"
 ) -> Predictors:
@@ -101,16 +123,8 @@ def fit_predictors(
             F.sum("uses").alias("uses"),
         )
     )
-    passages = materialize(
-        texts.mapInArrow(match_models.list_passages, "context bigint, passage binary")
-        .groupBy("context", "passage")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("context")
-        .agg(F.max(F.struct("count", "passage"))["passage"].alias("passage"))
-    )
     common = docs.sparkSession.sparkContext.broadcast(_common_slots(counts, contexts))
-    return Predictors(orders, counts, common, passages)
+    return Predictors(orders, counts, common, _repeated_passages(texts))
 
 
 def first_weights(counting: int) -> np.ndarray:
@@ -124,7 +138,7 @@ def first_weights(counting: int) -> np.ndarray:
         weights[longest + 1 :, trusted] = UNTRUSTED_WEIGHT
         weights[longest, trusted] = LONGEST_WEIGHT
         weights[max(longest - 1, 0), trusted] += 1 - LONGEST_WEIGHT
-    return np.vstack([np.kron(weights, COUNTED_SHARES), np.tile(REPEAT_WEIGHTS, (2, counting + 1))])
+    return np.vstack([np.kron(weights, COUNTED_SHARES), np.tile(REPEAT_WEIGHTS, counting + 1)])
 
 
 def _wanted(batch: pa.Table, orders: tuple[int, ...], common: Slots) -> pa.Table:
@@ -153,31 +167,28 @@ class _Evidence:
         contexts, cells, lengths = passages["context"].to_numpy(), [], []
         known = match_models.KnownPassages(contexts, passages["passage"].combine_chunks())
         for part in arrays.slices(texts, MATCH_BYTES):
-            read = byte_contexts.read(texts[part])
-            cells.append(np.stack([match_models.repeat_cells(*read), known.cells(*read)]))
-            lengths.append(read[1])
+            grams, sizes = byte_contexts.read(texts[part])
+            cells.append(match_models.surer_cells(grams, sizes, known))
+            lengths.append(sizes)
         self.lengths = np.concatenate(lengths)
-        self._cells = np.hstack([*cells, np.zeros((2, 1), np.int16)])
-        self._gates = (self._cells.max(axis=0, initial=256) // 256 - 1).astype(np.uint8)
+        self._cells = np.concatenate([*cells, np.zeros(1, np.int16)])
 
     def _look_up(self, texts: pa.Array, orders: tuple[int, ...], *slots: Slots) -> None:
-        self._rows, bounds = np.zeros(len(self._gates), np.int32), arrays.offsets(self.lengths)
-        tables = [np.zeros((1, 2 * len(orders)), np.int32)]
+        self._rows, bounds = np.zeros(len(self._cells), np.int32), arrays.offsets(self.lengths)
+        tables = [np.zeros((1, 2 * len(orders) + 2), np.int32)]
         for part in arrays.slices(texts, byte_contexts.LOOKUP_BYTES):
             grams = byte_contexts.shortened(byte_contexts.read(texts[part])[0], max(orders))
-            places, grams = pd.factorize(grams, size_hint=len(grams) // 8)
-            entries, trusted = byte_contexts.predictions(grams, orders, *slots)
-            own = slice(bounds[part.start], bounds[part.stop])
-            self._rows[own] = places + sum(map(len, tables))
-            self._gates[own] += (trusted * len(REPEAT_WEIGHTS)).take(places)
-            tables.append(entries)
-        self._entries = np.concatenate(tables)
+            places, grams = arrays.factorized(grams)
+            self._rows[bounds[part.start] : bounds[part.stop]] = places + sum(map(len, tables))
+            tables.append(byte_contexts.predictions(grams, orders, *slots))
+        self._counted = np.ascontiguousarray(np.concatenate(tables))
 
     def __call__(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counted = self._entries.take(self._rows.take(at), axis=0).T
-        repeats = (match_models.ENTRIES.take(cells.take(at), axis=1) for cells in self._cells)
-        entries = np.empty((len(counted) + 2 * len(self._cells), len(at)), np.int32)
-        return np.concatenate([counted, *repeats], out=entries), self._gates.take(at)
+        entries, cells = self._counted.take(self._rows[at], axis=0).T.copy(), self._cells[at]
+        sureness = np.maximum(match_models.confidences(cells), 1) - 1
+        gates = entries[-1] * len(REPEAT_WEIGHTS) + sureness
+        entries[-2:] = match_models.ENTRIES.take(cells, axis=0).T
+        return entries, gates
 
 
 def _in_batches(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:

@@ -3,7 +3,8 @@
 One learns within the text: it guesses the byte that followed the last use of the seven bytes just
 read. The other learns from the corpus. A hash of those seven bytes cuts all texts into passages,
 and where a passage's hashed context has been followed by one passage more than once, it guesses
-that passage's bytes. Either predictor is the surer, the longer its guesses have been right.
+that passage's bytes. Either is the surer, the longer its guesses have been right, and for each byte
+the surer one speaks to the mixer.
 """
 
 from collections.abc import Iterator
@@ -16,8 +17,6 @@ from termlens.llm import arrays
 from termlens.llm.byte_contexts import HISTORY, last_bytes, read
 
 NO_GUESS = -1
-# An odd number near 2 ** 64 divided by the golden ratio, for multiplicative hashing.
-MULTIPLIER = 0x9E3779B97F4A7C15
 # Passages are this long on average. The corpus predicts at most so many bytes of one.
 PASSAGE_BYTES, PREDICTED_BYTES = 128, 1024
 # The context of a passage is this many times seven bytes.
@@ -33,14 +32,14 @@ def _entry_table() -> np.ndarray:
     """The two entries of every cell. A guess is silent after its first wrong bit."""
     is_wrong = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(int)
     signs = (1 - 2 * is_wrong) * (is_wrong.cumsum(axis=1) == is_wrong)
-    return np.multiply.outer(ODDS, signs).astype(np.int8).view("<i4").reshape(-1, 2).T.copy()
+    return np.multiply.outer(ODDS, signs).astype(np.int8).view("<i4").reshape(-1, 2)
 
 
 ENTRIES = _entry_table()
 
 
 def _hashed(grams: np.ndarray) -> np.ndarray:
-    return (grams & 2 ** (8 * HISTORY) - 1) * MULTIPLIER
+    return (grams & 2 ** (8 * HISTORY) - 1) * arrays.MULTIPLIER
 
 
 def _cells(guesses: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -52,8 +51,13 @@ def _cells(guesses: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> np.nda
     return (guesses != NO_GUESS) * (CONFIDENCES.take(at, mode="clip") << 8 | guesses ^ data)
 
 
+def confidences(cells: np.ndarray) -> np.ndarray:
+    """How sure the guesses were before their bytes were seen."""
+    return cells >> 8
+
+
 def repeat_cells(grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Every byte's column of ``ENTRIES``, for the guesses from earlier in its own text."""
+    """Every byte's row of ``ENTRIES``, for the guesses from earlier in its own text."""
     keyed = _hashed(grams)
     at, hashes = keyed.view("<u4").reshape(-1, 2).T
     at[:] = np.arange(len(grams), dtype=np.uint32)
@@ -83,13 +87,16 @@ def passages(grams: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row with the ``context`` and the predictable bytes of every ``passage``."""
+    """Every ``passage``, with its ``context``, its ``digest`` and its text's ``holder``."""
     for batch in arrays.rebatched(batches, "text"):
         grams, lengths = read(batch["text"])
         contexts, starts, sizes = passages(grams, lengths)
         data = last_bytes(grams).astype(np.uint8).tobytes()
-        cut = [data[start:stop] for start, stop in np.stack([starts, starts + sizes], 1).tolist()]
-        yield pa.record_batch({"context": contexts, "passage": cut})
+        spans = np.stack([starts, starts + sizes], axis=1).tolist()
+        cut = pa.array([data[start:stop] for start, stop in spans])
+        holders = batch["holder"].take(np.searchsorted(lengths.cumsum(), starts, side="right"))
+        columns = [contexts, arrays.hashes(cut).view(np.int64), holders, cut]
+        yield pa.record_batch(columns, names=["context", "digest", "holder", "passage"])
 
 
 class KnownPassages:
@@ -100,7 +107,7 @@ class KnownPassages:
         self._data, self._bounds = arrays.utf8(known)
 
     def cells(self, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Every byte's column of ``ENTRIES``, for the guesses from these passages."""
+        """Every byte's row of ``ENTRIES``, for the guesses from these passages."""
         contexts, starts, sizes = passages(grams, lengths)
         found = self._contexts.get_indexer(contexts)
         starts, sizes, found = (column[found >= 0] for column in (starts, sizes, found))
@@ -109,3 +116,9 @@ class KnownPassages:
         guesses = np.full(len(grams), NO_GUESS, np.int16)
         guesses[arrays.ranges(starts, sizes)] = self._data[arrays.ranges(origins, sizes)]
         return _cells(guesses, last_bytes(grams), lengths)
+
+
+def surer_cells(grams: np.ndarray, lengths: np.ndarray, known: KnownPassages) -> np.ndarray:
+    """Every byte's row of ``ENTRIES`` for the surer guess, which is the corpus's if they tie."""
+    own, corpus = repeat_cells(grams, lengths), known.cells(grams, lengths)
+    return np.where(confidences(own) > confidences(corpus), own, corpus)

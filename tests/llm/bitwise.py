@@ -2,9 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
-from operator import mul
+from operator import itemgetter, mul
 
-from termlens.llm import context_mixing, match_models
+from termlens.llm import arrays, context_mixing, match_models
 from termlens.llm.mixer import DEFAULT_LEARNING
 from tests.llm.corpus import words_of
 
@@ -19,7 +19,7 @@ def padded(text):
 
 def starts_passage(data, at):
     """Whether the seven bytes before a place start a passage there."""
-    hashed = int.from_bytes(data[at - 7 : at], "little") * match_models.MULTIPLIER % 2**64
+    hashed = int.from_bytes(data[at - 7 : at], "little") * arrays.MULTIPLIER % 2**64
     return at == BEFORE or hashed < 2**64 // match_models.PASSAGE_BYTES
 
 
@@ -58,30 +58,31 @@ class BitwiseModel:
         return clipped(round(6 * math.log((seen["1"] + 0.25) / (seen["0"] + 0.25))), 63)
 
     def guesses(self, data):
-        """For every byte, what the two match models expect, each with its confidence."""
+        """For every byte, what the surer match model expects, with its confidence."""
         followers, runs = {}, [0, 0]
         for at in range(BEFORE, len(data)):
             if starts_passage(data, at):
                 coming = iter(self.passages.get(data[at - BEFORE : at], b""))
-            expected = followers.get(data[at - 7 : at]), next(coming, None)
-            yield [
-                (0, 0) if byte is None else (byte, sum(run >= bar for bar in match_models.RUNS))
+            expected = next(coming, None), followers.get(data[at - 7 : at])
+            made = (
+                (byte, sum(run >= bar for bar in match_models.RUNS))
                 for byte, run in zip(expected, runs, strict=True)
-            ]
+                if byte is not None
+            )
+            yield max(made, key=itemgetter(1), default=(0, 0))
             followers[data[at - 7 : at]] = data[at]
             runs = [(runs[model] + 1) * (expected[model] == data[at]) for model in range(2)]
 
     def evidence(self, data):
         """For every bit: its gate, every predictor's log odds of a 1, and then the bit itself."""
-        for at, guesses in enumerate(self.guesses(data), start=BEFORE):
+        for at, (guess, confidence) in enumerate(self.guesses(data), start=BEFORE):
             contexts, bits = [data[at - order : at] for order in self.orders], f"{data[at]:08b}"
             trusted = sum(self.counts[context, ""].total() >= 128 for context in contexts)
-            gate = 4 * trusted + max(1, *(confidence for _, confidence in guesses)) - 1
+            gate = 4 * trusted + max(confidence - 1, 0)
             for known in range(8):
                 inputs = [self.counted_odds(context, bits[:known]) for context in contexts]
-                for byte, confidence in guesses:
-                    odds = match_models.ODDS[confidence] * f"{byte:08b}".startswith(bits[:known])
-                    inputs.append(odds if f"{byte:08b}"[known] == "1" else -odds)
+                odds = match_models.ODDS[confidence] * f"{guess:08b}".startswith(bits[:known])
+                inputs.append(odds if f"{guess:08b}"[known] == "1" else -odds)
                 yield gate, inputs, int(bits[known])
 
     def bits(self, text, how=DEFAULT_LEARNING):
