@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termlens.operators.groups import number_rows, pairs_reaching, pairs_within, top_rows
 from termlens.operators.joins import hot_key_join, lookup_table, stored_lookup_table
-from termlens.sources.scratch import materialize, materialize_and_measure, release
+from termlens.sources.scratch import materialize
 
 # Cosines are compared with a threshold at this many decimals.
 COSINE_DECIMALS = 9
@@ -26,10 +26,8 @@ BUCKET_ARTISTS = 256
 # Artists are dealt to buckets by this many of their heaviest words.
 LEADING_WORDS = 8
 # And it computes the true cosine of pairs whose heads match this well, relative to the last
-# pair that would make the artist's list.
-SHORTLIST_RATIO = 0.7
-# Neighbours of neighbours are tried until they replace no more than this share of all entries.
-SETTLED_SHARE = 0.02
+# pair that would make the artist's list, but of at most this many for each place on that list.
+SHORTLIST_RATIO, SHORTLIST_PER_PLACE = 0.7, 8
 
 
 def unit_vectors(rows: DataFrame, value: str) -> DataFrame:
@@ -151,50 +149,37 @@ def _bucketed(heads: DataFrame, vectors: DataFrame) -> DataFrame:
     return placed.select(bucket.alias("bucket"), "artist", "weight", "size")
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    return top_rows(candidates, ["artist"], [F.desc("cosine"), "neighbour"], k)
+def _neighbours(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    distinct = pairs.groupBy("artist_a", "artist_b")
+    distinct = distinct.agg(F.bool_or("a_is_shorter").alias("a_is_shorter"))
+    return _both_ways(_cosines(distinct, vectors)).select("artist", "neighbour", "cosine")
 
 
-def _refined(nearest: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Try the neighbours of neighbours until the lists settle (Dong et al., 2011)."""
-    columns = ["artist", "neighbour", "cosine"]
-    while True:
-        steps = nearest.select("artist", "neighbour")
-        adjacent = steps.union(steps.select("neighbour", "artist")).toDF("artist", "via")
-        pairs = (
-            adjacent.join(steps.toDF("via", "other"), "via")
-            .where(F.col("artist") != F.col("other"))
-            .select(F.least("artist", "other"), F.greatest("artist", "other"), F.lit(True))
-            .toDF("artist_a", "artist_b", "a_is_shorter")
-        )
-        tried = _both_ways(_cosines(pairs.distinct(), vectors)).select(*columns, F.lit(True))
-        known = nearest.select(*columns, F.lit(False).alias("is_new"))
-        merged = known.union(tried).groupBy("artist", "neighbour")
-        merged = merged.agg(F.max("cosine").alias("cosine"), F.bool_and("is_new").alias("is_new"))
-        spent = nearest
-        nearest, measured = materialize_and_measure(
-            _best(merged, k), replaced=F.count_if("is_new"), entries=F.count("*")
-        )
-        release(spent)
-        if measured["replaced"] <= SETTLED_SHARE * measured["entries"]:
-            return nearest
+def second_neighbours(nearest: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The neighbours of each artist's neighbours, with their cosines (Dong et al., 2011)."""
+    steps = nearest.select("artist", "neighbour")
+    adjacent = steps.union(steps.select("neighbour", "artist")).toDF("artist", "via")
+    pairs = (
+        adjacent.join(steps.toDF("via", "other"), "via")
+        .where(F.col("artist") != F.col("other"))
+        .select(F.least("artist", "other"), F.greatest("artist", "other"), F.lit(True))
+    )
+    return _neighbours(pairs.toDF("artist_a", "artist_b", "a_is_shorter"), vectors)
 
 
-def nearest_neighbours(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """Approximately the ``k`` nearest other artists of each artist, with their true cosines."""
+def likely_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+    """At least ``k`` artists who share rare words with each artist, if any do, and their cosines.
+
+    This takes linear work, but finds the nearest ones only where few words carry each vector.
+    ``nearest_artists`` starts from it, measures whether that is so, and finds the rest.
+    """
     bucketed = _bucketed(_heads(vectors, APPROXIMATE_TAIL), vectors)
-    matches = _both_ways(materialize(_matches(pairs_within(bucketed, "bucket", "artist"))))
+    matches = _both_ways(_matches(pairs_within(bucketed, "bucket", "artist")))
 
-    best = top_rows(matches, ["artist"], [F.desc("matched"), "neighbour"], k)
+    order = [F.desc("matched"), "neighbour"]
+    best = materialize(top_rows(matches, ["artist"], order, SHORTLIST_PER_PLACE * k))
     bar = (SHORTLIST_RATIO * F.col("matched")).alias("bar")
     bars = materialize(best.where(F.col("rnk") == k).select("artist", bar))
-    shortlist = matches.join(bars, "artist").where(F.col("matched") >= F.col("bar"))
+    shortlist = best.join(bars, "artist").where(F.col("matched") >= F.col("bar"))
     fallback = _fallback_pairs(vectors, bars, k)
-    pairs = (
-        shortlist.select(*fallback.columns)
-        .union(fallback)
-        .groupBy("artist_a", "artist_b")
-        .agg(F.bool_or("a_is_shorter").alias("a_is_shorter"))
-    )
-    nearest = materialize(_best(_both_ways(_cosines(pairs, vectors)), k))
-    return _refined(nearest, vectors, k).select("artist", "rnk", "neighbour", "cosine")
+    return _neighbours(shortlist.select(*fallback.columns).union(fallback), vectors)

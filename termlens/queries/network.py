@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlens.operators import keywords, network, similarity
 from termlens.operators.counts import artist_counts
+from termlens.operators.nearest_artists import nearest_artists
 from termlens.operators.ranking import without_stop_terms
 from termlens.operators.scenes import find_scenes
 from termlens.queries import sql
@@ -97,5 +98,5 @@ SIMILAR_PAIRS_SQL = f"SELECT * FROM ({ALL_COSINES_SQL}) WHERE round(cosine, 9) >
 
 
 def approx_nearest_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five artists with similar distinctive words for every artist."""
-    return similarity.nearest_neighbours(_score_vectors(spark, data_dir))
+    """Five artists with similar distinctive words for every artist, at a measured recall."""
+    return nearest_artists(_score_vectors(spark, data_dir))

@@ -7,7 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from termlens.operators import nearest_artists as search
 from termlens.operators import phrases, similarity, spelling
+from termlens.operators.nearest_artists import nearest_artists
 from termlens.queries import network as queries
 from termlens.sources.scratch import materialize
 from tests.support import frame, plain_counts, rows_of
@@ -57,17 +59,40 @@ def test_dissimilar_artists_who_share_a_head_word_do_not_meet(spark):
     assert similarity.word_meetings(table, similarity.TAIL_PART * 0.3).count() == 3000
 
 
-@pytest.mark.parametrize(("artists", "used", "words"), [(2000, 8, 30), (4000, 12, 60)])
-def test_nearest_neighbours_when_every_word_is_crowded(spark, artists, used, words):
+def _recall_among_crowded_words(spark, artists, used, words, sigma):
     chance = np.random.default_rng(5)
-    points = chance.lognormal(size=(artists, words))
+    points = chance.lognormal(sigma=sigma, size=(artists, words))
     points *= chance.random(points.shape).argsort(axis=1) < used
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(str(artist), str(word), points[artist, word]) for artist, word in np.argwhere(points)]
     table = materialize(frame(spark, "artist string, term string, weight double", rows))
-    fifth = np.partition(points @ points.T, -6, axis=1)[:, -6]
-    found = similarity.nearest_neighbours(table).collect()
-    assert sum(row.cosine >= fifth[int(row.artist)] - 1e-6 for row in found) >= 0.8 * 5 * artists
+    cosines, found = points @ points.T, nearest_artists(table).collect()
+    true = [cosines[int(row.artist), int(row.neighbour)] for row in found]
+    assert np.allclose([row.cosine for row in found], true)
+    fifth = np.partition(cosines, -6, axis=1)[:, -6]
+    return sum(row.cosine >= fifth[int(row.artist)] - 1e-6 for row in found) / (5 * artists)
+
+
+@pytest.mark.parametrize(
+    ("artists", "used", "words", "sigma"),
+    [
+        (2000, 8, 30, 1),
+        (4000, 12, 60, 1),
+        (2000, 12, 60, 0.25),
+        (6000, 12, 60, 0.25),
+        (3000, 12, 60, 0),
+    ],
+)
+def test_nearest_artists_when_every_word_is_crowded(spark, artists, used, words, sigma):
+    assert _recall_among_crowded_words(spark, artists, used, words, sigma) >= 0.9
+
+
+def test_drawn_buckets_make_up_for_a_poor_start_without_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BUCKET_ARTISTS", 4)
+    monkeypatch.setattr(search, "USEFUL_SHARE", 1)
+    monkeypatch.setattr(search, "COMPARED_ARTISTS", 64)
+    monkeypatch.delattr(search._WholeVectors, "with_all_others")
+    assert 0.9 <= _recall_among_crowded_words(spark, 5000, 8, 30, 0.25) < 1
 
 
 def _recall(nearest, cosines):
@@ -88,9 +113,21 @@ def _recall(nearest, cosines):
     return hits / sum(map(len, listed.values()))
 
 
-def test_nearest_neighbours_when_words_are_split_into_buckets(vectors, monkeypatch):
+def test_nearest_artists_when_words_are_split_into_buckets(vectors, monkeypatch):
     monkeypatch.setattr(similarity, "BUCKET_ARTISTS", 16)
-    assert _recall(similarity.nearest_neighbours(vectors), _all_cosines()) >= 0.8
+    assert _recall(nearest_artists(vectors), _all_cosines()) >= 0.9
+
+
+def test_the_exact_search_misses_nobody_however_bulky(vectors, monkeypatch):
+    for name, value in {"COMPARED_ARTISTS": 20, "COMPARED_WORDS": 7, "PACKED_WORDS": 14}.items():
+        monkeypatch.setattr(search, name, value)
+    assert _recall(nearest_artists(vectors, exact=True), _all_cosines()) == 1
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_artists_without_a_shared_word_have_no_neighbours(vectors, exact):
+    for kept in ("artist IN ('loner', 'plain')", "false"):
+        assert nearest_artists(vectors.where(kept), exact=exact).isEmpty()
 
 
 def test_nearest_artists_in_the_catalogue(spark, medium_dir, medium_db):
