@@ -11,6 +11,7 @@ from termlens.operators.counts import artist_counts, corpus_counts, count_terms,
 from termlens.operators.credits import credit_links
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize
+from termlens.sources.sizes import is_small
 
 
 class Analysis:
@@ -76,7 +77,7 @@ class Analysis:
     @cached_property
     def stop_terms(self) -> DataFrame:
         """The most frequent terms of each length."""
-        return ranking.stop_list(self.totals, self.settings)
+        return materialize(ranking.stop_list(self.totals, self.settings))
 
     @property
     def nontrivial_counts(self) -> DataFrame:
@@ -91,7 +92,8 @@ class Analysis:
     @cached_property
     def lists(self) -> DataFrame:
         """All top lists of every group: by count and by score, with and without stop terms."""
-        k, stored = self.settings.top_k, self._counts_are_stored
+        # Ranking reads the scores twice, which is cheap only while their join needs no shuffle.
+        k, stored = self.settings.top_k, self._counts_are_stored and is_small(self.totals)
         return ranking.top_lists(self.scores, self.stop_terms, k, group=self.group, stored=stored)
 
     @property
