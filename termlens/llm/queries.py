@@ -25,6 +25,7 @@ from termlens.llm.frames import spread, vocabulary_file
 from termlens.llm.odd_sketches import Likeness
 from termlens.session import ARROW_BATCH_SETTING, RECOMMENDED
 from termlens.sources.scratch import materialize
+from termlens.sources.sizes import is_small
 
 NEIGHBOURS = 10
 QUERY_ID_STEP = 100
@@ -102,6 +103,9 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability under models that learned from six sevenths of them."""
     docs = _documents(spark, sf_dir).select("doc_id", _in_fold(7, 2).alias("held_out"), "text")
+    if is_small(docs):
+        # Otherwise every pass over a small table would deal it out to the cores again.
+        docs = materialize(docs)
     model = language_model.fit_language_model(docs.where(~F.col("held_out")))
     figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     return language_model.score_documents(docs, model).select("doc_id", "held_out", *figures)
