@@ -1,9 +1,9 @@
 """The code length of texts under online logistic context mixing (Mahoney, 2005).
 
 A text is predicted bit by bit. Some predictors look the bit up under the last few bytes, in counts
-from the whole training corpus. One expects the text to repeat itself, and one expects it to repeat
-a passage of the corpus. A mixer adds their log odds, with a set of weights gated by how many
-contexts are well known and how sure the repeats are, and an adaptive map refines its output.
+from the whole training corpus. Another expects the text to repeat itself, or a passage of the
+corpus. A mixer adds their log odds, with a set of weights gated by how many contexts are well known
+and how sure the repeat is, and an adaptive map refines its output.
 
 All that is learned from the corpus lies in tables that grow with it. Tasks hold the most common
 contexts. Texts are dealt into batches, and each batch fetches its other contexts once, by a join.
