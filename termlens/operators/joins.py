@@ -28,10 +28,11 @@ Keys = str | Sequence[str] | DataFrame
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize and measure flat rows, and mark them for the cheapest join their size allows.
+    """Materialize and measure rows, and mark them for the cheapest join that their size allows.
 
     They are broadcast if they fit, else hashed partition by partition if those fit. Beyond that,
-    Spark sorts and merges, which spills and so works at any size.
+    Spark sorts and merges, which spills and so works at any size. Their columns must be texts,
+    numbers or arrays of numbers.
     """
     if _needs_no_help(rows):
         return rows
@@ -57,7 +58,9 @@ def _needs_no_help(rows: DataFrame) -> bool:
 
 def _hashed_bytes(rows: DataFrame) -> Column:
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    return F.zeroifnull(F.sum(sum(texts, F.lit(ROW_BYTES + FIELD_BYTES * len(rows.columns)))))
+    lists = (name for name, kind in rows.dtypes if kind.startswith("array"))
+    fields = sum((F.zeroifnull(F.array_size(name)) for name in lists), F.lit(len(rows.columns)))
+    return F.zeroifnull(F.sum(sum(texts, ROW_BYTES + FIELD_BYTES * fields)))
 
 
 def _marked(stored: DataFrame, size: int) -> DataFrame:
