@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from termlens.llm import arrays, byte_contexts, match_models, mixer
 from termlens.llm.byte_contexts import HISTORY, ORDER_SHIFT, Slots
 from termlens.llm.mixer import DEFAULT_LEARNING, Learning
-from termlens.operators.joins import lookup_table
+from termlens.operators.joins import hot_key_join, stored_lookup_table
 from termlens.sources.scratch import materialize, release
 
 # Each counting predictor's order in bytes, from short to long, and the log2 of how many of its
@@ -81,20 +81,25 @@ def _common_slots(counts: DataFrame, contexts: Contexts) -> Slots:
 
 
 def _repeated_passages(texts: DataFrame) -> DataFrame:
-    """Count passages by their digests, then spell the repeated ones out from one holder each."""
-    texts, key = texts.withColumn("holder", F.xxhash64("text")), ["context", "digest"]
-    schema = "context bigint, digest bigint, holder bigint, passage binary"
+    """Count passages by their digests, then spell the repeated ones out from one holder each.
+
+    A holder has no more digests than its own text has passages.
+    """
+    texts = texts.withColumn("holder", F.xxhash64("text"))
     repeated = materialize(
-        texts.mapInArrow(match_models.list_passages, schema)
-        .groupBy(*key)
+        texts.mapInArrow(match_models.list_digests, "digest bigint, holder bigint")
+        .groupBy("digest")
         .agg(F.count("*").alias("uses"), F.min("holder").alias("holder"))
         .where(F.col("uses") > 1)
+        .groupBy("holder")
+        .agg(F.collect_list(F.struct("digest", "uses")).alias("held"))
+        .select("holder", F.col("held.digest").alias("digests"), "held.uses")
     )
-    holders = lookup_table(repeated.select("holder").distinct())
-    spelled = texts.join(holders, "holder", "left_semi").distinct()
+    holders = stored_lookup_table(repeated.select("holder"))
     passages = materialize(
-        spelled.mapInArrow(match_models.list_passages, schema)
-        .join(repeated.hint("merge"), [*key, "holder"])
+        hot_key_join(texts, holders, ["holder"], "left_semi")
+        .join(stored_lookup_table(repeated), "holder")
+        .mapInArrow(match_models.spell_passages, "context bigint, passage binary, uses bigint")
         .groupBy("context")
         .agg(F.max(F.struct("uses", "passage"))["passage"].alias("passage"))
     )

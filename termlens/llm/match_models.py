@@ -86,17 +86,31 @@ def passages(grams: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return (contexts | 2**63).view(np.int64), starts, sizes
 
 
-def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every ``passage``, with its ``context``, its ``digest`` and its text's ``holder``."""
+def _cut(texts: pa.Array) -> pa.RecordBatch:
+    """Every ``passage``, with its ``context``, a ``digest`` of both and the ``row`` of its text."""
+    grams, lengths = read(texts)
+    contexts, starts, sizes = passages(grams, lengths)
+    data = last_bytes(grams).astype(np.uint8).tobytes()
+    cut = pa.array([data[part] for part in map(slice, starts.tolist(), (starts + sizes).tolist())])
+    digests = arrays.hashes(cut).view(np.int64) ^ contexts
+    rows = np.searchsorted(lengths.cumsum(), starts, side="right")
+    return pa.record_batch({"context": contexts, "passage": cut, "digest": digests, "row": rows})
+
+
+def list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``digest`` of every passage in its context, with its text's ``holder``."""
     for batch in arrays.rebatched(batches, "text"):
-        grams, lengths = read(batch["text"])
-        contexts, starts, sizes = passages(grams, lengths)
-        data = last_bytes(grams).astype(np.uint8).tobytes()
-        spans = np.stack([starts, starts + sizes], axis=1).tolist()
-        cut = pa.array([data[start:stop] for start, stop in spans])
-        holders = batch["holder"].take(np.searchsorted(lengths.cumsum(), starts, side="right"))
-        columns = [contexts, arrays.hashes(cut).view(np.int64), holders, cut]
-        yield pa.record_batch(columns, names=["context", "digest", "holder", "passage"])
+        cut = _cut(batch["text"])
+        yield pa.record_batch({"digest": cut["digest"], "holder": batch["holder"].take(cut["row"])})
+
+
+def spell_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``context`` and ``passage`` behind each of a text's ``digests``, with its ``uses``."""
+    for batch in arrays.rebatched(batches, "text"):
+        cut, digests = _cut(batch["text"]), batch["digests"].flatten()
+        _, at, asked = np.intersect1d(cut["digest"], digests, return_indices=True)
+        spelled = cut.select(["context", "passage"]).take(at)
+        yield spelled.append_column("uses", batch["uses"].flatten().take(asked))
 
 
 class KnownPassages:
