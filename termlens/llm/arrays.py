@@ -14,6 +14,8 @@ SLICE_BYTES = 1024**2
 ROW_BYTES = 256
 # An odd number near 2 ** 64 divided by the golden ratio, for multiplicative hashing.
 MULTIPLIER = 0x9E3779B97F4A7C15
+# A hash table for values that mostly repeat has a slot for at most this many.
+VALUES_PER_SLOT = 4
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -103,19 +105,35 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.append(values[:1], values[1:][values[1:] != values[:-1]])
 
 
+def _hash_table(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A table with one value or 0 in each slot, every value's slot, and where that has another."""
+    bits = (len(values) // VALUES_PER_SLOT + 1).bit_length()
+    slots, table = values * MULTIPLIER, np.zeros(2**bits, np.uint64)
+    slots >>= 64 - bits
+    slots = slots.view(np.intp)
+    table[slots] = values
+    return table, slots, np.flatnonzero(table.take(slots, mode="wrap") != values)
+
+
+def thinned(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values in any order, each at least once but without most of its repeats."""
+    table, _, crowded_out = _hash_table(values)
+    zero = np.zeros(int(not values.all()), np.uint64)
+    return np.concatenate([zero, table[table != 0], values[crowded_out]])
+
+
 def factorized(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of every unsigned 64-bit value among the different ones, and those.
 
-    Nearly all places come from one sparse hash table, and only those that collide are searched.
+    Frequent values get their places from one hash table. Only those that it lacks are sorted.
     """
-    different = distinct(values)
-    shift = 64 - (8 * len(different)).bit_length()
-    table = np.empty(2 ** (64 - shift), np.int32)
-    table[(different * MULTIPLIER >> shift).view(np.intp)] = np.arange(len(different))
-    places = table.take((values * MULTIPLIER >> shift).view(np.intp))
-    collided = np.flatnonzero(different.take(places) != values)
-    places[collided] = np.searchsorted(different, values[collided])
-    return places, different
+    table, slots, crowded_out = _hash_table(values)
+    is_used = table != 0
+    is_used[0] |= not values.all()
+    places, held = (is_used.cumsum(dtype=np.int32) - 1).take(slots, mode="wrap"), table[is_used]
+    others, other_places = np.unique(values[crowded_out], return_inverse=True)
+    places[crowded_out] = len(held) + other_places
+    return places, np.concatenate([held, others])
 
 
 def sorted_sets(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

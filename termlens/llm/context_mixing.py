@@ -152,7 +152,7 @@ def _wanted(batch: pa.Table, orders: tuple[int, ...], common: Slots) -> pa.Table
     for part in arrays.slices(texts):
         grams, lengths = byte_contexts.read(texts[part])
         long.append(match_models.passages(grams, lengths)[0])
-        short.append(arrays.distinct(byte_contexts.shortened(grams << 8 >> 8, max(orders))))
+        short.append(arrays.thinned(byte_contexts.shortened(grams << 8 >> 8, max(orders))))
     rare = byte_contexts.missing_contexts(arrays.distinct(np.concatenate(short)), orders, common)
     contexts = arrays.distinct(np.concatenate([rare, *long]))
     return pa.table({"batch": pa.repeat(batch["batch"][0], len(contexts)), "context": contexts})
@@ -189,10 +189,11 @@ class _Evidence:
         self._counted = np.ascontiguousarray(np.concatenate(tables))
 
     def __call__(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        entries, cells = self._counted.take(self._rows[at], axis=0).T.copy(), self._cells[at]
+        rows, cells = (column.take(at, mode="wrap") for column in (self._rows, self._cells))
+        entries = self._counted.take(rows, axis=0, mode="wrap").T.copy()
         sureness = np.maximum(match_models.confidences(cells), 1) - 1
         gates = entries[-1] * len(REPEAT_WEIGHTS) + sureness
-        entries[-2:] = match_models.ENTRIES.take(cells, axis=0).T
+        match_models.ENTRIES.take(cells, axis=1, out=entries[-2:], mode="wrap")
         return entries, gates
 
 

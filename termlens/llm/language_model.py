@@ -26,7 +26,7 @@ from termlens.sources.scratch import materialize, materialize_and_measure
 # also be no longer than this.
 MAX_COMMON_WORDS, MAX_COMMON_BYTES = 2**21, 24
 # Words are counted in this much text at a time before Spark sees them.
-COUNTING_BYTES = 4 * arrays.SLICE_BYTES
+COUNTING_BYTES = 16 * arrays.SLICE_BYTES
 # Every lookup hashes all common words anew, so it takes this much text at a time.
 LOOKUP_BYTES = 8 * arrays.SLICE_BYTES
 
@@ -42,12 +42,13 @@ class LanguageModel:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column(0)
-        for part in arrays.slices(texts, COUNTING_BYTES):
-            found = pc.value_counts(arrays.lowered_words(texts[part])[0])
-            yield pa.record_batch(found.flatten(), names=["token", "uses"])
+    for batch in arrays.rebatched(batches, "text", COUNTING_BYTES):
+        texts = batch["text"]
+        words = [arrays.lowered_words(texts[part])[0] for part in arrays.slices(texts)]
+        found = pc.value_counts(pa.chunked_array(words))
+        yield pa.record_batch(found.flatten(), names=["token", "uses"])
         yield pa.record_batch({"token": pa.array([END], texts.type), "uses": [len(texts)]})
+        pa.default_memory_pool().release_unused()
 
 
 def fit_language_model(
@@ -63,6 +64,7 @@ def fit_language_model(
     """
     counts, measured = materialize_and_measure(
         docs.select(text)
+        .toDF("text")
         .mapInArrow(_count_tokens, "token string, uses bigint")
         .groupBy("token")
         .agg(F.sum("uses").alias("uses")),

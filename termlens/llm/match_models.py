@@ -29,10 +29,10 @@ CONFIDENCES = np.searchsorted(RUNS, np.arange(RUNS[-1] + 1), side="right").astyp
 
 
 def _entry_table() -> np.ndarray:
-    """The two entries of every cell. A guess is silent after its first wrong bit."""
+    """The entries by half and cell. A guess is silent after its first wrong bit."""
     is_wrong = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(int)
     signs = (1 - 2 * is_wrong) * (is_wrong.cumsum(axis=1) == is_wrong)
-    return np.multiply.outer(ODDS, signs).astype(np.int8).view("<i4").reshape(-1, 2)
+    return np.multiply.outer(ODDS, signs).astype(np.int8).view("<i4").reshape(-1, 2).T.copy()
 
 
 ENTRIES = _entry_table()
@@ -57,7 +57,7 @@ def confidences(cells: np.ndarray) -> np.ndarray:
 
 
 def repeat_cells(grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Every byte's row of ``ENTRIES``, for the guesses from earlier in its own text."""
+    """Every byte's cell of ``ENTRIES``, for the guesses from earlier in its own text."""
     keyed = _hashed(grams)
     at, hashes = keyed.view("<u4").reshape(-1, 2).T
     at[:] = np.arange(len(grams), dtype=np.uint32)
@@ -121,7 +121,7 @@ class KnownPassages:
         self._data, self._bounds = arrays.utf8(known)
 
     def cells(self, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Every byte's row of ``ENTRIES``, for the guesses from these passages."""
+        """Every byte's cell of ``ENTRIES``, for the guesses from these passages."""
         contexts, starts, sizes = passages(grams, lengths)
         found = self._contexts.get_indexer(contexts)
         starts, sizes, found = (column[found >= 0] for column in (starts, sizes, found))
@@ -133,6 +133,6 @@ class KnownPassages:
 
 
 def surer_cells(grams: np.ndarray, lengths: np.ndarray, known: KnownPassages) -> np.ndarray:
-    """Every byte's row of ``ENTRIES`` for the surer guess, which is the corpus's if they tie."""
+    """Every byte's cell of ``ENTRIES`` for the surer guess, which is the corpus's if they tie."""
     own, corpus = repeat_cells(grams, lengths), known.cells(grams, lengths)
     return np.where(confidences(own) > confidences(corpus), own, corpus)

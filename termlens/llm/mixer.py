@@ -72,11 +72,12 @@ def _refine(levels: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
 
     A level has been right as often as it has occurred, and wrong as often as its opposite.
     """
-    seen = np.bincount(levels.ravel(), minlength=outcomes.size).astype(float)
-    seen, ratios = seen.reshape(outcomes.shape), outcomes[:, ::-1] / outcomes
+    ratios = outcomes[:, ::-1] / outcomes
     ratios += 1
-    outcomes += seen
-    return np.einsum("tl,tl->t", seen, np.log2(ratios, out=ratios))
+    # The bits of a byte are multiplied, so that they share one logarithm.
+    surprises = ratios.take(levels, mode="wrap").prod(axis=0)
+    np.add.at(outcomes.ravel(), levels.ravel(), 1.0)
+    return np.log2(surprises).reshape(len(outcomes), -1).sum(axis=1)
 
 
 def _group_bits(
