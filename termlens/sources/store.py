@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termlens.sources.filesystem import Folder
-from termlens.sources.scratch import scratch_folder
+from termlens.sources.scratch import materialize, scratch_folder, scratch_scope
 from termlens.sources.sizes import is_small
 
 MANIFESTS = "_manifests"
@@ -184,14 +184,15 @@ class Store:
         return self.read(table)
 
     def replace_split(self, rows: DataFrame, column: str, tables: Mapping[str, Table]) -> None:
-        """Replace several Parquet tables in one pass; ``column`` picks the table of each row.
-
-        Nothing is shuffled, so each file is sorted, but spans all keys.
-        """
+        """Replace several Parquet tables in one pass; ``column`` picks the table of each row."""
         folder = self._new_folder("-".join(table.name for table in tables.values()))
-        order = (name for table in tables.values() for name in table.sort_by)
-        writer = _writer(rows.sortWithinPartitions(column, *order))
-        writer.partitionBy(column).parquet(self.folder.locate(folder))
+        order = [name for table in tables.values() for name in table.sort_by]
+        with scratch_scope():
+            if order and not is_small(rows):
+                # Finding the ranges samples the rows, which must not compute them again.
+                rows = _in_ranges(materialize(rows), [column, *order])
+            writer = _writer(rows.sortWithinPartitions(column, *order))
+            writer.partitionBy(column).parquet(self.folder.locate(folder))
         with self.atomic():
             for value, table in tables.items():
                 part = f"{folder}/{column}={value}"

@@ -2,17 +2,21 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from termlens.operators import joins
 from termlens.operators.changes import latest_groups, latest_rows, upserted
 from termlens.plans import reads, serving, stored_counts, tables
 from termlens.plans.catalogue import Catalogue
+from termlens.plans.ingest import ingest
 from termlens.sources import sizes
 from termlens.sources import store as store_module
+from termlens.sources.jsonl import LYRIC_FEED
 from termlens.sources.store import Store
-from tests.support import counts_of, credit, executed_plan, frame, rows_of, rows_read
+from tests.support import configured, counts_of, credit, executed_plan, frame, rows_of, rows_read
 
 TOTALS = tables.CORPUS_COUNTS
 # Twelve words that lie far apart among the unrelated ones.
@@ -100,6 +104,21 @@ def test_scattered_keys_read_only_their_own_pages(spark, store, tmp_path, monkey
     assert sorted(row.total - 1 for row in found) == sorted(wanted)
 
 
+def test_delivered_texts_are_stored_in_ranges_of_their_ids(spark, store, as_if_large):
+    record = "to_json(named_struct('lyricid', md5(string(id)), 'lyrics', 'la'))"
+    # The broken line is made up for the test.
+    line = f"if(id = 0, 'broken', {record}) AS raw_line"
+    lines = spark.range(0, 2000, 1, 4).selectExpr("'a.jsonl' AS file_name", line)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        texts = ingest(store, lines, LYRIC_FEED)
+    files = texts.withColumn("file", F.input_file_name()).groupBy("file")
+    ranges = rows_of(files.agg(F.min("lyricid"), F.max("lyricid"), F.count("*")).drop("file"))
+    assert len(ranges) > 1
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+    assert sum(size for _, _, size in ranges) == 1999
+    assert rows_of(store.read(tables.BAD_LYRIC_LINES)) == [("a.jsonl", "broken")]
+
+
 def built_with_unrelated_lyrics(spark, count):
     """A whole build of one short song and of lyrics that each have twenty words of their own."""
     word = "translate(md5(string(20 * id + at)), '0123456789', 'ghijklmnop')"
