@@ -89,7 +89,10 @@ class Build:
         """
         scores = self.save_stages(lyrics_path, credits_path)
         lists = top_lists(scores, self.stages.stop_terms(), self.settings.top_k, stored=True)
-        return replace_lists(self.store, lists)
+        with self.store.atomic():
+            stored = replace_lists(self.store, lists)
+            self.stages.mark_current(tables.TOP_TERMS)
+        return stored
 
     def report(self) -> DataFrame:
         """For each stage of this run: whether it was ``reused``, its rows and a control total."""

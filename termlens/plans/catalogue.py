@@ -3,10 +3,11 @@
 An update counts only the texts that it changes, and writes only the rows that change, to change
 tables. Loaded texts are never rewritten: their revisions are a change table too. Credits alone
 change neither totals nor stop terms, so they renew only the artists who gain a lyric, and all that
-they need is read by key.
+they need is read by key. A changed text can move anyone's lists, so all counts are scanned for its
+terms, but only the artists whose lists do move are ranked and written again.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,27 @@ from termlens.operators import updates
 from termlens.operators.counts import artist_counts
 from termlens.operators.joins import stored_lookup_table
 from termlens.operators.ranking import top_lists
-from termlens.operators.scoring import with_scores
+from termlens.operators.relisting import unsettled_artists
+from termlens.operators.scoring import with_totals_and_scores
 from termlens.plans import stored_counts, tables
 from termlens.plans.changes import record
 from termlens.plans.links import add_links, replace_links
-from termlens.plans.serving import current_lists, fold_lists, replace_lists, upsert_lists
+from termlens.plans.serving import (
+    current_lists,
+    fold_lists,
+    replace_lists,
+    replace_lists_of,
+    upsert_lists,
+)
 from termlens.plans.stages import DEPENDENCIES, Stages, current_lyrics, revisions_in_force
 from termlens.settings import DEFAULTS, Settings
-from termlens.sources.scratch import materialize, scratch_scope
+from termlens.sources.scratch import materialize, materialize_and_count, scratch_scope
+from termlens.sources.sizes import is_small
 from termlens.sources.store import Store, Table
 
 COUNT_TABLES = (tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
+# Beyond this share of the artists, ranking everyone is cheaper than a change table.
+RENEWED_SHARE = 0.5
 
 
 def _last_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -63,8 +74,11 @@ class Catalogue:
         return self._stages.artist_scores()
 
     def publish_lists(self) -> DataFrame:
-        """Rank all artists' lists anew. One changed total or stop term can move any of them."""
-        return replace_lists(self.store, self._lists(self._stages.scored_counts()))
+        """Rank all artists' lists anew, and return them as stored."""
+        with self.store.atomic():
+            stored = replace_lists(self.store, self._lists(self._stages.scored_counts()))
+            self._stages.mark_current(tables.TOP_TERMS)
+        return stored
 
     def update(
         self,
@@ -83,16 +97,21 @@ class Catalogue:
         counted = [table for table in COUNT_TABLES if store.has(table)]
         self._stages.require(*counted)
         texts_before, links_before = map(store.version, (tables.REVISIONS, tables.LINKS))
+        was_listed = self._stages.is_current(tables.TOP_TERMS)
         with scratch_scope(), store.atomic():
             old_texts = current_lyrics(store) if counted and lyric_updates is not None else None
             revisions = self._add_revisions(lyric_updates)
             links = self._add_links(credit_updates, delivery)
             if counted and store.version(tables.REVISIONS) != texts_before:
-                self._adjust_counts(counted, old_texts, revisions, links)
-                if store.has(tables.TOP_TERMS):
+                changed = self._adjust_counts(counted, old_texts, revisions, links)
+                if was_listed and not is_small(store.read(tables.ARTIST_COUNTS)):
+                    self._renew_lists(changed)
+                elif store.has(tables.TOP_TERMS):
                     self.publish_lists()
             elif tables.ARTIST_COUNTS in counted and store.version(tables.LINKS) != links_before:
                 self._renew_artists(links)
+            if was_listed:
+                self._stages.mark_current(tables.TOP_TERMS)
 
     def fold(self) -> None:
         """Write every table that updates have changed anew, as one folder without a change table.
@@ -159,12 +178,7 @@ class Catalogue:
         return top_lists(scores, self._stages.stop_terms(), self.settings.top_k, stored=True)
 
     def _scored(self, counts: DataFrame) -> DataFrame:
-        """The scores of a few stored counts, from the totals of just their terms."""
-        totals = materialize(stored_counts.current(self.store, tables.CORPUS_COUNTS, counts))
-        return with_scores(counts, totals, self.settings)
-
-    def _retire_scores(self) -> None:
-        self.store.forget(tables.ARTIST_SCORES, tables.ARTIST_SCORE_CHANGES)
+        return stored_counts.scored(self.store, counts, self.settings)
 
     def _renew_artists(self, added_links: DataFrame) -> None:
         """Count the texts that artists have gained, score those terms, and rank those artists."""
@@ -177,7 +191,7 @@ class Catalogue:
             record(store, tables.ARTIST_SCORE_CHANGES, self._scored(changed))
             self._stages.mark_current(tables.ARTIST_SCORES)
         else:
-            self._retire_scores()
+            stored_counts.retire_scores(store, self.settings)
         if store.has(tables.TOP_TERMS):
             source = tables.ARTIST_SCORES if was_scored else tables.ARTIST_COUNTS
             rows = materialize(stored_counts.current(store, source, changed))
@@ -189,16 +203,43 @@ class Catalogue:
         old_texts: DataFrame,
         revisions: DataFrame,
         added_links: DataFrame | None,
-    ) -> None:
-        changed, ns = materialize(updates.text_changes(old_texts, revisions)), self.settings.ns
+    ) -> dict[Table, DataFrame]:
+        """Count what the changes take out and put in, and return each table's changed rows."""
+        store, ns, rows = self.store, self.settings.ns, {}
+        texts = materialize(updates.text_changes(old_texts, revisions))
+        for table in counted:
+            if table is tables.CORPUS_COUNTS:
+                changes = updates.corpus_count_changes(texts, ns)
+            else:
+                links = store.read(tables.LINKS)
+                changes = updates.artist_count_changes(old_texts, texts, links, added_links, ns)
+            rows[table] = stored_counts.add_differences(store, table, changes)
+            self._stages.mark_current(table)
         if tables.CORPUS_COUNTS in counted:
-            changes = updates.corpus_count_changes(changed, ns)
-            stored_counts.add_differences(self.store, tables.CORPUS_COUNTS, changes)
-            self._stages.mark_current(tables.CORPUS_COUNTS)
-            self._stages.stop_terms()
-        if tables.ARTIST_COUNTS in counted:
-            links = self.store.read(tables.LINKS)
-            changes = updates.artist_count_changes(old_texts, changed, links, added_links, ns)
-            stored_counts.add_differences(self.store, tables.ARTIST_COUNTS, changes)
-            self._stages.mark_current(tables.ARTIST_COUNTS)
-        self._retire_scores()
+            former = store.read_or_empty(tables.STOP_TERMS)
+            moves = updates.stop_list_moves(former, self._stages.stop_terms())
+            rows[tables.STOP_TERMS] = moves.where(F.col("status") != "stayed")
+        stored_counts.retire_scores(store, self.settings)
+        return rows
+
+    def _unsettled(self, changed: Mapping[Table, DataFrame]) -> DataFrame:
+        """The artists with other counts or lists, by one scan of all counts and of all lists."""
+        store, k = self.store, self.settings.top_k
+        recounted, moved = changed[tables.CORPUS_COUNTS], changed[tables.STOP_TERMS]
+        terms = recounted.select("term").union(moved.select("term"))
+        totals = materialize(stored_counts.current(store, tables.CORPUS_COUNTS, terms))
+        counts = self._stages.read(tables.ARTIST_COUNTS)
+        rescored = with_totals_and_scores(counts, totals, self.settings)
+        others = unsettled_artists(rescored, self._stages.stop_terms(), current_lists(store), k)
+        return changed[tables.ARTIST_COUNTS].select("artist").union(others).distinct()
+
+    def _renew_lists(self, changed: Mapping[Table, DataFrame]) -> None:
+        """Rank only the artists whom changed texts have unsettled, unless those are most."""
+        store = self.store
+        artists, unsettled = materialize_and_count(self._unsettled(changed))
+        listed = store.read(tables.TOP_TERMS).agg(F.approx_count_distinct("artist")).first()[0]
+        if unsettled > RENEWED_SHARE * listed:
+            self.publish_lists()
+        else:
+            counts = materialize(stored_counts.current(store, tables.ARTIST_COUNTS, artists))
+            replace_lists_of(store, artists, self._lists(self._scored(counts)))

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 
 from termlens.operators.joins import Keys
 from termlens.plans import stored_counts
-from termlens.plans.tables import ARTIST_SCORES, CORPUS_COUNTS
+from termlens.plans.tables import CORPUS_COUNTS
 from termlens.sources.store import Store
 
 
 def artist_terms(store: Store, artists: Keys) -> DataFrame:
     """The ``cnt`` and ``score`` of all terms of one artist, of several, or of a table's ``artist``.
 
-    Names must be exactly as stored. An unknown one gives no rows.
+    Names must be exactly as stored. An unknown one gives no rows. After a change of texts, the
+    scores are worked out from these artists' counts and the totals of their terms.
     """
-    return stored_counts.current(store, ARTIST_SCORES, artists)
+    return stored_counts.scores_of(store, artists)
 
 
 def term_totals(store: Store, terms: Keys) -> DataFrame:

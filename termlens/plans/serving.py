@@ -1,7 +1,8 @@
 """Jobs that write and read the tables behind the search page.
 
 A job that renews a few artists writes only their lists and profiles, to change tables. Readers take
-each artist's latest ones from there, and all others from the main tables.
+each artist's latest ones from there, and all others from the main tables. A row there that is null
+but for its key says that those lists, or that profile, are gone.
 """
 
 from collections.abc import Sequence
@@ -37,7 +38,7 @@ def current_lists(store: Store, artists: Keys | None = None) -> DataFrame:
     if not store.has(tables.RENEWED_LISTS):
         return lists
     renewed = read_by_key(store, tables.RENEWED_LISTS, artists)
-    return upserted(lists, latest_groups(renewed, LIST_GROUP), LIST_GROUP)
+    return upserted(lists, latest_groups(renewed, LIST_GROUP), LIST_GROUP).dropna(subset="term")
 
 
 def current_profiles(store: Store) -> DataFrame:
@@ -46,7 +47,7 @@ def current_profiles(store: Store) -> DataFrame:
     if not store.has(tables.RENEWED_PROFILES):
         return published
     renewed = latest_rows(store.read(tables.RENEWED_PROFILES), ["artist"])
-    return upserted(published, renewed, ["artist"])
+    return upserted(published, renewed, ["artist"]).dropna(subset=profiles.DEFAULT_LIST.name)
 
 
 def replace_lists(store: Store, lists: DataFrame) -> DataFrame:
@@ -71,7 +72,15 @@ def upsert_lists(store: Store, lists: DataFrame) -> None:
     with scratch_scope(), store.atomic():
         written = record(store, tables.RENEWED_LISTS, lists)
         if store.has(tables.PROFILES):
-            record(store, tables.RENEWED_PROFILES, profiles.profiles(current_lists(store, written)))
+            renewed = profiles.profiles(current_lists(store, written))
+            artists = written.select("artist").distinct()
+            record(store, tables.RENEWED_PROFILES, artists.join(renewed, "artist", "left"))
+
+
+def replace_lists_of(store: Store, artists: Keys, lists: DataFrame) -> None:
+    """Make ``lists`` all that these artists have. One who has none there is no longer served."""
+    former = current_lists(store, artists).select(*LIST_GROUP).distinct()
+    upsert_lists(store, lists.join(former, list(LIST_GROUP), "full"))
 
 
 def rewrite_lists(store: Store, lists: DataFrame, by: Sequence[str]) -> DataFrame:

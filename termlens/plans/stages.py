@@ -24,6 +24,10 @@ DEPENDENCIES = {
     tables.STOP_TERMS: ((tables.CORPUS_COUNTS,), ("stop_k",)),
     tables.ARTIST_COUNTS: ((tables.LYRICS, tables.REVISIONS, tables.LINKS), ("ns",)),
     tables.ARTIST_SCORES: ((tables.CORPUS_COUNTS, tables.ARTIST_COUNTS), ("min_total", "factor")),
+    tables.TOP_TERMS: (
+        (tables.CORPUS_COUNTS, tables.ARTIST_COUNTS, tables.STOP_TERMS, tables.RENEWED_LISTS),
+        ("stop_k", "top_k", "min_total", "factor"),
+    ),
 }
 
 

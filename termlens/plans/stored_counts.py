@@ -4,13 +4,17 @@ An update reads the rows that it touches by key, and writes their new values to
 count of zero there says that the row is gone.
 """
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.changes import latest_rows, upserted
 from termlens.operators.joins import Keys
+from termlens.operators.scoring import with_scores
 from termlens.plans import tables
 from termlens.plans.changes import last_revision, read_by_key, record
+from termlens.settings import Settings
 from termlens.sources.scratch import materialize, release
 from termlens.sources.store import Store, Table
 
@@ -19,6 +23,7 @@ CHANGES = {
     tables.ARTIST_COUNTS: tables.ARTIST_COUNT_CHANGES,
     tables.ARTIST_SCORES: tables.ARTIST_SCORE_CHANGES,
 }
+SCORING_NOTE = "scoring"
 
 
 def _key_and_count(table: Table) -> tuple[list[str], str]:
@@ -40,6 +45,27 @@ def current(store: Store, table: Table, keys: Keys | None = None) -> DataFrame:
     return _under_changes(table, rows, read_by_key(store, CHANGES[table], keys))
 
 
+def scored(store: Store, counts: DataFrame, settings: Settings) -> DataFrame:
+    """The scores of a few stored counts, from the totals of just their terms."""
+    return with_scores(counts, materialize(current(store, tables.CORPUS_COUNTS, counts)), settings)
+
+
+def retire_scores(store: Store, settings: Settings) -> None:
+    """Take out scores that no longer hold, and note how readers are to work them out instead."""
+    with store.atomic():
+        store.forget(tables.ARTIST_SCORES, tables.ARTIST_SCORE_CHANGES)
+        scoring = {"min_total": settings.min_total, "factor": settings.factor}
+        store.set_note(SCORING_NOTE, json.dumps(scoring))
+
+
+def scores_of(store: Store, artists: Keys) -> DataFrame:
+    """Some artists' scores: the stored ones, or fresh ones if those have been retired."""
+    if store.has(tables.ARTIST_SCORES) or not store.note(SCORING_NOTE):
+        return current(store, tables.ARTIST_SCORES, artists)
+    counts = materialize(current(store, tables.ARTIST_COUNTS, artists))
+    return scored(store, counts, Settings(**json.loads(store.note(SCORING_NOTE))))
+
+
 def with_last_delta(store: Store, table: Table) -> DataFrame:
     """The current counts, with the ``delta`` that the last change not yet folded made to each."""
     is_last = F.col("revision") == last_revision(store, CHANGES[table])
