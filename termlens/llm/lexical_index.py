@@ -5,6 +5,7 @@ task inverts the texts that it reads, so building takes no shuffle, and even a t
 everywhere has only as many postings in one row as a segment has documents.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,20 +25,23 @@ FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in ran
 # No term is empty, so this one stands for all terms of a document together.
 ANY_TERM = ""
 SEGMENT_BYTES = 16 * 1024**2
+# Segments are dealt to tiers by lot. Each tier has this many times as many as the one above it.
+TIER_RATIO = 8
 
 
 @dataclass(frozen=True)
 class Index:
     """The ``postings`` of a corpus, the ``documents`` that have a term, and all their ``terms``.
 
-    A row has a ``segment`` and a ``term``, the ascending numbers of the ``docs`` that hold it
-    there, how many ``holders`` those are, and their ``uses`` of it. The row of ``ANY_TERM`` also
-    has the ``ids`` that the numbers stand for, in ascending order.
+    A row has one of the ``segments``, its ``tier`` and a ``term``, the ascending numbers of the
+    ``docs`` that hold it there, how many ``holders`` those are, and their ``uses`` of it. The row
+    of ``ANY_TERM`` also has the ``ids`` that the numbers stand for, in ascending order.
     """
 
     postings: DataFrame
     documents: int
     terms: int
+    segments: int
 
     @classmethod
     def of_postings(cls, postings: DataFrame) -> "Index":
@@ -48,7 +52,7 @@ class Index:
 def _totals() -> dict[str, Column]:
     length = F.aggregate("uses", F.lit(0).cast("bigint"), lambda total, uses: total + uses)
     is_any = F.col("term") == ANY_TERM
-    figures = {"documents": F.col("holders"), "terms": length}
+    figures = {"documents": F.col("holders"), "terms": length, "segments": F.lit(1)}
     return {name: F.zeroifnull(F.sum(F.when(is_any, figure))) for name, figure in figures.items()}
 
 
@@ -65,6 +69,11 @@ def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return terms.cast(pa.string()).dictionary_encode(), lengths
 
 
+def _tier(segment: int) -> int:
+    luck = int(arrays.scrambled(np.array([segment + 1], np.uint64))[0])
+    return math.floor(math.log(2**64 / luck, TIER_RATIO))
+
+
 def _segment(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     docs = docs.sort_by("id")
     terms, lengths = _terms(docs["text"])
@@ -77,6 +86,7 @@ def _segment(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(
         {
             "segment": pa.repeat(docs["number"][0], len(holders)),
+            "tier": pa.repeat(_tier(docs["number"][0].as_py()), len(holders)),
             "term": pa.concat_arrays([terms.dictionary, pa.array([ANY_TERM])]),
             "holders": holders,
             "docs": arrays.lists(np.append(pairs, np.arange(len(ids))).astype(np.int32), holders),
@@ -103,8 +113,8 @@ def build_index(
     """
     rows = docs.select(key, text, F.monotonically_increasing_id()).toDF("id", "text", "number")
     schema = (
-        "segment bigint, term string, holders bigint, docs array<int>, uses array<int>,"
-        f" ids array<{rows.dtypes[0][1]}>"
+        "segment bigint, tier bigint, term string, holders bigint, docs array<int>,"
+        f" uses array<int>, ids array<{rows.dtypes[0][1]}>"
     )
     inverted = rows.mapInArrow(partial(_invert, segment_bytes=segment_bytes), schema)
     postings, measured = materialize_and_measure(inverted, **_totals())

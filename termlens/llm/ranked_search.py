@@ -5,6 +5,9 @@ query's short lists are summed term at a time into accumulators. These become on
 known highest gain, and all lists are then walked document at a time: those that cannot lift a
 document into the result by themselves are only skipped through (Turtle and Flood, 1995).
 
+Segments are searched in waves that each hold several times as many as the one before. A query's
+best documents so far set its bar for the next wave, so most segments return nothing for it.
+
 Scores are whole numbers, so no result depends on how the corpus is cut into segments.
 """
 
@@ -19,10 +22,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.llm.lexical_index import ANY_TERM, Index, terms_of
+from termlens.llm.lexical_index import ANY_TERM, TIER_RATIO, Index, terms_of
 from termlens.operators.groups import top_rows
 from termlens.sources.scratch import materialize, materialize_and_count, release
 from termlens.sources.sizes import costly_step_width
@@ -116,11 +119,12 @@ def _walk(cursors: Sequence[Cursor], k: int, bar: int) -> list[tuple[int, int]]:
 
 
 def best_documents(
-    lists: Sequence[tuple[Postings, int]], documents: int, k: int
+    lists: Sequence[tuple[Postings, int]], documents: int, k: int, bar: int = 0
 ) -> list[tuple[int, int]]:
     """The ``k`` best of so many documents for some postings and their repeats, with their scores.
 
-    The ``k``-th largest accumulator is a score that ``k`` documents reach, so it is the first bar.
+    Only scores above ``bar`` count. The ``k``-th largest accumulator is a score that ``k``
+    documents reach, so it may raise that bar before the walk starts.
     """
     accumulators, cursors = np.zeros(documents, np.int64), []
     for postings, repeats in lists:
@@ -128,10 +132,11 @@ def best_documents(
             cursors.append(Cursor(postings, repeats))
         else:
             accumulators[postings.docs] += repeats * postings.gains
-    touched = np.flatnonzero(accumulators)
-    summed = Postings(touched, accumulators[touched])
-    bar = int(np.partition(summed.gains, -k)[-k]) - 1 if len(touched) >= k else 0
-    return _walk([*cursors, Cursor(summed, 1)], k, bar)
+    if len(high := accumulators[accumulators > bar]) >= k:
+        bar = int(np.partition(high, -k)[-k]) - 1
+    needed = max(bar - sum(cursor.bound for cursor in cursors), 0)
+    hopeful = np.flatnonzero(accumulators > needed)
+    return _walk([*cursors, Cursor(Postings(hopeful, accumulators[hopeful]), 1)], k, bar)
 
 
 def _search_segment(rows: pa.Table, k: int, bm25: Bm25, corpus: tuple[int, int]) -> pa.Table:
@@ -146,7 +151,12 @@ def _search_segment(rows: pa.Table, k: int, bm25: Bm25, corpus: tuple[int, int])
         postings = Postings(docs, weight.as_py() * (10**9 * uses // (1000 * uses + damping[docs])))
         for asker in askers.as_py():
             lists[asker["query"]].append((postings, asker["repeats"]))
-    hits = [(query, *hit) for query in lists for hit in best_documents(lists[query], len(ids), k)]
+    bars = {entry["query"]: entry["bar"] for entry in rows["bars"][everything].as_py() or ()}
+    hits = [
+        (query, *hit)
+        for query, own in lists.items()
+        for hit in best_documents(own, len(ids), k, bars.get(query, 0))
+    ]
     queries, numbers, scores = zip(*hits, strict=True) if hits else [()] * 3
     return pa.table(
         {
@@ -157,8 +167,12 @@ def _search_segment(rows: pa.Table, k: int, bm25: Bm25, corpus: tuple[int, int])
     )
 
 
-def _wanted_terms(index: Index, queries: DataFrame) -> DataFrame:
-    """For every ``block`` of queries and each ``term`` that it needs: its weight and its askers."""
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("query"), blocks).alias("block")
+
+
+def _wanted_terms(index: Index, queries: DataFrame) -> tuple[DataFrame, int]:
+    """The weight and askers of each ``term`` in each ``block`` of queries, and how many blocks."""
     uses = queries.distinct().select("query", F.explode(terms_of("text")).alias("term"))
     asked, size = materialize_and_count(
         uses.groupBy("query", "term").agg(F.count("*").alias("repeats"))
@@ -169,13 +183,28 @@ def _wanted_terms(index: Index, queries: DataFrame) -> DataFrame:
     weighted = asked.join(materialize(held.groupBy("term").agg(weight.alias("weight"))), "term")
     terms = (
         weighted.where(F.col("weight") > 0)
-        .groupBy(F.pmod(F.xxhash64("query"), blocks).alias("block"), "term", "weight")
+        .groupBy(_block(blocks), "term", "weight")
         .agg(F.collect_list(F.struct("query", "repeats")).alias("askers"))
     )
     lengths = queries.sparkSession.range(blocks).select("id", F.lit(ANY_TERM), F.lit(0), F.array())
     wanted = materialize(terms.union(lengths))
     release(asked)
-    return wanted
+    return wanted, blocks
+
+
+def _with_bars(wanted: DataFrame, blocks: int, last_places: DataFrame) -> DataFrame:
+    """Add each block's ``bars`` to its row of ``ANY_TERM``. A tie with a last place passes them."""
+    entry = F.struct("query", (F.col("score") - 1).alias("bar"))
+    bars = last_places.groupBy(_block(blocks)).agg(F.collect_list(entry).alias("bars"))
+    return wanted.join(bars.withColumn("term", F.lit(ANY_TERM)), ["block", "term"], "left")
+
+
+def _waves(index: Index) -> list[Column]:
+    """Conditions that each take some tiers. The first takes about enough to keep all cores busy."""
+    cores, top = index.postings.sparkSession.sparkContext.defaultParallelism, 0
+    while cores * TIER_RATIO ** (top + 1) <= index.segments:
+        top += 1
+    return [F.col("tier") >= top, *(F.col("tier") == tier for tier in reversed(range(top)))]
 
 
 def search(
@@ -201,15 +230,29 @@ def search(
     queries = queries.select(key, text).toDF("query", "text")
     corpus = index.documents, index.terms
     id_type = index.postings.schema["ids"].dataType.elementType.simpleString()
-    hits = (
-        index.postings.join(_wanted_terms(index, queries), "term")
-        .repartition(costly_step_width(index.postings), "segment", "block")
-        .groupBy("segment", "block")
-        .applyInArrow(
-            lambda rows: _search_segment(rows, k, bm25, corpus),
-            f"query {queries.dtypes[0][1]}, doc {id_type}, score bigint",
+
+    def hits(wave: Column, terms: DataFrame) -> DataFrame:
+        return (
+            index.postings.where(wave)
+            .join(terms, "term")
+            .repartition(costly_step_width(index.postings), "segment", "block")
+            .groupBy("segment", "block")
+            .applyInArrow(
+                lambda rows: _search_segment(rows, k, bm25, corpus),
+                f"query {queries.dtypes[0][1]}, doc {id_type}, score bigint",
+            )
         )
-    )
-    ranked = top_rows(hits, ["query"], [F.desc("score"), F.asc_nulls_last("doc")], k)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_rows(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc")], k)
+
+    wanted, blocks = _wanted_terms(index, queries)
+    no_bars = F.lit(None).cast(f"array<struct<query: {queries.dtypes[0][1]}, bar: bigint>>")
+    first, *later = _waves(index)
+    ranked = best(hits(first, wanted.withColumn("bars", no_bars)))
+    for wave in later:
+        so_far = materialize(ranked)
+        barred = materialize(_with_bars(wanted, blocks, so_far.where(F.col("rnk") == k)))
+        ranked = best(so_far.drop("rnk").union(hits(wave, barred)))
     listed = ranked.select("query", F.col("rnk").cast("int"), "doc", "score")
     return listed.toDF(key, "rank", "doc_id", "score")

@@ -55,16 +55,19 @@ def postings(gains):
 
 
 GAINS = st.dictionaries(st.integers(0, 15), st.integers(0, 6), min_size=1)
+BARS = st.integers(0, 30)
 
 
-@given(st.lists(st.tuples(GAINS, st.integers(1, 3)), max_size=6), st.integers(1, 5))
-def test_skipping_loses_no_document_and_no_tie(lists, k):
+@given(st.lists(st.tuples(GAINS, st.integers(1, 3)), max_size=6), st.integers(1, 5), BARS)
+def test_skipping_loses_no_document_and_no_tie(lists, k, bar):
     scores = Counter()
     for gains, repeats in lists:
         scores += Counter({doc: repeats * gain for doc, gain in gains.items()})
     expected = sorted(scores.items(), key=lambda hit: (-hit[1], hit[0]))[:k]
-    found = best_documents([(postings(gains), repeats) for gains, repeats in lists], 16, k)
-    assert sorted(found) == sorted(expected)
+    lists = [(postings(gains), repeats) for gains, repeats in lists]
+    assert sorted(best_documents(lists, 16, k)) == sorted(expected)
+    above = [(doc, score) for doc, score in expected if score > bar]
+    assert sorted(best_documents(lists, 16, k, bar)) == sorted(above)
 
 
 def test_long_lists_are_only_probed_for_the_accumulated_documents(monkeypatch):
@@ -90,6 +93,16 @@ def test_results_depend_on_neither_segments_nor_blocks(spark, monkeypatch, segme
     assert rows_of(found) == brute_force(docs, items, k, k1, b)
 
 
+def test_a_later_wave_wins_its_ties_with_the_bar(spark):
+    ids = random.Random(1).sample(range(1000), 400)
+    docs = [(key, ("red fox", "red hen", "old red hen")[key % 3]) for key in ids] + [(-1, "owl")]
+    items = [(1, "fox"), (2, "old hen"), (3, "owl"), (None, "red owl")]
+    index = build_index(documents(spark, docs), segment_bytes=1)
+    waves = [index.postings.where(wave).count() for wave in ranked_search._waves(index)]
+    assert 0 < waves[0] < waves[1] < waves[2]
+    assert rows_of(search(index, frame(spark, ITEMS, items), 2)) == brute_force(docs, items, 2)
+
+
 def test_odd_rows(spark):
     docs, items = odd_documents(spark), [*enumerate(ODD_TEXTS), (None, "X_x é É\x7f東京")]
     asked = with_clashing_columns(frame(spark, ITEMS, [*items, items[3], (9, "x"), (9, "42")]))
