@@ -2,7 +2,7 @@
 
 Constants are folded first. What is constant then is the template's own text, and is written as it
 is. Whatever depends on the conversation is escaped as it is written, after all filters, so no text
-can forge a marker.
+can forge a marker. It can only complete one that the template's own text leaves unfinished.
 """
 
 from collections.abc import Callable, Sequence
@@ -50,6 +50,9 @@ READERS: dict[str, Closure] = {
     "loop.previtem.content": attrgetter("previous.content"),
     "loop.index0": attrgetter("index"),
     "loop.index": lambda now: now.index + 1,
+    "loop.revindex0": lambda now: now.size - now.index - 1,
+    "loop.revindex": lambda now: now.size - now.index,
+    "loop.length": attrgetter("size"),
     "loop.first": lambda now: now.index == 0,
     "loop.last": lambda now: now.index + 1 == now.size,
 }

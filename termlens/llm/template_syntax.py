@@ -9,8 +9,10 @@ just inside a tag's braces removes the white space beside it:
 * ``{% generation %} ... {% endgeneration %}`` around what a model should learn to write
 
 Expressions have texts, whole numbers, ``true``, ``false``, ``and``, ``or``, ``not``, ``a if b else
-c``, and what ``FIELDS`` and ``OPERATIONS`` list. That is the sandbox: names and types are settled
-while parsing, so a template reaches nothing else, always ends, and cannot fail on any conversation.
+c``, and what ``FIELDS`` and ``OPERATIONS`` list. ``in`` and ``not in`` look into a text or a list
+that is written out, and ``text.strip()`` is the same as ``text | strip``. That is the sandbox:
+names and types are settled while parsing, so a template reaches nothing else, always ends, and
+cannot fail on any conversation.
 """
 
 import operator
@@ -29,10 +31,14 @@ FIELDS = {
     "loop.previtem.content": str,
     "loop.index0": int,
     "loop.index": int,
+    "loop.revindex0": int,
+    "loop.revindex": int,
+    "loop.length": int,
     "loop.first": bool,
     "loop.last": bool,
 }
 _ORDERINGS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+_TEXT_METHODS = ("strip", "lstrip", "rstrip", "upper", "lower", "capitalize", "title")
 # Operators and filters by name and operand types: their function and the type of its result.
 OPERATIONS = {
     **{("==", kind, kind): (operator.eq, bool) for kind in (str, int, bool)},
@@ -45,9 +51,7 @@ OPERATIONS = {
     ("-", int, int): (operator.sub, int),
     ("%", int, int): (lambda number, divisor: number % divisor if divisor else number, int),
     ("trim", str): (str.strip, str),
-    ("upper", str): (str.upper, str),
-    ("lower", str): (str.lower, str),
-    ("capitalize", str): (str.capitalize, str),
+    **{(name, str): (getattr(str, name), str) for name in _TEXT_METHODS},
 }
 # Operators from the loosest to the tightest. Filters bind tighter still.
 PRECEDENCE = (("or",), ("and",), ("not",), ("==", "!=", "in", *_ORDERINGS), ("+", "-", "~"), ("%",))
@@ -60,7 +64,7 @@ _CLOSING = {
     opening: re.compile(rf"{skipped}(?:-{end}\s*|{end})", re.DOTALL)
     for opening, skipped, end in (("{{", r"\s*", "}}"), ("{%", r"\s*", "%}"), ("{#", ".*?", "#}"))
 }
-_TOKEN = re.compile(rf"\s*({_STRING}|\w+|[=!<>]=|[-+~%|<>=.()\[\]])", re.DOTALL | re.ASCII)
+_TOKEN = re.compile(rf"\s*({_STRING}|\w+|[=!<>]=|[-+~%|<>=.,()\[\]])", re.DOTALL | re.ASCII)
 _ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 TEXT, TAG_END, END = "text ", "the end of the tag", "the end of the template"
 
@@ -123,6 +127,10 @@ def _choice(condition: Node, chosen: Node, otherwise: Node) -> Node:
     return node("choice", chosen.type, condition, chosen, otherwise)
 
 
+def _negated(value: Node) -> Node:
+    return _choice(value, constant(False), constant(True))
+
+
 def _binary(symbol: str, left: Node, right: Node) -> Node:
     yes, no = constant(True), constant(False)
     if symbol == "and":
@@ -250,15 +258,37 @@ class _Parser:
 
     def operation(self, level: int) -> Node:
         if level == len(PRECEDENCE):
-            value = self.atom()
-            while self.accept("|"):
-                value = _call(self.name(), value)
-            return value
+            return self.filtered()
         if "not" in PRECEDENCE[level] and self.accept("not"):
-            return _choice(self.operation(level), constant(False), constant(True))
+            return _negated(self.operation(level))
         value = self.operation(level + 1)
-        while symbol := self.accept(*PRECEDENCE[level]):
-            value = _binary(symbol, value, self.operation(level + 1))
+        while True:
+            if "in" in PRECEDENCE[level] and self.unread[-1] in ("in", "not"):
+                value = self.membership(value, level + 1)
+            elif symbol := self.accept(*PRECEDENCE[level]):
+                value = _binary(symbol, value, self.operation(level + 1))
+            else:
+                return value
+
+    def membership(self, value: Node, level: int) -> Node:
+        is_negated = self.accept("not")
+        self.expect("in")
+        if self.accept("["):
+            found = constant(False)
+            while not self.accept("]"):
+                found = _binary("or", found, _call("==", value, self.expression()))
+                if self.unread[-1] != "]":
+                    self.expect(",")
+        else:
+            found = _call("in", value, self.operation(level))
+        return _negated(found) if is_negated else found
+
+    def filtered(self) -> Node:
+        value = self.atom()
+        while joint := self.accept("|", "."):
+            value = _call(self.name(), value)
+            if joint == ".":
+                self.expect("(", ")")
         return value
 
     def atom(self) -> Node:
@@ -279,7 +309,7 @@ class _Parser:
         return self.names[name]
 
     def field(self, path: str) -> Node:
-        while bracket := self.accept(".", "["):
+        while FIELDS.get(path) is not str and (bracket := self.accept(".", "[")):
             if bracket == ".":
                 path += f".{self.name()}"
             else:

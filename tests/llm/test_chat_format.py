@@ -61,6 +61,11 @@ def test_variables_branches_and_neighbours():
         ("'a' if loop.index < 2 else 'b' if loop.index <= 3 else 'c'", "a b b c"),
         ("'x' + message.role | capitalize + 'y'", "xSystemy xUsery xUsery xAssistanty"),
         ("(message.role ~ loop.index) | length", "7 5 5 10"),
+        ("loop.revindex ~ loop.revindex0 ~ loop.length", "434 324 214 104"),
+        ("message.role in ['user', messages[0].role,]", "True True True False"),
+        ("message.role not in ['use', 'assistant'] and 1 not in []", "True True True False"),
+        ("not 'e' not in message.content", "True False True True"),
+        ("message['content'].lstrip().title() | length", "10 2 5 4"),
         (r"""'}}\'' + "\n" if loop.first""", "}}'"),
     ],
 )
@@ -93,6 +98,14 @@ def test_constants_are_folded_away():
         "{{ messages[loop.index0].role }}",
         "{{ open('file') }}",
         "{{ ''.join }}",
+        "{{ message.content.format() }}",
+        "{{ message.content.strip }}",
+        "{{ message.content.strip('a') }}",
+        "{{ message.role in [1] }}",
+        "{{ message.role in ['a' 'b'] }}",
+        "{{ message.role in ['a', }}",
+        "{{ message.role not 'a' }}",
+        "{{ ['a'] }}",
         "{{ message.content | eval }}",
         "{{ message.content + 1 }}",
         "{{ 'a' * 99 }}",
@@ -155,5 +168,16 @@ def test_parts_add_up_to_the_whole_conversation(spark):
     assert learned == [row[3] for row in rows]
 
 
+def test_only_the_last_exchange_can_be_put_under_the_loss_across_parts(spark):
+    chat = for_each(
+        "{% if loop.revindex <= 2 and message.role not in ['system', 'user'] %}"
+        "{% generation %}{{ message.content.strip() }}{% endgeneration %}"
+        "{% else %}{{ message.content }}{% endif %}"
+    )
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f" {turn} ") for turn in range(9)]
+    parts = format_conversations(conversations(spark, rows), chat, part_turns=4).collect()
+    assert [part.text[start:end] for part in parts for start, end in part.loss_spans] == ["7"]
+
+
 def test_an_empty_table(spark):
     assert rows_of(format_report(format_conversations(conversations(spark, [])))) == []
