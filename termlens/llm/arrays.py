@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -14,8 +15,8 @@ SLICE_BYTES = 1024**2
 ROW_BYTES = 256
 # An odd number near 2 ** 64 divided by the golden ratio, for multiplicative hashing.
 MULTIPLIER = 0x9E3779B97F4A7C15
-# A hash table for values that mostly repeat has a slot for at most this many.
-VALUES_PER_SLOT = 4
+# A numbering remembers two to this power of values.
+REMEMBERED_BITS = 21
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -105,35 +106,37 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.append(values[:1], values[1:][values[1:] != values[:-1]])
 
 
-def _hash_table(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A table with one value or 0 in each slot, every value's slot, and where that has another."""
-    bits = (len(values) // VALUES_PER_SLOT + 1).bit_length()
-    slots, table = values * MULTIPLIER, np.zeros(2**bits, np.uint64)
-    slots >>= 64 - bits
-    slots = slots.view(np.intp)
-    table[slots] = values
-    return table, slots, np.flatnonzero(table.take(slots, mode="wrap") != values)
+def with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """The array if it has that size, or else a copy with zeros up to twice that size."""
+    return values if size <= len(values) else np.pad(values, (0, 2 * size - len(values)))
 
 
-def thinned(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit values in any order, each at least once but without most of its repeats."""
-    table, _, crowded_out = _hash_table(values)
-    zero = np.zeros(int(not values.all()), np.uint64)
-    return np.concatenate([zero, table[table != 0], values[crowded_out]])
+class Numbering:
+    """Gives numbers to unsigned 64-bit values that come slice by slice and mostly repeat.
 
-
-def factorized(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of every unsigned 64-bit value among the different ones, and those.
-
-    Frequent values get their places from one hash table. Only those that it lacks are sorted.
+    A number stands for one value, and 0 for 0. A hash table remembers the last number in each of
+    its slots, so a value that another has displaced gets a further number when it comes again.
     """
-    table, slots, crowded_out = _hash_table(values)
-    is_used = table != 0
-    is_used[0] |= not values.all()
-    places, held = (is_used.cumsum(dtype=np.int32) - 1).take(slots, mode="wrap"), table[is_used]
-    others, other_places = np.unique(values[crowded_out], return_inverse=True)
-    places[crowded_out] = len(held) + other_places
-    return places, np.concatenate([held, others])
+
+    def __init__(self, bits: int = REMEMBERED_BITS) -> None:
+        self._shift, self._remembered = 64 - bits, np.zeros(2**bits, np.int32)
+        self._values, self._size = np.zeros(1, np.uint64), 1
+
+    @property
+    def values(self) -> np.ndarray:
+        """The value of every number so far."""
+        return self._values[: self._size]
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        slots = (values * MULTIPLIER >> self._shift).view(np.intp)
+        numbers = self._remembered.take(slots, mode="wrap")
+        missed = np.flatnonzero(self._values.take(numbers, mode="wrap") != values)
+        places, new = pd.factorize(values[missed])
+        numbers[missed] = self._remembered[slots[missed]] = self._size + places
+        first, self._size = self._size, self._size + len(new)
+        self._values = with_room(self._values, self._size)
+        self._values[first : self._size] = new
+        return numbers
 
 
 def sorted_sets(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

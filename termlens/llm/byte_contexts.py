@@ -6,6 +6,7 @@ Each of its bytes makes a gram together with those before it.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,12 +25,12 @@ HISTORY = 7
 NIBBLES = 2**NIBBLE_BITS
 # A context is a number that holds its bytes and, from this bit on, its order.
 ORDER_SHIFT = 8 * HISTORY
-# Counts become log odds for this many contexts at a time.
-PAGE_CONTEXTS = 2**11
-# A task hands its counts on after this many bytes, which bounds its memory.
-FLUSH_BYTES = 2**25
-# Equal grams are counted or looked up once in this much text.
-LOOKUP_BYTES = 3 * arrays.SLICE_BYTES
+# Counts become log odds for this many contexts at a time, and are looked up for this many grams.
+PAGE_CONTEXTS, PAGE_GRAMS = 2**11, 2**14
+# A task hands its counts on once it holds this many grams, which bounds its memory.
+FLUSH_GRAMS = 2**22
+# This much text is read at a time, so that its grams fit the processor's cache.
+READ_BYTES = 2**17
 # Every bit counts as seen this often beforehand.
 PRIOR_COUNT = 0.25
 # A predictor knows a context well once it has seen it this often.
@@ -94,15 +95,28 @@ def _summed(grams: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return distinct, np.bincount(places, uses).astype(np.int64)
 
 
+def _gram_counts(
+    batches: Iterator[pa.RecordBatch], order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grams and their uses, in lots of bounded size. A lot may list a gram more than once."""
+    parts = arrays.rebatched(batches, "text", READ_BYTES)
+    for first in parts:
+        numbering, uses = arrays.Numbering(), np.zeros(0, np.int64)
+        for part in chain([first], parts):
+            numbers = numbering(shortened(read(part["text"])[0], order))
+            uses = arrays.with_room(uses, len(numbering.values))
+            np.add.at(uses, numbers, 1)
+            if len(numbering.values) >= FLUSH_GRAMS:
+                break
+        used = np.flatnonzero(uses)
+        yield numbering.values[used], uses[used]
+
+
 def count_followers(
     batches: Iterator[pa.RecordBatch], orders: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     """Rows of a ``context`` and its ``followers``: each a byte, plus 256 times its uses there."""
-    found, pending = [], 0
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        grams, uses = map(np.concatenate, zip(*found, strict=True))
-        found.clear()
+    for grams, uses in _gram_counts(batches, max(orders)):
         for order in sorted(set(orders), reverse=True):
             grams, uses = _summed(shortened(grams, order), uses)
             contexts = _contexts(grams, order)
@@ -111,16 +125,6 @@ def count_followers(
             followers = arrays.lists(followers, sizes)
             yield pa.record_batch({"context": contexts, "followers": followers})
 
-    for batch in arrays.rebatched(batches, "text", LOOKUP_BYTES):
-        grams = shortened(read(batch["text"])[0], max(orders))
-        found.append(np.unique(grams, return_counts=True))
-        pending += len(grams)
-        if pending >= FLUSH_BYTES:
-            yield from flush()
-            pending = 0
-    if pending:
-        yield from flush()
-
 
 def _entries(counts: np.ndarray) -> np.ndarray:
     """The rows of entries for counts that lie by value and slot."""
@@ -158,16 +162,27 @@ def missing_contexts(grams: np.ndarray, orders: Sequence[int], slots: Slots) ->
     return contexts[slots.keys.get_indexer(_first_keys(contexts)) < 0]
 
 
+def _predicted(grams: np.ndarray, order: int, common: Slots, rare: Slots) -> tuple[np.ndarray, ...]:
+    """One predictor's entries by gram and half, and whether it knows each context well."""
+    keys, values = map(np.ravel, _halves(_contexts(grams, order), last_bytes(grams)))
+    rows = common.keys.get_indexer(keys)
+    found, is_trusted = common.entries.take(rows * NIBBLES + values), common.is_trusted[rows]
+    rest = np.flatnonzero(rows < 0)
+    rows = rare.keys.get_indexer(keys[rest])
+    found[rest], is_trusted[rest] = rare.entries[rows, values[rest]], rare.is_trusted[rows]
+    return found.reshape(2, -1).T, is_trusted[: len(grams)]
+
+
 def predictions(grams: np.ndarray, orders: Sequence[int], common: Slots, rare: Slots) -> np.ndarray:
-    """A row for each gram: every predictor's two entries, 0, and how many know its context well."""
-    table = np.zeros((2 * len(orders) + 2, len(grams)), np.int32)
-    for predictor, order in enumerate(orders):
-        keys, values = map(np.ravel, _halves(_contexts(grams, order), last_bytes(grams)))
-        rows = common.keys.get_indexer(keys)
-        found, is_trusted = common.entries.take(rows * NIBBLES + values), common.is_trusted[rows]
-        rest = np.flatnonzero(rows < 0)
-        rows = rare.keys.get_indexer(keys[rest])
-        found[rest], is_trusted[rest] = rare.entries[rows, values[rest]], rare.is_trusted[rows]
-        table[2 * predictor : 2 * predictor + 2] = found.reshape(2, -1)
-        table[-1] += is_trusted[: len(grams)]
-    return table.T
+    """A row for each gram: every predictor's two entries, 0, and how many know its context well.
+
+    A last row, for no gram, has even odds.
+    """
+    table = np.zeros((len(grams) + 1, 2 * len(orders) + 2), np.int32)
+    for first in range(0, len(grams), PAGE_GRAMS):
+        page = slice(first, min(first + PAGE_GRAMS, len(grams)))
+        for predictor, order in enumerate(orders):
+            entries, is_trusted = _predicted(grams[page], order, common, rare)
+            table[page, 2 * predictor : 2 * predictor + 2] = entries
+            table[page, -1] += is_trusted
+    return table

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm import arrays, byte_contexts, match_models, mixer
-from termlens.llm.byte_contexts import HISTORY, ORDER_SHIFT, Slots
+from termlens.llm.byte_contexts import HISTORY, ORDER_SHIFT, READ_BYTES, Slots
 from termlens.llm.mixer import DEFAULT_LEARNING, Learning
 from termlens.operators.joins import hot_key_join, stored_lookup_table
 from termlens.sources.scratch import materialize, release
@@ -35,8 +35,6 @@ BAND_RATIO = 1.1
 BATCH_BYTES, TASK_BATCHES = 8 * 1024**2, 2
 # A text of more bytes than this is long.
 LONG_BYTES = 2**14
-# Repeats are looked for in this much text at a time, which fits the processor's cache.
-MATCH_BYTES = 2**17
 
 # The first weight of the longest well-known context, and of longer ones.
 LONGEST_WEIGHT, UNTRUSTED_WEIGHT = 0.6, 0.1
@@ -148,12 +146,12 @@ def first_weights(counting: int) -> np.ndarray:
 
 def _wanted(batch: pa.Table, orders: tuple[int, ...], common: Slots) -> pa.Table:
     """The distinct contexts that a batch has to fetch."""
-    texts, short, long = batch["text"].combine_chunks(), [], []
-    for part in arrays.slices(texts):
+    texts, numbering, long = batch["text"].combine_chunks(), arrays.Numbering(), []
+    for part in arrays.slices(texts, READ_BYTES):
         grams, lengths = byte_contexts.read(texts[part])
         long.append(match_models.passages(grams, lengths)[0])
-        short.append(arrays.thinned(byte_contexts.shortened(grams << 8 >> 8, max(orders))))
-    rare = byte_contexts.missing_contexts(arrays.distinct(np.concatenate(short)), orders, common)
+        numbering(byte_contexts.shortened(grams << 8 >> 8, max(orders)))
+    rare = byte_contexts.missing_contexts(numbering.values, orders, common)
     contexts = arrays.distinct(np.concatenate([rare, *long]))
     return pa.table({"batch": pa.repeat(batch["batch"][0], len(contexts)), "context": contexts})
 
@@ -165,28 +163,18 @@ class _Evidence:
         self, texts: pa.Array, fetched: pa.Table, orders: tuple[int, ...], common: Slots
     ) -> None:
         counts, passages = (fetched.filter(fetched[n].is_valid()) for n in ("followers", "passage"))
-        self._match(texts, passages)
-        self._look_up(texts, orders, common, _slots(counts))
-
-    def _match(self, texts: pa.Array, passages: pa.Table) -> None:
-        contexts, cells, lengths = passages["context"].to_numpy(), [], []
+        contexts, numbering = passages["context"].to_numpy(), arrays.Numbering()
         known = match_models.KnownPassages(contexts, passages["passage"].combine_chunks())
-        for part in arrays.slices(texts, MATCH_BYTES):
-            grams, sizes = byte_contexts.read(texts[part])
-            cells.append(match_models.surer_cells(grams, sizes, known))
-            lengths.append(sizes)
-        self.lengths = np.concatenate(lengths)
-        self._cells = np.concatenate([*cells, np.zeros(1, np.int16)])
-
-    def _look_up(self, texts: pa.Array, orders: tuple[int, ...], *slots: Slots) -> None:
-        self._rows, bounds = np.zeros(len(self._cells), np.int32), arrays.offsets(self.lengths)
-        tables = [np.zeros((1, 2 * len(orders) + 2), np.int32)]
-        for part in arrays.slices(texts, byte_contexts.LOOKUP_BYTES):
-            grams = byte_contexts.shortened(byte_contexts.read(texts[part])[0], max(orders))
-            places, grams = arrays.factorized(grams)
-            self._rows[bounds[part.start] : bounds[part.stop]] = places + sum(map(len, tables))
-            tables.append(byte_contexts.predictions(grams, orders, *slots))
-        self._counted = np.ascontiguousarray(np.concatenate(tables))
+        # Reading adds at most an end to each text. The last position stands for no byte.
+        room, done = texts.nbytes + len(texts) + 1, 0
+        self._rows, self._cells = np.full(room, -1, np.int32), np.zeros(room, np.int16)
+        self.lengths = np.empty(len(texts), np.int64)
+        for part in arrays.slices(texts, READ_BYTES):
+            grams, self.lengths[part] = byte_contexts.read(texts[part])
+            at, done = slice(done, done + len(grams)), done + len(grams)
+            self._cells[at] = match_models.surer_cells(grams, self.lengths[part], known)
+            self._rows[at] = numbering(byte_contexts.shortened(grams, max(orders)))
+        self._counted = byte_contexts.predictions(numbering.values, orders, common, _slots(counts))
 
     def __call__(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows, cells = (column.take(at, mode="wrap") for column in (self._rows, self._cells))

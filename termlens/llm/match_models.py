@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 
 from termlens.llm import arrays
-from termlens.llm.byte_contexts import HISTORY, last_bytes, read
+from termlens.llm.byte_contexts import HISTORY, READ_BYTES, last_bytes, read
 
 NO_GUESS = -1
 # Passages are this long on average. The corpus predicts at most so many bytes of one.
@@ -25,7 +25,6 @@ CONTEXT_GRAMS = 3
 RUNS = (0, 3, 8, 24)
 # The mixer's log odds for a guess of each confidence, after those for no guess.
 ODDS = (0, 1, 3, 18, 40)
-CONFIDENCES = np.searchsorted(RUNS, np.arange(RUNS[-1] + 1), side="right").astype(np.int16)
 
 
 def _entry_table() -> np.ndarray:
@@ -44,11 +43,17 @@ def _hashed(grams: np.ndarray) -> np.ndarray:
 
 def _cells(guesses: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For every byte, 256 times the confidence of its guess, plus the bits that are wrong."""
-    breaks = guesses != data
-    breaks[lengths.cumsum() - 1] = True
-    at = np.arange(len(data), dtype=np.int32)
-    at[1:] -= np.maximum.accumulate(at[1:] * breaks[:-1])
-    return (guesses != NO_GUESS) * (CONFIDENCES.take(at, mode="clip") << 8 | guesses ^ data)
+    ends_run = np.concatenate([[False], guesses[:-1] == data[:-1]])
+    ends_run[lengths.cumsum() - lengths] = False
+    confidence, run = np.ones(len(data), np.int16), 1
+    for bar in RUNS[1:]:
+        while run < bar:
+            # Two runs of right guesses that overlap or touch make a longer one.
+            further = min(run, bar - run)
+            ends_run[further:] &= ends_run[:-further]
+            run += further
+        confidence += ends_run
+    return (guesses != NO_GUESS) * (confidence << 8 | guesses ^ data)
 
 
 def confidences(cells: np.ndarray) -> np.ndarray:
@@ -99,14 +104,14 @@ def _cut(texts: pa.Array) -> pa.RecordBatch:
 
 def list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``digest`` of every passage in its context, with its text's ``holder``."""
-    for batch in arrays.rebatched(batches, "text"):
+    for batch in arrays.rebatched(batches, "text", READ_BYTES):
         cut = _cut(batch["text"])
         yield pa.record_batch({"digest": cut["digest"], "holder": batch["holder"].take(cut["row"])})
 
 
 def spell_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``context`` and ``passage`` behind each of a text's ``digests``, with its ``uses``."""
-    for batch in arrays.rebatched(batches, "text"):
+    for batch in arrays.rebatched(batches, "text", READ_BYTES):
         cut, digests = _cut(batch["text"]), batch["digests"].flatten()
         _, at, asked = np.intersect1d(cut["digest"], digests, return_indices=True)
         spelled = cut.select(["context", "passage"]).take(at)

@@ -5,16 +5,15 @@ odds that each bit is as it is, given those before it. The mixer adds them up un
 that a gate picks, and the map corrects each level of the sum by how often it has been right.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 NIBBLE_BITS = 4
 # Log odds are whole numbers, this many to a nat and within this limit.
 ODDS_SCALE, ODDS_LIMIT = 6, 63
-# How far each bit's log odds lie below the top of an entry.
-ODDS_DEPTHS = np.array([[24], [16], [8], [0]], np.int32)
 # Weights and errors are multiples of this, so that sums are exact in whatever order they run.
 UNIT = 2.0**-12
 MAX_WEIGHT = 4
@@ -22,7 +21,7 @@ MAX_WEIGHT = 4
 CHANCES = 1 / (1 + np.exp(-np.arange(-ODDS_LIMIT, ODDS_LIMIT + 1) / ODDS_SCALE))
 ERRORS = (np.rint((1 - CHANCES) / UNIT) * UNIT).astype(np.float32)
 # Texts are read in groups that take this many bytes a step, which fit the processor's cache.
-GROUP_BYTES = 2**12
+GROUP_BYTES = 2**11
 
 # Gives the entries, by predictor and half, and the gates of the bytes at some positions. Position
 # -1 stands for no byte, and has even odds.
@@ -51,56 +50,80 @@ class Learning:
 DEFAULT_LEARNING = Learning()
 
 
-def _mix(entries: np.ndarray, gates: np.ndarray, weights: np.ndarray, rate: float) -> np.ndarray:
-    """The level of each of the eight bits of some bytes. The weights then learn from them."""
-    fields = entries[:, None] << ODDS_DEPTHS
-    fields >>= ODDS_DEPTHS[0]
-    inputs = fields.astype(np.float32).reshape(len(weights), -1, len(gates))
-    mixed = np.einsum("pbn,pn->bn", inputs, weights.take(gates, axis=1, mode="wrap"))
-    np.rint(mixed, out=mixed).clip(-ODDS_LIMIT, ODDS_LIMIT, out=mixed)
-    levels = (mixed + ODDS_LIMIT).astype(np.intp)
+def _log_odds(entries: np.ndarray) -> np.ndarray:
+    """The numbers in some entries, by predictor, bit and byte."""
+    odds = np.empty((len(entries), NIBBLE_BITS, entries.shape[1]), np.int8)
+    for bit in range(NIBBLE_BITS):
+        odds[:, bit] = entries >> 8 * bit if bit else entries
+    return odds.astype(np.float32).reshape(-1, 2 * NIBBLE_BITS, entries.shape[1])
 
-    pulls = np.einsum("pbn,bn->pn", inputs, ERRORS.take(levels, mode="wrap"))
-    slopes = np.array([np.bincount(gates, pull, weights.shape[1]) for pull in pulls])
-    weights += np.rint(slopes * (rate / ODDS_SCALE / UNIT)).astype(np.float32) * UNIT
-    weights.clip(-MAX_WEIGHT, MAX_WEIGHT, out=weights)
-    return levels
 
+class _Learner:
+    """The mixers and maps of some texts, whose bytes take turns within a step.
 
-def _refine(levels: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """The bits that some levels cost each text. Its row of ``outcomes`` then learns from them.
-
-    A level has been right as often as it has occurred, and wrong as often as its opposite.
+    ``weights`` go by predictor, text and gate. ``outcomes`` go by level and text: a level has been
+    right as often as it has occurred, and wrong as often as its opposite.
     """
-    ratios = outcomes[:, ::-1] / outcomes
-    ratios += 1
-    # The bits of a byte are multiplied, so that they share one logarithm.
-    surprises = ratios.take(levels, mode="wrap").prod(axis=0)
-    np.add.at(outcomes.ravel(), levels.ravel(), 1.0)
-    return np.log2(surprises).reshape(len(outcomes), -1).sum(axis=1)
+
+    def __init__(self, weights: np.ndarray, outcomes: np.ndarray, how: Learning) -> None:
+        self.weights, self.outcomes, self._rate = weights.copy(), outcomes.copy(), how.rate
+        predictors, self._texts, gates = weights.shape
+        readers = np.tile(np.arange(self._texts), how.step_bytes)
+        self._first_weights = np.add.outer(np.arange(predictors) * self._texts, readers) * gates
+        self._even_outcomes = (ODDS_LIMIT * self._texts + readers).astype(np.float32)
+        self._errors = ERRORS.repeat(self._texts)
+
+    def mix(self, entries: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """Where the level of each bit lies among the outcomes. The weights then learn from them."""
+        odds, chosen = _log_odds(entries), self._first_weights + gates.astype(np.intp)
+        mixed = np.einsum("pbn,pn->bn", odds, self.weights.take(chosen, mode="wrap"))
+        np.rint(mixed, out=mixed).clip(-ODDS_LIMIT, ODDS_LIMIT, out=mixed)
+        mixed *= self._texts
+        mixed += self._even_outcomes
+        levels = mixed.astype(np.int32).astype(np.intp)
+
+        pulls = np.einsum("pbn,bn->pn", odds, self._errors.take(levels, mode="wrap"))
+        slopes = np.zeros(self.weights.shape)
+        np.add.at(slopes.ravel(), chosen.ravel(), pulls.ravel().astype(float))
+        slopes *= self._rate / ODDS_SCALE / UNIT
+        self.weights += np.rint(slopes, out=slopes).astype(np.float32) * UNIT
+        self.weights.clip(-MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
+        return levels
+
+    def refine(self, levels: np.ndarray) -> np.ndarray:
+        """The bits that those levels cost each byte. The outcomes then learn from them."""
+        ratios = self.outcomes[::-1] / self.outcomes
+        ratios += 1
+        # The bits of a byte are multiplied, so that they share one logarithm.
+        surprises = ratios.take(levels, mode="wrap").prod(axis=0)
+        np.add.at(self.outcomes.ravel(), levels.ravel(), 1.0)
+        return np.log2(surprises)
+
+
+def _steps(starts: np.ndarray, lengths: np.ndarray, offsets: range) -> Iterator[np.ndarray]:
+    """The positions that are read from each offset on. No text ends before the last step."""
+    within = np.arange(offsets.step)[:, None]
+    firsts = starts + within
+    for offset in offsets[:-1]:
+        yield firsts.ravel() + offset
+    yield np.where(within + offsets[-1] < lengths, firsts + offsets[-1], -1).ravel()
 
 
 def _group_bits(
     evidence: Evidence, starts: np.ndarray, lengths: np.ndarray, first: np.ndarray, how: Learning
 ) -> np.ndarray:
     """The code lengths of texts that go from long to short."""
-    reader, done = np.arange(len(starts)).repeat(how.step_bytes), 0
-    first_gates, first_levels = reader * first.shape[1], reader * len(CHANCES)
-    at, ends = np.add.outer(starts, np.arange(how.step_bytes)).ravel(), (starts + lengths)[reader]
-    weights = np.tile(np.rint(first / UNIT) * UNIT, len(starts)).astype(np.float32)
-    outcomes = np.tile(how.map_inertia * CHANCES, (len(starts), 1))
-    # What fills the last step of a text has even odds, and so costs eight bits a byte.
-    bits = -8.0 * (-lengths % how.step_bytes)
-    for texts in range(len(starts), 0, -1):
-        at, weights = at[: texts * how.step_bytes], weights[:, : texts * first.shape[1]].copy()
-        while done < lengths[texts - 1]:
-            entries, gates = evidence(np.where(at < ends[: len(at)], at, -1))
-            levels = _mix(entries, gates + first_gates[: len(at)], weights, how.rate)
-            levels += first_levels[: len(at)]
-            bits[:texts] += _refine(levels, outcomes[:texts])
-            at += how.step_bytes
-            done += how.step_bytes
-    return bits
+    weights = (np.rint(first / UNIT) * UNIT).astype(np.float32)[:, None].repeat(len(starts), axis=1)
+    outcomes = (how.map_inertia * CHANCES)[:, None].repeat(len(starts), axis=1)
+    filled, bits = lengths + -lengths % how.step_bytes, np.zeros((how.step_bytes, len(starts)))
+    for done, until in pairwise([0, *np.unique(filled).tolist()]):
+        texts = np.count_nonzero(filled >= until)
+        learner = _Learner(weights[:, :texts], outcomes[:, :texts], how)
+        for at in _steps(starts[:texts], lengths[:texts], range(done, until, how.step_bytes)):
+            bits[:, :texts] += learner.refine(learner.mix(*evidence(at))).reshape(-1, texts)
+        weights, outcomes = learner.weights, learner.outcomes
+    # What fills the last step of a text has even odds, and so has cost eight bits a byte.
+    return sum(bits) - 8 * (filled - lengths)
 
 
 def code_lengths(

@@ -1,4 +1,4 @@
-"""The hash tables that find repeated values, against sets."""
+"""The numbering of repeated values."""
 
 import numpy as np
 from hypothesis import given
@@ -6,16 +6,20 @@ from hypothesis import strategies as st
 
 from termlens.llm import arrays
 
-VALUES = st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1))
+SLICES = st.lists(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1)))
 
 
-@given(VALUES)
-def test_thinning_keeps_every_value_and_adds_none(values):
-    assert set(arrays.thinned(np.array(values, np.uint64)).tolist()) == set(values)
+@given(SLICES, st.integers(1, 8))
+def test_numbers_keep_their_values_however_crowded_the_table_is(slices, bits):
+    numbering = arrays.Numbering(bits)
+    numbers = [numbering(np.array(values, np.uint64)) for values in slices]
+    assert [numbering.values[own].tolist() for own in numbers] == slices
+    assert set(numbering.values.tolist()) == {0}.union(*slices)
+    assert [len(set(own)) for own in numbers] == [len(set(values)) for values in slices]
 
 
-@given(VALUES)
-def test_every_value_has_exactly_one_place(values):
-    places, different = arrays.factorized(np.array(values, np.uint64))
-    assert different[places].tolist() == values
-    assert len(different) == len(set(values))
+def test_a_remembered_value_takes_no_further_number():
+    numbering, values = arrays.Numbering(), np.arange(1000, dtype=np.uint64)
+    first = numbering(values)
+    assert numbering(values[::-1]).tolist() == first[::-1].tolist()
+    assert len(numbering.values) == len(values)

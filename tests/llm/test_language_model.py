@@ -4,13 +4,15 @@ import math
 import random
 import string
 import zlib
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from termlens.llm import byte_contexts, context_mixing, language_model, mixer, queries
 from termlens.llm.context_mixing import with_code_lengths
 from termlens.llm.mixer import DEFAULT_LEARNING, Learning
-from tests.llm.bitwise import BitwiseModel
+from tests.llm.bitwise import BEFORE, BitwiseModel, padded
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, words_of
 from tests.support import assert_matches_sql, executed_plan, open_tables, rows_of
 
@@ -84,9 +86,9 @@ def test_the_mixer_and_the_map_each_learn_while_they_read(spark, model):
 def test_scores_do_not_depend_on_how_the_work_is_split(spark, model, monkeypatch):
     texts = [prose(f"split {n}", 40 * n) for n in range(20)]
     expected = bits_of(spark, model.predictors, texts)
-    for name, value in {"PAGE_CONTEXTS": 2, "FLUSH_BYTES": 1, "LOOKUP_BYTES": 5000}.items():
+    for name, value in {"PAGE_CONTEXTS": 2, "FLUSH_GRAMS": 1, "READ_BYTES": 5000}.items():
         monkeypatch.setattr(byte_contexts, name, value)
-    for name, value in {"BATCH_BYTES": 15_000, "MATCH_BYTES": 3000}.items():
+    for name, value in {"BATCH_BYTES": 15_000, "READ_BYTES": 3000}.items():
         monkeypatch.setattr(context_mixing, name, value)
     monkeypatch.setattr(mixer, "GROUP_BYTES", 48)
     scattered = documents(spark, TRAINING).repartition(5)
@@ -94,6 +96,29 @@ def test_scores_do_not_depend_on_how_the_work_is_split(spark, model, monkeypatch
     assert bits_of(spark, predictors, texts, partitions=3) == expected
 
 
+def test_counts_add_up_however_often_a_task_hands_them_on(monkeypatch):
+    texts = [*ODD_TEXTS[:-1], "\0" * 9, *(text for _, text in TRAINING[:9])]
+    expected = Counter()
+    for data in map(padded, texts):
+        expected.update(data[at - 3 : at + 1] for at in range(BEFORE, len(data)))
+    monkeypatch.setattr(byte_contexts, "READ_BYTES", 1000)
+    monkeypatch.setattr(byte_contexts, "FLUSH_GRAMS", 200)
+    batch = pa.record_batch({"text": pa.array(texts)})
+    lots, found = list(byte_contexts.count_followers(iter([batch]), [3])), Counter()
+    for row in pa.Table.from_batches(lots).to_pylist():
+        context = row["context"].to_bytes(8, "little")[:3]
+        found.update({context + bytes([packed % 256]): packed >> 8 for packed in row["followers"]})
+    assert len(lots) > 2
+    assert found == expected
+
+
+def test_many_texts_side_by_side_score_as_each_does_alone(spark, model):
+    texts = [noise(n, string.ascii_lowercase + " ", 5 * (n % 200)) for n in range(700)]
+    plain = BitwiseModel([text for _, text in TRAINING], (1, 3, 5))
+    expected = [plain.bits(text) for text in texts[::37]]
+    assert bits_of(spark, model.predictors, texts)[::37] == pytest.approx(expected, rel=1e-9)
+
+
 def noise(seed, alphabet, length):
     """Random characters, made up for the tests, in which nearly every long context is new."""
     return "".join(random.Random(seed).choices(alphabet, k=length))
@@ -113,10 +138,10 @@ def test_unrelated_contexts_do_not_share_counts(spark):
 def test_every_context_is_kept_and_used_however_few_are_broadcast(spark):
     learned = [prose(1, 300), noise(2, string.ascii_lowercase, 5_000)]
     texts = [*learned, *learned, prose(2, 50), noise(3, string.ascii_lowercase, 500), "", None]
-    padded = ["\n" * 7 + text for text in learned]
+    filled = ["\n" * 7 + text for text in learned]
     seen = {
         data[end - order : end]
-        for data in map(str.encode, padded)
+        for data in map(str.encode, filled)
         for end in range(7, len(data) + 1)
         for order in (0, 3, 7)
     }
