@@ -15,6 +15,8 @@ SLICE_BYTES = 1024**2
 ROW_BYTES = 256
 # An odd number near 2 ** 64 divided by the golden ratio, for multiplicative hashing.
 MULTIPLIER = 0x9E3779B97F4A7C15
+# A hash table for values that mostly repeat has a slot for at most this many.
+VALUES_PER_SLOT = 4
 # A numbering remembers two to this power of values.
 REMEMBERED_BITS = 21
 
@@ -106,9 +108,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.append(values[:1], values[1:][values[1:] != values[:-1]])
 
 
-def with_room(values: np.ndarray, size: int) -> np.ndarray:
-    """The array if it has that size, or else a copy with zeros up to twice that size."""
-    return values if size <= len(values) else np.pad(values, (0, 2 * size - len(values)))
+def _slots(values: np.ndarray, bits: int) -> np.ndarray:
+    slots = values * MULTIPLIER
+    slots >>= 64 - bits
+    return slots.view(np.intp)
+
+
+def thinned(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values in any order, each at least once but without most of its repeats."""
+    bits = (len(values) // VALUES_PER_SLOT + 1).bit_length()
+    slots, table = _slots(values, bits), np.zeros(2**bits, np.uint64)
+    table[slots] = values
+    crowded_out = np.flatnonzero(table.take(slots, mode="wrap") != values)
+    zero = np.zeros(int(not values.all()), np.uint64)
+    return np.concatenate([zero, table[table != 0], values[crowded_out]])
 
 
 class Numbering:
@@ -119,7 +132,7 @@ class Numbering:
     """
 
     def __init__(self, bits: int = REMEMBERED_BITS) -> None:
-        self._shift, self._remembered = 64 - bits, np.zeros(2**bits, np.int32)
+        self._bits, self._remembered = bits, np.zeros(2**bits, np.int32)
         self._values, self._size = np.zeros(1, np.uint64), 1
 
     @property
@@ -128,13 +141,14 @@ class Numbering:
         return self._values[: self._size]
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
-        slots = (values * MULTIPLIER >> self._shift).view(np.intp)
+        slots = _slots(values, self._bits)
         numbers = self._remembered.take(slots, mode="wrap")
         missed = np.flatnonzero(self._values.take(numbers, mode="wrap") != values)
         places, new = pd.factorize(values[missed])
         numbers[missed] = self._remembered[slots[missed]] = self._size + places
         first, self._size = self._size, self._size + len(new)
-        self._values = with_room(self._values, self._size)
+        if self._size > len(self._values):
+            self._values = np.pad(self._values, (0, self._size))
         self._values[first : self._size] = new
         return numbers
 

@@ -6,7 +6,6 @@ Each of its bytes makes a gram together with those before it.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,10 +26,10 @@ NIBBLES = 2**NIBBLE_BITS
 ORDER_SHIFT = 8 * HISTORY
 # Counts become log odds for this many contexts at a time, and are looked up for this many grams.
 PAGE_CONTEXTS, PAGE_GRAMS = 2**11, 2**14
-# A task hands its counts on once it holds this many grams, which bounds its memory.
-FLUSH_GRAMS = 2**22
-# This much text is read at a time, so that its grams fit the processor's cache.
-READ_BYTES = 2**17
+# A task hands its counts on after this many bytes, which bounds its memory.
+FLUSH_BYTES = 2**25
+# Equal grams are counted once in this much text.
+COUNTING_BYTES = 3 * arrays.SLICE_BYTES
 # Every bit counts as seen this often beforehand.
 PRIOR_COUNT = 0.25
 # A predictor knows a context well once it has seen it this often.
@@ -95,28 +94,15 @@ def _summed(grams: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return distinct, np.bincount(places, uses).astype(np.int64)
 
 
-def _gram_counts(
-    batches: Iterator[pa.RecordBatch], order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grams and their uses, in lots of bounded size. A lot may list a gram more than once."""
-    parts = arrays.rebatched(batches, "text", READ_BYTES)
-    for first in parts:
-        numbering, uses = arrays.Numbering(), np.zeros(0, np.int64)
-        for part in chain([first], parts):
-            numbers = numbering(shortened(read(part["text"])[0], order))
-            uses = arrays.with_room(uses, len(numbering.values))
-            np.add.at(uses, numbers, 1)
-            if len(numbering.values) >= FLUSH_GRAMS:
-                break
-        used = np.flatnonzero(uses)
-        yield numbering.values[used], uses[used]
-
-
 def count_followers(
     batches: Iterator[pa.RecordBatch], orders: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     """Rows of a ``context`` and its ``followers``: each a byte, plus 256 times its uses there."""
-    for grams, uses in _gram_counts(batches, max(orders)):
+    found, pending = [], 0
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        grams, uses = map(np.concatenate, zip(*found, strict=True))
+        found.clear()
         for order in sorted(set(orders), reverse=True):
             grams, uses = _summed(shortened(grams, order), uses)
             contexts = _contexts(grams, order)
@@ -125,6 +111,16 @@ def count_followers(
             followers = arrays.lists(followers, sizes)
             yield pa.record_batch({"context": contexts, "followers": followers})
 
+    for batch in arrays.rebatched(batches, "text", COUNTING_BYTES):
+        grams = shortened(read(batch["text"])[0], max(orders))
+        found.append(np.unique(grams, return_counts=True))
+        pending += len(grams)
+        if pending >= FLUSH_BYTES:
+            yield from flush()
+            pending = 0
+    if pending:
+        yield from flush()
+
 
 def _entries(counts: np.ndarray) -> np.ndarray:
     """The rows of entries for counts that lie by value and slot."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm import arrays, byte_contexts, match_models, mixer
-from termlens.llm.byte_contexts import HISTORY, ORDER_SHIFT, READ_BYTES, Slots
+from termlens.llm.byte_contexts import HISTORY, ORDER_SHIFT, Slots
 from termlens.llm.mixer import DEFAULT_LEARNING, Learning
 from termlens.operators.joins import hot_key_join, stored_lookup_table
 from termlens.sources.scratch import materialize, release
@@ -35,6 +35,8 @@ BAND_RATIO = 1.1
 BATCH_BYTES, TASK_BATCHES = 8 * 1024**2, 2
 # A text of more bytes than this is long.
 LONG_BYTES = 2**14
+# A batch is read this much text at a time, so that its grams fit the processor's cache.
+READ_BYTES = 2**17
 
 # The first weight of the longest well-known context, and of longer ones.
 LONGEST_WEIGHT, UNTRUSTED_WEIGHT = 0.6, 0.1
@@ -146,12 +148,12 @@ def first_weights(counting: int) -> np.ndarray:
 
 def _wanted(batch: pa.Table, orders: tuple[int, ...], common: Slots) -> pa.Table:
     """The distinct contexts that a batch has to fetch."""
-    texts, numbering, long = batch["text"].combine_chunks(), arrays.Numbering(), []
-    for part in arrays.slices(texts, READ_BYTES):
+    texts, short, long = batch["text"].combine_chunks(), [], []
+    for part in arrays.slices(texts):
         grams, lengths = byte_contexts.read(texts[part])
         long.append(match_models.passages(grams, lengths)[0])
-        numbering(byte_contexts.shortened(grams << 8 >> 8, max(orders)))
-    rare = byte_contexts.missing_contexts(numbering.values, orders, common)
+        short.append(arrays.thinned(byte_contexts.shortened(grams << 8 >> 8, max(orders))))
+    rare = byte_contexts.missing_contexts(arrays.distinct(np.concatenate(short)), orders, common)
     contexts = arrays.distinct(np.concatenate([rare, *long]))
     return pa.table({"batch": pa.repeat(batch["batch"][0], len(contexts)), "context": contexts})
 

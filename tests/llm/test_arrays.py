@@ -1,4 +1,4 @@
-"""The numbering of repeated values."""
+"""The hash tables that find repeated values, against sets."""
 
 import numpy as np
 from hypothesis import given
@@ -6,10 +6,15 @@ from hypothesis import strategies as st
 
 from termlens.llm import arrays
 
-SLICES = st.lists(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1)))
+VALUES = st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1))
 
 
-@given(SLICES, st.integers(1, 8))
+@given(VALUES)
+def test_thinning_keeps_every_value_and_adds_none(values):
+    assert set(arrays.thinned(np.array(values, np.uint64)).tolist()) == set(values)
+
+
+@given(st.lists(VALUES), st.integers(1, 8))
 def test_numbers_keep_their_values_however_crowded_the_table_is(slices, bits):
     numbering = arrays.Numbering(bits)
     numbers = [numbering(np.array(values, np.uint64)) for values in slices]

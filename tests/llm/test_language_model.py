@@ -86,7 +86,7 @@ def test_the_mixer_and_the_map_each_learn_while_they_read(spark, model):
 def test_scores_do_not_depend_on_how_the_work_is_split(spark, model, monkeypatch):
     texts = [prose(f"split {n}", 40 * n) for n in range(20)]
     expected = bits_of(spark, model.predictors, texts)
-    for name, value in {"PAGE_CONTEXTS": 2, "FLUSH_GRAMS": 1, "READ_BYTES": 5000}.items():
+    for name, value in {"PAGE_CONTEXTS": 2, "FLUSH_BYTES": 1, "COUNTING_BYTES": 5000}.items():
         monkeypatch.setattr(byte_contexts, name, value)
     for name, value in {"BATCH_BYTES": 15_000, "READ_BYTES": 3000}.items():
         monkeypatch.setattr(context_mixing, name, value)
@@ -101,8 +101,8 @@ def test_counts_add_up_however_often_a_task_hands_them_on(monkeypatch):
     expected = Counter()
     for data in map(padded, texts):
         expected.update(data[at - 3 : at + 1] for at in range(BEFORE, len(data)))
-    monkeypatch.setattr(byte_contexts, "READ_BYTES", 1000)
-    monkeypatch.setattr(byte_contexts, "FLUSH_GRAMS", 200)
+    monkeypatch.setattr(byte_contexts, "COUNTING_BYTES", 1000)
+    monkeypatch.setattr(byte_contexts, "FLUSH_BYTES", 3000)
     batch = pa.record_batch({"text": pa.array(texts)})
     lots, found = list(byte_contexts.count_followers(iter([batch]), [3])), Counter()
     for row in pa.Table.from_batches(lots).to_pylist():
