@@ -153,5 +153,8 @@ def test_one_link_or_term_reads_no_more_of_a_tenfold_store(spark, tmp_path, monk
         assert {row.cnt for row in actions["artist"]()} == {2}
         return read
 
-    for small, tenfold in zip(costs(1_000), costs(10_000), strict=True):
+    # Ranges are cut by a sample of all rows, or else chance would decide where the pages end.
+    with configured(spark, {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "250000"}):
+        both = costs(1_000), costs(10_000)
+    for small, tenfold in zip(*both, strict=True):
         assert 0 < tenfold <= 1.25 * small < 10_000
