@@ -5,7 +5,7 @@ vector. So every vector is cut, in one global order of words from rare to common
 a tail of small length, and only heads are matched (prefix filtering: Bayardo et al., 2007).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.operators.groups import number_rows, pairs_reaching, pairs_within, top_rows
@@ -40,22 +40,30 @@ def unit_vectors(rows: DataFrame, value: str) -> DataFrame:
     return materialize(scaled.select("artist", "term", weight.alias("weight")))
 
 
-def _heads(vectors: DataFrame, max_tail: float) -> DataFrame:
-    """The head entries of each vector, with the vector's ``size``.
+def _in_tiers(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries with their word's ``tier``, and one row for each tier of each vector.
 
-    ``rest`` is the length of the vector from the entry's tier on.
+    That row has the tier's ``mass`` or squared length, the length of the ``rest`` of the vector
+    from that tier on, and the vector's ``size``.
     """
     tier = F.floor(F.log2(F.count("*")) * TIERS_PER_DOUBLING)
     tiered = vectors.join(lookup_table(vectors.groupBy("term").agg(tier.alias("tier"))), "term")
     from_common = Window.partitionBy("artist").orderBy(F.desc("tier"))
-    rests = (
+    tiers = (
         tiered.groupBy("artist", "tier")
         .agg(F.sum(F.pow("weight", 2)).alias("mass"), F.count("*").alias("size"))
         .withColumn("rest", F.sqrt(F.sum("mass").over(from_common)))
         .withColumn("size", F.sum("size").over(Window.partitionBy("artist")))
-        .where(F.col("rest") >= max_tail)
     )
-    heads = tiered.join(lookup_table(rests), ["artist", "tier"])
+    return tiered, materialize(tiers)
+
+
+def _heads(tiered: DataFrame, tiers: DataFrame, max_tail: float) -> DataFrame:
+    """The head entries of each vector, with their ``rest`` and the vector's ``size``."""
+    rests = stored_lookup_table(tiers.where(F.col("rest") >= max_tail).drop("mass"))
+    ends = tiers.where(F.col("rest") >= max_tail).groupBy("artist").agg(F.max("tier").alias("end"))
+    heads = tiered.join(lookup_table(ends), "artist").where(F.col("tier") <= F.col("end"))
+    heads = heads.join(rests, ["artist", "tier"])
     return materialize(heads.select("term", "artist", "weight", "rest", "size"))
 
 
@@ -91,23 +99,48 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def word_meetings(vectors: DataFrame, floor: float) -> DataFrame:
+def word_meetings(
+    vectors: DataFrame, floor: float, in_tiers: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Two artists for each shared word from which on their vectors could still add ``floor``.
 
     They can add no more than the product of their remaining lengths (Anastasiu and Karypis, 2014).
     """
-    return pairs_reaching(_heads(vectors, floor), "term", "artist", "rest", floor)
+    heads = _heads(*(in_tiers or _in_tiers(vectors)), floor)
+    return pairs_reaching(heads, "term", "artist", "rest", floor)
+
+
+def _with_ceilings(matches: DataFrame, tiers: DataFrame, floor: float) -> DataFrame:
+    """Add a ``ceiling`` on each pair's cosine, if it has met on all tiers that reach ``floor``.
+
+    Each other tier adds at most the product of the two vectors' lengths within that tier.
+    """
+    outline = F.map_from_entries(F.collect_list(F.struct("tier", F.struct("mass", "rest"))))
+    outlines = materialize(tiers.groupBy("artist").agg(outline.alias("outline")))
+    for side in "ab":
+        matches = matches.join(outlines.toDF(f"artist_{side}", side), f"artist_{side}")
+
+    def most(_: Column, a: Column, b: Column) -> Column:
+        return F.when(a["rest"] * b["rest"] < floor, F.sqrt(a["mass"] * b["mass"])).otherwise(0.0)
+
+    unmatched = F.map_values(F.map_zip_with("a", "b", most))
+    ceiling = F.aggregate(unmatched, F.col("matched"), lambda left, right: left + right)
+    return matches.withColumn("ceiling", ceiling)
 
 
 def similar_pairs(vectors: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Exactly the pairs of unit vectors whose cosine reaches a positive threshold.
 
-    The words on which two artists do not meet add less than the floor in all. Pairs that fall short
-    even with that are never completed.
+    The words on which two artists do not meet add less than the floor in all, and mostly far less
+    when judged tier by tier. Completing a pair takes a row for each of its words, so pairs that
+    fall short by either bound are never completed.
     """
     floor, slack = TAIL_PART * threshold, 10.0**-COSINE_DECIMALS
-    matches = _matches(word_meetings(vectors, floor))
-    possible = matches.where(F.col("matched") + floor >= threshold - slack)
+    tiered, tiers = _in_tiers(vectors)
+    matches = _matches(word_meetings(vectors, floor, (tiered, tiers)))
+    close = materialize(matches.where(F.col("matched") + floor >= threshold - slack))
+    judged = _with_ceilings(close, tiers, floor + slack)
+    possible = judged.where(F.col("ceiling") >= threshold - slack)
     return _cosines(possible, vectors).where(F.round("cosine", COSINE_DECIMALS) >= threshold)
 
 
@@ -173,7 +206,7 @@ def likely_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     This takes linear work, but finds the nearest ones only where few words carry each vector.
     ``nearest_artists`` starts from it, measures whether that is so, and finds the rest.
     """
-    bucketed = _bucketed(_heads(vectors, APPROXIMATE_TAIL), vectors)
+    bucketed = _bucketed(_heads(*_in_tiers(vectors), APPROXIMATE_TAIL), vectors)
     matches = _both_ways(_matches(pairs_within(bucketed, "bucket", "artist")))
 
     order = [F.desc("matched"), "neighbour"]

@@ -59,6 +59,23 @@ def test_dissimilar_artists_who_share_a_head_word_do_not_meet(spark):
     assert similarity.word_meetings(table, similarity.TAIL_PART * 0.3).count() == 3000
 
 
+def test_pairs_that_their_other_words_cannot_help_are_not_completed(spark, monkeypatch):
+    weights = {"shared": 1.0, "own": 3.0}
+    rows = [(f"{n}", f"shared {n // 2}", weights["shared"]) for n in range(40)]
+    rows += [(f"{n}{twin}", f"own {n}", weights["own"]) for n in range(40) for twin in ("", "+")]
+    scores = frame(spark, "artist string, term string, score double", rows)
+    complete, completed = similarity._cosines, []
+
+    def counting(pairs, vectors):
+        completed.append(pairs.count())
+        return complete(pairs, vectors)
+
+    monkeypatch.setattr(similarity, "_cosines", counting)
+    found = similarity.similar_pairs(similarity.unit_vectors(scores, "score"))
+    assert set(rows_of(found, "artist_a", "artist_b")) == {(f"{n}", f"{n}+") for n in range(40)}
+    assert completed == [40]
+
+
 def _recall_among_crowded_words(spark, artists, used, words, sigma):
     chance = np.random.default_rng(5)
     points = chance.lognormal(sigma=sigma, size=(artists, words))
