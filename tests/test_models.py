@@ -67,6 +67,32 @@ def test_many_artists_who_share_a_vocabulary_are_told_apart(spark, store):
     assert store.read(authorship.WORD_VOTES).where("word = 'the'").isEmpty()
 
 
+def test_guesses_equal_a_full_count_but_read_weak_votes_only_in_doubt(spark, store, monkeypatch):
+    chance, crowd = random.Random(8), [f"artist {number}" for number in range(60)]
+    votes = {word: {artist: chance.randint(1, 9) / 1024 for artist in crowd} for word in "xyz"}
+    votes |= {spelled(number): {artist: 0.5} for number, artist in enumerate(crowd)}
+    texts = [f"x y z {spelled(number)}" for number in range(60)] + ["x y z"] * 20
+    rows = [(word, *vote) for word, ballot in votes.items() for vote in ballot.items()]
+    store.replace(authorship.WORD_VOTES, frame(spark, authorship.WORD_VOTES.schema, rows))
+    store.replace(authorship.DEFAULT_GUESS, store.empty(authorship.DEFAULT_GUESS))
+    judge, judged = authorship._leaders, []
+
+    def counting(words, *others):
+        judged.append(words.select("lyricid").distinct().count())
+        return judge(words, *others)
+
+    def winner(text):
+        return min(crowd, key=lambda one: (-sum(votes[w].get(one, 0) for w in text.split()), one))
+
+    monkeypatch.setattr(authorship, "_leaders", counting)
+    monkeypatch.setattr(authorship, "BLOCK_VOTES", 100)
+    monkeypatch.setattr(authorship, "VOTES_PER_WORD", 1)
+    lyrics = frame(spark, "lyrics", [(str(number), text) for number, text in enumerate(texts)])
+    guesses = authorship.predict(store, lyrics, lyrics.select("lyricid"))
+    assert dict(rows_of(guesses)) == {str(n): winner(text) for n, text in enumerate(texts)}
+    assert judged == [61, 1]
+
+
 def test_most_held_out_lyrics_of_the_catalogue_are_guessed(spark, medium_dir):
     held_out = models.guess_artist(spark, medium_dir).where("actual IS NOT NULL").collect()
     assert len(held_out) >= 50
