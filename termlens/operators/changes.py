@@ -2,7 +2,8 @@
 
 A change table is an ordinary table with the columns of the one that it changes, and a ``revision``
 that counts up with every write. Changes are few, so they are reduced to the latest ones first, and
-the large table is then scanned once and not shuffled while their keys fit a broadcast.
+the large table is then scanned once and not shuffled while their keys fit a broadcast. Beyond that,
+it is scanned twice, and only the rows that may have been changed are shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.joins import stored_lookup_table
+from termlens.operators.sieves import Sieve, needs_sieve
+from termlens.sources.scratch import materialize
 
 
 def latest_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -27,6 +30,12 @@ def latest_groups(changes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def upserted(rows: DataFrame, newer: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows, with every group that the stored rows ``newer`` have taken from there instead."""
-    replaced = stored_lookup_table(newer.select(*by).distinct())
-    kept = rows.join(replaced, list(by), "left_anti")
+    replaced = newer.select(*by).distinct()
+    if needs_sieve(replaced):
+        newer = materialize(newer.select(*rows.columns))
+        sieve, replaced = Sieve(newer, by), stored_lookup_table(newer.select(*by))
+        spared = materialize(sieve.passed(rows).join(replaced, list(by), "left_anti"))
+        kept = sieve.refused(rows).unionByName(spared)
+    else:
+        kept = rows.join(stored_lookup_table(replaced), list(by), "left_anti")
     return kept.select(*rows.columns).union(newer.select(*rows.columns))

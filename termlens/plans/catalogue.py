@@ -75,7 +75,7 @@ class Catalogue:
 
     def publish_lists(self) -> DataFrame:
         """Rank all artists' lists anew, and return them as stored."""
-        with self.store.atomic():
+        with scratch_scope(), self.store.atomic():
             stored = replace_lists(self.store, self._lists(self._stages.scored_counts()))
             self._stages.mark_current(tables.TOP_TERMS)
         return stored
@@ -233,13 +233,25 @@ class Catalogue:
         others = unsettled_artists(rescored, self._stages.stop_terms(), current_lists(store), k)
         return changed[tables.ARTIST_COUNTS].select("artist").union(others).distinct()
 
+    def _surely_unsettled(self, recounted: DataFrame) -> int:
+        """How many artists list a positive score of a word whose total has changed."""
+        is_scored = (F.col("metric") == TFIDF) & F.col("nontrivial") & (F.col("value") > 0)
+        shortest = F.col("n") == min(self.settings.ns)
+        listed = current_lists(self.store).where(is_scored & shortest)
+        terms = stored_lookup_table(recounted.where(shortest).select("term"))
+        return listed.join(terms, "term", "left_semi").select("artist").distinct().count()
+
     def _renew_lists(self, changed: Mapping[Table, DataFrame]) -> None:
-        """Rank only the artists whom changed texts have unsettled, unless those are most."""
+        """Rank only the artists whom changed texts have unsettled, unless those are most.
+
+        After a large change the lists alone show that, which spares scoring all counts twice.
+        """
         store = self.store
-        artists, unsettled = materialize_and_count(self._unsettled(changed))
         listed = store.read(tables.TOP_TERMS).agg(F.approx_count_distinct("artist")).first()[0]
-        if unsettled > RENEWED_SHARE * listed:
-            self.publish_lists()
-        else:
-            counts = materialize(stored_counts.current(store, tables.ARTIST_COUNTS, artists))
-            replace_lists_of(store, artists, self._lists(self._scored(counts)))
+        if self._surely_unsettled(changed[tables.CORPUS_COUNTS]) <= RENEWED_SHARE * listed:
+            artists, unsettled = materialize_and_count(self._unsettled(changed))
+            if unsettled <= RENEWED_SHARE * listed:
+                counts = materialize(stored_counts.current(store, tables.ARTIST_COUNTS, artists))
+                replace_lists_of(store, artists, self._lists(self._scored(counts)))
+                return
+        self.publish_lists()

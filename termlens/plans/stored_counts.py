@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.changes import latest_rows, upserted
-from termlens.operators.joins import Keys
+from termlens.operators.joins import MAX_PUSHED_KEYS, Keys
 from termlens.operators.scoring import with_scores
+from termlens.operators.sieves import Sieve
 from termlens.plans import tables
 from termlens.plans.changes import last_revision, read_by_key, record
 from termlens.settings import Settings
 from termlens.sources.scratch import materialize, release
+from termlens.sources.sizes import is_small
 from termlens.sources.store import Store, Table
 
 CHANGES = {
@@ -74,11 +76,25 @@ def with_last_delta(store: Store, table: Table) -> DataFrame:
     return _under_changes(table, store.read(table).withColumn("delta", F.lit(0)), changes)
 
 
+def _touched(store: Store, table: Table, deltas: DataFrame) -> DataFrame:
+    """The current rows that stored ``deltas`` change, among few others.
+
+    Keys too many to reach the scan as a filter are sieved, so an artist's other terms stay put.
+    """
+    rows, (key, _) = store.read(table), _key_and_count(table)
+    if is_small(rows) or deltas.select(table.sort_by[0]).distinct().count() <= MAX_PUSHED_KEYS:
+        return current(store, table, deltas)
+    sieve = Sieve(deltas, key)
+    versions = sieve.passed(rows).withColumn("revision", F.lit(0))
+    changes = sieve.passed(store.read_or_empty(CHANGES[table])).select(*versions.columns)
+    return latest_rows(versions.union(changes), key)
+
+
 def add_differences(store: Store, table: Table, differences: DataFrame) -> DataFrame:
     """Add signed counts to the stored ones, and return the rows that changed as they are now."""
     key, count = _key_and_count(table)
     deltas = materialize(differences.withColumnRenamed(count, "delta"))
-    before = deltas.join(current(store, table, deltas), key, "left")
+    before = deltas.join(_touched(store, table, deltas), key, "left")
     after = before.withColumn(count, F.zeroifnull(count) + F.col("delta"))
     changed = record(store, CHANGES[table], after)
     release(deltas)

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from termlens.operators import counts
+from termlens.operators import counts, joins
+from termlens.plans import stored_counts
 from termlens.session import create_session
 from termlens.sources import sizes
 from termlens.sources.store import Store
@@ -52,6 +53,17 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def tiny_broadcasts(spark, monkeypatch):
+    """Make a few kilobytes take the plans of tables that are too large to broadcast."""
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(counts, "PROLIFIC_ROWS", 4)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4000)
+    monkeypatch.setattr(stored_counts, "MAX_PUSHED_KEYS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
