@@ -1,16 +1,18 @@
 """How words combine: collocations, likely next words and stock phrases."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.functions.text import first_words, last_words
+from termlens.functions.text import first_words, last_words, tokens
 from termlens.operators.counts import with_corpus_size
 from termlens.operators.groups import top_rows
-from termlens.operators.joins import lookup_table, stored_lookup_table
+from termlens.operators.joins import hot_key_join, lookup_table
 from termlens.operators.scoring import frequent_terms
-from termlens.operators.terms import term_rows, token_windows, window_columns
+from termlens.operators.sieves import Sieve
 from termlens.settings import DEFAULTS, Settings
-from termlens.sources.scratch import materialize
+from termlens.sources.scratch import materialize, release
 
 
 def collocations(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,38 +50,42 @@ def next_words(pair_totals: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _held_phrases(texts: DataFrame, n: int) -> DataFrame:
+    """Every different ``phrase`` of ``n`` words in each row's stored ``tokens``."""
+    starts = F.slice("tokens", 1, F.greatest(F.size("tokens") - (n - 1), F.lit(0)))
+    held = F.transform(
+        starts, lambda _, at: F.concat_ws(" ", *(F.get("tokens", at + step) for step in range(n)))
+    )
+    return texts.withColumn("phrase", F.explode(F.array_distinct(held))).drop("tokens")
+
+
 def common_phrases(
     lyrics: DataFrame, shortest: int = 3, longest: int = 8, min_lyrics: int = 5
 ) -> DataFrame:
     """Every ``phrase`` of ``shortest`` to ``longest`` words that enough different lyrics hold.
 
-    A phrase can be common only if its opening words are. So the shortest phrases are counted
-    first, and longer ones are formed only at the places where a common one starts.
+    A phrase can be common only if it is so without its first word, and without its last. So phrases
+    are counted from short to long, and most others are sieved out before they are shuffled. Only an
+    id with several rows could count twice, so no other id is shuffled with its phrases.
     """
-
-    def common(occurrences: DataFrame) -> DataFrame:
-        lyric_count = F.count_distinct("lyricid").alias("lyric_count")
-        counted = occurrences.groupBy("phrase", "n").agg(lyric_count)
-        return materialize(counted.where(F.col("lyric_count") >= min_lyrics))
-
     identified = lyrics.where(F.col("lyricid").isNotNull())
-    openings = common(
-        term_rows(identified, [shortest], ["lyricid"]).withColumnRenamed("term", "phrase")
-    )
-    if longest == shortest:
-        return openings
-    words = window_columns(longest)
-    length = sum(F.col(word).isNotNull().cast("int") for word in words)
-    extensions = (
-        token_windows(identified, longest, ["lyricid"])
-        .where(F.col(words[shortest]).isNotNull())
-        .select("lyricid", F.concat_ws(" ", *words).alias("run"), length.alias("length"))
-        .withColumn("phrase", first_words("run", shortest))
-        .join(stored_lookup_table(openings.select("phrase")), "phrase", "left_semi")
-        .withColumn("n", F.explode(F.sequence(F.lit(shortest + 1), "length")))
-        .withColumn("phrase", first_words("run", F.col("n")))
-    )
-    return openings.unionByName(common(extensions))
+    repeated = lookup_table(identified.groupBy("lyricid").count().where(F.col("count") > 1))
+    texts = hot_key_join(identified, repeated, ["lyricid"], "left")
+    repeated_id = F.when(F.col("count") > 1, F.col("lyricid")).alias("repeated")
+    texts, levels = materialize(texts.select(repeated_id, tokens("lyrics").alias("tokens"))), []
+    for n in range(shortest, longest + 1):
+        held = _held_phrases(texts, n)
+        if levels:
+            sieve = Sieve(levels[-1], ["phrase"])
+            for part in (first_words("phrase", n - 1), last_words("phrase", n - 1)):
+                held = sieve.flag(held, "possible", part).where("possible").drop("possible")
+        is_single = F.col("repeated").isNull()
+        holders = held.where(is_single).union(held.where(~is_single).distinct())
+        counted = holders.groupBy("phrase").agg(F.count("*").alias("lyric_count"))
+        common = counted.where(F.col("lyric_count") >= min_lyrics)
+        levels.append(materialize(common.select("phrase", F.lit(n).alias("n"), "lyric_count")))
+    release(texts)
+    return reduce(DataFrame.union, levels)
 
 
 def maximal_phrases(common: DataFrame) -> DataFrame:

@@ -112,6 +112,16 @@ def executed_plan(df):
 
 def rows_read(spark, folder, action):
     """The rows that all scans of an action read, by an event log of it in a new folder."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _tasks(spark, folder, action))
+
+
+def rows_shuffled(spark, folder, action):
+    """The rows that all shuffles of an action wrote, by an event log of it in a new folder."""
+    tasks = _tasks(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def _tasks(spark, folder, action):
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false")
     folder.mkdir()
@@ -132,8 +142,7 @@ def rows_read(spark, folder, action):
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 @contextmanager
