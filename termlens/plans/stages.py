@@ -131,7 +131,7 @@ class Stages:
         """The scores of the two saved count stages, not themselves saved."""
         self.require(tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
         rows, totals = self.read(tables.ARTIST_COUNTS), self.read(tables.CORPUS_COUNTS)
-        return with_scores(rows, totals, self.settings)
+        return with_scores(rows, totals, self.settings, stored=True)
 
     def artist_scores(self) -> DataFrame:
         """The scores as a stage. Even a saved one is refused if a count stage is out of date."""
