@@ -21,12 +21,18 @@ MIN_GAIN = 0.01
 GAIN_DECIMALS = 9
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast, which would take the network through the driver in every sweep."""
+    return rows.hint("merge")
+
+
 class _Split:
     """Nodes ``placed`` in scenes, each scene's ``heads`` in each cast, and the modularity."""
 
     def __init__(self, members: DataFrame, placed: DataFrame, total: int) -> None:
-        self.placed = materialize(with_group_totals(placed, ["scene"], volume=F.sum("degree")))
-        seated = members.join(self.placed, "node")
+        sized = with_group_totals(_shuffled(placed), ["scene"], volume=F.sum("degree"))
+        self.placed = materialize(sized)
+        seated = members.join(_shuffled(self.placed), "node")
         shares = seated.groupBy("cast", "lyrics", "tie", "scene", "volume")
         heads = F.col("heads")
         inside = F.col("tie") * heads * (heads - 1)
@@ -58,10 +64,11 @@ def _sweep(members: DataFrame, split: _Split, total: int, turn: int) -> DataFram
     partners = F.col("offer.heads") - F.when(is_own, F.col("heads")).otherwise(0)
     others = F.col("offer.volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.sum(F.col("tie") * F.col("heads") * partners) - F.col("degree") / total * F.max(others)
+    own = split.shares.select("cast", "scene", offer.alias("own"))
     return (
-        members.join(split.placed, "node")
-        .join(split.shares.select("cast", "scene", offer.alias("own")), ["cast", "scene"])
-        .join(splittable(offers), "cast")
+        members.join(_shuffled(split.placed), "node")
+        .join(_shuffled(own), ["cast", "scene"])
+        .join(_shuffled(splittable(offers)), "cast")
         .withColumn("offer", F.explode(F.array_distinct(F.array("own", "strongest", "drawn"))))
         .where(F.col("offer.height") >= F.col("own.height"))
         .groupBy("node", "degree", is_own.alias("stays"), F.col("offer.scene").alias("target"))
@@ -105,7 +112,8 @@ def find_scenes(links: DataFrame) -> DataFrame:
     modularity, gain = -1.0, MIN_GAIN
     while total and gain >= MIN_GAIN:
         level = _improved(members, _alone(members), total)
-        merged = artists.join(level.placed.select("node", "scene").toDF("scene", "into"), "scene")
+        moves = level.placed.select("node", "scene").toDF("scene", "into")
+        merged = artists.join(_shuffled(moves), "scene")
         artists = merged.select("node", "degree", F.col("into").alias("scene"))
         members = level.shares.drop("volume").withColumnRenamed("scene", "node")
         modularity, gain = level.modularity, level.modularity - modularity

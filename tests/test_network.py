@@ -11,7 +11,7 @@ from termlens.operators import keywords, network, scenes
 from termlens.queries import network as queries
 from termlens.queries import sql
 from termlens.sources.scratch import materialize
-from tests.support import frame, links_frame, rows_of
+from tests.support import executed_plan, frame, links_frame, rows_of
 
 
 def _casts():
@@ -113,6 +113,24 @@ def test_casts_of_any_size_hold_their_members_alike(spark):
     assert rows_of(found) == [(artist, cast[0], len(cast)) for cast in casts for artist in cast]
 
 
+def test_sweeps_take_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def explained(write):
+        def explain_and_write(rows, **measures):
+            plans.append(executed_plan(rows))
+            return write(rows, **measures)
+
+        return explain_and_write
+
+    for name in ("materialize", "materialize_and_measure"):
+        monkeypatch.setattr(scenes, name, explained(getattr(scenes, name)))
+    found = scenes.find_scenes(links_frame(spark, [["a", "b"]]))
+    assert rows_of(found) == [("a", "a", 2), ("b", "a", 2)]
+    assert plans
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_artists_who_all_work_alone(spark):
     links = links_frame(spark, [["b"], ["a"]])
     assert rows_of(network.centrality(links)) == [("a", 0, 0.5), ("b", 0, 0.5)]
