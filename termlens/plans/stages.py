@@ -13,7 +13,7 @@ from termlens.operators.updates import revised, winning_updates
 from termlens.plans import stored_counts, tables
 from termlens.plans.changes import read_by_key
 from termlens.settings import Settings
-from termlens.sources.scratch import materialize, scratch_scope
+from termlens.sources.scratch import scratch_scope
 from termlens.sources.sizes import is_small
 from termlens.sources.store import Store, Table
 
@@ -120,12 +120,14 @@ class Stages:
         """The artists' counts of the store's current texts and links."""
         links = self.store.read(tables.LINKS)
 
-        def count() -> DataFrame:
-            rows = counts.artist_counts(current_lyrics(self.store), links, self.settings.ns)
-            # Finding the ranges of a large table samples it, which must not split the texts again.
-            return rows if is_small(rows) else materialize(rows)
+        def count() -> None:
+            lyrics = current_lyrics(self.store)
+            rows = counts.artist_counts(lyrics, links, self.settings.ns, in_ranges=True)
+            stored_counts.replace(
+                self.store, tables.ARTIST_COUNTS, rows, in_ranges=not is_small(lyrics)
+            )
 
-        return self.reuse_or_save(tables.ARTIST_COUNTS, count)
+        return self.ensure(tables.ARTIST_COUNTS, count)
 
     def scored_counts(self) -> DataFrame:
         """The scores of the two saved count stages, not themselves saved."""

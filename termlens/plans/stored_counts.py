@@ -101,11 +101,11 @@ def add_differences(store: Store, table: Table, differences: DataFrame) -> DataF
     return changed.select(*table.columns)
 
 
-def replace(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+def replace(store: Store, table: Table, rows: DataFrame, *, in_ranges: bool = False) -> DataFrame:
     """Make ``rows`` the whole table, which ends all its changes, and return them as read back."""
     with store.atomic():
         store.forget(CHANGES[table])
-        return store.replace(table, rows)
+        return store.replace(table, rows, in_ranges=in_ranges)
 
 
 def fold(store: Store) -> None:

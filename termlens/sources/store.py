@@ -84,6 +84,12 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tagged.repartitionByRange(*keys, "came_from").drop("came_from")
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.sort_by:
+        return rows
+    return _in_ranges(rows.select(*table.columns).to(table.struct), table.sort_by)
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
 
@@ -178,9 +184,12 @@ class Store:
         with self.atomic():
             self._state["notes"][key] = value
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        self._point(table, [self._write(table, rows)])
+    def replace(self, table: Table, rows: DataFrame, *, in_ranges: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back.
+
+        Rows that already lie ``in_ranges`` of the table's sort columns are not shuffled again.
+        """
+        self._point(table, [self._write(table, rows if in_ranges else _arranged(table, rows))])
         return self.read(table)
 
     def replace_split(self, rows: DataFrame, column: str, tables: Mapping[str, Table]) -> None:
@@ -202,7 +211,7 @@ class Store:
         """Add rows to a table, created if absent, and return the added rows as read back."""
         if not self.has(table):
             return self.replace(table, rows)
-        folder = self._write(table, rows)
+        folder = self._write(table, _arranged(table, rows))
         added = self._scan(table, [folder])
         if not added.isEmpty():
             self._point(table, [*self._folders(table), folder])
@@ -232,7 +241,6 @@ class Store:
         folder = self._new_folder(table.name)
         rows = rows.select(*table.columns).to(table.struct)
         if table.sort_by:
-            rows = _in_ranges(rows, table.sort_by)
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         writer = _writer(rows).format(table.file_format).partitionBy(*table.partition_by)
         writer.save(self.folder.locate(folder))
