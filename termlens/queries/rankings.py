@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.operators.ranking import top_terms, without_stop_terms
+from termlens.operators.ranking import top_terms, without_stop_terms, worth_ranking
 from termlens.operators.scoring import with_totals
 from termlens.operators.vocabulary import top_words_by_language
 from termlens.plans.analysis import Analysis
@@ -17,6 +17,10 @@ def _best(rows: DataFrame, value: str, group: str = "artist") -> DataFrame:
     return ranked.select(group, "n", "rnk", *rows.drop(group, "n").columns)
 
 
+def _best_scores(scores: DataFrame) -> DataFrame:
+    return _best(worth_ranking(scores, ["artist", "n"], "score", DEFAULTS.top_k), "score")
+
+
 def _best_sql(columns: str, value: str, source: str) -> str:
     return f"""{sql.ANALYSIS}
     SELECT artist, n, {sql.rank("artist, n", f"{value} DESC, term")}, {columns}
@@ -33,7 +37,7 @@ TOP_COUNTS_SQL = _best_sql("term, cnt", "cnt", "counts")
 
 def top_terms_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's highest scores, stop terms included."""
-    return _best(analyse(spark, data_dir).scores, "score")
+    return _best_scores(analyse(spark, data_dir).rereadable_scores)
 
 
 TOP_SCORES_SQL = _best_sql("term, cnt, score", "score", "scores")
@@ -50,7 +54,7 @@ NONTRIVIAL_TOP_COUNTS_SQL = _best_sql("term, cnt", "cnt", "counts ANTI JOIN stop
 def top_nontrivial_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's highest scores outside the stop lists."""
     analysis = analyse(spark, data_dir)
-    return _best(without_stop_terms(analysis.scores, analysis.stop_terms), "score")
+    return _best_scores(without_stop_terms(analysis.rereadable_scores, analysis.stop_terms))
 
 
 NONTRIVIAL_TOP_SCORES_SQL = _best_sql(
