@@ -13,6 +13,7 @@ from termlens.operators.scoring import frequent_terms
 from termlens.operators.sieves import Sieve
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.scratch import materialize, release
+from termlens.sources.sizes import is_small
 
 
 def collocations(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +76,7 @@ def common_phrases(
     texts, levels = materialize(texts.select(repeated_id, tokens("lyrics").alias("tokens"))), []
     for n in range(shortest, longest + 1):
         held = _held_phrases(texts, n)
-        if levels:
+        if levels and not is_small(lyrics):
             sieve = Sieve(levels[-1], ["phrase"])
             for part in (first_words("phrase", n - 1), last_words("phrase", n - 1)):
                 held = sieve.flag(held, "possible", part).where("possible").drop("possible")

@@ -3,10 +3,12 @@
 from itertools import product
 
 from termlens.operators import phrases
+from termlens.sources import sizes
 from tests.support import frame, rows_of, rows_shuffled
 
 
-def test_a_common_opening_does_not_shuffle_all_that_follows_it(spark, tmp_path):
+def test_a_common_opening_does_not_shuffle_all_that_follows_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     words, found = map("".join, product("abcdefghij", repeat=3)), []
     lyrics = frame(spark, "lyrics", [(word, "oh my love" + f" {word}" * 5) for word in words])
 
