@@ -1,12 +1,17 @@
 """Changes too many to broadcast: the rows stay exact, and few of them are shuffled."""
 
+from datetime import datetime
+
 import pytest
 
 from termlens.operators import changes, sieves
+from termlens.plans import stored_counts
 from termlens.plans.catalogue import Catalogue
-from termlens.queries import streams
+from termlens.plans.serving import current_lists
+from termlens.plans.tables import CORPUS_COUNTS
+from termlens.settings import Settings
 from termlens.sources.scratch import materialize
-from tests.support import assert_matches_sql, configured, counts_of, executed_plan
+from tests.support import counts_of, executed_plan, frame, rows_of
 
 
 def numbered(spark, step, amount):
@@ -31,7 +36,29 @@ def test_rows_without_a_change_are_not_shuffled(spark, monkeypatch, blocks):
 
 
 @pytest.mark.usefixtures("tiny_broadcasts")
-def test_batches_that_move_most_lists_score_once(spark, small_dir, small_db, monkeypatch):
+def test_sieved_differences_add_to_the_latest_counts(spark, store):
+    def totals(**counts):
+        return frame(spark, CORPUS_COUNTS.schema, [(1, *entry) for entry in counts.items()])
+
+    stored_counts.replace(store, CORPUS_COUNTS, totals(a=2, b=1, c=5, d=1))
+    for differences in (totals(a=1, b=-1, e=1), totals(a=4, b=2, d=-1)):
+        stored_counts.add_differences(store, CORPUS_COUNTS, differences)
+    now = stored_counts.current(store, CORPUS_COUNTS)
+    assert counts_of(now) == counts_of(totals(a=7, b=2, c=5, e=1))
+
+
+def test_batches_that_move_most_lists_score_once(spark, store, monkeypatch):
+    monkeypatch.setattr("termlens.plans.catalogue.is_small", lambda rows: False)
     monkeypatch.delattr(Catalogue, "_unsettled")
-    served = streams.stream_profile_refresh(spark, small_dir)
-    assert_matches_sql(served, small_db, streams.REFRESHED_ENTRIES_SQL)
+    catalogue = Catalogue(store, Settings(ns=(1,), stop_k=1, min_total=2))
+    catalogue.load(
+        frame(spark, "lyrics", [(name, "oh oh rain") for name in "abc"]),
+        frame(spark, "credits", [credit(name, name) for name in "abc"]),
+    )
+    catalogue.count()
+    catalogue.publish_lists()
+    update = (1, "a", "oh oh rain rain", False, datetime(2025, 1, 1))
+    catalogue.update(frame(spark, "lyric_updates", [update]))
+    scores = current_lists(store).where("nontrivial AND metric = 'tfidf'")
+    expected = [("a", "rain", 500_000), ("b", "rain", 250_000), ("c", "rain", 250_000)]
+    assert rows_of(scores, "artist", "term", "value") == expected
