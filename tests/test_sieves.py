@@ -11,7 +11,7 @@ from termlens.plans.serving import current_lists
 from termlens.plans.tables import CORPUS_COUNTS
 from termlens.settings import Settings
 from termlens.sources.scratch import materialize
-from tests.support import counts_of, executed_plan, frame, rows_of
+from tests.support import counts_of, credit, executed_plan, frame, rows_of
 
 
 def numbered(spark, step, amount):
