@@ -1,28 +1,25 @@
 """Themes in the lyrics, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-The model is a table with one row per word, so no process holds the vocabulary. Each step joins it
-to the words of all texts, fits every text's mix of themes, and adds up what each word gave to each
-theme.
+The model is a table with one row per word, so no process holds the vocabulary. The texts are dealt
+into shards once, and stay there. Each step sends a shard one row for each of its different words,
+fits every text's mix of themes, and adds up what each word gave to each theme.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.counts import count_terms
+from termlens.operators.counts import GATHER_WIDENING, count_terms
 from termlens.operators.groups import top_rows
 from termlens.operators.ranking import without_stop_terms
-from termlens.sources.scratch import (
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-    release,
-)
-from termlens.sources.sizes import costly_step_width
+from termlens.sources.scratch import materialize, materialize_and_measure, release
+from termlens.sources.sizes import shuffle_width, whole_waves
 from termlens.sources.store import Store, Table
 
 THEMES = 20
@@ -33,6 +30,8 @@ SETTLED_SHARE = 0.02
 MIX_STEPS = 16
 # Texts are fitted in blocks of about this many different words in all.
 BLOCK_ROWS = 50_000
+# A task holds a shard of at most about this many, at some 13 bytes each.
+SHARD_ROWS = 16_000_000
 # Every word counts this much towards every theme, so that none is ever ruled out.
 SMOOTHING = 1e-6
 
@@ -44,45 +43,89 @@ def _summed(k: int) -> Column:
     return F.array(*(F.sum(F.get("mass", theme)) for theme in range(k))).alias("mass")
 
 
-def _explained(bags: DataFrame, model: DataFrame, sizes: Sequence[float], by: str) -> DataFrame:
-    """The ``mass`` of occurrences that each theme explains, per block and ``text`` or ``term``.
-
-    Their ``fit`` is their log likelihood, up to a constant.
-    """
-
-    def explain(block: pa.Table) -> pa.Table:
-        def grouped(column: str) -> tuple[pa.Array, np.ndarray]:
-            coded = block[column].combine_chunks().dictionary_encode()
-            return coded.dictionary, coded.indices.to_numpy().astype(np.intp)
-
-        def sums(group: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(group, of_theme) for of_theme in values])
-
-        masses = block["mass"].combine_chunks().flatten().to_numpy().reshape(-1, len(sizes))
-        chances = np.ascontiguousarray(((masses + SMOOTHING) / np.add(sizes, 1)).T)
-        (_, text), counts, parts = grouped("text"), block["cnt"].to_numpy(), chances.copy()
-        for _ in range(MIX_STEPS):
-            parts = chances * sums(text, parts * (counts / parts.sum(axis=0))).take(text, axis=1)
-        keys, group = grouped(by)
-        explained = sums(group, parts * (counts / parts.sum(axis=0))).T.ravel()
-        starts = np.arange(0, explained.size + 1, len(sizes), dtype=np.int32)
-        fit = np.bincount(group, counts * np.log(parts.sum(axis=0)))
-        return pa.table({by: keys, "mass": pa.ListArray.from_arrays(starts, explained), "fit": fit})
-
-    schema = f"{by} {bags.schema[by].dataType.simpleString()}, mass array<double>, fit double"
-    blocks = bags.join(model, "term").repartition(costly_step_width(bags), "block")
-    return blocks.groupBy("block").applyInArrow(explain, schema)
-
-
-def _fit(bags: DataFrame, k: int) -> tuple[DataFrame, list[float]]:
+def _bags(lyrics: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """One row per different ``text``: its non-stop ``terms``, between spaces, and ``counts``."""
+    texts = lyrics.select("text", "lyrics")
+    texts = texts.repartition(GATHER_WIDENING * shuffle_width(texts), "text").distinct()
+    counts = without_stop_terms(count_terms(texts, [1], ["text"]), stop_terms)
+    entry = F.struct("term", F.col("cnt").cast("int").alias("cnt"))
+    bags = counts.groupBy("text").agg(F.collect_list(entry).alias("bag"))
+    terms = F.array_join("bag.term", " ").alias("terms")
+    return bags.select("text", terms, F.col("bag.cnt").alias("counts"))
+
+
+def _blocks(bags: pa.Table) -> Iterator[pa.Table]:
+    ends = np.cumsum(pc.list_value_length(bags["counts"]).to_numpy())
+    _, firsts, lengths = np.unique(ends // BLOCK_ROWS, return_index=True, return_counts=True)
+    return map(bags.slice, firsts, lengths)
+
+
+def _sums(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(group, of_theme) for of_theme in values])
+
+
+class _Shards:
+    """Stored bags of ``size`` words in all, cached where they were dealt until ``release``."""
+
+    def __init__(self, bags: DataFrame, size: int) -> None:
+        self._count = min(whole_waves(bags, size / SHARD_ROWS), math.ceil(size / BLOCK_ROWS))
+        bags = bags.withColumn("shard", F.pmod(F.xxhash64("text"), self._count).cast("int"))
+        entries = F.inline(F.arrays_zip(F.split("terms", " "), "counts")).alias("term", "cnt")
+        words = bags.select("shard", entries).groupBy("shard", "term")
+        self.words = materialize(words.agg(F.sum("cnt").alias("cnt")))
+        dealt = bags.repartitionById(self._count, "shard").sortWithinPartitions("shard")
+        self._bags = dealt.persist(StorageLevel.DISK_ONLY)
+        # Only a filled cache tells the planner how its rows are partitioned.
+        self._bags.count()
+
+    def release(self) -> None:
+        self._bags.unpersist()
+        release(self.words)
+
+    def explained(self, model: DataFrame, sizes: Sequence[float], by: str) -> DataFrame:
+        """The ``mass`` of occurrences that each theme explains, per shard and ``text`` or ``term``.
+
+        Their ``fit`` is their log likelihood, up to a constant.
+        """
+
+        def explain(bags: pa.Table, words: pa.Table) -> pa.Table:
+            places = {term: place for place, term in enumerate(words["term"].to_pylist())}
+            masses = pc.list_flatten(words["mass"]).to_numpy().reshape(-1, len(sizes))
+            keys, done = (words if by == "term" else bags)[by], 0
+            explained, fit = np.zeros((len(keys), len(sizes))), np.zeros(len(keys))
+            for block in _blocks(bags):
+                terms = pc.split_pattern(block["terms"].combine_chunks(), " ")
+                coded, text = terms.flatten().dictionary_encode(), terms.value_parent_indices()
+                word, text = (each.to_numpy().astype(np.intp) for each in (coded.indices, text))
+                used = np.array([places[term] for term in coded.dictionary.to_pylist()])
+                chances = ((masses[used] + SMOOTHING) / np.add(sizes, 1)).T.take(word, axis=1)
+                counts, parts = pc.list_flatten(block["counts"]).to_numpy(), chances
+                for _ in range(MIX_STEPS):
+                    mixes = _sums(text, parts * (counts / parts.sum(axis=0)))
+                    parts = chances * mixes.take(text, axis=1)
+                group, at = (word, used) if by == "term" else (text, slice(done, done + len(block)))
+                explained[at] += _sums(group, parts * (counts / parts.sum(axis=0))).T
+                fit[at] += np.bincount(group, counts * np.log(parts.sum(axis=0)))
+                done += len(block)
+            starts = np.arange(0, explained.size + 1, len(sizes), dtype=np.int32)
+            mass = pa.ListArray.from_arrays(starts, explained.ravel())
+            return pa.table({by: keys, "mass": mass, "fit": fit})
+
+        schema = f"{by} {'string' if by == 'term' else 'binary'}, mass array<double>, fit double"
+        sent = self.words.join(model, "term").select("shard", "term", "mass")
+        sent = sent.repartitionById(self._count, "shard").groupBy("shard")
+        return self._bags.groupBy("shard").cogroup(sent).applyInArrow(explain, schema)
+
+
+def _fit(shards: _Shards, k: int) -> tuple[DataFrame, list[float]]:
     """Every ``term``'s ``mass`` in each theme, and the whole mass of each theme."""
     luck = (F.pmod(F.xxhash64(F.lit(theme), "term"), 1000) / 1000 + 0.1 for theme in range(k))
-    totals = bags.groupBy("term").agg(F.sum("cnt").alias("total"))
+    totals = shards.words.groupBy("term").agg(F.sum("cnt").alias("total"))
     start = totals.select("term", F.array(*(F.col("total") * each for each in luck)).alias("mass"))
     model, measured = materialize_and_measure(start, sizes=_summed(k))
     fits = []
     while len(fits) < 2 or fits[-1] - fits[-2] > SETTLED_SHARE * (fits[-1] - fits[0]):
-        explained = _explained(bags, model, measured["sizes"], "term").groupBy("term")
+        explained = shards.explained(model, measured["sizes"], "term").groupBy("term")
         spent, learned = model, explained.agg(_summed(k), F.sum("fit").alias("fit"))
         model, measured = materialize_and_measure(learned, sizes=_summed(k), fit=F.sum("fit"))
         fits.append(measured["fit"])
@@ -98,7 +141,7 @@ def _theme_words(model: DataFrame, sizes: Sequence[float]) -> DataFrame:
 
 def _artist_mixes(by_text: DataFrame, lyrics: DataFrame, links: DataFrame, k: int) -> DataFrame:
     """The share of each artist's non-stop words that each theme explains."""
-    by_lyric = lyrics.join(materialize(by_text), "text").groupBy("lyricid").agg(_summed(k))
+    by_lyric = lyrics.join(by_text, "text").groupBy("lyricid").agg(_summed(k))
     by_artist = links.join(materialize(by_lyric), "lyricid").groupBy("artist").agg(_summed(k))
     whole = F.aggregate("mass", F.lit(0.0), lambda left, right: left + right).alias("whole")
     parts = by_artist.select("artist", whole, F.posexplode("mass").alias("topic", "part"))
@@ -114,14 +157,16 @@ def learn_themes(
     delivered, so that notices make no theme.
     """
     lyrics = lyrics.withColumn("text", F.unhex(F.md5("lyrics")))
-    counts = count_terms(lyrics.select("text", "lyrics").distinct(), [1], ["text"])
-    bags, size = materialize_and_count(without_stop_terms(counts, stop_terms).drop("n"))
+    bags, found = materialize_and_measure(_bags(lyrics, stop_terms), size=F.sum(F.size("counts")))
     words, mixes = store.empty(THEME_WORDS), store.empty(THEME_MIXES)
-    if size:
-        bags = bags.withColumn("block", F.pmod(F.xxhash64("text"), math.ceil(size / BLOCK_ROWS)))
-        model, sizes = _fit(bags, k)
-        words = _theme_words(model, sizes)
-        mixes = _artist_mixes(_explained(bags, model, sizes, "text"), lyrics, links, k)
+    if found["size"]:
+        shards = _Shards(bags, found["size"])
+        try:
+            model, sizes = _fit(shards, k)
+            by_text = materialize(shards.explained(model, sizes, "text"))
+        finally:
+            shards.release()
+        words, mixes = _theme_words(model, sizes), _artist_mixes(by_text, lyrics, links, k)
     with store.atomic():
         store.replace(THEME_WORDS, words)
         store.replace(THEME_MIXES, mixes)
