@@ -19,6 +19,7 @@ from termlens.operators.joins import stored_lookup_table
 from termlens.operators.ranking import top_lists
 from termlens.operators.relisting import unsettled_artists
 from termlens.operators.scoring import with_totals_and_scores
+from termlens.operators.sieves import sparse_left_join
 from termlens.plans import stored_counts, tables
 from termlens.plans.changes import record
 from termlens.plans.links import add_links, replace_links
@@ -145,7 +146,7 @@ class Catalogue:
         )
         listed = current_lists(self.store).where("nontrivial").groupBy(*key).agg(*places)
         scores = stored_counts.current(self.store, tables.ARTIST_SCORES)
-        ranked = scores.join(stored_lookup_table(listed), key, "left")
+        ranked = sparse_left_join(scores, materialize(listed), key)
         revisions = _last_deliveries(self.store.read_or_empty(tables.ARTIST_REVISIONS))
         return ranked.join(stored_lookup_table(revisions), "artist", "left").fillna({"revision": 0})
 
@@ -194,7 +195,7 @@ class Catalogue:
             stored_counts.retire_scores(store, self.settings)
         if store.has(tables.TOP_TERMS):
             source = tables.ARTIST_SCORES if was_scored else tables.ARTIST_COUNTS
-            rows = materialize(stored_counts.current(store, source, changed))
+            rows = stored_counts.rereadable(store, source, changed)
             upsert_lists(store, self._lists(rows if was_scored else self._scored(rows)))
 
     def _adjust_counts(

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.joins import Keys, rows_with_keys
+from termlens.operators.sieves import narrowed
 from termlens.sources.store import Store, Table
 
 
 def read_by_key(store: Store, table: Table, keys: Keys | None) -> DataFrame:
     """The rows with these values in the table's first sort column, or all rows for ``None``."""
     rows = store.read(table)
-    return rows if keys is None else rows_with_keys(rows, keys, table.sort_by[0])
+    return rows if keys is None else rows_with_keys(rows, keys, table.sort_by[0], narrowed)
 
 
 def last_revision(store: Store, changes: Table) -> int:

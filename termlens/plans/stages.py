@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,7 @@ from termlens.plans.changes import read_by_key
 from termlens.settings import Settings
 from termlens.sources.scratch import scratch_scope
 from termlens.sources.sizes import is_small
-from termlens.sources.store import Store, Table
+from termlens.sources.store import Store, Table, arranged
 
 # The stored tables and the settings that each derived table depends on.
 DEPENDENCIES = {
@@ -129,16 +130,30 @@ class Stages:
 
         return self.ensure(tables.ARTIST_COUNTS, count)
 
+    def _counts_and_totals(self) -> tuple[DataFrame, DataFrame]:
+        self.require(tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
+        return self.read(tables.ARTIST_COUNTS), self.read(tables.CORPUS_COUNTS)
+
     def scored_counts(self) -> DataFrame:
         """The scores of the two saved count stages, not themselves saved."""
-        self.require(tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
-        rows, totals = self.read(tables.ARTIST_COUNTS), self.read(tables.CORPUS_COUNTS)
-        return with_scores(rows, totals, self.settings, stored=True)
+        return with_scores(*self._counts_and_totals(), self.settings, stored=True)
 
     def artist_scores(self) -> DataFrame:
-        """The scores as a stage. Even a saved one is refused if a count stage is out of date."""
+        """The scores as a stage. Even a saved one is refused if a count stage is out of date.
+
+        Saved counts lie in ranges of artists, so rows that are scored in place are not moved.
+        """
         self.require(tables.CORPUS_COUNTS, tables.ARTIST_COUNTS)
-        return self.reuse_or_save(tables.ARTIST_SCORES, self.scored_counts)
+
+        def score() -> None:
+            rows, totals = self._counts_and_totals()
+            to_ranges = partial(arranged, tables.ARTIST_SCORES)
+            scores = with_scores(rows, totals, self.settings, stored=True, rearrange=to_ranges)
+            stored_counts.replace(self.store, tables.ARTIST_SCORES, scores, in_ranges=True)
+
+        if self.store.has(tables.ARTIST_COUNT_CHANGES):
+            return self.reuse_or_save(tables.ARTIST_SCORES, self.scored_counts)
+        return self.ensure(tables.ARTIST_SCORES, score)
 
     def _fingerprint(self, table: Table, source: str) -> str:
         inputs, parameters = DEPENDENCIES.get(table, ((), ()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.changes import latest_rows, upserted
-from termlens.operators.joins import MAX_PUSHED_KEYS, Keys
+from termlens.operators.joins import MAX_PUSHED_KEYS, Keys, may_broadcast
 from termlens.operators.scoring import with_scores
 from termlens.operators.sieves import Sieve
 from termlens.plans import tables
@@ -47,6 +47,18 @@ def current(store: Store, table: Table, keys: Keys | None = None) -> DataFrame:
     return _under_changes(table, rows, read_by_key(store, CHANGES[table], keys))
 
 
+def _is_scanned(store: Store, table: Table, keys: DataFrame) -> bool:
+    """Whether a table is large, and stored keys are too many to reach its scan as a filter."""
+    wanted = keys.select(table.sort_by[0]).distinct()
+    return not is_small(store.read(table)) and wanted.count() > MAX_PUSHED_KEYS
+
+
+def rereadable(store: Store, table: Table, keys: DataFrame) -> DataFrame:
+    """The current rows of stored keys, for several passes. Those of many keys are not copied."""
+    rows = current(store, table, keys)
+    return rows if may_broadcast(rows) and _is_scanned(store, table, keys) else materialize(rows)
+
+
 def scored(store: Store, counts: DataFrame, settings: Settings) -> DataFrame:
     """The scores of a few stored counts, from the totals of just their terms."""
     return with_scores(counts, materialize(current(store, tables.CORPUS_COUNTS, counts)), settings)
@@ -82,7 +94,7 @@ def _touched(store: Store, table: Table, deltas: DataFrame) -> DataFrame:
     Keys too many to reach the scan as a filter are sieved, so an artist's other terms stay put.
     """
     rows, (key, _) = store.read(table), _key_and_count(table)
-    if is_small(rows) or deltas.select(table.sort_by[0]).distinct().count() <= MAX_PUSHED_KEYS:
+    if not _is_scanned(store, table, deltas):
         return current(store, table, deltas)
     sieve = Sieve(deltas, key)
     versions = sieve.passed(rows).withColumn("revision", F.lit(0))

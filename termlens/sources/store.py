@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termlens.sources.filesystem import Folder
-from termlens.sources.scratch import materialize, scratch_folder, scratch_scope
+from termlens.sources.scratch import COMPRESSION, materialize, scratch_folder, scratch_scope
 from termlens.sources.sizes import is_small
 
 MANIFESTS = "_manifests"
@@ -84,14 +84,16 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tagged.repartitionByRange(*keys, "came_from").drop("came_from")
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+def arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in ranges of the table's sort columns, if it has any."""
     if not table.sort_by:
         return rows
     return _in_ranges(rows.select(*table.columns).to(table.struct), table.sort_by)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+def _writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
+    writer = rows.write.format(file_format).option("parquet.page.row.count.limit", PAGE_ROWS)
+    return writer.option("compression", COMPRESSION) if file_format == "parquet" else writer
 
 
 class Store:
@@ -189,7 +191,7 @@ class Store:
 
         Rows that already lie ``in_ranges`` of the table's sort columns are not shuffled again.
         """
-        self._point(table, [self._write(table, rows if in_ranges else _arranged(table, rows))])
+        self._point(table, [self._write(table, rows if in_ranges else arranged(table, rows))])
         return self.read(table)
 
     def replace_split(self, rows: DataFrame, column: str, tables: Mapping[str, Table]) -> None:
@@ -211,7 +213,7 @@ class Store:
         """Add rows to a table, created if absent, and return the added rows as read back."""
         if not self.has(table):
             return self.replace(table, rows)
-        folder = self._write(table, _arranged(table, rows))
+        folder = self._write(table, arranged(table, rows))
         added = self._scan(table, [folder])
         if not added.isEmpty():
             self._point(table, [*self._folders(table), folder])
@@ -242,7 +244,7 @@ class Store:
         rows = rows.select(*table.columns).to(table.struct)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        writer = _writer(rows).format(table.file_format).partitionBy(*table.partition_by)
+        writer = _writer(rows, table.file_format).partitionBy(*table.partition_by)
         writer.save(self.folder.locate(folder))
         return folder
 
