@@ -12,6 +12,7 @@ from termlens.queries import sql
 from termlens.queries.inputs import analyse, read_links, read_lyrics
 from termlens.settings import DEFAULTS
 from termlens.sources.datasets import Dataset
+from termlens.sources.scratch import materialize
 from termlens.sources.store import Store
 
 
@@ -23,7 +24,7 @@ def read_stored_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue.score()
     requests = data.table("lookup_requests").where(has_name())
     used = reads.artist_terms(catalogue.store, requests.withColumn("artist", lowercase("artist")))
-    return with_totals(used, reads.term_totals(catalogue.store, used))
+    return with_totals(used, materialize(reads.term_totals(catalogue.store, used)), stored=True)
 
 
 SEARCHED_VOCABULARIES_SQL = f"""{sql.ANALYSIS}
