@@ -4,17 +4,21 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.text import first_words, last_words
 from termlens.operators import pagerank
-from termlens.operators.joins import hot_key_join, lookup_table
-from termlens.sources.scratch import materialize
+from termlens.operators.joins import hot_key_join, lookup_table, stored_lookup_table
+from termlens.sources.scratch import materialize, materialize_and_measure
+from termlens.sources.sizes import whole_waves
 
 TOLERANCE = 0.005
 # The largest web, in phrases, that one task solves in memory. Larger ones are solved by joins.
 MAX_TASK_PHRASES = 500_000
+# In those joins, a task streams over at most about this many edges.
+TASK_EDGES = 16_000_000
 
 
 def word_ties(pair_counts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -63,13 +67,28 @@ def _solve_in_tasks(ties: DataFrame) -> DataFrame:
 
 
 def _solve_by_joins(ties: DataFrame) -> DataFrame:
-    key = ["artist", "word"]
-    backwards = ties.select("artist", "other", "word", "cnt")
-    edges = materialize(ties.select("artist", "word", "other", "cnt").union(backwards))
+    """Number the words and deal the edges out once, so that a step moves only values of words."""
+    ends = ties.select("artist", F.explode(F.array("word", "other")).alias("word"), "cnt")
+    figures = F.sum("cnt").alias("strength"), F.count("*").alias("degree")
+    nodes = ends.groupBy("artist", "word").agg(*figures)
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id())
+    nodes, measured = materialize_and_measure(nodes, edges=F.sum("degree"))
+    names = nodes.select("artist", "word", "node")
+    numbers, width = stored_lookup_table(names), whole_waves(ties, measured["edges"] / TASK_EDGES)
+    numbered = ties.join(numbers, ["artist", "word"])
+    numbered = numbered.join(numbers.toDF("artist", "other", "target"), ["artist", "other"])
+    backwards = F.struct(F.col("target").alias("node"), F.col("node").alias("target"))
+    edges = numbered.select(F.inline(F.array(F.struct("node", "target"), backwards)), "cnt")
+    edges = edges.repartition(width, "node").persist(StorageLevel.DISK_ONLY)
 
     def send(shares: DataFrame) -> DataFrame:
-        inflow = F.col("share") * F.col("cnt")
-        return edges.join(shares, key).select("artist", "other", inflow).toDF(*key, "inflow")
-
-    nodes = edges.groupBy(*key).agg(F.sum("cnt").alias("strength"))
-    return pagerank.solve(nodes, key, send, TOLERANCE)
+        met = edges.join(shares.repartition(width, "node").hint("shuffle_hash"), "node")
+        return met.select("target", F.col("share") * F.col("cnt")).toDF("node", "inflow")
+
+    try:
+        # Only a filled cache tells the planner how its rows are partitioned.
+        edges.count()
+        solved = pagerank.solve(nodes, ["node"], send, TOLERANCE)
+    finally:
+        edges.unpersist()
+    return names.join(solved, "node").drop("node")
