@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.operators.ranking import top_terms, without_stop_terms, worth_ranking
+from termlens.operators.chosen_totals import leading_totals, totals_of
+from termlens.operators.ranking import stop_list, top_terms, without_stop_terms, worth_ranking
 from termlens.operators.scoring import with_totals
 from termlens.operators.vocabulary import top_words_by_language
 from termlens.plans.analysis import Analysis
 from termlens.queries import sql
-from termlens.queries.inputs import analyse, read_lyrics_by_month
+from termlens.queries.inputs import analyse, read_lyrics, read_lyrics_by_month
 from termlens.settings import DEFAULTS, Settings
 from termlens.sources.datasets import Dataset
+from termlens.sources.scratch import materialize
 
 
 def _best(rows: DataFrame, value: str, group: str = "artist") -> DataFrame:
@@ -64,8 +66,11 @@ NONTRIVIAL_TOP_SCORES_SQL = _best_sql(
 
 def long_phrase_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's favourite phrases of three and four words."""
-    analysis = analyse(spark, data_dir, Settings(ns=(3, 4)))
-    return with_totals(_best(analysis.nontrivial_counts, "cnt"), analysis.totals)
+    settings, lyrics = Settings(ns=(3, 4)), read_lyrics(spark, data_dir)
+    stop_terms = materialize(stop_list(leading_totals(lyrics, settings), settings))
+    counts = without_stop_terms(analyse(spark, data_dir, settings).counts, stop_terms)
+    best = materialize(_best(counts, "cnt"))
+    return with_totals(best, totals_of(lyrics, best, settings))
 
 
 LONG_PHRASES_SQL = f"""{sql.analysis(ns="3, 4")}
