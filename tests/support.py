@@ -121,6 +121,12 @@ def rows_shuffled(spark, folder, action):
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def bytes_shuffled(spark, folder, action):
+    """The bytes that all shuffles of an action wrote, by an event log of it in a new folder."""
+    tasks = _tasks(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def _tasks(spark, folder, action):
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false")
