@@ -5,94 +5,120 @@ The vectors factorize the matrix of smoothed pointwise mutual information (Levy
 takes only joins and sums, and no process ever holds the vocabulary.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from termlens.models.company import Company, count_company, unpacked
 from termlens.operators import neighbours
-from termlens.operators.terms import token_windows, window_columns
-from termlens.sources.scratch import (
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-    release,
-)
+from termlens.operators.joins import stored_lookup_table
+from termlens.operators.numbering import with_names, with_numbers
+from termlens.sources.scratch import materialize, materialize_and_count, release
+from termlens.sources.sizes import costly_step_width, whole_waves
 from termlens.sources.store import Table
 
 # At most 64: a word's random start vector is read from the bits of one hash.
 DIMENSIONS = 32
-# Words at most this many places apart are in each other's company.
-REACH = 3
 # Rare pairs have a high mutual information by mere chance. One seen this often counts by half.
 HALF_TRUST_MEETINGS = 3
 POWER_STEPS = 2
+# The matrix is multiplied in shards of about this many pairs, each given its words' vectors once.
+SHARD_PAIRS = 2**22
 # The neighbour search sorts the words by their sides of random planes, several times over, and
 # compares each with about this many words on either side.
 BUCKET_WORDS = 1024
 HASH_TABLES, PLANES = 8, 62
+# It follows the neighbours of neighbours from this many words at a time.
+REGION_WORDS = 2**16
 # Its recall is measured on this many words.
 PROBE_WORDS = 2000
 SEED = 1
 
-PAIRS = "word string, neighbour string, cosine double"
+PARTIAL_SUMS = "id int, own bigint, vector array<double>"
+PAIRS = "word int, neighbour int, cosine double"
 WORD_VECTORS = Table("word_vectors", "word string, vector array<double>")
 
 
-def associations(lyrics: DataFrame) -> DataFrame:
-    """The positive ``pmi`` of every ``word`` and every ``other`` word in its company, both ways."""
-    first, *following = window_columns(REACH + 1)
-    counted = (
-        token_windows(lyrics, REACH + 1)
-        .select(first, F.explode(F.array(*following)).alias("term"))
-        .where(F.col(first) != F.col("term"))
-        .groupBy(F.least(first, "term").alias("word"), F.greatest(first, "term").alias("other"))
-        .agg(F.count("*").alias("meetings"))
-    )
-    pairs, measured = materialize_and_measure(counted, whole=2 * F.sum("meetings"))
-    pairs, meetings = pairs.union(pairs.select("other", "word", "meetings")), F.col("meetings")
-    margins = materialize(pairs.groupBy("word").agg(F.sum("meetings").cast("double").alias("own")))
-    pmi = F.log1p(meetings / (F.col("own") * F.col("others")) * F.lit(measured["whole"]))
-    return (
-        pairs.join(margins, "word")
-        .join(margins.toDF("other", "others"), "other")
-        .select("word", "other", (pmi * meetings / (meetings + HALF_TRUST_MEETINGS)).alias("pmi"))
-    )
+def associations(lyrics: DataFrame) -> Company:
+    """The counts from which the mutual information of every two words in company follows."""
+    return count_company(lyrics)
 
 
 def _weighted_sum(weight: Column) -> Column:
     return F.array(*(F.sum(weight * F.get("vector", axis)) for axis in range(DIMENSIONS)))
 
 
+def _as_vectors(points: np.ndarray) -> pa.Array:
+    starts = np.arange(0, points.size + 1, points.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, points.ravel())
+
+
 def _times(matrix: np.ndarray) -> Column:
     """The row's ``vector`` multiplied by a small matrix."""
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        product = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
-        starts = np.arange(0, product.size + 1, matrix.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, product.ravel())
+        return _as_vectors(vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix)
 
     return multiply("vector")
 
 
-def word_vectors(pmi: DataFrame) -> DataFrame:
-    """A ``vector`` for every word with an association."""
-    pmi = materialize(pmi)
-
-    def step(sent: DataFrame) -> DataFrame:
-        return materialize(sent.groupBy("word").agg(_weighted_sum(F.col("pmi")).alias("vector")))
+def _sharded(company: Company) -> tuple[GroupedData, DataFrame, int]:
+    """The pairs by shard, the ``id`` of every word in each ``shard``, and the tasks to use.
 
-    signs = (F.getbit(F.xxhash64("other"), F.lit(axis)) - 0.5 for axis in range(DIMENSIONS))
-    vectors = step(pmi.withColumn("vector", F.array(*signs)))
+    A pair lies with its rarer word, so only common words are in many shards (Xie et al., 2014).
+    """
+    shards = max(math.ceil(company.pairs / SHARD_PAIRS), 1)
+    pieces = company.pieces.withColumn("home", F.col("part") % shards)
+    ids = F.explode(F.array_union("rarer", "commoner")).alias("id")
+    members = materialize(pieces.select(F.col("home").alias("shard"), ids).distinct())
+    width = whole_waves(pieces, shards)
+    return pieces.repartition(width, "home").groupBy("home"), members, width
+
+
+def _power_iteration(company: Company) -> DataFrame:
+    """Each ``id``'s random ``vector``, multiplied again and again by the matrix of associations."""
+    (shards, members, width), whole = _sharded(company), company.whole
+
+    def multiply(pieces: pa.Table, words: pa.Table) -> pa.Table:
+        *sides, meetings = unpacked(pieces)
+        a, b = (pc.index_in(side, words["id"]).to_numpy().astype(np.intp) for side in sides)
+        own = words["own"].to_numpy().astype(float)
+        pmi = np.log1p(meetings / (own[a] * own[b]) * whole)
+        pmi = pmi * meetings / (meetings + HALF_TRUST_MEETINGS)
+        if "signs" in words.column_names:
+            points = (words["signs"].to_numpy()[:, None] >> np.arange(DIMENSIONS) & 1) - 0.5
+        else:
+            points = _points(words["vector"])
+        sums = [
+            np.bincount(a, pmi * axis[b], len(own)) + np.bincount(b, pmi * axis[a], len(own))
+            for axis in map(np.ascontiguousarray, points.T)
+        ]
+        return words.select(["id", "own"]).append_column("vector", _as_vectors(np.array(sums).T))
+
+    def step(words: DataFrame) -> DataFrame:
+        sent = words.join(members, "id").repartition(width, "shard").groupBy("shard")
+        sums = shards.cogroup(sent).applyInArrow(multiply, PARTIAL_SUMS)
+        own, vector = F.max("own").alias("own"), _weighted_sum(F.lit(1)).alias("vector")
+        return sums.groupBy("id").agg(own, vector)
+
+    # As one query, the steps share the shuffle of the pairs and join each sum where it lies.
+    vectors = step(company.words.select("id", "own", F.xxhash64("word").alias("signs")))
     for _ in range(POWER_STEPS):
-        spent = vectors
-        vectors = step(pmi.join(spent.withColumnRenamed("word", "other"), "other"))
-        release(spent)
-    release(pmi)
+        vectors = step(vectors)
+    vectors = materialize(vectors)
+    release(members)
+    return vectors
+
+
+def word_vectors(company: Company) -> DataFrame:
+    """A ``vector`` for every word with an association."""
+    vectors = _power_iteration(company)
 
     # Every step has scaled each axis by its eigenvalue. Only the square root of one is kept.
     entries = vectors.select("vector", F.posexplode("vector").alias("axis", "value"))
@@ -103,7 +129,8 @@ def word_vectors(pmi: DataFrame) -> DataFrame:
     real = energies > energies.max() * 1e-13
     scales = np.zeros(DIMENSIONS)
     scales[real] = energies[real] ** (0.25 / (POWER_STEPS + 1) - 0.5)
-    return vectors.withColumn("vector", _times(axes * scales))
+    named = vectors.join(stored_lookup_table(company.words.select("id", "word")), "id")
+    return named.select("word", _times(axes * scales).alias("vector"))
 
 
 def _points(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -118,7 +145,7 @@ def _directions(vectors: DataFrame) -> DataFrame:
     """The vectors at length 1. One of length 0 stays so."""
     length = F.greatest(F.sqrt(_dot("vector", "vector")), F.lit(1e-300))
     scaled = F.transform("vector", lambda value: value / F.col("length"))
-    return vectors.withColumn("length", length).select("word", scaled.alias("vector"))
+    return vectors.withColumn("length", length).withColumn("vector", scaled).drop("length")
 
 
 def _search(bucketed: DataFrame, k: int) -> DataFrame:
@@ -131,33 +158,71 @@ def _search(bucketed: DataFrame, k: int) -> DataFrame:
     return bucketed.groupBy("bucket").applyInArrow(search, PAIRS)
 
 
-def _hashed_search(directions: DataFrame, words: int, k: int, seed: int) -> DataFrame:
-    """Search buckets of words on the same sides of random planes, once for every hash table."""
-    planes = np.random.default_rng(seed).normal(size=(DIMENSIONS, HASH_TABLES * PLANES))
+def _sides(directions: DataFrame, tables: int, seed: int) -> DataFrame:
+    """Each word's ``code`` in each hash ``table``: its sides of that table's random planes."""
+    planes = np.random.default_rng(seed).normal(size=(DIMENSIONS, tables * PLANES))
 
     @F.arrow_udf("array<bigint>")
     def codes(vectors: pa.Array) -> pa.Array:
         packed = (_points(vectors) @ planes > 0).reshape(-1, PLANES) @ (1 << np.arange(PLANES))
-        starts = np.arange(0, packed.size + 1, HASH_TABLES, dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, packed)
+        return _as_vectors(packed.reshape(-1, tables))
+
+    return directions.select("word", F.posexplode(codes("vector")).alias("table", "code"))
+
 
-    coded = directions.select("word", F.posexplode(codes("vector")).alias("table", "code"))
+def _hashed_search(directions: DataFrame, words: int, k: int, seed: int) -> DataFrame:
+    """Search buckets of words on the same sides of random planes, once for every hash table."""
+    coded = _sides(directions, HASH_TABLES, seed)
     return _search(neighbours.in_runs(directions, coded, "word", words, 2 * BUCKET_WORDS), k)
 
 
-def _second_neighbours(nearest: DataFrame, directions: DataFrame) -> DataFrame:
-    """Pair each word with the neighbours of the words that it lists or that list it."""
-    steps = nearest.select("word", "neighbour")
-    adjacent = steps.union(steps.select("neighbour", "word")).toDF("word", "via")
-    onward = steps.toDF("via", "neighbour").join(directions.toDF("neighbour", "other"), "neighbour")
-    met = adjacent.join(directions, "word").join(onward, "via").where("word != neighbour")
-    return met.select("word", "neighbour", _dot("vector", "other").alias("cosine"))
+def _better_neighbours(region: pa.Table, k: int) -> pa.Table:
+    """Of the pairs that the lists of a region's own words lead to, the new ones worth listing."""
+    words, lists = region["word"].combine_chunks(), region["listed"].combine_chunks()
+    size, owner = len(words), lists.value_parent_indices().to_numpy()
+    listed, place = np.full((size, k), -1), np.arange(len(owner)) - np.searchsorted(owner, owner)
+    listed[owner, place] = pc.index_in(lists.flatten(), words).fill_null(-1)
+    points, bars = _points(region["vector"]), region["bar"].to_numpy()
+    own, found = np.flatnonzero(region["is_own"]), []
+    for via in listed[own].T:
+        word, via = own[via >= 0], via[via >= 0]
+        for a, onward in ((word, listed[via]), (via, listed[word])):
+            for b in onward.T:
+                is_new = (b >= 0) & (a != b) & (listed[a] != b[:, None]).all(axis=1)
+                left, right = a[is_new], b[is_new]
+                cosines = np.einsum("ij,ij->i", points[left], points[right])
+                pairs = {"word": words.take(left), "neighbour": words.take(right)}
+                found.append(pa.table(pairs | {"cosine": cosines}).filter(cosines >= bars[left]))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _second_neighbours(nearest: DataFrame, directions: DataFrame, words: int, k: int) -> DataFrame:
+    """Pair each word with the neighbours of the words that it lists or that list it.
+
+    Like words form regions. A region is sent the vectors within two steps of its words, once each,
+    and returns only the pairs that could enter a list.
+    """
+    coded = _sides(directions, 1, SEED)
+    homes = materialize(neighbours.runs(coded, "word", words, REGION_WORDS))
+    reached, steps = homes, nearest.select("word", "neighbour")
+    for _ in range(2):
+        reached = homes.union(reached.join(steps, "word").select("neighbour", "bucket")).distinct()
+    bar = F.when(F.count("*") == k, F.min("cosine") - neighbours.TIE).otherwise(-math.inf)
+    lists = nearest.groupBy("word").agg(F.collect_list("neighbour"), bar)
+    sent = (
+        directions.join(lists.toDF("word", "listed", "bar"), "word")
+        .join(homes.toDF("word", "home"), "word")
+        .join(reached, "word")
+        .withColumn("is_own", F.col("home") == F.col("bucket"))
+        .drop("home")
+    )
+    regions = sent.repartition(costly_step_width(sent), "bucket").groupBy("bucket")
+    return regions.applyInArrow(lambda region: _better_neighbours(region, k), PAIRS)
 
 
 def _probes(directions: DataFrame, k: int) -> neighbours.Probes:
-    """The words with the smallest hashes, compared with every word, a block at a time."""
-    chosen = directions.orderBy(F.xxhash64("word", F.lit(SEED)), "word").limit(PROBE_WORDS)
-    chosen = chosen.toArrow()
+    """The words with the smallest ``lot``, compared with every word, a block at a time."""
+    chosen = directions.orderBy("lot", "word").limit(PROBE_WORDS).toArrow()
     names, points = chosen.select(["word"]), _points(chosen["vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,17 +251,20 @@ def nearest_words(
     """
     if not 0 <= recall <= 1:
         raise ValueError("recall must lie between 0 and 1")
-    directions, words = materialize_and_count(_directions(vectors))
+    drawn = vectors.select("word", "vector", F.xxhash64("word", F.lit(SEED)).alias("lot"))
+    numbered, names = with_numbers(drawn, "word")
+    drawn, words = materialize_and_count(_directions(numbered))
+    directions = drawn.drop("lot")
     if exact:
         tiled = neighbours.in_tile_pairs(directions, "word", words, 2 * BUCKET_WORDS)
-        return neighbours.best(_search(tiled, k), "word", k)
-    probes, tries = _probes(directions, k), 0
+        return with_names(neighbours.best(_search(tiled, k), "word", k), names, "word", "neighbour")
+    probes, tries = _probes(drawn, k), 0
     nearest = materialize(neighbours.best(_hashed_search(directions, words, k, SEED), "word", k))
     while probes.recall(nearest) < recall:
         tries += 1
         if tries % 2:
             found = _hashed_search(directions, words, k, SEED + tries)
         else:
-            found = _second_neighbours(nearest, directions)
+            found = _second_neighbours(nearest, directions, words, k)
         nearest = neighbours.improved(nearest, found, "word", k)
-    return nearest
+    return with_names(nearest, names, "word", "neighbour")

@@ -51,14 +51,20 @@ def improved(nearest: DataFrame, found: DataFrame, key: str, k: int) -> DataFram
     return merged
 
 
-def in_runs(vectors: DataFrame, coded: DataFrame, key: str, count: int, size: int) -> DataFrame:
-    """Each of ``count`` vectors once per ``table``, in a ``bucket`` of those with a like ``code``.
+def runs(coded: DataFrame, key: str, count: int, size: int) -> DataFrame:
+    """Each of ``count`` keys once per ``table``, in a ``bucket`` of those with a like ``code``.
 
     Buckets are even runs of the sorted codes, so none exceeds ``size`` however crowded a code is.
     """
-    run = F.floor((F.col("place") - 1) * math.ceil(count / size) / count)
+    per_table = math.ceil(count / size)
+    run = F.floor((F.col("place") - 1) * per_table / count)
     placed = number_rows(materialize(coded), ["table"], ["code", key])
-    bucketed = placed.select(key, F.xxhash64("table", run).alias("bucket")).join(vectors, key)
+    return placed.select(key, (F.col("table") * per_table + run).alias("bucket"))
+
+
+def in_runs(vectors: DataFrame, coded: DataFrame, key: str, count: int, size: int) -> DataFrame:
+    """The vectors of the keys in ``runs``, gathered by ``bucket``."""
+    bucketed = runs(coded, key, count, size).join(vectors, key)
     return bucketed.repartition(costly_step_width(bucketed), "bucket")
 
 
