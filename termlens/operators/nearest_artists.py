@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termlens.operators import neighbours, similarity
 from termlens.operators.joins import hot_key_join, lookup_table
 from termlens.sources.scratch import materialize, materialize_and_count
+from termlens.sources.sizes import costly_step_width
 
 # With this many probes, a measured recall lies within about 0.02 of the true one.
 PROBE_ARTISTS = 400
@@ -32,9 +33,13 @@ PAIRS = "artist string, neighbour string, cosine double"
 
 
 def _cosines_with_all(artists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Every positive cosine of a few artists with any other."""
+    """Every positive cosine of a few artists with any other.
+
+    Vectors are gathered first, since the partial sums of their pairs would be far more rows.
+    """
     own = lookup_table(vectors.join(artists, "artist", "left_semi"))
     others = vectors.withColumnsRenamed({"artist": "neighbour", "weight": "other_weight"})
+    others = others.repartition(costly_step_width(vectors), "neighbour")
     met = others.join(own, "term").where(F.col("artist") != F.col("neighbour"))
     cosine = F.sum(F.col("weight") * F.col("other_weight"))
     return met.groupBy("artist", "neighbour").agg(cosine.alias("cosine"))

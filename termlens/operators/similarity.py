@@ -8,9 +8,12 @@ a tail of small length, and only heads are matched (prefix filtering: Bayardo et
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.operators.groups import number_rows, pairs_reaching, pairs_within, top_rows
+from termlens.operators.dot_products import dot_products
+from termlens.operators.groups import number_rows, pairs_reaching, top_rows
 from termlens.operators.joins import hot_key_join, lookup_table, stored_lookup_table
-from termlens.sources.scratch import materialize
+from termlens.operators.numbering import with_names, with_numbers
+from termlens.sources.scratch import materialize, materialize_and_measure
+from termlens.sources.sizes import whole_waves
 
 # Cosines are compared with a threshold at this many decimals.
 COSINE_DECIMALS = 9
@@ -28,6 +31,8 @@ LEADING_WORDS = 8
 # And it computes the true cosine of pairs whose heads match this well, relative to the last
 # pair that would make the artist's list, but of at most this many for each place on that list.
 SHORTLIST_RATIO, SHORTLIST_PER_PLACE = 0.7, 8
+# One task adds up about this many meetings of two artists in a bucket.
+SHARD_MEETINGS = 2**22
 
 
 def unit_vectors(rows: DataFrame, value: str) -> DataFrame:
@@ -43,59 +48,43 @@ def unit_vectors(rows: DataFrame, value: str) -> DataFrame:
 def _in_tiers(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The entries with their word's ``tier``, and one row for each tier of each vector.
 
-    That row has the tier's ``mass`` or squared length, the length of the ``rest`` of the vector
-    from that tier on, and the vector's ``size``.
+    That row has the tier's ``mass`` or squared length, and the length of the ``rest`` of the
+    vector from that tier on.
     """
     tier = F.floor(F.log2(F.count("*")) * TIERS_PER_DOUBLING)
     tiered = vectors.join(lookup_table(vectors.groupBy("term").agg(tier.alias("tier"))), "term")
     from_common = Window.partitionBy("artist").orderBy(F.desc("tier"))
     tiers = (
         tiered.groupBy("artist", "tier")
-        .agg(F.sum(F.pow("weight", 2)).alias("mass"), F.count("*").alias("size"))
+        .agg(F.sum(F.pow("weight", 2)).alias("mass"))
         .withColumn("rest", F.sqrt(F.sum("mass").over(from_common)))
-        .withColumn("size", F.sum("size").over(Window.partitionBy("artist")))
     )
     return tiered, materialize(tiers)
 
 
 def _heads(tiered: DataFrame, tiers: DataFrame, max_tail: float) -> DataFrame:
-    """The head entries of each vector, with their ``rest`` and the vector's ``size``."""
+    """The head entries of each vector, with their ``rest``."""
     rests = stored_lookup_table(tiers.where(F.col("rest") >= max_tail).drop("mass"))
     ends = tiers.where(F.col("rest") >= max_tail).groupBy("artist").agg(F.max("tier").alias("end"))
     heads = tiered.join(lookup_table(ends), "artist").where(F.col("tier") <= F.col("end"))
     heads = heads.join(rests, ["artist", "tier"])
-    return materialize(heads.select("term", "artist", "weight", "rest", "size"))
+    return materialize(heads.select("term", "artist", "weight", "rest"))
 
 
 def _matches(meetings: DataFrame) -> DataFrame:
     """For artists who meet on some words: the part of their cosine that those words make."""
     pair = F.col("a.artist").alias("artist_a"), F.col("b.artist").alias("artist_b")
-    return meetings.groupBy(*pair).agg(
-        F.sum(F.col("a.weight") * F.col("b.weight")).alias("matched"),
-        F.bool_or(F.col("a.size") <= F.col("b.size")).alias("a_is_shorter"),
-    )
+    matched = F.sum(F.col("a.weight") * F.col("b.weight"))
+    return meetings.groupBy(*pair).agg(matched.alias("matched"))
 
 
 def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The true cosine of distinct pairs: the shorter vector's words, looked up in the other."""
-    a, b, a_is_shorter = F.col("artist_a"), F.col("artist_b"), F.col("a_is_shorter")
-    oriented = pairs.select(
-        F.when(a_is_shorter, a).otherwise(b).alias("artist"),
-        F.when(a_is_shorter, b).otherwise(a).alias("other"),
-    )
-    others = vectors.withColumnsRenamed({"artist": "other", "weight": "other_weight"})
-    return (
-        materialize(oriented)
-        .join(vectors, "artist")
-        .join(stored_lookup_table(others), ["other", "term"])
-        .groupBy(
-            F.least("artist", "other").alias("artist_a"),
-            F.greatest("artist", "other").alias("artist_b"),
-        )
-        .agg(
-            F.count("*").alias("shared_words"),
-            F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"),
-        )
+    return dot_products(pairs.select("artist_a", "artist_b"), vectors).select(
+        F.least("artist", "other").alias("artist_a"),
+        F.greatest("artist", "other").alias("artist_b"),
+        "shared_words",
+        F.col("product").alias("cosine"),
     )
 
 
@@ -160,11 +149,7 @@ def _fallback_pairs(vectors: DataFrame, well_matched: DataFrame, k: int) -> Data
     shared = hot_key_join(vectors, lonely.select("term").distinct(), ["term"], "left_semi")
     leaders = top_rows(shared, ["term"], [F.desc("weight"), "artist"], k + 1)
     met = lonely.join(materialize(leaders.select("term", F.col("artist").alias("other"))), "term")
-    return met.where(F.col("artist") != F.col("other")).select(
-        F.least("artist", "other").alias("artist_a"),
-        F.greatest("artist", "other").alias("artist_b"),
-        (F.col("artist") < F.col("other")).alias("a_is_shorter"),
-    )
+    return met.where(F.col("artist") != F.col("other")).select("artist", "other")
 
 
 def _bucketed(heads: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -179,12 +164,41 @@ def _bucketed(heads: DataFrame, vectors: DataFrame) -> DataFrame:
     described = described.withColumn("standing", standing)
     placed = number_rows(described, ["term"], ["standing", "leading", "artist"])
     bucket = F.xxhash64("term", F.floor((F.col("place") - 1) / BUCKET_ARTISTS))
-    return placed.select(bucket.alias("bucket"), "artist", "weight", "size")
+    return placed.select(bucket.alias("bucket"), "artist", "weight")
+
+
+def _best_matches(bucketed: DataFrame, most: int) -> DataFrame:
+    """The ``most`` others with whom each artist has ``matched`` best over all shared buckets.
+
+    Pairs far outnumber the members of buckets, so they are never shuffled. A bucket goes once to
+    each shard of its artists, and there all pairs of those artists are added up and ranked.
+    """
+    members = F.collect_list(F.struct("artist", "weight")).alias("members")
+    buckets, measured = materialize_and_measure(
+        bucketed.groupBy("bucket").agg(members).where(F.size("members") > 1).select("members"),
+        meetings=F.zeroifnull(F.sum(F.pow(F.size("members"), 2))),
+    )
+    shards = whole_waves(buckets, measured["meetings"] / SHARD_MEETINGS)
+    artists, weights = F.col("members.artist"), F.col("members.weight")
+    homes = F.array_distinct(F.transform(artists, lambda artist: artist % shards))
+    dealt = buckets.select(F.explode(homes), artists, weights).toDF("shard", "artists", "weights")
+    entries = F.inline(F.arrays_zip("artists", "weights"))
+    matches = (
+        dealt.repartitionById(shards, "shard")
+        .select("*", entries.alias("artist", "weight"))
+        .where(F.col("artist") % shards == F.col("shard"))
+        .select("shard", "artist", "weight", entries.alias("neighbour", "other_weight"))
+        .where(F.col("artist") != F.col("neighbour"))
+        .groupBy("shard", "artist", "neighbour")
+        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("matched"))
+    )
+    order = [F.desc("matched"), "neighbour"]
+    return top_rows(matches, ["artist", "shard"], order, most).drop("shard")
 
 
 def _neighbours(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    distinct = pairs.groupBy("artist_a", "artist_b")
-    distinct = distinct.agg(F.bool_or("a_is_shorter").alias("a_is_shorter"))
+    ordered = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns))
+    distinct = ordered.toDF("artist_a", "artist_b").distinct()
     return _both_ways(_cosines(distinct, vectors)).select("artist", "neighbour", "cosine")
 
 
@@ -192,12 +206,8 @@ def second_neighbours(nearest: DataFrame, vectors: DataFrame) -> DataFrame:
     """The neighbours of each artist's neighbours, with their cosines (Dong et al., 2011)."""
     steps = nearest.select("artist", "neighbour")
     adjacent = steps.union(steps.select("neighbour", "artist")).toDF("artist", "via")
-    pairs = (
-        adjacent.join(steps.toDF("via", "other"), "via")
-        .where(F.col("artist") != F.col("other"))
-        .select(F.least("artist", "other"), F.greatest("artist", "other"), F.lit(True))
-    )
-    return _neighbours(pairs.toDF("artist_a", "artist_b", "a_is_shorter"), vectors)
+    met = adjacent.join(steps.toDF("via", "other"), "via").where(F.col("artist") != F.col("other"))
+    return _neighbours(met.select("artist", "other"), vectors)
 
 
 def likely_neighbours(vectors: DataFrame, k: int) -> DataFrame:
@@ -206,13 +216,11 @@ def likely_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     This takes linear work, but finds the nearest ones only where few words carry each vector.
     ``nearest_artists`` starts from it, measures whether that is so, and finds the rest.
     """
-    bucketed = _bucketed(_heads(*_in_tiers(vectors), APPROXIMATE_TAIL), vectors)
-    matches = _both_ways(_matches(pairs_within(bucketed, "bucket", "artist")))
-
-    order = [F.desc("matched"), "neighbour"]
-    best = materialize(top_rows(matches, ["artist"], order, SHORTLIST_PER_PLACE * k))
+    numbered, artists = with_numbers(with_numbers(vectors, "term")[0], "artist")
+    bucketed = _bucketed(_heads(*_in_tiers(numbered), APPROXIMATE_TAIL), numbered)
+    best = materialize(_best_matches(bucketed, SHORTLIST_PER_PLACE * k))
     bar = (SHORTLIST_RATIO * F.col("matched")).alias("bar")
     bars = materialize(best.where(F.col("rnk") == k).select("artist", bar))
     shortlist = best.join(bars, "artist").where(F.col("matched") >= F.col("bar"))
-    fallback = _fallback_pairs(vectors, bars, k)
-    return _neighbours(shortlist.select(*fallback.columns).union(fallback), vectors)
+    pairs = shortlist.select("artist", "neighbour").union(_fallback_pairs(numbered, bars, k))
+    return with_names(_neighbours(pairs, numbered), artists, "artist", "neighbour")
