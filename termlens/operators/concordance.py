@@ -6,15 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.text import lettered_pieces, tokens
+from termlens.operators.counts import GATHER_WIDENING
+from termlens.operators.joins import broadcast_part, may_broadcast
 from termlens.sources.scratch import materialize
+from termlens.sources.sizes import is_small, shuffle_width
 
 CONTEXT_WORDS = 5
 
 
-def with_artists_terms(lyrics: DataFrame, links: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each text once for each of its artists, with the few ``terms`` of that artist's top lists."""
-    terms = materialize(listed.groupBy("artist").agg(F.collect_set("term").alias("terms")))
-    return lyrics.join(materialize(links.join(terms, "artist")), "lyricid")
+def _in_artist_ranges(texts: DataFrame) -> DataFrame:
+    """Give each partition a range of artists. A prolific one stays spread over several."""
+    if is_small(texts):
+        return texts
+    tagged = texts.withColumn("came_from", F.spark_partition_id())
+    width = GATHER_WIDENING * shuffle_width(texts)
+    return tagged.repartitionByRange(width, "artist", "lyricid", "came_from").drop("came_from")
+
+
+def with_artists_terms(
+    lyrics: DataFrame, links: DataFrame, listed: DataFrame, *, in_ranges: bool = False
+) -> DataFrame:
+    """Each text once for each of its artists, with the few ``terms`` of that artist's top lists.
+
+    Those weigh as much as a text. So the terms of the most credited artists are broadcast, as far
+    as they fit, and only the others' travel with their texts, one line for each term.
+    """
+    lines = F.array_join(F.collect_set(F.when(~F.col("term").contains("\n"), F.col("term"))), "\n")
+    links, terms = materialize(links), listed.groupBy("artist").agg(lines.alias("terms"))
+    terms = materialize(terms.join(links.groupBy("artist").count(), "artist"))
+    is_sent = broadcast_part(terms, "count") if may_broadcast(terms) else F.lit(False)
+    carried = terms.select("artist", F.when(~is_sent, F.col("terms")).alias("carried"))
+    texts = lyrics.join(materialize(links.join(carried, "artist")), "lyricid")
+    return (
+        (_in_artist_ranges(texts) if in_ranges else texts)
+        .join(F.broadcast(terms.where(is_sent).drop("count")), "artist", "left")
+        .withColumn("terms", F.split(F.coalesce("terms", "carried"), "\n"))
+        .drop("carried")
+    )
 
 
 def _quoted(first: Column, length: Column | int) -> Column:
@@ -27,14 +55,17 @@ def concordance(
     listed: DataFrame,
     ns: Sequence[int],
     context: int = CONTEXT_WORDS,
+    *,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """One row per occurrence of a ``term`` that is ``listed`` for an ``artist`` in their lyrics.
 
     ``pos`` is the place of its first token, from 1. Its ``spelling`` and up to ``context`` tokens
     on either side are given as they were written. Only the matches leave the task that splits a
-    text.
+    text. With ``in_ranges``, each partition of a large result holds a range of artists, ready to
+    store. For that the texts are moved, which are several times smaller than their quotes.
     """
-    split = with_artists_terms(lyrics, links, listed).withColumns(
+    split = with_artists_terms(lyrics, links, listed, in_ranges=in_ranges).withColumns(
         {"pieces": lettered_pieces("lyrics"), "tokens": tokens("lyrics")}
     )
     shifted = (F.slice("tokens", at + 1, F.size("pieces")).alias(str(at)) for at in range(max(ns)))

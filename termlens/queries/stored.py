@@ -36,8 +36,8 @@ def profile_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every use of every artist's served terms with its context, and read that back."""
     served = analyse(spark, data_dir).lists.where("nontrivial")
     lyrics, links = read_lyrics(spark, data_dir), read_links(spark, data_dir)
-    quotes = concordance(lyrics, links, served, DEFAULTS.ns)
-    return Store.temporary(spark).replace(tables.CONCORDANCE, quotes)
+    quotes = concordance(lyrics, links, served, DEFAULTS.ns, in_ranges=True)
+    return Store.temporary(spark).replace(tables.CONCORDANCE, quotes, in_ranges=True)
 
 
 CONCORDANCE_SQL = rf"""{sql.ANALYSIS},
